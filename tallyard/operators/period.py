@@ -1,0 +1,314 @@
+"""Posting all five feeds in one time order, with the gate, automatic orders and auditing.
+
+Two facts keep this a handful of joins and windows rather than one loop over all calls.
+
+* A direct edit sets a row outright, so it starts a new *version* of its order or resource that
+  does not depend on what came before. Every other call is matched to the version in force at its
+  time, and each version is then posted on its own.
+* The feeds cannot name an order that is raised in the same run, so such an order stays pending.
+  Order events therefore move stock, and stock raises orders, but nothing feeds back.
+
+Everything that would change a resource passes the gate: edits, draws, receipts and deliveries.
+"""
+
+from collections.abc import Mapping
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyard import rules
+from tallyard.functions import orders
+from tallyard.functions.text import message
+from tallyard.functions.verdicts import VERDICT_COLUMNS, Refusal, with_verdict
+from tallyard.operators import (
+    audit_trail,
+    deliveries,
+    gate,
+    merges,
+    order_status,
+    ordering,
+    usage_posting,
+)
+from tallyard.operators.calendar_rule import with_restriction
+from tallyard.operators.feeds import once
+from tallyard.operators.integrity import is_valid
+from tallyard.operators.metrics import FIRST_TURN
+from tallyard.operators.order_status import APPLIED, is_applied
+from tallyard.operators.usage_posting import ACCEPTED, is_accepted
+from tallyard.primitives.keyed import apply_changes, last_per_key, union_all
+from tallyard.primitives.ledger import post_entries
+from tallyard.primitives.measures import latest, previous_row, running_sum
+from tallyard.primitives.ordered import OrderedGroups
+from tallyard.sources.scratch import stage
+
+# Calls of the same instant take effect in this order of their feeds.
+FEED_ORDER = (
+    "row_changes",
+    "status_events",
+    "delivery_batches",
+    "usage_requests",
+    "reorder_requests",
+)
+EDIT, EVENT, RECEIPT, DRAW, ORDER_REQUEST = range(len(FEED_ORDER))
+TIME_ORDER = ("ts", "feed", "seq", "line")
+
+
+class Posted(NamedTuple):
+    """The calls of a period, each with its verdict."""
+
+    edits: DataFrame
+    events: DataFrame
+    malformed_receipts: DataFrame
+    movements: DataFrame
+    attempts: DataFrame
+
+
+def post(tables: Mapping[str, DataFrame]) -> Posted:
+    """Judge every call of the feeds against the stored tables and the calls before it."""
+    resources, reorders = tables["stock_resources"], tables["reorders"]
+    holidays = tables["holidays"]
+    row_changes, status_events, batches, draws, order_requests = (
+        once(tables[name]).withColumns({"feed": F.lit(feed), "line": F.lit(0)})
+        for feed, name in enumerate(FEED_ORDER)
+    )
+    edits = stage(_judge_edits(with_restriction(row_changes, holidays)))
+    order_edits = _order_versions(edits, reorders)
+    events = stage(_judge_events(with_restriction(status_events, holidays), order_edits, reorders))
+
+    receipts = deliveries.judge_lists(batches)
+    lines = deliveries.lines_of(receipts.where(deliveries.is_booked()))
+    reaches_stock = (is_applied() | gate.is_denied()) & (F.col("new_status") == rules.DELIVERED)
+    calls = union_all(
+        applied_edits(edits, rules.RESOURCES).select(*TIME_ORDER, "res_id"),
+        events.where(reaches_stock).select(*TIME_ORDER, "res_id", "quantity", "updated_by"),
+        lines.withColumn("feed", F.lit(RECEIPT)),
+        draws,
+        order_requests,
+    )
+    openings = _order_openings(reorders, order_edits, events)
+    ledger = stage(_post_stock(with_restriction(calls, holidays), openings, edits, resources))
+
+    movements = ledger.where(F.col("feed").isin(EVENT, RECEIPT, DRAW))
+    usage = usage_posting.usage_including(tables["usage_log"], _from(DRAW, movements))
+    attempts = stage(_judge_attempts(ledger, edits, usage))
+    return Posted(edits, events, receipts.where(~deliveries.is_booked()), movements, attempts)
+
+
+def applied_edits(edits: DataFrame, table: str) -> DataFrame:
+    """The direct edits of one table that went through."""
+    return edits.where(is_applied() & (F.col("table_name") == table))
+
+
+def accepted_draws(posted: Posted) -> DataFrame:
+    """The requests that took stock, ready for the usage log."""
+    return usage_posting.accepted_requests(_from(DRAW, posted.movements))
+
+
+def next_resources(resources: DataFrame, posted: Posted) -> DataFrame:
+    """Each resource as its last edit left it, with the stock after the movements since."""
+    last_edits = merges.last_resource_changes(applied_edits(posted.edits, rules.RESOURCES))
+    edited = merges.merge_resources(
+        resources.withColumn("version", _version(None)),
+        last_edits.withColumn("version", _version("seq")),
+    )
+    moved = posted.movements.where(is_accepted()).select(
+        "res_id", "version", *TIME_ORDER, "stock_after"
+    )
+    closing = last_per_key(moved, ["res_id", "version"], TIME_ORDER)
+    return edited.join(closing, ["res_id", "version"], "left").withColumns(
+        {
+            "stock_level": F.coalesce("stock_after", "stock_level"),
+            "last_updated": F.coalesce("ts", "last_updated"),
+        }
+    )
+
+
+def next_orders(reorders: DataFrame, posted: Posted) -> DataFrame:
+    """The stored orders after their edits and events. A stamp, once set, outlasts later edits."""
+    states = union_all(_order_versions(posted.edits, reorders), posted.events.where(is_applied()))
+    place = F.struct(*TIME_ORDER)
+    dates = ("order_date", "expected_delivery", "approval_date", "actual_delivery")
+    signed_at = F.when(F.col("approved_by").isNotNull(), place)
+    changed = states.groupBy("order_id").agg(
+        *(F.max_by(name, place).alias(name) for name in ("res_id", "quantity", "status")),
+        *(F.min(name).alias(name) for name in dates),
+        F.min_by("approved_by", signed_at).alias("approved_by"),
+    )
+    return apply_changes(reorders, changed, ["order_id"], deleted=F.col("status").isNull())
+
+
+def denials(posted: Posted) -> DataFrame:
+    """Every call that the gate stopped, as the resource change that it attempted."""
+    stopped = posted.movements.where(gate.is_denied())
+    attempted = stopped.withColumn("stock_after", F.col("stock_before") + _asked_change())
+    changes = union_all(posted.edits.where(gate.is_denied()), _stock_updates(attempted))
+    return changes.withColumn("violation_details", gate.attempt_details())
+
+
+def trail(posted: Posted, logged: DataFrame, raised: DataFrame) -> DataFrame:
+    """The period's audit entries, given the new usage rows and orders with their ids."""
+    changes = union_all(
+        posted.edits.where(is_applied()),
+        order_status.order_updates(posted.events),
+        usage_posting.usage_inserts(logged),
+    )
+    return audit_trail.in_steps(
+        gate.denial_entries(denials(posted)),
+        audit_trail.success_entries(changes),
+        audit_trail.success_entries(_stock_updates(posted.movements.where(is_accepted()))),
+        audit_trail.success_entries(ordering.order_inserts(raised, user="user_name")),
+        ordering.automatic_order_entries(posted.attempts.where(F.col("feed") != ORDER_REQUEST)),
+        order=TIME_ORDER,
+    )
+
+
+def outcomes(posted: Posted) -> DataFrame:
+    """The verdict on every call; a well-formed bulk receipt has one for each of its lines."""
+    judged = (
+        posted.edits,
+        posted.events,
+        posted.malformed_receipts,
+        posted.movements.where(F.col("feed") != EVENT),
+        _from(ORDER_REQUEST, posted.attempts),
+    )
+    feed = F.get(F.lit(list(FEED_ORDER)), F.col("feed")).alias("feed")
+    return union_all(*(calls.select(feed, "seq", "line", "ts", *VERDICT_COLUMNS) for calls in judged))
+
+
+def _from(feed: int, calls: DataFrame) -> DataFrame:
+    return calls.where(F.col("feed") == feed)
+
+
+def _version(edit: str | None) -> Column:
+    """Names a version by the edit that began it. As a struct, it joins even where that is null."""
+    return F.struct((F.col(edit) if edit else F.lit(None).cast("bigint")).alias("edit"))
+
+
+def _last_edit() -> Column:
+    return F.when(F.col("feed") == EDIT, F.col("seq"))
+
+
+def _asked_change() -> Column:
+    return F.coalesce("quantity", -F.col("quantity_used"))
+
+
+def _stock_updates(calls: DataFrame) -> DataFrame:
+    named = calls.withColumn("caller", F.coalesce("operator_id", "updated_by", "approved_by"))
+    return usage_posting.stock_updates(named, user="caller")
+
+
+def _judge_edits(changes: DataFrame) -> DataFrame:
+    table, op = F.col("table_name"), F.col("op")
+    broken = F.get("broken_rules", 0)
+    refusals = [
+        Refusal(
+            ~op.isin(*rules.ROW_OPERATIONS) | audit_trail.record_id().isNull(),
+            "UNSUPPORTED_CHANGE",
+            None,
+            "The change names no known operation or no row",
+        ),
+        gate.refusal(op).only_if(table == rules.RESOURCES),
+        Refusal(
+            ~is_valid(), "INVALID_ROW", None, message(broken["column_name"], ": ", broken["rule"])
+        ),
+    ]
+    return with_verdict(merges.validate(changes), refusals, APPLIED)
+
+
+def _order_versions(edits: DataFrame, reorders: DataFrame) -> DataFrame:
+    """The order row that each edit writes. After a delete it has no status."""
+    written = applied_edits(edits, rules.REORDERS).select(
+        *TIME_ORDER,
+        "order_id",
+        "res_id",
+        "new_row.quantity",
+        F.when(~merges.is_delete(), F.col("new_row.status")).alias("status"),
+    )
+    kept = written.join(reorders.drop("res_id", "quantity", "status"), "order_id", "left")
+    return kept.withColumn("order_date", F.coalesce("order_date", "ts"))
+
+
+def _judge_events(events: DataFrame, order_edits: DataFrame, reorders: DataFrame) -> DataFrame:
+    timeline = union_all(events, order_edits.select(*TIME_ORDER, "order_id"))
+    matched = OrderedGroups.of(stage(timeline), ["order_id"], TIME_ORDER).measured(
+        edit=latest(_last_edit())
+    )
+    versions = union_all(
+        reorders.withColumn("version", _version(None)),
+        order_edits.select(*reorders.columns, _version("seq").alias("version")),
+    )
+
+    # A delivery that the gate stops must not close its order, so it goes through without a status.
+    blocked = gate.refusal(rules.UPDATE).only_if(F.col("new_status") == rules.DELIVERED)
+    masked = _from(EVENT, matched.rows).withColumns(
+        {
+            "version": _version("edit"),
+            "asked_status": F.col("new_status"),
+            "new_status": F.when(~blocked.applies, F.col("new_status")),
+        }
+    )
+    judged = order_status.judge_events(stage(masked), versions, keys=["order_id", "version"])
+    restored = judged.withColumn("new_status", F.col("asked_status"))
+    return with_verdict(restored, [*order_status.event_refusals(), blocked], APPLIED)
+
+
+def _order_openings(reorders: DataFrame, order_edits: DataFrame, events: DataFrame) -> DataFrame:
+    """When each resource gains (+1) or loses (-1) an active order; stored ones come first."""
+    on_order_for = F.when(orders.is_active(), F.col("res_id")).alias("on_order_for")
+    states = union_all(reorders.where(orders.is_active()), order_edits, events.where(is_applied()))
+    histories = OrderedGroups.of(
+        states.select("order_id", *TIME_ORDER, on_order_for), ["order_id"], TIME_ORDER
+    ).measured(before=previous_row("on_order_for"))
+    moves = F.stack(F.lit(2), "before.on_order_for", F.lit(-1), "on_order_for", F.lit(1))
+    openings = histories.rows.select(*TIME_ORDER, moves.alias("res_id", "opened"))
+    # An order closes just before the stock that it brings arrives.
+    return openings.where(F.col("res_id").isNotNull()).withColumn("line", F.lit(-1))
+
+
+def _post_stock(
+    calls: DataFrame, openings: DataFrame, edits: DataFrame, resources: DataFrame
+) -> DataFrame:
+    """Give each call on a resource the stock and the ``active_orders`` of its time."""
+    is_call = F.col("opened").isNull()
+    timeline = OrderedGroups.of(stage(union_all(calls, openings)), ["res_id"], TIME_ORDER).measured(
+        edit=latest(F.when(is_call, _last_edit())), active_orders=running_sum("opened")
+    )
+    matched = stage(timeline.rows.where(is_call).withColumn("version", _version("edit")))
+
+    details = ("name", "stock_level", "threshold", "unit_price")
+    written = applied_edits(edits, rules.RESOURCES).where(~merges.is_delete())
+    versions = union_all(
+        resources.select("res_id", _version(None).alias("version"), *details),
+        written.select("res_id", _version("seq").alias("version"), *merges.new_fields(details)),
+    )
+    accounts = OrderedGroups.of(matched, ["res_id", "version"], TIME_ORDER).joined(versions)
+
+    feed, asked = F.col("feed"), _asked_change()
+    change = F.when(F.col("restriction").isNull() & ((feed != DRAW) | (asked < 0)), asked)
+    needs = F.when((feed != EVENT) & (change < 0), -change)
+    unknown, *other_draw_refusals = usage_posting.draw_refusals()
+    refusals = [
+        gate.refusal(rules.UPDATE).only_if(feed == EVENT),
+        unknown,
+        *(it.only_if(feed == DRAW) for it in other_draw_refusals),
+        *(it.only_if(feed == RECEIPT) for it in deliveries.line_refusals()),
+        gate.refusal(rules.UPDATE),
+    ]
+    posted = post_entries(accounts, F.col("stock_level"), change, needs)
+    return with_verdict(posted, refusals, ACCEPTED)
+
+
+def _judge_attempts(ledger: DataFrame, edits: DataFrame, usage: DataFrame) -> DataFrame:
+    """Requested and automatic attempts compete for each resource's one new order."""
+    requested = F.col("feed") == ORDER_REQUEST
+    moved = _stock_updates(ledger).where(requested | ordering.is_crossing())
+    levels = moved.withColumn("stock_level", F.col("stock_after"))
+    edited = edits.where(is_applied() & ordering.is_crossing()).join(
+        _from(EDIT, ledger).select("seq", "stock_level", "threshold", "active_orders"), "seq"
+    )
+    # Among the draws of its own instant, a draw sees those up to itself, a request all of them.
+    turn = F.when(F.col("feed") == DRAW, F.col("seq")).when(~requested, FIRST_TURN)
+    attempts = union_all(levels, edited).withColumn("turn", turn)
+    judged = ordering.judge_attempts(attempts, usage, order=TIME_ORDER)
+    return judged.where(requested | (F.col("outcome") != ordering.ACTIVE_ORDER))
