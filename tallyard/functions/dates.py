@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
+MONTH_NAMES = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC")
 
 
 def moment(time: datetime) -> Column:
@@ -65,6 +66,5 @@ def to_the_second(time: Column) -> Column:
 
 def day_and_minute(time: Column) -> Column:
     """A time as ``05-DEC 14:07``."""
-    return F.format_string(
-        "%02d-%s %02d:%02d", F.day(time), F.upper(F.monthname(time)), F.hour(time), F.minute(time)
-    )
+    month = F.element_at(F.lit(list(MONTH_NAMES)), F.month(time))
+    return F.format_string("%02d-%s %02d:%02d", F.day(time), month, F.hour(time), F.minute(time))

@@ -174,8 +174,11 @@ def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
 def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The number of rows in each stock table, as a figure and as a summary line."""
     counts = [
-        tables[table].agg(F.lit(label).alias("table_name"), F.count("*").alias("record_count"))
+        tables[table].agg(
+            F.lit(label).alias("table_name"),
+            F.count("*").alias("record_count"),
+            message(f"{label.upper()}: ", F.count("*")).alias("count_summary"),
+        )
         for table, label in COUNT_LABELS.items()
     ]
-    line = message(F.upper("table_name"), ": ", F.col("record_count"))
-    return union_all(*counts).withColumn("count_summary", line).orderBy("table_name")
+    return union_all(*counts).orderBy("table_name")

@@ -14,12 +14,19 @@ Result = TypeVar("Result")
 # step could reuse. With a third of all rows on one key, the split is worth the extra shuffle.
 SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
+# Recording the Python call site of every column expression makes plans several times slower to
+# build, and can only be turned off when the session starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     app_name: str = "tallyard", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session. The master and the cluster's settings come from ``spark-submit``."""
-    chosen = {"spark.ui.enabled": "false", **(settings or {})}
+    chosen = {**STARTUP_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
 
 
