@@ -1,6 +1,7 @@
 """Audit entries for row changes. These are projections, so they also work on streams."""
 
 from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,11 +69,13 @@ def _usage_image(side: str) -> Column:
     return F.when(F.col("op").isin(*_OPERATIONS_WITH[side]), image)
 
 
+@cache
 def _image(side: str) -> Column:
     images = {RESOURCES: resource_image(side, RESOURCE_IMAGE_FIELDS), USAGE_LOG: _usage_image(side)}
     return choose(F.col("table_name"), images)
 
 
+@cache
 def _order_description() -> Column:
     res_id, order_id = F.col("res_id"), F.col("order_id")
     old, new = F.col("old_row.status"), F.col("new_row.status")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.amounts import AMOUNT, TOTAL, or_zero, ratio, rounded_quotient, total
 from tallyard.functions.dates import days_before, in_span, moment, month_before
-from tallyard.functions.text import tidy_label
 from tallyard.operators.calendar_rule import with_holiday_flag
 from tallyard.primitives.measures import group_sum, previous_row, row_number, running_sum
 from tallyard.primitives.ordered import OrderedGroups, numbered
@@ -17,7 +16,7 @@ from tallyard.sources.scratch import stage
 HIGH_CONSUMPTION = 1000
 HIGH_CONSUMPTION_ADVICE = "RECOMMENDATION: High consumption - monitor stock closely"
 
-EXPLOSIVES_CATEGORY = "BLASTING"
+EXPLOSIVES_CATEGORY = "Blasting"
 
 DRAW_COLUMNS = ("log_id", "res_id", "date_used", "quantity_used")
 
@@ -119,7 +118,7 @@ def window_analytics(usage: DataFrame, as_of: datetime, days_back: int) -> DataF
 
 def explosives_register(resources: DataFrame, usage: DataFrame, holidays: DataFrame) -> DataFrame:
     """Explosives drawn per resource and day, with the draws that no operator answers for."""
-    explosives = resources.where(tidy_label("category") == EXPLOSIVES_CATEGORY)
+    explosives = resources.where(F.col("category").rlike(rf"(?i)\A *{EXPLOSIVES_CATEGORY} *\z"))
     operator = F.when(F.trim("operator_id") != "", F.col("operator_id"))
     register = (
         usage.join(explosives, "res_id")

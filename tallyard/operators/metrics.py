@@ -6,20 +6,15 @@ the usage first.
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard import rules
 from tallyard.functions import stock
-from tallyard.functions.amounts import or_zero, total
-from tallyard.functions.dates import days, days_before, moment
+from tallyard.functions.amounts import or_zero
+from tallyard.functions.dates import days_before
 from tallyard.functions.stock import CheckTexts, Mean
 from tallyard.operators.feeds import once
-from tallyard.primitives.keyed import union_all
-from tallyard.primitives.measures import running_sum
-from tallyard.primitives.ordered import OrderedGroups
-
-FIRST_TURN, LAST_TURN = -(2**63), 2**63 - 1
 
 
 def with_recent_usage(
@@ -52,53 +47,6 @@ def half_means() -> tuple[Mean, Mean]:
     return Mean.of("earlier_used", "earlier_rows"), Mean.of("recent_used", "recent_rows")
 
 
-def with_usage_at_call(calls: DataFrame, usage: DataFrame, open_ended: bool = False) -> DataFrame:
-    """Add ``total_used`` and ``usage_rows`` of the resource over each call's own lookback.
-
-    The span ends at the call's ``ts``, inclusive, unless it is ``open_ended``. If calls and draws
-    have a ``turn``, a draw at that very time counts only when its turn is not after the call's.
-
-    A range join would pair every call of a busy resource with all its draws. Instead the two ends
-    of each span are sorted in among the draws, and the running totals there are subtracted.
-    """
-
-    def turn_of(rows: DataFrame, default: int) -> Column:
-        return F.coalesce("turn", F.lit(default)) if "turn" in rows.columns else F.lit(default)
-
-    first_call = calls.agg(F.min("ts")).first()[0] or datetime.max
-    draws = usage.where(F.col("date_used") >= days_before(first_call, rules.LOOKBACK_DAYS)).select(
-        "res_id",
-        F.col("date_used").alias("at"),
-        turn_of(usage, FIRST_TURN).alias("in_turn"),
-        F.lit(0).alias("side"),
-        F.col("log_id").alias("id"),
-        "quantity_used",
-    )
-    start = F.col("ts") - days(rules.LOOKBACK_DAYS), F.lit(FIRST_TURN), F.lit(-1)
-    end = moment(datetime.max) if open_ended else F.col("ts"), turn_of(calls, LAST_TURN), F.lit(1)
-    ends = calls.select(
-        "res_id",
-        F.stack(F.lit(2), *start, *end).alias("at", "in_turn", "side"),
-        F.col("seq").alias("id"),
-        F.struct(*calls.columns).alias("call"),
-    )
-    side = F.col("side")
-    timeline = (
-        OrderedGroups.of(union_all(draws, ends), ["res_id"], ["at", "in_turn", "side", "id"])
-        .joined(calls.select("res_id").distinct(), "left_semi")
-        .measured(used=running_sum("quantity_used"), draws=running_sum(F.when(side == 0, 1)))
-    )
-    return (
-        timeline.rows.where(side != 0)
-        .groupBy("call")
-        .agg(
-            total(side * F.col("used")).alias("total_used"),
-            F.sum(side * F.col("draws")).alias("usage_rows"),
-        )
-        .select("call.*", "total_used", "usage_rows")
-    )
-
-
 def usage_rates(resources: DataFrame, usage: DataFrame, as_of: datetime) -> DataFrame:
     """Each resource's recent draws, their sum and their mean."""
     return with_recent_usage(resources, usage, as_of).select(

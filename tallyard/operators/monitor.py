@@ -8,7 +8,6 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyard import rules
 from tallyard.functions import orders, stock
@@ -16,7 +15,7 @@ from tallyard.functions.amounts import TOTAL, or_zero
 from tallyard.functions.dates import days, moment
 from tallyard.functions.verdicts import VERDICT_COLUMNS, with_verdict
 from tallyard.operators import order_status, ordering, usage_posting
-from tallyard.operators.metrics import with_usage_at_call
+from tallyard.operators.lookback import with_usage_at_call
 from tallyard.operators.order_status import APPLIED, EVENT_COLUMNS, is_applied
 from tallyard.operators.usage_posting import ACCEPTED, BARE_REQUEST_COLUMNS, is_accepted
 from tallyard.primitives.keyed import first_per_key, union_all
@@ -41,9 +40,9 @@ def merged_calls(requests: DataFrame, events: DataFrame) -> DataFrame:
     ).dropDuplicates(["feed", "seq"])
 
 
-def journal_schema(calls: DataFrame) -> StructType:
-    """The columns of the journal that a replay reads from the settled part."""
-    return StructType([*calls.schema, StructField("outcome", StringType())])
+def nothing_settled(calls: DataFrame) -> DataFrame:
+    """The journal that precedes the very first calls."""
+    return calls.limit(0).withColumn("outcome", F.lit(None).cast("string"))
 
 
 def opening_balances(resources: DataFrame, reorders: DataFrame) -> DataFrame:
@@ -141,7 +140,7 @@ def _new_orders(judged: DataFrame, usage: DataFrame) -> DataFrame:
         & (F.col("active_orders") + F.col("orders_opened") == 0)
         & F.col("order_date").isNull()
     ).select("res_id", "ts", "seq", F.col("seq").alias("turn"), threshold)
-    rated = with_usage_at_call(stage(first_per_key(crossings, ["res_id"])), usage)
+    rated = with_usage_at_call(stage(first_per_key(crossings, ["res_id"])), usage).rows
     size = stock.order_size(threshold, stock.usage_rate())
     return rated.select("res_id", "ts", size.alias("size"))
 

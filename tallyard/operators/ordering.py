@@ -17,10 +17,12 @@ from tallyard.functions.text import json_object, message
 from tallyard.functions.verdicts import VERDICT_COLUMNS, Refusal, with_verdict
 from tallyard.operators.audit_trail import audit_entries
 from tallyard.operators.calendar_rule import on_open_days
-from tallyard.operators.feeds import CALL_ORDER, as_changes, once
-from tallyard.operators.metrics import with_recent_usage, with_usage_at_call
+from tallyard.operators.feeds import as_changes, once
+from tallyard.operators.lookback import with_usage_at_call
+from tallyard.operators.metrics import with_recent_usage
 from tallyard.operators.stock_reports import is_below, with_supplier
-from tallyard.primitives.keyed import lookup, union_all
+from tallyard.primitives.keyed import lookup
+from tallyard.primitives.measures import running_max
 from tallyard.sources.schemas import FEEDS
 from tallyard.sources.scratch import stage
 
@@ -71,30 +73,22 @@ def with_active_orders(rows: DataFrame, reorders: DataFrame) -> DataFrame:
 
 
 def judge_attempts(
-    attempts: DataFrame,
-    usage: DataFrame,
-    open_ended: bool = False,
-    order: Sequence[str] = CALL_ORDER,
+    attempts: DataFrame, usage: DataFrame, open_ended: bool = False, ties: Sequence[str] = ("seq",)
 ) -> DataFrame:
     """Size and judge attempts that know their ``stock_level``, ``threshold``, ``active_orders``.
 
     The first attempt that can be met raises the resource's order, which blocks the later ones.
     """
-    attempts = stage(attempts)
-    is_open = (is_below() & (F.col("active_orders") == 0)).eqNullSafe(True)
-    rated = with_usage_at_call(attempts.where(is_open), usage, open_ended)
-    sized = rated.withColumn("size", _size())
-
-    place = F.struct(*order)
-    winners = sized.groupBy("res_id").agg(
-        F.min(F.when(stock.is_orderable(F.col("size")), place)).alias("winner")
-    )
-    decided = lookup(sized, winners, ["res_id"]).withColumn(
-        "active_orders", F.when(place > F.col("winner"), 1).otherwise(0)
+    active = F.col("active_orders")
+    can_be_met = is_below() & (active == 0) & stock.is_orderable(F.col("size"))
+    sized = (
+        with_usage_at_call(stage(attempts), usage, open_ended, ties)
+        .with_columns(size=_size())
+        .measured(raised_before=running_max(can_be_met.cast("int"), own_row=False))
+        .with_columns(active_orders=active + or_zero("raised_before"))
     )
-    everything = union_all(decided.select(*attempts.columns, "size"), attempts.where(~is_open))
     refusals = [_unknown_resource(), _not_low(), _already_on_order(), _invalid_size()]
-    return with_verdict(everything, refusals, CREATED)
+    return with_verdict(sized.rows.select(*attempts.columns, "size"), refusals, CREATED)
 
 
 def judge_requests(
@@ -110,10 +104,10 @@ def judge_requests_unchecked(
 ) -> DataFrame:
     """Meet every request for a known resource, whatever is in stock or on order."""
     attempts = once(requests).join(resources.select("res_id", "threshold"), "res_id", "left")
-    rated = with_usage_at_call(stage(attempts), usage, open_ended=True)
+    rated = with_usage_at_call(stage(attempts), usage, open_ended=True).rows
     size = stock.suggested_quantity(F.col("threshold"), stock.usage_rate())
     refusals = [_unknown_resource(), _invalid_size()]
-    return with_verdict(rated.withColumn("size", size), refusals, CREATED)
+    return with_verdict(rated.select(*attempts.columns, size.alias("size")), refusals, CREATED)
 
 
 def rejected_requests(attempts: DataFrame) -> DataFrame:

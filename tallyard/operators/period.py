@@ -33,7 +33,7 @@ from tallyard.operators import (
 from tallyard.operators.calendar_rule import with_restriction
 from tallyard.operators.feeds import once
 from tallyard.operators.integrity import is_valid
-from tallyard.operators.metrics import FIRST_TURN
+from tallyard.operators.lookback import FIRST_TURN
 from tallyard.operators.order_status import APPLIED, is_applied
 from tallyard.operators.usage_posting import ACCEPTED, is_accepted
 from tallyard.primitives.keyed import apply_changes, last_per_key, union_all
@@ -310,5 +310,5 @@ def _judge_attempts(ledger: DataFrame, edits: DataFrame, usage: DataFrame) -> Da
     # Among the draws of its own instant, a draw sees those up to itself, a request all of them.
     turn = F.when(F.col("feed") == DRAW, F.col("seq")).when(~requested, FIRST_TURN)
     attempts = union_all(levels, edited).withColumn("turn", turn)
-    judged = ordering.judge_attempts(attempts, usage, order=TIME_ORDER)
+    judged = ordering.judge_attempts(attempts, usage, ties=TIME_ORDER[1:])
     return judged.where(requested | (F.col("outcome") != ordering.ACTIVE_ORDER))

@@ -138,7 +138,8 @@ def _try_slices(entries: DataFrame) -> dict[int, _Trial]:
 
 def _slice_openings(entries: DataFrame, spans: Sequence[range]) -> dict[int, int]:
     """The true opening balance of every slice of the large accounts."""
-    entries = entries.select(SLICE, _FIRST, _OPENING, _CHANGE, _NEEDS).persist()
+    cached = entries.select(SLICE, _FIRST, _OPENING, _CHANGE, _NEEDS).persist()
+    entries = cached.coalesce(sum(map(len, spans)))
     try:
         trials = _try_slices(entries)
         while True:
@@ -148,7 +149,7 @@ def _slice_openings(entries: DataFrame, spans: Sequence[range]) -> dict[int, int
             again = entries.where(_of_slice(doubtful).isNotNull())
             trials.update(_try_slices(_opened_at(again, doubtful)))
     finally:
-        entries.unpersist()
+        cached.unpersist()
 
 
 def _chain(

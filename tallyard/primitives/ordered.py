@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyard.primitives.measures import Measure, group_sum, row_number
-from tallyard.primitives.slicing import SLICE, Slicing, plan_slices
+from tallyard.primitives.slicing import SLICE, Slicing
 
 
 @dataclass(frozen=True)
@@ -31,8 +31,8 @@ class OrderedGroups:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Group and slice the rows. This reads their keys, so stage rows that are costly."""
-        slicing = plan_slices(rows, keys, order)
-        return cls(rows.withColumn(SLICE, slicing.slice_of_row()), keys, order, slicing)
+        slicing = Slicing(rows, keys, order)
+        return cls(slicing.label(rows), keys, order, slicing)
 
     @property
     def rows(self) -> DataFrame:
@@ -48,6 +48,10 @@ class OrderedGroups:
         """Keep some of the rows; later measures see only those."""
         return replace(self, sliced=self.sliced.where(condition))
 
+    def with_columns(self, **columns: Column) -> OrderedGroups:
+        """Add or replace columns other than the keys and the order."""
+        return replace(self, sliced=self.sliced.withColumns(columns))
+
     def without_repeats(self) -> OrderedGroups:
         """Keep one of the rows that share a place in the order, such as a call sent twice."""
         place = self.slicing.place
@@ -56,7 +60,7 @@ class OrderedGroups:
 
     def joined(self, per_key: DataFrame, how: str = "left") -> OrderedGroups:
         """Join a table that has one row per key, with the slice as the salt."""
-        salted = per_key.withColumn(SLICE, self.slicing.each_slice_of_group())
+        salted = self.slicing.repeat_per_slice(per_key)
         return replace(self, sliced=self.sliced.join(salted, [SLICE, *self.keys], how))
 
     def measured(self, **measures: Measure) -> OrderedGroups:
@@ -99,7 +103,9 @@ class OrderedGroups:
         return summaries.select(piece.alias("_piece"), F.struct(*carries).alias("_carry"))
 
 
-def numbered(rows: DataFrame, name: str, order: Sequence[Column | str], after: int = 0) -> DataFrame:
+def numbered(
+    rows: DataFrame, name: str, order: Sequence[Column | str], after: int = 0
+) -> DataFrame:
     """Number all rows without gaps, from ``after`` + 1, in ascending order."""
     sort_keys = {
         f"_order_{index}": F.col(key) if isinstance(key, str) else key
@@ -107,7 +113,7 @@ def numbered(rows: DataFrame, name: str, order: Sequence[Column | str], after: i
     }
     everything = OrderedGroups.of(rows.withColumns(sort_keys), [], list(sort_keys))
     placed = everything.measured(_number=row_number()).rows
-    return placed.select((F.col("_number") + after).alias(name), *rows.columns)
+    return placed.select((F.col("_number") + after).alias(name), "*").drop("_number", *sort_keys)
 
 
 def with_places(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

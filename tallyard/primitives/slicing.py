@@ -6,8 +6,8 @@ depends only on its own values, so a retried task labels its rows exactly as bef
 the same results; the sample only decides how even the slices are.
 """
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +16,11 @@ from pyspark.sql.types import ArrayType
 from tallyard.session import shuffle_partitions
 
 SLICE = "_slice"
+_POSITION = "_position"
 
 # A group of up to this many rows is never worth cutting.
 MIN_SLICE_ROWS_SETTING = "spark.tallyard.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 50_000
+DEFAULT_MIN_SLICE_ROWS = 100_000
 
 # These two bound the number of slices and the sample by the number of shuffle partitions,
 # whatever the size of the data.
@@ -29,18 +30,27 @@ SAMPLED_ROWS_PER_SLICE = 50
 _JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-@dataclass(frozen=True)
 class Slicing:
-    """The cuts through a table's large groups.
+    """The cuts through a table's large groups. Without keys, the table is one group.
 
     Slices are numbered from 1 across all cut groups, and ``spans`` holds the numbers of each
     group. The rows of all other groups are in slice 0.
     """
 
-    key: Column
-    place: Column
-    starts: Column
-    spans: Sequence[range]
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
+        self.key = F.struct(*keys) if keys else F.struct(F.lit(None).cast("int").alias("all"))
+        self.place = F.struct(*order)
+        positions = rows.select(self.key.alias("key"), self.place.alias("place"))
+        self._position_type = positions.schema
+        cuts = _sample_cuts(positions) or ([] if keys else [("{}", [])])
+
+        self.spans: list[range] = []
+        self._starts: list[str] = []
+        for group, places in cuts:
+            first = len(self._starts) + 1
+            # A null place sorts first, so it starts the group's first slice.
+            self._starts += [f'{{"key":{group},"place":{start}}}' for start in ("null", *places)]
+            self.spans.append(range(first, len(self._starts) + 1))
 
     @property
     def has_cuts(self) -> bool:
@@ -49,51 +59,40 @@ class Slicing:
 
     def in_cut_group(self) -> Column:
         """Whether the row's group has slices of its own."""
-        return F.array_contains(F.array_distinct(self.starts["key"]), self.key)
+        return F.array_contains(self._cut_keys(), self.key)
 
     def start_of(self, number: Column) -> Column:
         """The ``key`` and ``place`` at which a slice starts; null if there is no such slice."""
-        return F.get(self.starts, number - 1)
+        return F.get(self._literal(self._starts), number - 1)
 
-    def slice_of_row(self) -> Column:
-        """The row's slice, found by binary search."""
+    def label(self, rows: DataFrame) -> DataFrame:
+        """Add each row's slice, found by a binary search that is unrolled into generated code."""
         if not self.spans:
-            return F.lit(0)
+            return rows.withColumn(SLICE, F.lit(0))
         position = F.struct(self.key.alias("key"), self.place.alias("place"))
-        strides = [1 << bit for bit in reversed(range(self.spans[-1][-1].bit_length()))]
-
-        def advance(found: Column, stride: Column) -> Column:
-            probe = found + stride
-            return F.when(self.start_of(probe) <= position, probe).otherwise(found)
+        rows = rows.withColumns({_POSITION: F.when(self.in_cut_group(), position), SLICE: F.lit(0)})
+        node = F.col(SLICE)
+        for level in reversed(range(len(self._starts).bit_length())):
+            pivots = self._literal(self._starts[2**level - 1 :: 2 ** (level + 1)])
+            goes_right = F.when(F.get(pivots, node) <= F.col(_POSITION), 1).otherwise(0)
+            rows = rows.withColumn(SLICE, node * 2 + goes_right)
+        # Behind a generator, the steps cannot be inlined into a later filter on the slice.
+        return rows.withColumn(SLICE, F.explode(F.array(node))).drop(_POSITION)
+
+    def repeat_per_slice(self, per_key: DataFrame) -> DataFrame:
+        """Repeat each row for every slice of its key."""
+        if not self.spans:
+            return per_key.withColumn(SLICE, F.lit(0))
+        numbers = F.from_json(F.lit(json.dumps([[0], *map(list, self.spans)])), "array<array<int>>")
+        group = F.array_position(self._cut_keys(), self.key).cast("int")
+        return per_key.withColumn(SLICE, F.explode(F.get(numbers, group)))
 
-        search = F.aggregate(F.lit(strides), F.lit(0), advance)
-        return F.when(self.in_cut_group(), search).otherwise(0)
+    def _cut_keys(self) -> Column:
+        return self._literal([self._starts[span[0] - 1] for span in self.spans])["key"]
 
-    def each_slice_of_group(self) -> Column:
-        """A generator that repeats a row for every slice of its key."""
-        if not self.spans:
-            return F.lit(0)
-        numbers = F.sequence(F.lit(1), F.lit(self.spans[-1][-1]))
-        own = F.filter(numbers, lambda number: self.start_of(number)["key"] == self.key)
-        return F.explode(F.when(self.in_cut_group(), own).otherwise(F.lit([0])))
-
-
-def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slicing:
-    """Choose cuts from a count and, if the table is large, a sample. Without keys it is one group."""
-    key = F.struct(*keys) if keys else F.struct(F.lit(None).cast("int").alias("all"))
-    place = F.struct(*order)
-    positions = rows.select(key.alias("key"), place.alias("place"))
-    cuts = _sample_cuts(positions)
-    if not keys and not cuts:
-        cuts = [("{}", [])]
-
-    starts, spans = [], []
-    for group, places in cuts:
-        spans.append(range(len(starts) + 1, len(starts) + len(places) + 2))
-        # A null place sorts first, so it starts the group's first slice.
-        starts += [f'{{"key":{group},"place":{start}}}' for start in ("null", *places)]
-    literal = F.from_json(F.lit(f"[{','.join(starts)}]"), ArrayType(positions.schema), _JSON)
-    return Slicing(key, place, literal, spans)
+    def _literal(self, positions: Sequence[str]) -> Column:
+        """Spark folds this into one constant, however many positions it holds."""
+        return F.from_json(F.lit(f"[{','.join(positions)}]"), ArrayType(self._position_type), _JSON)
 
 
 def _sample_cuts(positions: DataFrame) -> list[tuple[str, list[str]]]:

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from tallyard.session import SKEW_SETTINGS, set_defaults, shuffle_partitions, side_by_side
 from tallyard.sources.files import Location
 from tallyard.sources.inserts import new_rows
-from tallyard.sources.schemas import FEEDS, SCHEMAS, conform, id_column, no_rows
+from tallyard.sources.schemas import FEEDS, SCHEMAS, STORED_TABLES, conform, id_column, no_rows
 from tallyard.sources.scratch import new_folder
 
 MANIFESTS = "_manifests"
@@ -67,10 +67,16 @@ Output = DataFrame | Appended | Inserted | Partitioned | Consumed
 
 @dataclass(frozen=True)
 class _Table:
+    """Where a table lies. ``earlier_id`` is the highest id outside the last of its paths."""
+
     paths: list[str] = field(default_factory=list)
     partitions: dict[str, str] = field(default_factory=dict)
     partitioned_by: str | None = None
     schema: dict | None = None
+    earlier_id: int | None = None
+
+    def locations(self, wanted: Callable[[str], bool] = lambda _: True) -> list[str]:
+        return self.paths + [path for name, path in self.partitions.items() if wanted(name)]
 
 
 class Store:
@@ -87,6 +93,8 @@ class Store:
         self.version: int = manifest["version"]
         self.batch_id: int | None = manifest["batch_id"]
         self._tables = {name: _Table(**table) for name, table in manifest["tables"].items()}
+        self._opened: dict[str, DataFrame] = {}
+        self._highest_ids: dict[str, int] = {}
         for file_name in self._folder.names("{" + ",".join(SCHEMAS) + "}.parquet"):
             name = file_name.removesuffix(".parquet")
             if name in FEEDS or name not in self._tables:
@@ -103,13 +111,13 @@ class Store:
     def read(self, table: str, wanted: Callable[[str], bool] = lambda _: True) -> DataFrame:
         """Read a table, without touching the partitions whose name is not ``wanted``."""
         entry = self._entry(table)
-        paths = entry.paths + [path for name, path in entry.partitions.items() if wanted(name)]
+        paths = entry.locations(wanted)
         if entry.schema is None and paths:
-            return conform(self.spark.read.parquet(*paths), table)
+            if table not in self._opened:
+                self._opened[table] = conform(self.spark.read.parquet(*paths), table)
+            return self._opened[table]
         schema = StructType.fromJson(entry.schema) if entry.schema else SCHEMAS[table]
-        if not paths:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+        return self._scan(paths, schema)
 
     def tables(self, *names: str) -> list[DataFrame]:
         """Read several tables."""
@@ -120,8 +128,10 @@ class Store:
         reader = self.spark.readStream.schema(FEEDS[feed])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A stream accepts a single file only if a glob names it.
-        return reader.parquet(f"{self.uri}/{{{feed}.parquet}}")
+        (path,) = self._tables.get(feed, _Table()).paths or [f"{self.uri}/{feed}.parquet"]
+        folder, name = path.rsplit("/", 1)
+        # A stream accepts a single file, or a folder that is not there yet, only as a glob.
+        return reader.parquet(f"{folder}/{{{name}}}")
 
     def partitioning(self, table: str) -> str | None:
         """The expression by which all rows of the table are partitioned, if there is one."""
@@ -129,10 +139,21 @@ class Store:
         return None if entry.paths else entry.partitioned_by
 
     def highest_id(self, table: str) -> int:
-        """The id after which new rows are numbered; 0 if the table is empty or not there yet."""
-        if table not in self:
-            return 0
-        return self.read(table).agg(F.max(id_column(table))).first()[0] or 0
+        """The id after which new rows are numbered; 0 if the table is empty or not there yet.
+
+        Once rows have been appended, only the last of them are read to find it.
+        """
+        if table not in self._highest_ids:
+            entry, key = self._tables.get(table, _Table()), id_column(table)
+            paths = entry.locations() if entry.earlier_id is None else entry.paths[-1:]
+            ids = self._scan(paths, StructType([SCHEMAS[table][key]]))
+            highest = ids.agg(F.greatest(F.max(key), F.lit(entry.earlier_id))).first()[0]
+            self._highest_ids[table] = highest or 0
+        return self._highest_ids[table]
+
+    def locations(self) -> set[str]:
+        """The files and folders, here or in earlier folders, that the tables are made of."""
+        return {path for table in self._tables.values() for path in table.locations()}
 
     def output(self, out_dir: str | None) -> Store:
         """The folder that a job on this store writes to: a scratch folder if none is given."""
@@ -157,6 +178,11 @@ class Store:
             raise FileNotFoundError(f"there is no table {table} in {self.uri}")
         return self._tables[table]
 
+    def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+        if not paths:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+
     def _commit(self, base: Store, outputs: Mapping[str, Output], batch_id: int | None) -> Store:
         version = self.version + 1
         attempt = f"{version:010d}-{uuid4().hex[:12]}"
@@ -166,6 +192,8 @@ class Store:
             if isinstance(output, Inserted):
                 output = Appended(new_rows(name, output.rows, base.highest_id(name), output.order))
             before = base._tables.get(name, _Table())
+            if isinstance(output, Appended) and name in STORED_TABLES:
+                before = replace(before, earlier_id=base.highest_id(name))
             return _write_output(name, output, before, f"{self.uri}/{name}/{attempt}")
 
         tables = {**base._tables, **dict(zip(outputs, side_by_side(self.spark, write, outputs)))}

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tallyard.functions.amounts import total
 from tallyard.operators import monitor
 from tallyard.operators.feeds import once
-from tallyard.sources.schemas import no_rows
 from tallyard.sources.store import Output, Partitioned, Store, partition_names
 from tallyard.streaming import runner
 
@@ -76,7 +75,7 @@ def stream_stock_monitor(
             opening = monitor.rewind(stored.read("stock_balances"), undone, since)
             calls = calls.unionByName(undone.select(*calls.columns))
         else:
-            settled = no_rows(spark, monitor.journal_schema(calls))
+            settled = monitor.nothing_settled(calls)
             opening = monitor.opening_balances(resources, reorders)
         journal, balances = monitor.replay(calls, opening, settled, reorders, usage)
         days = partition_names(journal, "to_date(ts)")
