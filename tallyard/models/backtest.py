@@ -1,34 +1,38 @@
 """How well the usage rate would have predicted past months."""
 
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.amounts import ratio, total
-from tallyard.functions.dates import in_span
+from tallyard.functions.dates import in_span, month_start
 from tallyard.rules import LOOKBACK_DAYS
 
-
-def monthly_cutoffs(history_start: datetime, as_of: datetime) -> list[date]:
-    """The firsts of the month that have a full lookback of history on either side."""
-    span = timedelta(days=LOOKBACK_DAYS)
-    days = range((history_start + span).toordinal(), (as_of - span).toordinal() + 1)
-    return [day for day in map(date.fromordinal, days) if day.day == 1]
+# No more firsts of the month than this lie within a lookback of one day.
+CUTOFFS_IN_REACH = 2 * LOOKBACK_DAYS // 28 + 1
 
 
 def backtest_usage_rate(
     resources: DataFrame, usage: DataFrame, history_start: datetime, as_of: datetime
 ) -> DataFrame:
-    """Per cutoff, the errors of predicting a month from the mean draw and from the daily mean."""
-    day, quantity = F.to_date("date_used"), F.col("quantity_used")
-    cutoffs = F.lit(monthly_cutoffs(history_start, as_of)).cast("array<date>")
-    is_past = day < F.col("cutoff")
+    """Per cutoff, the errors of predicting a month from the mean draw and from the daily mean.
+
+    The cutoffs are the firsts of the month that have a full lookback of history on either side.
+    """
+    span = timedelta(days=LOOKBACK_DAYS)
+    day, cutoff, quantity = F.col("day"), F.col("cutoff"), F.col("quantity_used")
+    latest_in_reach = month_start(F.date_add(day, LOOKBACK_DAYS))
+    is_past = day < cutoff
     past, draws, actual = F.col("past"), F.col("draws"), F.col("actual")
     tested = (
         usage.where(in_span(F.col("date_used"), history_start, as_of))
-        .withColumn("cutoff", F.explode(cutoffs))
-        .where(F.datediff(day, "cutoff").between(-LOOKBACK_DAYS, LOOKBACK_DAYS - 1))
+        .withColumn("day", F.to_date("date_used"))
+        .withColumn("latest", latest_in_reach)
+        .withColumn("months_back", F.explode(F.lit(list(range(CUTOFFS_IN_REACH)))))
+        .withColumn("cutoff", F.add_months("latest", -F.col("months_back")))
+        .where(F.datediff(day, cutoff) < LOOKBACK_DAYS)
+        .where(cutoff.between((history_start + span).date(), (as_of - span).date()))
         .groupBy("res_id", "cutoff")
         .agg(
             F.count_if(is_past).alias("draws"),

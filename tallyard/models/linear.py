@@ -49,7 +49,7 @@ def classifier_quality(scored: DataFrame, label: str, probability: str) -> DataF
         .groupBy(probability)
         .agg(F.count_if(label).alias("hits"), F.count_if(~F.col(label)).alias("misses"))
     )
-    ranked = OrderedGroups.of(levels, [], [probability]).measured(
+    ranked = OrderedGroups.of(stage(levels), [], [probability]).measured(
         misses_below=running_sum("misses", own_row=False)
     )
     hits, misses = F.col("hits"), F.col("misses")

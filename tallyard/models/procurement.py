@@ -10,6 +10,7 @@ the whole grid is exact: take each resource's best choice under every supplier c
 per supplier, and keep the cycle with the lowest sum.
 """
 
+import math
 from dataclasses import dataclass
 from datetime import datetime
 from statistics import NormalDist
@@ -25,7 +26,6 @@ from tallyard.primitives.keyed import lookup
 from tallyard.sources.scratch import stage
 
 CYCLE_DAYS = (7, 14, 28, 56, 112, 224)
-SAFETY_FACTORS = (0.0, 0.5, 1.0, 1.5, 2.0, 2.5, 3.0)
 DEMAND_DAYS = 90
 DAYS_PER_YEAR = 365
 
@@ -40,6 +40,15 @@ class Costs:
     downtime_multiple: float = 4.0
     fallback_price: float = 1.0
 
+    def __post_init__(self) -> None:
+        if self.yearly_holding_share <= 0 or self.downtime_multiple <= 0:
+            raise ValueError("holding and downtime must both cost something")
+
+    def safety_factor(self, cycle_days: int) -> float:
+        """The standard deviations of safety stock at which one more unit costs what it saves."""
+        holding_share = self.yearly_holding_share * cycle_days / DAYS_PER_YEAR
+        return NormalDist().inv_cdf(1 - min(holding_share / self.downtime_multiple, 0.5))
+
 
 def planning_facts(
     resources: DataFrame,
@@ -81,7 +90,9 @@ def planning_facts(
 
 def order_plan(facts: DataFrame, as_of: datetime, costs: Costs) -> DataFrame:
     """Each resource's cycle, lot, safety stock, next order date and yearly costs."""
-    options = stage(facts.withColumn("options", _options(costs)))
+    price = F.when(F.col("unit_price") > 0, F.col("unit_price")).otherwise(costs.fallback_price)
+    per_cycle = F.array(*(_option(days, costs) for days in CYCLE_DAYS))
+    options = stage(facts.withColumn("price", price).withColumn("options", per_cycle))
 
     def best_from(step: Column | int) -> Column:
         return F.array_min(F.slice("options", step + 1, len(CYCLE_DAYS)))
@@ -124,31 +135,21 @@ def expected_shortage(safety_factor: float) -> float:
     return normal.pdf(safety_factor) - safety_factor * (1 - normal.cdf(safety_factor))
 
 
-def _options(costs: Costs) -> Column:
-    """For each cycle, the yearly costs under the best safety stock; infinite if it is ruled out."""
-    price = F.when(F.col("unit_price") > 0, F.col("unit_price")).otherwise(costs.fallback_price)
-    factors = F.lit(list(SAFETY_FACTORS))
-    shortages = F.lit([expected_shortage(factor) for factor in SAFETY_FACTORS])
-
-    def best_for(days: Column) -> Column:
-        lot, orders_a_year = F.col("daily_mean") * days, DAYS_PER_YEAR / days
-        spread = F.col("daily_stddev") * F.sqrt(days + F.col("lead_days"))
-        too_large = (lot > F.col("largest_lot")) & (days > CYCLE_DAYS[0])
-
-        def option(factor: Column, shortage: Column) -> Column:
-            holding = (lot / 2 + factor * spread) * price * costs.yearly_holding_share
-            lines = orders_a_year * costs.per_line
-            downtime = orders_a_year * shortage * spread * price * costs.downtime_multiple
-            total = F.when(too_large, float("inf")).otherwise(holding + lines + downtime)
-            return F.struct(
-                total.alias("total"),
-                days.alias("cycle_days"),
-                (factor * spread).alias("safety_stock"),
-                holding.alias("holding_cost"),
-                lines.alias("line_cost"),
-                downtime.alias("downtime_cost"),
-            )
-
-        return F.array_min(F.zip_with(factors, shortages, option))
-
-    return F.transform(F.lit(list(CYCLE_DAYS)), best_for)
+def _option(days: int, costs: Costs) -> Column:
+    """A resource's yearly costs under one cycle; the total is infinite if it is ruled out."""
+    price, factor = F.col("price"), costs.safety_factor(days)
+    lot, orders_a_year = F.col("daily_mean") * days, DAYS_PER_YEAR / days
+    spread = F.col("daily_stddev") * F.sqrt(days + F.col("lead_days"))
+    holding = (lot / 2 + spread * factor) * price * costs.yearly_holding_share
+    lines = F.lit(orders_a_year * costs.per_line)
+    units_short = spread * (orders_a_year * expected_shortage(factor))
+    downtime = units_short * price * costs.downtime_multiple
+    too_large = (lot > F.col("largest_lot")) & F.lit(days > CYCLE_DAYS[0])
+    return F.struct(
+        F.when(too_large, math.inf).otherwise(holding + lines + downtime).alias("total"),
+        F.lit(days).alias("cycle_days"),
+        (spread * factor).alias("safety_stock"),
+        holding.alias("holding_cost"),
+        lines.alias("line_cost"),
+        downtime.alias("downtime_cost"),
+    )

@@ -13,7 +13,8 @@ SHARES = tuple(f"share_{day}" for day in ("mon", "tue", "wed", "thu", "fri", "sa
 # k-means can settle on a poor grouping, so the best of several starts is kept.
 STARTS = 3
 MAX_ITERATIONS = 100
-ROWS_PER_TASK = 100_000
+ROWS_PER_TASK = 20_000
+MAX_TASKS = 4_096
 
 
 def weekday_profiles(resources: DataFrame, usage: DataFrame, min_draws: int) -> DataFrame:
@@ -35,12 +36,13 @@ def with_segments(profiles: DataFrame, segments: int) -> DataFrame:
 
     # The starting centres are sampled per partition. Laying the rows out by their own values
     # makes the grouping the same whatever the input files or the cluster look like.
-    laid_out = points.repartition(count // ROWS_PER_TASK + 1, "res_id")
-    laid_out = laid_out.sortWithinPartitions("res_id")
+    tasks = min(count // ROWS_PER_TASK + 1, MAX_TASKS)
+    laid_out = points.repartition(tasks, "res_id").sortWithinPartitions("res_id")
 
     def fit(seed: int) -> KMeansModel:
-        means = KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, predictionCol="segment")
-        return means.fit(laid_out)
+        # The block solver fails when there are fewer distinct profiles than segments.
+        means = KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, solver="row")
+        return means.setPredictionCol("segment").fit(laid_out)
 
     models = side_by_side(points.sparkSession, fit, range(STARTS))
     best = min(models, key=lambda model: round(model.summary.trainingCost / count, 9))

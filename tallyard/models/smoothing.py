@@ -1,47 +1,52 @@
 """Simple exponential smoothing of weekly demand."""
 
+from collections.abc import Iterator
 from datetime import datetime
-from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.models.series import with_demand_series
 
 WEEKS = 52
-WEIGHTS = [Decimal(tenths) / 10 for tenths in range(1, 10)]
+WEIGHTS = np.arange(1, 10) / 10
 
 # Fits whose squared errors differ by less than this share are equally good.
 TIE_TOLERANCE = 1e-9
 
 
 def smoothed_forecasts(resources: DataFrame, usage: DataFrame, as_of: datetime) -> DataFrame:
-    """Next week's demand under the smallest of the weights that fit a resource's past best."""
-
-    def fit(weight: Column) -> Column:
-        def observe(state: Column, week: Column) -> Column:
-            error = week - state["level"]
-            return _state(state["level"] + weight * error, state["squares"] + error * error)
-
-        # The first week meets its own value, so it adds no error.
-        return F.aggregate("weeks", _state(F.col("weeks")[0], F.lit(0.0)), observe)
-
-    fitted = (
+    """Next week's demand under the smallest of the weights that fit a resource's past best.
+
+    The recurrence runs in NumPy, on all resources of a batch and all weights at once; Spark's own
+    array functions would interpret it step by step.
+    """
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            weeks = batch["demand"].flatten().to_numpy().reshape(-1, WEEKS, 1)
+            level = weeks[:, 0].repeat(len(WEIGHTS), axis=1)
+            squares = np.zeros_like(level)
+            for week in range(1, WEEKS):
+                error = weeks[:, week] - level
+                squares += error * error
+                level += WEIGHTS * error
+            good_enough = squares.min(axis=1, keepdims=True) * (1 + TIE_TOLERANCE)
+            rows, best = np.arange(len(weeks)), (squares <= good_enough).argmax(axis=1)
+            yield pa.record_batch(
+                {
+                    "res_id": batch["res_id"],
+                    "alpha": WEIGHTS[best],
+                    "forecast": level[rows, best],
+                    "rmse": np.sqrt(squares[rows, best] / (WEEKS - 1)),
+                }
+            )
+
+    return (
         with_demand_series(resources, usage, as_of, period_days=7, periods=WEEKS)
-        .withColumn("weeks", F.col("demand").cast("array<double>"))
-        .select("res_id", F.transform(F.lit(WEIGHTS).cast("array<double>"), fit).alias("fits"))
+        .select("res_id", F.col("demand").cast("array<double>"))
+        .mapInArrow(fit, "res_id bigint, alpha double, forecast double, rmse double")
+        .withColumn("alpha", F.col("alpha").cast("decimal(2,1)"))
     )
-    good_enough = F.array_min("fits.squares") * (1 + TIE_TOLERANCE)
-    is_best = F.transform("fits", lambda it: it["squares"] <= good_enough)
-    chosen = fitted.withColumn("best", F.array_position(is_best, True).cast("int"))
-    best = F.element_at("fits", F.col("best"))
-    return chosen.select(
-        "res_id",
-        F.element_at(F.lit(WEIGHTS), F.col("best")).cast("decimal(2,1)").alias("alpha"),
-        best["level"].alias("forecast"),
-        F.sqrt(best["squares"] / (WEEKS - 1)).alias("rmse"),
-    )
-
-
-def _state(level: Column, squares: Column) -> Column:
-    return F.struct(level.alias("level"), squares.alias("squares"))

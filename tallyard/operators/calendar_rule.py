@@ -40,3 +40,17 @@ def on_open_days(feed: DataFrame, holidays: DataFrame) -> DataFrame:
     day = F.to_date("ts")
     weekend = with_holiday_flag(feed.where(~is_weekday(day)), holidays, day, "is_holiday")
     return weekend.where(~F.col("is_holiday")).drop("is_holiday")
+
+
+def on_unlisted_holidays(feed: DataFrame, holidays: DataFrame) -> DataFrame:
+    """The rows that pass only because a yearly holiday is not listed again for their year."""
+    day, listed = F.to_date("ts"), F.col("holiday_date")
+    # At most one row for each day of the year.
+    yearly = F.broadcast(
+        holidays.where((F.col("is_recurring") == "Y") & (F.col("recurrence_type") == "YEARLY"))
+        .groupBy(F.month(listed).alias("month"), F.day(listed).alias("day"))
+        .agg(F.min("holiday_name").alias("holiday_name"), F.min(listed).alias("first_listed"))
+    )
+    same_date = (F.month(day) == F.col("month")) & (F.day(day) == F.col("day"))
+    matched = on_open_days(feed, holidays).join(yearly, same_date & (day > F.col("first_listed")))
+    return matched.select(*feed.columns, "holiday_name")

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard import rules
+from tallyard.functions import orders
 from tallyard.functions.text import message
-from tallyard.primitives.keyed import union_all
+from tallyard.primitives.keyed import lookup, union_all
 from tallyard.sources.schemas import id_column
 
 # Texts that must be filled, with the most code points that each may have.
@@ -171,6 +172,24 @@ def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(*map(orphans, PARENTS))
 
 
+def check_order_lifecycle(reorders: DataFrame) -> DataFrame:
+    """One row for each way in which an order contradicts how orders are raised and advanced."""
+    status, delivery = F.col("status"), F.col("actual_delivery")
+    age = F.struct("order_date", "order_id")
+    oldest = reorders.where(orders.is_active()).groupBy("res_id").agg(F.min(age).alias("oldest"))
+    unapproved = F.col("approval_date").isNull()
+    checked = [
+        Rule("approval_date", "NOT_STAMPED", (status == rules.APPROVED) & unapproved),
+        Rule("approval_date", "BEFORE_ORDER", F.col("approval_date") < F.col("order_date")),
+        Rule("actual_delivery", "NOT_STAMPED", (status == rules.DELIVERED) & delivery.isNull()),
+        Rule("actual_delivery", "BEFORE_ORDER", delivery < F.col("order_date")),
+        Rule("status", "OPEN_AFTER_DELIVERY", orders.is_active() & delivery.isNotNull()),
+        Rule("status", "ALREADY_ON_ORDER", orders.is_active() & (age > F.col("oldest"))),
+    ]
+    suspect = lookup(reorders, oldest, ["res_id"]).where(breaks_any(checked))
+    return suspect.select("order_id", "res_id", F.inline(broken_rules(checked)))
+
+
 def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The number of rows in each stock table, as a figure and as a summary line."""
     counts = [

@@ -111,3 +111,32 @@ def resource_versions(resources: DataFrame, changes: DataFrame) -> DataFrame:
         F.col("ts").alias("valid_from"),
         F.col("ending.ts").alias("valid_to"),
     )
+
+
+def lost_updates(resources: DataFrame, changes: DataFrame) -> DataFrame:
+    """Updates that started from another stock level than the change before them had left."""
+    is_update = F.col("op") == rules.UPDATE
+    levels = union_all(
+        resources.select("res_id", "stock_level"),
+        changes.select(
+            "res_id",
+            *CALL_ORDER,
+            "user_name",
+            F.when(is_update, F.col("old_row.stock_level")).alias("assumed_stock"),
+            F.when(~is_delete(), F.col("new_row.stock_level")).alias("stock_level"),
+        ),
+    )
+    chained = (
+        OrderedGroups.of(levels, ["res_id"], CALL_ORDER)
+        .without_repeats()
+        .measured(before=previous_row("seq", "stock_level"))
+    )
+    return chained.rows.where(F.col("assumed_stock") != F.col("before.stock_level")).select(
+        "seq",
+        "ts",
+        "res_id",
+        "user_name",
+        F.col("before.seq").alias("overwritten_seq"),
+        F.col("before.stock_level").alias("actual_stock"),
+        "assumed_stock",
+    )

@@ -33,11 +33,11 @@ def _is_request() -> Column:
 
 
 def merged_calls(requests: DataFrame, events: DataFrame) -> DataFrame:
-    """Both feeds as one, without repeats. This also works on streams."""
+    """Both feeds as one, with the name of each row's ``feed``. This also works on streams."""
     return union_all(
         requests.select(F.lit("usage_requests").alias("feed"), *BARE_REQUEST_COLUMNS),
         events.withColumn("feed", F.lit("status_events")),
-    ).dropDuplicates(["feed", "seq"])
+    )
 
 
 def nothing_settled(calls: DataFrame) -> DataFrame:
@@ -119,7 +119,8 @@ def raised_orders(balances: DataFrame) -> DataFrame:
 def _order_moves(calls: DataFrame, settled: DataFrame, reorders: DataFrame) -> DataFrame:
     """The order events, with the stock ``received`` and the change in orders that are open."""
     events = calls.where(~_is_request()).select("feed", *EVENT_COLUMNS)
-    earlier = settled.where(is_applied()).join(events, "order_id", "left_semi")
+    named = events.select("order_id").distinct()
+    earlier = settled.where(is_applied()).join(named, "order_id", "left_semi")
     judged = order_status.judge_events(union_all(events, earlier.select(*EVENT_COLUMNS)), reorders)
     is_delivery = is_applied() & (F.col("new_status") == rules.DELIVERED)
     opened = orders.is_active().cast("int") - orders.is_active("old_status").cast("int")

@@ -173,7 +173,8 @@ def outcomes(posted: Posted) -> DataFrame:
         _from(ORDER_REQUEST, posted.attempts),
     )
     feed = F.get(F.lit(list(FEED_ORDER)), F.col("feed")).alias("feed")
-    return union_all(*(calls.select(feed, "seq", "line", "ts", *VERDICT_COLUMNS) for calls in judged))
+    columns = (feed, "seq", "line", "ts", *VERDICT_COLUMNS)
+    return union_all(*(calls.select(*columns) for calls in judged))
 
 
 def _from(feed: int, calls: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions import stock
-from tallyard.functions.amounts import ratio
+from tallyard.functions.amounts import ratio, to_hundredths
 from tallyard.operators.metrics import half_means, with_recent_usage
 from tallyard.primitives.ordered import numbered
 
@@ -34,7 +34,9 @@ def _depletion() -> Column:
 
 
 def _most_depleted_first(levels: DataFrame) -> DataFrame:
-    with_ratio = levels.withColumn("stock_ratio", ratio(F.col("stock_level"), F.col("threshold")))
+    # Whole numbers are exact as doubles, so equal ratios show as equal.
+    whole = map(to_hundredths, (F.col("stock_level"), F.col("threshold")))
+    with_ratio = levels.withColumn("stock_ratio", ratio(*whole))
     return with_ratio.orderBy(_depletion().asc_nulls_last(), "res_id")
 
 

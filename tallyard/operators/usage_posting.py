@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from tallyard import rules
-from tallyard.functions.amounts import AMOUNT, or_zero, total
+from tallyard.functions.amounts import AMOUNT, or_zero, ratio, total, total_money
 from tallyard.functions.verdicts import VERDICT_COLUMNS, Refusal, with_verdict
 from tallyard.operators import gate
 from tallyard.operators.calendar_rule import with_restriction
@@ -18,6 +18,7 @@ from tallyard.sources.schemas import FEEDS
 from tallyard.sources.scratch import stage
 
 ACCEPTED = "ACCEPTED"
+INSUFFICIENT_STOCK = "INSUFFICIENT_STOCK"
 LOW_STOCK_WARNING = "WARNING: Stock level below threshold!"
 
 REQUEST_COLUMNS = tuple(FEEDS["usage_requests"].names)
@@ -34,7 +35,7 @@ def draw_refusals() -> list[Refusal]:
     quantity, stock = F.col("quantity_used"), F.col("stock_before")
     return [
         Refusal(stock.isNull(), "UNKNOWN_RESOURCE", -20001, "Resource does not exist"),
-        Refusal(quantity > stock, "INSUFFICIENT_STOCK", -20002, "Insufficient stock"),
+        Refusal(quantity > stock, INSUFFICIENT_STOCK, -20002, "Insufficient stock"),
         Refusal(or_zero(quantity) <= 0, "INVALID_QUANTITY", -20099, "Quantity must be positive"),
     ]
 
@@ -149,6 +150,23 @@ def daily_outcomes(posted: DataFrame) -> DataFrame:
     )
 
 
+def shortages(posted: DataFrame) -> DataFrame:
+    """Per resource that turned down a valid request: since when, how much, and the share met."""
+    quantity, short = F.col("quantity_used"), F.col("outcome") == INSUFFICIENT_STOCK
+    per_resource = (
+        posted.where(quantity > 0)
+        .groupBy("res_id", "name")
+        .agg(
+            F.min(F.when(short, F.col("ts"))).alias("first_refused_at"),
+            F.count_if(short).alias("refused_requests"),
+            total(F.when(short, quantity)).alias("refused_quantity"),
+            total_money(F.when(short, quantity * F.col("unit_price"))).alias("refused_value"),
+            ratio(total(F.when(is_accepted(), quantity)), F.sum(quantity)).alias("fill_rate"),
+        )
+    )
+    return per_resource.where(F.col("refused_requests") > 0)
+
+
 def allocate(requests: DataFrame, resources: DataFrame) -> DataFrame:
     """Grant requests first come, first served, and the last one in part.
 

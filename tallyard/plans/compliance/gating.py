@@ -6,9 +6,10 @@ from tallyard import rules
 from tallyard.operators import calendar_rule, gate
 from tallyard.operators.audit_trail import IMAGE_COLUMNS
 from tallyard.operators.feeds import changes_to, once
+from tallyard.sources.outputs import Inserted
 from tallyard.sources.schemas import STORED_TABLES
 from tallyard.sources.scratch import stage
-from tallyard.sources.store import Inserted, Store
+from tallyard.sources.store import Store
 
 
 def _resource_changes_and_holidays(source: Store) -> tuple[DataFrame, DataFrame]:
@@ -35,6 +36,13 @@ def gate_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return gate.dry_run_verdicts(judged)
 
 
+def unlisted_holiday_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resource changes that the gate lets through because a yearly holiday was not listed again."""
+    tables = _resource_changes_and_holidays(Store(spark, data_dir))
+    slipped = calendar_rule.on_unlisted_holidays(*tables)
+    return slipped.select("seq", "ts", "op", "res_id", "user_name", "holiday_name")
+
+
 def gate_denials(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stop the resource changes made on closed days, and return their DENIED audit entries.
 

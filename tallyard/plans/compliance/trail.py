@@ -9,9 +9,9 @@ from tallyard.operators.audit_trail import HEADLINE_COLUMNS, IMAGE_COLUMNS, SESS
 from tallyard.operators.calendar_rule import on_open_days
 from tallyard.operators.feeds import changes_to, once
 from tallyard.operators.integrity import is_valid
-from tallyard.sources.inserts import new_rows
+from tallyard.sources.outputs import Appended
 from tallyard.sources.scratch import stage
-from tallyard.sources.store import Appended, Store
+from tallyard.sources.store import Store
 
 # The id that an entry gets when the log does not take it.
 NOT_STORED = -1
@@ -49,7 +49,7 @@ def capture_audit_entries(
     """
     source = Store(spark, data_dir)
     entries = stage(audit_trail.capture(*source.tables("row_changes", "holidays")))
-    stored = new_rows("audit_log", entries.where(is_valid()), source.highest_id("audit_log"))
+    stored = source.with_new_ids("audit_log", entries.where(is_valid()))
     invalid = entries.where(~is_valid())
     source.publish(out_dir, audit_log=Appended(stored), quarantined_audit_entries=invalid)
     everything = stored.unionByName(invalid.withColumn("audit_id", F.lit(NOT_STORED)))

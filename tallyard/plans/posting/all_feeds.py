@@ -9,9 +9,10 @@ from tallyard.operators.period import FEED_ORDER, TIME_ORDER
 from tallyard.primitives.keyed import union_all
 from tallyard.sources import history
 from tallyard.sources.inserts import new_rows
+from tallyard.sources.outputs import Consumed, Inserted
 from tallyard.sources.schemas import id_column
 from tallyard.sources.scratch import stage
-from tallyard.sources.store import Consumed, Inserted, Store
+from tallyard.sources.store import Store
 
 _TABLES = ("stock_resources", "usage_log", "reorders", "holidays")
 

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tallyard.operators import audit_trail, deliveries, order_status, ordering, usage_posting
 from tallyard.operators.feeds import CALL_ORDER
+from tallyard.operators.usage_posting import REQUEST_COLUMNS
 from tallyard.rules import DEFAULT_PERIOD_END
-from tallyard.sources.inserts import new_rows
+from tallyard.sources.outputs import Appended, Consumed, Inserted
 from tallyard.sources.scratch import stage
-from tallyard.sources.store import Appended, Consumed, Inserted, Store
+from tallyard.sources.store import Store
 
 
 def usage_to_reorder_cascade(
@@ -32,8 +33,8 @@ def usage_to_reorder_cascade(
     all_usage = usage_posting.usage_including(usage, posted)
     attempts = stage(ordering.judge_crossings(crossings, reorders, all_usage))
 
-    logged = new_rows("usage_log", accepted, source.highest_id("usage_log"))
-    raised = new_rows("reorders", ordering.raised_orders(attempts), source.highest_id("reorders"))
+    logged = source.with_new_ids("usage_log", accepted.select(*REQUEST_COLUMNS))
+    raised = source.with_new_ids("reorders", ordering.raised_orders(attempts))
     trail = audit_trail.in_steps(
         audit_trail.success_entries(usage_posting.usage_inserts(logged)),
         audit_trail.success_entries(updates),
@@ -54,7 +55,8 @@ def usage_to_reorder_cascade(
 
     # Draws only lower a balance, so a resource crosses its threshold at most once.
     crossed = crossings.select("res_id", F.col("ts").alias("crossed_at"))
-    ordered = raised.select("res_id", F.col("quantity").alias("order_quantity"), "expected_delivery")
+    quantity = F.col("quantity").alias("order_quantity")
+    ordered = raised.select("res_id", quantity, "expected_delivery")
     closing = F.col("stock_level").alias("closing_stock")
     return (
         drawn.select("res_id", "opening_stock", "accepted", "rejected", closing)
@@ -86,8 +88,8 @@ def replenishment_cycle(
     drawn = stage(usage_posting.draw_down(credited, posted, stamp=True))
 
     all_usage = usage_posting.usage_including(usage, posted)
-    attempts = stage(ordering.sweep(drawn, suppliers, advanced, all_usage, closing_time))
-    raised = new_rows("reorders", ordering.raised_orders(attempts), source.highest_id("reorders"))
+    attempts = ordering.sweep(drawn, suppliers, advanced, all_usage, closing_time)
+    raised = source.with_new_ids("reorders", ordering.raised_orders(attempts))
     source.publish(
         out_dir,
         stock_resources=drawn,

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyard.operators import deliveries, order_status
 from tallyard.operators.deliveries import is_booked
 from tallyard.operators.feeds import once
+from tallyard.sources.outputs import Consumed
 from tallyard.sources.scratch import stage
-from tallyard.sources.store import Consumed, Store
+from tallyard.sources.store import Store
 
 
 def bulk_delivery(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.operators import gate, usage_posting
-from tallyard.operators.usage_posting import BARE_REQUEST_COLUMNS
-from tallyard.sources.inserts import new_rows
+from tallyard.operators.usage_posting import BARE_REQUEST_COLUMNS, REQUEST_COLUMNS
+from tallyard.sources.outputs import Appended, Consumed, Inserted
 from tallyard.sources.schemas import STORED_TABLES
 from tallyard.sources.scratch import stage
-from tallyard.sources.store import Appended, Consumed, Inserted, Store
+from tallyard.sources.store import Store
 
 
 def record_usage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -45,7 +45,7 @@ def record_usage_detailed(
     requests, resources = source.tables("usage_requests", "stock_resources")
     posted = stage(usage_posting.post_requests(requests, resources))
     accepted = usage_posting.accepted_requests(posted)
-    logged = new_rows("usage_log", accepted, source.highest_id("usage_log"))
+    logged = source.with_new_ids("usage_log", accepted.select(*REQUEST_COLUMNS))
     source.publish(
         out_dir,
         usage_log=Appended(logged),
@@ -104,3 +104,13 @@ def late_request_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     """
     tables = Store(spark, data_dir).tables("usage_requests", "stock_resources")
     return usage_posting.reconcile_late_requests(*tables)
+
+
+def unmet_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where posting the requests would stop work for lack of stock, and how badly.
+
+    This only looks ahead; it writes nothing.
+    """
+    requests, resources = Store(spark, data_dir).tables("usage_requests", "stock_resources")
+    posted = usage_posting.post_requests(requests.select(*BARE_REQUEST_COLUMNS), resources)
+    return usage_posting.shortages(posted)

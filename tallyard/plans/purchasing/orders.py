@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tallyard.operators import ordering
 from tallyard.operators.audit_trail import IMAGE_COLUMNS
 from tallyard.rules import DEFAULT_AS_OF
-from tallyard.sources.inserts import new_rows
+from tallyard.sources.outputs import Appended, Consumed, Inserted
 from tallyard.sources.scratch import stage
-from tallyard.sources.store import Appended, Consumed, Inserted, Store
+from tallyard.sources.store import Store
 
 log = logging.getLogger(__name__)
 
@@ -88,7 +88,7 @@ def create_reorders_unchecked(
     tables = source.tables("reorder_requests", "stock_resources", "usage_log")
     attempts = stage(ordering.judge_requests_unchecked(*tables))
     undated = ordering.raised_orders(attempts).drop("expected_delivery")
-    raised = new_rows("reorders", undated, source.highest_id("reorders"))
+    raised = source.with_new_ids("reorders", undated)
     source.publish(
         out_dir,
         reorders=Appended(raised),

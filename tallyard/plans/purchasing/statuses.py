@@ -1,10 +1,14 @@
-"""Jobs that apply status events. Each writes the next ``reorders`` and ``rejected_status_events``."""
+"""Jobs that apply status events.
+
+Each writes the next ``reorders`` and ``rejected_status_events``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.operators import audit_trail, order_status
+from tallyard.sources.outputs import Consumed, Inserted
 from tallyard.sources.scratch import stage
-from tallyard.sources.store import Consumed, Inserted, Store
+from tallyard.sources.store import Store
 
 
 def update_reorder_status(

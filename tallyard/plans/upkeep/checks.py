@@ -32,3 +32,8 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows whose supplier or resource does not exist."""
     return integrity.check_foreign_keys(_by_name(spark, data_dir, STOCK_TABLES))
+
+
+def check_order_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders with missing or impossible stamps, and second open orders for the same resource."""
+    return integrity.check_order_lifecycle(Store(spark, data_dir).read("reorders"))

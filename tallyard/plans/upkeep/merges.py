@@ -9,8 +9,9 @@ from tallyard.operators.calendar_rule import on_open_days
 from tallyard.operators.feeds import changes_to, once
 from tallyard.operators.integrity import is_valid
 from tallyard.sources import history
+from tallyard.sources.outputs import Inserted
 from tallyard.sources.scratch import stage
-from tallyard.sources.store import Inserted, Store
+from tallyard.sources.store import Store
 
 
 def guarded_resource_merge(
@@ -68,3 +69,14 @@ def resource_versions(spark: SparkSession, data_dir: str, out_dir: str | None =
     allowed = on_open_days(changes_to(row_changes, rules.RESOURCES), holidays)
     versions = merges.resource_versions(resources, allowed)
     return source.publish(out_dir, resource_versions=versions).read("resource_versions")
+
+
+def lost_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The updates that a merge would apply although they were made from an outdated stock level.
+
+    ``overwritten_seq`` is the change that each one undoes, or null for the stored row.
+    """
+    source = Store(spark, data_dir)
+    row_changes, resources, holidays = source.tables("row_changes", "stock_resources", "holidays")
+    allowed = on_open_days(changes_to(row_changes, rules.RESOURCES), holidays)
+    return merges.lost_updates(resources, merges.validate(allowed).where(is_valid()))

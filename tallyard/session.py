@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 # Left to itself, adaptive execution does not split a skewed join whose partitioning a later
 # step could reuse. With a third of all rows on one key, the split is worth the extra shuffle.
 SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
@@ -37,9 +39,21 @@ def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
             spark.conf.set(name, value)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on this machine alone."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def prepare(spark: SparkSession) -> None:
+    """Fill in the settings that the jobs work best with, leaving alone any that are set."""
+    set_defaults(spark, SKEW_SETTINGS)
+    if is_local(spark):
+        set_defaults(spark, {PARTITIONS_SETTING: str(spark.sparkContext.defaultParallelism)})
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(PARTITIONS_SETTING))
 
 
 def side_by_side(

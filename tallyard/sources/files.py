@@ -12,7 +12,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        given = self._java("org.apache.hadoop.fs.Path")(str(path))
+        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(given)
         self.uri: str = self._path.toString()
@@ -21,8 +21,8 @@ class Location:
         return Location(self._spark, f"{self.uri}/{name}")
 
     def names(self, pattern: str = "*") -> list[str]:
-        """The sorted names in this folder that match a glob; none if there is no such folder."""
-        found = self._system.globStatus((self / pattern)._path)
+        """The sorted names that match a glob below this folder, which need not exist."""
+        found = self._system.globStatus(self._path.suffix(f"/{pattern}"))
         return sorted(status.getPath().getName() for status in found or ())
 
     def read_text(self) -> str:
@@ -44,9 +44,6 @@ class Location:
         if self._system.exists(self._path) or not self._system.rename(draft, self._path):
             raise FileExistsError(f"{self.uri} was created by another writer")
 
-    def _java(self, class_name: str):
-        return getattr(self._spark._jvm, class_name)
-
 
 class ScratchFolder(Location):
     """A new, uniquely named folder that goes away with the application that made it."""

@@ -10,114 +10,61 @@ an output folder a complete input for the next job. Nothing is ever overwritten
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyard.session import SKEW_SETTINGS, set_defaults, shuffle_partitions, side_by_side
+from tallyard.session import prepare, side_by_side
 from tallyard.sources.files import Location
 from tallyard.sources.inserts import new_rows
+from tallyard.sources.outputs import Appended, Inserted, Output, TableFiles, write
 from tallyard.sources.schemas import FEEDS, SCHEMAS, STORED_TABLES, conform, id_column, no_rows
-from tallyard.sources.scratch import new_folder
+from tallyard.sources.scratch import new_folder, stage
 
 MANIFESTS = "_manifests"
-PARTITION = "part"
-
-
-@dataclass(frozen=True)
-class Appended:
-    """An output that adds rows to a table."""
-
-    rows: DataFrame
-
-
-@dataclass(frozen=True)
-class Inserted:
-    """An output that adds calls to a stored table under new ids, given out in this order."""
-
-    rows: DataFrame
-    order: Sequence[str] = ("ts", "seq")
-
-
-@dataclass(frozen=True)
-class Partitioned:
-    """An output stored in one folder per value of the SQL expression ``by``, sorted by ``sort``.
-
-    With ``replacing``, the rows take the place of only those partitions, even of ones that end
-    up empty, and the other partitions stay. Without it they take the place of the whole table.
-    """
-
-    rows: DataFrame
-    by: str
-    sort: Sequence[str]
-    replacing: Collection[str] | None = None
-
-
-@dataclass(frozen=True)
-class Consumed:
-    """Marks a feed as applied, so that a job that starts from the output finds it empty."""
-
-
-Output = DataFrame | Appended | Inserted | Partitioned | Consumed
-
-
-@dataclass(frozen=True)
-class _Table:
-    """Where a table lies. ``earlier_id`` is the highest id outside the last of its paths."""
-
-    paths: list[str] = field(default_factory=list)
-    partitions: dict[str, str] = field(default_factory=dict)
-    partitioned_by: str | None = None
-    schema: dict | None = None
-    earlier_id: int | None = None
-
-    def locations(self, wanted: Callable[[str], bool] = lambda _: True) -> list[str]:
-        return self.paths + [path for name, path in self.partitions.items() if wanted(name)]
 
 
 class Store:
     """The tables of one folder as they stood when it was opened."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        set_defaults(spark, SKEW_SETTINGS)
+        prepare(spark)
         self.spark = spark
         self._folder = Location(spark, folder)
-        versions = (self._folder / MANIFESTS).names("*.json")
+        self.uri = self._folder.uri
+
         manifest = {"version": 0, "batch_id": None, "tables": {}}
-        if versions:
+        if versions := self._folder.names(f"{MANIFESTS}/*.json"):
             manifest = json.loads((self._folder / f"{MANIFESTS}/{versions[-1]}").read_text())
         self.version: int = manifest["version"]
         self.batch_id: int | None = manifest["batch_id"]
-        self._tables = {name: _Table(**table) for name, table in manifest["tables"].items()}
-        self._opened: dict[str, DataFrame] = {}
-        self._highest_ids: dict[str, int] = {}
+        self._tables = {name: TableFiles(**files) for name, files in manifest["tables"].items()}
+
+        # A feed that is put into a published folder brings the next period's calls.
         for file_name in self._folder.names("{" + ",".join(SCHEMAS) + "}.parquet"):
             name = file_name.removesuffix(".parquet")
             if name in FEEDS or name not in self._tables:
-                self._tables[name] = _Table([f"{self.uri}/{file_name}"])
-
-    @property
-    def uri(self) -> str:
-        """The full address of the folder."""
-        return self._folder.uri
+                self._tables[name] = TableFiles([(f"{self.uri}/{file_name}", None)])
+        self._highest_ids: dict[str, int | None] = {}
 
     def __contains__(self, table: str) -> bool:
         return table in self._tables
 
     def read(self, table: str, wanted: Callable[[str], bool] = lambda _: True) -> DataFrame:
         """Read a table, without touching the partitions whose name is not ``wanted``."""
-        entry = self._entry(table)
-        paths = entry.locations(wanted)
-        if entry.schema is None and paths:
-            if table not in self._opened:
-                self._opened[table] = conform(self.spark.read.parquet(*paths), table)
-            return self._opened[table]
-        schema = StructType.fromJson(entry.schema) if entry.schema else SCHEMAS[table]
-        return self._scan(paths, schema)
+        if table not in self:
+            raise FileNotFoundError(f"there is no table {table} in {self.uri}")
+        files = self._tables[table]
+        paths = files.locations(wanted)
+        if files.schema:
+            return self._scan(paths, StructType.fromJson(files.schema))
+        if paths:
+            return conform(self.spark.read.parquet(*paths), table)
+        return no_rows(self.spark, SCHEMAS[table])
 
     def tables(self, *names: str) -> list[DataFrame]:
         """Read several tables."""
@@ -128,15 +75,18 @@ class Store:
         reader = self.spark.readStream.schema(FEEDS[feed])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        (path,) = self._tables.get(feed, _Table()).paths or [f"{self.uri}/{feed}.parquet"]
+        (path,) = self._files(feed).locations() or [f"{self.uri}/{feed}.parquet"]
         folder, name = path.rsplit("/", 1)
         # A stream accepts a single file, or a folder that is not there yet, only as a glob.
         return reader.parquet(f"{folder}/{{{name}}}")
 
     def partitioning(self, table: str) -> str | None:
-        """The expression by which all rows of the table are partitioned, if there is one."""
-        entry = self._entry(table)
-        return None if entry.paths else entry.partitioned_by
+        """The expression by which the table is partitioned, if it is."""
+        return self._files(table).partitioned_by
+
+    def locations(self) -> set[str]:
+        """The files and folders, here or in earlier folders, that the tables are made of."""
+        return {path for files in self._tables.values() for path in files.locations()}
 
     def highest_id(self, table: str) -> int:
         """The id after which new rows are numbered; 0 if the table is empty or not there yet.
@@ -144,16 +94,15 @@ class Store:
         Once rows have been appended, only the last of them are read to find it.
         """
         if table not in self._highest_ids:
-            entry, key = self._tables.get(table, _Table()), id_column(table)
-            paths = entry.locations() if entry.earlier_id is None else entry.paths[-1:]
-            ids = self._scan(paths, StructType([SCHEMAS[table][key]]))
-            highest = ids.agg(F.greatest(F.max(key), F.lit(entry.earlier_id))).first()[0]
-            self._highest_ids[table] = highest or 0
-        return self._highest_ids[table]
+            files, key = self._files(table), id_column(table)
+            ids = self._scan(files.locations()[files.counted :], StructType([SCHEMAS[table][key]]))
+            highest = F.greatest(F.max(key), F.lit(files.counted_id))
+            self._highest_ids[table] = ids.agg(highest).first()[0]
+        return self._highest_ids[table] or 0
 
-    def locations(self) -> set[str]:
-        """The files and folders, here or in earlier folders, that the tables are made of."""
-        return {path for table in self._tables.values() for path in table.locations()}
+    def with_new_ids(self, table: str, calls: DataFrame) -> DataFrame:
+        """The calls as new rows of a stored table, staged, for a job that also needs their ids."""
+        return stage(new_rows(table, calls, self.highest_id(table)))
 
     def output(self, out_dir: str | None) -> Store:
         """The folder that a job on this store writes to: a scratch folder if none is given."""
@@ -163,82 +112,42 @@ class Store:
         return target
 
     def publish(self, out_dir: str | None, **outputs: Output) -> Store:
-        """Publish this store's tables, changed by the outputs, in another folder.
-
-        An output that is a plain DataFrame replaces its table.
-        """
+        """Publish this store's tables, changed by the outputs, in another folder."""
         return self.output(out_dir)._commit(self, outputs, batch_id=None)
 
     def update(self, outputs: Mapping[str, Output], batch_id: int | None = None) -> Store:
         """Publish the next version of this folder, noting the micro-batch that it includes."""
         return self._commit(self, outputs, batch_id)
 
-    def _entry(self, table: str) -> _Table:
-        if table not in self._tables:
-            raise FileNotFoundError(f"there is no table {table} in {self.uri}")
-        return self._tables[table]
+    def _files(self, table: str) -> TableFiles:
+        return self._tables.get(table, TableFiles())
 
     def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
         if not paths:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 
+    def _write(self, table: str, output: Output, folder: str) -> TableFiles:
+        before = self._files(table)
+        if isinstance(output, Inserted):
+            output = Appended(new_rows(table, output.rows, self.highest_id(table), output.order))
+        if isinstance(output, Appended) and table in STORED_TABLES:
+            before = replace(before, counted=len(before.paths), counted_id=self.highest_id(table))
+        return write(table, output, before, folder)
+
     def _commit(self, base: Store, outputs: Mapping[str, Output], batch_id: int | None) -> Store:
         version = self.version + 1
         attempt = f"{version:010d}-{uuid4().hex[:12]}"
-
-        def write(name: str) -> _Table:
-            output = outputs[name]
-            if isinstance(output, Inserted):
-                output = Appended(new_rows(name, output.rows, base.highest_id(name), output.order))
-            before = base._tables.get(name, _Table())
-            if isinstance(output, Appended) and name in STORED_TABLES:
-                before = replace(before, earlier_id=base.highest_id(name))
-            return _write_output(name, output, before, f"{self.uri}/{name}/{attempt}")
-
-        tables = {**base._tables, **dict(zip(outputs, side_by_side(self.spark, write, outputs)))}
+        written = side_by_side(
+            self.spark,
+            lambda table: base._write(table, outputs[table], f"{self.uri}/{table}/{attempt}"),
+            outputs,
+        )
+        tables = {**base._tables, **dict(zip(outputs, written))}
         manifest = {
             "version": version,
             "batch_id": batch_id,
-            "tables": {name: asdict(table) for name, table in tables.items()},
+            "tables": {name: asdict(files) for name, files in tables.items()},
         }
         (self._folder / f"{MANIFESTS}/{version:010d}.json").create_text(json.dumps(manifest))
         return Store(self.spark, self.uri)
-
-
-def _write_output(name: str, output: Output, before: _Table, path: str) -> _Table:
-    if isinstance(output, Consumed):
-        return _Table()
-    rows = output if isinstance(output, DataFrame) else output.rows
-    if name in SCHEMAS:
-        rows = conform(rows, name)
-    schema = rows.schema.jsonValue()
-    if not isinstance(output, Partitioned):
-        rows.write.parquet(path)
-        kept = before if isinstance(output, Appended) else _Table()
-        return replace(kept, paths=[*kept.paths, path], schema=schema)
-    others = {}
-    if output.replacing is not None:
-        if before.paths or before.partitioned_by not in (None, output.by):
-            raise ValueError(f"table {name} is laid out differently and must be replaced whole")
-        others = {key: at for key, at in before.partitions.items() if key not in output.replacing}
-    return _Table([], {**others, **_write_partitions(rows, output, path)}, output.by, schema)
-
-
-def _write_partitions(rows: DataFrame, layout: Partitioned, path: str) -> dict[str, str]:
-    """Write by range, so that a large partition gets many tasks and a small one a single file."""
-    spark = rows.sparkSession
-    (
-        rows.withColumn(PARTITION, F.expr(layout.by))
-        .repartitionByRange(shuffle_partitions(spark), PARTITION, *layout.sort)
-        .sortWithinPartitions(PARTITION, *layout.sort)
-        .write.partitionBy(PARTITION)
-        .parquet(path)
-    )
-    folders = Location(spark, path).names(f"{PARTITION}=*")
-    return {folder.removeprefix(f"{PARTITION}="): f"{path}/{folder}" for folder in folders}
-
-
-def partition_names(rows: DataFrame, by: str) -> set[str]:
-    """The partitions that the rows fall into. ``by`` must have few values, like days or buckets."""
-    return {row[0] for row in rows.select(F.expr(by).cast("string")).distinct().collect()}

@@ -10,16 +10,15 @@ from tallyard.functions.dates import seconds_between
 from tallyard.operators import audit_trail, gate
 from tallyard.operators.audit_trail import ENTRY_COLUMNS, HEADLINE_COLUMNS, IMAGE_COLUMNS
 from tallyard.operators.calendar_rule import with_restriction
-from tallyard.operators.feeds import changes_to, once
+from tallyard.operators.feeds import changes_to
 from tallyard.operators.investigations import denial_bursts
 from tallyard.primitives.keyed import lookup, union_all
+from tallyard.sources.outputs import Appended, Inserted, Output, Partitioned
 from tallyard.sources.schemas import FEEDS
 from tallyard.sources.scratch import stage
-from tallyard.sources.store import Appended, Inserted, Output, Partitioned, Store, partition_names
+from tallyard.sources.store import Store
 from tallyard.streaming import runner
 
-_DAY = "to_date(ts)"
-
 
 def stream_gate(
     spark: SparkSession,
@@ -28,6 +27,7 @@ def stream_gate(
     *,
     files_per_batch: int | None = None,
     every: str | None = None,
+    forget_after: str | None = None,
 ) -> DataFrame:
     """Route resource changes to ``allowed_changes`` or ``denied_changes``, and return them all.
 
@@ -46,8 +46,9 @@ def stream_gate(
             "audit_log": Inserted(gate.denial_entries(denied)),
         }
 
-    changes = once(changes_to(source.stream("row_changes", files_per_batch), rules.RESOURCES))
-    stored = runner.run(changes, source.output(out_dir), step, every)
+    changes = changes_to(source.stream("row_changes", files_per_batch), rules.RESOURCES)
+    fresh = runner.without_repeats(changes, forget_after)
+    stored = runner.run(fresh, source.output(out_dir), step, every)
     allowed = F.col("restriction").isNull().alias("allowed")
     return union_all(*stored.tables("allowed_changes", "denied_changes")).select(
         "seq", "ts", "op", "res_id", "user_name", allowed, "restriction", "error_code"
@@ -61,6 +62,7 @@ def stream_audit(
     *,
     files_per_batch: int | None = None,
     every: str | None = None,
+    forget_after: str | None = None,
 ) -> DataFrame:
     """Append an entry for each change that the gate lets through to ``audit_trail``; return it."""
     source = Store(spark, data_dir)
@@ -72,8 +74,9 @@ def stream_audit(
         return {"audit_trail": Appended(entries)}
 
     row_changes = source.stream("row_changes", files_per_batch)
-    changes = once(changes_to(row_changes, rules.RESOURCES, rules.USAGE_LOG, rules.REORDERS))
-    stored = runner.run(changes, source.output(out_dir), step, every)
+    changes = changes_to(row_changes, rules.RESOURCES, rules.USAGE_LOG, rules.REORDERS)
+    fresh = runner.without_repeats(changes, forget_after)
+    stored = runner.run(fresh, source.output(out_dir), step, every)
     return stored.read("audit_trail").select("seq", *HEADLINE_COLUMNS, *IMAGE_COLUMNS)
 
 
@@ -86,6 +89,7 @@ def stream_denial_bursts(
     min_denials: int = 3,
     files_per_batch: int | None = None,
     every: str | None = None,
+    forget_after: str | None = None,
 ) -> DataFrame:
     """Keep and return ``denial_alerts``: the runs of denials by one user with only short gaps.
 
@@ -96,22 +100,22 @@ def stream_denial_bursts(
     gap_seconds = 60 * gap_minutes
 
     def step(new: DataFrame, stored: Store) -> dict[str, Output]:
-        days, denials, bursts = (), new, denial_bursts(new, gap_seconds)
         if "denials" in stored:
-            days = partition_names(new, _DAY)
-            denials = new.unionByName(stored.read("denials", lambda day: day in days))
-            bursts = _redraw_bursts(new, stored, gap_seconds)
-        bursts = stage(bursts)
+            denials = Appended(new)
+            bursts = stage(_redraw_bursts(new, stored, gap_seconds))
+        else:
+            denials = Partitioned(new, "to_date(ts)", ["user_name", "ts"])
+            bursts = stage(denial_bursts(new, gap_seconds))
         return {
-            "denials": Partitioned(denials, _DAY, ["user_name", "ts"], days),
+            "denials": denials,
             "bursts": bursts,
             "denial_alerts": bursts.where(F.col("denials") >= min_denials),
         }
 
     changes = changes_to(source.stream("row_changes", files_per_batch), rules.RESOURCES)
     denied = with_restriction(changes, source.read("holidays")).where("restriction IS NOT NULL")
-    denials = once(denied.select("seq", "ts", "user_name", "res_id"))
-    return runner.run(denials, source.output(out_dir), step, every).read("denial_alerts")
+    fresh = runner.without_repeats(denied.select("seq", "ts", "user_name", "res_id"), forget_after)
+    return runner.run(fresh, source.output(out_dir), step, every).read("denial_alerts")
 
 
 def _redraw_bursts(new: DataFrame, stored: Store, gap_seconds: int) -> DataFrame:

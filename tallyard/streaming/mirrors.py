@@ -11,8 +11,9 @@ from tallyard import rules
 from tallyard.operators import merges, order_status
 from tallyard.operators.feeds import changes_to
 from tallyard.primitives.keyed import apply_changes
+from tallyard.sources.outputs import Output, Partitioned, partition_names
 from tallyard.sources.schemas import id_column
-from tallyard.sources.store import Output, Partitioned, Store, partition_names
+from tallyard.sources.store import Store
 from tallyard.streaming import runner
 
 ROWS_PER_BUCKET = 1_000_000
@@ -63,7 +64,11 @@ def stream_resource_upsert(
 
 
 def _upsert(
-    stored: Store, table: str, snapshot: DataFrame, changes: DataFrame, deleted: Column | None = None
+    stored: Store,
+    table: str,
+    snapshot: DataFrame,
+    changes: DataFrame,
+    deleted: Column | None = None,
 ) -> dict[str, Output]:
     """Merge changed rows into the mirror. The first batch builds it from the snapshot."""
     key = id_column(table)

@@ -1,13 +1,15 @@
 """Exactly-once micro-batches on top of :class:`~tallyard.sources.store.Store`."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyard.session import set_defaults
+from tallyard.sources.outputs import Output
 from tallyard.sources.schemas import no_rows
 from tallyard.sources.scratch import stage, staging_scope
-from tallyard.sources.store import Output, Store
+from tallyard.sources.store import Store
 
 # Spotting a repeat however late it comes takes one key per row seen, too many for the heap.
 STATE_SETTINGS = {
@@ -20,6 +22,23 @@ STATE_SETTINGS = {
 BatchStep = Callable[[DataFrame, Store], Mapping[str, Output]]
 
 
+def without_repeats(
+    rows: DataFrame, forget_after: str | None, keys: Sequence[str] = ("seq",)
+) -> DataFrame:
+    """Drop the rows that were sent before, remembering every key or only the recent ones.
+
+    ``forget_after`` counts from a row's arrival, not from its ``ts``, so no row is ever late.
+    """
+    if forget_after is None:
+        return rows.dropDuplicates(list(keys))
+    return (
+        rows.withColumn("arrived", F.current_timestamp())
+        .withWatermark("arrived", forget_after)
+        .dropDuplicatesWithinWatermark(list(keys))
+        .drop("arrived")
+    )
+
+
 def run(rows: DataFrame, target: Store, step: BatchStep, every: str | None = None) -> Store:
     """Feed a stream through ``step`` into the target, and return the target as it is afterwards.
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.amounts import total
 from tallyard.operators import monitor
-from tallyard.operators.feeds import once
-from tallyard.sources.store import Output, Partitioned, Store, partition_names
+from tallyard.sources.outputs import Output, Partitioned, partition_names
+from tallyard.sources.store import Store
 from tallyard.streaming import runner
 
 
@@ -19,6 +19,7 @@ def stream_daily_demand(
     *,
     files_per_batch: int | None = None,
     every: str | None = None,
+    forget_after: str | None = None,
 ) -> DataFrame:
     """Keep and return ``daily_demand``: what was asked of each resource per day, met or not."""
     source = Store(spark, data_dir)
@@ -46,7 +47,8 @@ def stream_daily_demand(
         .where(F.col("res_id").isNotNull() & (F.col("quantity_used") > 0))
         .select("seq", "ts", "res_id", "quantity_used")
     )
-    return runner.run(once(requests), source.output(out_dir), step, every).read("daily_demand")
+    fresh = runner.without_repeats(requests, forget_after)
+    return runner.run(fresh, source.output(out_dir), step, every).read("daily_demand")
 
 
 def stream_stock_monitor(
@@ -56,6 +58,7 @@ def stream_stock_monitor(
     *,
     files_per_batch: int | None = None,
     every: str | None = None,
+    forget_after: str | None = None,
 ) -> DataFrame:
     """Keep and return ``stock_balances`` as usage requests and order events come in.
 
@@ -90,7 +93,8 @@ def stream_stock_monitor(
         source.stream("usage_requests", files_per_batch),
         source.stream("status_events", files_per_batch),
     )
-    balances = runner.run(calls, source.output(out_dir), step, every).read("stock_balances")
+    fresh = runner.without_repeats(calls, forget_after, keys=("feed", "seq"))
+    balances = runner.run(fresh, source.output(out_dir), step, every).read("stock_balances")
     return balances.select(
         "res_id", "stock_level", "accepted", "rejected", "delivered", "order_date", "order_quantity"
     )

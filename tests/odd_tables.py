@@ -130,9 +130,10 @@ class _Maker(Random):
                 "holiday_id": number,
                 "holiday_date": date.fromisoformat(day),
                 "holiday_name": self.choice(NAMES),
-                "is_recurring": self.pick("Y", "N", "y", "", None),
+                "is_recurring": recurring,
+                "recurrence_type": "YEARLY",
             }
-            for number, day in enumerate(days)
+            for number, (day, recurring) in enumerate(zip(days, ("N", "y", "", None, "Y", "Y")))
         ]
 
     def audit_entry(self, number: int) -> dict:
@@ -140,13 +141,14 @@ class _Maker(Random):
         move = f"Reorder ID 7 status changed from {old} to {new}"
         first, second = self.choices(NUMBERS_IN_TEXT, k=2)
         image = f'{{"name":"3/4"","unit_price":{first},"quantity_used":{second},"unit_price":9}}'
+        record_id = str(self.skewed(RESOURCE_COUNT))
         return {
             "audit_id": number,
             "table_name": self.pick(*["RESOURCES", "USAGE_LOG", "REORDERS"] * 4, "resources", ""),
             "operation_type": self.pick(*ROW_OPERATIONS, "UPDATE", "UPDATE", "MERGE"),
             "operation_date": self.past(),
             "user_name": self.user() if number % 5 else f"chain{number // 10}",
-            "record_id": self.pick(*[str(self.skewed(RESOURCE_COUNT))] * 9, "01", "x", "9999", None),
+            "record_id": self.pick(*[record_id] * 9, "01", "x", "9999", None),
             "new_values": self.pick(image, image, image, "{}", None),
             "status": self.pick(*["SUCCESS"] * 6, *["DENIED"] * 3, "ERROR", "denied", None),
             "error_message": self.pick(move, move, move, f"{move}\n", "🛠" * 60, None),

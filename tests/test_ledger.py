@@ -47,7 +47,8 @@ def test_a_refused_entry_leaves_room_for_a_smaller_one(spark):
 def test_hundredths_are_exact(spark):
     entries = spark.range(3).select(F.lit(1).alias("account"), "id")
     tenth = F.lit(Decimal("0.10"))
-    posted = ledger.post_entries(OrderedGroups.of(entries, ["account"], ["id"]), tenth * 3, -tenth, tenth)
+    account = OrderedGroups.of(entries, ["account"], ["id"])
+    posted = ledger.post_entries(account, opening=tenth * 3, change=-tenth, needs=tenth)
     assert values(posted, "stock_after") == [Decimal("0"), Decimal("0.1"), Decimal("0.2")]
 
 

@@ -19,8 +19,9 @@ pytestmark = pytest.mark.usefixtures("tiny_slices")
 def rows(spark):
     random = Random(3)
     keys = ("hot", "hot", "hot", None, None, 'q"\\', "é", *map(str, range(3)))
+    times = (None, 1, 2, 2, 2, 9)
     made = [
-        (random.choice(keys), random.choice((None, 1, 2, 2, 2, 9)), number, random.choice((None, 4)))
+        (random.choice(keys), random.choice(times), number, random.choice((None, 4)))
         for number in range(300)
     ]
     made += [(f"small {number % 9}", 1, number, number) for number in range(300, 320)]
@@ -59,7 +60,7 @@ def test_measures_equal_plain_windows(rows):
         F.row_number().over(tie.orderBy("id")),
         F.sum("id").over(tie),
     )
-    assert {row.id: row for row in sliced.rows.collect()} == {row.id: row for row in plain.collect()}
+    assert sliced.rows.orderBy("id").collect() == plain.orderBy("id").collect()
 
 
 def test_a_hot_key_is_spread_evenly_over_a_bounded_number_of_slices(spark):
@@ -71,7 +72,8 @@ def test_a_hot_key_is_spread_evenly_over_a_bounded_number_of_slices(spark):
     most_slices = SLICES_PER_PARTITION * shuffle_partitions(spark)
     (span,) = groups.slicing.spans
     assert len(span) <= most_slices
-    assert max(values(groups.sliced.groupBy("key", SLICE).count(), "count")) < 2 * count / most_slices
+    sizes = values(groups.sliced.groupBy("key", SLICE).count(), "count")
+    assert max(sizes) < 2 * count / most_slices
 
 
 def test_repeats_are_dropped_and_every_slice_meets_its_keys_row(rows):

@@ -145,8 +145,8 @@ def test_a_cycle_conserves_stock(spark, odd_dir, out_dir):
         """Stock, plus all that was drawn, less all that was delivered."""
         held = Counter(dict(values(store.read("stock_resources"), "res_id", "stock_level")))
         delivered = store.read("reorders").where(F.col("status") == "Delivered")
-        movements = store.read("usage_log").select("res_id", "quantity_used")
-        for res_id, quantity in values(movements.union(delivered.selectExpr("res_id", "-quantity"))):
+        drawn = store.read("usage_log").select("res_id", "quantity_used")
+        for res_id, quantity in values(drawn.union(delivered.selectExpr("res_id", "-quantity"))):
             if res_id in held:
                 held[res_id] += quantity
         return held
@@ -184,9 +184,11 @@ def test_dated_receipts_fail_as_a_whole(spark, received, out_dir):
 
 
 def test_replayed_events_credit_a_delivery_no_second_time(spark, inputs, out_dir, tmp_path):
-    folder = inputs(stock_resources=[BOLTS], reorders=[ON_ORDER], status_events=[event(1, "Delivered")])
+    events = [event(1, "Delivered")]
+    folder = inputs(stock_resources=[BOLTS], reorders=[ON_ORDER], status_events=events)
     assert values(receipts.receive_deliveries(spark, folder, out_dir), "stock_level") == [15]
 
     replay = str(tmp_path / "replay")
     Store(spark, out_dir).publish(replay, status_events=Store(spark, folder).read("status_events"))
-    assert values(receipts.receive_deliveries(spark, replay), "deliveries", "stock_level") == [(0, 15)]
+    replayed = receipts.receive_deliveries(spark, replay)
+    assert values(replayed, "deliveries", "stock_level") == [(0, 15)]

@@ -12,8 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyard.sources import scratch
+from tallyard.sources.outputs import Consumed, Inserted, Partitioned
 from tallyard.sources.schemas import SCHEMAS, SchemaError
-from tallyard.sources.store import Consumed, Inserted, Partitioned, Store
+from tallyard.sources.store import Store
 from tests.support import arrow_table, values
 
 SUPPLIER = {"supplier_id": 1, "name": "Acme", "contact": "desk"}
@@ -41,8 +42,8 @@ def test_a_missing_table_is_named(spark, tmp_path):
 
 def test_columns_are_cast_and_put_in_their_declared_order(spark, inputs):
     folder = inputs()
-    columns = {"extra": [0], "approved_by": ["a"], "res_id": ["7"], "ts": ["2026-01-02"], "seq": [1]}
-    pq.write_table(pa.table(columns), f"{folder}/reorder_requests.parquet")
+    row = {"extra": 0, "approved_by": "a", "res_id": "7", "ts": "2026-01-02", "seq": 1}
+    pq.write_table(pa.Table.from_pylist([row]), f"{folder}/reorder_requests.parquet")
     rows = Store(spark, folder).read("reorder_requests")
     assert rows.schema == SCHEMAS["reorder_requests"]
     assert values(rows) == [(1, datetime(2026, 1, 2), 7, "a")]
