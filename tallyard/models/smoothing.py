@@ -24,29 +24,32 @@ def smoothed_forecasts(resources: DataFrame, usage: DataFrame, as_of: datetime)
     array functions would interpret it step by step.
     """
 
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            weeks = batch["demand"].flatten().to_numpy().reshape(-1, WEEKS, 1)
-            level = weeks[:, 0].repeat(len(WEIGHTS), axis=1)
-            squares = np.zeros_like(level)
-            for week in range(1, WEEKS):
-                error = weeks[:, week] - level
-                squares += error * error
-                level += WEIGHTS * error
-            good_enough = squares.min(axis=1, keepdims=True) * (1 + TIE_TOLERANCE)
-            rows, best = np.arange(len(weeks)), (squares <= good_enough).argmax(axis=1)
-            yield pa.record_batch(
-                {
-                    "res_id": batch["res_id"],
-                    "alpha": WEIGHTS[best],
-                    "forecast": level[rows, best],
-                    "rmse": np.sqrt(squares[rows, best] / (WEEKS - 1)),
-                }
-            )
+    def fit(batch: pa.RecordBatch) -> pa.RecordBatch:
+        weeks = batch["demand"].flatten().to_numpy().reshape(-1, WEEKS, 1)
+        level = weeks[:, 0].repeat(len(WEIGHTS), axis=1)
+        squares = np.zeros_like(level)
+        for week in range(1, WEEKS):
+            error = weeks[:, week] - level
+            squares += error * error
+            level += WEIGHTS * error
+        good_enough = squares.min(axis=1, keepdims=True) * (1 + TIE_TOLERANCE)
+        rows, best = np.arange(len(weeks)), (squares <= good_enough).argmax(axis=1)
+        return pa.record_batch(
+            {
+                "res_id": batch["res_id"],
+                "alpha": WEIGHTS[best],
+                "forecast": level[rows, best],
+                "rmse": np.sqrt(squares[rows, best] / (WEEKS - 1)),
+            }
+        )
+
+    def fit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Answer only after reading everything: a worker whose socket is full both ways can stall.
+        yield from [fit(batch) for batch in batches]
 
     return (
         with_demand_series(resources, usage, as_of, period_days=7, periods=WEEKS)
         .select("res_id", F.col("demand").cast("array<double>"))
-        .mapInArrow(fit, "res_id bigint, alpha double, forecast double, rmse double")
+        .mapInArrow(fit_all, "res_id bigint, alpha double, forecast double, rmse double")
         .withColumn("alpha", F.col("alpha").cast("decimal(2,1)"))
     )

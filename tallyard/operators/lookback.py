@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.amounts import TOTAL
 from tallyard.functions.dates import days, days_before, moment
-from tallyard.primitives.keyed import union_all
+from tallyard.primitives.keyed import lookup, union_all
 from tallyard.primitives.measures import running_sum
 from tallyard.primitives.ordered import OrderedGroups
 from tallyard.rules import LOOKBACK_DAYS
+from tallyard.sources.scratch import stage
 
 # Among rows of the same instant, a call sees the draws whose ``turn`` is not after its own.
 # Unless they bring that column, draws have the first turn and calls the last.
@@ -31,30 +32,28 @@ def with_usage_at_call(
     The lookback ends at the call, inclusive, unless it is ``open_ended``.
     """
     first, last = (ts or datetime.max for ts in calls.agg(F.min("ts"), F.max("ts")).first())
-    used = F.col("date_used")
-    in_reach = used >= days_before(first, LOOKBACK_DAYS)
-    enters = moment(datetime.min) if open_ended else used, _turn(usage, FIRST_TURN), F.lit(1)
-    leaves = used + days(LOOKBACK_DAYS), F.lit(LAST_TURN), F.lit(-1)
-    draws = (
-        usage.where(in_reach)
+    relevant = stage(
+        usage.where(F.col("date_used") >= days_before(first, LOOKBACK_DAYS))
+        .transform(lookup, calls.select("res_id").distinct(), ["res_id"], "left_semi")
         .select(
             "res_id",
-            "log_id",
-            "quantity_used",
-            F.stack(F.lit(2), *enters, *leaves).alias("ts", "turn", "_weight"),
+            "date_used",
+            _turn(usage, FIRST_TURN).alias("turn"),
+            F.col("log_id").alias("_draw"),
+            F.col("quantity_used").alias("_drawn"),
         )
-        .where(F.col("ts") <= moment(last))
-        .withColumnsRenamed({"log_id": "_draw", "quantity_used": "_drawn"})
     )
-    marks = calls.withColumns({"turn": _turn(calls, LAST_TURN), "_weight": F.lit(0)})
-
-    weight = F.col("_weight")
-    timeline = union_all(marks, draws).withColumn("_phase", -weight)
-    called = calls.select("res_id", F.lit(True).alias("_called")).distinct()
+    used, weight = F.col("date_used"), F.col("_weight")
+    enters = moment(datetime.min) if open_ended else used, F.col("turn"), F.lit(1)
+    leaves = used + days(LOOKBACK_DAYS), F.lit(LAST_TURN), F.lit(-1)
+    steps = F.stack(F.lit(2), *enters, *leaves).alias("ts", "turn", "_weight")
+    timeline = union_all(
+        calls.withColumns({"turn": _turn(calls, LAST_TURN), "_weight": F.lit(0)}),
+        relevant.select("res_id", "_draw", "_drawn", steps).where(F.col("ts") <= moment(last)),
+    )
+    order = ["ts", "turn", "_phase", *ties, "_draw"]
     return (
-        OrderedGroups.of(timeline, ["res_id"], ["ts", "turn", "_phase", *ties, "_draw"])
-        .joined(called)
-        .where((weight == 0) | F.col("_called"))
+        OrderedGroups.of(timeline.withColumn("_phase", -weight), ["res_id"], order)
         .measured(total_used=running_sum(weight * F.col("_drawn")), usage_rows=running_sum(weight))
         .where(weight == 0)
         .with_columns(total_used=F.col("total_used").cast(TOTAL))

@@ -111,6 +111,5 @@ def unmet_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This only looks ahead; it writes nothing.
     """
-    requests, resources = Store(spark, data_dir).tables("usage_requests", "stock_resources")
-    posted = usage_posting.post_requests(requests.select(*BARE_REQUEST_COLUMNS), resources)
-    return usage_posting.shortages(posted)
+    tables = Store(spark, data_dir).tables("usage_requests", "stock_resources")
+    return usage_posting.shortages(usage_posting.post_requests(*tables))

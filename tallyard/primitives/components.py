@@ -55,7 +55,8 @@ def _contract_batches(links: DataFrame) -> DataFrame:
                 node = lower[node]
             return node
 
-        for batch in batches:
+        # Answer only after reading everything: a worker whose socket is full both ways can stall.
+        for batch in list(batches):
             lower = {}
             for ends in zip(*batch.to_pydict().values()):
                 low, high = sorted(root(lower, end) for end in ends)

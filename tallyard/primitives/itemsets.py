@@ -87,7 +87,14 @@ def _pair_occurrences(
 
 
 def _pair_up(lows: DataFrame, highs: DataFrame, on: list[str]) -> DataFrame:
-    joined = lows.withColumnRenamed("item", "low").join(highs.withColumnRenamed("item", "high"), on)
+    # Led by a hash, the join's sorts compare numbers instead of whole basket ids. It can write
+    # far more than it reads, so its number of tasks is fixed rather than left to the input size.
+    keys, tasks = ["hash", *on], shuffle_partitions(lows.sparkSession)
+    lows, highs = (
+        side.select(F.xxhash64(*on).alias("hash"), *on, F.col("item").alias(name))
+        for side, name in ((lows, "low"), (highs, "high"))
+    )
+    joined = lows.repartition(tasks, *keys).join(highs.repartition(tasks, *keys), keys)
     return joined.where(F.col("low") < F.col("high")).select(*on, "low", "high")
 
 
@@ -95,11 +102,5 @@ def _pair_up_in_tiles(members: DataFrame, basket: list[str], tile_items: int) ->
     tiles = F.coalesce(F.ceil(F.col("size") / tile_items), F.lit(1))
     own_tile = F.pmod(F.xxhash64("item"), tiles)
     every_tile = F.explode(F.sequence(F.lit(0).cast("bigint"), tiles - 1))
-    # The join writes far more than it reads, so its partitions must not be coalesced by size.
-    lows, highs = (
-        members.select(*basket, "item", tile.alias("tile")).repartition(
-            shuffle_partitions(members.sparkSession), *basket, "tile"
-        )
-        for tile in (own_tile, every_tile)
-    )
+    lows, highs = (members.withColumn("tile", tile) for tile in (own_tile, every_tile))
     return _pair_up(lows, highs, [*basket, "tile"]).drop("tile")

@@ -17,7 +17,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType
 
 from tallyard.functions.amounts import from_hundredths, or_zero, to_hundredths
 from tallyard.primitives.ordered import OrderedGroups
@@ -61,27 +61,28 @@ def _is_refused() -> Column:
 
 
 def _replay(entries: DataFrame) -> DataFrame:
-    """Add the balance before each of the sorted entries. A task holds one batch at a time."""
+    """Add the balance before each of the sorted entries. Only four numbers a row leave the JVM."""
 
-    def balances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        balance = 0
+    @F.arrow_udf(LongType())
+    def balances(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        balance, results = 0, []
         for batch in batches:
+            columns = (column.to_numpy(zero_copy_only=False).tolist() for column in batch)
             before = []
-            for first, opening, change, needs in zip(
-                batch[_FIRST].to_numpy(zero_copy_only=False).tolist(),
-                batch[_OPENING].fill_null(0).to_numpy().tolist(),
-                batch[_CHANGE].to_numpy().tolist(),
-                batch[_NEEDS].fill_null(_NEEDS_NOTHING).to_numpy().tolist(),
-            ):
+            for first, opening, change, needs in zip(*columns):
                 if first:
                     balance = opening
                 before.append(balance)
                 if balance >= needs:
                     balance += change
-            yield batch.append_column(_BEFORE, pa.array(before, pa.int64()))
-
-    schema = StructType([*entries.schema, StructField(_BEFORE, LongType())])
-    return entries.mapInArrow(balances, schema)
+            results.append(pa.array(before, pa.int64()))
+        # Answer only after reading everything: a worker whose socket is full both ways can stall.
+        yield from results
+
+    # A result depends on the rows before it, so Spark must not move filters ahead of the call.
+    in_sequence = balances.asNondeterministic()
+    needs = F.coalesce(_NEEDS, F.lit(_NEEDS_NOTHING))
+    return entries.withColumn(_BEFORE, in_sequence(_FIRST, or_zero(_OPENING), _CHANGE, needs))
 
 
 def _opened_at(entries: DataFrame, openings: Mapping[int, int]) -> DataFrame:

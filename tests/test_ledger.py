@@ -52,6 +52,14 @@ def test_hundredths_are_exact(spark):
     assert values(posted, "stock_after") == [Decimal("0"), Decimal("0.1"), Decimal("0.2")]
 
 
+def test_a_later_filter_does_not_hide_entries_from_the_balance(spark):
+    entries = spark.range(20).select(F.lit(1).alias("account"), "id")
+    account = OrderedGroups.of(entries, ["account"], ["id"])
+    posted = ledger.post_entries(account, opening=F.lit(50), change=F.lit(-1), needs=F.lit(1))
+    assert values(posted.where("id = 19"), "stock_after") == [30]
+    assert values(posted.join(spark.range(19, 20), "id", "left_semi"), "stock_after") == [30]
+
+
 def test_an_account_that_runs_dry_settles_in_a_few_passes(spark, monkeypatch):
     passes = []
     try_slices = ledger._try_slices
