@@ -21,9 +21,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     downward = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("lower"))
-    current = stage(_contract_batches(downward.where(F.col("node") != F.col("lower"))))
+    current = stage(_collapse_batches(downward.where(F.col("node") != F.col("lower"))))
     while not _is_stars(current):
-        current = stage(_contract_batches(_small_star(_large_star(current))))
+        current = stage(_collapse_batches(_small_star(_large_star(current))))
     return current
 
 
@@ -45,10 +45,10 @@ def _small_star(links: DataFrame) -> DataFrame:
     return hung.select(node.alias("node"), F.col("lowest").alias("lower")).distinct()
 
 
-def _contract_batches(links: DataFrame) -> DataFrame:
+def _collapse_batches(links: DataFrame) -> DataFrame:
     """Collapse what each Arrow batch can see of a component, which saves whole passes."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def root(lower: dict, node: object) -> object:
             while node in lower:
                 lower[node] = lower.get(lower[node], lower[node])
@@ -65,7 +65,7 @@ def _contract_batches(links: DataFrame) -> DataFrame:
             stars = {"node": list(lower), "lower": [root(lower, node) for node in lower]}
             yield pa.RecordBatch.from_pydict(stars, batch.schema)
 
-    return links.mapInArrow(contract, links.schema)
+    return links.mapInArrow(collapse, links.schema)
 
 
 def _is_stars(links: DataFrame) -> bool:

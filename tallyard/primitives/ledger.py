@@ -11,7 +11,9 @@ result is always exact; an account that runs dry once takes about three passes.
 """
 
 import json
+from collections import ChainMap
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -86,12 +88,10 @@ def _replay(entries: DataFrame) -> DataFrame:
 
 
 def _opened_at(entries: DataFrame, openings: Mapping[int, int]) -> DataFrame:
-    return entries.withColumn(_OPENING, F.coalesce(_of_slice(openings), _OPENING))
-
-
-def _of_slice(values: Mapping[int, int]) -> Column:
-    by_number = [values.get(number) for number in range(max(values, default=0) + 1)]
-    return F.get(F.from_json(F.lit(json.dumps(by_number)), "array<bigint>"), F.col(SLICE))
+    """Start the given slices from these balances instead of their account's."""
+    by_number = [openings.get(number) for number in range(max(openings, default=0) + 1)]
+    given = F.get(F.from_json(F.lit(json.dumps(by_number)), "array<bigint>"), F.col(SLICE))
+    return entries.withColumn(_OPENING, F.coalesce(given, _OPENING))
 
 
 class _Trial(NamedTuple):
@@ -122,6 +122,7 @@ class _Trial(NamedTuple):
 
 
 def _try_slices(entries: DataFrame) -> dict[int, _Trial]:
+    """Replay the entries and fetch one summary per slice; the shuffle partitions bound those."""
     margin = F.col(_BEFORE) - F.col(_NEEDS)
     summaries = (
         _replay(entries)
@@ -137,33 +138,45 @@ def _try_slices(entries: DataFrame) -> dict[int, _Trial]:
     return {number: _Trial(*figures) for number, *figures in summaries.collect()}
 
 
+class _Account:
+    """The search for the opening balances of one large account's slices."""
+
+    def __init__(self, trials: Mapping[int, _Trial], span: range) -> None:
+        self._trials = trials
+        self._numbers = [number for number in span if number in trials]
+        self._settled_below = span.start
+        self._reach = 4 * len(span)
+        self.openings: dict[int, int] = {}
+
+    def next_guesses(self) -> dict[int, int]:
+        """Chain the trials into ``openings`` and pick those to try next; none once all hold.
+
+        Where guesses keep failing, ever fewer slices are tried ahead, which keeps the work of all
+        passes together in proportion to the size of the account.
+        """
+        doubtful = []
+        for number, following in pairwise(self._numbers):
+            trial = self._trials[number]
+            opening = self.openings.get(number, trial.opening)
+            self.openings[following] = trial.closing_from(opening)
+            if not trial.holds_for(opening):
+                doubtful.append(number)
+        if doubtful:
+            self._reach = max(1, self._reach // 2, 2 * (doubtful[0] - self._settled_below))
+            self._settled_below = doubtful[0]
+        return {number: self.openings[number] for number in doubtful[: self._reach]}
+
+
 def _slice_openings(entries: DataFrame, spans: Sequence[range]) -> dict[int, int]:
-    """The true opening balance of every slice of the large accounts."""
+    """The true opening balance of every slice that is not the first of its account."""
     cached = entries.select(SLICE, _FIRST, _OPENING, _CHANGE, _NEEDS).persist()
     entries = cached.coalesce(sum(map(len, spans)))
     try:
         trials = _try_slices(entries)
-        while True:
-            openings, doubtful = _chain(trials, spans)
-            if not doubtful:
-                return openings
-            again = entries.where(_of_slice(doubtful).isNotNull())
-            trials.update(_try_slices(_opened_at(again, doubtful)))
+        accounts = [_Account(trials, span) for span in spans]
+        while guesses := dict(ChainMap(*(account.next_guesses() for account in accounts))):
+            again = entries.where(f"{SLICE} IN ({', '.join(map(str, guesses))})")
+            trials.update(_try_slices(_opened_at(again, guesses)))
+        return dict(ChainMap(*(account.openings for account in accounts)))
     finally:
         cached.unpersist()
-
-
-def _chain(
-    trials: Mapping[int, _Trial], spans: Sequence[range]
-) -> tuple[dict[int, int], dict[int, int]]:
-    """The opening balances that the trials imply, and those among them that need a new trial."""
-    openings, doubtful = {}, {}
-    for span in spans:
-        numbers = [number for number in span if number in trials]
-        for number, following in zip(numbers, numbers[1:]):
-            trial = trials[number]
-            opening = openings.get(number, trial.opening)
-            openings[following] = trial.closing_from(opening)
-            if not trial.holds_for(opening):
-                doubtful[number] = opening
-    return openings, doubtful

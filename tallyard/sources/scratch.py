@@ -4,10 +4,10 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyard.session import is_local
 from tallyard.sources.files import ScratchFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -17,13 +17,12 @@ _SCOPE: ContextVar[ExitStack | None] = ContextVar("staging_scope", default=None)
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only local mode may go without one."""
-    context = spark.sparkContext
-    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    return Path(tempfile.gettempdir()).as_uri()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def new_folder(spark: SparkSession) -> ScratchFolder:

@@ -60,19 +60,32 @@ def test_a_later_filter_does_not_hide_entries_from_the_balance(spark):
     assert values(posted.join(spark.range(19, 20), "id", "left_semi"), "stock_after") == [30]
 
 
-def test_an_account_that_runs_dry_settles_in_a_few_passes(spark, monkeypatch):
-    passes = []
-    try_slices = ledger._try_slices
-    monkeypatch.setattr(ledger, "_try_slices", lambda rows: passes.append(1) or try_slices(rows))
+@pytest.fixture
+def passes(monkeypatch) -> list[int]:
+    """Fills with the number of slices that each pass replays."""
+    sizes, try_slices = [], ledger._try_slices
+
+    def counting(entries):
+        trials = try_slices(entries)
+        sizes.append(len(trials))
+        return trials
+
+    monkeypatch.setattr(ledger, "_try_slices", counting)
+    return sizes
+
+
+def test_an_account_that_runs_dry_settles_in_a_few_passes(spark, passes):
     random = Random(1)
     sizes = [random.choice([10**6, *range(1, 60)]) for _ in range(3000)]
     check(spark, [(40_000, draws(*sizes))])
     assert 1 < len(passes) <= 4
 
 
-def test_verdicts_are_exact_when_every_slice_depends_on_the_one_before(spark):
-    just_too_large = [size for step in range(30) for size in (1, 100 - step)]
+def test_work_stays_linear_when_every_slice_depends_on_the_one_before(spark, passes):
+    just_too_large = [size for step in range(80) for size in (1, 100 - step)]
     check(spark, [(100, draws(*just_too_large))])
+    slices = passes[0]
+    assert len(passes) > slices / 2 > 10 and sum(passes) < 7 * slices
 
 
 def test_balances_carry_over_arrow_batches(spark):
