@@ -98,6 +98,7 @@ def resource_versions(resources: DataFrame, changes: DataFrame) -> DataFrame:
     is_last_at_its_time = ~F.struct("ts").eqNullSafe(F.col("following"))
     stretches = (
         OrderedGroups.of(states, ["res_id"], CALL_ORDER)
+        .without_repeats()
         .measured(following=next_row("ts"))
         .where(is_last_at_its_time)
         .measured(before=previous_row(state))

@@ -51,14 +51,15 @@ def write_daily_history(
 ) -> DataFrame:
     """Store the usage and audit logs in a folder per day, and return what each day holds.
 
-    The days that are written replace the same days in ``out_dir``; its other days stay.
+    The days that are written replace the same days in ``out_dir``; its other days stay. Jobs that
+    start from ``out_dir`` keep the logs in this layout.
     """
     source = Store(spark, data_dir)
     outputs = {
         log: history.by_day(log, history.read_days(source, log, first_day, last_day), replacing=())
         for log in history.DAILY_LOGS
     }
-    written = source.output(out_dir).update(outputs)
+    written = source.output(out_dir).update(outputs, others_from=source)
 
     def days(log: str) -> DataFrame:
         day = F.expr(history.day_of(log)).alias("stored_day")

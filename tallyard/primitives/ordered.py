@@ -53,7 +53,13 @@ class OrderedGroups:
         return replace(self, sliced=self.sliced.withColumns(columns))
 
     def without_repeats(self) -> OrderedGroups:
-        """Keep one of the rows that share a place in the order, such as a call sent twice."""
+        """Keep one of the rows that share a place in the order, such as a call sent twice.
+
+        That takes no shuffle of its own, unless a flood of copies must be thinned out first.
+        """
+        if self.slicing.has_crowded_place:
+            thinned = self.sliced.dropDuplicates([SLICE, *self.keys, *self.order])
+            return replace(self, sliced=thinned)
         place = self.slicing.place
         marked = self.sliced.withColumn("_repeat", F.lag(place).over(self.window).eqNullSafe(place))
         return replace(self, sliced=marked.where(~F.col("_repeat")).drop("_repeat"))

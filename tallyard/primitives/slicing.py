@@ -57,6 +57,11 @@ class Slicing:
         """Whether any group has more than one slice."""
         return any(len(span) > 1 for span in self.spans)
 
+    @property
+    def has_crowded_place(self) -> bool:
+        """Whether more than a slice's worth of rows share one place, which no cut can divide."""
+        return len(set(self._starts)) < len(self._starts)
+
     def in_cut_group(self) -> Column:
         """Whether the row's group has slices of its own."""
         return F.array_contains(self._cut_keys(), self.key)

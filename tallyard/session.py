@@ -16,11 +16,13 @@ PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 # step could reuse. With a third of all rows on one key, the split is worth the extra shuffle.
 SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
-# Recording the Python call site of every column expression makes plans several times slower to
-# build, and can only be turned off when the session starts.
+# Settings that only count when the session starts. Recording the Python call site of every
+# column expression makes plans several times slower to build, and the default cache of generated
+# code is too small to carry a stream's code from one batch to the next.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -20,10 +21,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self._spark, f"{self.uri}/{name}")
 
-    def names(self, pattern: str = "*") -> list[str]:
-        """The sorted names that match a glob below this folder, which need not exist."""
-        found = self._system.globStatus(self._path.suffix(f"/{pattern}"))
-        return sorted(status.getPath().getName() for status in found or ())
+    def names(self, pattern: str) -> Iterator[str]:
+        """The names that match a glob below this folder, if it exists, from last to first."""
+        found = self._system.globStatus(self._path.suffix(f"/{pattern}")) or ()
+        return (status.getPath().getName() for status in reversed(found))
 
     def read_text(self) -> str:
         """The content of this small file."""

@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import asdict, replace
 from uuid import uuid4
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -38,8 +40,8 @@ class Store:
         self.uri = self._folder.uri
 
         manifest = {"version": 0, "batch_id": None, "tables": {}}
-        if versions := self._folder.names(f"{MANIFESTS}/*.json"):
-            manifest = json.loads((self._folder / f"{MANIFESTS}/{versions[-1]}").read_text())
+        if newest := next(self._folder.names(f"{MANIFESTS}/*.json"), None):
+            manifest = json.loads((self._folder / f"{MANIFESTS}/{newest}").read_text())
         self.version: int = manifest["version"]
         self.batch_id: int | None = manifest["batch_id"]
         self._tables = {name: TableFiles(**files) for name, files in manifest["tables"].items()}
@@ -72,6 +74,9 @@ class Store:
 
     def stream(self, feed: str, files_per_batch: int | None = None) -> DataFrame:
         """Follow a feed as a stream. Files that are added to its folder arrive as new rows."""
+        # A stream would read a missing column as null, so check the files that are there already.
+        with suppress(FileNotFoundError, AnalysisException):
+            self.read(feed)
         reader = self.spark.readStream.schema(FEEDS[feed])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -113,11 +118,23 @@ class Store:
 
     def publish(self, out_dir: str | None, **outputs: Output) -> Store:
         """Publish this store's tables, changed by the outputs, in another folder."""
-        return self.output(out_dir)._commit(self, outputs, batch_id=None)
-
-    def update(self, outputs: Mapping[str, Output], batch_id: int | None = None) -> Store:
-        """Publish the next version of this folder, noting the micro-batch that it includes."""
-        return self._commit(self, outputs, batch_id)
+        target = self.output(out_dir)
+        return target._commit({**self._tables, **self._write_all(outputs, target)}, batch_id=None)
+
+    def update(
+        self,
+        outputs: Mapping[str, Output],
+        batch_id: int | None = None,
+        others_from: Store | None = None,
+    ) -> Store:
+        """Publish the next version of this folder, with its own tables changed by the outputs.
+
+        ``batch_id`` notes a further micro-batch as included. ``others_from`` supplies the tables
+        that are not among the outputs.
+        """
+        others = (others_from or self)._tables
+        tables = {**self._tables, **others, **self._write_all(outputs, self)}
+        return self._commit(tables, self.batch_id if batch_id is None else batch_id)
 
     def _files(self, table: str) -> TableFiles:
         return self._tables.get(table, TableFiles())
@@ -135,15 +152,17 @@ class Store:
             before = replace(before, counted=len(before.paths), counted_id=self.highest_id(table))
         return write(table, output, before, folder)
 
-    def _commit(self, base: Store, outputs: Mapping[str, Output], batch_id: int | None) -> Store:
-        version = self.version + 1
-        attempt = f"{version:010d}-{uuid4().hex[:12]}"
+    def _write_all(self, outputs: Mapping[str, Output], target: Store) -> dict[str, TableFiles]:
+        attempt = f"{target.version + 1:010d}-{uuid4().hex[:12]}"
         written = side_by_side(
             self.spark,
-            lambda table: base._write(table, outputs[table], f"{self.uri}/{table}/{attempt}"),
+            lambda table: self._write(table, outputs[table], f"{target.uri}/{table}/{attempt}"),
             outputs,
         )
-        tables = {**base._tables, **dict(zip(outputs, written))}
+        return dict(zip(outputs, written))
+
+    def _commit(self, tables: Mapping[str, TableFiles], batch_id: int | None) -> Store:
+        version = self.version + 1
         manifest = {
             "version": version,
             "batch_id": batch_id,

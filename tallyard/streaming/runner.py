@@ -56,6 +56,8 @@ def run(rows: DataFrame, target: Store, step: BatchStep, every: str | None = Non
             stored = Store(spark, target.uri)
             if stored.batch_id is None or batch_id > stored.batch_id:
                 stored.update(step(batch, stored), batch_id)
+            elif batch_id < stored.batch_id:
+                raise RuntimeError(f"the checkpoint in {target.uri} is older than its tables")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (

@@ -27,6 +27,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.buffer.pageSize": "1m",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.ui.retainedExecutions": "10",
         },
     )

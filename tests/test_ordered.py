@@ -83,6 +83,16 @@ def test_repeats_are_dropped_and_every_slice_meets_its_keys_row(rows):
     assert_same_rows(joined.collect(), rows.join(names, "key", "left").collect())
 
 
+def test_a_flood_of_copies_is_thinned_out_by_an_aggregate(rows):
+    copies = F.explode(F.array_repeat("id", F.when(F.col("id") == 7, 150).otherwise(1)))
+    flooded = rows.withColumn("copy", copies).drop("copy")
+    groups = OrderedGroups.of(flooded, ["key"], ["time", "id"])
+    assert groups.slicing.has_crowded_place
+    counted = groups.without_repeats().measured(size=measures.group_sum(F.lit(1))).rows
+    expected = rows.withColumn("size", F.count("*").over(Window.partitionBy("key")))
+    assert_same_rows(counted.collect(), expected.collect())
+
+
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_numbers_have_no_gaps_however_the_rows_are_partitioned(rows, partitions):
     result = numbered(rows.repartition(partitions), "number", [-F.col("id")], after=100)

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyard.sources import scratch
-from tallyard.sources.outputs import Consumed, Inserted, Partitioned
+from tallyard.sources.outputs import Appended, Consumed, Inserted, Partitioned
 from tallyard.sources.schemas import SCHEMAS, SchemaError
 from tallyard.sources.store import Store
 from tests.support import arrow_table, values
@@ -35,6 +35,14 @@ def test_a_missing_column_is_named(spark, inputs):
         Store(spark, folder).read("suppliers")
 
 
+def test_a_stream_names_a_missing_column_too(spark, inputs):
+    folder = inputs()
+    lacking = arrow_table("status_events", []).drop_columns("seq")
+    pq.write_table(lacking, f"{folder}/status_events.parquet")
+    with pytest.raises(SchemaError, match="status_events lacks the columns: seq"):
+        Store(spark, folder).stream("status_events")
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no table reorders"):
         Store(spark, str(tmp_path)).read("reorders")
@@ -96,6 +104,15 @@ def test_partitions_are_replaced_one_by_one(spark, out_dir):
     assert values(store.read("days"), "v") == [10, 21]
 
 
+def test_rewriting_a_table_folds_its_appends_and_keeps_the_streams_place(spark, out_dir):
+    store = Store(spark, out_dir)
+    for batch_id in range(11):
+        store = store.update({"trail": Appended(spark.range(batch_id, batch_id + 1))}, batch_id)
+    store = store.update({"trail": store.read("trail")})
+    assert (store.version, store.batch_id, len(store.locations())) == (12, 10, 1)
+    assert values(store.read("trail"), "id") == list(range(11))
+
+
 def test_a_balance_beyond_the_declared_width_survives(source, out_dir, table):
     resources = table("stock_resources", [{"res_id": 1, "stock_level": "99999999.99"}])
     doubled = resources.withColumn("stock_level", F.col("stock_level") * 2)

@@ -2,8 +2,11 @@
 
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
+from tallyard.plans.posting.all_feeds import post_all_feeds
+from tallyard.plans.posting.usage import record_usage
 from tallyard.plans.upkeep import checks, merges, storage
 from tallyard.sources import history
 from tallyard.sources.store import Store
@@ -63,9 +66,9 @@ def test_corrections_rewrite_only_the_days_that_they_touch(spark, inputs, out_di
         {**change, "seq": 1, "log_id": 1, "new_row": moved},
         {**change, "seq": 2, "log_id": 2, "new_row": None},
     ]
-    flat = Store(spark, inputs(usage_log=[draw(1, 1), draw(2, 2), draw(3, 4)], row_changes=changes))
-    usage = history.by_day("usage_log", flat.read("usage_log"))
-    daily = flat.publish(str(tmp_path / "daily"), usage_log=usage)
+    flat = inputs(usage_log=[draw(1, 1), draw(2, 2), draw(3, 4)], row_changes=changes)
+    storage.write_daily_history(spark, flat, str(tmp_path / "daily"))
+    daily = Store(spark, str(tmp_path / "daily"))
 
     merged = merges.merge_usage_corrections(spark, daily.uri, out_dir)
     rows = values(merged.select("log_id", F.day("date_used"), "quantity_used", "notes"))
@@ -77,6 +80,20 @@ def test_corrections_rewrite_only_the_days_that_they_touch(spark, inputs, out_di
     assert values(merges.merge_usage_corrections(spark, out_dir)) == values(merged)
 
 
+@pytest.mark.parametrize("job", [record_usage, post_all_feeds])
+def test_posting_keeps_a_daily_log_by_day(spark, inputs, out_dir, tmp_path, job):
+    flat = inputs(
+        stock_resources=[{"res_id": 1, "stock_level": 9, "threshold": 1}],
+        usage_log=[draw(1, 1), draw(2, 7)],
+        usage_requests=[{"seq": 1, "ts": "2025-06-07", "res_id": 1, "quantity_used": 1}],
+    )
+    storage.write_daily_history(spark, flat, str(tmp_path / "daily"))
+    job(spark, str(tmp_path / "daily"), out_dir)
+    saturday = history.read_days(Store(spark, out_dir), "usage_log", date(2025, 6, 7))
+    assert values(saturday, "log_id") == [2, 3]
+    assert all("part=2025-06-07" in path for path in saturday.inputFiles())
+
+
 def test_a_guarded_merge_accounts_for_every_change_and_can_be_repeated(spark, odd_dir, out_dir):
     merged = merges.guarded_resource_merge(spark, odd_dir, out_dir)
     assert values(merges.guarded_resource_merge(spark, out_dir)) == values(merged)
