@@ -1,11 +1,13 @@
 """Verdicts on calls. A bad call becomes a row with a code and a message; it never fails a job."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.functions.text import choose
+
 VERDICT_COLUMNS = ("outcome", "error_code", "error_message")
 
 
@@ -22,6 +24,11 @@ class Refusal(NamedTuple):
         return self._replace(applies=condition & self.applies)
 
 
+def with_constraint(rejected: DataFrame, constraints: Mapping[str, str]) -> DataFrame:
+    """Add the table constraint that each rejected call would have broken, given per outcome."""
+    return rejected.withColumn("broken_constraint", choose(F.col("outcome"), constraints))
+
+
 def with_verdict(
     calls: DataFrame, refusals: Sequence[Refusal], otherwise: Column | str
 ) -> DataFrame:

@@ -29,6 +29,12 @@ from tallyard.sources.scratch import stage
 CREATED = "CREATED"
 ACTIVE_ORDER = "ACTIVE_ORDER"
 
+# The table constraint that stands behind each rejection of an unchecked request.
+CONSTRAINTS = {
+    "UNKNOWN_RESOURCE": "reorders.res_id is in stock_resources",
+    "INVALID_QUANTITY": f"0 < reorders.quantity <= {rules.LARGEST_ORDER}",
+}
+
 _LEVEL_FIELDS = ("stock_level", "threshold")
 
 

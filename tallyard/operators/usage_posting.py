@@ -21,6 +21,13 @@ ACCEPTED = "ACCEPTED"
 INSUFFICIENT_STOCK = "INSUFFICIENT_STOCK"
 LOW_STOCK_WARNING = "WARNING: Stock level below threshold!"
 
+# The table constraint that stands behind each rejection.
+CONSTRAINTS = {
+    "UNKNOWN_RESOURCE": "usage_log.res_id is in stock_resources",
+    INSUFFICIENT_STOCK: "stock_resources.stock_level >= 0",
+    "INVALID_QUANTITY": "usage_log.quantity_used > 0",
+}
+
 REQUEST_COLUMNS = tuple(FEEDS["usage_requests"].names)
 BARE_REQUEST_COLUMNS = ("seq", "ts", "res_id", "quantity_used")
 

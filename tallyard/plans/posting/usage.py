@@ -6,6 +6,7 @@ Each writes the next ``stock_resources`` and the ``usage_log`` with the draws ap
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.functions.verdicts import with_constraint
 from tallyard.operators import gate, usage_posting
 from tallyard.operators.usage_posting import BARE_REQUEST_COLUMNS, REQUEST_COLUMNS
 from tallyard.sources.outputs import Appended, Consumed, Inserted
@@ -39,18 +40,19 @@ def record_usage_detailed(
 ) -> DataFrame:
     """Post requests with who drew and what for, and return the new rows of the usage log.
 
-    Also writes ``rejected_usage_requests``.
+    Also writes ``rejected_usage_requests`` with the constraint that each would have broken.
     """
     source = Store(spark, data_dir)
     requests, resources = source.tables("usage_requests", "stock_resources")
     posted = stage(usage_posting.post_requests(requests, resources))
     accepted = usage_posting.accepted_requests(posted)
     logged = source.with_new_ids("usage_log", accepted.select(*REQUEST_COLUMNS))
+    rejected = usage_posting.rejected_requests(posted)
     source.publish(
         out_dir,
         usage_log=Appended(logged),
         stock_resources=usage_posting.draw_down(resources, posted, stamp=True),
-        rejected_usage_requests=usage_posting.rejected_requests(posted),
+        rejected_usage_requests=with_constraint(rejected, usage_posting.CONSTRAINTS),
         usage_requests=Consumed(),
     )
     return logged.select("log_id", "seq", *STORED_TABLES["usage_log"].names[1:])

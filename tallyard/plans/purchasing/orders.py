@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.functions.verdicts import with_constraint
 from tallyard.operators import ordering
 from tallyard.operators.audit_trail import IMAGE_COLUMNS
 from tallyard.rules import DEFAULT_AS_OF
@@ -89,10 +90,11 @@ def create_reorders_unchecked(
     attempts = stage(ordering.judge_requests_unchecked(*tables))
     undated = ordering.raised_orders(attempts).drop("expected_delivery")
     raised = source.with_new_ids("reorders", undated)
+    rejected = ordering.rejected_requests(attempts)
     source.publish(
         out_dir,
         reorders=Appended(raised),
-        rejected_reorder_requests=ordering.rejected_requests(attempts),
+        rejected_reorder_requests=with_constraint(rejected, ordering.CONSTRAINTS),
         reorder_requests=Consumed(),
     )
     return raised.select(

@@ -4,8 +4,8 @@ The search goes level by level: only frequent items are paired, and only the occ
 frequent pairs are extended to triples. Large baskets get two more treatments.
 
 * Prefix filter. A pair that lies in n baskets lies in one that is not among the n - 1 largest
-  baskets of either item. So an item's largest baskets are set aside while pairs are proposed,
-  and are only probed for the pairs that turned up elsewhere.
+  baskets of either item. So the outsized ones among those are set aside while pairs are
+  proposed, and are only probed for the pairs that turned up elsewhere.
 * Tiles. What is left of a large basket is joined tile by tile, in many tasks.
 """
 
@@ -21,6 +21,9 @@ from tallyard.sources.scratch import stage
 # A basket with more items than this is large, and a tile holds about this many.
 TILE_ITEMS = 64
 
+# Probing a basket is cheaper than pairing it only if it is this many times the size of the rest.
+OUTSIZED_FACTOR = 8
+
 
 def frequent_pairs_and_triples(
     members: DataFrame, min_baskets: int, tile_items: int = TILE_ITEMS
@@ -65,25 +68,32 @@ def _pair_occurrences(
         return _pair_up(members, members, basket)
 
     sized = lookup(members, large, basket)
-    largest_first = Window.partitionBy(*stem, "item").orderBy(F.desc("size"), "basket")
-    # Spark applies this rank limit in every map task, before the shuffle.
-    aside = stage(
-        sized.where(F.col("size").isNotNull())
-        .withColumn("rank", F.row_number().over(largest_first))
-        .where(F.col("rank") < min_baskets)
-        .select(*members.columns)
-    )
+    aside = stage(_outsized(sized, [*stem, "item"], min_baskets).select(*members.columns))
     proposing = sized.join(aside, members.columns, "left_anti")
     proposed = stage(_pair_up_in_tiles(proposing, basket, tile_items))
 
-    candidates = proposed.select(*stem, "low", "high").distinct()
-    probes = [
-        candidates.join(aside.withColumnRenamed("item", held), [*stem, held]).join(
-            members.withColumnRenamed("item", sought), [*basket, sought], "left_semi"
-        )
-        for held, sought in (("low", "high"), ("high", "low"))
-    ]
-    return union_all(proposed, union_all(*probes).distinct())
+    def probe(held: str, sought: str) -> DataFrame:
+        holders = aside.withColumnRenamed("item", held)
+        affected = lookup(proposed, holders.drop("basket").distinct(), [*stem, held], "left_semi")
+        suspected = affected.drop("basket").distinct().join(holders, [*stem, held])
+        present = members.withColumnRenamed("item", sought)
+        return suspected.join(present, [*basket, sought], "left_semi")
+
+    return union_all(proposed, union_all(probe("low", "high"), probe("high", "low")).distinct())
+
+
+def _outsized(sized: DataFrame, item: list[str], min_baskets: int) -> DataFrame:
+    """Each item's large baskets that dwarf its ``min_baskets``-th largest one."""
+    of_item = Window.partitionBy(*item)
+    yardstick = F.max(F.when(F.col("rank") == min_baskets, F.col("size")).otherwise(0))
+    # Spark applies the limit on the rank in every map task, before the shuffle.
+    return (
+        sized.where(F.col("size").isNotNull())
+        .withColumn("rank", F.row_number().over(of_item.orderBy(F.desc("size"))))
+        .where(F.col("rank") <= min_baskets)
+        .withColumn("yardstick", yardstick.over(of_item))
+        .where(F.col("size") > F.col("yardstick") * OUTSIZED_FACTOR)
+    )
 
 
 def _pair_up(lows: DataFrame, highs: DataFrame, on: list[str]) -> DataFrame:

@@ -4,6 +4,8 @@ from collections import Counter
 from itertools import combinations
 from random import Random
 
+import pytest
+
 from tallyard.primitives import components, itemsets
 from tests.support import assert_same_rows, settings, values
 
@@ -40,7 +42,9 @@ def brute_force(baskets: list[list[int]], min_baskets: int) -> list[tuple]:
     return [(*kit, count) for kit, count in counts.items() if count >= min_baskets]
 
 
-def test_kits_are_exact_when_many_baskets_are_large(spark):
+@pytest.mark.parametrize("outsized_factor", [1, itemsets.OUTSIZED_FACTOR])
+def test_kits_are_exact_when_many_baskets_are_large(spark, monkeypatch, outsized_factor):
+    monkeypatch.setattr(itemsets, "OUTSIZED_FACTOR", outsized_factor)
     random = Random(2)
     baskets = [random.choices(range(25), k=random.choice((1, 2, 3, 6, 14))) for _ in range(60)]
     found = itemsets.frequent_pairs_and_triples(members_of(spark, baskets), 3, tile_items=3)

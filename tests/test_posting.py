@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyard.plans.posting import cycles, receipts, usage
+from tallyard.sources import outputs
 from tallyard.sources.store import Store
 from tests.support import values
 
@@ -66,7 +67,10 @@ def test_detailed_usage_keeps_its_details_and_stamps_the_stock(spark, requested,
     logged = values(written.read("usage_log"), "log_id", "operator_id", "department")
     assert logged == [(70, None, None), (71, "W1", None), (72, "W1", None)]
     assert stock_of(written) == [(1, SATURDAY)]
-    assert values(written.read("rejected_usage_requests"), "seq") == [2, 4]
+    assert values(written.read("rejected_usage_requests"), "seq", "broken_constraint") == [
+        (2, "stock_resources.stock_level >= 0"),
+        (4, "usage_log.res_id is in stock_resources"),
+    ]
 
 
 def test_clamped_usage_logs_what_was_granted(spark, requested, out_dir):
@@ -138,7 +142,16 @@ def test_a_cycle_credits_then_draws_then_orders(spark, inputs, out_dir):
     assert values(written.read("rejected_usage_requests"), "error_code") == [-20002]
 
 
-def test_a_cycle_conserves_stock(spark, odd_dir, out_dir):
+def test_a_cycle_conserves_stock_across_a_stop_between_writes(spark, odd_dir, out_dir, monkeypatch):
+    def write_all_but_the_orders(table, *details):
+        if table == "reorders":
+            raise OSError("power cut")
+        return outputs.write(table, *details)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr("tallyard.sources.store.write", write_all_but_the_orders)
+        cycles.replenishment_cycle(spark, odd_dir, out_dir)
+    assert "stock_resources" not in Store(spark, out_dir)
     cycles.replenishment_cycle(spark, odd_dir, out_dir)
 
     def ever_held(store: Store) -> Counter:

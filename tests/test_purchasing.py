@@ -84,8 +84,10 @@ def test_unchecked_orders_ignore_stock_and_have_no_due_date(spark, folder, out_d
     written = Store(spark, out_dir)
     sizes = [(21, LOW, 247), (22, LOW, 247), (23, FINE, 20), (24, ON_ORDER, 60)]
     assert new_orders(written) == [(*order, "ana", None) for order in sizes]
-    rejected = values(written.read("rejected_reorder_requests"), "outcome")
-    assert rejected == ["INVALID_QUANTITY", "UNKNOWN_RESOURCE"]
+    assert values(written.read("rejected_reorder_requests"), "outcome", "broken_constraint") == [
+        ("INVALID_QUANTITY", "0 < reorders.quantity <= 99999999.99"),
+        ("UNKNOWN_RESOURCE", "reorders.res_id is in stock_resources"),
+    ]
 
 
 def test_a_failed_automatic_order_is_logged_and_the_next_crossing_orders(spark, folder, out_dir):
