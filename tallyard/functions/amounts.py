@@ -16,8 +16,8 @@ MONEY = DecimalType(38, 4)
 
 
 def or_zero(value: Column | str) -> Column:
-    """The value, with 0 for null."""
-    return F.coalesce(value, F.lit(0).cast("tinyint"))
+    """The value, with 0 for null. A one-byte zero leaves the value's type as it is."""
+    return F.coalesce(value, F.expr("0Y"))
 
 
 def total(quantity: Column | str) -> Column:

@@ -33,10 +33,14 @@ def choose(selector: Column, choices: Mapping[str, Column | str | int]) -> Colum
     return chosen
 
 
+def record(**fields: Column) -> Column:
+    """A struct with these fields, in this order."""
+    return F.named_struct(*(it for key, value in fields.items() for it in (F.lit(key), value)))
+
+
 def json_object(**fields: Column) -> Column:
     """Compact, valid JSON with the keys in the order given and nulls spelled out."""
-    named = [value.alias(key) for key, value in fields.items()]
-    return F.to_json(F.struct(*named), {"ignoreNullFields": "false"})
+    return F.to_json(record(**fields), {"ignoreNullFields": "false"})
 
 
 def amount_in_image(image: Column, key: str) -> Column:

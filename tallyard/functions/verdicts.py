@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyard.functions.text import choose
 
 VERDICT_COLUMNS = ("outcome", "error_code", "error_message")
+_VERDICT_TYPE = "struct<outcome: string, error_code: int, error_message: string>"
 
 
 class Refusal(NamedTuple):
@@ -34,12 +35,8 @@ def with_verdict(
 ) -> DataFrame:
     """Add the verdict columns of the first refusal that applies, or the outcome ``otherwise``."""
 
-    def verdict(outcome: Column | str, code: Column | int | None, text: Column | str | None):
-        return F.struct(
-            F.lit(outcome).alias("outcome"),
-            F.lit(code).cast("int").alias("error_code"),
-            F.lit(text).cast("string").alias("error_message"),
-        )
+    def verdict(*details: Column | str | int | None) -> Column:
+        return F.struct(*map(F.lit, details)).cast(_VERDICT_TYPE)
 
     refused = [F.when(applies, verdict(*details)) for applies, *details in refusals]
     judged = calls.withColumn("_verdict", F.coalesce(*refused, verdict(otherwise, None, None)))

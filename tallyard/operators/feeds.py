@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tallyard import rules
-from tallyard.functions.text import blank_to_null
+from tallyard.functions.text import blank_to_null, record
 from tallyard.sources.schemas import FEEDS, ROW_IMAGE, null_of
 
 # Calls take effect by their time, and calls made at the same time by their arrival.
@@ -49,9 +49,11 @@ def as_changes(
     def image(fields: Mapping[str, str] | None) -> Column:
         if fields is None:
             return F.lit(None).cast(ROW_IMAGE)
-        values = {field.name: null_of(field) for field in ROW_IMAGE if field.name not in fields}
-        values.update({name: F.col(column) for name, column in fields.items()})
-        return F.struct(*(values[name].alias(name) for name in ROW_IMAGE.names))
+        values = {
+            field.name: F.col(fields[field.name]) if field.name in fields else null_of(field)
+            for field in ROW_IMAGE
+        }
+        return record(**values)
 
     caller = blank_to_null(F.col(user)) if user else F.lit(None)
     described = {

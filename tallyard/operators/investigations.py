@@ -122,7 +122,7 @@ def order_stage_durations(audit_log: DataFrame) -> DataFrame:
     )
     return (
         with_places(stage(moves), ["from_status", "to_status", "timed"], ["hours", "audit_id"])
-        .groupBy("from_status", "to_status")
+        .rows.groupBy("from_status", "to_status")
         .agg(
             F.count("*").alias("moves"),
             F.count("hours").alias("timed_moves"),

@@ -13,6 +13,7 @@ from tallyard import rules
 from tallyard.functions import orders, stock
 from tallyard.functions.amounts import TOTAL, or_zero
 from tallyard.functions.dates import days, moment
+from tallyard.functions.text import record
 from tallyard.functions.verdicts import VERDICT_COLUMNS, with_verdict
 from tallyard.operators import order_status, ordering, usage_posting
 from tallyard.operators.lookback import with_usage_at_call
@@ -156,10 +157,9 @@ def _shift(balances: DataFrame, journal: DataFrame, sign: int) -> DataFrame:
         "delivered": F.sum("received"),
         "active_orders": F.sum("opened"),
     }
-    summed = F.struct(*(effect.alias(name) for name, effect in effects.items()))
-    joined = balances.join(journal.groupBy("res_id").agg(summed.alias("effect")), "res_id", "left")
+    summed = journal.groupBy("res_id").agg(record(**effects).alias("effect"))
     shifted = {
         name: (F.col(name) + or_zero(f"effect.{name}") * sign).cast(balances.schema[name].dataType)
         for name in effects
     }
-    return joined.withColumns(shifted).drop("effect")
+    return balances.join(summed, "res_id", "left").withColumns(shifted).drop("effect")

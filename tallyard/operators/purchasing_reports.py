@@ -44,7 +44,7 @@ def supplier_scorecard(
     )
     scores = (
         with_places(stage(supplied), ["supplier_id", "delivered"], ["lead_days", "order_id"])
-        .groupBy("supplier_id")
+        .rows.groupBy("supplier_id")
         .agg(
             F.count("*").alias("order_count"),
             F.count_if("is_cancelled").alias("cancelled"),

@@ -18,9 +18,11 @@ VIEW = "stock_metrics"
 
 _CHECKED = "STRUCT<stock: DECIMAL(20,2), threshold: DECIMAL(10,2), short: STRING, enough: STRING>"
 
+# Without the aggregate, Spark would have to check that there is only one row, and for a view too
+# large to broadcast it can do that only with a nested loop.
 _LOOKUP = """
     CREATE OR REPLACE TEMPORARY FUNCTION {name}(resource BIGINT) RETURNS {returns}
-    RETURN (SELECT metrics.{name} FROM {view} AS metrics WHERE metrics.res_id = resource)
+    RETURN (SELECT max(metrics.{name}) FROM {view} AS metrics WHERE metrics.res_id = resource)
 """
 
 _VERDICT = f"""

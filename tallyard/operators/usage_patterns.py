@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from tallyard.functions.dates import seconds_between
 from tallyard.operators.consumption import DRAW_COLUMNS
 from tallyard.primitives.itemsets import frequent_pairs_and_triples
-from tallyard.primitives.keyed import lookup
-from tallyard.primitives.measures import previous_row
+from tallyard.primitives.measures import latest, previous_row
 from tallyard.primitives.ordered import OrderedGroups, at_quartile, with_places
 
 # A draw is outsized if it lies this many interquartile ranges above the upper quartile.
@@ -30,17 +29,18 @@ def double_entries(usage: DataFrame, within_seconds: int) -> DataFrame:
 
 
 def outsized_draws(usage: DataFrame, min_draws: int) -> DataFrame:
-    """Draws far above the exact quartiles of their resource, if it has enough draws to tell."""
+    """Draws far above the exact quartiles of their resource, if it has enough draws to tell.
+
+    In order of size such a draw comes after both quartiles, so one sort is enough to judge it.
+    """
     quantity, q1, q3 = F.col("quantity_used"), F.col("q1"), F.col("q3")
-    draws = usage.where(quantity > 0).select(*DRAW_COLUMNS)
-    quartiles = (
-        with_places(draws, ["res_id"], ["quantity_used", "log_id"])
-        .where((F.col("group_size") >= min_draws) & (at_quartile(1) | at_quartile(3)))
-        .groupBy("res_id")
-        .agg(F.min(quantity).alias("q1"), F.max(quantity).alias("q3"))
+    by_size = (
+        with_places(usage.where(quantity > 0), ["res_id"], ["quantity_used", "log_id"])
+        .where(F.col("group_size") >= min_draws)
+        .measured(**{f"q{it}": latest(F.when(at_quartile(it), quantity)) for it in (1, 3)})
     )
-    judged = lookup(draws, quartiles, ["res_id"], "inner")
-    return judged.where(quantity > q3 + (q3 - q1) * OUTLIER_RANGES).select(*DRAW_COLUMNS, q1, q3)
+    outsized = by_size.rows.where(quantity > q3 + (q3 - q1) * OUTLIER_RANGES)
+    return outsized.select(*DRAW_COLUMNS, q1, q3)
 
 
 def kits(usage: DataFrame, min_baskets: int) -> DataFrame:

@@ -46,7 +46,7 @@ def post_entries(
             _CHANGE: or_zero(to_hundredths(change)),
             _NEEDS: to_hundredths(needs),
         }
-    ).sortWithinPartitions(SLICE, *accounts.keys, *accounts.order)
+    ).sortWithinPartitions(*accounts.slicing.partition_by, *accounts.order)
     if accounts.slicing.has_cuts:
         large = entries.where(accounts.slicing.in_cut_group() & opening.isNotNull())
         entries = _opened_at(entries, _slice_openings(large, accounts.slicing.spans))

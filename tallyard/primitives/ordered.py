@@ -18,13 +18,12 @@ from tallyard.primitives.slicing import SLICE, Slicing
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows in groups by ``keys``, each ascending by ``order`` with nulls first.
+    """Rows in groups by some keys, each ascending by ``order`` with nulls first.
 
     All steps work on the same partitioning, so a chain of them shuffles the rows once.
     """
 
     sliced: DataFrame
-    keys: Sequence[str]
     order: Sequence[str]
     slicing: Slicing
 
@@ -32,7 +31,7 @@ class OrderedGroups:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Group and slice the rows. This reads their keys, so stage rows that are costly."""
         slicing = Slicing(rows, keys, order)
-        return cls(slicing.label(rows), keys, order, slicing)
+        return cls(slicing.label(rows), order, slicing)
 
     @property
     def rows(self) -> DataFrame:
@@ -42,7 +41,7 @@ class OrderedGroups:
     @property
     def window(self) -> WindowSpec:
         """The window over one slice of one group."""
-        return Window.partitionBy(SLICE, *self.keys).orderBy(*self.order)
+        return Window.partitionBy(*self.slicing.partition_by).orderBy(*self.order)
 
     def where(self, condition: Column) -> OrderedGroups:
         """Keep some of the rows; later measures see only those."""
@@ -58,7 +57,7 @@ class OrderedGroups:
         That takes no shuffle of its own, unless a flood of copies must be thinned out first.
         """
         if self.slicing.has_crowded_place:
-            thinned = self.sliced.dropDuplicates([SLICE, *self.keys, *self.order])
+            thinned = self.sliced.dropDuplicates([*self.slicing.partition_by, *self.order])
             return replace(self, sliced=thinned)
         place = self.slicing.place
         marked = self.sliced.withColumn("_repeat", F.lag(place).over(self.window).eqNullSafe(place))
@@ -67,7 +66,7 @@ class OrderedGroups:
     def joined(self, per_key: DataFrame, how: str = "left") -> OrderedGroups:
         """Join a table that has one row per key, with the slice as the salt."""
         salted = self.slicing.repeat_per_slice(per_key)
-        return replace(self, sliced=self.sliced.join(salted, [SLICE, *self.keys], how))
+        return replace(self, sliced=self.sliced.join(salted, self.slicing.partition_by, how))
 
     def measured(self, **measures: Measure) -> OrderedGroups:
         """Add a column for each measure, taken over the row's group."""
@@ -80,7 +79,7 @@ class OrderedGroups:
     def _measured(self, measures: dict[str, Measure], tie: str | None) -> OrderedGroups:
         window = self.window
         if tie:
-            window = Window.partitionBy(SLICE, *self.keys, tie).orderBy(*self.order[1:])
+            window = Window.partitionBy(*self.slicing.partition_by, tie).orderBy(*self.order[1:])
         rows = self.sliced.withColumns({name: it.local(window) for name, it in measures.items()})
         carried = dict.fromkeys(measures, F.lit(None))
         if self.slicing.has_cuts:
@@ -122,10 +121,10 @@ def numbered(
     return placed.select((F.col("_number") + after).alias(name), "*").drop("_number", *sort_keys)
 
 
-def with_places(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def with_places(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
     """Add each row's ``place`` in its group and the ``group_size``, for exact quantiles."""
     groups = OrderedGroups.of(rows, keys, order)
-    return groups.measured(place=row_number(), group_size=group_sum(F.lit(1))).rows
+    return groups.measured(place=row_number(), group_size=group_sum(F.lit(1)))
 
 
 def median(value: str) -> Column:

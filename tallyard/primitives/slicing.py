@@ -34,7 +34,8 @@ class Slicing:
     """The cuts through a table's large groups. Without keys, the table is one group.
 
     Slices are numbered from 1 across all cut groups, and ``spans`` holds the numbers of each
-    group. The rows of all other groups are in slice 0.
+    group. The rows of all other groups are in slice 0. If no group is cut, there is no need for a
+    slice column; ``partition_by`` names the columns that tell the pieces apart in either case.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
@@ -51,6 +52,7 @@ class Slicing:
             # A null place sorts first, so it starts the group's first slice.
             self._starts += [f'{{"key":{group},"place":{start}}}' for start in ("null", *places)]
             self.spans.append(range(first, len(self._starts) + 1))
+        self.partition_by = [SLICE, *keys] if self.spans else list(keys)
 
     @property
     def has_cuts(self) -> bool:
@@ -73,7 +75,7 @@ class Slicing:
     def label(self, rows: DataFrame) -> DataFrame:
         """Add each row's slice, found by a binary search that is unrolled into generated code."""
         if not self.spans:
-            return rows.withColumn(SLICE, F.lit(0))
+            return rows
         position = F.struct(self.key.alias("key"), self.place.alias("place"))
         rows = rows.withColumns({_POSITION: F.when(self.in_cut_group(), position), SLICE: F.lit(0)})
         node = F.col(SLICE)
@@ -87,7 +89,7 @@ class Slicing:
     def repeat_per_slice(self, per_key: DataFrame) -> DataFrame:
         """Repeat each row for every slice of its key."""
         if not self.spans:
-            return per_key.withColumn(SLICE, F.lit(0))
+            return per_key
         numbers = F.from_json(F.lit(json.dumps([[0], *map(list, self.spans)])), "array<array<int>>")
         group = F.array_position(self._cut_keys(), self.key).cast("int")
         return per_key.withColumn(SLICE, F.explode(F.get(numbers, group)))

@@ -103,7 +103,7 @@ def test_quantiles_are_exact_for_odd_and_even_counts(spark):
     made = [(size, value) for size in (1, 2, 20, 21, 22) for value in range(1, size + 1)]
     placed = with_places(spark.createDataFrame(made, "size int, value int"), ["size"], ["value"])
     quartiles = [F.max(F.when(at_quartile(it), F.col("value"))) for it in (1, 3)]
-    assert values(placed.groupBy("size").agg(median("value"), *quartiles)) == [
+    assert values(placed.rows.groupBy("size").agg(median("value"), *quartiles)) == [
         (1, 1.0, 1, 1),
         (2, 1.5, 1, 2),
         (20, 10.5, 5, 15),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyard.catalog import JOBS
 from tallyard.operators.usage_posting import post_requests
 from tallyard.primitives.keyed import lookup
+from tallyard.primitives.slicing import MIN_SLICE_ROWS_SETTING
 from tallyard.session import SKEW_SETTINGS
 from tallyard.sources.store import Store
 from tests.support import settings
@@ -48,13 +49,17 @@ def test_top_rows_are_found_without_a_shuffle(spark, odd_dir, plan_of, name):
     ],
 )
 def test_lookups_by_id_or_time_never_pair_all_rows(spark, odd_dir, plan_of, name):
-    assert not re.search("CartesianProduct|NestedLoop", plan_of(JOBS[name](spark, odd_dir)))
+    with settings(spark, NO_BROADCAST):
+        assert not re.search("CartesianProduct|NestedLoop", plan_of(JOBS[name](spark, odd_dir)))
 
 
-def test_posting_shuffles_each_of_its_two_tables_once(spark, odd_dir, plan_of):
-    with settings(spark, NO_BROADCAST):
+@pytest.mark.parametrize("slice_rows", [5, 100_000])
+def test_a_window_and_its_join_share_one_shuffle_of_each_side(spark, odd_dir, plan_of, slice_rows):
+    with settings(spark, {**NO_BROADCAST, MIN_SLICE_ROWS_SETTING: slice_rows}):
         tables = Store(spark, odd_dir).tables("usage_requests", "stock_resources")
-        assert len(re.findall(r"\d\) Exchange", plan_of(post_requests(*tables)))) == 2
+        for rows in (post_requests(*tables), JOBS["usage_cost_at_historic_price"](spark, odd_dir)):
+            by_resource = r"Arguments: hashpartitioning\((?:_slice#\d+, )?res_id#\d+L, \d+\)"
+            assert len(re.findall(by_resource, plan_of(rows))) == 2
 
 
 def test_a_lookup_in_an_aggregate_is_split_when_skewed(spark, plan_of):
