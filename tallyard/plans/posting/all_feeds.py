@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard import rules
-from tallyard.operators import gate, merges, ordering, period
-from tallyard.operators.period import FEED_ORDER, TIME_ORDER
+from tallyard.operators import gate, merges, ordering
+from tallyard.operators.period import order_book, posting, stock_book
+from tallyard.operators.period.edits import applied_edits
+from tallyard.operators.period.timeline import FEED_ORDER, TIME_ORDER
 from tallyard.primitives.keyed import union_all
 from tallyard.sources import history
 from tallyard.sources.inserts import new_rows
@@ -27,16 +29,17 @@ def post_all_feeds(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     source = Store(spark, data_dir)
     names = (*FEED_ORDER, *_TABLES)
     tables = dict(zip(names, source.tables(*names)))
-    posted = period.post(tables)
+    resources, reorders = tables["stock_resources"], tables["reorders"]
+    posted = posting.post(tables)
 
     def with_new_ids(table: str, calls: DataFrame) -> DataFrame:
         edited = posted.edits.agg(F.max(id_column(table))).first()[0] or 0
         return stage(new_rows(table, calls, max(source.highest_id(table), edited), TIME_ORDER))
 
-    logged = with_new_ids("usage_log", period.accepted_draws(posted))
+    logged = with_new_ids("usage_log", posting.accepted_draws(posted))
     raised = with_new_ids("reorders", ordering.raised_orders(posted.attempts))
 
-    corrections = period.applied_edits(posted.edits, rules.USAGE_LOG)
+    corrections = applied_edits(posted.edits, rules.USAGE_LOG)
     corrected = merges.last_usage_changes(corrections, tables["usage_log"])
     dates = union_all(corrected.select("stored_date", "date_used"), logged.select("date_used"))
     affected, days = history.days_to_rewrite(source, "usage_log", dates)
@@ -44,12 +47,12 @@ def post_all_feeds(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     written = source.publish(
         out_dir,
-        stock_resources=period.next_resources(tables["stock_resources"], posted),
+        stock_resources=stock_book.next_resources(resources, posted.edits, posted.movements),
         usage_log=usage if days is None else history.by_day("usage_log", usage, days),
-        reorders=union_all(period.next_orders(tables["reorders"], posted), raised),
-        audit_log=Inserted(period.trail(posted, logged, raised), (*TIME_ORDER, "step")),
-        security_violations=Inserted(gate.violations(period.denials(posted)), TIME_ORDER),
-        call_outcomes=period.outcomes(posted),
+        reorders=union_all(order_book.next_orders(reorders, posted.order_states), raised),
+        audit_log=Inserted(posting.trail(posted, logged, raised), (*TIME_ORDER, "step")),
+        security_violations=Inserted(gate.violations(posting.denials(posted)), TIME_ORDER),
+        call_outcomes=posting.outcomes(posted),
         **dict.fromkeys(FEED_ORDER, Consumed()),
     )
     return ordering.with_active_orders(*written.tables("stock_resources", "reorders"))

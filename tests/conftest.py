@@ -16,11 +16,11 @@ from tests.support import arrow_table, settings, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A local session. Its zone has daylight saving, which site times must never notice."""
+    """A local session that retries tasks, in a zone whose daylight saving must not matter."""
     session = build_session(
         "tallyard tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "2g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",

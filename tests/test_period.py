@@ -7,7 +7,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 
 from tallyard.operators.merges import RESOURCE_FIELDS, USAGE_FIELDS
-from tallyard.operators.period import FEED_ORDER
+from tallyard.operators.period.timeline import FEED_ORDER
 from tallyard.plans.posting.all_feeds import post_all_feeds
 from tallyard.primitives.slicing import MIN_SLICE_ROWS_SETTING
 from tallyard.rules import ACTIVE_STATUSES, CLOSED_STATUSES, ORDER_STATUSES, ROW_OPERATIONS

@@ -5,10 +5,13 @@ from collections import Counter
 from datetime import datetime
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from tallyard.operators.usage_posting import post_requests
 from tallyard.plans.posting import cycles, receipts, usage
 from tallyard.sources import outputs
+from tallyard.sources.scratch import stage
 from tallyard.sources.store import Store
 from tests.support import values
 
@@ -61,6 +64,23 @@ def test_recording_usage_applies_nothing_twice(spark, requested, out_dir, tmp_pa
     ]
 
 
+@pytest.mark.usefixtures("tiny_slices")
+def test_verdicts_and_ids_are_the_same_when_tasks_fail_and_are_retried(spark, odd_dir):
+    def fail_at_first(batches):
+        for batch in list(batches):
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("executor lost")
+
+    source = Store(spark, odd_dir)
+    requests, resources = source.tables("usage_requests", "stock_resources")
+    steady, retried = (
+        source.with_new_ids("usage_log", stage(post_requests(rows, resources)))
+        for rows in (requests, requests.repartition(3).mapInArrow(fail_at_first, requests.schema))
+    )
+    assert values(retried) == values(steady)
+
+
 def test_detailed_usage_keeps_its_details_and_stamps_the_stock(spark, requested, out_dir):
     usage.record_usage_detailed(spark, requested, out_dir)
     written = Store(spark, out_dir)
