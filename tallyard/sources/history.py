@@ -1,9 +1,9 @@
-"""The two large logs, stored in one folder per day."""
+"""Tables that are stored in one folder per day, above all the two large logs."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date, datetime, time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.dates import moment
@@ -16,6 +16,16 @@ from tallyard.sources.store import Store
 DAILY_LOGS = {"usage_log": ("date_used", "res_id"), "audit_log": ("operation_date", "table_name")}
 
 
+def first_day(rows: DataFrame, time_column: Column | str) -> date:
+    """The earliest day among the rows; without rows, a day that nothing comes after."""
+    return rows.agg(F.min(F.to_date(time_column))).first()[0] or date.max
+
+
+def from_day(first: date) -> Callable[[str], bool]:
+    """Picks the daily partitions from this day on."""
+    return lambda day: date.fromisoformat(day) >= first
+
+
 def day_of(log: str) -> str:
     """The SQL expression for the day under which a row of the log is stored."""
     return f"to_date({DAILY_LOGS[log][0]})"

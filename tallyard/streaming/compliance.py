@@ -1,7 +1,5 @@
 """Streams that gate and audit the live feed of row changes."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,12 +11,15 @@ from tallyard.operators.calendar_rule import with_restriction
 from tallyard.operators.feeds import changes_to
 from tallyard.operators.investigations import denial_bursts
 from tallyard.primitives.keyed import lookup, union_all
-from tallyard.sources.outputs import Appended, Inserted, Output, Partitioned
+from tallyard.sources import history
+from tallyard.sources.outputs import Appended, Inserted, Output, Partitioned, partition_names
 from tallyard.sources.schemas import FEEDS
 from tallyard.sources.scratch import stage
 from tallyard.sources.store import Store
 from tallyard.streaming import runner
 
+_LAST_DAY = "to_date(last_ts)"
+
 
 def stream_gate(
     spark: SparkSession,
@@ -102,14 +103,16 @@ def stream_denial_bursts(
     def step(new: DataFrame, stored: Store) -> dict[str, Output]:
         if "denials" in stored:
             denials = Appended(new)
-            bursts = stage(_redraw_bursts(new, stored, gap_seconds))
+            bursts, days = _redraw_bursts(new, stored, gap_seconds)
         else:
             denials = Partitioned(new, "to_date(ts)", ["user_name", "ts"])
-            bursts = stage(denial_bursts(new, gap_seconds))
+            bursts, days = denial_bursts(new, gap_seconds), None
+        bursts = stage(bursts)
+        alerts = bursts.where(F.col("denials") >= min_denials)
         return {
             "denials": denials,
-            "bursts": bursts,
-            "denial_alerts": bursts.where(F.col("denials") >= min_denials),
+            "bursts": Partitioned(bursts, _LAST_DAY, ["user_name"], days),
+            "denial_alerts": Partitioned(alerts, _LAST_DAY, ["user_name"], days),
         }
 
     changes = changes_to(source.stream("row_changes", files_per_batch), rules.RESOURCES)
@@ -118,22 +121,27 @@ def stream_denial_bursts(
     return runner.run(fresh, source.output(out_dir), step, every).read("denial_alerts")
 
 
-def _redraw_bursts(new: DataFrame, stored: Store, gap_seconds: int) -> DataFrame:
-    """All bursts, recomputing for each user only those that the new denials could reach."""
+def _redraw_bursts(new: DataFrame, stored: Store, gap_seconds: int) -> tuple[DataFrame, set[str]]:
+    """The bursts that end on the days the new denials can reach, and those of the days stored.
+
+    For each user, only the bursts within reach of a new denial are worked out again.
+    """
     arrivals = new.groupBy("user_name").agg(F.min("ts").alias("earliest_new"))
-    bursts = lookup(stored.read("bursts"), arrivals, ["user_name"])
+    reach = F.col("ts") - F.make_dt_interval(secs=F.lit(gap_seconds))
+    recent = stored.read("bursts", history.from_day(history.first_day(new, reach)))
+    bursts = lookup(recent, arrivals, ["user_name"])
     in_reach = seconds_between(F.col("last_ts"), F.col("earliest_new")) <= gap_seconds
     restarts = stage(
         union_all(arrivals, bursts.where(in_reach))
         .groupBy("user_name")
         .agg(F.min(F.least("earliest_new", "first_ts")).alias("restart"))
     )
-    first_day = restarts.agg(F.min(F.to_date("restart"))).first()[0] or date.max
     reached = (
-        stored.read("denials", lambda day: date.fromisoformat(day) >= first_day)
+        stored.read("denials", history.from_day(history.first_day(restarts, "restart")))
         .join(restarts, "user_name")
         .where(F.col("ts") >= F.col("restart"))
         .drop("restart")
     )
     settled = bursts.where(~in_reach.eqNullSafe(True)).drop("earliest_new")
-    return denial_bursts(new.unionByName(reached), gap_seconds).unionByName(settled)
+    redrawn = denial_bursts(new.unionByName(reached), gap_seconds)
+    return redrawn.unionByName(settled), partition_names(recent, _LAST_DAY)

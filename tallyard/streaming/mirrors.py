@@ -1,7 +1,8 @@
 """Streams that keep a copy of a stored table current.
 
 Spark's state holds a few deciding events per row. They are minima and maxima, which repeats and
-late arrivals cannot upset. Each batch rewrites only the buckets of the rows that it changed.
+late arrivals cannot upset. A mirror is stored in buckets by range of ids, so that recent rows
+lie together, and each batch rewrites only the buckets of the rows that it changed.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -77,7 +78,13 @@ def _upsert(
         touched = partition_names(changes, bucket)
         rows = stored.read(table, lambda name: name in touched)
     else:
-        bucket = f"pmod(xxhash64({key}), {snapshot.count() // ROWS_PER_BUCKET + 1})"
-        touched, rows = None, snapshot
+        bucket, touched, rows = _id_ranges(snapshot, key), None, snapshot
     merged = apply_changes(rows, changes, [key], deleted)
     return {table: Partitioned(merged, bucket, [key], touched)}
+
+
+def _id_ranges(snapshot: DataFrame, key: str) -> str:
+    """The SQL expression for a row's bucket. Ids beyond the snapshot's get one on either side."""
+    lowest, highest, count = snapshot.agg(F.min(key), F.max(key), F.count("*")).first()
+    bounds = f"{lowest or 0}, {(highest or 0) + 1}"
+    return f"coalesce(width_bucket({key}, {bounds}, {count // ROWS_PER_BUCKET + 1}), 0)"

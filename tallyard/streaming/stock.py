@@ -1,12 +1,13 @@
 """Streams that follow demand and stock as requests come in."""
 
-from datetime import date, datetime, time
+from datetime import datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.amounts import total
 from tallyard.operators import monitor
+from tallyard.sources import history
 from tallyard.sources.outputs import Output, Partitioned, partition_names
 from tallyard.sources.store import Store
 from tallyard.streaming import runner
@@ -70,10 +71,11 @@ def stream_stock_monitor(
     resources, reorders, usage = source.tables("stock_resources", "reorders", "usage_log")
 
     def step(calls: DataFrame, stored: Store) -> dict[str, Output]:
-        first_day = calls.agg(F.min(F.to_date("ts"))).first()[0] or date.max
         if "journal" in stored:
-            settled = stored.read("journal", lambda day: date.fromisoformat(day) < first_day)
-            undone = stored.read("journal", lambda day: date.fromisoformat(day) >= first_day)
+            first_day = history.first_day(calls, "ts")
+            is_undone = history.from_day(first_day)
+            undone = stored.read("journal", is_undone)
+            settled = stored.read("journal", lambda day: not is_undone(day))
             since = datetime.combine(first_day, time.min)
             opening = monitor.rewind(stored.read("stock_balances"), undone, since)
             calls = calls.unionByName(undone.select(*calls.columns))

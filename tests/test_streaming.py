@@ -128,6 +128,22 @@ def test_the_stored_trail_has_sessions_and_order_descriptions(spark, inputs, out
     ]
 
 
+def test_a_batch_rewrites_only_the_bucket_of_the_row_that_it_changes(
+    spark, tmp_path, out_dir, monkeypatch
+):
+    monkeypatch.setattr(mirrors, "ROWS_PER_BUCKET", 10)
+    orders = [{"order_id": number, "status": "Pending"} for number in range(39)]
+    live = LiveFolder(tmp_path / "live", reorders=orders)
+    mirrors.stream_reorder_status(spark, live.path, out_dir)
+    before = Store(spark, out_dir).locations()
+
+    cancellation = {"seq": 1, "ts": "2026-01-02", "order_id": 38, "new_status": "Cancelled"}
+    live.arrive("status_events", [cancellation])
+    mirrored = mirrors.stream_reorder_status(spark, live.path, out_dir)
+    assert values(mirrored, "status") == ["Cancelled"] + ["Pending"] * 38
+    assert (len(before), len(before - Store(spark, out_dir).locations())) == (4, 1)
+
+
 def test_a_late_denial_joins_two_bursts(spark, tmp_path, out_dir):
     def denials(*times: str) -> list[dict]:
         change = {"table_name": "RESOURCES", "op": "DELETE", "res_id": 1, "user_name": "bo"}
