@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyard import rules
 from tallyard.functions.amounts import rounded_quotient, shortest
-from tallyard.functions.dates import day_and_minute, days_before
+from tallyard.functions.dates import day_and_minute, moment
 from tallyard.operators import calendar_rule
 from tallyard.primitives.keyed import union_all
 
@@ -15,9 +15,9 @@ from tallyard.primitives.keyed import union_all
 MESSAGE_WIDTH = 50
 
 
-def since(audit_log: DataFrame, as_of: datetime, days_back: int) -> DataFrame:
-    """The entries from some days before ``as_of`` on."""
-    return audit_log.where(F.col("operation_date") >= days_before(as_of, days_back))
+def since(audit_log: DataFrame, start: datetime) -> DataFrame:
+    """The entries from a time on."""
+    return audit_log.where(F.col("operation_date") >= moment(start))
 
 
 def summary(entries: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Reports for auditors and security staff."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +18,11 @@ def _audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return Store(spark, data_dir).read("audit_log")
 
 
+def _recent_entries(source: Store, as_of: datetime, days_back: int) -> DataFrame:
+    start = as_of - timedelta(days=days_back)
+    return audit_reports.since(*source.tables("audit_log", since=start), start)
+
+
 def audit_report(
     spark: SparkSession,
     data_dir: str,
@@ -31,7 +36,7 @@ def audit_report(
     They are ``audit_summary``, ``audit_by_table``, ``audit_denied`` and ``audit_top_users``.
     """
     source = Store(spark, data_dir)
-    entries = audit_reports.since(source.read("audit_log"), as_of, days_back)
+    entries = _recent_entries(source, as_of, days_back)
     written = source.publish(
         out_dir,
         audit_summary=audit_reports.summary(entries),
@@ -50,7 +55,7 @@ def audit_by_table(
     days_back: int = REPORT_DAYS,
 ) -> DataFrame:
     """The week's audited operations, counted by table, operation and status."""
-    entries = audit_reports.since(_audit_log(spark, data_dir), as_of, days_back)
+    entries = _recent_entries(Store(spark, data_dir), as_of, days_back)
     return audit_reports.by_table(entries)
 
 
@@ -62,7 +67,7 @@ def audit_denied(
     days_back: int = REPORT_DAYS,
 ) -> DataFrame:
     """The week's ten latest denials."""
-    entries = audit_reports.since(_audit_log(spark, data_dir), as_of, days_back)
+    entries = _recent_entries(Store(spark, data_dir), as_of, days_back)
     return audit_reports.latest_denials(entries)
 
 
@@ -74,7 +79,7 @@ def audit_top_users(
     days_back: int = REPORT_DAYS,
 ) -> DataFrame:
     """The week's five busiest users."""
-    entries = audit_reports.since(_audit_log(spark, data_dir), as_of, days_back)
+    entries = _recent_entries(Store(spark, data_dir), as_of, days_back)
     return audit_reports.busiest_users(entries)
 
 

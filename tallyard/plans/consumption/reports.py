@@ -1,10 +1,11 @@
 """Reports on draws and their cost."""
 
 import logging
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyard.functions.dates import month_before
 from tallyard.operators import consumption, costs
 from tallyard.rules import DEFAULT_AS_OF
 from tallyard.sources.scratch import stage
@@ -13,8 +14,10 @@ from tallyard.sources.store import Store
 log = logging.getLogger(__name__)
 
 
-def _stock_and_usage(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return Store(spark, data_dir).tables("stock_resources", "usage_log")
+def _stock_and_usage(
+    spark: SparkSession, data_dir: str, since: datetime = datetime.min
+) -> list[DataFrame]:
+    return Store(spark, data_dir).tables("stock_resources", "usage_log", since=since)
 
 
 def recent_usage(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
@@ -26,7 +29,8 @@ def trailing_month_consumption(
     spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Resources ranked by their use over the past month, with advice on the heavily used."""
-    totals = stage(consumption.trailing_month(*_stock_and_usage(spark, data_dir), as_of))
+    tables = _stock_and_usage(spark, data_dir, since=month_before(as_of))
+    totals = stage(consumption.trailing_month(*tables, as_of))
     log.info("Resources analysed: %d", totals.count())
     return consumption.heaviest_first(totals)
 
@@ -41,14 +45,16 @@ def monthly_report(
 ) -> DataFrame:
     """One calendar month's use per resource name. Month and year default to those of ``as_of``."""
     chosen = as_of.year if year is None else year, as_of.month if month is None else month
-    return consumption.monthly_totals(*_stock_and_usage(spark, data_dir), *chosen)
+    tables = _stock_and_usage(spark, data_dir, since=datetime(*chosen, 1))
+    return consumption.monthly_totals(*tables, *chosen)
 
 
 def usage_window_analytics(
     spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF, days_back: int = 7
 ) -> DataFrame:
     """The week's draws, each with a running total, a moving mean and its rank within the day."""
-    return consumption.window_analytics(Store(spark, data_dir).read("usage_log"), as_of, days_back)
+    (usage,) = Store(spark, data_dir).tables("usage_log", since=as_of - timedelta(days=days_back))
+    return consumption.window_analytics(usage, as_of, days_back)
 
 
 def blasting_usage_register(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Jobs that raise purchase orders. Those that write append the new orders to ``reorders``."""
 
 import logging
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyard.functions.verdicts import with_constraint
 from tallyard.operators import ordering
 from tallyard.operators.audit_trail import IMAGE_COLUMNS
-from tallyard.rules import DEFAULT_AS_OF
+from tallyard.rules import DEFAULT_AS_OF, LOOKBACK_DAYS
 from tallyard.sources.outputs import Appended, Consumed, Inserted
 from tallyard.sources.scratch import stage
 from tallyard.sources.store import Store
@@ -30,7 +30,8 @@ def reorder_sweep(
     with the number of orders created.
     """
     source = Store(spark, data_dir)
-    tables = source.tables("stock_resources", "suppliers", "reorders", "usage_log")
+    since = as_of - timedelta(days=LOOKBACK_DAYS)
+    tables = source.tables("stock_resources", "suppliers", "reorders", "usage_log", since=since)
     attempts = stage(ordering.sweep(*tables, as_of))
     raised = ordering.raised_orders(attempts)
     written = source.publish(

@@ -1,6 +1,6 @@
 """Usage rates and the figures that follow from them, for every resource at once."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,27 +9,30 @@ from tallyard.rules import DEFAULT_AS_OF, LOOKBACK_DAYS
 from tallyard.sources.store import Store
 
 
-def _stock_and_usage(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return Store(spark, data_dir).tables("stock_resources", "usage_log")
+def _stock_and_usage(
+    spark: SparkSession, data_dir: str, as_of: datetime, days_back: int = LOOKBACK_DAYS
+) -> list[DataFrame]:
+    since = as_of - timedelta(days=days_back)
+    return Store(spark, data_dir).tables("stock_resources", "usage_log", since=since)
 
 
 def usage_rate(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Each resource's mean draw over 30 days, which stock-out estimates and orders rest on."""
-    return metrics.usage_rates(*_stock_and_usage(spark, data_dir), as_of)
+    return metrics.usage_rates(*_stock_and_usage(spark, data_dir, as_of), as_of)
 
 
 def stockout_days(
     spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """How many whole days each resource's stock lasts at its usage rate."""
-    return metrics.stockout_days(*_stock_and_usage(spark, data_dir), as_of)
+    return metrics.stockout_days(*_stock_and_usage(spark, data_dir, as_of), as_of)
 
 
 def reorder_quantity(
     spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """How much of each resource to order so that it lasts a month beyond the lead time."""
-    return metrics.reorder_quantities(*_stock_and_usage(spark, data_dir), as_of)
+    return metrics.reorder_quantities(*_stock_and_usage(spark, data_dir, as_of), as_of)
 
 
 def consumption_trend(
@@ -40,7 +43,8 @@ def consumption_trend(
     days_back: int = LOOKBACK_DAYS,
 ) -> DataFrame:
     """Whether each resource's draws are growing, shrinking or holding steady."""
-    return metrics.consumption_trends(*_stock_and_usage(spark, data_dir), as_of, days_back)
+    tables = _stock_and_usage(spark, data_dir, as_of, days_back)
+    return metrics.consumption_trends(*tables, as_of, days_back)
 
 
 def validate_stock(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +57,7 @@ def register_sql_routines(
     spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF
 ) -> None:
     """Make the stock metrics callable by name from SQL, and the resources a view."""
-    resources, usage = _stock_and_usage(spark, data_dir)
+    resources, usage = _stock_and_usage(spark, data_dir, as_of)
     resources.createOrReplaceTempView("stock_resources")
     sql_routines.register_routines(resources, usage, as_of)
 

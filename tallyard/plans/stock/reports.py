@@ -1,21 +1,21 @@
 """Reports for the people who keep the stores."""
 
 import logging
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.operators import costs, stock_planning, stock_reports
 from tallyard.operators.stock_reports import LOW_STOCK_PERCENT
-from tallyard.rules import DEFAULT_AS_OF
+from tallyard.rules import DEFAULT_AS_OF, LOOKBACK_DAYS
 from tallyard.sources.store import Store
 
 log = logging.getLogger(__name__)
 
 
-def _stock_and_movements(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return Store(spark, data_dir).tables("stock_resources", "usage_log", "reorders")
+def _stock_and_movements(spark: SparkSession, data_dir: str, since: datetime) -> list[DataFrame]:
+    return Store(spark, data_dir).tables("stock_resources", "usage_log", "reorders", since=since)
 
 
 def low_stock_report(
@@ -31,7 +31,9 @@ def low_stock_report(
     Writes ``low_stock_report`` in that order, and ``low_stock_summary`` with the number of items.
     """
     source = Store(spark, data_dir)
-    resources, suppliers, usage = source.tables("stock_resources", "suppliers", "usage_log")
+    resources, suppliers, usage = source.tables(
+        "stock_resources", "suppliers", "usage_log", since=as_of - timedelta(days=LOOKBACK_DAYS)
+    )
     report = stock_reports.low_stock_report(resources, suppliers, usage, as_of, percent)
     low = resources.where(stock_reports.is_below(percent))
     written = source.publish(
@@ -76,25 +78,29 @@ def inventory_kpis(
     spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Per category: what the stock is worth, what is short, what is on order and the turnover."""
-    return costs.inventory_kpis(*_stock_and_movements(spark, data_dir), as_of)
+    tables = _stock_and_movements(spark, data_dir, datetime(as_of.year, 1, 1))
+    return costs.inventory_kpis(*tables, as_of)
 
 
 def daily_stock_history(
     spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF, days: int = 30
 ) -> DataFrame:
     """Each resource's closing stock on recent days, worked back from what it holds now."""
-    return stock_planning.daily_stock_history(*_stock_and_movements(spark, data_dir), as_of, days)
+    tables = _stock_and_movements(spark, data_dir, as_of - timedelta(days=days))
+    return stock_planning.daily_stock_history(*tables, as_of, days)
 
 
 def stockout_before_delivery(
     spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Which resources run dry before their next delivery, and for how many days."""
-    return stock_planning.stockout_before_delivery(*_stock_and_movements(spark, data_dir), as_of)
+    tables = _stock_and_movements(spark, data_dir, as_of - timedelta(days=LOOKBACK_DAYS))
+    return stock_planning.stockout_before_delivery(*tables, as_of)
 
 
 def threshold_review(
     spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF, days: int = 90
 ) -> DataFrame:
     """Whether each threshold covers the demand to be expected during a real lead time."""
-    return stock_planning.threshold_review(*_stock_and_movements(spark, data_dir), as_of, days)
+    tables = _stock_and_movements(spark, data_dir, as_of - timedelta(days=days))
+    return stock_planning.threshold_review(*tables, as_of, days)

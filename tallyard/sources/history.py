@@ -8,13 +8,9 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.dates import moment
 from tallyard.sources.outputs import Partitioned, partition_names
-from tallyard.sources.schemas import id_column
+from tallyard.sources.schemas import DAILY_LOGS, id_column
 from tallyard.sources.store import Store
 
-# Each log's time column, and the column by which a day's rows are kept together so that
-# Parquet statistics can skip the rest.
-DAILY_LOGS = {"usage_log": ("date_used", "res_id"), "audit_log": ("operation_date", "table_name")}
-
 
 def first_day(rows: DataFrame, time_column: Column | str) -> date:
     """The earliest day among the rows; without rows, a day that nothing comes after."""

@@ -158,6 +158,10 @@ FEEDS = {
 
 SCHEMAS = {**STORED_TABLES, **FEEDS}
 
+# The logs that can be stored by day: each one's time column, and the column by which a day's
+# rows are kept together so that Parquet statistics can skip the rest.
+DAILY_LOGS = {"usage_log": ("date_used", "res_id"), "audit_log": ("operation_date", "table_name")}
+
 
 def id_column(table: str) -> str:
     """The column that identifies a row of the table."""

@@ -13,6 +13,7 @@ import json
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import asdict, replace
+from datetime import datetime
 from uuid import uuid4
 
 from pyspark.errors import AnalysisException
@@ -24,7 +25,15 @@ from tallyard.session import prepare, side_by_side
 from tallyard.sources.files import Location
 from tallyard.sources.inserts import new_rows
 from tallyard.sources.outputs import Appended, Inserted, Output, TableFiles, write
-from tallyard.sources.schemas import FEEDS, SCHEMAS, STORED_TABLES, conform, id_column, no_rows
+from tallyard.sources.schemas import (
+    DAILY_LOGS,
+    FEEDS,
+    SCHEMAS,
+    STORED_TABLES,
+    conform,
+    id_column,
+    no_rows,
+)
 from tallyard.sources.scratch import new_folder, stage
 
 MANIFESTS = "_manifests"
@@ -68,9 +77,17 @@ class Store:
             return conform(self.spark.read.parquet(*paths), table)
         return no_rows(self.spark, SCHEMAS[table])
 
-    def tables(self, *names: str) -> list[DataFrame]:
-        """Read several tables."""
-        return side_by_side(self.spark, self.read, names)
+    def tables(self, *names: str, since: datetime = datetime.min) -> list[DataFrame]:
+        """Read several tables for a job that has no use for log rows before ``since``.
+
+        Logs that are stored by day are then opened only from that day on.
+        """
+        first_day = since.date().isoformat()
+
+        def read(table: str) -> DataFrame:
+            return self.read(table, lambda day: table not in DAILY_LOGS or day >= first_day)
+
+        return side_by_side(self.spark, read, names)
 
     def stream(self, feed: str, files_per_batch: int | None = None) -> DataFrame:
         """Follow a feed as a stream. Files that are added to its folder arrive as new rows."""

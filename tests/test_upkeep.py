@@ -5,12 +5,13 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from tallyard.catalog import JOBS, equivalent_sql
 from tallyard.plans.posting.all_feeds import post_all_feeds
 from tallyard.plans.posting.usage import record_usage
 from tallyard.plans.upkeep import checks, merges, storage
 from tallyard.sources import history
 from tallyard.sources.store import Store
-from tests.support import values, write_tables
+from tests.support import assert_same_rows, run_sql, values, write_tables
 
 
 def draw(log_id: int, day: int, res_id: int = 1) -> dict:
@@ -59,6 +60,38 @@ def test_history_is_read_and_replaced_day_by_day(spark, inputs, out_dir, tmp_pat
     assert values(stored, "min_id", "row_count") == [(1, 1), (5, 1), (9, 1)]
 
 
+@pytest.fixture(scope="module")
+def odd_by_day(spark, odd_dir, tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("daily"))
+    storage.write_daily_history(spark, odd_dir, folder)
+    return folder
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "low_stock_report",
+        "consumption_trend",
+        "stockout_before_delivery",
+        "threshold_review",
+        "daily_stock_history",
+        "inventory_kpis",
+        "trailing_month_consumption",
+        "monthly_report",
+        "usage_window_analytics",
+        "reorder_sweep",
+        "audit_by_table",
+    ],
+)
+def test_reports_that_skip_old_days_lose_no_row(spark, odd_dir, odd_by_day, name):
+    expected = run_sql(equivalent_sql(JOBS[name]), odd_dir)
+    assert_same_rows(JOBS[name](spark, odd_by_day).collect(), expected)
+
+
+def test_a_report_does_not_open_the_days_before_its_span(spark, odd_by_day):
+    assert min(days_in(JOBS["usage_rate"](spark, odd_by_day).inputFiles())) == "2025-12-01"
+
+
 def test_corrections_rewrite_only_the_days_that_they_touch(spark, inputs, out_dir, tmp_path):
     change = {"ts": "2026-01-05", "table_name": "USAGE_LOG", "op": "UPDATE", "res_id": 1}
     moved = {"date_used": "2025-06-04", "quantity_used": 7}
