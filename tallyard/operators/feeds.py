@@ -19,10 +19,11 @@ def once(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["seq"])
 
 
-def without_blanks(rows: DataFrame) -> DataFrame:
-    """The rows with null for every empty string."""
+def without_blanks(rows: DataFrame, only_where: Column | bool = True) -> DataFrame:
+    """The rows with null for every empty string, in all of them or in some."""
     texts = [column.name for column in rows.schema if isinstance(column.dataType, StringType)]
-    return rows.withColumns({name: blank_to_null(F.col(name)) for name in texts})
+    blank = F.when(F.lit(only_where), "")
+    return rows.withColumns({name: F.nullif(name, blank) for name in texts})
 
 
 def changes_to(row_changes: DataFrame, *tables: str) -> DataFrame:

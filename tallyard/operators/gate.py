@@ -36,10 +36,13 @@ DENIED_IMAGE_FIELDS = {
 
 def refusal(op: Column | str) -> Refusal:
     """The gate as a reason to turn down a call or a change that has a ``restriction`` column."""
-    restriction, op = F.col("restriction"), F.lit(op)
-    code = choose(restriction, {name: choose(op, codes) for name, codes in DENIAL_CODES.items()})
+    restriction = F.col("restriction")
+    codes = {
+        name: by_op[op] if isinstance(op, str) else choose(op, by_op)
+        for name, by_op in DENIAL_CODES.items()
+    }
     text = message(op, " ", choose(restriction, DENIAL_TEXTS))
-    return Refusal(restriction.isNotNull(), restriction, code, text)
+    return Refusal(restriction.isNotNull(), restriction, choose(restriction, codes), text)
 
 
 def is_denied() -> Column:

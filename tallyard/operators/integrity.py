@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyard import rules
 from tallyard.functions import orders
-from tallyard.functions.text import message
+from tallyard.functions.text import message, record
 from tallyard.primitives.keyed import lookup, union_all
 from tallyard.sources.schemas import id_column
 
@@ -110,11 +110,13 @@ def keeps_all(checked: Sequence[Rule]) -> Column:
 
 def broken_rules(checked: Sequence[Rule]) -> Column:
     """An array with the ``column_name`` and ``rule`` of each rule that the row breaks."""
-    findings = [
-        F.when(broken, F.struct(F.lit(column).alias("column_name"), F.lit(name).alias("rule")))
-        for column, name, broken in checked
-    ]
-    return F.array_compact(F.array(*findings))
+
+    def finding(rule: Rule) -> Column:
+        found = record(column_name=F.lit(rule.column), rule=F.lit(rule.name))
+        return F.when(rule.broken, F.array(found)).otherwise(F.array())
+
+    # Unlike filtering one array, joining several stays within generated code.
+    return F.concat(*map(finding, checked))
 
 
 def is_valid() -> Column:

@@ -1,7 +1,6 @@
 """Screening the four stock tables, parents first, so that only consistent rows are loaded."""
 
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,31 +15,27 @@ from tallyard.sources.scratch import stage
 STOCK_TABLES = ("suppliers", "stock_resources", "usage_log", "reorders")
 
 
-class Screened(NamedTuple):
-    """A table's clean rows, and its other rows as they came, with their ``broken_rules``."""
+def screen(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Add to each table the ``broken_rules`` of its rows. A bad parent makes its children bad.
 
-    loaded: DataFrame
-    quarantined: DataFrame
-
-
-def screen(tables: Mapping[str, DataFrame]) -> dict[str, Screened]:
-    """Split each table. A row whose parent is quarantined is quarantined with it."""
-    suppliers = _split("suppliers", tables["suppliers"], integrity.row_rules("suppliers"))
-    resources = _screen_resources(tables["stock_resources"], suppliers.loaded)
+    Valid rows get null for their empty strings; the others stay as they came.
+    """
+    suppliers = _judged("suppliers", tables["suppliers"], integrity.row_rules("suppliers"))
+    resources = stage(_screen_resources(tables["stock_resources"], suppliers))
     screened = {"suppliers": suppliers, "stock_resources": resources}
     for table in ("usage_log", "reorders"):
-        screened[table] = _split(table, *_with_parent(table, tables[table], resources.loaded))
+        screened[table] = _judged(table, *_with_parent(table, tables[table], resources))
     return screened
 
 
 def _with_parent(table: str, rows: DataFrame, parents: DataFrame) -> tuple[DataFrame, list[Rule]]:
     link = id_column(PARENTS[table])
-    linked = rows.join(parents.select(link, F.lit(True).alias("has_parent")), link, "left")
+    known = parents.where(integrity.is_valid()).select(link, F.lit(True).alias("has_parent"))
     orphan = Rule(link, "NO_PARENT", F.col(link).isNotNull() & F.col("has_parent").isNull())
-    return linked, [*integrity.row_rules(table), orphan]
+    return rows.join(known, link, "left"), [*integrity.row_rules(table), orphan]
 
 
-def _screen_resources(resources: DataFrame, suppliers: DataFrame) -> Screened:
+def _screen_resources(resources: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Of the otherwise valid resources that share a name, the one with the lowest id keeps it."""
     linked, checked = _with_parent("stock_resources", resources, suppliers)
     valid = integrity.keeps_all(checked)
@@ -51,14 +46,9 @@ def _screen_resources(resources: DataFrame, suppliers: DataFrame) -> Screened:
         .where(F.col("namesakes") > 1)
     )
     repeated = Rule("name", "REPEATED", valid & (F.col("res_id") != F.col("name_holder")))
-    judged = stage(lookup(linked, shared_names, ["name"]))
-    return _split("stock_resources", judged, [*checked, repeated])
+    return _judged("stock_resources", lookup(linked, shared_names, ["name"]), [*checked, repeated])
 
 
-def _split(table: str, rows: DataFrame, checked: Sequence[Rule]) -> Screened:
-    columns = STORED_TABLES[table].names
+def _judged(table: str, rows: DataFrame, checked: Sequence[Rule]) -> DataFrame:
     broken = integrity.broken_rules(checked).alias("broken_rules")
-    return Screened(
-        loaded=without_blanks(rows.where(integrity.keeps_all(checked)).select(*columns)),
-        quarantined=rows.where(integrity.breaks_any(checked)).select(*columns, broken),
-    )
+    return without_blanks(rows.select(*STORED_TABLES[table].names, broken), integrity.is_valid())

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.operators import loading
+from tallyard.operators.integrity import is_valid
 from tallyard.operators.loading import STOCK_TABLES
 from tallyard.primitives.keyed import union_all
 from tallyard.sources import history
-from tallyard.sources.schemas import id_column
+from tallyard.sources.outputs import Split
+from tallyard.sources.schemas import DAILY_LOGS, id_column
 from tallyard.sources.store import Store
 
 
@@ -22,9 +24,10 @@ def load_inventory_tables(
     """
     source = Store(spark, data_dir)
     given = dict(zip(STOCK_TABLES, source.tables(*STOCK_TABLES)))
-    outputs = {}
-    for table, (loaded, quarantined) in loading.screen(given).items():
-        outputs.update({table: loaded, f"quarantined_{table}": quarantined})
+    outputs = {
+        table: Split(rows, is_valid(), f"quarantined_{table}")
+        for table, rows in loading.screen(given).items()
+    }
     written = source.publish(out_dir, **outputs)
 
     figures = {
@@ -57,7 +60,7 @@ def write_daily_history(
     source = Store(spark, data_dir)
     outputs = {
         log: history.by_day(log, history.read_days(source, log, first_day, last_day), replacing=())
-        for log in history.DAILY_LOGS
+        for log in DAILY_LOGS
     }
     written = source.output(out_dir).update(outputs, others_from=source)
 
@@ -73,4 +76,4 @@ def write_daily_history(
             )
         )
 
-    return union_all(*map(days, history.DAILY_LOGS))
+    return union_all(*map(days, DAILY_LOGS))

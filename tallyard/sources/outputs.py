@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.session import shuffle_partitions
@@ -44,13 +44,25 @@ class Partitioned:
     replacing: Collection[str] | None = None
 
 
+@dataclass(frozen=True)
+class Split:
+    """Replaces a stored table by the rows that pass, and the table ``rest`` by the others.
+
+    Both are written in one pass. Only ``rest`` keeps the columns beyond the declared ones.
+    """
+
+    rows: DataFrame
+    passes: Column
+    rest: str
+
+
 @dataclass(frozen=True)
 class Consumed:
     """Marks a feed as applied, so that a job that starts from the output finds it empty."""
 
 
 # A plain DataFrame replaces its table.
-Output = DataFrame | Appended | Inserted | Partitioned | Consumed
+Output = DataFrame | Appended | Inserted | Partitioned | Split | Consumed
 
 
 @dataclass(frozen=True)
@@ -72,10 +84,12 @@ class TableFiles:
         return [path for path, partition in self.paths if partition is None or wanted(partition)]
 
 
-def write(table: str, output: Output, before: TableFiles, folder: str) -> TableFiles:
-    """Write an output to a new folder, and say where its table lies afterwards."""
+def write(table: str, output: Output, before: TableFiles, folder: str) -> dict[str, TableFiles]:
+    """Write an output to a new folder, and say where the tables that it changes lie afterwards."""
     if isinstance(output, Consumed):
-        return TableFiles()
+        return {table: TableFiles()}
+    if isinstance(output, Split):
+        return _write_split(table, output, folder)
     rows = output if isinstance(output, DataFrame) else output.rows
     if table in SCHEMAS:
         rows = conform(rows, table)
@@ -89,7 +103,7 @@ def write(table: str, output: Output, before: TableFiles, folder: str) -> TableF
             raise ValueError(f"table {table} is laid out differently and must be replaced whole")
         replaced = {*output.replacing, *(partition for _, partition in written)}
         kept = replace(kept, paths=[entry for entry in before.paths if entry[1] not in replaced])
-    return replace(kept, paths=[*kept.paths, *written], schema=rows.schema.jsonValue())
+    return {table: replace(kept, paths=[*kept.paths, *written], schema=rows.schema.jsonValue())}
 
 
 def partition_names(rows: DataFrame, by: str) -> set[str]:
@@ -97,6 +111,17 @@ def partition_names(rows: DataFrame, by: str) -> set[str]:
     return {row[0] for row in rows.select(F.expr(by).cast("string")).distinct().collect()}
 
 
+def _write_split(table: str, split: Split, folder: str) -> dict[str, TableFiles]:
+    destination = F.when(split.passes, table).otherwise(split.rest)
+    split.rows.withColumn(PARTITION, destination).write.partitionBy(PARTITION).parquet(folder)
+    written = _partitions_in(Location(split.rows.sparkSession, folder))
+    schemas = {table: conform(split.rows, table).schema, split.rest: split.rows.schema}
+    return {
+        name: TableFiles([(path, None) for path, to in written if to == name], schema.jsonValue())
+        for name, schema in schemas.items()
+    }
+
+
 def _write_files(rows: DataFrame, layout: TableFiles, folder: str) -> list[tuple[str, str | None]]:
     if not layout.partitioned_by:
         rows.write.parquet(folder)
@@ -110,5 +135,9 @@ def _write_files(rows: DataFrame, layout: TableFiles, folder: str) -> list[tuple
         .write.partitionBy(PARTITION)
         .parquet(folder)
     )
-    names = Location(spark, folder).names(f"{PARTITION}=*")
-    return [(f"{folder}/{name}", name.removeprefix(f"{PARTITION}=")) for name in names]
+    return _partitions_in(Location(spark, folder))
+
+
+def _partitions_in(folder: Location) -> list[tuple[str, str]]:
+    prefix = f"{PARTITION}="
+    return [(f"{folder.uri}/{it}", it.removeprefix(prefix)) for it in folder.names(f"{prefix}*")]

@@ -161,7 +161,7 @@ class Store:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 
-    def _write(self, table: str, output: Output, folder: str) -> TableFiles:
+    def _write(self, table: str, output: Output, folder: str) -> dict[str, TableFiles]:
         before = self._files(table)
         if isinstance(output, Inserted):
             output = Appended(new_rows(table, output.rows, self.highest_id(table), output.order))
@@ -176,7 +176,7 @@ class Store:
             lambda table: self._write(table, outputs[table], f"{target.uri}/{table}/{attempt}"),
             outputs,
         )
-        return dict(zip(outputs, written))
+        return {table: files for changed in written for table, files in changed.items()}
 
     def _commit(self, tables: Mapping[str, TableFiles], batch_id: int | None) -> Store:
         version = self.version + 1
