@@ -4,12 +4,12 @@ The method is from Kiveris et al., "Connected Components in MapReduce and Beyond
 adds links and shortens a chain by a constant factor in each pass.
 """
 
-from collections.abc import Iterator
-
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.primitives.batches import Batches, map_batches
 from tallyard.primitives.keyed import lookup
 from tallyard.sources.scratch import stage
 
@@ -45,27 +45,29 @@ def _small_star(links: DataFrame) -> DataFrame:
     return hung.select(node.alias("node"), F.col("lowest").alias("lower")).distinct()
 
 
+def stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For links that fit in memory: every node but the smallest of its component, and that one."""
+    nodes, ends = np.unique(np.stack([left, right]), return_inverse=True)
+    ends, lowest = ends.reshape(2, -1), np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(lowest, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(onward := lowest[lowest], lowest):
+            lowest = onward
+        ends = lowest[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    hung = np.flatnonzero(lowest != np.arange(len(nodes)))
+    return nodes[hung], nodes[lowest[hung]]
+
+
 def _collapse_batches(links: DataFrame) -> DataFrame:
     """Collapse what each Arrow batch can see of a component, which saves whole passes."""
 
-    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def root(lower: dict, node: object) -> object:
-            while node in lower:
-                lower[node] = lower.get(lower[node], lower[node])
-                node = lower[node]
-            return node
-
-        # Answer only after reading everything: a worker whose socket is full both ways can stall.
-        for batch in list(batches):
-            lower = {}
-            for ends in zip(*batch.to_pydict().values()):
-                low, high = sorted(root(lower, end) for end in ends)
-                if low != high:
-                    lower[high] = low
-            stars = {"node": list(lower), "lower": [root(lower, node) for node in lower]}
-            yield pa.RecordBatch.from_pydict(stars, batch.schema)
-
-    return links.mapInArrow(collapse, links.schema)
+    def collapse(batches: Batches) -> Batches:
+        for batch in batches:
+            ends = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+            yield pa.record_batch(list(stars(*ends)), schema=batch.schema)
+
+    return map_batches(links, collapse, links.schema)
 
 
 def _is_stars(links: DataFrame) -> bool:

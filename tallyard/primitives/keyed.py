@@ -6,6 +6,22 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_SETTING = "spark.tallyard.maxBroadcastBytes"
+DEFAULT_MAX_BROADCAST_BYTES = 32 << 20
+
+# What a row of a few fixed-width columns takes up in a broadcast hash table.
+_ROW_BYTES = 64
+
+
+def broadcast_if_small(staged: DataFrame, variable_bytes: Column | int = 0) -> DataFrame:
+    """Measure a staged side of a join, and have it broadcast if it fits; else it is shuffled.
+
+    ``variable_bytes`` is what a row's texts and arrays add to its size.
+    """
+    limit = staged.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES))
+    size = staged.agg(F.sum(F.lit(variable_bytes) + _ROW_BYTES)).first()[0] or 0
+    return F.broadcast(staged) if size <= int(limit) else staged
+
 
 def lookup(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows with a possibly hot key to an aggregate that has one row per key.

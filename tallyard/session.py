@@ -1,7 +1,8 @@
 """Spark session settings, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -27,23 +28,39 @@ STARTUP_SETTINGS = {
 
 
 def build_session(
-    app_name: str = "tallyard", settings: Mapping[str, str] | None = None
+    app_name: str = "tallyard", overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session. The master and the cluster's settings come from ``spark-submit``."""
-    chosen = {**STARTUP_SETTINGS, **(settings or {})}
+    chosen = {**STARTUP_SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
 
 
-def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
     """Apply those of the settings that the session's owner has not chosen."""
-    for name, value in settings.items():
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def settings(spark: SparkSession, chosen: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in chosen}
+    for name, value in chosen.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def is_local(spark: SparkSession) -> bool:
-    """Whether the session runs on this machine alone."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether the session runs in this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def prepare(spark: SparkSession) -> None:

@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.primitives.slicing import MIN_SLICE_ROWS_SETTING
-from tallyard.session import build_session
+from tallyard.session import build_session, settings
 from tallyard.sources.schemas import SCHEMAS
 from tests import odd_tables
-from tests.support import arrow_table, settings, write_tables
+from tests.support import arrow_table, write_tables
 
 
 @pytest.fixture(scope="session")

@@ -7,7 +7,8 @@ from random import Random
 import pytest
 
 from tallyard.primitives import components, itemsets
-from tests.support import assert_same_rows, settings, values
+from tallyard.session import settings
+from tests.support import assert_same_rows, values
 
 
 def test_long_chains_and_large_stars_collapse_in_few_passes(spark, monkeypatch):

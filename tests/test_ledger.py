@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyard.primitives import ledger
 from tallyard.primitives.ordered import OrderedGroups
-from tests.support import settings, values
+from tallyard.session import settings
+from tests.support import values
 
 pytestmark = pytest.mark.usefixtures("tiny_slices")
 

@@ -11,10 +11,11 @@ from tallyard.operators.period.timeline import FEED_ORDER
 from tallyard.plans.posting.all_feeds import post_all_feeds
 from tallyard.primitives.slicing import MIN_SLICE_ROWS_SETTING
 from tallyard.rules import ACTIVE_STATUSES, CLOSED_STATUSES, ORDER_STATUSES, ROW_OPERATIONS
+from tallyard.session import settings
 from tallyard.sources.schemas import STORED_TABLES, id_column
 from tallyard.sources.store import Store
 from tests import odd_tables
-from tests.support import assert_same_rows, read_rows, settings, values, write_tables
+from tests.support import assert_same_rows, read_rows, values, write_tables
 
 EDITED_TABLES = {"RESOURCES": "stock_resources", "USAGE_LOG": "usage_log", "REORDERS": "reorders"}
 

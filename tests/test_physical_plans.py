@@ -10,9 +10,8 @@ from tallyard.catalog import JOBS
 from tallyard.operators.usage_posting import post_requests
 from tallyard.primitives.keyed import lookup
 from tallyard.primitives.slicing import MIN_SLICE_ROWS_SETTING
-from tallyard.session import SKEW_SETTINGS
+from tallyard.session import SKEW_SETTINGS, settings
 from tallyard.sources.store import Store
-from tests.support import settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
