@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tallyard.llm.corpus import batch_function, prepare_for_text, text_of
+from tallyard.llm.expressions import hex_digits, total
 from tallyard.llm.words import as_bytes, scramble
 
 # Shifting a 16-bit hash by one bit per byte makes it forget everything but the last 16 bytes.
@@ -65,7 +66,7 @@ def containment(part: Column | str, whole: Column | str) -> Column:
     """
 
     def weight(chunks: Column | str) -> Column:
-        return F.aggregate(chunks, F.lit(0.0), lambda total, it: total + it.bitwiseAND(_LENGTH_MASK))
+        return total(chunks, lambda it: it.bitwiseAND(_LENGTH_MASK))
 
     share = F.try_divide(weight(F.array_intersect(part, whole)), weight(part))
     return F.coalesce(share, (F.size(whole) == 0).cast("double"))
@@ -73,7 +74,7 @@ def containment(part: Column | str, whole: Column | str) -> Column:
 
 def as_hex(fingerprint: Column | str) -> Column:
     """A fingerprint as text, with 16 hex digits per chunk."""
-    return F.lower(F.array_join(F.transform(fingerprint, lambda it: F.lpad(F.hex(it), 16, "0")), ""))
+    return F.array_join(F.transform(fingerprint, hex_digits), "")
 
 
 def chunk_ends(data: bytes, sizes: ChunkSizes) -> Iterator[int]:

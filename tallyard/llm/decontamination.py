@@ -17,15 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.llm.corpus import Corpus, stage_and_release, text_of
-from tallyard.llm.spans import let
+from tallyard.llm.expressions import let, total
 from tallyard.llm.words import Words, window_hashes
 from tallyard.primitives.batches import Batches, map_batches
 from tallyard.primitives.keyed import broadcast_if_small
 
-# The filter takes 1,024 bits per seed and at most 16 MiB. A fuller one only lets more seeds
-# through to the join.
-FILTER_BITS_PER_SEED = 10
-MAX_FILTER_BITS = 27
+# The filter stops growing at 16 MiB. A fuller one only lets more seeds through to the join.
+FILTER_BITS_PER_SEED = 1 << 10
+MAX_FILTER_BITS = 1 << 27
 
 _SEEDS_AT_A_TIME = 1 << 16
 
@@ -93,11 +92,12 @@ def flag_contaminated(
     corpus = Corpus.of(docs, id_col)
     listed = F.sort_array(F.collect_list(F.struct("item_id", "start", "end"))).alias("overlaps")
     found = _overlaps(corpus, text_col, benchmark, seeds).groupBy("key").agg(listed)
-    return corpus.annotated(
-        stage_and_release(found),
-        lambda it: {"contaminated": it.isNotNull(), "overlaps": F.coalesce(it["overlaps"], F.array())},
-        F.size("overlaps") * 48,
-    )
+
+    def flags(result: Column) -> dict[str, Column]:
+        overlaps = F.coalesce(result["overlaps"], F.array())
+        return {"contaminated": result.isNotNull(), "overlaps": overlaps}
+
+    return corpus.annotated(stage_and_release(found), flags, F.size("overlaps") * 48)
 
 
 def drop_contaminated(
@@ -131,10 +131,15 @@ def _overlaps(corpus: Corpus, text_col: str, benchmark: DataFrame, seeds: Spaced
     hits = probes.join(broadcast_if_small(passages, F.size("item_context") * 8), "seed")
     shift = F.explode(_matching_shifts(seeds)).alias("shift")
     start = F.col("position") - seeds.lead + F.col("shift")
-    verified = hits.select("key", "passage", "position", "length", shift).groupBy("key", "passage")
-    verified = verified.agg(F.min(start).alias("start"), F.max(start + F.col("length")).alias("end"))
+    extent = F.min("start").alias("start"), F.max("end").alias("end")
+    verified = (
+        hits.select("key", "passage", "position", "length", shift)
+        .withColumns({"start": start, "end": start + F.col("length")})
+        .groupBy("key", "passage")
+        .agg(*extent)
+    )
     traced = verified.join(broadcast_if_small(planted.select("passage", "item_id")), "passage")
-    return traced.groupBy("key", "item_id").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    return traced.groupBy("key", "item_id").agg(*extent)
 
 
 def _matching_shifts(seeds: SpacedSeeds) -> Column:
@@ -143,7 +148,7 @@ def _matching_shifts(seeds: SpacedSeeds) -> Column:
 
     def shifts(differs: Column) -> Column:
         def changed(shift: Column) -> Column:
-            return F.aggregate(F.slice(differs, shift + 1, "length"), F.lit(0), lambda a, b: a + b)
+            return total(F.slice(differs, shift + 1, "length"))
 
         return F.filter(F.lit(list(range(seeds.lead + 1))), lambda shift: changed(shift) <= allowed)
 
@@ -176,7 +181,8 @@ def _seeds(texts: DataFrame, seeds: SpacedSeeds, wanted: Broadcast | None = None
             words = Words.of(batch["text"], _normalised)
             hashes = words.hashes()
             for number, (mask, picked) in enumerate(zip(seeds.masks, seeds.picks)):
-                values, starts = window_hashes(hashes, picked, number), words.window_starts(len(mask))
+                values = window_hashes(hashes, picked, seed=number)
+                starts = words.window_starts(len(mask))
                 if wanted:
                     starts = starts[_passes(wanted.value, values[starts])]
                 for first in range(0, len(starts), _SEEDS_AT_A_TIME):
@@ -191,11 +197,12 @@ def _seeds(texts: DataFrame, seeds: SpacedSeeds, wanted: Broadcast | None = None
 
 def _seed_filter(passages: DataFrame) -> Broadcast:
     """A bit set, of bounded size, that has the leading bits of each seed."""
-    bits = min(passages.count().bit_length() + FILTER_BITS_PER_SEED, MAX_FILTER_BITS)
+    size = min(FILTER_BITS_PER_SEED << passages.count().bit_length(), MAX_FILTER_BITS)
+    bits = (size - 1).bit_length()
     cells = passages.select(F.shiftrightunsigned("seed", 64 - bits).alias("cell"))
     merged = cells.groupBy(F.shiftright("cell", 6).alias("word"))
     merged = merged.agg(F.expr("bit_or(shiftleft(1L, int(cell % 64)))").alias("bits")).toArrow()
-    words = np.zeros(1 << (bits - 6), np.int64)
+    words = np.zeros(size // 64, np.int64)
     words[merged["word"].to_numpy()] = merged["bits"].to_numpy()
     return passages.sparkSession.sparkContext.broadcast(words.view(np.uint64))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import islice, pairwise
 from pathlib import Path
 
@@ -20,7 +20,7 @@ TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 1000
 
-_PROBE = " It's  twice\ttwice,\n\n42 times:\x0b\x0cÉtÉ ́e ΟΔΟΣ ?!\r\n"
+_PROBE = " It's  twice\ttwice,\n\n42 times:\x0b\x0cÉtÉ \u0301e ΟΔΟΣ ?!\r\n"
 
 
 @dataclass(frozen=True)
@@ -64,8 +64,8 @@ class _Loaded:
 
     def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Tokenize each text."""
-        encodings = (self._tokenizer.encode(it, add_special_tokens=False) for it in texts.to_pylist())
-        ids = [np.array(encoding.ids, np.uint32) for encoding in encodings]
+        encode = partial(self._tokenizer.encode, add_special_tokens=False)
+        ids = [np.array(encode(text).ids, np.uint32) for text in texts.to_pylist()]
         return np.concatenate(ids), np.cumsum([len(it) for it in ids])
 
     def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -76,7 +76,9 @@ def _split(keys: np.ndarray, head_bits: int, tail: np.dtype) -> tuple[np.ndarray
     return heads, ((keys << head_bits) >> (64 - 8 * tail.itemsize)).astype(tail)
 
 
-def _find(directory: np.ndarray, stored: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _find(
+    directory: np.ndarray, stored: np.ndarray, keys: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """A binary search for all keys in step: which are present, and where each one would be."""
     heads, tails = _split(keys, (len(directory) - 2).bit_length(), stored.dtype)
     entries = directory[heads].astype(np.int64)

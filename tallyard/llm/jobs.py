@@ -1,4 +1,4 @@
-"""The operators applied to the ``documents`` table of a folder, each giving a per-document report."""
+"""The operators applied to a folder's ``documents`` table, each giving one row per document."""
 
 import zlib
 from itertools import pairwise
@@ -11,6 +11,7 @@ from tallyard.llm.array_files import output_folder
 from tallyard.llm.corpus import stage_and_release
 from tallyard.llm.decontamination import flag_contaminated
 from tallyard.llm.encoding import Encoder
+from tallyard.llm.expressions import hex_digits, total
 from tallyard.llm.kneser_ney import score_texts, train_ngram_model
 from tallyard.llm.language_id import identify_languages, train_language_model
 from tallyard.llm.mixing import plan_mix
@@ -38,22 +39,22 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each document's language, holding a quarter out of training to measure accuracy."""
     docs = read_table(spark, data_dir).withColumn("held_out", _held_out(folds=4))
     model = train_language_model(docs.where(~F.col("held_out")))
-    return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score", "languages")
+    identified = identify_languages(docs, model)
+    return identified.select("doc_id", "held_out", "lang_pred", "score", "languages")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose 3-word SimHash fingerprints are within 3 bits."""
     groups = near_duplicate_groups(read_table(spark, data_dir))
-    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
-    return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
+    return groups.select("doc_id", hex_digits("fingerprint").alias("fingerprint"), "component_id")
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's personal data, and list it along with the terms that reveal it."""
 
     def listed(spans: Column | str) -> Column:
-        described = F.transform(spans, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"]))
-        return F.array_join(described, ",")
+        each = F.transform(spans, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"]))
+        return F.array_join(each, ",")
 
     def counted(kind: str) -> Column:
         return F.size(F.filter("spans", lambda it: it["kind"] == kind)).cast("long")
@@ -70,7 +71,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_assignments(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, shards: int = 8
 ) -> DataFrame:
-    """Give each document a shard, evening out their bytes, and its ``slot``: its place in the shard.
+    """Put the documents into shards of even bytes. ``slot`` is a document's place in its shard.
 
     The first slot map and the rebalanced one are stored in ``out_dir``.
     """
@@ -98,18 +99,20 @@ def shard_assignments(
 
 
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the documents that share 13 words, two of them possibly changed, with a benchmark item."""
+    """Flag the documents that share 13 words with a benchmark item, up to two of them changed."""
     docs, benchmark = read_table(spark, data_dir), read_table(spark, data_dir, "benchmark")
-    words = F.aggregate("overlaps", F.lit(0), lambda total, it: total + it["end"] - it["start"])
+    words = total("overlaps", lambda it: it["end"] - it["start"])
     return flag_contaminated(docs, benchmark).select(
         "doc_id",
         "contaminated",
         F.size("overlaps").cast("long").alias("n_items"),
-        words.cast("long").alias("overlap_words"),
+        words.alias("overlap_words"),
     )
 
 
-def language_model_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def language_model_scores(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Score each document with a trigram model, which is stored in ``out_dir``.
 
     A seventh of the documents are held out of training.
@@ -124,8 +127,9 @@ def language_model_scores(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words that repeat 20 or more earlier ones, and digest what is left of each text."""
+    cleaned = remove_repeats(read_table(spark, data_dir))
     kept = F.sha2("kept_text", 256).alias("kept_sha256")
-    return remove_repeats(read_table(spark, data_dir)).select("doc_id", "n_words", "n_removed", kept)
+    return cleaned.select("doc_id", "n_words", "n_removed", kept)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,8 +99,10 @@ class _Scorer:
 
     def __init__(self, spark: SparkSession, model: NgramModel) -> None:
         self._model = model
-        stored = [model.words, *model.grams]
-        self._folders = [(mount(spark, f"{model.folder}/{it.subfolder}"), it.files) for it in stored]
+        self._folders = [
+            (mount(spark, f"{model.folder}/{table.subfolder}"), table.files)
+            for table in (model.words, *model.grams)
+        ]
 
     @cached_property
     def _tables(self) -> list[MappedCounts]:

@@ -84,7 +84,9 @@ def train_language_model(
     return LanguageModel(languages, log_priors, _log_likelihoods(counts[learned]))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, *, text_col: str = "text") -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, *, text_col: str = "text"
+) -> DataFrame:
     """Add ``languages`` with their shares, largest first, ``lang_pred`` and its ``score``.
 
     The score is the main language's share of the words, times the posterior probability that the
@@ -162,7 +164,7 @@ def _identify(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
     ranked = np.argsort(-shares, axis=1, kind="stable")
     shares = np.take_along_axis(shares, ranked, axis=1)
     used = shares > 0
-    entries = pa.StructArray.from_arrays([names.take(ranked[used]), shares[used]], ["lang", "share"])
+    entries = pc.make_struct(names.take(ranked[used]), shares[used], field_names=["lang", "share"])
     return pa.StructArray.from_arrays(
         [
             names.take(np.where(used[:, 0], ranked[:, 0], len(names) - 1)),

@@ -35,7 +35,7 @@ def plan_mix(
     text_col: str = "text",
     source_col: str = "source",
 ) -> DataFrame:
-    """Add each document's ``size`` in words, ``source_size``, its source's ``target`` and ``copies``.
+    """Add each document's ``size`` in words, its source's size and ``target``, and its ``copies``.
 
     ``weights`` has a ``weight`` per ``source``, null being a source like any other. The sources
     divide ``share`` times all words by weight. A target stops at ``max_copies`` times its source's
@@ -116,8 +116,8 @@ def _plan(
 ) -> DataFrame:
     size = F.regexp_count(text_of(text_col), F.lit(WORD_PATTERN)).cast("long")
     sized = stage_and_release(corpus.select(source=_source(F.col(source_col)), size=size))
-    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("peers"))
-    sources = stage_and_release(_with_weights(sources, weights))
+    totals = F.sum("size").alias("source_size"), F.count("*").alias("peers")
+    sources = stage_and_release(_with_weights(sized.groupBy("source").agg(*totals), weights))
     most = sources.agg(F.max("peers")).first()[0] or 0
     targets = source_targets(sources, share, max_copies)
     rated = sized.join(broadcast_if_small(targets, F.octet_length("source")), "source")
@@ -137,11 +137,12 @@ def _source(name: Column) -> Column:
 
 def _with_weights(sources: DataFrame, weights: DataFrame | Mapping[str | None, float]) -> DataFrame:
     if isinstance(weights, Mapping):
-        pairs = F.arrays_zip(F.lit(list(weights)).alias("source"), F.lit([float(it) for it in weights.values()]).alias("weight"))
-        weights = sources.sparkSession.range(1).select(F.inline(pairs))
+        pairs = F.arrays_zip(F.lit(list(weights)), F.lit([float(it) for it in weights.values()]))
+        weights = sources.sparkSession.range(1).select(F.inline(pairs).alias("source", "weight"))
     summed = weights.groupBy(_source(F.col("source")).alias("source"))
     summed = summed.agg(F.sum(F.col("weight").cast("double")).alias("weight"))
-    return sources.join(summed, "source", "left").withColumn("weight", F.greatest("weight", F.lit(0.0)))
+    weighted = sources.join(summed, "source", "left")
+    return weighted.withColumn("weight", F.greatest("weight", F.lit(0.0)))
 
 
 def _duels(entries: Column) -> Column:
@@ -150,7 +151,7 @@ def _duels(entries: Column) -> Column:
     def duel(state: Column, rival: Column) -> Column:
         holder = state["open"]
         mass = holder["fraction"] * holder["size"] + rival["fraction"] * rival["size"]
-        # The holder ends with as much or as little of the mass as it can, at odds that keep its mean.
+        # The holder takes as much or as little of the mass as it can, at odds that keep its mean.
         least, most = F.greatest(mass - rival["size"], F.lit(0.0)), F.least(mass, holder["size"])
         chance = F.shiftrightunsigned(F.xxhash64(holder["turn"], rival["turn"]), 11) / 2.0**53
         holder_gains = least + chance * (most - least) < holder["fraction"] * holder["size"]

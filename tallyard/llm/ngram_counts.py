@@ -90,7 +90,8 @@ def count_words(texts: DataFrame, home: str) -> Counted:
 
     def store(bucket: int, columns: Columns) -> Batches:
         hashes, _, sums = _merged(columns[0].astype(np.uint64), [], columns[1:])
-        yield _file_row(bucket, write_bucket(f"{home}/{subfolder}", hashes, sums, np.uint64), sums[0])
+        name = write_bucket(f"{home}/{subfolder}", hashes, sums, np.uint64)
+        yield _file_row(bucket, name, sums[0])
 
     answers = buckets.receive(map_batches(texts, send, BLOCK_SCHEMA), store, _ANSWER)
     return _summary(stage_and_release(answers), subfolder, buckets)
@@ -172,10 +173,9 @@ def _merged(keys: np.ndarray, ids: Columns, counts: Columns) -> tuple[np.ndarray
 
 
 def _file_row(bucket: int, name: str, counts: np.ndarray) -> pa.RecordBatch:
-    figures = [len(counts), int(counts.sum()), *(np.count_nonzero(counts == it) for it in range(1, 5))]
-    return pa.record_batch(
-        {"bucket": [bucket], "block": pa.nulls(1, pa.binary()), "file": [name], "figures": [figures]}
-    )
+    spectrum = (np.count_nonzero(counts == count) for count in range(1, 5))
+    row = {"bucket": [bucket], "block": pa.nulls(1, pa.binary()), "file": [name]}
+    return pa.record_batch(row | {"figures": [[len(counts), int(counts.sum()), *spectrum]]})
 
 
 def _summary(answers: DataFrame, subfolder: str, buckets: Buckets) -> Counted:

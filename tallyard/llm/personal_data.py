@@ -6,7 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyard.llm.spans import let, matches
+from tallyard.llm.expressions import let, total
+from tallyard.llm.spans import matches
 
 
 class Detector(NamedTuple):
@@ -38,8 +39,7 @@ def _is_card(value: Column) -> Column:
         return F.when(weighted > 9, weighted - 9).otherwise(weighted)
 
     def passes(digits: Column) -> Column:
-        total = F.aggregate(F.transform(digits, worth), F.lit(0), lambda a, b: a + b)
-        return F.size(digits).between(14, 19) & (total % 10 == 0)
+        return F.size(digits).between(14, 19) & (total(F.transform(digits, worth)) % 10 == 0)
 
     return let(F.split(F.reverse(_digits(value)), ""), passes)
 
@@ -71,14 +71,14 @@ DETECTORS = (
 def mentions(text: Column, detectors: Sequence[Detector] = DETECTORS) -> Column:
     """The entities in a text, by ``start`` and then in the order of the detectors.
 
-    Each has its ``start``, its detector's ``rank``, its ``end``, ``kind`` and ``value``. Mentions of
-    different kinds may overlap.
+    Each has its ``start``, its detector's ``rank``, its ``end``, ``kind`` and ``value``. Mentions
+    of different kinds may overlap.
     """
 
     def of_kind(rank: int, detector: Detector) -> Column:
         valid = F.filter(matches(text, detector.pattern), lambda it: detector.is_valid(it["value"]))
-        labelled = F.transform(valid, lambda it: labelled_span(it, rank, detector.kind, it["value"]))
-        return F.when(detector.may_occur(text), labelled).otherwise(F.array())
+        spans = F.transform(valid, lambda it: labelled_span(it, rank, detector.kind, it["value"]))
+        return F.when(detector.may_occur(text), spans).otherwise(F.array())
 
     return F.sort_array(F.concat(*(of_kind(*it) for it in enumerate(detectors))))
 

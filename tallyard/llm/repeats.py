@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyard.llm.blocks import BLOCK_SCHEMA, Buckets, Columns
 from tallyard.llm.corpus import WORD_PATTERN, Corpus, stage_and_release, text_of, with_derived
+from tallyard.llm.expressions import total
 from tallyard.llm.words import Words, ranges, run_starts, scramble, window_hashes
 from tallyard.primitives.batches import Batches, map_batches
 from tallyard.primitives.keyed import broadcast_if_small
@@ -66,12 +67,11 @@ def remove_repeats(
     def outcome(words: Column) -> dict[str, Column]:
         starts, ends = F.col("repeats")["start"], F.col("repeats")["end"]
         gaps = F.concat(F.array(F.lit(0)), ends), F.concat(starts, F.array(F.size(words)))
-        kept = F.flatten(F.zip_with(*gaps, lambda start, end: F.slice(words, start + 1, end - start)))
-        removed = F.aggregate("repeats", F.lit(0), lambda total, it: total + it["end"] - it["start"])
+        kept = F.zip_with(*gaps, lambda start, end: F.slice(words, start + 1, end - start))
         return {
             "n_words": F.size(words).cast("long"),
-            "n_removed": removed.cast("long"),
-            "kept_text": F.array_join(kept, " "),
+            "n_removed": total("repeats", lambda it: it["end"] - it["start"]),
+            "kept_text": F.array_join(F.flatten(kept), " "),
         }
 
     return with_derived(marked, F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0), outcome)
@@ -86,7 +86,8 @@ def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     def anchors(batch: pa.RecordBatch) -> _Occurrences:
         words = Words.of(batch["text"])
         found = _runs(batch, words, words.window_starts(block), block)
-        return found._replace(role=np.where(found.position % block, _PROBE, _BLOCK).astype(np.uint8))
+        found.role[found.position % block == 0] = _BLOCK
+        return found
 
     def extensions(batch: pa.RecordBatch) -> _Occurrences:
         words, spans = Words.of(batch["text"]), batch["spans"].flatten()
@@ -123,9 +124,10 @@ def _anchor_hits(found: _Occurrences, in_one_batch: bool) -> tuple[_Occurrences,
     order = np.argsort(found.digest)
     starts = run_starts(found.digest[order])
     sizes = np.diff(starts, append=len(order))
-    roles = np.sign(np.diff(np.cumsum(found.role[order], dtype=np.int64)[starts + sizes - 1], prepend=0))
-    hit = np.flatnonzero((sizes > 1) & ((roles == _BLOCK) | in_one_batch))
-    stand_ins = found.take(order[starts])._replace(role=roles.astype(np.uint8))
+    blocks = np.diff(np.cumsum(found.role[order] == _BLOCK)[starts + sizes - 1], prepend=0)
+    hit = np.flatnonzero((sizes > 1) & ((blocks > 0) | in_one_batch))
+    stand_ins = found.take(order[starts])
+    stand_ins.role[blocks > 0] = _BLOCK
     return found.take(order[ranges(starts[hit], sizes[hit])]), stand_ins
 
 
@@ -172,7 +174,8 @@ def _spans(matched: DataFrame, buckets: Buckets, before: int, after: int) -> Dat
         keys, positions = columns[0][order].astype(np.int64), columns[1][order].astype(np.int32)
         apart = np.r_[True, (keys[1:] != keys[:-1]) | (np.diff(positions) > before + after)]
         bounds = [positions[apart] - before, positions[np.roll(apart, -1)] + after]
-        spans, firsts = pa.StructArray.from_arrays(bounds, ["start", "end"]), run_starts(keys[apart])
+        spans = pa.StructArray.from_arrays(bounds, ["start", "end"])
+        firsts = run_starts(keys[apart])
         listed = pa.ListArray.from_arrays(np.append(firsts, len(spans)), spans)
         yield pa.record_batch({"key": keys[apart][firsts], "spans": listed})
 

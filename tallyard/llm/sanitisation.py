@@ -14,9 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.functions.text import record
 from tallyard.llm.corpus import Corpus, prepare_for_text, stage_and_release, text_of
+from tallyard.llm.expressions import let
 from tallyard.llm.personal_data import DETECTORS, Detector, labelled_span, mentions
-from tallyard.llm.spans import covered_before, excerpt, let, matches, pages, replaced
+from tallyard.llm.spans import covered_before, excerpt, matches, pages, replaced
 from tallyard.primitives.keyed import broadcast_if_small, lookup
 
 TERM_KIND = "term"
@@ -69,7 +71,9 @@ def sanitise(
     return marked.withColumn("sanitised_text", masked)
 
 
-def revealing_terms(docs: DataFrame, policy: Policy = Policy(), *, text_col: str = "text") -> DataFrame:
+def revealing_terms(
+    docs: DataFrame, policy: Policy = Policy(), *, text_col: str = "text"
+) -> DataFrame:
     """Each lower-case ``term`` that reveals too much, its worst ``disclosure`` and its ``mask``."""
     prepare_for_text(docs.sparkSession)
     texts = docs.select(text_of(text_col).alias("text"))
@@ -110,17 +114,18 @@ def _co_occurrences(texts: DataFrame, policy: Policy) -> DataFrame:
 
     def surroundings(paged: Column, mention: Column) -> Column:
         # One character more is read on each side, so that a term that it cuts can be left out.
-        first = mention["start"] - policy.reach - 1
-        before = excerpt(paged, F.greatest(first, F.lit(0)), mention["start"])
-        after = excerpt(paged, mention["end"], mention["end"] + policy.reach + 1)
-        around = F.concat_ws(" ", F.lpad(before, policy.reach + 1, " "), F.rpad(after, policy.reach + 1, " "))
+        start, end, width = mention["start"], mention["end"], policy.reach + 1
+        before = F.lpad(excerpt(paged, F.greatest(start - width, F.lit(0)), start), width, " ")
+        around = F.concat_ws(" ", before, F.rpad(excerpt(paged, end, end + width), width, " "))
         whole_terms = F.regexp_replace(around, rf"\A{_TERM}|{_TERM}\z", "")
         entity = F.xxhash64(mention["kind"], F.lower(mention["value"]))
         return F.struct(entity.alias("entity"), _distinct_terms(whole_terms).alias("terms"))
 
     def described(found: Column) -> Column:
-        each = let(pages(text), lambda paged: F.transform(found, lambda it: surroundings(paged, it)))
-        return F.when(F.size(found) > 0, each)
+        def each(paged: Column) -> Column:
+            return F.transform(found, lambda it: surroundings(paged, it))
+
+        return F.when(F.size(found) > 0, let(pages(text), each))
 
     text = F.col("text")
     seen = texts.select(
@@ -145,17 +150,15 @@ def _spans(text: Column, masks: Column, policy: Policy) -> Column:
         return labelled_span(term, len(policy.detectors), TERM_KIND, mask)
 
     def uncovered(spans: Column) -> Column:
-        return let(
-            covered_before(spans),
-            lambda reach: F.filter(
-                spans, lambda it, index: (it["kind"] != TERM_KIND) | (it["end"] > F.get(reach, index))
-            ),
-        )
+        def counts(span: Column, reach: Column) -> Column:
+            return F.when((span["kind"] != TERM_KIND) | (span["end"] > reach), span)
+
+        return F.array_compact(F.zip_with(spans, covered_before(spans), counts))
 
     def final(span: Column) -> Column:
         by_kind = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
         mask = F.when(span["kind"] == TERM_KIND, span["value"]).otherwise(by_kind)
-        return F.struct(*(span[it].alias(it) for it in ("kind", "start", "end")), mask.alias("mask"))
+        return record(kind=span["kind"], start=span["start"], end=span["end"], mask=mask)
 
     terms = F.filter(F.transform(matches(text, _TERM), as_span), lambda it: it["value"].isNotNull())
     terms = F.when(masks.isNotNull(), terms).otherwise(F.array())

@@ -14,7 +14,6 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.llm.corpus import spare_name
 from tallyard.sources.files import Location
 
 DEFAULT_SLOTS = 4096
@@ -74,7 +73,12 @@ def record_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
 
 
 def rebalance(
-    slot_map: SlotMap, records: DataFrame, record: Column, *, shards: int | None = None, tolerance: float = 0.002
+    slot_map: SlotMap,
+    records: DataFrame,
+    record: Column,
+    *,
+    shards: int | None = None,
+    tolerance: float = 0.002,
 ) -> SlotMap:
     """The next version of the map, edited so that the records' bytes are even over the shards.
 
@@ -132,18 +136,24 @@ def _check_shards(shards: int, slots: int) -> None:
 
 
 def _bytes_per_slot(slot_map: SlotMap, records: DataFrame, record: Column) -> list[int]:
-    sums = records.groupBy(slot_map.slot_of(record).alias(spare_name())).agg(F.sum(record["size"]))
+    sums = records.groupBy(slot_map.slot_of(record)).agg(F.sum(record["size"]))
     found = dict(sums.collect())
     return [found.get(slot, 0) for slot in range(len(slot_map.owners))]
 
 
-def _even_out(owners: Sequence[int], sizes: Sequence[int], shards: int, slack: float) -> tuple[int, ...]:
-    """Move slots to the lightest shard. Every move lowers the sum of the squared loads."""
-    owners = [owner % shards for owner in owners]
-    loads, held = [0] * shards, [set() for _ in range(shards)]
-    for slot, owner in enumerate(owners):
-        loads[owner] += sizes[slot]
-        held[owner].add(slot)
+def _even_out(
+    owners: Sequence[int], sizes: Sequence[int], shards: int, slack: float
+) -> tuple[int, ...]:
+    """Move slots to the lightest shard: first those of removed shards, then any that help.
+
+    Each such move lowers the sum of the squared loads, so the search ends.
+    """
+    owners, loads, held = list(owners), [0] * shards, [set() for _ in range(shards)]
+    for slot in sorted(range(len(owners)), key=lambda it: (owners[it] >= shards, -sizes[it])):
+        if owners[slot] >= shards:
+            owners[slot] = loads.index(min(loads)) if sizes[slot] else slot % shards
+        loads[owners[slot]] += sizes[slot]
+        held[owners[slot]].add(slot)
 
     def next_move() -> tuple[int, int] | None:
         lightest = loads.index(min(loads))

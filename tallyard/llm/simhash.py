@@ -79,7 +79,9 @@ def simhash(text: Column, shingle_words: int = 3) -> Column:
     return batch_function(compute, "long")(text)
 
 
-def hamming_links(fingerprints: DataFrame, max_distance: int, tile_size: int = TILE_SIZE) -> DataFrame:
+def hamming_links(
+    fingerprints: DataFrame, max_distance: int, tile_size: int = TILE_SIZE
+) -> DataFrame:
     """Links that connect the distinct values of ``fingerprint`` just as all close pairs would."""
     cuts = [int(cut) for cut in np.linspace(0, BITS, max_distance // 2 + 2)]
     tiles = stage_and_release(_tiles(fingerprints, cuts, tile_size))
@@ -139,7 +141,8 @@ def _tiles(fingerprints: DataFrame, cuts: list[int], tile_size: int) -> DataFram
         F.shiftrightunsigned(F.shiftleft("fingerprint", BITS - end), BITS - end + start)
         for start, end in pairwise(cuts)
     )
-    cut = fingerprints.select("fingerprint", F.posexplode(F.array(*values)).alias("segment", "value"))
+    segments = F.posexplode(F.array(*values)).alias("segment", "value")
+    cut = fingerprints.select("fingerprint", segments)
     common = cut.groupBy("segment", "value").count().where(F.col("count") > tile_size)
     tile = F.pmod(F.xxhash64("fingerprint"), F.ceil(F.col("count") / tile_size))
     return (

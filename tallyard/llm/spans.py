@@ -5,33 +5,14 @@ its start and its array functions copy, so the obvious expressions take quadrati
 text with many spans. These take n log n.
 """
 
-from collections.abc import Callable
 from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PAGE = 1024
-
-
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate a value once per row, however often ``use`` refers to it inside lambdas."""
-    return F.get(F.transform(F.array(value), lambda it: use(it)), 0)
-
-
-def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """The running sum or maximum of an array of non-negative integers, by repeated doubling."""
-
-    def widen(partial: Column, step: Column) -> Column:
-        reach = F.pow(2, step).cast("int")
-        return F.transform(
-            partial, lambda it, index: combine(it, F.coalesce(F.get(partial, index - reach), F.lit(0)))
-        )
-
-    def scan(items: Column) -> Column:
-        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(items) + 1).cast("int")), items, widen)
+from tallyard.llm.expressions import let, running
 
-    return let(values, scan)
+_PAGE = 1024
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -72,12 +53,13 @@ def replaced(text: Column, spans: Column) -> Column:
     """The text with each of the sorted, possibly overlapping spans swapped for its ``mask``."""
 
     def rebuilt(paged: Column, reach: Column) -> Column:
-        parts = F.transform(
-            spans,
-            lambda it, index: F.concat(excerpt(paged, F.get(reach, index), it["start"]), it["mask"]),
-        )
+        def up_to(span: Column, index: Column) -> Column:
+            return F.concat(excerpt(paged, F.get(reach, index), span["start"]), span["mask"])
+
         rest = excerpt(paged, F.element_at(reach, -1), F.length(text))
-        return F.concat(F.array_join(parts, ""), rest)
+        return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
+
+    def edited(paged: Column) -> Column:
+        return let(covered_before(spans), lambda reach: rebuilt(paged, reach))
 
-    edited = let(pages(text), lambda paged: let(covered_before(spans), lambda it: rebuilt(paged, it)))
-    return F.when(F.size(spans) > 0, edited).otherwise(text)
+    return F.when(F.size(spans) > 0, let(pages(text), edited)).otherwise(text)

@@ -32,6 +32,7 @@ from tallyard.sources.files import Location
 DEFAULT_SHARD_TOKENS = 1 << 22
 
 _MANIFEST = "manifest"
+_WRITTEN = "task long, nth long, file string, n_docs long, n_tokens long"
 
 
 class Shard(NamedTuple):
@@ -50,7 +51,7 @@ class Shard(NamedTuple):
 
 @dataclass(frozen=True)
 class TokenShards:
-    """A stored corpus. The manifest has each shard's ``file``, ``start``, ``n_tokens``, ``n_docs``."""
+    """A stored corpus. Its manifest has each ``file``, ``start``, ``n_tokens`` and ``n_docs``."""
 
     folder: str
     manifest: DataFrame
@@ -74,7 +75,7 @@ class TokenShards:
         """The ``token`` at each ``position`` of a range. Only the shards in it are opened."""
 
         def accessed(shard: Shard) -> dict:
-            places = np.arange(max(start - shard.start, 0), min(end - shard.start, shard.tokens.size))
+            places = np.arange(*np.clip(np.array([start, end]) - shard.start, 0, shard.tokens.size))
             return {"position": shard.start + places, "token": shard.tokens.access(places)}
 
         touched = (F.col("start") < end) & (F.col("start") + F.col("n_tokens") > start)
@@ -98,8 +99,8 @@ class TokenShards:
         def located(shard: Shard) -> dict:
             places = shard.tokens.locate(token)
             rows = np.searchsorted(shard.offsets, places, side="right") - 1
-            offsets = places - shard.offsets[rows]
-            return {"position": shard.start + places, "doc_id": shard.doc_ids.take(rows), "offset": offsets}
+            doc_ids, offsets = shard.doc_ids.take(rows), places - shard.offsets[rows]
+            return {"position": shard.start + places, "doc_id": doc_ids, "offset": offsets}
 
         return self.map(located, "position long, doc_id long, offset long")
 
@@ -148,13 +149,13 @@ def write_token_shards(
                 "planes": matrix.words,
             }
             name = write_arrays(home, arrays, compressed=True)
-            row = {"task": task, "nth": nth, "file": name, "n_docs": len(texts), "n_tokens": matrix.size}
-            yield pa.RecordBatch.from_pylist([row])
+            sizes = {"n_docs": len(texts), "n_tokens": matrix.size}
+            yield pa.RecordBatch.from_pylist([{"task": task, "nth": nth, "file": name} | sizes])
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), text_of(text_col).alias("text"))
     order = F.col("id").asc_nulls_last(), F.xxhash64("text")
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    written = map_batches(ordered, write, "task long, nth long, file string, n_docs long, n_tokens long")
+    written = map_batches(ordered, write, _WRITTEN)
     placed = OrderedGroups.of(stage_and_release(written), [], ["task", "nth"])
     manifest = placed.measured(start=running_sum("n_tokens", own_row=False)).rows
     manifest.drop("task", "nth").write.parquet(f"{home}/{_MANIFEST}")

@@ -33,8 +33,8 @@ class BitPlane:
 
     def rank(self, positions: np.ndarray) -> np.ndarray:
         """The number of ones before each position."""
-        below = (np.uint64(1) << (positions & 63).astype(np.uint64)) - 1
-        return self._ones_before[positions >> 6] + np.bitwise_count(self.words[positions >> 6] & below)
+        index, below = positions >> 6, (np.uint64(1) << (positions & 63).astype(np.uint64)) - 1
+        return self._ones_before[index] + np.bitwise_count(self.words[index] & below)
 
     def select(self, bit: int, ranks: np.ndarray) -> np.ndarray:
         """The position of each such bit that has so many like it before it."""
