@@ -1,7 +1,7 @@
 """Simple exponential smoothing of weekly demand."""
 
-from collections.abc import Iterator
 from datetime import datetime
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.models.series import with_demand_series
+from tallyard.primitives.batches import map_batches
 
 WEEKS = 52
 WEIGHTS = np.arange(1, 10) / 10
@@ -43,13 +44,10 @@ def smoothed_forecasts(resources: DataFrame, usage: DataFrame, as_of: datetime)
             }
         )
 
-    def fit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Answer only after reading everything: a worker whose socket is full both ways can stall.
-        yield from [fit(batch) for batch in batches]
-
-    return (
-        with_demand_series(resources, usage, as_of, period_days=7, periods=WEEKS)
-        .select("res_id", F.col("demand").cast("array<double>"))
-        .mapInArrow(fit_all, "res_id bigint, alpha double, forecast double, rmse double")
-        .withColumn("alpha", F.col("alpha").cast("decimal(2,1)"))
+    series = with_demand_series(resources, usage, as_of, period_days=7, periods=WEEKS)
+    fitted = map_batches(
+        series.select("res_id", F.col("demand").cast("array<double>")),
+        partial(map, fit),
+        "res_id bigint, alpha double, forecast double, rmse double",
     )
+    return fitted.withColumn("alpha", F.col("alpha").cast("decimal(2,1)"))

@@ -1,7 +1,8 @@
 """Running balances under which an entry counts only if the balance covers it.
 
 A refused entry takes nothing, so each verdict depends on all earlier ones and no window function
-can give it. The entries are sorted by Spark and streamed through a short loop in Arrow batches.
+can give it. The entries are sorted by Spark and streamed through Arrow batches. There a running
+sum settles each account up to its first refusal, and only what follows it needs a loop.
 
 A large account is replayed slice by slice in parallel. That needs each slice's opening balance,
 which is found by trial: a replay from a guess also shows how far off the guess may be before a
@@ -16,12 +17,14 @@ from collections.abc import Iterator, Mapping, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tallyard.functions.amounts import from_hundredths, or_zero, to_hundredths
+from tallyard.primitives.batches import held_back
 from tallyard.primitives.ordered import OrderedGroups
 from tallyard.primitives.slicing import SLICE
 
@@ -62,24 +65,41 @@ def _is_refused() -> Column:
     return F.col(_BEFORE) < F.col(_NEEDS)
 
 
+def balances_before(
+    first: np.ndarray, opening: np.ndarray, change: np.ndarray, needs: np.ndarray, carried: int
+) -> np.ndarray:
+    """The balance before each entry. An account that began earlier goes on from ``carried``."""
+    starts = np.flatnonzero(np.r_[True, first[1:]])
+    ends, sums = np.append(starts[1:], len(first)), np.cumsum(change) - change
+    openings = np.where(first[starts], opening[starts], carried)
+    before = sums + np.repeat(openings - sums[starts], ends - starts)
+
+    refusals = np.append(np.flatnonzero(before < needs), len(first))
+    earliest = refusals[np.searchsorted(refusals, starts)]
+    for start, end in zip(earliest[earliest < ends], ends[earliest < ends]):
+        balance, folded = int(before[start]), []
+        for amount, need in zip(change[start:end].tolist(), needs[start:end].tolist()):
+            folded.append(balance)
+            if balance >= need:
+                balance += amount
+        before[start:end] = folded
+    return before
+
+
 def _replay(entries: DataFrame) -> DataFrame:
     """Add the balance before each of the sorted entries. Only four numbers a row leave the JVM."""
 
+    def per_batch(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        carried = 0
+        for batch in batches:
+            first, opening, change, needs = (it.to_numpy(zero_copy_only=False) for it in batch)
+            before = balances_before(first, opening, change, needs, carried)
+            carried = before[-1] + change[-1] * (before[-1] >= needs[-1])
+            yield pa.array(before)
+
     @F.arrow_udf(LongType())
     def balances(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        balance, results = 0, []
-        for batch in batches:
-            columns = (column.to_numpy(zero_copy_only=False).tolist() for column in batch)
-            before = []
-            for first, opening, change, needs in zip(*columns):
-                if first:
-                    balance = opening
-                before.append(balance)
-                if balance >= needs:
-                    balance += change
-            results.append(pa.array(before, pa.int64()))
-        # Answer only after reading everything: a worker whose socket is full both ways can stall.
-        yield from results
+        return held_back(per_batch(batches))
 
     # A result depends on the rows before it, so Spark must not move filters ahead of the call.
     in_sequence = balances.asNondeterministic()
