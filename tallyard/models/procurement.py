@@ -1,4 +1,4 @@
-"""The cheapest ordering rhythm for each supplier and its resources.
+"""The cheapest ordering rhythm for each supplier and its resources, and the first order of it.
 
 This is the joint replenishment problem under a power-of-two policy (Roundy, 1985). A supplier is
 sent an order every so many days, which has a fixed cost, and each of its resources joins every
@@ -6,13 +6,13 @@ first, second, fourth... order. Longer cycles save on ordering but tie up more s
 safety stock costs holding but saves downtime.
 
 Once the supplier's cycle is fixed, its resources no longer affect each other. So the optimum over
-the whole grid is exact: take each resource's best choice under every supplier cycle, add them up
-per supplier, and keep the cycle with the lowest sum.
+all cycles is exact: take each resource's best choice under every supplier cycle, add them up per
+supplier, and keep the cycle with the lowest sum.
 """
 
 import math
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 from tallyard import rules
 from tallyard.functions import orders
 from tallyard.functions.amounts import or_zero
+from tallyard.functions.text import record
 from tallyard.operators.stock_planning import with_daily_demand
 from tallyard.primitives.keyed import lookup
 from tallyard.sources.scratch import stage
 
-CYCLE_DAYS = (7, 14, 28, 56, 112, 224)
-DEMAND_DAYS = 90
+DEFAULT_DEMAND_DAYS = 90
 DAYS_PER_YEAR = 365
 
 
@@ -56,8 +56,9 @@ def planning_facts(
     reorders: DataFrame,
     usage: DataFrame,
     as_of: datetime,
+    demand_days: int = DEFAULT_DEMAND_DAYS,
 ) -> DataFrame:
-    """For each resource in use that has a supplier: demand, stock and the supplier's limits.
+    """For each resource that has a supplier: demand, stock and the supplier's limits.
 
     The limits come from the order history. A supplier needs its mean lead time, and is not asked
     for a larger lot of a resource than it has ever delivered.
@@ -75,57 +76,61 @@ def planning_facts(
     lead_times = known.groupBy("supplier_id").agg(
         F.coalesce(lead, F.lit(rules.LEAD_DAYS)).alias("lead_days")
     )
-    in_use = with_daily_demand(known, usage, as_of, DEMAND_DAYS).where(F.col("daily_mean") > 0)
-    return lookup(in_use, lead_times, ["supplier_id"]).select(
+    demanded = with_daily_demand(known, usage, as_of, demand_days)
+    return lookup(demanded, lead_times, ["supplier_id"]).select(
         "res_id",
         "supplier_id",
         "unit_price",
+        "threshold",
         "daily_mean",
         "daily_stddev",
         "lead_days",
-        "largest_lot",
+        F.col("largest_lot").cast("double"),
         (F.col("stock_level") + or_zero("on_order")).alias("position"),
     )
 
 
 def order_plan(facts: DataFrame, as_of: datetime, costs: Costs) -> DataFrame:
-    """Each resource's cycle, lot, safety stock, next order date and yearly costs."""
-    price = F.when(F.col("unit_price") > 0, F.col("unit_price")).otherwise(costs.fallback_price)
-    per_cycle = F.array(*(_option(days, costs) for days in CYCLE_DAYS))
-    options = stage(facts.withColumn("price", price).withColumn("options", per_cycle))
-
-    def best_from(step: Column | int) -> Column:
-        return F.array_min(F.slice("options", step + 1, len(CYCLE_DAYS)))
+    """Each resource's cycle, lot, safety stock and yearly costs, and how it gets into that rhythm.
 
-    totals = [
-        F.sum(best_from(step)["total"]) + costs.per_order * DAYS_PER_YEAR / days
-        for step, days in enumerate(CYCLE_DAYS)
-    ]
-    choices = [F.struct(it.alias("total"), F.lit(at).alias("step")) for at, it in enumerate(totals)]
-    rhythms = options.groupBy("supplier_id").agg(
-        F.least(*choices)["step"].alias("step"), F.count("*").alias("resources")
-    )
-    chosen = lookup(options, rhythms, ["supplier_id"]).withColumns(
-        {"plan": best_from(F.col("step")), "rhythm": F.get(F.lit(list(CYCLE_DAYS)), F.col("step"))}
-    )
+    The first order tops stock and open orders up to the level that the cycle needs. What exceeds
+    the supplier's largest lot follows in ``catch_up_orders``. ``opening_cost`` is what those cost,
+    with the downtime until the first order arrives. A resource without demand has no cycle, and
+    one order only if it is below its threshold.
+    """
+    price = F.when(F.col("unit_price") > 0, F.col("unit_price")).otherwise(costs.fallback_price)
+    chosen = _with_best_cycles(stage(facts.withColumn("price", price)), costs)
+    plan, rhythm, daily = F.col("plan"), F.col("rhythm"), F.col("daily_mean")
 
     # The order goes out with the supplier's last one before stock reaches the reorder point.
-    plan, rhythm, daily = F.col("plan"), F.col("rhythm"), F.col("daily_mean")
-    spare_days = (F.col("position") - plan["safety_stock"]) / daily - F.col("lead_days")
-    wait = F.greatest(F.floor(spare_days / rhythm), F.lit(0)) * rhythm
-    next_order = F.when(wait <= DAYS_PER_YEAR, F.date_add(F.lit(as_of.date()), wait.cast("int")))
+    until_arrival = daily * F.col("lead_days")
+    spare = F.col("position") - until_arrival - plan["safety_stock"]
+    wait = or_zero(F.greatest(F.floor(F.try_divide(spare, daily * rhythm)), F.lit(0)) * rhythm)
+    lacking = daily * (plan["cycle_days"] + wait) - spare
+    lacking = F.coalesce(lacking, F.col("threshold") - F.col("position"))
+    needed = F.greatest(_whole_units(lacking), (daily > 0).cast("double"))
+    first = F.least(needed, "largest_lot")
+    catch_up_orders = or_zero(F.ceil((needed - first) / F.col("largest_lot")))
+    short = F.greatest(until_arrival - F.greatest("position", F.lit(0)), F.lit(0))
+    downtime = short * F.col("price") * costs.downtime_multiple
+    in_calendar = F.least(wait, F.lit((date.max - as_of.date()).days)).cast("int")
     share_of_orders = costs.per_order * DAYS_PER_YEAR / rhythm / F.col("resources")
     return chosen.select(
         "res_id",
         "supplier_id",
         rhythm.alias("supplier_cycle_days"),
         "plan.cycle_days",
-        F.ceil(daily * plan["cycle_days"]).alias("order_quantity"),
-        "plan.safety_stock",
-        next_order.alias("next_order_date"),
-        "plan.holding_cost",
-        (plan["line_cost"] + share_of_orders).alias("ordering_cost"),
-        "plan.downtime_cost",
+        or_zero("plan.lot").alias("order_quantity"),
+        or_zero("plan.safety_stock").alias("safety_stock"),
+        F.when(first > 0, wait).alias("days_to_first_order"),
+        F.when(first > 0, F.date_add(F.lit(as_of.date()), in_calendar)).alias("next_order_date"),
+        first.alias("first_order_quantity"),
+        (needed - first).alias("catch_up_quantity"),
+        catch_up_orders.alias("catch_up_orders"),
+        (downtime + catch_up_orders * (costs.per_order + costs.per_line)).alias("opening_cost"),
+        or_zero("plan.holding_cost").alias("holding_cost"),
+        or_zero(plan["line_cost"] + share_of_orders).alias("ordering_cost"),
+        or_zero("plan.downtime_cost").alias("downtime_cost"),
     )
 
 
@@ -135,21 +140,72 @@ def expected_shortage(safety_factor: float) -> float:
     return normal.pdf(safety_factor) - safety_factor * (1 - normal.cdf(safety_factor))
 
 
+def _with_best_cycles(facts: DataFrame, costs: Costs) -> DataFrame:
+    """Add the supplier's ``rhythm`` and its ``resources`` in use, and each such one's ``plan``."""
+    in_use = F.col("daily_mean") > 0
+    cycles = _cycles_to_try(facts.where(in_use), costs)
+    per_cycle = F.when(in_use, F.array(*(_option(days, costs) for days in cycles)))
+    options = stage(facts.withColumn("options", per_cycle))
+
+    def best_from(step: Column | int) -> Column:
+        return F.array_min(F.slice("options", step + 1, len(cycles)))
+
+    totals = [
+        F.sum(best_from(step)["total"]) + costs.per_order * DAYS_PER_YEAR / days
+        for step, days in enumerate(cycles)
+    ]
+    choices = F.array(*(record(total=it, step=F.lit(step)) for step, it in enumerate(totals)))
+    rhythms = (
+        options.where(in_use)
+        .groupBy("supplier_id")
+        .agg(F.array_min(choices)["step"].alias("step"), F.count("*").alias("resources"))
+    )
+    return lookup(options, rhythms, ["supplier_id"]).withColumns(
+        {"plan": best_from(F.col("step")), "rhythm": F.get(F.lit(cycles), F.col("step"))}
+    )
+
+
+def _cycles_to_try(in_use: DataFrame, costs: Costs) -> list[int]:
+    """Powers of two from one day up to where no resource can gain from a longer cycle.
+
+    That is where holding its lots alone costs more than everything does under the classic
+    economic cycle, without safety stock and with nobody to share the orders.
+    """
+    fixed = (costs.per_order + costs.per_line) * DAYS_PER_YEAR
+    holding_per_day = F.col("daily_mean") * F.col("price") * costs.yearly_holding_share / 2
+    classic = F.greatest(F.sqrt(fixed / holding_per_day), F.lit(1.0))
+    short = F.col("daily_stddev") * F.sqrt(classic + F.col("lead_days")) * expected_shortage(0)
+    downtime = short * F.col("price") * costs.downtime_multiple * DAYS_PER_YEAR
+    longest = in_use.agg(F.max(classic + (fixed + downtime) / classic / holding_per_day)).first()[0]
+    return [2**step for step in range(math.ceil(longest or 1).bit_length() + 1)]
+
+
 def _option(days: int, costs: Costs) -> Column:
-    """A resource's yearly costs under one cycle; the total is infinite if it is ruled out."""
+    """A resource's lot and yearly costs under one cycle.
+
+    A cycle that needs too large a lot is ruled out by an infinite total. The exception is the daily
+    one, which then orders the largest lot and counts the rest of the demand as downtime.
+    """
     price, factor = F.col("price"), costs.safety_factor(days)
-    lot, orders_a_year = F.col("daily_mean") * days, DAYS_PER_YEAR / days
+    demand, orders_a_year = F.col("daily_mean") * days, DAYS_PER_YEAR / days
+    met = F.least(demand, "largest_lot")
     spread = F.col("daily_stddev") * F.sqrt(days + F.col("lead_days"))
-    holding = (lot / 2 + spread * factor) * price * costs.yearly_holding_share
+    holding = (met / 2 + spread * factor) * price * costs.yearly_holding_share
     lines = F.lit(orders_a_year * costs.per_line)
-    units_short = spread * (orders_a_year * expected_shortage(factor))
+    units_short = (spread * expected_shortage(factor) + (demand - met)) * orders_a_year
     downtime = units_short * price * costs.downtime_multiple
-    too_large = (lot > F.col("largest_lot")) & F.lit(days > CYCLE_DAYS[0])
-    return F.struct(
-        F.when(too_large, math.inf).otherwise(holding + lines + downtime).alias("total"),
-        F.lit(days).alias("cycle_days"),
-        (spread * factor).alias("safety_stock"),
-        holding.alias("holding_cost"),
-        lines.alias("line_cost"),
-        downtime.alias("downtime_cost"),
+    ruled_out = (demand > met) & F.lit(days > 1)
+    return record(
+        total=F.when(ruled_out, math.inf).otherwise(holding + lines + downtime),
+        cycle_days=F.lit(days),
+        lot=F.least(_whole_units(demand), "largest_lot"),
+        safety_stock=spread * factor,
+        holding_cost=holding,
+        line_cost=lines,
+        downtime_cost=downtime,
     )
+
+
+def _whole_units(quantity: Column) -> Column:
+    """Rounded up, but not for the error in a double's last digits."""
+    return F.ceil(F.round(quantity, 6)).cast("double")

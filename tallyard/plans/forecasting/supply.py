@@ -1,7 +1,7 @@
 """Jobs that look ahead at supply."""
 
 import logging
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,6 +41,7 @@ def procurement_cost_optimization(
     data_dir: str,
     *,
     as_of: datetime = DEFAULT_AS_OF,
+    demand_days: int = procurement.DEFAULT_DEMAND_DAYS,
     per_order: float = Costs.per_order,
     per_line: float = Costs.per_line,
     yearly_holding_share: float = Costs.yearly_holding_share,
@@ -49,9 +50,11 @@ def procurement_cost_optimization(
     """When and how much to order of each resource, at the least total cost per supplier.
 
     An order costs ``per_order`` plus ``per_line`` for each resource on it. Holding a unit for a
-    year costs a share of its price, and each unit short costs a multiple of it in downtime. The
-    next order date is null if stock lasts beyond a year.
+    year costs a share of its price, and each unit short costs a multiple of it in downtime. Demand
+    is expected to go on as in the last ``demand_days``. Every resource with a supplier has a row.
     """
-    tables = Store(spark, data_dir).tables("stock_resources", "suppliers", "reorders", "usage_log")
+    names = ("stock_resources", "suppliers", "reorders", "usage_log")
+    tables = Store(spark, data_dir).tables(*names, since=as_of - timedelta(days=demand_days))
     costs = Costs(per_order, per_line, yearly_holding_share, downtime_multiple)
-    return procurement.order_plan(procurement.planning_facts(*tables, as_of), as_of, costs)
+    facts = procurement.planning_facts(*tables, as_of, demand_days)
+    return procurement.order_plan(facts, as_of, costs)

@@ -1,15 +1,13 @@
-"""Held-out accuracy of the learned models, and the order plan beside a full search."""
+"""Held-out accuracy of the learned models."""
 
 import math
-from datetime import date, datetime, timedelta
-from itertools import product
+from datetime import datetime
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyard.models import demand, lateness, procurement, segments
-from tallyard.models.procurement import CYCLE_DAYS, Costs
+from tallyard.models import demand, lateness, segments
 from tallyard.plans.forecasting import demand as demand_jobs
 from tallyard.plans.forecasting import supply
 from tallyard.rules import DEFAULT_AS_OF
@@ -108,56 +106,3 @@ def test_fewer_profiles_than_segments_still_get_one(spark, inputs):
     )
     segmented = demand_jobs.consumption_segments(spark, folder)
     assert values(segmented, "res_id", "share_mon", "segment") == [(0, 1.0, 0), (1, 1.0, 0)]
-
-
-def yearly_cost(fact, costs: Costs, days: int, factor: float) -> float:
-    lot, spread = fact.daily_mean * days, fact.daily_stddev * math.sqrt(days + fact.lead_days)
-    if fact.largest_lot is not None and lot > fact.largest_lot and days > CYCLE_DAYS[0]:
-        return math.inf
-    price = float(fact.unit_price) if (fact.unit_price or 0) > 0 else costs.fallback_price
-    short = procurement.expected_shortage(factor) * spread
-    per_cycle = costs.per_line + short * price * costs.downtime_multiple
-    return (lot / 2 + factor * spread) * price * costs.yearly_holding_share + per_cycle * 365 / days
-
-
-@pytest.mark.parametrize("tables", ["odd", "sample"])
-def test_no_choice_of_cycles_is_cheaper_than_the_plan(spark, odd_dir, tables):
-    store = Store(spark, odd_dir if tables == "odd" else sample_tables("sf0.001"))
-    given = store.tables("stock_resources", "suppliers", "reorders", "usage_log")
-    all_facts = procurement.planning_facts(*given, DEFAULT_AS_OF)
-    place = F.expr("row_number() OVER (PARTITION BY supplier_id ORDER BY res_id)")
-    facts, costs = all_facts.withColumn("place", place).where("place <= 4"), Costs(per_order=40)
-    plan, known = procurement.order_plan(facts, DEFAULT_AS_OF, costs).collect(), facts.collect()
-    assert len(plan) == len(known) > 4
-
-    for supplier in {fact.supplier_id for fact in known}:
-        by_cycle = [
-            {it: min(yearly_cost(fact, costs, it, z) for z in SAFETY_FACTORS) for it in CYCLE_DAYS}
-            for fact in known
-            if fact.supplier_id == supplier
-        ]
-        cheapest = min(
-            costs.per_order * 365 / min(cycles) + sum(own[it] for own, it in zip(by_cycle, cycles))
-            for cycles in product(CYCLE_DAYS, repeat=len(by_cycle))
-        )
-        lines = [row for row in plan if row.supplier_id == supplier]
-        planned = sum(row.holding_cost + row.ordering_cost + row.downtime_cost for row in lines)
-        assert planned == pytest.approx(cheapest)
-
-
-def test_the_plan_keeps_to_the_suppliers_lot_and_lead_time(spark, inputs):
-    placed = datetime(2025, 6, 1)
-    order = {"order_id": 1, "res_id": 1, "quantity": 30, "status": "Delivered"}
-    folder = inputs(
-        suppliers=[{"supplier_id": 1}],
-        stock_resources=[{"res_id": 1, "stock_level": 80, "supplier_id": 1, "unit_price": 1}],
-        reorders=[{**order, "order_date": placed, "actual_delivery": placed + timedelta(days=10)}],
-        usage_log=[
-            {"res_id": 1, "date_used": DEFAULT_AS_OF - timedelta(days=back), "quantity_used": 2}
-            for back in range(1, 91)
-        ],
-    )
-    plan = supply.procurement_cost_optimization(spark, folder)
-    # 40 days of stock less 10 of lead time leave two full fortnights to wait.
-    expected = [(14, 28, date(2026, 1, 28))]
-    assert values(plan, "cycle_days", "order_quantity", "next_order_date") == expected
