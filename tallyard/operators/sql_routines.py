@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions import stock
+from tallyard.functions.dates import moment
 from tallyard.functions.stock import CheckTexts
 from tallyard.operators.metrics import half_means, with_recent_usage
+from tallyard.rules import LOOKBACK_DAYS
 from tallyard.sources.scratch import stage
 
 VIEW = "stock_metrics"
+DRAWS_VIEW = "stock_draws"
 
 _CHECKED = "STRUCT<stock: DECIMAL(20,2), threshold: DECIMAL(10,2), short: STRING, enough: STRING>"
 
@@ -43,13 +46,53 @@ _CHECK = """
     RETURN stock_verdict({name}_facts(resource), needed, '{texts.unknown}', '{texts.low}')
 """
 
+# The two means are cross-multiplied, as in the Python formula, so that only the percentage rounds.
+_TREND_OVER = r"""
+    CREATE OR REPLACE TEMPORARY FUNCTION trend_over(resource BIGINT, days_back INT) RETURNS STRING
+    RETURN (
+        SELECT max(concat_ws(
+            ' ',
+            CASE
+                WHEN base <= 0 THEN 'INSUFFICIENT_DATA'
+                WHEN abs(change) <= base * {stable} THEN 'STABLE'
+                ELSE if(change > 0, 'INCREASING', 'DECREASING')
+            END,
+            '(' || regexp_replace(
+                string(round((change * 100 div if(base > 0, base, NULL)) * 0.01, 1)),
+                r'\.0$|\b0(?=\.[1-9])', ''
+            ) || '%)'
+        ))
+        FROM (
+            SELECT coalesce(sum(earlier), 0) * greatest(count(recent), 1) AS base,
+                   (coalesce(sum(recent), 0) * greatest(count(earlier), 1) - base) * 100 AS change
+            FROM (
+                SELECT if(age >= days_back * INTERVAL 12 HOURS, quantity_used, NULL) AS earlier,
+                       if(age <= days_back * INTERVAL 12 HOURS, quantity_used, NULL) AS recent
+                FROM {view} AS draws
+                WHERE draws.res_id = resource AND age <= days_back * INTERVAL 24 HOURS
+            )
+        )
+    )
+"""
+
+# For the usual span, Spark keeps only the lookup of the precomputed label.
+_TREND = f"""
+    CREATE OR REPLACE TEMPORARY FUNCTION consumption_trend(
+        resource BIGINT, days_back INT DEFAULT {LOOKBACK_DAYS}
+    ) RETURNS STRING
+    RETURN CASE
+        WHEN days_back = {LOOKBACK_DAYS} THEN usual_trend(resource)
+        WHEN usual_trend(resource) IS NOT NULL THEN trend_over(resource, days_back)
+    END
+"""
+
 
 def register_routines(resources: DataFrame, usage: DataFrame, as_of: datetime) -> None:
     """Define these functions in the session, over the tables as they are now.
 
-    ``stockout_days(id)``, ``reorder_quantity(id)`` and ``consumption_trend(id)`` give null for
-    an unknown id. ``validate_stock(id, needed)`` and ``validate_stock_brief(id, needed)`` give
-    an error text.
+    ``stockout_days(id)``, ``reorder_quantity(id)`` and ``consumption_trend(id[, days_back])`` give
+    null for an unknown id. ``validate_stock(id, needed)`` and ``validate_stock_brief(id, needed)``
+    give an error text.
     """
     spark = resources.sparkSession
     level, threshold, rate = F.col("stock_level"), F.col("threshold"), stock.usage_rate()
@@ -57,7 +100,7 @@ def register_routines(resources: DataFrame, usage: DataFrame, as_of: datetime) -
     lookups = {
         "stockout_days": ("BIGINT", stock.days_until_stockout(level, rate)),
         "reorder_quantity": ("BIGINT", stock.suggested_quantity(threshold, rate)),
-        "consumption_trend": ("STRING", stock.trend_label(*half_means())),
+        "usual_trend": ("STRING", stock.trend_label(*half_means())),
     }
     for name, texts in checks.items():
         lookups[f"{name}_facts"] = (_CHECKED, F.struct(level, threshold, texts.short, texts.enough))
@@ -67,6 +110,10 @@ def register_routines(resources: DataFrame, usage: DataFrame, as_of: datetime) -
     stage(metrics).createOrReplaceTempView(VIEW)
     for name, (returns, _) in lookups.items():
         spark.sql(_LOOKUP.format(name=name, returns=returns, view=VIEW))
+    age = (moment(as_of) - F.col("date_used")).alias("age")
+    usage.select("res_id", "quantity_used", age).createOrReplaceTempView(DRAWS_VIEW)
+    spark.sql(_TREND_OVER.format(view=DRAWS_VIEW, stable=stock.STABLE_PERCENT))
+    spark.sql(_TREND)
     spark.sql(_VERDICT)
     for name, texts in checks.items():
         spark.sql(_CHECK.format(name=name, texts=texts))

@@ -75,3 +75,11 @@ def test_sql_functions_answer_for_known_and_unknown_ids(spark, folder):
         (None, 20, "INSUFFICIENT_DATA", "SUFFICIENT_STOCK: 45 available", "SUFFICIENT_STOCK"),
         (None, None, None, "ERROR: Resource not found", "ERROR: RESOURCE NOT FOUND"),
     ]
+
+
+@pytest.mark.parametrize("days_back", [7, 30, 45])
+def test_sql_callers_choose_the_span_of_the_trend(spark, odd_dir, days_back):
+    metrics.register_sql_routines(spark, odd_dir)
+    asked = spark.sql(f"SELECT res_id, consumption_trend(res_id, {days_back}) FROM stock_metrics")
+    computed = metrics.consumption_trend(spark, odd_dir, days_back=days_back)
+    assert values(asked) == values(computed, "res_id", "trend")
