@@ -56,5 +56,5 @@ def purpose(job: Job) -> str:
 
 def equivalent_sql(job: Job) -> str | None:
     """The DuckDB statement, kept beside the job, that says what it returns by default."""
-    path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
+    path = Path(inspect.getfile(inspect.unwrap(job))).with_name(f"{job.__name__}.sql")
     return path.read_text(encoding="utf-8") if path.exists() else None

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tallyard.primitives.batches import Batches, map_batches
 from tallyard.primitives.keyed import lookup
-from tallyard.sources.scratch import stage
+from tallyard.sources.scratch import releases_stages, stage
 
 
+@releases_stages
 def connected_components(links: DataFrame) -> DataFrame:
     """Pair each node with the smallest node of its component, given a two-column table of links.
 

@@ -1,7 +1,8 @@
 """Exact frequent pairs and triples, for baskets of any size.
 
-The search goes level by level: only frequent items are paired, and only the occurrences of
-frequent pairs are extended to triples. Large baskets get two more treatments.
+The search goes level by level: only frequent items are paired, and a triple is counted only if all
+its pairs are frequent. Sets are counted straight from the join that proposes them, so only the
+occurrences of frequent pairs are ever written. Large baskets get two more treatments.
 
 * Prefix filter. A pair that lies in n baskets lies in one that is not among the n - 1 largest
   baskets of either item. So the outsized ones among those are set aside while pairs are
@@ -14,9 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyard.primitives.keyed import lookup, union_all
+from tallyard.primitives.keyed import broadcast_if_small, lookup, union_all
 from tallyard.session import shuffle_partitions
-from tallyard.sources.scratch import stage
+from tallyard.sources.scratch import releases_stages, stage
 
 # A basket with more items than this is large, and a tile holds about this many.
 TILE_ITEMS = 64
@@ -25,6 +26,7 @@ TILE_ITEMS = 64
 OUTSIZED_FACTOR = 8
 
 
+@releases_stages
 def frequent_pairs_and_triples(
     members: DataFrame, min_baskets: int, tile_items: int = TILE_ITEMS
 ) -> DataFrame:
@@ -37,15 +39,14 @@ def frequent_pairs_and_triples(
     items = _frequent(members, ["item"], min_baskets)
     members = stage(lookup(members, items, ["item"], "left_semi"))
 
-    together = stage(_pair_occurrences(members, [], min_baskets, tile_items))
-    pairs = _frequent(together, ["low", "high"], min_baskets)
+    pairing = _Pairing(members, [], min_baskets, tile_items)
+    pairs = stage(pairing.frequent())
 
     # Two frequent pairs with the same first item, in the same basket, are a triple in it.
-    extensions = lookup(together, pairs, ["low", "high"], "left_semi").select(
+    extensions = pairing.occurrences(pairs).select(
         F.col("low").alias("first"), "basket", F.col("high").alias("item")
     )
-    extended = _pair_occurrences(stage(extensions), ["first"], min_baskets, tile_items)
-    triples = _frequent(extended, ["first", "low", "high"], min_baskets)
+    triples = _Pairing(stage(extensions), ["first"], min_baskets, tile_items).frequent(pairs)
     return union_all(
         triples.toDF("first", "second", "third", "baskets"),
         pairs.toDF("first", "second", "baskets"),
@@ -57,29 +58,56 @@ def _frequent(occurrences: DataFrame, items: Sequence[str], min_baskets: int) ->
     return counts.where(F.col("baskets") >= min_baskets)
 
 
-def _pair_occurrences(
-    members: DataFrame, stem: list[str], min_baskets: int, tile_items: int
-) -> DataFrame:
-    """Rows of stem, ``basket``, ``low`` and ``high``: all those of every frequent pair."""
-    basket = [*stem, "basket"]
-    sizes = members.groupBy(*basket).agg(F.count("*").alias("size"))
-    large = sizes.where(F.col("size") > tile_items)
-    if large.isEmpty():
-        return _pair_up(members, members, basket)
-
-    sized = lookup(members, large, basket)
-    aside = stage(_outsized(sized, [*stem, "item"], min_baskets).select(*members.columns))
-    proposing = sized.join(aside, members.columns, "left_anti")
-    proposed = stage(_pair_up_in_tiles(proposing, basket, tile_items))
-
-    def probe(held: str, sought: str) -> DataFrame:
-        holders = aside.withColumnRenamed("item", held)
-        affected = lookup(proposed, holders.drop("basket").distinct(), [*stem, held], "left_semi")
-        suspected = affected.drop("basket").distinct().join(holders, [*stem, held])
-        present = members.withColumnRenamed("item", sought)
-        return suspected.join(present, [*basket, sought], "left_semi")
-
-    return union_all(proposed, union_all(probe("low", "high"), probe("high", "low")).distinct())
+class _Pairing:
+    """The pairs of a ``low`` and a ``high`` item in the baskets of each stem."""
+
+    def __init__(
+        self, members: DataFrame, stem: list[str], min_baskets: int, tile_items: int
+    ) -> None:
+        self._members, self._stem, self._min_baskets = members, stem, min_baskets
+        self._pair = [*stem, "low", "high"]
+        basket = [*stem, "basket"]
+        sizes = members.groupBy(*basket).agg(F.count("*").alias("size"))
+        large = sizes.where(F.col("size") > tile_items)
+        if large.isEmpty():
+            self._aside, self._proposed = None, _pair_up(members, members, basket)
+        else:
+            sized = lookup(members, large, basket)
+            outsized = _outsized(sized, [*stem, "item"], min_baskets)
+            self._aside = stage(outsized.select(*members.columns))
+            proposing = sized.join(self._aside, members.columns, "left_anti")
+            self._proposed = _pair_up_in_tiles(proposing, basket, tile_items)
+
+    def frequent(self, among: DataFrame | None = None) -> DataFrame:
+        """The pairs that lie in enough ``baskets``, optionally only those among staged ones."""
+        proposed = self._proposed if among is None else _only(self._proposed, among)
+        if self._aside is None:
+            return _frequent(proposed, self._pair, self._min_baskets)
+        counted = stage(_frequent(proposed, self._pair, 1))
+        probed = self._probed(counted).withColumn("baskets", F.lit(1))
+        totals = union_all(counted, probed).groupBy(*self._pair).sum("baskets")
+        return totals.toDF(*counted.columns).where(F.col("baskets") >= self._min_baskets)
+
+    def occurrences(self, pairs: DataFrame) -> DataFrame:
+        """Each ``basket`` of some staged pairs."""
+        proposed = _only(self._proposed, pairs)
+        return proposed if self._aside is None else union_all(proposed, self._probed(pairs))
+
+    def _probed(self, pairs: DataFrame) -> DataFrame:
+        """The baskets of some pairs that were set aside for either item."""
+
+        def probe(held: str, sought: str) -> DataFrame:
+            holders = self._aside.withColumnRenamed("item", held)
+            suspected = pairs.select(*self._pair).join(holders, [*self._stem, held])
+            present = self._members.withColumnRenamed("item", sought)
+            return suspected.join(present, [*self._stem, "basket", sought], "left_semi")
+
+        return union_all(probe("low", "high"), probe("high", "low")).distinct()
+
+
+def _only(proposed: DataFrame, pairs: DataFrame) -> DataFrame:
+    ends = ["low", "high"]
+    return proposed.join(broadcast_if_small(pairs.select(*ends)), ends, "left_semi")
 
 
 def _outsized(sized: DataFrame, item: list[str], min_baskets: int) -> DataFrame:

@@ -1,9 +1,10 @@
 """Intermediate tables, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +13,7 @@ from tallyard.sources.files import ScratchFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_SCOPE: ContextVar[ExitStack | None] = ContextVar("staging_scope", default=None)
+_SCOPE: ContextVar[list[ScratchFolder] | None] = ContextVar("staging_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,15 +39,34 @@ def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """
     spark = reader or rows.sparkSession
     folder = new_folder(spark)
-    if scope := _SCOPE.get():
-        scope.callback(folder.discard)
+    if (scope := _SCOPE.get()) is not None:
+        scope.append(folder)
     rows.write.mode("append").parquet(folder.uri)
     return spark.read.schema(rows.schema).parquet(folder.uri)
 
 
 @contextmanager
-def staging_scope() -> Iterator[None]:
-    """Give back the space of whatever is staged within the block, as a long-lived stream must."""
-    with ExitStack() as scope:
-        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
-        yield
+def staging_scope() -> Iterator[list[ScratchFolder]]:
+    """Give back the space of whatever is staged within the block and is still in the list."""
+    folders = []
+    token = _SCOPE.set(folders)
+    try:
+        yield folders
+    finally:
+        _SCOPE.reset(token)
+        for folder in folders:
+            folder.discard()
+
+
+def releases_stages(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job give back, as it returns, the staged tables that its result does not read."""
+
+    @wraps(job)
+    def run(*arguments: object, **options: object) -> DataFrame:
+        with staging_scope() as folders:
+            result = job(*arguments, **options)
+            read = {path.split("/")[-2] for path in result.inputFiles()}
+            folders[:] = [it for it in folders if it.uri.split("/")[-1] not in read]
+        return result
+
+    return run
