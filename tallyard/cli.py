@@ -26,7 +26,7 @@ def build_parser() -> argparse.ArgumentParser:
             if parameter.kind is parameter.KEYWORD_ONLY:
                 command.add_argument(
                     f"--{parameter.name.replace('_', '-')}",
-                    type=_converter(parameter.annotation),
+                    **_parsing(parameter.annotation),
                     default=parameter.default,
                     help="default: %(default)s",
                 )
@@ -51,6 +51,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(shown, truncate=False)
 
 
-def _converter(annotation: type) -> Callable[[str], object]:
+def _parsing(annotation: type) -> dict[str, Callable]:
     kind = next((it for it in get_args(annotation) if it is not NoneType), annotation)
-    return kind.fromisoformat if issubclass(kind, date) else kind
+    if kind is bool:
+        return {"action": argparse.BooleanOptionalAction}
+    return {"type": kind.fromisoformat if issubclass(kind, date) else kind}

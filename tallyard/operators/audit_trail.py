@@ -1,6 +1,7 @@
 """Audit entries for row changes. These are projections, so they also work on streams."""
 
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -8,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tallyard import rules
 from tallyard.functions.amounts import shortest
-from tallyard.functions.dates import to_the_second
+from tallyard.functions.dates import moment, to_the_second
 from tallyard.functions.text import choose, json_object, message
 from tallyard.operators import integrity
 from tallyard.operators.calendar_rule import with_restriction
-from tallyard.operators.feeds import CALL_ORDER, once, without_blanks
+from tallyard.operators.feeds import CALL_ORDER, as_changes, once, without_blanks
 from tallyard.primitives.keyed import union_all
 from tallyard.rules import DELETE, INSERT, REORDERS, RESOURCES, UPDATE, USAGE_LOG
 from tallyard.sources.schemas import STORED_TABLES
@@ -94,6 +95,12 @@ def record_id() -> Column:
     return choose(F.col("table_name"), ids).cast("string")
 
 
+def audited_id() -> Column:
+    """The id that an entry's ``record_id`` spells in plain digits; null for any other text."""
+    number = F.col("record_id").try_cast("bigint")
+    return F.when(number.cast("string") == F.col("record_id"), number)
+
+
 def audit_entries(changes: DataFrame, **details: Column) -> DataFrame:
     """Add the columns of an audit entry to changes. ``details`` override the plain values."""
     plain = {
@@ -139,3 +146,21 @@ def capture(row_changes: DataFrame, holidays: DataFrame) -> DataFrame:
     widths = [integrity.too_long(column, width) for column, width in SESSION_WIDTHS.items()]
     broken = integrity.broken_rules([*integrity.row_rules("audit_log"), *widths])
     return entries.select(*CALL_ORDER, *ENTRY_COLUMNS, broken.alias("broken_rules"))
+
+
+def unaudited_inserts(
+    reorders: DataFrame, usage: DataFrame, audit_log: DataFrame, as_of: datetime
+) -> DataFrame:
+    """The stored rows that no successful entry names, as inserts that are made at ``as_of``."""
+
+    def inserts(rows: DataFrame, table: str, key: str, fields: Sequence[str]) -> DataFrame:
+        own = (F.col("table_name") == table) & (F.col("status") == rules.SUCCESS)
+        audited = audit_log.where(own).select(audited_id().alias(key)).dropna().distinct()
+        unaudited = rows.select(key, "res_id", *fields).join(audited, key, "left_anti")
+        made = unaudited.withColumns({"ts": moment(as_of), "caller": F.lit(rules.BACKFILL_USER)})
+        return as_changes(made, table, INSERT, new=dict(zip(fields, fields)), user="caller")
+
+    return union_all(
+        inserts(reorders, REORDERS, "order_id", ["quantity"]),
+        inserts(usage, USAGE_LOG, "log_id", ["date_used", "quantity_used", "department"]),
+    )

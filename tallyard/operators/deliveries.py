@@ -7,11 +7,18 @@ from tallyard.functions.amounts import TOTAL, or_zero, total
 from tallyard.functions.text import message
 from tallyard.functions.verdicts import VERDICT_COLUMNS, Refusal, with_verdict
 from tallyard.operators.feeds import CALL_ORDER, once
+from tallyard.primitives.keyed import add_sums
 from tallyard.primitives.ledger import post_entries
+from tallyard.primitives.measures import running_sum
 from tallyard.primitives.ordered import OrderedGroups
 
 BOOKED = "BOOKED"
 LINE_COLUMNS = ("seq", "ts", "line", "res_id", "quantity")
+LINE_KEYS = ("seq", "line")
+JOURNAL_SCHEMA = """
+    seq bigint, ts timestamp_ntz, line int, res_id bigint, quantity decimal(10,2),
+    outcome string, error_code int, error_message string
+"""
 
 
 def is_booked() -> Column:
@@ -57,10 +64,14 @@ def line_refusals() -> list[Refusal]:
     ]
 
 
-def post_lines(batches: DataFrame, resources: DataFrame) -> DataFrame:
-    """Book the lines of well-formed calls in time order, skipping those that fail."""
+def bookable_lines(batches: DataFrame) -> DataFrame:
+    """The lines of the well-formed calls."""
+    return lines_of(judge_lists(batches).where(is_booked())).select(*LINE_COLUMNS)
+
+
+def post_lines(lines: DataFrame, resources: DataFrame) -> DataFrame:
+    """Book lines in time order, skipping those that fail."""
     quantity = F.col("quantity")
-    lines = lines_of(judge_lists(batches).where(is_booked())).select(*LINE_COLUMNS)
     accounts = (
         OrderedGroups.of(lines, ["res_id"], [*CALL_ORDER, "line"])
         .without_repeats()
@@ -130,3 +141,42 @@ def credit(resources: DataFrame, receipts: DataFrame, stamp: str = "ts") -> Data
             "last_updated": F.coalesce("last_receipt", "last_updated"),
         }
     )
+
+
+def with_levels(receipts: DataFrame, resources: DataFrame) -> DataFrame:
+    """The receipts of known resources, with the stock before and after each is credited."""
+    details = resources.select("res_id", "name", "stock_level", "threshold", "unit_price")
+    ordered = OrderedGroups.of(receipts, ["res_id"], CALL_ORDER).joined(details, "inner")
+    after = F.col("stock_level") + F.col("received")
+    levels = {"stock_before": after - F.col("quantity"), "stock_after": after}
+    credited = ordered.measured(received=running_sum("quantity")).rows
+    return credited.withColumns({name: level.cast(TOTAL) for name, level in levels.items()})
+
+
+def opening_balances(resources: DataFrame) -> DataFrame:
+    """Each resource's stock before any line has ``succeeded`` or ``failed``."""
+    counts = (F.lit(0).cast("bigint").alias(name) for name in ("succeeded", "failed"))
+    return resources.select("res_id", F.col("stock_level").cast(TOTAL), *counts, "last_updated")
+
+
+def rewind(balances: DataFrame, undone: DataFrame) -> DataFrame:
+    """The balances without their latest lines, which are about to be judged again.
+
+    ``last_updated`` can stay: if one of the lines succeeded, one will again and set it anew.
+    """
+    return add_sums(balances, undone, ["res_id"], _line_effects(), sign=-1)
+
+
+def closing_balances(opening: DataFrame, lines: DataFrame) -> DataFrame:
+    """The balances after some judged lines."""
+    stamps = lines.where(is_booked()).groupBy("res_id").agg(F.max("ts").alias("ts"))
+    closing = add_sums(opening, lines, ["res_id"], _line_effects()).join(stamps, "res_id", "left")
+    return closing.withColumn("last_updated", F.coalesce("ts", "last_updated")).drop("ts")
+
+
+def _line_effects() -> dict[str, Column]:
+    return {
+        "stock_level": F.when(is_booked(), F.col("quantity")),
+        "succeeded": is_booked().cast("int"),
+        "failed": (~is_booked()).cast("int"),
+    }

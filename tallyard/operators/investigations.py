@@ -14,8 +14,9 @@ from tallyard.functions.dates import (
     time_slot,
 )
 from tallyard.functions.text import amount_in_image, blank_to_null
+from tallyard.operators.audit_trail import audited_id
 from tallyard.primitives.components import connected_components
-from tallyard.primitives.keyed import last_per_key, lookup
+from tallyard.primitives.keyed import last_per_key, lookup, union_all
 from tallyard.primitives.measures import previous_row
 from tallyard.primitives.ordered import OrderedGroups, median, with_places
 from tallyard.sources.scratch import stage
@@ -83,20 +84,26 @@ def reconcile_usage(usage: DataFrame, audit_log: DataFrame, audited_since: datet
         (F.col("operation_type") == rules.DELETE).alias("deleted"),
         amount_in_image(F.col("new_values"), "quantity_used").alias("audited_quantity"),
     )
-    rows = usage.withColumn("record_id", F.col("log_id").cast("string"))
-    deleted, expected = F.col("deleted"), F.col("date_used") >= moment(audited_since)
+    entries = last_per_key(trail.dropna(subset="record_id"), ["record_id"], _ENTRY_ORDER)
+    entries = stage(entries.withColumn("log_id", audited_id()))
+    unaudited = (
+        usage.where(F.col("date_used") >= moment(audited_since))
+        .join(entries, "log_id", "left_anti")
+        .withColumns({"record_id": F.col("log_id").cast("string"), "finding": F.lit("UNAUDITED")})
+    )
+
+    # Ids rise with time, so the range of the audited ones lets the scan skip the older log.
+    lowest, highest = entries.agg(F.min("log_id"), F.max("log_id")).first()
+    named = usage.where(F.col("log_id").between(lowest, highest))
+    named = named.join(entries, "log_id", "left_semi").withColumn("is_stored", F.lit(True))
     finding = (
-        F.when(F.col("audit_id").isNull(), F.when(expected, "UNAUDITED"))
-        .when(F.col("log_id").isNull(), F.when(~deleted, "VANISHED"))
-        .when(deleted, "RESTORED")
+        F.when(F.col("is_stored").isNull(), F.when(~F.col("deleted"), "VANISHED"))
+        .when(F.col("deleted"), "RESTORED")
         .when(~F.col("audited_quantity").eqNullSafe(F.col("quantity_used")), "ALTERED")
     )
-    return (
-        rows.join(last_per_key(trail, ["record_id"], _ENTRY_ORDER), "record_id", "full")
-        .withColumn("finding", finding)
-        .where(F.col("finding").isNotNull())
-        .select("record_id", "finding", "audit_id", "audited_quantity", "quantity_used")
-    )
+    compared = entries.join(named, "log_id", "left").withColumn("finding", finding)
+    found = union_all(unaudited, compared.where(F.col("finding").isNotNull()))
+    return found.select("record_id", "finding", "audit_id", "audited_quantity", "quantity_used")
 
 
 def order_stage_durations(audit_log: DataFrame) -> DataFrame:

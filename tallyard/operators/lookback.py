@@ -13,52 +13,92 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.amounts import TOTAL
 from tallyard.functions.dates import days, days_before, moment
+from tallyard.functions.text import record
 from tallyard.primitives.keyed import lookup, union_all
 from tallyard.primitives.measures import running_sum
 from tallyard.primitives.ordered import OrderedGroups
 from tallyard.rules import LOOKBACK_DAYS
 from tallyard.sources.scratch import stage
 
-# Among rows of the same instant, a call sees the draws whose ``turn`` is not after its own.
-# Unless they bring that column, draws have the first turn and calls the last.
-FIRST_TURN, LAST_TURN = -(2**63), 2**63 - 1
+_BEFORE_ALL_FEEDS, _AFTER_ALL_FEEDS = -1, 2**31 - 1
+
+
+def place(feed: Column | int = 0) -> Column:
+    """Where a call stands in time: by ``ts``, then by the rank of its feed, then by ``seq``."""
+    return _place(F.col("ts"), feed, F.col("seq"))
 
 
 def with_usage_at_call(
-    calls: DataFrame, usage: DataFrame, open_ended: bool = False, ties: Sequence[str] = ("seq",)
+    calls: DataFrame,
+    usage: DataFrame,
+    open_ended: Column | bool = False,
+    ties: Sequence[str] = ("seq",),
 ) -> OrderedGroups:
     """Each resource's calls, by ``ts`` and ``ties``, with ``total_used`` and ``usage_rows``.
 
-    The lookback ends at the call, inclusive, unless it is ``open_ended``.
+    The lookback ends at the call, inclusive, except for calls that are ``open_ended``. A usage row
+    may bring the :func:`place` from which it is in the log as ``valid_from``, and that at which it
+    is corrected or deleted as ``valid_to``. A call without a ``place`` is the last of its instant.
     """
     first, last = (ts or datetime.max for ts in calls.agg(F.min("ts"), F.max("ts")).first())
+    used = F.col("date_used")
+    in_reach = used >= days_before(first, LOOKBACK_DAYS)
+    if open_ended is False:
+        in_reach &= used <= moment(last)
+    expiry = _place(used + days(LOOKBACK_DAYS), _AFTER_ALL_FEEDS)
     relevant = stage(
-        usage.where(F.col("date_used") >= days_before(first, LOOKBACK_DAYS))
+        usage.where(in_reach)
         .transform(lookup, calls.select("res_id").distinct(), ["res_id"], "left_semi")
         .select(
             "res_id",
             "date_used",
-            _turn(usage, FIRST_TURN).alias("turn"),
             F.col("log_id").alias("_draw"),
             F.col("quantity_used").alias("_drawn"),
+            _or(usage, "valid_from", _place(moment(datetime.min), 0)).alias("valid_from"),
+            F.least(_or(usage, "valid_to", expiry), expiry).alias("valid_to"),
         )
     )
-    used, weight = F.col("date_used"), F.col("_weight")
-    enters = moment(datetime.min) if open_ended else used, F.col("turn"), F.lit(1)
-    leaves = used + days(LOOKBACK_DAYS), F.lit(LAST_TURN), F.lit(-1)
-    steps = F.stack(F.lit(2), *enters, *leaves).alias("ts", "turn", "_weight")
+
+    # Each kind of lookback that some call asks for has a running total of its own.
+    kinds = [open_ended] if isinstance(open_ended, bool) else [False, True]
+    own_place = _or(calls, "place", _place(F.col("ts"), _AFTER_ALL_FEEDS))
     timeline = union_all(
-        calls.withColumns({"turn": _turn(calls, LAST_TURN), "_weight": F.lit(0)}),
-        relevant.select("res_id", "_draw", "_drawn", steps).where(F.col("ts") <= moment(last)),
+        calls.withColumns({"place": own_place, "_weight": F.lit(0), "_open": F.lit(open_ended)}),
+        *(_steps(relevant, kind).where(F.col("place.ts") <= moment(last)) for kind in kinds),
+    )
+    weight, is_open = F.col("_weight"), F.col("_open")
+    figures = {"total_used": weight * F.col("_drawn"), "usage_rows": weight}
+    totals = {
+        f"_{name}_{kind}": running_sum(F.when(is_open == kind, step))
+        for name, step in figures.items()
+        for kind in kinds
+    }
+    total_used, usage_rows = (
+        F.coalesce(*(F.when(is_open == kind, F.col(f"_{name}_{kind}")) for kind in kinds))
+        for name in figures
     )
-    order = ["ts", "turn", "_phase", *ties, "_draw"]
+    order = ["place", "_phase", *ties, "_draw"]
     return (
         OrderedGroups.of(timeline.withColumn("_phase", -weight), ["res_id"], order)
-        .measured(total_used=running_sum(weight * F.col("_drawn")), usage_rows=running_sum(weight))
+        .measured(**totals)
         .where(weight == 0)
-        .with_columns(total_used=F.col("total_used").cast(TOTAL))
+        .with_columns(total_used=total_used.cast(TOTAL), usage_rows=usage_rows)
     )
 
 
-def _turn(rows: DataFrame, default: int) -> Column:
-    return F.coalesce("turn", F.lit(default)) if "turn" in rows.columns else F.lit(default)
+def _steps(draws: DataFrame, open_ended: bool) -> DataFrame:
+    """Where each draw joins the total, with weight 1, and where it leaves, with weight -1."""
+    enters, leaves = F.col("valid_from"), F.col("valid_to")
+    if not open_ended:
+        enters = F.greatest(enters, _place(F.col("date_used"), _BEFORE_ALL_FEEDS))
+    steps = F.stack(F.lit(2), enters, F.lit(1), leaves, F.lit(-1)).alias("place", "_weight")
+    kind = F.lit(open_ended).alias("_open")
+    return draws.where(enters < leaves).select("res_id", "_draw", "_drawn", kind, steps)
+
+
+def _place(ts: Column, feed: Column | int, seq: Column | int = 0) -> Column:
+    return record(ts=ts, feed=F.lit(feed), seq=F.lit(seq).cast("bigint"))
+
+
+def _or(rows: DataFrame, optional: str, default: Column) -> Column:
+    return F.coalesce(optional, default) if optional in rows.columns else default

@@ -1,30 +1,35 @@
 """Live balances: usage requests and order events, interleaved in one time order.
 
-The journal holds every call with its verdict and its effects. The effects are sums, so the
-balances can be wound back to any earlier time by subtracting them.
+The journal holds every call with its verdict and its effects. The effects are sums, so a balance
+can be wound back to any earlier time by subtracting them.
 """
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard import rules
 from tallyard.functions import orders, stock
-from tallyard.functions.amounts import TOTAL, or_zero
-from tallyard.functions.dates import days, moment
-from tallyard.functions.text import record
-from tallyard.functions.verdicts import VERDICT_COLUMNS, with_verdict
+from tallyard.functions.amounts import TOTAL
+from tallyard.functions.dates import days
+from tallyard.functions.verdicts import with_verdict
 from tallyard.operators import order_status, ordering, usage_posting
-from tallyard.operators.lookback import with_usage_at_call
+from tallyard.operators.lookback import place, with_usage_at_call
 from tallyard.operators.order_status import APPLIED, EVENT_COLUMNS, is_applied
 from tallyard.operators.usage_posting import ACCEPTED, BARE_REQUEST_COLUMNS, is_accepted
-from tallyard.primitives.keyed import first_per_key, union_all
+from tallyard.primitives.keyed import add_sums, first_per_key, last_per_key, union_all
 from tallyard.primitives.ledger import post_entries
 from tallyard.primitives.measures import running_sum
 from tallyard.primitives.ordered import OrderedGroups
 from tallyard.sources.scratch import stage
 
+CALL_KEYS = ("seq", "feed")
+JOURNAL_SCHEMA = """
+    feed string, seq bigint, ts timestamp_ntz, res_id bigint, quantity_used decimal(10,2),
+    order_id bigint, new_status string, updated_by string,
+    outcome string, error_code int, error_message string,
+    old_status string, received decimal(10,2), opened int
+"""
+
 # The feeds' names sort in the order in which calls of the same instant take effect.
 _CALL_ORDER = ("ts", "feed", "seq")
 
@@ -33,6 +38,11 @@ def _is_request() -> Column:
     return F.col("feed") == "usage_requests"
 
 
+def went_through() -> Column:
+    """Whether a judged request or event changed anything."""
+    return is_accepted() | is_applied()
+
+
 def merged_calls(requests: DataFrame, events: DataFrame) -> DataFrame:
     """Both feeds as one, with the name of each row's ``feed``. This also works on streams."""
     return union_all(
@@ -41,9 +51,11 @@ def merged_calls(requests: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def nothing_settled(calls: DataFrame) -> DataFrame:
-    """The journal that precedes the very first calls."""
-    return calls.limit(0).withColumn("outcome", F.lit(None).cast("string"))
+def with_resources(calls: DataFrame, reorders: DataFrame) -> DataFrame:
+    """The calls, with each event under the ``res_id`` of its order."""
+    events = calls.where(~_is_request()).drop("res_id")
+    resolved = events.join(reorders.select("order_id", "res_id"), "order_id", "left")
+    return calls.where(_is_request()).unionByName(resolved)
 
 
 def opening_balances(resources: DataFrame, reorders: DataFrame) -> DataFrame:
@@ -61,22 +73,28 @@ def opening_balances(resources: DataFrame, reorders: DataFrame) -> DataFrame:
     )
 
 
-def rewind(balances: DataFrame, undone: DataFrame, since: datetime) -> DataFrame:
-    """The balances as they stood at ``since``, given the journal from then on."""
-    stands = F.col("order_date") < moment(since)
+def rewind(balances: DataFrame, starts: DataFrame, undone: DataFrame) -> DataFrame:
+    """Each resource's balance as it stood at its time ``since``, given its calls from then on."""
+    stands = F.col("order_date") < F.col("since")
     order = {name: F.when(stands, F.col(name)) for name in ("order_date", "order_quantity")}
-    return _shift(balances, undone, sign=-1).withColumns(order)
-
+    earlier = add_sums(balances.join(starts, "res_id"), undone, ["res_id"], _effects(), sign=-1)
+    return earlier.withColumns(order).drop("since")
+
+
+def rewind_orders(reorders: DataFrame, present: DataFrame, undone: DataFrame) -> DataFrame:
+    """Orders with the status before their undone events, else the present one, else as stored."""
+    before = first_per_key(undone.where(~_is_request()), ["order_id"])
+    return (
+        reorders.join(before.select("order_id", "old_status"), "order_id", "left")
+        .join(present.select("order_id", F.col("status").alias("present")), "order_id", "left")
+        .withColumn("status", F.coalesce("old_status", "present", "status"))
+        .select(*reorders.columns)
+    )
 
-def replay(
-    calls: DataFrame, opening: DataFrame, settled: DataFrame, reorders: DataFrame, usage: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Post calls that all follow the ``settled`` journal; return their journal and the balances.
 
-    A resource gets one new order at most: when a request takes it below its threshold while
-    nothing is on order.
-    """
-    entries = union_all(calls.where(_is_request()), _order_moves(calls, settled, reorders))
+def judge_calls(calls: DataFrame, opening: DataFrame, reorders: DataFrame) -> DataFrame:
+    """Post calls from the opening balances and orders, and stage them with their verdicts."""
+    entries = union_all(calls.where(_is_request()), _order_moves(calls, reorders))
     accounts = (
         OrderedGroups.of(stage(entries), ["res_id"], _CALL_ORDER)
         .measured(orders_opened=running_sum("opened"))
@@ -89,26 +107,47 @@ def replay(
         *(it.only_if(~_is_request()) for it in order_status.event_refusals()),
     ]
     passed = F.when(_is_request(), ACCEPTED).otherwise(APPLIED)
-    judged = stage(with_verdict(posted, refusals, passed))
-    journal = judged.select(*calls.columns, *VERDICT_COLUMNS, "received", "opened")
+    return stage(with_verdict(posted, refusals, passed))
+
+
+def order_triggers(judged: DataFrame) -> DataFrame:
+    """The request that raises each resource's one new order, staged.
+
+    It is the first that takes the resource below its threshold while nothing is on order.
+    """
+    threshold = F.col("threshold")
+    crossings = judged.where(
+        is_accepted()
+        & stock.falls_below(F.col("stock_before"), threshold, F.col("stock_after"), threshold)
+        & (F.col("active_orders") + F.col("orders_opened") == 0)
+        & F.col("order_date").isNull()
+    ).select("res_id", "ts", "seq", threshold, place().alias("place"))
+    return stage(first_per_key(crossings, ["res_id"]))
+
 
-    raised = _new_orders(judged, usage_posting.usage_including(usage, union_all(settled, journal)))
-    closing = _shift(opening, journal, sign=1).join(raised, "res_id", "left")
+def closing_balances(
+    opening: DataFrame, judged: DataFrame, triggers: DataFrame, usage: DataFrame
+) -> DataFrame:
+    """The balances after the judged calls, with new orders sized from the usage up to each."""
+    size = stock.order_size(F.col("threshold"), stock.usage_rate())
+    raised = with_usage_at_call(triggers, usage).rows.select("res_id", "ts", size.alias("size"))
+    closing = add_sums(opening, judged, ["res_id"], _effects()).join(raised, "res_id", "left")
     order = {
         "order_date": F.coalesce("order_date", "ts"),
         "order_quantity": F.coalesce("order_quantity", "size"),
     }
-    return journal, stage(closing.withColumns(order).select(*opening.columns))
+    return closing.withColumns(order).select(*opening.columns)
 
 
-def rejections(journal: DataFrame) -> DataFrame:
-    """The requests and events that changed nothing, with their verdicts."""
-    return journal.where(~is_accepted() & ~is_applied()).drop("received", "opened")
+def order_statuses(judged: DataFrame) -> DataFrame:
+    """The status in which the judged events leave their orders."""
+    known = judged.where(F.col("old_status").isNotNull()).select("order_id", "ts", "seq", "status")
+    return last_per_key(known, ["order_id"]).select("order_id", "status")
 
 
 def raised_orders(balances: DataFrame) -> DataFrame:
-    """The orders raised so far. They have no ids, because a late call can still withdraw one."""
-    return balances.where(F.col("order_date").isNotNull()).select(
+    """Each balance's order, with no date if it has none and no id, as a late call can undo it."""
+    return balances.select(
         "res_id",
         "order_date",
         F.col("order_quantity").alias("quantity"),
@@ -117,49 +156,27 @@ def raised_orders(balances: DataFrame) -> DataFrame:
     )
 
 
-def _order_moves(calls: DataFrame, settled: DataFrame, reorders: DataFrame) -> DataFrame:
+def _order_moves(calls: DataFrame, reorders: DataFrame) -> DataFrame:
     """The order events, with the stock ``received`` and the change in orders that are open."""
     events = calls.where(~_is_request()).select("feed", *EVENT_COLUMNS)
-    named = events.select("order_id").distinct()
-    earlier = settled.where(is_applied()).join(named, "order_id", "left_semi")
-    judged = order_status.judge_events(union_all(events, earlier.select(*EVENT_COLUMNS)), reorders)
     is_delivery = is_applied() & (F.col("new_status") == rules.DELIVERED)
     opened = orders.is_active().cast("int") - orders.is_active("old_status").cast("int")
-    return judged.where(F.col("feed").isNotNull()).select(
+    return order_status.judge_events(events, reorders).select(
         *events.columns,
         "res_id",
         "old_status",
+        "status",
         F.when(is_delivery, F.col("quantity")).alias("received"),
         opened.alias("opened"),
     )
 
 
-def _new_orders(judged: DataFrame, usage: DataFrame) -> DataFrame:
-    threshold = F.col("threshold")
-    crossings = judged.where(
-        is_accepted()
-        & stock.falls_below(F.col("stock_before"), threshold, F.col("stock_after"), threshold)
-        & (F.col("active_orders") + F.col("orders_opened") == 0)
-        & F.col("order_date").isNull()
-    ).select("res_id", "ts", "seq", F.col("seq").alias("turn"), threshold)
-    rated = with_usage_at_call(stage(first_per_key(crossings, ["res_id"])), usage).rows
-    size = stock.order_size(threshold, stock.usage_rate())
-    return rated.select("res_id", "ts", size.alias("size"))
-
-
-def _shift(balances: DataFrame, journal: DataFrame, sign: int) -> DataFrame:
-    """Add the journal's effects to the balances, or take them off again."""
-    used = F.when(is_accepted(), F.col("quantity_used"))
-    effects = {
-        "stock_level": F.sum(F.coalesce("received", -used)),
-        "accepted": F.count(used),
-        "rejected": F.count_if(_is_request() & ~is_accepted()),
-        "delivered": F.sum("received"),
-        "active_orders": F.sum("opened"),
-    }
-    summed = journal.groupBy("res_id").agg(record(**effects).alias("effect"))
-    shifted = {
-        name: (F.col(name) + or_zero(f"effect.{name}") * sign).cast(balances.schema[name].dataType)
-        for name in effects
+def _effects() -> dict[str, Column]:
+    """What a judged call adds to its resource's balance."""
+    return {
+        "stock_level": F.coalesce("received", -F.when(is_accepted(), F.col("quantity_used"))),
+        "accepted": is_accepted().cast("int"),
+        "rejected": (_is_request() & ~is_accepted()).cast("int"),
+        "delivered": F.col("received"),
+        "active_orders": F.col("opened"),
     }
-    return balances.join(summed, "res_id", "left").withColumns(shifted).drop("effect")

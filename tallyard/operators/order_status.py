@@ -17,6 +17,7 @@ from tallyard.functions.amounts import or_zero
 from tallyard.functions.text import message
 from tallyard.functions.verdicts import VERDICT_COLUMNS, Refusal, with_verdict
 from tallyard.operators.feeds import CALL_ORDER, as_changes, once
+from tallyard.primitives.keyed import apply_changes, last_per_key
 from tallyard.primitives.measures import running_max, running_min
 from tallyard.primitives.ordered import OrderedGroups
 from tallyard.sources.schemas import FEEDS
@@ -87,7 +88,7 @@ def advance(reorders: DataFrame, order_milestones: DataFrame) -> DataFrame:
 def new_receipts(advanced: DataFrame) -> DataFrame:
     """What the newly delivered orders bring into stock, and when."""
     delivered = advanced.where(F.col("delivery").isNotNull())
-    return delivered.select("res_id", "quantity", "delivery.ts", "delivery.seq")
+    return delivered.select("res_id", "quantity", "delivery.*")
 
 
 def _invalid_status() -> Refusal:
@@ -132,6 +133,12 @@ def judge_events(
     return with_verdict(states, event_refusals(), APPLIED)
 
 
+def apply_judged(reorders: DataFrame, judged: DataFrame) -> DataFrame:
+    """The orders as their last applied events left them."""
+    applied = judged.where(is_applied()).select(*CALL_ORDER, *reorders.columns)
+    return apply_changes(reorders, last_per_key(applied, ["order_id"]), ["order_id"])
+
+
 def rejected_events(judged: DataFrame) -> DataFrame:
     """The events that changed nothing, as they came, with their verdicts."""
     return judged.where(~is_applied()).select(*EVENT_COLUMNS, *VERDICT_COLUMNS)

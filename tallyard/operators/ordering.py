@@ -79,7 +79,10 @@ def with_active_orders(rows: DataFrame, reorders: DataFrame) -> DataFrame:
 
 
 def judge_attempts(
-    attempts: DataFrame, usage: DataFrame, open_ended: bool = False, ties: Sequence[str] = ("seq",)
+    attempts: DataFrame,
+    usage: DataFrame,
+    open_ended: Column | bool = False,
+    ties: Sequence[str] = ("seq",),
 ) -> DataFrame:
     """Size and judge attempts that know their ``stock_level``, ``threshold``, ``active_orders``.
 
@@ -187,6 +190,11 @@ def order_inserts(new_orders: DataFrame, user: str | None) -> DataFrame:
     return as_changes(new_orders, rules.REORDERS, rules.INSERT, new=new, user=user)
 
 
+def order_changes(new_orders: DataFrame) -> list[DataFrame]:
+    """What requested orders did: each was inserted in the name of its approver."""
+    return [order_inserts(new_orders, user="approved_by")]
+
+
 def automatic_order_entries(attempts: DataFrame) -> DataFrame:
     """The audit entries of automatic attempts: what an order rested on, or why there is none."""
     created = is_created()

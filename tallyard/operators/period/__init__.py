@@ -8,7 +8,7 @@ Two facts keep this a handful of joins and windows rather than one loop over all
 * The feeds cannot name an order that is raised in the same run, so such an order stays pending.
   Order events therefore move stock, and stock raises orders, but nothing feeds back.
 
-So ``edits`` are judged first, then ``order_book`` events, then ``stock_book`` movements, and
-``posting`` ties them together. Everything that would change a resource passes the gate: edits,
-draws, receipts and deliveries.
+So ``edits`` are judged first, then ``order_book`` events, then ``stock_book`` movements, whose
+orders are sized from the ``usage_book``; ``posting`` ties them together. Everything that would
+change a resource passes the gate: edits, draws, receipts and deliveries.
 """

@@ -7,22 +7,41 @@ from tallyard import rules
 from tallyard.functions import orders
 from tallyard.functions.verdicts import with_verdict
 from tallyard.operators import gate, merges, order_status
-from tallyard.operators.order_status import APPLIED, is_applied
+from tallyard.operators.order_status import APPLIED
 from tallyard.operators.period.edits import applied_edits
 from tallyard.operators.period.timeline import EDIT, EVENT, TIME_ORDER, is_from, version
-from tallyard.primitives.keyed import apply_changes, union_all
-from tallyard.primitives.measures import latest, previous_row
+from tallyard.primitives.keyed import apply_changes, last_per_key, union_all
+from tallyard.primitives.measures import latest, previous_row, running_sum
 from tallyard.primitives.ordered import OrderedGroups
 from tallyard.sources.scratch import stage
 
 
-def judge_events(events: DataFrame, edits: DataFrame, reorders: DataFrame) -> DataFrame:
+def edited_rows(edits: DataFrame, reorders: DataFrame) -> DataFrame:
+    """The order row that each applied edit leaves. After a delete it has no status.
+
+    A delete ends the row's ``life``. Only the first life has the stored row's dates and approver.
+    """
+    written = applied_edits(edits, rules.REORDERS).select(
+        *TIME_ORDER,
+        "order_id",
+        "res_id",
+        "new_row.quantity",
+        F.when(~merges.is_delete(), F.col("new_row.status")).alias("status"),
+    )
+    deletes = running_sum(F.col("status").isNull().cast("int"), own_row=False)
+    lives = OrderedGroups.of(written, ["order_id"], TIME_ORDER).measured(life=deletes).rows
+    stamps = reorders.drop("res_id", "quantity", "status").withColumn("life", F.lit(0))
+    kept = lives.join(stamps, ["order_id", "life"], "left")
+    return kept.withColumn("order_date", F.coalesce("order_date", "ts"))
+
+
+def judge_events(events: DataFrame, edited: DataFrame, reorders: DataFrame) -> DataFrame:
     """Judge each status event against the version of its order that was then in force."""
-    edited = _edited_rows(edits, reorders)
     versions = union_all(
-        reorders.select("*", version()), edited.select(*reorders.columns, version("seq"))
+        reorders.select("*", F.lit(0).alias("life"), version()),
+        edited.select(*reorders.columns, "life", version("seq")),
     )
-    marks = applied_edits(edits, rules.REORDERS).select(*TIME_ORDER, "order_id")
+    marks = edited.select(*TIME_ORDER, "order_id")
     matched = (
         OrderedGroups.of(stage(union_all(events, marks)), ["order_id"], TIME_ORDER)
         .measured(edit=latest(F.when(is_from(EDIT), F.col("seq"))))
@@ -43,11 +62,6 @@ def judge_events(events: DataFrame, edits: DataFrame, reorders: DataFrame) -> Da
     return with_verdict(restored, [*order_status.event_refusals(), blocked], APPLIED)
 
 
-def order_states(events: DataFrame, edits: DataFrame, reorders: DataFrame) -> DataFrame:
-    """The order row that each applied event or edit leaves. After a delete it has no status."""
-    return union_all(_edited_rows(edits, reorders), events.where(is_applied()))
-
-
 def openings(reorders: DataFrame, states: DataFrame) -> DataFrame:
     """When each resource gains (``opened`` is 1) or loses (-1) an active order.
 
@@ -65,25 +79,14 @@ def openings(reorders: DataFrame, states: DataFrame) -> DataFrame:
 
 
 def next_orders(reorders: DataFrame, states: DataFrame) -> DataFrame:
-    """The stored orders in their last state. A stamp, once set, outlasts later edits."""
+    """The stored orders in their last state. A stamp outlasts any edit but a delete."""
     place = F.struct(*TIME_ORDER)
     dates = ("order_date", "expected_delivery", "approval_date", "actual_delivery")
     signed_at = F.when(F.col("approved_by").isNotNull(), place)
-    changed = states.groupBy("order_id").agg(
+    lives = states.groupBy("order_id", "life").agg(
         *(F.max_by(name, place).alias(name) for name in ("res_id", "quantity", "status")),
         *(F.min(name).alias(name) for name in dates),
         F.min_by("approved_by", signed_at).alias("approved_by"),
     )
+    changed = last_per_key(lives, ["order_id"], ["life"])
     return apply_changes(reorders, changed, ["order_id"], deleted=F.col("status").isNull())
-
-
-def _edited_rows(edits: DataFrame, reorders: DataFrame) -> DataFrame:
-    written = applied_edits(edits, rules.REORDERS).select(
-        *TIME_ORDER,
-        "order_id",
-        "res_id",
-        "new_row.quantity",
-        F.when(~merges.is_delete(), F.col("new_row.status")).alias("status"),
-    )
-    kept = written.join(reorders.drop("res_id", "quantity", "status"), "order_id", "left")
-    return kept.withColumn("order_date", F.coalesce("order_date", "ts"))

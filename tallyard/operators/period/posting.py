@@ -11,7 +11,7 @@ from tallyard.functions.verdicts import VERDICT_COLUMNS
 from tallyard.operators import audit_trail, deliveries, gate, order_status, ordering, usage_posting
 from tallyard.operators.calendar_rule import with_restriction
 from tallyard.operators.order_status import is_applied
-from tallyard.operators.period import order_book, stock_book
+from tallyard.operators.period import order_book, stock_book, usage_book
 from tallyard.operators.period.edits import applied_edits, judge_edits
 from tallyard.operators.period.timeline import (
     DRAW,
@@ -48,8 +48,9 @@ def post(tables: Mapping[str, DataFrame]) -> Posted:
     edits = stage(judge_edits(with_restriction(row_changes, holidays)))
 
     dated_events = with_restriction(status_events, holidays)
-    events = stage(order_book.judge_events(dated_events, edits, reorders))
-    states = order_book.order_states(events, edits, reorders)
+    edited_orders = stage(order_book.edited_rows(edits, reorders))
+    events = stage(order_book.judge_events(dated_events, edited_orders, reorders))
+    states = union_all(edited_orders, events.where(is_applied()))
 
     receipts = deliveries.judge_lists(batches)
     lines = deliveries.lines_of(receipts.where(deliveries.is_booked()))
@@ -63,12 +64,13 @@ def post(tables: Mapping[str, DataFrame]) -> Posted:
     ).transform(with_restriction, holidays)
     openings = order_book.openings(reorders, states)
     ledger = stage(stock_book.post_calls(calls, openings, edits, tables["stock_resources"]))
+    usage = usage_book.usage_versions(tables["usage_log"], edits, ledger)
     return Posted(
         edits=edits,
         events=events,
         malformed_receipts=receipts.where(~deliveries.is_booked()),
         movements=ledger.where(is_from(EVENT, RECEIPT, DRAW)),
-        attempts=stage(stock_book.judge_attempts(ledger, edits, tables["usage_log"])),
+        attempts=stage(stock_book.judge_attempts(ledger, edits, usage)),
         order_states=states,
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyard import rules
 from tallyard.functions.verdicts import with_verdict
 from tallyard.operators import deliveries, gate, merges, ordering, usage_posting
-from tallyard.operators.lookback import FIRST_TURN
+from tallyard.operators.lookback import place
 from tallyard.operators.period.edits import applied_edits
 from tallyard.operators.period.timeline import (
     DRAW,
@@ -65,17 +65,18 @@ def post_calls(
 
 
 def judge_attempts(ledger: DataFrame, edits: DataFrame, usage: DataFrame) -> DataFrame:
-    """Requested and automatic attempts, which compete for each resource's one new order."""
+    """Requested and automatic attempts, which compete for each resource's one new order.
+
+    Each is sized from the versions of the ``usage`` that are valid at its time, by the rule of the
+    job that handles such attempts alone: a request also counts rows dated after it.
+    """
     requested = is_from(ORDER_REQUEST)
     moved = as_updates(ledger).where(requested | ordering.is_crossing())
     levels = ledger.where(is_from(EDIT)).select("seq", "stock_level", "threshold", "active_orders")
     edited = applied_edits(edits, rules.RESOURCES).where(ordering.is_crossing()).join(levels, "seq")
     attempts = union_all(moved.withColumn("stock_level", F.col("stock_after")), edited)
-
-    # Of the draws at its own instant, a draw sees those up to itself and a request sees them all.
-    turn = F.when(is_from(DRAW), F.col("seq")).when(~requested, FIRST_TURN)
-    drawn = usage_posting.usage_including(usage, ledger.where(is_from(DRAW)))
-    judged = ordering.judge_attempts(attempts.withColumn("turn", turn), drawn, ties=TIME_ORDER[1:])
+    placed = attempts.withColumn("place", place(F.col("feed")))
+    judged = ordering.judge_attempts(placed, usage, open_ended=requested, ties=["line"])
     return judged.where(requested | (F.col("outcome") != ordering.ACTIVE_ORDER))
 
 

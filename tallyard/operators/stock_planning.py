@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tallyard import rules
 from tallyard.functions import orders
-from tallyard.functions.amounts import TOTAL, or_zero, ratio, total
-from tallyard.functions.dates import in_span, moment
+from tallyard.functions.amounts import MONEY, TOTAL, or_zero, ratio, total
+from tallyard.functions.dates import in_span, moment, seconds_between
 from tallyard.operators.metrics import stockout_days
 from tallyard.primitives.keyed import union_all
+from tallyard.primitives.measures import row_number, running_sum
+from tallyard.primitives.ordered import OrderedGroups
 
 # Standard deviations of safety stock, enough for 95% of lead times.
 SERVICE_FACTOR = 1.65
@@ -150,3 +152,35 @@ def threshold_review(
             ratio(F.col("threshold"), point).alias("threshold_cover"),
         )
     )
+
+
+def stock_layers(resources: DataFrame, reorders: DataFrame, as_of: datetime) -> DataFrame:
+    """The receipts that the stock on hand came from, newest first, if the oldest leaves first."""
+    quantity, arrived = F.col("quantity"), F.col("actual_delivery")
+    delivered = (F.col("status") == rules.DELIVERED) & (arrived < moment(as_of))
+    receipts = reorders.where(delivered & (quantity > 0))
+    # A last, undated receipt of the whole stock takes whatever the real ones leave.
+    candidates = union_all(
+        receipts.select("res_id", "order_id", quantity, arrived),
+        resources.select("res_id", F.col("stock_level").alias("quantity")),
+    )
+    newest_first = {
+        "is_undated": arrived.isNull(),
+        "age": seconds_between(arrived, moment(as_of)),
+        "reversed_id": F.bitwise_not("order_id"),
+    }
+    layers = (
+        OrderedGroups.of(candidates.withColumns(newest_first), ["res_id"], list(newest_first))
+        .measured(layer=row_number(), newer=running_sum(quantity, own_row=False))
+        .joined(resources.select("res_id", "category", "stock_level", "unit_price"), "inner")
+    )
+    taken = F.least(quantity, F.col("stock_level") - F.col("newer"))
+    return layers.rows.where(taken > 0).select(
+        "res_id",
+        "layer",
+        "category",
+        "order_id",
+        F.datediff(F.lit(as_of.date()), arrived).cast("bigint").alias("age_days"),
+        taken.cast(resources.schema["stock_level"].dataType).alias("on_hand"),
+        (taken * F.col("unit_price")).cast(MONEY).alias("stock_value"),
+    )

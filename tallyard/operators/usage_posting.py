@@ -10,6 +10,7 @@ from tallyard.functions.verdicts import VERDICT_COLUMNS, Refusal, with_verdict
 from tallyard.operators import gate
 from tallyard.operators.calendar_rule import with_restriction
 from tallyard.operators.feeds import CALL_ORDER, as_changes, without_blanks
+from tallyard.operators.lookback import place
 from tallyard.primitives.keyed import union_all
 from tallyard.primitives.ledger import post_entries
 from tallyard.primitives.measures import running_max, running_sum
@@ -30,6 +31,7 @@ CONSTRAINTS = {
 
 REQUEST_COLUMNS = tuple(FEEDS["usage_requests"].names)
 BARE_REQUEST_COLUMNS = ("seq", "ts", "res_id", "quantity_used")
+_ACCOUNT_COLUMNS = ("res_id", "name", "stock_level", "threshold", "unit_price")
 
 
 def is_accepted() -> Column:
@@ -77,7 +79,7 @@ def post_requests(
     accounts = (
         OrderedGroups.of(requests, ["res_id"], CALL_ORDER)
         .without_repeats()
-        .joined(resources.select("res_id", "name", "stock_level", "threshold", "unit_price"))
+        .joined(resources.select(*_ACCOUNT_COLUMNS))
     )
     return with_verdict(_draw(accounts, F.when(may_draw, quantity)), refusals, ACCEPTED)
 
@@ -98,15 +100,15 @@ def rejected_requests(posted: DataFrame) -> DataFrame:
     return posted.where(~is_accepted()).select(*given, *VERDICT_COLUMNS)
 
 
-def usage_including(usage: DataFrame, posted: DataFrame) -> DataFrame:
+def usage_including(usage: DataFrame, posted: DataFrame, feed: int = 0) -> DataFrame:
     """The logged draws and the accepted requests together, for taking usage rates.
 
-    A request's ``turn`` among those made at the same time is its ``seq``.
+    A request counts from its own place among the calls of its instant.
     """
     accepted = posted.where(is_accepted()).select(
-        "res_id", F.col("ts").alias("date_used"), "quantity_used", F.col("seq").alias("turn")
+        "res_id", F.col("ts").alias("date_used"), "quantity_used", place(feed).alias("valid_from")
     )
-    return union_all(usage.select("log_id", "res_id", "date_used", "quantity_used"), accepted)
+    return union_all(usage, accepted)
 
 
 def draw_down(resources: DataFrame, posted: DataFrame, stamp: bool) -> DataFrame:
@@ -136,6 +138,11 @@ def stock_updates(movements: DataFrame, user: str | None) -> DataFrame:
     return as_changes(movements, rules.RESOURCES, rules.UPDATE, old, new, user)
 
 
+def draw_changes(logged: DataFrame) -> list[DataFrame]:
+    """What logged draws did: each inserted a usage row and then updated its resource."""
+    return [usage_inserts(logged), stock_updates(logged, user="operator_id")]
+
+
 def usage_inserts(logged: DataFrame) -> DataFrame:
     """New usage rows as inserts into the usage log."""
     new = {name: name for name in ("date_used", "quantity_used", "department")}
@@ -185,7 +192,7 @@ def allocate(requests: DataFrame, resources: DataFrame) -> DataFrame:
         OrderedGroups.of(requests.where(quantity > 0), ["res_id"], CALL_ORDER)
         .without_repeats()
         .measured(asked_before=running_sum(quantity, own_row=False))
-        .joined(resources.select("res_id", "stock_level"), "inner")
+        .joined(resources.select(*_ACCOUNT_COLUMNS), "inner")
     )
     left = F.col("stock_level") - F.col("asked_before")
     granted = F.least(quantity, left)
@@ -193,6 +200,7 @@ def allocate(requests: DataFrame, resources: DataFrame) -> DataFrame:
         {
             "requested": quantity,
             "quantity_used": granted.cast(AMOUNT),
+            "stock_before": left.cast(_stock_type(resources)),
             "stock_after": (left - granted).cast(_stock_type(resources)),
             "outcome": F.lit(ACCEPTED),
         }

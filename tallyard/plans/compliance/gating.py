@@ -6,9 +6,11 @@ from tallyard import rules
 from tallyard.operators import calendar_rule, gate
 from tallyard.operators.audit_trail import IMAGE_COLUMNS
 from tallyard.operators.feeds import changes_to, once
-from tallyard.sources.outputs import Inserted
+from tallyard.plans.records import missing_denial_records
+from tallyard.sources import logged
+from tallyard.sources.outputs import Inserted, Output
 from tallyard.sources.schemas import STORED_TABLES
-from tallyard.sources.scratch import stage
+from tallyard.sources.scratch import releases_stages, stage
 from tallyard.sources.store import Store
 
 
@@ -17,6 +19,11 @@ def _resource_changes_and_holidays(source: Store) -> tuple[DataFrame, DataFrame]
     return once(changes_to(row_changes, rules.RESOURCES)), holidays
 
 
+def _missing_violations(source: Store, violations: DataFrame) -> dict[str, Output]:
+    new = logged.unrecorded(source, violations, "security_violations")
+    return {"security_violations": Inserted(new)} | logged.noting(security_violations=new)
+
+
 def holiday_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holidays on which the rule blocks changes, by date."""
     holidays = Store(spark, data_dir).read("holidays")
@@ -43,6 +50,7 @@ def unlisted_holiday_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return slipped.select("seq", "ts", "op", "res_id", "user_name", "holiday_name")
 
 
+@releases_stages
 def gate_denials(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stop the resource changes made on closed days, and return their DENIED audit entries.
 
@@ -51,14 +59,9 @@ def gate_denials(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     source = Store(spark, data_dir)
     judged = stage(gate.judge(*_resource_changes_and_holidays(source)))
     denied = gate.denied_changes(judged)
-    entries = gate.denial_entries(denied)
-    source.publish(
-        out_dir,
-        audit_log=Inserted(entries),
-        security_violations=Inserted(gate.violations(denied)),
-        allowed_changes=gate.allowed_changes(judged),
-    )
-    return entries.select(
+    records = missing_denial_records(source, denied)
+    source.publish(out_dir, allowed_changes=gate.allowed_changes(judged), **records)
+    return gate.denial_entries(denied).select(
         "seq",
         "operation_type",
         "operation_date",
@@ -77,9 +80,9 @@ def violation_entries(spark: SparkSession, data_dir: str, out_dir: str | None =
     source = Store(spark, data_dir)
     denied = gate.denied_changes(gate.judge(*_resource_changes_and_holidays(source)))
     columns = STORED_TABLES["security_violations"].names[1:]
-    records = stage(gate.violations(denied).select("seq", *columns))
-    source.publish(out_dir, security_violations=Inserted(records, order=("violation_date", "seq")))
-    return records
+    records = stage(gate.violations(denied).select("seq", "ts", *columns))
+    source.publish(out_dir, **_missing_violations(source, records))
+    return records.drop("ts")
 
 
 def gate_changes_compound(
@@ -93,8 +96,8 @@ def gate_changes_compound(
     judged = stage(gate.judge_combined(*_resource_changes_and_holidays(source)))
     source.publish(
         out_dir,
-        security_violations=Inserted(gate.violations(gate.denied_changes(judged))),
         allowed_changes=gate.allowed_changes(judged),
+        **_missing_violations(source, gate.violations(gate.denied_changes(judged))),
     )
     return judged.select(
         "seq",

@@ -1,4 +1,6 @@
-"""Jobs that turn the feed of row changes into audit entries."""
+"""Jobs that turn row changes, and stored rows that lack one, into audit entries."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +11,16 @@ from tallyard.operators.audit_trail import HEADLINE_COLUMNS, IMAGE_COLUMNS, SESS
 from tallyard.operators.calendar_rule import on_open_days
 from tallyard.operators.feeds import changes_to, once
 from tallyard.operators.integrity import is_valid
+from tallyard.sources import logged
 from tallyard.sources.outputs import Appended
-from tallyard.sources.scratch import stage
+from tallyard.sources.scratch import releases_stages, stage
 from tallyard.sources.store import Store
 
 # The id that an entry gets when the log does not take it.
 NOT_STORED = -1
 
+BACKFILL_ORDER = ("table_name", "order_id", "log_id")
+
 
 def _entries(changes: DataFrame, *details: str) -> DataFrame:
     return audit_trail.success_entries(once(changes)).select("seq", *HEADLINE_COLUMNS, *details)
@@ -46,11 +51,40 @@ def capture_audit_entries(
     """Append an entry for every captured change to ``audit_log``, and return the ids given.
 
     An entry that the log cannot take gets the id -1 and goes to ``quarantined_audit_entries``.
+    Changes that an earlier job has audited are left out.
     """
     source = Store(spark, data_dir)
-    entries = stage(audit_trail.capture(*source.tables("row_changes", "holidays")))
+    row_changes, holidays = source.tables("row_changes", "holidays")
+    unaudited = logged.unrecorded(source, row_changes, "audit_log")
+    entries = stage(audit_trail.capture(unaudited, holidays))
     stored = source.with_new_ids("audit_log", entries.where(is_valid()))
     invalid = entries.where(~is_valid())
-    source.publish(out_dir, audit_log=Appended(stored), quarantined_audit_entries=invalid)
+    source.publish(
+        out_dir,
+        audit_log=Appended(stored),
+        quarantined_audit_entries=invalid,
+        **logged.noting(audit_log=stored),
+    )
     everything = stored.unionByName(invalid.withColumn("audit_id", F.lit(NOT_STORED)))
     return everything.select("seq", "audit_id", *HEADLINE_COLUMNS, *SESSION_WIDTHS)
+
+
+@releases_stages
+def backfill_audit_trail(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    as_of: datetime = rules.DEFAULT_AS_OF,
+) -> DataFrame:
+    """Append an entry to ``audit_log`` for each order and usage row without one; return them.
+
+    The entries are dated ``as_of`` and made in the name of BACKFILL, so that they cannot be taken
+    for first-hand evidence. Run it on the output of a job that posted without auditing.
+    """
+    source = Store(spark, data_dir)
+    tables = source.tables("reorders", "usage_log", "audit_log")
+    missing = stage(audit_trail.unaudited_inserts(*tables, as_of))
+    entries = source.with_new_ids("audit_log", audit_trail.success_entries(missing), BACKFILL_ORDER)
+    source.publish(out_dir, audit_log=Appended(entries))
+    return entries.select("audit_id", *HEADLINE_COLUMNS, "new_values", "error_message")

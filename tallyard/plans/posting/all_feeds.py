@@ -13,18 +13,19 @@ from tallyard.sources import history
 from tallyard.sources.inserts import new_rows
 from tallyard.sources.outputs import Consumed, Inserted
 from tallyard.sources.schemas import id_column
-from tallyard.sources.scratch import stage
+from tallyard.sources.scratch import releases_stages, stage
 from tallyard.sources.store import Store
 
 _TABLES = ("stock_resources", "usage_log", "reorders", "holidays")
 
 
+@releases_stages
 def post_all_feeds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Post all five feeds in time order under every rule, and return the closing stock.
 
     Writes the next ``stock_resources``, ``usage_log``, ``reorders``, ``audit_log`` and
     ``security_violations``, and ``call_outcomes`` with the verdict on every call. Orders are
-    sized from the stored log and the draws accepted so far, without the period's corrections.
+    sized from the log as it stands at their time, with the corrections and draws made so far.
     """
     source = Store(spark, data_dir)
     names = (*FEED_ORDER, *_TABLES)

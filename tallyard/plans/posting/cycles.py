@@ -1,19 +1,25 @@
 """Jobs that run several steps of the business process and publish them as one change."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.functions.verdicts import VERDICT_COLUMNS
 from tallyard.operators import audit_trail, deliveries, order_status, ordering, usage_posting
-from tallyard.operators.feeds import CALL_ORDER
-from tallyard.operators.usage_posting import REQUEST_COLUMNS
-from tallyard.rules import DEFAULT_PERIOD_END
-from tallyard.sources.outputs import Appended, Consumed, Inserted
-from tallyard.sources.scratch import stage
+from tallyard.operators.audit_trail import ENTRY_COLUMNS
+from tallyard.operators.lookback import place
+from tallyard.plans.records import audit_records
+from tallyard.primitives.keyed import union_all
+from tallyard.rules import DEFAULT_PERIOD_END, LOOKBACK_DAYS
+from tallyard.sources.history import usage_in_reach
+from tallyard.sources.inserts import with_defaults
+from tallyard.sources.outputs import Appended, Consumed
+from tallyard.sources.scratch import releases_stages, stage
 from tallyard.sources.store import Store
 
 
+@releases_stages
 def usage_to_reorder_cascade(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -23,32 +29,43 @@ def usage_to_reorder_cascade(
     ``reorders`` and ``audit_log``, and writes ``rejected_usage_requests``.
     """
     source = Store(spark, data_dir)
-    requests, resources, reorders, usage = source.tables(
-        "usage_requests", "stock_resources", "reorders", "usage_log"
-    )
+    requests, resources, reorders = source.tables("usage_requests", "stock_resources", "reorders")
     posted = stage(usage_posting.post_requests(requests, resources))
     accepted = usage_posting.accepted_requests(posted)
     updates = usage_posting.stock_updates(accepted, user="operator_id")
-    crossings = updates.where(ordering.is_crossing()).withColumn("turn", F.col("seq"))
-    all_usage = usage_posting.usage_including(usage, posted)
-    attempts = stage(ordering.judge_crossings(crossings, reorders, all_usage))
+    crossings = updates.where(ordering.is_crossing()).withColumn("place", place())
+    usage = usage_posting.usage_including(usage_in_reach(source, requests), posted)
+    attempts = ordering.judge_crossings(crossings, reorders, usage)
 
-    logged = source.with_new_ids("usage_log", accepted.select(*REQUEST_COLUMNS))
-    raised = source.with_new_ids("reorders", ordering.raised_orders(attempts))
-    trail = audit_trail.in_steps(
-        audit_trail.success_entries(usage_posting.usage_inserts(logged)),
-        audit_trail.success_entries(updates),
-        audit_trail.success_entries(ordering.order_inserts(raised, user="user_name")),
-        ordering.automatic_order_entries(attempts),
+    # From here on a draw carries the verdict on the order that it set off, if any.
+    verdicts = stage(attempts.select("seq", "size", *VERDICT_COLUMNS))
+    attempted, created = F.col("outcome").isNotNull(), ordering.is_created().eqNullSafe(True)
+    logged = source.reserve_ids(
+        accepted.drop(*VERDICT_COLUMNS).join(verdicts, "seq", "left"),
+        usage_log=F.lit(1),
+        reorders=created,
+        audit_log=2 + created.cast("int") + attempted.cast("int"),
+    )
+    inserted, updated = usage_posting.draw_changes(with_defaults("usage_log", logged))
+    raised = with_defaults("reorders", ordering.with_order_columns(updated.where(created)))
+    steps = [
+        (audit_trail.success_entries(inserted), 0),
+        (audit_trail.success_entries(updated), 1),
+        (audit_trail.success_entries(ordering.order_inserts(raised, user="user_name")), 2),
+        (ordering.automatic_order_entries(updated.where(attempted)), 2 + created.cast("int")),
+    ]
+    trail = (
+        entries.select((F.col("audit_id") + step).alias("audit_id"), *ENTRY_COLUMNS)
+        for entries, step in steps
     )
     opened = resources.withColumn("opening_stock", F.col("stock_level"))
     drawn = usage_posting.draw_down(opened, posted, stamp=True)
     source.publish(
         out_dir,
-        usage_log=Appended(logged),
+        usage_log=Appended(inserted),
         stock_resources=drawn,
         reorders=Appended(raised),
-        audit_log=Inserted(trail, order=(*CALL_ORDER, "step")),
+        audit_log=Appended(union_all(*trail)),
         rejected_usage_requests=usage_posting.rejected_requests(posted),
         usage_requests=Consumed(),
     )
@@ -65,39 +82,53 @@ def usage_to_reorder_cascade(
     )
 
 
+@releases_stages
 def replenishment_cycle(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     *,
     closing_time: datetime = DEFAULT_PERIOD_END,
+    audit: bool = False,
 ) -> DataFrame:
     """Close a period: advance orders, book deliveries, post usage and order what is still low.
 
     Returns one row per resource. Writes the next ``stock_resources`` and ``reorders``, appends to
-    ``usage_log``, and writes ``rejected_status_events`` and ``rejected_usage_requests``.
+    ``usage_log``, and writes ``rejected_status_events`` and ``rejected_usage_requests``. With
+    ``audit``, every change that it makes gets an entry in ``audit_log``.
     """
     source = Store(spark, data_dir)
-    events, reorders, requests, resources, suppliers, usage = source.tables(
-        "status_events", "reorders", "usage_requests", "stock_resources", "suppliers", "usage_log"
+    events, reorders, requests, resources, suppliers = source.tables(
+        "status_events", "reorders", "usage_requests", "stock_resources", "suppliers"
     )
+    (usage,) = source.tables("usage_log", since=closing_time - timedelta(days=LOOKBACK_DAYS))
+    judged = order_status.judge_events(events, reorders)
     advanced = stage(order_status.advance(reorders, order_status.milestones(events)))
     opened = resources.withColumn("opening_stock", F.col("stock_level"))
-    credited = deliveries.credit(opened, order_status.new_receipts(advanced))
+    receipts = order_status.new_receipts(advanced)
+    credited = deliveries.credit(opened, receipts)
     posted = stage(usage_posting.post_requests(requests, credited))
     drawn = stage(usage_posting.draw_down(credited, posted, stamp=True))
 
     all_usage = usage_posting.usage_including(usage, posted)
     attempts = ordering.sweep(drawn, suppliers, advanced, all_usage, closing_time)
     raised = source.with_new_ids("reorders", ordering.raised_orders(attempts))
+    logged = source.with_new_ids("usage_log", usage_posting.accepted_requests(posted))
+    trail = {}
+    if audit:
+        trail = audit_records(
+            order_status.order_updates(judged),
+            usage_posting.stock_updates(deliveries.with_levels(receipts, resources), "updated_by"),
+            *usage_posting.draw_changes(logged),
+            *ordering.order_changes(raised),
+        )
     source.publish(
         out_dir,
         stock_resources=drawn,
         reorders=advanced.select(*reorders.columns).union(raised.select(*reorders.columns)),
-        usage_log=Inserted(usage_posting.accepted_requests(posted)),
-        rejected_status_events=order_status.rejected_events(
-            order_status.judge_events(events, reorders)
-        ),
+        usage_log=Appended(logged),
+        **trail,
+        rejected_status_events=order_status.rejected_events(judged),
         rejected_usage_requests=usage_posting.rejected_requests(posted),
         status_events=Consumed(),
         usage_requests=Consumed(),

@@ -6,7 +6,7 @@ from tallyard.operators import deliveries, order_status
 from tallyard.operators.deliveries import is_booked
 from tallyard.operators.feeds import once
 from tallyard.sources.outputs import Consumed
-from tallyard.sources.scratch import stage
+from tallyard.sources.scratch import releases_stages, stage
 from tallyard.sources.store import Store
 
 
@@ -17,7 +17,7 @@ def bulk_delivery(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     source = Store(spark, data_dir)
     batches, resources = source.tables("delivery_batches", "stock_resources")
-    lines = stage(deliveries.post_lines(batches, resources))
+    lines = stage(deliveries.post_lines(deliveries.bookable_lines(batches), resources))
     source.publish(
         out_dir,
         stock_resources=deliveries.credit(resources, lines.where(is_booked())),
@@ -28,6 +28,7 @@ def bulk_delivery(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return deliveries.call_results(batches, lines)
 
 
+@releases_stages
 def bulk_delivery_dated(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """Jobs that post the feed of usage requests.
 
-Each writes the next ``stock_resources`` and the ``usage_log`` with the draws appended.
+Each writes the next ``stock_resources`` and the ``usage_log`` with the draws appended. With
+``audit``, the usage row and the stock update of each draw also get entries in ``audit_log``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,14 +9,18 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.verdicts import with_constraint
 from tallyard.operators import gate, usage_posting
-from tallyard.operators.usage_posting import BARE_REQUEST_COLUMNS, REQUEST_COLUMNS
+from tallyard.operators.usage_posting import BARE_REQUEST_COLUMNS, draw_changes
+from tallyard.plans.records import audit_records, denial_records, inserts
 from tallyard.sources.outputs import Appended, Consumed, Inserted
 from tallyard.sources.schemas import STORED_TABLES
-from tallyard.sources.scratch import stage
+from tallyard.sources.scratch import releases_stages, stage
 from tallyard.sources.store import Store
 
 
-def record_usage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+@releases_stages
+def record_usage(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, audit: bool = False
+) -> DataFrame:
     """Post each request that stock can meet, and return every request with its verdict.
 
     Only the resource and the quantity are logged, and ``last_updated`` stays as it is. Also
@@ -24,9 +29,10 @@ def record_usage(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     source = Store(spark, data_dir)
     requests, resources = source.tables("usage_requests", "stock_resources")
     posted = stage(usage_posting.post_requests(requests.select(*BARE_REQUEST_COLUMNS), resources))
+    accepted = usage_posting.accepted_requests(posted)
     source.publish(
         out_dir,
-        usage_log=Inserted(usage_posting.accepted_requests(posted)),
+        **inserts(source, "usage_log", accepted, audit, draw_changes),
         stock_resources=usage_posting.draw_down(resources, posted, stamp=False),
         rejected_usage_requests=usage_posting.rejected_requests(posted),
         usage_requests=Consumed(),
@@ -35,8 +41,9 @@ def record_usage(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return posted.select(*BARE_REQUEST_COLUMNS, "error_code", "stock_after", warning)
 
 
+@releases_stages
 def record_usage_detailed(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, audit: bool = False
 ) -> DataFrame:
     """Post requests with who drew and what for, and return the new rows of the usage log.
 
@@ -45,12 +52,12 @@ def record_usage_detailed(
     source = Store(spark, data_dir)
     requests, resources = source.tables("usage_requests", "stock_resources")
     posted = stage(usage_posting.post_requests(requests, resources))
-    accepted = usage_posting.accepted_requests(posted)
-    logged = source.with_new_ids("usage_log", accepted.select(*REQUEST_COLUMNS))
+    logged = source.with_new_ids("usage_log", usage_posting.accepted_requests(posted))
     rejected = usage_posting.rejected_requests(posted)
     source.publish(
         out_dir,
         usage_log=Appended(logged),
+        **(audit_records(*draw_changes(logged)) if audit else {}),
         stock_resources=usage_posting.draw_down(resources, posted, stamp=True),
         rejected_usage_requests=with_constraint(rejected, usage_posting.CONSTRAINTS),
         usage_requests=Consumed(),
@@ -58,16 +65,18 @@ def record_usage_detailed(
     return logged.select("log_id", "seq", *STORED_TABLES["usage_log"].names[1:])
 
 
+@releases_stages
 def record_usage_clamped(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, audit: bool = False
 ) -> DataFrame:
     """Share out scarce stock in order of asking, granting what is left, and return the grants."""
     source = Store(spark, data_dir)
     requests, resources = source.tables("usage_requests", "stock_resources")
     grants = stage(usage_posting.allocate(requests, resources))
+    accepted = usage_posting.accepted_requests(grants)
     source.publish(
         out_dir,
-        usage_log=Inserted(usage_posting.accepted_requests(grants)),
+        **inserts(source, "usage_log", accepted, audit, draw_changes),
         stock_resources=usage_posting.draw_down(resources, grants, stamp=True),
         usage_requests=Consumed(),
     )
@@ -75,6 +84,7 @@ def record_usage_clamped(
     return grants.select("seq", "ts", "res_id", "requested", granted, "stock_after")
 
 
+@releases_stages
 def gated_usage_posting(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -86,13 +96,11 @@ def gated_usage_posting(
     source = Store(spark, data_dir)
     requests, resources, holidays = source.tables("usage_requests", "stock_resources", "holidays")
     posted = stage(usage_posting.post_requests(requests, resources, holidays))
-    denied = usage_posting.denied_updates(posted)
     source.publish(
         out_dir,
         usage_log=Inserted(usage_posting.accepted_requests(posted)),
         stock_resources=usage_posting.draw_down(resources, posted, stamp=True),
-        security_violations=Inserted(gate.violations(denied)),
-        audit_log=Inserted(gate.denial_entries(denied)),
+        **denial_records(source, usage_posting.denied_updates(posted)),
         rejected_usage_requests=usage_posting.rejected_requests(posted.where(~gate.is_denied())),
         usage_requests=Consumed(),
     )

@@ -1,4 +1,8 @@
-"""Jobs that raise purchase orders. Those that write append the new orders to ``reorders``."""
+"""Jobs that raise purchase orders.
+
+Those that write append the new orders to ``reorders``, and with ``audit`` an entry for each to
+``audit_log``.
+"""
 
 import logging
 from datetime import datetime, timedelta
@@ -9,20 +13,26 @@ from pyspark.sql import functions as F
 from tallyard.functions.verdicts import with_constraint
 from tallyard.operators import ordering
 from tallyard.operators.audit_trail import IMAGE_COLUMNS
+from tallyard.operators.ordering import order_changes
+from tallyard.plans.records import audit_records, inserts
 from tallyard.rules import DEFAULT_AS_OF, LOOKBACK_DAYS
+from tallyard.sources import logged
+from tallyard.sources.history import usage_in_reach
 from tallyard.sources.outputs import Appended, Consumed, Inserted
-from tallyard.sources.scratch import stage
+from tallyard.sources.scratch import releases_stages, stage
 from tallyard.sources.store import Store
 
 log = logging.getLogger(__name__)
 
 
+@releases_stages
 def reorder_sweep(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     *,
     as_of: datetime = DEFAULT_AS_OF,
+    audit: bool = False,
 ) -> DataFrame:
     """Order every low resource that has a supplier and is not on order; return what happened.
 
@@ -36,7 +46,7 @@ def reorder_sweep(
     raised = ordering.raised_orders(attempts)
     written = source.publish(
         out_dir,
-        reorders=Inserted(raised),
+        **inserts(source, "reorders", raised, audit, order_changes),
         sweep_summary=raised.agg(F.count("*").alias("orders_created")),
     )
     log.info("Orders created: %d", written.read("sweep_summary").first()[0])
@@ -53,17 +63,20 @@ def reorder_sweep(
     )
 
 
-def create_reorders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+@releases_stages
+def create_reorders(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, audit: bool = False
+) -> DataFrame:
     """Meet requests for orders where stock is low and nothing is on order; return the verdicts.
 
     Also writes ``rejected_reorder_requests``.
     """
     source = Store(spark, data_dir)
-    tables = source.tables("reorder_requests", "stock_resources", "reorders", "usage_log")
-    attempts = stage(ordering.judge_requests(*tables))
+    requests, *tables = source.tables("reorder_requests", "stock_resources", "reorders")
+    attempts = stage(ordering.judge_requests(requests, *tables, usage_in_reach(source, requests)))
     source.publish(
         out_dir,
-        reorders=Inserted(ordering.raised_orders(attempts)),
+        **inserts(source, "reorders", ordering.raised_orders(attempts), audit, order_changes),
         rejected_reorder_requests=ordering.rejected_requests(attempts),
         reorder_requests=Consumed(),
     )
@@ -79,22 +92,25 @@ def create_reorders(spark: SparkSession, data_dir: str, out_dir: str | None = No
     )
 
 
+@releases_stages
 def create_reorders_unchecked(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, audit: bool = False
 ) -> DataFrame:
     """Raise an order without a due date for every request, no questions asked; return the orders.
 
     Requests that no order could hold go to ``rejected_reorder_requests``.
     """
     source = Store(spark, data_dir)
-    tables = source.tables("reorder_requests", "stock_resources", "usage_log")
-    attempts = stage(ordering.judge_requests_unchecked(*tables))
+    requests, resources = source.tables("reorder_requests", "stock_resources")
+    usage = usage_in_reach(source, requests)
+    attempts = stage(ordering.judge_requests_unchecked(requests, resources, usage))
     undated = ordering.raised_orders(attempts).drop("expected_delivery")
     raised = source.with_new_ids("reorders", undated)
     rejected = ordering.rejected_requests(attempts)
     source.publish(
         out_dir,
         reorders=Appended(raised),
+        **(audit_records(*order_changes(raised)) if audit else {}),
         rejected_reorder_requests=with_constraint(rejected, ordering.CONSTRAINTS),
         reorder_requests=Consumed(),
     )
@@ -105,8 +121,7 @@ def create_reorders_unchecked(
 
 def threshold_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The allowed resource updates at which stock fell below its threshold."""
-    tables = Store(spark, data_dir).tables("row_changes", "holidays")
-    return ordering.allowed_crossings(*tables).select(
+    return _crossings(Store(spark, data_dir)).select(
         "seq",
         "ts",
         "res_id",
@@ -117,32 +132,39 @@ def threshold_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _automatic_attempts(source: Store) -> DataFrame:
-    changes, holidays, reorders, usage = source.tables(
-        "row_changes", "holidays", "reorders", "usage_log"
-    )
-    return ordering.judge_crossings(ordering.allowed_crossings(changes, holidays), reorders, usage)
+def _crossings(source: Store) -> DataFrame:
+    return ordering.allowed_crossings(*source.tables("row_changes", "holidays"))
 
 
+def _automatic_attempts(source: Store, crossings: DataFrame) -> DataFrame:
+    usage = usage_in_reach(source, crossings)
+    return ordering.judge_crossings(crossings, source.read("reorders"), usage)
+
+
+@releases_stages
 def auto_reorder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Order each resource that an allowed update takes below its threshold; return the orders.
 
-    Every attempt, even one that fails, adds an entry to ``audit_log``.
+    Every attempt, even one that fails, adds an entry to ``audit_log``. An update that an earlier
+    run has seen sets off nothing.
     """
     source = Store(spark, data_dir)
-    attempts = stage(_automatic_attempts(source))
+    crossings = logged.unrecorded(source, _crossings(source), "automatic_order")
+    attempts = stage(_automatic_attempts(source, crossings))
     raised = ordering.raised_orders(attempts)
     source.publish(
         out_dir,
         reorders=Inserted(raised),
         audit_log=Inserted(ordering.automatic_order_entries(attempts)),
+        **logged.noting(automatic_order=crossings),
     )
     return raised.select("res_id", "seq", "order_date", "quantity", "status", "expected_delivery")
 
 
 def audit_auto_reorders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit entries that automatic ordering leaves: each order's basis, and each failure."""
-    entries = ordering.automatic_order_entries(_automatic_attempts(Store(spark, data_dir)))
+    source = Store(spark, data_dir)
+    entries = ordering.automatic_order_entries(_automatic_attempts(source, _crossings(source)))
     return entries.select(
         "seq", "res_id", "operation_type", "status", *IMAGE_COLUMNS, "error_message"
     )

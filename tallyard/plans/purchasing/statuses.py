@@ -23,7 +23,7 @@ def update_reorder_status(
     judged = stage(order_status.judge_events(events, reorders))
     source.publish(
         out_dir,
-        reorders=order_status.advance(reorders, order_status.milestones(events)),
+        reorders=order_status.apply_judged(reorders, judged),
         rejected_status_events=order_status.rejected_events(judged),
         audit_log=Inserted(audit_trail.success_entries(order_status.order_updates(judged))),
         status_events=Consumed(),

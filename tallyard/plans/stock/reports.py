@@ -104,3 +104,14 @@ def threshold_review(
     """Whether each threshold covers the demand to be expected during a real lead time."""
     tables = _stock_and_movements(spark, data_dir, as_of - timedelta(days=days))
     return stock_planning.threshold_review(*tables, as_of, days)
+
+
+def stock_ageing(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """How old the stock on hand is and what it is worth, by the deliveries that it came from.
+
+    Stock that no delivery explains forms a last layer without an order or an age.
+    """
+    tables = Store(spark, data_dir).tables("stock_resources", "reorders")
+    return stock_planning.stock_layers(*tables, as_of)

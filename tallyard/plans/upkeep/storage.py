@@ -55,14 +55,19 @@ def write_daily_history(
     """Store the usage and audit logs in a folder per day, and return what each day holds.
 
     The days that are written replace the same days in ``out_dir``; its other days stay. Jobs that
-    start from ``out_dir`` keep the logs in this layout.
+    start from ``out_dir`` keep the logs in this layout. A range of days can only be rewritten in a
+    folder that already holds both logs, since it would otherwise pass for the whole history.
     """
     source = Store(spark, data_dir)
+    target = source.output(out_dir)
+    holds_logs = all(target.partitioning(log) == history.day_of(log) for log in DAILY_LOGS)
+    if (first_day, last_day) != (date.min, date.max) and not holds_logs:
+        raise ValueError(f"write the whole history to {target.uri} before rewriting some days")
     outputs = {
         log: history.by_day(log, history.read_days(source, log, first_day, last_day), replacing=())
         for log in DAILY_LOGS
     }
-    written = source.output(out_dir).update(outputs, others_from=source)
+    written = target.update(outputs, others_from=source)
 
     def days(log: str) -> DataFrame:
         day = F.expr(history.day_of(log)).alias("stored_day")

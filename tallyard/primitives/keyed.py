@@ -1,11 +1,14 @@
 """Joins and merges by key."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.functions.amounts import or_zero
+from tallyard.functions.text import record
+
 MAX_BROADCAST_SETTING = "spark.tallyard.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 32 << 20
 
@@ -70,3 +73,34 @@ def apply_changes(
     written = changes if deleted is None else changes.where(~deleted)
     untouched = stored.join(changes.select(*keys), list(keys), "left_anti")
     return written.select(*stored.columns).unionByName(untouched)
+
+
+def add_sums(
+    totals: DataFrame,
+    rows: DataFrame,
+    keys: Sequence[str],
+    effects: Mapping[str, Column],
+    sign: int = 1,
+) -> DataFrame:
+    """Add each effect of the rows to the column of that name in their key's totals, or undo it."""
+    sums = record(**{name: F.sum(effect) for name, effect in effects.items()})
+    added = {
+        name: (F.col(name) + or_zero(f"_sums.{name}") * sign).cast(totals.schema[name].dataType)
+        for name in effects
+    }
+    joined = totals.join(rows.groupBy(*keys).agg(sums.alias("_sums")), list(keys), "left")
+    return joined.withColumns(added).drop("_sums")
+
+
+def differing(new: DataFrame, old: DataFrame) -> DataFrame:
+    """The new rows that are not among the old ones, with nulls equal to each other."""
+    whole = F.struct(*new.columns)
+    return new.join(old.select(whole.alias("_old")), whole == F.col("_old"), "left_anti")
+
+
+def changes_to_subset(
+    new: DataFrame, old: DataFrame, keys: Sequence[str], belongs: Column
+) -> DataFrame:
+    """The new rows that matter to a table of those that ``belong``: they do so now, or did."""
+    leaving = new.where(~belongs).join(old.where(belongs).select(*keys), list(keys), "left_semi")
+    return differing(new.where(belongs), old).unionByName(leaving)

@@ -57,3 +57,4 @@ RESTRICTIONS = (WEEKDAY_RESTRICTION, HOLIDAY_RESTRICTION)
 # The accounts that stand in when no person is behind a row.
 SYSTEM_USER = "SYSTEM"
 SWEEP_APPROVER = "SYSTEM_AUTO"
+BACKFILL_USER = "BACKFILL"

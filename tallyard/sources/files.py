@@ -26,6 +26,10 @@ class Location:
         found = self._system.globStatus(self._path.suffix(f"/{pattern}")) or ()
         return (status.getPath().getName() for status in reversed(found))
 
+    def exists(self) -> bool:
+        """Whether there is such a file or folder."""
+        return self._system.exists(self._path)
+
     def read_text(self) -> str:
         """The content of this small file."""
         stream = self._system.open(self._path)
@@ -42,7 +46,7 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(self._path) or not self._system.rename(draft, self._path):
+        if self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(f"{self.uri} was created by another writer")
 
 

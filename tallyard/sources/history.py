@@ -6,8 +6,11 @@ from datetime import date, datetime, time
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.functions import dates
 from tallyard.functions.dates import moment
-from tallyard.sources.outputs import Partitioned, partition_names
+from tallyard.rules import LOOKBACK_DAYS
+from tallyard.sources.layout import partition_names
+from tallyard.sources.outputs import Partitioned
 from tallyard.sources.schemas import DAILY_LOGS, id_column
 from tallyard.sources.store import Store
 
@@ -39,6 +42,14 @@ def read_days(store: Store, log: str, first: date = date.min, last: date = date.
     return rows.where(F.col(DAILY_LOGS[log][0]).between(moment(start), moment(end)))
 
 
+def usage_in_reach(store: Store, calls: DataFrame) -> DataFrame:
+    """The usage log for sizing the calls' orders, without the stored days before any lookback."""
+    if store.partitioning("usage_log") != day_of("usage_log"):
+        return store.read("usage_log")
+    start = first_day(calls, F.col("ts") - dates.days(LOOKBACK_DAYS))
+    return store.read("usage_log", from_day(start))
+
+
 def days_to_rewrite(
     store: Store, log: str, times: DataFrame
 ) -> tuple[DataFrame, Collection[str] | None]:

@@ -23,12 +23,16 @@ def new_rows(
     table: str, calls: DataFrame, after: int, order: Sequence[str] = ("ts", "seq")
 ) -> DataFrame:
     """Add to each call the table's id, counting on from ``after``, and the columns it lacks."""
+    return with_defaults(table, numbered(calls, id_column(table), order, after))
+
+
+def with_defaults(table: str, calls: DataFrame) -> DataFrame:
+    """Add the table's columns that the calls lack."""
 
     def default(column: str) -> Column:
         if column in CALL_TIME_COLUMNS:
             return F.col("ts")
         return F.lit(FIXED_DEFAULTS.get(table, {}).get(column))
 
-    rows = numbered(calls, id_column(table), order, after)
-    omitted = [column for column in STORED_TABLES[table] if column.name not in rows.columns]
-    return rows.select("*", *(default(it.name).cast(it.dataType).alias(it.name) for it in omitted))
+    omitted = [column for column in STORED_TABLES[table] if column.name not in calls.columns]
+    return calls.select("*", *(default(it.name).cast(it.dataType).alias(it.name) for it in omitted))

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.session import shuffle_partitions
+from tallyard.primitives.keyed import apply_changes
+from tallyard.sources import upserts
 from tallyard.sources.files import Location
+from tallyard.sources.layout import PARTITION, Piece, TableFiles, partitions_in
 from tallyard.sources.schemas import SCHEMAS, conform
 
-PARTITION = "part"
-
 
 @dataclass(frozen=True)
 class Appended:
@@ -44,6 +44,19 @@ class Partitioned:
     replacing: Collection[str] | None = None
 
 
+@dataclass(frozen=True)
+class Upserted:
+    """Sets rows by their keys, the first of them an integer, or removes the ``deleted`` ones.
+
+    There is at most one row per key. A table that is not there yet begins as ``start``, or empty.
+    """
+
+    rows: DataFrame
+    keys: Sequence[str]
+    deleted: Column | bool = False
+    start: DataFrame | None = None
+
+
 @dataclass(frozen=True)
 class Split:
     """Replaces a stored table by the rows that pass, and the table ``rest`` by the others.
@@ -62,82 +75,49 @@ class Consumed:
 
 
 # A plain DataFrame replaces its table.
-Output = DataFrame | Appended | Inserted | Partitioned | Split | Consumed
+Output = DataFrame | Appended | Inserted | Partitioned | Upserted | Split | Consumed
 
 
-@dataclass(frozen=True)
-class TableFiles:
-    """Where a table lies: a list of paths, each with the name of its partition or ``None``.
-
-    The highest id in the first ``counted`` of them is known to be ``counted_id``.
-    """
-
-    paths: Sequence[tuple[str, str | None]] = ()
-    schema: dict | None = None
-    partitioned_by: str | None = None
-    sorted_by: Sequence[str] = ()
-    counted: int = 0
-    counted_id: int | None = None
-
-    def locations(self, wanted: Callable[[str], bool] = lambda _: True) -> list[str]:
-        """The paths, less those of partitions that are not ``wanted``."""
-        return [path for path, partition in self.paths if partition is None or wanted(partition)]
-
-
-def write(table: str, output: Output, before: TableFiles, folder: str) -> dict[str, TableFiles]:
+def write(
+    table: str, output: Output, before: TableFiles, folder: str, version: int
+) -> dict[str, TableFiles]:
     """Write an output to a new folder, and say where the tables that it changes lie afterwards."""
-    if isinstance(output, Consumed):
-        return {table: TableFiles()}
-    if isinstance(output, Split):
-        return _write_split(table, output, folder)
-    rows = output if isinstance(output, DataFrame) else output.rows
-    if table in SCHEMAS:
-        rows = conform(rows, table)
-
-    kept = before if isinstance(output, Appended) else TableFiles()
-    if isinstance(output, Partitioned):
-        kept = TableFiles(partitioned_by=output.by, sorted_by=output.sort)
-    written = _write_files(rows, kept, folder)
-    if isinstance(output, Partitioned) and output.replacing is not None:
-        if before.paths and before.partitioned_by != output.by:
-            raise ValueError(f"table {table} is laid out differently and must be replaced whole")
-        replaced = {*output.replacing, *(partition for _, partition in written)}
-        kept = replace(kept, paths=[entry for entry in before.paths if entry[1] not in replaced])
-    return {table: replace(kept, paths=[*kept.paths, *written], schema=rows.schema.jsonValue())}
-
-
-def partition_names(rows: DataFrame, by: str) -> set[str]:
-    """The partitions that the rows fall into. ``by`` must have few values, like days or buckets."""
-    return {row[0] for row in rows.select(F.expr(by).cast("string")).distinct().collect()}
+    blank = TableFiles(counted_id=before.counted_id)
+    match output:
+        case Consumed():
+            after = TableFiles()
+        case Split():
+            return _write_split(table, output, folder)
+        case Upserted(rows, _, deleted) if before.partitioned_by:
+            after = upserts.change(before, rows, F.lit(deleted), version, folder)
+        case Upserted(rows, keys, deleted, None):
+            after = upserts.create(rows.where(~F.lit(deleted)), keys, rows, folder)
+        case Upserted(rows, keys, deleted, start):
+            merged = apply_changes(start, rows, keys, F.lit(deleted))
+            after = upserts.create(merged, keys, start, folder)
+        case Appended(rows):
+            after = before.appended(_declared(rows, table), folder)
+        case Partitioned(rows, by, sort, replacing):
+            if replacing is not None and before.paths and before.partitioned_by != by:
+                raise ValueError(f"{table} is laid out differently and must be replaced whole")
+            kept = blank if replacing is None else before.without(replacing)
+            laid_out = replace(kept, partitioned_by=by, sorted_by=sort)
+            after = laid_out.rewritten(_declared(rows, table), folder)
+        case _:
+            after = blank.rewritten(_declared(output, table), folder)
+    return {table: after}
+
+
+def _declared(rows: DataFrame, table: str) -> DataFrame:
+    return conform(rows, table) if table in SCHEMAS else rows
 
 
 def _write_split(table: str, split: Split, folder: str) -> dict[str, TableFiles]:
     destination = F.when(split.passes, table).otherwise(split.rest)
     split.rows.withColumn(PARTITION, destination).write.partitionBy(PARTITION).parquet(folder)
-    written = _partitions_in(Location(split.rows.sparkSession, folder))
+    written = partitions_in(Location(split.rows.sparkSession, folder))
     schemas = {table: conform(split.rows, table).schema, split.rest: split.rows.schema}
     return {
-        name: TableFiles([(path, None) for path, to in written if to == name], schema.jsonValue())
-        for name, schema in schemas.items()
+        name: TableFiles([Piece(it.path) for it in written if it.partition == name], of.jsonValue())
+        for name, of in schemas.items()
     }
-
-
-def _write_files(rows: DataFrame, layout: TableFiles, folder: str) -> list[tuple[str, str | None]]:
-    if not layout.partitioned_by:
-        rows.write.parquet(folder)
-        return [(folder, None)]
-    # By range, a large partition is written by many tasks and a small one as a single file.
-    spark = rows.sparkSession
-    (
-        rows.withColumn(PARTITION, F.expr(layout.partitioned_by))
-        .repartitionByRange(shuffle_partitions(spark), PARTITION, *layout.sorted_by)
-        .sortWithinPartitions(PARTITION, *layout.sorted_by)
-        .write.partitionBy(PARTITION)
-        .parquet(folder)
-    )
-    return _partitions_in(Location(spark, folder))
-
-
-def _partitions_in(folder: Location) -> list[tuple[str, str]]:
-    prefix = f"{PARTITION}="
-    return [(f"{folder.uri}/{it}", it.removeprefix(prefix)) for it in folder.names(f"{prefix}*")]

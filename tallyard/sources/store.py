@@ -10,6 +10,7 @@ an output folder a complete input for the next job. Nothing is ever overwritten
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import asdict, replace
@@ -17,14 +18,18 @@ from datetime import datetime
 from uuid import uuid4
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyard.primitives.measures import running_sum
+from tallyard.primitives.ordered import OrderedGroups
 from tallyard.session import prepare, side_by_side
+from tallyard.sources import upserts
 from tallyard.sources.files import Location
 from tallyard.sources.inserts import new_rows
-from tallyard.sources.outputs import Appended, Inserted, Output, TableFiles, write
+from tallyard.sources.layout import Piece, TableFiles, partition_names, scan
+from tallyard.sources.outputs import Appended, Inserted, Output, Partitioned, write
 from tallyard.sources.schemas import (
     DAILY_LOGS,
     FEEDS,
@@ -49,17 +54,17 @@ class Store:
         self.uri = self._folder.uri
 
         manifest = {"version": 0, "batch_id": None, "tables": {}}
-        if newest := next(self._folder.names(f"{MANIFESTS}/*.json"), None):
-            manifest = json.loads((self._folder / f"{MANIFESTS}/{newest}").read_text())
+        if newest := self._newest_version():
+            manifest = json.loads(self._manifest(newest).read_text())
         self.version: int = manifest["version"]
         self.batch_id: int | None = manifest["batch_id"]
-        self._tables = {name: TableFiles(**files) for name, files in manifest["tables"].items()}
+        self._tables = {name: TableFiles.from_json(it) for name, it in manifest["tables"].items()}
 
         # A feed that is put into a published folder brings the next period's calls.
         for file_name in self._folder.names("{" + ",".join(SCHEMAS) + "}.parquet"):
             name = file_name.removesuffix(".parquet")
             if name in FEEDS or name not in self._tables:
-                self._tables[name] = TableFiles([(f"{self.uri}/{file_name}", None)])
+                self._tables[name] = TableFiles([Piece(f"{self.uri}/{file_name}")])
         self._highest_ids: dict[str, int | None] = {}
 
     def __contains__(self, table: str) -> bool:
@@ -70,13 +75,22 @@ class Store:
         if table not in self:
             raise FileNotFoundError(f"there is no table {table} in {self.uri}")
         files = self._tables[table]
-        paths = files.locations(wanted)
         if files.schema:
-            return self._scan(paths, StructType.fromJson(files.schema))
-        if paths:
+            return upserts.read(self.spark, files, wanted)
+        if paths := files.locations(wanted):
             return conform(self.spark.read.parquet(*paths), table)
         return no_rows(self.spark, SCHEMAS[table])
 
+    def rows_for(self, table: str, ids: DataFrame) -> DataFrame:
+        """The rows with one of some ids, skipping the buckets or row groups that can have none."""
+        (key,), files = ids.columns, self._files(table)
+        if key in files.sorted_by[:1] and key in files.partitioned_by:
+            rows = self.read(table, partition_names(ids, files.partitioned_by).__contains__)
+        else:
+            lowest, highest = ids.agg(F.min(key), F.max(key)).first()
+            rows = self.read(table).where(F.col(key).between(lowest, highest))
+        return rows.join(ids.distinct(), key, "left_semi")
+
     def tables(self, *names: str, since: datetime = datetime.min) -> list[DataFrame]:
         """Read several tables for a job that has no use for log rows before ``since``.
 
@@ -108,23 +122,43 @@ class Store:
 
     def locations(self) -> set[str]:
         """The files and folders, here or in earlier folders, that the tables are made of."""
-        return {path for files in self._tables.values() for path in files.locations()}
+        parts = (it for files in self._tables.values() for it in (files, files.pending) if it)
+        return {path for part in parts for path in part.locations()}
 
     def highest_id(self, table: str) -> int:
         """The id after which new rows are numbered; 0 if the table is empty or not there yet.
 
-        Once rows have been appended, only the last of them are read to find it.
+        Only the rows that were written last are read to find it, and it does not go down when a
+        rewrite of some days removes rows.
         """
         if table not in self._highest_ids:
             files, key = self._files(table), id_column(table)
-            ids = self._scan(files.locations()[files.counted :], StructType([SCHEMAS[table][key]]))
+            uncounted = files.locations()[files.counted :]
+            ids = scan(self.spark, uncounted, StructType([SCHEMAS[table][key]]))
             highest = F.greatest(F.max(key), F.lit(files.counted_id))
             self._highest_ids[table] = ids.agg(highest).first()[0]
         return self._highest_ids[table] or 0
 
-    def with_new_ids(self, table: str, calls: DataFrame) -> DataFrame:
+    def with_new_ids(
+        self, table: str, calls: DataFrame, order: Sequence[str] = Inserted.order
+    ) -> DataFrame:
         """The calls as new rows of a stored table, staged, for a job that also needs their ids."""
-        return stage(new_rows(table, calls, self.highest_id(table)))
+        return stage(new_rows(table, calls, self.highest_id(table), order))
+
+    def reserve_ids(self, calls: DataFrame, **rows_per_call: Column) -> DataFrame:
+        """Stage calls with the first id that each takes in several tables; null for none.
+
+        The calls are put in time order once, however many tables they add rows to.
+        """
+        counts = {table: count.cast("int") for table, count in rows_per_call.items()}
+        taken = {id_column(table): running_sum(it, own_row=False) for table, it in counts.items()}
+        highest = side_by_side(self.spark, self.highest_id, counts)
+        firsts = {
+            key: F.when(count > 0, F.col(key) + after + 1)
+            for key, count, after in zip(taken, counts.values(), highest)
+        }
+        ordered = OrderedGroups.of(calls, [], Inserted.order)
+        return stage(ordered.measured(**taken).rows.withColumns(firsts))
 
     def output(self, out_dir: str | None) -> Store:
         """The folder that a job on this store writes to: a scratch folder if none is given."""
@@ -156,18 +190,27 @@ class Store:
     def _files(self, table: str) -> TableFiles:
         return self._tables.get(table, TableFiles())
 
-    def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
-        if not paths:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+    def _manifest(self, version: int) -> Location:
+        return self._folder / f"{MANIFESTS}/{version:010d}.json"
+
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last one without listing them all."""
+
+        def is_missing(version: int) -> bool:
+            return not self._manifest(version).exists()
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
 
     def _write(self, table: str, output: Output, folder: str) -> dict[str, TableFiles]:
         before = self._files(table)
         if isinstance(output, Inserted):
             output = Appended(new_rows(table, output.rows, self.highest_id(table), output.order))
-        if isinstance(output, Appended) and table in STORED_TABLES:
+        if isinstance(output, Appended | Partitioned) and table in STORED_TABLES and before.paths:
             before = replace(before, counted=len(before.paths), counted_id=self.highest_id(table))
-        return write(table, output, before, folder)
+        return write(table, output, before, folder, self.version)
 
     def _write_all(self, outputs: Mapping[str, Output], target: Store) -> dict[str, TableFiles]:
         attempt = f"{target.version + 1:010d}-{uuid4().hex[:12]}"
@@ -185,5 +228,5 @@ class Store:
             "batch_id": batch_id,
             "tables": {name: asdict(files) for name, files in tables.items()},
         }
-        (self._folder / f"{MANIFESTS}/{version:010d}.json").create_text(json.dumps(manifest))
+        self._manifest(version).create_text(json.dumps(manifest))
         return Store(self.spark, self.uri)

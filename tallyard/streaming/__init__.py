@@ -6,6 +6,6 @@ corrects what is stored, and the result does not depend on how the stream is cut
 A job reads the files that have arrived and then returns its stored result; run it again with the
 same ``out_dir`` to take in newer files. With ``every`` it keeps running at that interval instead.
 
-To spot a row that is sent again, a job remembers every ``seq`` for good. Where repeats are known
-to come within some time, such as ``"7 days"``, pass it as ``forget_after`` to bound that state.
+To spot a row that is sent again, however late, a job remembers every ``seq`` in Spark's state
+store, which is spread by key and kept on disk.
 """

@@ -8,11 +8,13 @@ from tallyard.functions.dates import seconds_between
 from tallyard.operators import audit_trail, gate
 from tallyard.operators.audit_trail import ENTRY_COLUMNS, HEADLINE_COLUMNS, IMAGE_COLUMNS
 from tallyard.operators.calendar_rule import with_restriction
-from tallyard.operators.feeds import changes_to
+from tallyard.operators.feeds import changes_to, once
 from tallyard.operators.investigations import denial_bursts
+from tallyard.plans.records import missing_denial_records
 from tallyard.primitives.keyed import lookup, union_all
 from tallyard.sources import history
-from tallyard.sources.outputs import Appended, Inserted, Output, Partitioned, partition_names
+from tallyard.sources.layout import partition_names
+from tallyard.sources.outputs import Appended, Output, Partitioned
 from tallyard.sources.schemas import FEEDS
 from tallyard.sources.scratch import stage
 from tallyard.sources.store import Store
@@ -28,28 +30,26 @@ def stream_gate(
     *,
     files_per_batch: int | None = None,
     every: str | None = None,
-    forget_after: str | None = None,
 ) -> DataFrame:
     """Route resource changes to ``allowed_changes`` or ``denied_changes``, and return them all.
 
-    Each denial also goes into the stream's own ``security_violations`` and ``audit_log``.
+    Each denial is also appended to ``security_violations`` and ``audit_log``, which continue the
+    input's logs and their ids.
     """
     source = Store(spark, data_dir)
     verdict = ("restriction", "error_code", "error_message")
 
-    def step(changes: DataFrame, _: Store) -> dict[str, Output]:
+    def step(changes: DataFrame, stored: Store) -> dict[str, Output]:
         judged = gate.judge(changes, source.read("holidays"))
         denied = gate.denied_changes(judged)
         return {
             "allowed_changes": Appended(gate.allowed_changes(judged)),
             "denied_changes": Appended(denied.select(*FEEDS["row_changes"].names, *verdict)),
-            "security_violations": Inserted(gate.violations(denied)),
-            "audit_log": Inserted(gate.denial_entries(denied)),
+            **missing_denial_records(source, denied, stored),
         }
 
     changes = changes_to(source.stream("row_changes", files_per_batch), rules.RESOURCES)
-    fresh = runner.without_repeats(changes, forget_after)
-    stored = runner.run(fresh, source.output(out_dir), step, every)
+    stored = runner.run(once(changes), source.output(out_dir), step, every, start=source)
     allowed = F.col("restriction").isNull().alias("allowed")
     return union_all(*stored.tables("allowed_changes", "denied_changes")).select(
         "seq", "ts", "op", "res_id", "user_name", allowed, "restriction", "error_code"
@@ -63,7 +63,6 @@ def stream_audit(
     *,
     files_per_batch: int | None = None,
     every: str | None = None,
-    forget_after: str | None = None,
 ) -> DataFrame:
     """Append an entry for each change that the gate lets through to ``audit_trail``; return it."""
     source = Store(spark, data_dir)
@@ -76,8 +75,7 @@ def stream_audit(
 
     row_changes = source.stream("row_changes", files_per_batch)
     changes = changes_to(row_changes, rules.RESOURCES, rules.USAGE_LOG, rules.REORDERS)
-    fresh = runner.without_repeats(changes, forget_after)
-    stored = runner.run(fresh, source.output(out_dir), step, every)
+    stored = runner.run(once(changes), source.output(out_dir), step, every)
     return stored.read("audit_trail").select("seq", *HEADLINE_COLUMNS, *IMAGE_COLUMNS)
 
 
@@ -90,7 +88,6 @@ def stream_denial_bursts(
     min_denials: int = 3,
     files_per_batch: int | None = None,
     every: str | None = None,
-    forget_after: str | None = None,
 ) -> DataFrame:
     """Keep and return ``denial_alerts``: the runs of denials by one user with only short gaps.
 
@@ -117,7 +114,7 @@ def stream_denial_bursts(
 
     changes = changes_to(source.stream("row_changes", files_per_batch), rules.RESOURCES)
     denied = with_restriction(changes, source.read("holidays")).where("restriction IS NOT NULL")
-    fresh = runner.without_repeats(denied.select("seq", "ts", "user_name", "res_id"), forget_after)
+    fresh = once(denied.select("seq", "ts", "user_name", "res_id"))
     return runner.run(fresh, source.output(out_dir), step, every).read("denial_alerts")
 
 

@@ -1,24 +1,20 @@
 """Streams that keep a copy of a stored table current.
 
 Spark's state holds a few deciding events per row. They are minima and maxima, which repeats and
-late arrivals cannot upset. A mirror is stored in buckets by range of ids, so that recent rows
-lie together, and each batch rewrites only the buckets of the rows that it changed.
+late arrivals cannot upset. Each batch upserts the rows whose deciding events it touched.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard import rules
 from tallyard.operators import merges, order_status
 from tallyard.operators.feeds import changes_to
-from tallyard.primitives.keyed import apply_changes
-from tallyard.sources.outputs import Output, Partitioned, partition_names
-from tallyard.sources.schemas import id_column
+from tallyard.sources.outputs import Output, Upserted
+from tallyard.sources.scratch import stage
 from tallyard.sources.store import Store
 from tallyard.streaming import runner
 
-ROWS_PER_BUCKET = 1_000_000
-
 
 def stream_reorder_status(
     spark: SparkSession,
@@ -32,9 +28,10 @@ def stream_reorder_status(
     source = Store(spark, data_dir)
     reorders = source.read("reorders")
 
-    def step(milestones: DataFrame, stored: Store) -> dict[str, Output]:
-        touched = reorders.join(milestones, "order_id", "left_semi")
-        return _upsert(stored, "reorders", reorders, order_status.advance(touched, milestones))
+    def step(milestones: DataFrame, _: Store) -> dict[str, Output]:
+        touched = source.rows_for("reorders", milestones.select("order_id"))
+        advanced = stage(order_status.advance(touched, milestones))
+        return {"reorders": Upserted(advanced, ["order_id"], start=reorders)}
 
     events = source.stream("status_events", files_per_batch)
     stored = runner.run(order_status.milestones(events), source.output(out_dir), step, every)
@@ -55,36 +52,10 @@ def stream_resource_upsert(
     source = Store(spark, data_dir)
     resources = source.read("stock_resources")
 
-    def step(last_changes: DataFrame, stored: Store) -> dict[str, Output]:
-        return _upsert(stored, "stock_resources", resources, last_changes, merges.is_delete())
+    def step(changes: DataFrame, _: Store) -> dict[str, Output]:
+        return {"stock_resources": Upserted(changes, ["res_id"], merges.is_delete(), resources)}
 
     changes = changes_to(source.stream("row_changes", files_per_batch), rules.RESOURCES)
     usable = changes.where(merges.is_delete() | F.col("new_row").isNotNull())
     stored = runner.run(merges.last_resource_changes(usable), source.output(out_dir), step, every)
     return stored.read("stock_resources")
-
-
-def _upsert(
-    stored: Store,
-    table: str,
-    snapshot: DataFrame,
-    changes: DataFrame,
-    deleted: Column | None = None,
-) -> dict[str, Output]:
-    """Merge changed rows into the mirror. The first batch builds it from the snapshot."""
-    key = id_column(table)
-    if table in stored:
-        bucket = stored.partitioning(table)
-        touched = partition_names(changes, bucket)
-        rows = stored.read(table, lambda name: name in touched)
-    else:
-        bucket, touched, rows = _id_ranges(snapshot, key), None, snapshot
-    merged = apply_changes(rows, changes, [key], deleted)
-    return {table: Partitioned(merged, bucket, [key], touched)}
-
-
-def _id_ranges(snapshot: DataFrame, key: str) -> str:
-    """The SQL expression for a row's bucket. Ids beyond the snapshot's get one on either side."""
-    lowest, highest, count = snapshot.agg(F.min(key), F.max(key), F.count("*")).first()
-    bounds = f"{lowest or 0}, {(highest or 0) + 1}"
-    return f"coalesce(width_bucket({key}, {bounds}, {count // ROWS_PER_BUCKET + 1}), 0)"

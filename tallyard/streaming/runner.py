@@ -1,9 +1,8 @@
 """Exactly-once micro-batches on top of :class:`~tallyard.sources.store.Store`."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyard.session import set_defaults
 from tallyard.sources.outputs import Output
@@ -22,32 +21,23 @@ STATE_SETTINGS = {
 BatchStep = Callable[[DataFrame, Store], Mapping[str, Output]]
 
 
-def without_repeats(
-    rows: DataFrame, forget_after: str | None, keys: Sequence[str] = ("seq",)
-) -> DataFrame:
-    """Drop the rows that were sent before, remembering every key or only the recent ones.
-
-    ``forget_after`` counts from a row's arrival, not from its ``ts``, so no row is ever late.
-    """
-    if forget_after is None:
-        return rows.dropDuplicates(list(keys))
-    return (
-        rows.withColumn("arrived", F.current_timestamp())
-        .withWatermark("arrived", forget_after)
-        .dropDuplicatesWithinWatermark(list(keys))
-        .drop("arrived")
-    )
-
-
-def run(rows: DataFrame, target: Store, step: BatchStep, every: str | None = None) -> Store:
+def run(
+    rows: DataFrame,
+    target: Store,
+    step: BatchStep,
+    every: str | None = None,
+    start: Store | None = None,
+) -> Store:
     """Feed a stream through ``step`` into the target, and return the target as it is afterwards.
 
     ``step`` gets a micro-batch and the stored tables and says how those change. Its outputs are
     published together with the batch's number, so a batch that is replayed after a stop is
-    recognised and skipped.
+    recognised and skipped. A new target begins with the tables of ``start``, or with none.
     """
     spark = target.spark
     set_defaults(spark, STATE_SETTINGS)
+    if start and target.version == 0:
+        target.update({}, others_from=start)
 
     def publish(batch: DataFrame, batch_id: int | None) -> None:
         with staging_scope():
@@ -71,6 +61,6 @@ def run(rows: DataFrame, target: Store, step: BatchStep, every: str | None = Non
         query.awaitTermination()
     finally:
         query.stop()
-    if Store(spark, target.uri).version == 0:
+    if Store(spark, target.uri).batch_id is None:
         publish(no_rows(spark, rows.schema), batch_id=None)
     return Store(spark, target.uri)

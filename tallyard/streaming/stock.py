@@ -1,16 +1,27 @@
 """Streams that follow demand and stock as requests come in."""
 
-from datetime import datetime, time
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.functions import dates
 from tallyard.functions.amounts import total
-from tallyard.operators import monitor
+from tallyard.operators import deliveries, monitor, usage_posting
+from tallyard.operators.deliveries import is_booked
+from tallyard.operators.feeds import once
+from tallyard.operators.monitor import CALL_KEYS, went_through
+from tallyard.primitives.keyed import changes_to_subset, differing
+from tallyard.rules import LOOKBACK_DAYS
 from tallyard.sources import history
-from tallyard.sources.outputs import Output, Partitioned, partition_names
+from tallyard.sources.layout import partition_names
+from tallyard.sources.outputs import Appended, Output, Partitioned, Upserted
+from tallyard.sources.scratch import stage
 from tallyard.sources.store import Store
 from tallyard.streaming import runner
+from tallyard.streaming.journal import Journal, earliest_calls
+
+_BALANCES = "stock_balances"
 
 
 def stream_daily_demand(
@@ -20,7 +31,6 @@ def stream_daily_demand(
     *,
     files_per_batch: int | None = None,
     every: str | None = None,
-    forget_after: str | None = None,
 ) -> DataFrame:
     """Keep and return ``daily_demand``: what was asked of each resource per day, met or not."""
     source = Store(spark, data_dir)
@@ -48,8 +58,7 @@ def stream_daily_demand(
         .where(F.col("res_id").isNotNull() & (F.col("quantity_used") > 0))
         .select("seq", "ts", "res_id", "quantity_used")
     )
-    fresh = runner.without_repeats(requests, forget_after)
-    return runner.run(fresh, source.output(out_dir), step, every).read("daily_demand")
+    return runner.run(once(requests), source.output(out_dir), step, every).read("daily_demand")
 
 
 def stream_stock_monitor(
@@ -59,44 +68,103 @@ def stream_stock_monitor(
     *,
     files_per_batch: int | None = None,
     every: str | None = None,
-    forget_after: str | None = None,
 ) -> DataFrame:
     """Keep and return ``stock_balances`` as usage requests and order events come in.
 
-    Also keeps ``raised_orders``, ``rejections`` and the ``journal`` of all calls. A late call can
-    change every later verdict on its resource, so each batch winds the balances back to the start
-    of its earliest day and replays from there. Earlier days of the journal are not rewritten.
+    Also keeps ``raised_orders``, ``rejections``, ``order_statuses`` and the ``journal`` of all
+    calls. A late call can change every later verdict on its resource, so that one resource is wound
+    back to the call's time and replayed. Only what has changed is written.
     """
     source = Store(spark, data_dir)
-    resources, reorders, usage = source.tables("stock_resources", "reorders", "usage_log")
-
-    def step(calls: DataFrame, stored: Store) -> dict[str, Output]:
-        if "journal" in stored:
-            first_day = history.first_day(calls, "ts")
-            is_undone = history.from_day(first_day)
-            undone = stored.read("journal", is_undone)
-            settled = stored.read("journal", lambda day: not is_undone(day))
-            since = datetime.combine(first_day, time.min)
-            opening = monitor.rewind(stored.read("stock_balances"), undone, since)
-            calls = calls.unionByName(undone.select(*calls.columns))
-        else:
-            settled = monitor.nothing_settled(calls)
-            opening = monitor.opening_balances(resources, reorders)
-        journal, balances = monitor.replay(calls, opening, settled, reorders, usage)
-        days = partition_names(journal, "to_date(ts)")
-        return {
-            "journal": Partitioned(journal, "to_date(ts)", ["feed", "seq"], days),
-            "rejections": Partitioned(monitor.rejections(journal), "to_date(ts)", ["seq"], days),
-            "stock_balances": balances,
-            "raised_orders": monitor.raised_orders(balances),
-        }
-
     calls = monitor.merged_calls(
         source.stream("usage_requests", files_per_batch),
         source.stream("status_events", files_per_batch),
-    )
-    fresh = runner.without_repeats(calls, forget_after, keys=("feed", "seq"))
-    balances = runner.run(fresh, source.output(out_dir), step, every).read("stock_balances")
-    return balances.select(
+    ).dropDuplicates(list(CALL_KEYS))
+    stored = runner.run(calls, source.output(out_dir), partial(_post_calls, source), every)
+    return stored.read(_BALANCES).select(
         "res_id", "stock_level", "accepted", "rejected", "delivered", "order_date", "order_quantity"
     )
+
+
+def stream_bulk_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Keep and return ``stock_balances`` as bulk receipts and returns come in.
+
+    Also keeps ``rejected_delivery_calls``, the ``failed_delivery_lines`` as they stand now and the
+    ``journal`` of all lines. A late line has the later lines of its resource judged again, since it
+    changes what there was to return.
+    """
+    source = Store(spark, data_dir)
+    batches = once(source.stream("delivery_batches", files_per_batch))
+    stored = runner.run(batches, source.output(out_dir), partial(_post_receipts, source), every)
+    return stored.read(_BALANCES)
+
+
+def _post_calls(source: Store, new: DataFrame, stored: Store) -> dict[str, Output]:
+    journal = Journal(stored, CALL_KEYS, monitor.JOURNAL_SCHEMA)
+    new = monitor.with_resources(new, source.rows_for("reorders", new.select("order_id")))
+    starts = stage(earliest_calls(new))
+    undone = journal.since(starts)
+    calls = new.unionByName(undone.select(*new.columns))
+
+    initial = monitor.opening_balances(*source.tables("stock_resources", "reorders"))
+    present = _present_balances(stored, initial, starts)
+    opening = monitor.rewind(present, starts, undone)
+    orders = source.rows_for("reorders", calls.select("order_id"))
+    if "order_statuses" in stored:
+        statuses = stored.rows_for("order_statuses", calls.select("order_id"))
+        orders = monitor.rewind_orders(orders, statuses, undone)
+    judged = monitor.judge_calls(calls, opening, orders)
+    entries = journal.entries(judged)
+
+    triggers = monitor.order_triggers(judged)
+    lookbacks = triggers.select("res_id", (F.col("ts") - dates.days(LOOKBACK_DAYS)).alias("since"))
+    settled = differing(journal.since(lookbacks), undone)
+    logged = history.usage_in_reach(source, triggers)
+    usage = usage_posting.usage_including(logged, settled.unionByName(entries))
+    closing = stage(monitor.closing_balances(opening, judged, triggers, usage))
+
+    has_order = F.col("order_date").isNotNull()
+    now, before = monitor.raised_orders(closing), monitor.raised_orders(present)
+    ordered = changes_to_subset(now, before, ["res_id"], has_order)
+    rejected = changes_to_subset(entries, undone, CALL_KEYS, ~went_through())
+    rejected = rejected.drop("old_status", "received", "opened")
+    return {
+        **journal.adding(differing(entries, undone)),
+        _BALANCES: Upserted(closing, ["res_id"], start=initial),
+        "order_statuses": Upserted(monitor.order_statuses(judged), ["order_id"]),
+        "raised_orders": Upserted(ordered, ["res_id"], ~has_order),
+        "rejections": Upserted(rejected, CALL_KEYS, went_through()),
+    }
+
+
+def _post_receipts(source: Store, batches: DataFrame, stored: Store) -> dict[str, Output]:
+    journal = Journal(stored, deliveries.LINE_KEYS, deliveries.JOURNAL_SCHEMA)
+    new = deliveries.bookable_lines(batches)
+    starts = stage(earliest_calls(new))
+    undone = journal.since(starts)
+
+    initial = deliveries.opening_balances(source.read("stock_resources"))
+    opening = deliveries.rewind(_present_balances(stored, initial, starts), undone)
+    lines = new.unionByName(undone.select(*new.columns))
+    entries = stage(journal.entries(deliveries.post_lines(lines, opening)))
+    closing = stage(deliveries.closing_balances(opening, entries))
+    failed = changes_to_subset(entries, undone, journal.keys, ~is_booked())
+    return {
+        **journal.adding(differing(entries, undone)),
+        _BALANCES: Upserted(closing, ["res_id"], start=initial),
+        "failed_delivery_lines": Upserted(failed, journal.keys, is_booked()),
+        "rejected_delivery_calls": Appended(deliveries.judge_lists(batches).where(~is_booked())),
+    }
+
+
+def _present_balances(stored: Store, initial: DataFrame, touched: DataFrame) -> DataFrame:
+    if _BALANCES in stored:
+        return stage(stored.rows_for(_BALANCES, touched.select("res_id")))
+    return stage(initial.join(touched, "res_id", "left_semi"))

@@ -1,7 +1,7 @@
 """Posting a whole period, beside a clerk who takes the calls one at a time."""
 
 from collections import Counter
-from datetime import timedelta
+from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
@@ -16,6 +16,7 @@ from tallyard.sources.schemas import STORED_TABLES, id_column
 from tallyard.sources.store import Store
 from tests import odd_tables
 from tests.support import assert_same_rows, read_rows, values, write_tables
+from tests.worked.tables import SATURDAY, SUNDAY, changes, draws, orders
 
 EDITED_TABLES = {"RESOURCES": "stock_resources", "USAGE_LOG": "usage_log", "REORDERS": "reorders"}
 
@@ -29,7 +30,7 @@ class Clerk:
             for table in EDITED_TABLES.values()
         }
         self.resources, self.usage, self.orders = self.tables.values()
-        self.stored_usage, self.draws = dict(self.usage), list(self.usage.values())
+        self.stored_usage = dict(self.usage)
         self.closed_days = {row["holiday_date"] for row in read_rows(folder, "holidays")}
         self.new_usage, self.new_orders = [], []
         self.outcomes, self.audited = {}, Counter()
@@ -50,13 +51,13 @@ class Clerk:
         self.audited["RESOURCES", op, "DENIED"] += 1
         return f"{'HOLIDAY' if self.now.date() in self.closed_days else 'WEEKDAY'}_RESTRICTION"
 
-    def order(self, res_id, approved_by=None):
-        orders = [*self.orders.values(), *self.new_orders]
-        if any(it["res_id"] == res_id and it["status"] in ACTIVE_STATUSES for it in orders):
+    def order(self, res_id, until, approved_by=None):
+        placed = [*self.orders.values(), *self.new_orders]
+        if any(it["res_id"] == res_id and it["status"] in ACTIVE_STATUSES for it in placed):
             return "ACTIVE_ORDER"
         since, twice = self.now - timedelta(days=30), 2 * self.resources[res_id]["threshold"]
-        own = [it for it in self.draws if it["res_id"] == res_id]
-        used = [it["quantity_used"] for it in own if since <= it["date_used"] <= self.now]
+        own = [it for it in [*self.usage.values(), *self.new_usage] if it["res_id"] == res_id]
+        used = [it["quantity_used"] for it in own if since <= it["date_used"] <= until]
         size = max(Decimal(37) * sum(used) / max(len(used), 1), twice).quantize(1, ROUND_HALF_UP)
         size = size if size > 0 else twice
         if not 0 < size < 10**8:
@@ -70,7 +71,7 @@ class Clerk:
         new = self.resources[res_id]
         if old and None not in (old["stock_level"], old["threshold"]):
             if old["stock_level"] >= old["threshold"] and new["stock_level"] < new["threshold"]:
-                outcome = self.order(res_id)
+                outcome = self.order(res_id, self.now)
                 self.audited["RESOURCES", "AUTO_REORDER", "SUCCESS"] += outcome == "CREATED"
                 failed = outcome == "INVALID_QUANTITY"
                 self.audited["RESOURCES", "AUTO_REORDER_ERROR", "ERROR"] += failed
@@ -96,14 +97,13 @@ class Clerk:
         def positive(field):
             return (new.get(field) or 0) > 0
 
-        if name == "REORDERS":
-            if op != "DELETE" and not (positive("quantity") and new["status"] in ORDER_STATUSES):
+        if op == "DELETE":
+            self.tables[table].pop(key, None)
+        elif name == "REORDERS":
+            if not (positive("quantity") and new["status"] in ORDER_STATUSES):
                 return "INVALID_ROW"
-            status = None if op == "DELETE" else new["status"]
             order = self.orders.setdefault(key, {"order_date": self.now})
-            order.update(ids, quantity=new.get("quantity"), status=status)
-        elif op == "DELETE":
-            self.tables[table].pop(key, None)
+            order.update(ids, quantity=new["quantity"], status=new["status"])
         elif name == "USAGE_LOG":
             if not (positive("quantity_used") and new["date_used"]):
                 return "INVALID_ROW"
@@ -167,7 +167,6 @@ class Clerk:
         if denial := self.denial():
             return denial
         self.new_usage.append({"res_id": res_id, "date_used": self.now, "quantity_used": quantity})
-        self.draws.append(self.new_usage[-1])
         self.audited["USAGE_LOG", "INSERT", "SUCCESS"] += 1
         return self.move(res_id, -quantity)
 
@@ -177,7 +176,7 @@ class Clerk:
             return "UNKNOWN_RESOURCE"
         if resource["stock_level"] >= resource["threshold"]:
             return "NOT_LOW"
-        return self.order(call["res_id"], call["approved_by"])
+        return self.order(call["res_id"], datetime.max, call["approved_by"])
 
 
 @pytest.mark.parametrize(("seed", "slice_rows"), [(7, 100_000), (11, 20)])
@@ -193,7 +192,7 @@ def test_all_feeds_end_as_if_posted_one_call_at_a_time(spark, tmp_path, out_dir,
 
     added = {"stock_resources": [], "usage_log": clerk.new_usage, "reorders": clerk.new_orders}
     for table, new in added.items():
-        kept = [it for it in clerk.tables[table].values() if it.get("status", "") is not None]
+        kept = list(clerk.tables[table].values())
         rows = written.read(table).orderBy(id_column(table)).collect()
         columns = STORED_TABLES[table].names
         assert_same_rows(rows[: len(kept)], [map(row.get, columns) for row in kept])
@@ -206,3 +205,30 @@ def test_all_feeds_end_as_if_posted_one_call_at_a_time(spark, tmp_path, out_dir,
     before, after = (store.read("security_violations").count() for store in (source, written))
     assert after - before == denials
     assert all(written.read(feed).isEmpty() for feed in FEED_ORDER)
+
+
+def test_orders_see_the_log_of_their_time_and_a_delete_ends_a_life(spark, inputs, out_dir):
+    ids, corrected = (1, 2, 3), {"date_used": "2025-12-30", "quantity_used": 10}
+    crossing = {"ts": "2026-01-10", "quantity_used": 2}
+    folder = inputs(
+        stock_resources=[{"res_id": it, "stock_level": 10, "threshold": 10} for it in ids],
+        usage_log=draws("res_id", *zip(ids), date_used="2025-12-30", quantity_used=1000),
+        usage_requests=[{"seq": it, "res_id": it, **crossing} for it in ids],
+        reorders=orders(
+            "res_id order_date status approved_by actual_delivery",
+            (9, "2025-02-01", "Delivered", "bo", "2025-02-09"),
+        ),
+        row_changes=changes(
+            "ts table_name op res_id log_id order_id new_row",
+            (SATURDAY, "USAGE_LOG", "DELETE", 1, 1, None, None),
+            (SATURDAY, "USAGE_LOG", "UPDATE", 2, 2, None, corrected),
+            ("2026-01-11", "USAGE_LOG", "UPDATE", 3, 3, None, corrected),
+            (SATURDAY, "REORDERS", "DELETE", 9, None, 1, None),
+            (SUNDAY, "REORDERS", "INSERT", 9, None, 1, {"quantity": 5, "status": "Pending"}),
+        ),
+    )
+    post_all_feeds(spark, folder, out_dir)
+    reorders = Store(spark, out_dir).read("reorders")
+    assert values(reorders, "res_id", "quantity") == [(1, 74), (2, 222), (3, 18537), (9, 5)]
+    stamps = values(reorders.where("res_id = 9"), "order_date", "approved_by", "actual_delivery")
+    assert stamps == [(datetime(2026, 1, 4), None, None)]

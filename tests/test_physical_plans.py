@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.catalog import JOBS
+from tallyard.operators import lookback
 from tallyard.operators.usage_posting import post_requests
 from tallyard.primitives.keyed import lookup
 from tallyard.primitives.slicing import MIN_SLICE_ROWS_SETTING
@@ -32,6 +33,22 @@ def test_the_usage_log_is_read_by_date_and_only_in_three_columns(spark, odd_dir,
     assert "struct<res_id:bigint,date_used:timestamp_ntz,quantity_used:decimal(10,2)>" in plan
 
 
+def test_reconciling_reads_the_log_only_by_date_or_by_audited_id(spark, odd_dir, plan_of):
+    plan = plan_of(JOBS["usage_audit_reconciliation"](spark, odd_dir))
+    pushed = re.findall(r"usage_log.parquet\]\n(.*)", plan)
+    assert len(pushed) == 2 and "FullOuter" not in plan
+    assert "GreaterThanOrEqual(date_used" in pushed[0] and "LessThanOrEqual(log_id" in pushed[1]
+
+
+def test_a_lookback_that_ends_at_the_call_bounds_the_scan_on_both_sides(
+    spark, odd_dir, plan_of, monkeypatch
+):
+    monkeypatch.setattr(lookback, "stage", lambda rows: rows)
+    tables = Store(spark, odd_dir).tables("reorder_requests", "usage_log")
+    plan = plan_of(lookback.with_usage_at_call(*tables).rows)
+    assert re.search(r"Pushed.*GreaterThanOrEqual\(date_used.*LessThanOrEqual\(date_used", plan)
+
+
 @pytest.mark.parametrize("name", ["recent_usage", "audit_denied", "recent_audit"])
 def test_top_rows_are_found_without_a_shuffle(spark, odd_dir, plan_of, name):
     plan = plan_of(JOBS[name](spark, odd_dir))

@@ -11,8 +11,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyard.sources import scratch
-from tallyard.sources.outputs import Appended, Consumed, Inserted, Partitioned
+from tallyard.sources import layout, scratch, upserts
+from tallyard.sources.outputs import Appended, Consumed, Inserted, Partitioned, Upserted
 from tallyard.sources.schemas import SCHEMAS, SchemaError
 from tallyard.sources.store import Store
 from tests.support import arrow_table, values
@@ -113,6 +113,36 @@ def test_rewriting_a_table_folds_its_appends_and_keeps_the_streams_place(spark,
     assert values(store.read("trail"), "id") == list(range(11))
 
 
+def test_appends_are_folded_so_that_their_pieces_stay_few(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(layout, "FOLDED_APPENDS", 3)
+    store, pieces = Store(spark, out_dir), []
+    for number in range(10):
+        store = store.update({"trail": Appended(spark.range(number, number + 1))})
+        pieces.append(len(store.locations()))
+    assert pieces == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2] and store.version == 10
+    assert values(store.read("trail"), "id") == list(range(10))
+
+
+def test_upserts_open_new_buckets_and_fold_only_a_busy_one(spark, out_dir, monkeypatch):
+    def upsert(store: Store, changes: dict) -> Store:
+        rows = spark.createDataFrame(changes.items(), "id bigint, v bigint")
+        expected.update(changes)
+        return store.update({"t": Upserted(rows, ["id"], F.col("v").isNull(), start)})
+
+    monkeypatch.setattr(upserts, "ROWS_PER_BUCKET", 24)
+    start, expected = spark.range(48).withColumn("v", F.col("id")), dict(enumerate(range(48)))
+    store = upsert(Store(spark, out_dir), {0: None})
+    buckets = store.locations()
+    for changes in ({1: None, 30: 7, 100: 1}, {1: 5, 30: None, 200: 2}, {2: None}):
+        assert buckets <= store.locations()
+        store = upsert(store, changes)
+    assert [path.split("=")[-1] for path in buckets - store.locations()] == ["0"]
+    assert {path.split("=")[-1] for path in store.locations()} == {"0", "1", "4", "8"}
+    assert values(store.read("t")) == [row for row in expected.items() if row[1] is not None]
+    asked = store.rows_for("t", spark.range(29, 32))
+    assert values(asked, "id") == [29, 31] and all("part=1/" in it for it in asked.inputFiles())
+
+
 def test_a_balance_beyond_the_declared_width_survives(source, out_dir, table):
     resources = table("stock_resources", [{"res_id": 1, "stock_level": "99999999.99"}])
     doubled = resources.withColumn("stock_level", F.col("stock_level") * 2)
@@ -131,6 +161,17 @@ def test_staged_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     assert kept.exists() and not scoped.exists()
 
 
+def test_a_job_keeps_only_the_staged_tables_that_its_result_reads(spark):
+    @scratch.releases_stages
+    def job():
+        staged.extend(scratch.stage(spark.range(3)) for _ in range(2))
+        return staged[1].where("id > 0")
+
+    staged = []
+    assert values(job(), "id") == [1, 2]
+    assert [Path(urlparse(it.inputFiles()[0]).path).exists() for it in staged] == [False, True]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -10,11 +10,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyard.catalog import AREAS, equivalent_sql
+from tallyard.operators import monitor
+from tallyard.sources import upserts
 from tallyard.sources.schemas import FEEDS, STORED_TABLES
 from tallyard.sources.store import Store
 from tallyard.streaming import mirrors
 from tallyard.streaming.compliance import stream_audit, stream_denial_bursts, stream_gate
-from tallyard.streaming.stock import stream_daily_demand, stream_stock_monitor
+from tallyard.streaming.stock import stream_bulk_delivery, stream_daily_demand, stream_stock_monitor
 from tests.support import arrow_table, assert_same_rows, read_rows, run_sql, values
 
 STREAMS = AREAS["Streaming"]
@@ -59,7 +61,7 @@ def odd_in_thirds(odd_dir, tmp_path) -> Callable[[int], str]:
 def test_the_result_survives_batching_and_a_restart(
     spark, odd_dir, odd_in_thirds, out_dir, monkeypatch, name
 ):
-    monkeypatch.setattr(mirrors, "ROWS_PER_BUCKET", 3)
+    monkeypatch.setattr(upserts, "ROWS_PER_BUCKET", 100)
     odd_in_thirds(0)
     STREAMS[name](spark, odd_in_thirds(1), out_dir, files_per_batch=1)
     result = STREAMS[name](spark, odd_in_thirds(2), out_dir)
@@ -87,10 +89,14 @@ def test_a_crash_around_publishing_loses_and_doubles_nothing(
     assert_same_rows(result.collect(), run_sql(equivalent_sql(stream_daily_demand), odd_dir))
 
 
-def test_forgetting_old_keys_drops_no_late_row(spark, odd_dir, odd_in_thirds, out_dir):
-    folder = [odd_in_thirds(third) for third in range(3)][-1]
-    result = stream_audit(spark, folder, out_dir, files_per_batch=1, forget_after="1 hour")
-    assert_same_rows(result.collect(), run_sql(equivalent_sql(stream_audit), odd_dir))
+def test_a_repeat_counts_once_several_batches_and_a_restart_later(spark, tmp_path, out_dir):
+    live = LiveFolder(tmp_path / "live")
+    for run in ([1, 2, 3], [1]):
+        for seq in run:
+            draw = {"seq": seq, "ts": f"202{seq}-01-03", "res_id": 1, "quantity_used": 2}
+            live.arrive("usage_requests", [draw])
+        result = stream_daily_demand(spark, live.path, out_dir, files_per_batch=1)
+    assert values(result, "requests") == [1, 1, 1]
 
 
 def test_a_stream_with_an_interval_keeps_taking_in_files(spark, tmp_path, out_dir):
@@ -111,13 +117,17 @@ def test_a_stream_with_an_interval_keeps_taking_in_files(spark, tmp_path, out_di
     assert values(running.result(), "requests", "quantity") == [(2, 4)]
 
 
-def test_the_gate_logs_each_denial_once_under_consecutive_ids(spark, odd_in_thirds, out_dir):
+def test_the_gate_logs_each_denial_once_under_the_logs_next_ids(spark, odd_in_thirds, out_dir):
     odd_in_thirds(0)
-    stream_gate(spark, odd_in_thirds(1), out_dir, files_per_batch=1)
+    source = Store(spark, odd_in_thirds(1))
+    stream_gate(spark, source.uri, out_dir, files_per_batch=1)
     stored = Store(spark, out_dir)
-    ids = list(range(1, stored.read("denied_changes").count() + 1))
-    assert values(stored.read("security_violations"), "violation_id") == ids
-    assert values(stored.read("audit_log"), "audit_id", "status") == [(it, "DENIED") for it in ids]
+    denials = stored.read("denied_changes").count()
+    for log, key in (("security_violations", "violation_id"), ("audit_log", "audit_id")):
+        old = values(source.read(log), key)
+        assert values(stored.read(log), key) == [*old, *range(old[-1] + 1, old[-1] + 1 + denials)]
+    added = stored.read("audit_log").exceptAll(source.read("audit_log"))
+    assert values(added, "status") == ["DENIED"] * denials
 
 
 def test_the_stored_trail_has_sessions_and_order_descriptions(spark, inputs, out_dir):
@@ -128,20 +138,18 @@ def test_the_stored_trail_has_sessions_and_order_descriptions(spark, inputs, out
     ]
 
 
-def test_a_batch_rewrites_only_the_bucket_of_the_row_that_it_changes(
-    spark, tmp_path, out_dir, monkeypatch
-):
-    monkeypatch.setattr(mirrors, "ROWS_PER_BUCKET", 10)
+def test_scattered_changes_rewrite_no_bucket_of_a_mirror(spark, tmp_path, out_dir, monkeypatch):
+    monkeypatch.setattr(upserts, "ROWS_PER_BUCKET", 10)
     orders = [{"order_id": number, "status": "Pending"} for number in range(39)]
     live = LiveFolder(tmp_path / "live", reorders=orders)
     mirrors.stream_reorder_status(spark, live.path, out_dir)
     before = Store(spark, out_dir).locations()
 
-    cancellation = {"seq": 1, "ts": "2026-01-02", "order_id": 38, "new_status": "Cancelled"}
-    live.arrive("status_events", [cancellation])
+    cancel = {"ts": "2026-01-02", "new_status": "Cancelled"}
+    live.arrive("status_events", [{**cancel, "seq": it, "order_id": it} for it in (8, 18, 28, 38)])
     mirrored = mirrors.stream_reorder_status(spark, live.path, out_dir)
-    assert values(mirrored, "status") == ["Cancelled"] + ["Pending"] * 38
-    assert (len(before), len(before - Store(spark, out_dir).locations())) == (4, 1)
+    assert values(mirrored, "status") == ["Cancelled"] * 4 + ["Pending"] * 35
+    assert len(before) == 4 and before < Store(spark, out_dir).locations()
 
 
 def test_a_late_denial_joins_two_bursts(spark, tmp_path, out_dir):
@@ -179,3 +187,49 @@ def test_a_late_delivery_withdraws_a_rejection_and_an_order(spark, tmp_path, out
     delivery = {"ts": "2026-01-02", "new_status": "Delivered"}
     live.arrive("status_events", [{**delivery, "seq": 1, "order_id": 4}, {**delivery, "seq": 2}])
     assert catch_up() == ([48], [], ["UNKNOWN_ORDER"])
+
+
+def test_the_monitor_replays_only_what_follows_a_late_call_of_the_same_resource(
+    spark, tmp_path, out_dir, monkeypatch
+):
+    def draws(*calls: tuple[int, int, int]) -> list[dict]:
+        return [
+            {"seq": seq, "ts": datetime(2026, 1, 3, hour), "res_id": res_id, "quantity_used": 4}
+            for seq, res_id, hour in calls
+        ]
+
+    def noting_calls(calls, *tables):
+        judged.append(values(calls, "seq"))
+        return judge_calls(calls, *tables)
+
+    judged, judge_calls = [], monitor.judge_calls
+    monkeypatch.setattr(monitor, "judge_calls", noting_calls)
+    resources = [{"res_id": it, "stock_level": 12, "threshold": 1} for it in (1, 2)]
+    live = LiveFolder(tmp_path / "live", stock_resources=resources)
+    first = draws((1, 1, 1), (2, 2, 2), (3, 1, 5), (4, 2, 6))
+    for batch in (first, draws((5, 1, 7), (6, 2, 8)), draws((7, 1, 3))):
+        live.arrive("usage_requests", batch)
+        balances = stream_stock_monitor(spark, live.path, out_dir)
+
+    assert judged == [[1, 2, 3, 4], [5, 6], [3, 5, 7]]
+    assert values(Store(spark, out_dir).read("journal"), "seq") == [1, 2, 3, 4, 5, 5, 6, 7]
+    assert values(balances, "accepted", "rejected", "order_date") == [
+        (3, 0, datetime(2026, 1, 3, 8)),
+        (3, 1, datetime(2026, 1, 3, 5)),
+    ]
+
+
+def test_a_late_receipt_lets_a_failed_return_through(spark, tmp_path, out_dir):
+    live = LiveFolder(tmp_path / "live", stock_resources=[{"res_id": 1, "stock_level": 2}])
+
+    def book(seq: int, day: int, res_ids: list, quantities: list) -> tuple[list, list]:
+        call = {"seq": seq, "ts": datetime(2026, 1, day), "res_ids": res_ids}
+        unequal = {**call, "seq": 99, "ts": "2026-01-01", "res_ids": None}
+        live.arrive("delivery_batches", [{**call, "quantities": quantities}, unequal])
+        balances = values(stream_bulk_delivery(spark, live.path, out_dir))
+        return balances, values(Store(spark, out_dir).read("failed_delivery_lines"), "outcome")
+
+    failures = ["INSUFFICIENT_STOCK", "UNKNOWN_RESOURCE"]
+    assert book(1, 5, [1, None], [-6, 1]) == ([(1, 2, 0, 1, None)], failures)
+    assert book(2, 4, [1], [5]) == ([(1, 1, 2, 0, datetime(2026, 1, 5))], failures[1:])
+    assert values(Store(spark, out_dir).read("rejected_delivery_calls"), "error_code") == [-20007]

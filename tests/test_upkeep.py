@@ -60,6 +60,19 @@ def test_history_is_read_and_replaced_day_by_day(spark, inputs, out_dir, tmp_pat
     assert values(stored, "min_id", "row_count") == [(1, 1), (5, 1), (9, 1)]
 
 
+def test_some_days_cannot_pass_for_the_whole_history(spark, inputs, out_dir):
+    with pytest.raises(ValueError, match="whole history"):
+        storage.write_daily_history(spark, inputs(), out_dir, last_day=date(2025, 6, 1))
+    assert Store(spark, out_dir).version == 0
+
+
+def test_an_id_is_not_given_out_again_after_its_day_is_rewritten(spark, inputs, out_dir, tmp_path):
+    storage.write_daily_history(spark, inputs(usage_log=[draw(1, 1), draw(9, 2)]), out_dir)
+    redone = write_tables(tmp_path / "redone", usage_log=[draw(2, 2)])
+    storage.write_daily_history(spark, redone, out_dir, first_day=date(2025, 6, 2))
+    assert Store(spark, out_dir).highest_id("usage_log") == 9
+
+
 @pytest.fixture(scope="module")
 def odd_by_day(spark, odd_dir, tmp_path_factory) -> str:
     folder = str(tmp_path_factory.mktemp("daily"))
@@ -80,6 +93,8 @@ def odd_by_day(spark, odd_dir, tmp_path_factory) -> str:
         "monthly_report",
         "usage_window_analytics",
         "reorder_sweep",
+        "create_reorders",
+        "audit_auto_reorders",
         "audit_by_table",
     ],
 )
