@@ -1,10 +1,13 @@
 """Every job beside the SQL statement that says what it returns."""
 
+import tomllib
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from tallyard.catalog import JOBS, equivalent_sql
 from tallyard.primitives.slicing import MIN_SLICE_ROWS_SETTING
@@ -17,6 +20,7 @@ SETTINGS = {
     "empty": {},
 }
 JOBS_AT_ONCE = 6
+SHAPES = tomllib.loads(Path(__file__).with_name("results.toml").read_text())
 
 
 @pytest.fixture(scope="module")
@@ -29,23 +33,32 @@ def folders(odd_dir, tmp_path_factory) -> dict[str, str]:
 def results(spark: SparkSession, folders, request) -> Iterator[dict[tuple[str, str], Future]]:
     """Runs the selected cases ahead, several at a time, since small jobs mostly wait."""
 
-    def run(name: str, tables: str) -> tuple[list[str], list]:
+    def run(name: str, tables: str) -> tuple[StructType, list]:
         session = spark.newSession()
         for setting, value in SETTINGS[tables].items():
             session.conf.set(setting, value)
         result = JOBS[name](session, folders[tables])
-        return result.columns, result.collect()
+        return result.schema, result.collect()
 
     selected = [it.callspec.params for it in request.session.items if it.module is request.module]
     with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
-        yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
+        cases = dict.fromkeys((case["name"], case["tables"]) for case in selected)
+        yield {case: pool.submit(run, *case) for case in cases}
         pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("tables", SETTINGS)
 @pytest.mark.parametrize("name", JOBS)
 def test_job_runs_and_returns_what_its_statement_says(results, folders, name, tables):
-    columns, rows = results[name, tables].result()
+    schema, rows = results[name, tables].result()
     if statement := equivalent_sql(JOBS[name]):
         in_order = statement.splitlines()[-1].startswith("ORDER BY")
-        assert_same_rows(rows, run_sql(statement, folders[tables], columns), in_order)
+        assert_same_rows(rows, run_sql(statement, folders[tables], schema.names), in_order)
+
+
+@pytest.mark.parametrize("tables", ["odd"])
+@pytest.mark.parametrize("name", JOBS)
+def test_result_has_its_declared_columns_and_key(results, name, tables):
+    schema, rows = results[name, tables].result()
+    assert schema.simpleString() == StructType.fromDDL(SHAPES[name]["columns"]).simpleString()
+    assert len({tuple(row[it] for it in SHAPES[name]["key"]) for row in rows}) == len(rows)
