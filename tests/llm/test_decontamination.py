@@ -60,8 +60,8 @@ def test_any_two_substitutions_are_tolerated_and_no_three(spark):
 
 
 def test_case_and_punctuation_hide_nothing_and_only_the_guilty_row_goes(spark):
-    item = " ".join(ITEM)
-    rows = [(1, "Q: " + " | ".join(ITEM).upper() + "?"), (1, "clean"), (None, f"«{item}»"), (2, None)]
+    item, shouted = " ".join(ITEM), " | ".join(ITEM).upper()
+    rows = [(1, f"Q: {shouted}?"), (1, "clean"), (None, f"«{item}»"), (2, None)]
     items = benchmark(spark, [(None, item), (None, item), (7, None), (8, "")])
     assert set(values(drop_contaminated(documents(spark, rows), items), "text")) == {"clean", None}
 

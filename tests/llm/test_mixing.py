@@ -18,7 +18,8 @@ WEIGHTS = {"hot": 1, "mid": 2, "small": 3, "tiny": 1, None: 2, "": 0.5, "blank":
 @pytest.fixture(scope="module")
 def rows():
     rng = random.Random(1)
-    counts = {"hot": 900, "mid": 300, "small": 110, "tiny": 4, None: 200, "": 90, "off": 9, "new": 9}
+    counts = {"hot": 900, "mid": 300, "small": 110, "tiny": 4, None: 200, "": 90}
+    counts |= {"off": 9, "unlisted": 9}
     sources = [source for source, count in counts.items() for _ in range(count)]
     filled = [(n, "w " * rng.randint(1, 60), None, source) for n, source in enumerate(sources)]
     return [*filled, (-1, None, None, "blank"), (-2, " ", None, "hot")]
@@ -47,7 +48,8 @@ def test_each_source_comes_within_half_a_document_of_its_target(spark, rows):
     assert targets["small"] == 3 * sizes["small"] and taken == pytest.approx(targets, abs=30)
     for row in plan:
         rate = row.size and row.target / row.source_size
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert row.copies in (math.floor(rate), math.ceil(rate))
 
 

@@ -48,7 +48,7 @@ OPERATORS = {
 }
 MAY_BE_NULL = {"component_id", "sanitised_text"}
 
-WORKING_NAMES = ["key", "id", "count", "term", "seed", "item_id", "weight", "block", "a.b", "_slice"]
+WORKING_NAMES = "key id count term seed item_id weight block a.b _slice".split()
 CLASHING = sorted({*WORKING_NAMES, *(name for _, added in OPERATORS.values() for name in added)})
 
 

@@ -51,7 +51,9 @@ def test_mentions_are_those_of_the_plain_patterns(spark):
     ]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 25))) for _ in range(400)]
     docs = documents(spark, enumerate(texts)).withColumn("found", mentions(F.col("text")))
-    found = {n: [(it.kind, it.start, it.end) for it in of] for n, of in by_id(docs, "found").items()}
+    found = {
+        row.doc_id: [(it.kind, it.start, it.end) for it in row.found] for row in docs.collect()
+    }
     assert found == {n: plain_spans(text) for n, text in enumerate(texts)}
     assert {span[0] for spans in found.values() for span in spans} == set(PLAIN_RULES)
 

@@ -75,6 +75,7 @@ def test_a_dense_group_yields_a_forest_and_not_its_pairs(spark):
 def test_exactly_one_row_of_each_group_stays(spark):
     rng = random.Random(2)
     a, b, c = (prose(rng, 50) for _ in range(3))
-    rows = [(5, a), (5, a), (None, a), (9, a.upper()), (5, b), (None, c), (None, c), (1, None), (2, "")]
+    rows = [(5, a), (5, a), (None, a), (9, a.upper()), (5, b), (None, c), (None, c)]
+    rows += [(1, None), (2, "")]
     kept = values(drop_near_duplicates(documents(spark, rows)), "doc_id", "text")
     assert sorted(kept, key=str) == sorted([(1, None), (5, a), (5, b), (None, c)], key=str)

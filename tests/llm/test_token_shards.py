@@ -37,7 +37,8 @@ def encoder():
 def rows():
     rng = random.Random(1)
     texts = ODD_TEXTS + [prose(rng, rng.randrange(300), "bb") for _ in range(60)]
-    return [*((7 * n - 20, text) for n, text in enumerate(texts)), *[(999, "twice")] * 2, (None, "z")]
+    last = [(999, "twice"), (999, "twice"), (None, "no id")]
+    return [(7 * n - 20, text) for n, text in enumerate(texts)] + last
 
 
 @pytest.fixture(scope="module")
@@ -101,7 +102,7 @@ def test_a_tokenizer_that_keeps_white_space_must_see_whole_texts():
 
 
 @settings(deadline=None, max_examples=40)
-@given(st.sampled_from([0, 1, 63, 64, 65, 1000, 70_000]), st.sampled_from([1, 2, 256, 2**16, 10**6]))
+@given(st.sampled_from([0, 1, 63, 64, 65, 999, 70_000]), st.sampled_from([1, 2, 256, 2**16, 10**6]))
 def test_the_wavelet_matrix_behaves_like_its_sequence(size, alphabet):
     sequence = np.random.default_rng(size).integers(alphabet, size=size, dtype=np.uint32)
     matrix = WaveletMatrix.of(sequence)
