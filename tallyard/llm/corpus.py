@@ -67,7 +67,7 @@ def stage_and_release(rows: DataFrame) -> DataFrame:
 class Corpus:
     """Documents with a key that is unique, never null and rises with their id.
 
-    Operators work on keys and small per-document results, so that texts need not be shuffled.
+    Operators work on keys and small results, so texts are shuffled once at most, to meet those.
     """
 
     rows: DataFrame
@@ -97,18 +97,14 @@ class Corpus:
         return self.rows.select(F.col(self.key).alias("key"), *named)
 
     def annotated(
-        self,
-        results: DataFrame,
-        derive: Callable[[Column], Mapping[str, Column]],
-        variable_bytes: Column | int = 0,
+        self, results: DataFrame, derive: Callable[[Column], Mapping[str, Column]]
     ) -> DataFrame:
-        """The documents, with columns derived from staged results of at most one row per ``key``.
+        """The documents, with columns derived from results of at most one row per ``key``.
 
         ``derive`` gets the result as a struct, which is null for a document that has none.
         """
         name = spare_name()
-        sized = broadcast_if_small(results, variable_bytes)
-        packed = sized.select(F.col("key").alias(self.key), F.struct("*").alias(name))
+        packed = results.select(F.col("key").alias(self.key), F.struct("*").alias(name))
         joined = self.rows.join(packed, self.key, "left")
         return joined.withColumns(dict(derive(F.col(name)))).drop(self.key, name)
 

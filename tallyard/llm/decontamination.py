@@ -89,15 +89,22 @@ def flag_contaminated(
     with none are not counted. Null texts match nothing. Items that share an id, or have none, are
     reported as one.
     """
-    corpus = Corpus.of(docs, id_col)
+    corpus, planted = Corpus.of(docs, id_col), _benchmark_seeds(benchmark, seeds)
     listed = F.sort_array(F.collect_list(F.struct("item_id", "start", "end"))).alias("overlaps")
-    found = _overlaps(corpus, text_col, benchmark, seeds).groupBy("key").agg(listed)
+    found = stage_and_release(
+        _verified_hits(corpus, text_col, planted, seeds)
+        .join(broadcast_if_small(planted.select("passage", "item_id")), "passage")
+        .groupBy("key", "item_id")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .groupBy("key")
+        .agg(listed)
+    )
 
     def flags(result: Column) -> dict[str, Column]:
         overlaps = F.coalesce(result["overlaps"], F.array())
         return {"contaminated": result.isNotNull(), "overlaps": overlaps}
 
-    return corpus.annotated(stage_and_release(found), flags, F.size("overlaps") * 48)
+    return corpus.annotated(broadcast_if_small(found, F.size("overlaps") * 48), flags)
 
 
 def drop_contaminated(
@@ -110,36 +117,38 @@ def drop_contaminated(
 ) -> DataFrame:
     """The documents that :func:`flag_contaminated` would not flag."""
     corpus = Corpus.of(docs, id_col)
-    found = _overlaps(corpus, text_col, benchmark, seeds)
+    found = _verified_hits(corpus, text_col, _benchmark_seeds(benchmark, seeds), seeds)
     return corpus.without(stage_and_release(found.select("key").distinct()))
 
 
-def _overlaps(corpus: Corpus, text_col: str, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+def _benchmark_seeds(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """Each item's seeds. A ``passage`` names a seed with its context, whichever items have it."""
     items = benchmark.select(F.col("item_id").alias("key"), text_of("text").alias("text"))
-    planted = stage_and_release(
-        _seeds(items, seeds).select(
-            F.col("key").alias("item_id"),
-            "seed",
-            F.col("context").alias("item_context"),
-            F.least("words", F.lit(seeds.window)).alias("length"),
-            F.xxhash64("context", F.least("words", F.lit(seeds.window))).alias("passage"),
-        )
+    length = F.least("words", F.lit(seeds.window))
+    described = _seeds(items, seeds).select(
+        F.col("key").alias("item_id"),
+        "seed",
+        F.col("context").alias("item_context"),
+        length.alias("length"),
+        F.xxhash64("seed", F.col("context").cast("string"), length).alias("passage"),
     )
-    # A phrase that many items share is verified once, and only then traced to the items.
-    passages = stage_and_release(planted.drop("item_id").dropDuplicates(["seed", "passage"]))
+    return stage_and_release(described)
+
+
+def _verified_hits(
+    corpus: Corpus, text_col: str, planted: DataFrame, seeds: SpacedSeeds
+) -> DataFrame:
+    """The ``start`` and ``end`` of the overlaps that a document has around a benchmark passage."""
+    passages = stage_and_release(planted.drop("item_id").distinct())
     probes = _seeds(corpus.select(text=text_of(text_col)), seeds, _seed_filter(passages))
     hits = probes.join(broadcast_if_small(passages, F.size("item_context") * 8), "seed")
     shift = F.explode(_matching_shifts(seeds)).alias("shift")
     start = F.col("position") - seeds.lead + F.col("shift")
-    extent = F.min("start").alias("start"), F.max("end").alias("end")
-    verified = (
+    return (
         hits.select("key", "passage", "position", "length", shift)
-        .withColumns({"start": start, "end": start + F.col("length")})
         .groupBy("key", "passage")
-        .agg(*extent)
+        .agg(F.min(start).alias("start"), F.max(start + F.col("length")).alias("end"))
     )
-    traced = verified.join(broadcast_if_small(planted.select("passage", "item_id")), "passage")
-    return traced.groupBy("key", "item_id").agg(*extent)
 
 
 def _matching_shifts(seeds: SpacedSeeds) -> Column:

@@ -59,10 +59,8 @@ def remove_repeats(
     if window < 1:
         raise ValueError("the window must have at least one word")
     corpus, text = Corpus.of(docs, id_col), text_of(text_col)
-    spans = repeated_spans(corpus.select(text=text), window)
-    marked = corpus.annotated(
-        spans, lambda it: {"repeats": F.coalesce(it["spans"], F.array())}, _span_bytes()
-    )
+    spans = _sized(repeated_spans(corpus.select(text=text), window))
+    marked = corpus.annotated(spans, lambda it: {"repeats": F.coalesce(it["spans"], F.array())})
 
     def outcome(words: Column) -> dict[str, Column]:
         starts, ends = F.col("repeats")["start"], F.col("repeats")["end"]
@@ -100,13 +98,13 @@ def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     # A false hit is found out when it is extended, so 32 bits are enough within a bucket.
     hits = _match(texts, buckets, anchors, _anchor_hits, digest_bits=32)
     candidates = _spans(hits, buckets, before=block - 1, after=1)
-    suspects = texts.join(broadcast_if_small(candidates, _span_bytes()), "key")
+    suspects = texts.join(_sized(candidates), "key")
     repeated = _match(suspects, buckets, extensions, _later_windows, digest_bits=64)
     return _spans(repeated, buckets, before=0, after=window)
 
 
-def _span_bytes() -> Column:
-    return F.size("spans") * 32
+def _sized(spans: DataFrame) -> DataFrame:
+    return broadcast_if_small(spans, F.size("spans") * 32)
 
 
 def _runs(batch: pa.RecordBatch, words: Words, starts: np.ndarray, length: int) -> _Occurrences:

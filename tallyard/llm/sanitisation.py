@@ -63,9 +63,8 @@ def sanitise(
     masks = F.map_from_entries(F.collect_list(F.struct("term", "mask")))
     per_document = stage_and_release(used.groupBy("key").agg(masks.alias("masks")))
     marked = corpus.annotated(
-        per_document,
+        broadcast_if_small(per_document, 2 * F.octet_length(F.to_json("masks"))),
         lambda found: {"spans": _spans(text, found["masks"], policy)},
-        2 * F.octet_length(F.to_json("masks")),
     )
     masked = F.when(F.col(text_col).isNotNull(), replaced(text, F.col("spans")))
     return marked.withColumn("sanitised_text", masked)
