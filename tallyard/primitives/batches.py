@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from tallyard.shipping import ship_package
+
 Batches = Iterator[pa.RecordBatch]
 Part = TypeVar("Part")
 
@@ -21,6 +23,7 @@ def map_batches(
     rows: DataFrame, step: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
     """``mapInArrow`` for a step that may read and answer in any rhythm."""
+    ship_package(rows.sparkSession)
     return rows.mapInArrow(lambda batches: held_back(step(batches)), schema)
 
 

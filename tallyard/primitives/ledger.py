@@ -27,6 +27,7 @@ from tallyard.functions.amounts import from_hundredths, or_zero, to_hundredths
 from tallyard.primitives.batches import held_back
 from tallyard.primitives.ordered import OrderedGroups
 from tallyard.primitives.slicing import SLICE
+from tallyard.shipping import ship_package
 
 # Working columns, the amounts among them in hundredths.
 _FIRST, _OPENING, _CHANGE, _NEEDS, _BEFORE = "_first", "_opening", "_change", "_needs", "_before"
@@ -101,6 +102,7 @@ def _replay(entries: DataFrame) -> DataFrame:
     def balances(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         return held_back(per_batch(batches))
 
+    ship_package(entries.sparkSession)
     # A result depends on the rows before it, so Spark must not move filters ahead of the call.
     in_sequence = balances.asNondeterministic()
     needs = F.coalesce(_NEEDS, F.lit(_NEEDS_NOTHING))

@@ -39,11 +39,15 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        """Create this small file with a text."""
+        self.create(text.encode())
+
+    def create(self, content: bytes) -> None:
         """Create this small file in one step: a reader finds all of it or nothing."""
         draft = self._path.suffix(f".{uuid4().hex}.draft")
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._system.rename(draft, self._path):
