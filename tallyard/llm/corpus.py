@@ -14,6 +14,7 @@ from pyspark.sql.types import IntegralType
 from tallyard.primitives.batches import held_back
 from tallyard.primitives.keyed import broadcast_if_small
 from tallyard.session import prepare, set_defaults, settings
+from tallyard.shipping import ship_package
 from tallyard.sources.scratch import stage
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -54,6 +55,7 @@ def batch_function(compute: Callable[[pa.Array], pa.Array], returns: str) -> Cal
     def over_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return held_back(map(compute, batches))
 
+    ship_package(SparkSession.active())
     return F.arrow_udf(over_task, returns)
 
 
