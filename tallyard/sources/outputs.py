@@ -88,7 +88,7 @@ def write(
             after = TableFiles()
         case Split():
             return _write_split(table, output, folder)
-        case Upserted(rows, _, deleted) if before.partitioned_by:
+        case Upserted(rows, keys, deleted) if upserts.is_bucketed(before, keys[0]):
             after = upserts.change(before, rows, F.lit(deleted), version, folder)
         case Upserted(rows, keys, deleted, None):
             after = upserts.create(rows.where(~F.lit(deleted)), keys, rows, folder)

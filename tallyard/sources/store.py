@@ -84,7 +84,7 @@ class Store:
     def rows_for(self, table: str, ids: DataFrame) -> DataFrame:
         """The rows with one of some ids, skipping the buckets or row groups that can have none."""
         (key,), files = ids.columns, self._files(table)
-        if key in files.sorted_by[:1] and key in files.partitioned_by:
+        if upserts.is_bucketed(files, key):
             rows = self.read(table, partition_names(ids, files.partitioned_by).__contains__)
         else:
             lowest, highest = ids.agg(F.min(key), F.max(key)).first()

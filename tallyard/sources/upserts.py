@@ -12,11 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.primitives.keyed import apply_changes, last_per_key
-from tallyard.sources.layout import TableFiles, partition_names, scan
+from tallyard.sources.layout import TableFiles, scan
 
 ROWS_PER_BUCKET = 1_000_000
 PENDING_SHARE = 1 / 8
 
+# Ids that are far sparser than the first ones would open a bucket each. So the table is laid out
+# afresh when changes are pending for more buckets than this, and than twice the filled ones.
+SPARSE_BUCKETS = 256
+
 _DELETED, _REVISION = "_deleted", "_revision"
 
 
@@ -28,6 +32,11 @@ def create(rows: DataFrame, keys: Sequence[str], ids: DataFrame, folder: str) ->
     return TableFiles(partitioned_by=bucket, sorted_by=keys).rewritten(rows, folder)
 
 
+def is_bucketed(files: TableFiles, key: str) -> bool:
+    """Whether :func:`create` laid the table out by this key."""
+    return (files.partitioned_by or "").startswith(f"coalesce({key} div ")
+
+
 def read(spark: SparkSession, files: TableFiles, wanted: Callable[[str], bool]) -> DataFrame:
     """The current rows of the wanted partitions."""
     rows = files.read(spark, wanted)
@@ -43,11 +52,15 @@ def change(
     spark, bucket = rows.sparkSession, F.expr(files.partitioned_by).cast("string")
     columns = [field["name"] for field in files.schema["fields"]]
     new = rows.select(*columns, deleted.alias(_DELETED), F.lit(revision).alias(_REVISION))
-    touched = partition_names(new, files.partitioned_by)
+    most = max(SPARSE_BUCKETS, 2 * len(files.paths))
+    touched = {row[0] for row in new.select(bucket).distinct().take(most + 1)}
     if not touched:
         return files
-
     pending = files.pending or replace(files, paths=(), counted=0)
+    if len(touched | {piece.partition for piece in pending.paths}) > most:
+        everything = _merged(read(spark, files, lambda _: True), new, files.sorted_by)
+        return create(everything, files.sorted_by, everything, folder)
+
     changes = new.unionByName(scan(spark, pending.locations(touched.__contains__), new.schema))
     sizes = changes.groupBy(bucket).count().collect()
     due = {name for name, size in sizes if size >= ROWS_PER_BUCKET * PENDING_SHARE}

@@ -143,6 +143,12 @@ def test_upserts_open_new_buckets_and_fold_only_a_busy_one(spark, out_dir, monke
     assert values(asked, "id") == [29, 31] and all("part=1/" in it for it in asked.inputFiles())
 
 
+def test_sparse_ids_widen_the_buckets_instead_of_opening_one_each(spark, out_dir):
+    store = Store(spark, out_dir).update({"t": Upserted(spark.range(5), ["id"])})
+    store = store.update({"t": Upserted(spark.range(0, 10**15, 10**12), ["id"])})
+    assert len(store.locations()) == 1 and store.read("t").count() == 1004
+
+
 def test_a_balance_beyond_the_declared_width_survives(source, out_dir, table):
     resources = table("stock_resources", [{"res_id": 1, "stock_level": "99999999.99"}])
     doubled = resources.withColumn("stock_level", F.col("stock_level") * 2)
