@@ -3,21 +3,21 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from types import NoneType
 from typing import get_args
 
-from tallyard.catalog import JOBS, purpose
+from tallyard.catalog import JOBS, Job, purpose
 from tallyard.session import build_session
 from tallyard.sources.store import Store
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """The parser for ``tallyard JOB INPUT [--output FOLDER] [options]``."""
     parser = argparse.ArgumentParser(prog="tallyard", description="Run an inventory job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         command = commands.add_parser(name, help=purpose(job), description=inspect.getdoc(job))
         command.add_argument("input", help="folder of the input tables")
         command.add_argument("--output", help="folder to publish to; without it nothing is kept")
@@ -33,14 +33,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run one job. If it writes nothing itself, its result is published under its name."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, data_dir, out_dir, shown = map(options.pop, ("job", "input", "output", "show"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
 
-    job, spark = JOBS[name], build_session(f"tallyard {name}")
+    job, spark = jobs[name], build_session(f"tallyard {name}")
     if "out_dir" in inspect.signature(job).parameters:
         result = job(spark, data_dir, out_dir, **options)
     else:
