@@ -9,6 +9,7 @@ stays in the text's set only if it raises the likelihood by more than a penalty.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.llm.corpus import batch_function, prepare_for_text, text_of, with_derived
-from tallyard.llm.words import Words
+from tallyard.llm.words import Words, run_starts
 from tallyard.primitives.batches import Batches, map_batches
 
 UNDETERMINED = "und"
@@ -36,6 +37,9 @@ LANGUAGE_PENALTY = 12.0
 EM_STEPS = 50
 EM_TOLERANCE = 1e-3
 
+# A batch is identified in parts of this size, which bounds memory when languages are many.
+_BYTES_TIMES_LANGUAGES = 32 << 20
+
 _RESULT = "lang_pred string, score double, languages array<struct<lang: string, share: double>>"
 
 
@@ -53,8 +57,8 @@ def train_language_model(
 ) -> LanguageModel:
     """Count the n-grams of all labelled texts. A label whose texts have no letter is left out."""
     prepare_for_text(docs.sparkSession)
-    labelled = docs.select(text_of(text_col).alias("text"), F.col(label_col).alias("label"))
-    labelled = labelled.where(F.col("label").isNotNull())
+    labelled = docs.select(text_of(text_col), F.col(label_col).cast("string"))
+    labelled = labelled.toDF("text", "label").where(F.col("label").isNotNull())
     texts_by_label = dict(labelled.groupBy("label").count().limit(MAX_LANGUAGES + 1).collect())
     if len(texts_by_label) > MAX_LANGUAGES:
         raise ValueError(f"{label_col} has more than {MAX_LANGUAGES} different values")
@@ -117,7 +121,13 @@ def keep_identified(
 def _identified(docs: DataFrame, model: LanguageModel, text_col: str) -> Column:
     prepare_for_text(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return batch_function(lambda texts: _identify(texts, shared.value), _RESULT)(text_of(text_col))
+
+    def compute(texts: pa.Array) -> pa.Array:
+        work = np.cumsum(pc.binary_length(texts).to_numpy()) * len(shared.value.languages)
+        parts = pairwise([*run_starts(work // _BYTES_TIMES_LANGUAGES), len(texts)])
+        return pa.concat_arrays([_identify(texts[start:end], shared.value) for start, end in parts])
+
+    return batch_function(compute, _RESULT)(text_of(text_col))
 
 
 def _letters(words: pa.Array) -> pa.Array:
