@@ -3,6 +3,8 @@
 Each stage takes what the one before it kept. All but the last return documents.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.llm.corpus import stage_and_release
@@ -12,6 +14,7 @@ from tallyard.llm.language_id import keep_identified, train_language_model
 from tallyard.llm.mixing import mix_sources
 from tallyard.llm.simhash import drop_near_duplicates
 from tallyard.llm.token_shards import write_token_shards
+from tallyard.session import build_session
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -60,3 +63,17 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     for _, select in selecting:
         docs = stage_and_release(select(spark, docs, sf_dir))
     return write(spark, docs, sf_dir, out_dir)
+
+
+def main() -> None:
+    """Run the pipeline from the command line and say how much it wrote."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("input", help="folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the token shards")
+    options = parser.parse_args()
+    written = run(build_session("corpus pipeline"), options.input, options.output)
+    written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
