@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import count, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -68,23 +68,23 @@ class Buckets:
 
     def _widths(self) -> list[int]:
         """How many buckets share a block in each shuffle."""
-        widths = [1]
-        while widths[0] * self.fan_out < self.count:
-            widths.insert(0, widths[0] * self.fan_out)
-        return widths
+        shuffles = next(it for it in count(1) if self.fan_out**it >= self.count)
+        fan_out = next(it for it in count(1) if it**shuffles >= self.count)
+        return [fan_out**later for later in reversed(range(shuffles))]
 
 
 def _regrouped(
     blocks: DataFrame, width: int, step: Callable[[Columns], Batches], schema: str
 ) -> DataFrame:
-    """Run a step on one bucket's worth of rows at a time, all from one range of buckets."""
+    """Run a step on about a bucket's worth of rows at a time, all from one range of buckets."""
 
     def over_task(batches: Batches) -> Batches:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         for _, group in groupby(rows, itemgetter(0)):
             yield from step([np.concatenate(it) for it in zip(*(_unpack(row[1]) for row in group))])
 
-    salt = F.crc32("block") % width if width > 1 else 0
+    # A retried task may batch its rows differently, but they are still those of its partition.
+    salt = F.spark_partition_id() % width if width > 1 else 0
     salted = blocks.select((F.col("bucket") + salt).alias("group"), "block")
     return map_batches(salted.repartition("group").sortWithinPartitions("group"), over_task, schema)
 

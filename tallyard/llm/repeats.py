@@ -151,7 +151,7 @@ def _match(
             # What is matched already only passes through, in any bucket and without a digest.
             route = np.concatenate([stand_ins.digest, scramble(matched.key)])
             stand_ins = stand_ins._replace(digest=stand_ins.digest >> (64 - digest_bits))
-            matched = matched._replace(digest=matched.digest * 0, role=matched.role * 0 + _MATCHED)
+            matched.digest[:], matched.role[:] = 0, _MATCHED
             yield buckets.send(route, [np.concatenate(it) for it in zip(stand_ins, matched)])
 
     def reduce(_: int, columns: Columns) -> Batches:
@@ -161,7 +161,9 @@ def _match(
         key, position, *_ = (np.concatenate(it) for it in zip(*matched))
         yield buckets.send(scramble(key), [key, position])
 
-    return buckets.receive(map_batches(texts, send, BLOCK_SCHEMA), reduce, BLOCK_SCHEMA)
+    # Where an occurrence goes depends on its batch, so a retried task must make the same batches.
+    blocks = map_batches(texts.sortWithinPartitions("key"), send, BLOCK_SCHEMA)
+    return buckets.receive(blocks, reduce, BLOCK_SCHEMA)
 
 
 def _spans(matched: DataFrame, buckets: Buckets, before: int, after: int) -> DataFrame:
