@@ -115,8 +115,9 @@ def _co_occurrences(texts: DataFrame, policy: Policy) -> DataFrame:
         # One character more is read on each side, so that a term that it cuts can be left out.
         start, end, width = mention["start"], mention["end"], policy.reach + 1
         before = F.lpad(excerpt(paged, F.greatest(start - width, F.lit(0)), start), width, " ")
-        around = F.concat_ws(" ", before, F.rpad(excerpt(paged, end, end + width), width, " "))
-        whole_terms = F.regexp_replace(around, rf"\A{_TERM}|{_TERM}\z", "")
+        after = F.rpad(excerpt(paged, end, end + width), width, " ")
+        uncut = (F.regexp_replace(side, rf"\A{_TERM}|{_TERM}\z", "") for side in (before, after))
+        whole_terms = F.concat_ws(" ", *uncut)
         entity = F.xxhash64(mention["kind"], F.lower(mention["value"]))
         return F.struct(entity.alias("entity"), _distinct_terms(whole_terms).alias("terms"))
 
