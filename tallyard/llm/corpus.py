@@ -13,7 +13,7 @@ from pyspark.sql.types import IntegralType
 
 from tallyard.primitives.batches import held_back
 from tallyard.primitives.keyed import broadcast_if_small
-from tallyard.session import prepare, set_defaults, settings
+from tallyard.session import prepare, set_defaults
 from tallyard.shipping import ship_package
 from tallyard.sources.scratch import stage
 
@@ -22,7 +22,7 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # A Python step works on one Arrow batch at a time, so this bounds its memory.
 BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
 
-_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def prepare_for_text(spark: SparkSession) -> None:
@@ -61,8 +61,14 @@ def batch_function(compute: Callable[[pa.Array], pa.Array], returns: str) -> Cal
 
 def stage_and_release(rows: DataFrame) -> DataFrame:
     """Stage rows, and give back at once the disk space of the shuffles that made them."""
-    with settings(rows.sparkSession, _DROP_SHUFFLE_FILES):
+    conf = rows.sparkSession.conf
+    if conf.get(_DROP_SHUFFLE_FILES, None) is not None:
         return stage(rows)
+    conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        return stage(rows)
+    finally:
+        conf.unset(_DROP_SHUFFLE_FILES)
 
 
 @dataclass(frozen=True)
