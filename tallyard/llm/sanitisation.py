@@ -35,8 +35,8 @@ class Policy:
     A term is masked if it discloses at least the share ``max_disclosure`` of some entity. It is
     generalised to its first ``stem_length`` characters if those disclose less than
     ``max_stem_disclosure``, and removed otherwise. A term occurs with an entity if it lies within
-    ``reach`` code points of it; that must be seen in ``min_texts`` different texts, since any rare
-    word in a single text would look like a perfect clue.
+    ``reach`` code points of it. Most people appear in a corpus only once, so by default one text is
+    evidence enough; a higher ``min_texts`` spares rare words that stand there by chance.
     """
 
     detectors: Sequence[Detector] = DETECTORS
@@ -44,7 +44,7 @@ class Policy:
     max_stem_disclosure: float = 0.5
     stem_length: int = 3
     reach: int = 100
-    min_texts: int = 2
+    min_texts: int = 1
 
 
 def sanitise(
@@ -54,7 +54,7 @@ def sanitise(
 
     Every entity is a span, masked by its kind. Revealing terms are spans of kind ``term``, unless
     they lie inside an entity. Spans are sorted by start, then in the order of the detectors. A null
-    text has no spans and stays null. Exact copies of a text count as one piece of evidence.
+    text has no spans and stays null. Exact copies count as one text towards ``min_texts``.
     """
     corpus, text = Corpus.of(docs, id_col), text_of(text_col)
     revealing = revealing_terms(corpus.rows, policy, text_col=text_col).select("term", "mask")

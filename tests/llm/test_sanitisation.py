@@ -62,7 +62,7 @@ def test_long_runs_and_thousands_of_mentions_are_handled(spark):
     many = "😀 to 10.0.0.1," * 5000
     texts = ["7" * 300_000, "1 " * 100_000, "a" * 300_000 + " @", "x@" + "b." * 100_000 + "c", many]
     found = by_id(sanitise(documents(spark, enumerate(texts))), "sanitised_text")
-    assert found == dict(enumerate([*texts[:3], "[EMAIL]", "😀 to [IP]," * 5000]))
+    assert found == dict(enumerate([*texts[:3], "[EMAIL]", "😀 [REDACTED] [IP]," * 5000]))
 
 
 @pytest.fixture(scope="module")
@@ -80,7 +80,7 @@ def letters(spark):
 
 
 def test_terms_seen_only_beside_an_entity_are_generalised_or_removed(letters):
-    found = by_id(sanitise(letters), "sanitised_text")
+    found = by_id(sanitise(letters, Policy(min_texts=2)), "sanitised_text")
     assert [found[n] for n in range(7)] == [
         "Write to Dr [REDACTED] at [EMAIL] about the mar*",
         "Ask [REDACTED], the mar* man: [EMAIL]",
@@ -92,8 +92,14 @@ def test_terms_seen_only_beside_an_entity_are_generalised_or_removed(letters):
     ]
 
 
+def test_by_default_a_single_text_is_evidence_enough(spark):
+    texts = ["Call Zebulon at z@home.example", "Call me at home, for example", "Zebra crossing"]
+    found = by_id(sanitise(documents(spark, enumerate(texts))), "sanitised_text")
+    assert found == dict(enumerate(["Call [REDACTED] at [EMAIL]", *texts[1:]]))
+
+
 def test_disclosure_is_mutual_information_over_information_content(letters):
-    found = revealing_terms(letters, Policy(max_disclosure=0.0)).collect()
+    found = revealing_terms(letters, Policy(max_disclosure=0.0, min_texts=2)).collect()
     of_common_word = math.log((2 / 96) / (2 / 100)) / -math.log(2 / 100)
     assert {row.term: row.disclosure for row in found} == pytest.approx(
         {"quillfeather": 1, "marathon": 1, "the": of_common_word}
@@ -102,7 +108,7 @@ def test_disclosure_is_mutual_information_over_information_content(letters):
 
 def test_a_revealing_term_is_masked_where_the_entity_is_absent(spark):
     texts = ["Mira has MEASLES", "MEASLES again, Mira?", "Mira came by", *["All is well"] * 60]
-    policy = Policy([*DETECTORS, Detector("diagnosis", "MEASLES")], max_disclosure=0.8)
+    policy = Policy([*DETECTORS, Detector("diagnosis", "MEASLES")], max_disclosure=0.8, min_texts=2)
     found = by_id(sanitise(documents(spark, enumerate(texts)), policy), "spans")
     assert found[0] == [("term", 0, 4, "[REDACTED]"), ("diagnosis", 9, 16, "[DIAGNOSIS]")]
     assert found[2] == [("term", 0, 4, "[REDACTED]")] and found[3] == []
