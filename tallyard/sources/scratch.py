@@ -13,7 +13,7 @@ from tallyard.sources.files import ScratchFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_SCOPE: ContextVar[list[ScratchFolder] | None] = ContextVar("staging_scope", default=None)
+_SCOPE: ContextVar[list[ScratchFolder]] = ContextVar("staging_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,8 +39,7 @@ def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """
     spark = reader or rows.sparkSession
     folder = new_folder(spark)
-    if (scope := _SCOPE.get()) is not None:
-        scope.append(folder)
+    _SCOPE.get([]).append(folder)
     rows.write.mode("append").parquet(folder.uri)
     return spark.read.schema(rows.schema).parquet(folder.uri)
 
@@ -66,7 +65,9 @@ def releases_stages(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
         with staging_scope() as folders:
             result = job(*arguments, **options)
             read = {path.split("/")[-2] for path in result.inputFiles()}
-            folders[:] = [it for it in folders if it.uri.split("/")[-1] not in read]
+            needed = [it for it in folders if it.uri.split("/")[-1] in read]
+            folders[:] = [it for it in folders if it not in needed]
+        _SCOPE.get([]).extend(needed)
         return result
 
     return run
