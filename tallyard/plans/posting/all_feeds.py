@@ -11,6 +11,7 @@ from tallyard.operators.period.timeline import FEED_ORDER, TIME_ORDER
 from tallyard.primitives.keyed import union_all
 from tallyard.sources import history
 from tallyard.sources.inserts import new_rows
+from tallyard.sources.logged import unrecorded
 from tallyard.sources.outputs import Consumed, Inserted
 from tallyard.sources.schemas import id_column
 from tallyard.sources.scratch import releases_stages, stage
@@ -46,13 +47,18 @@ def post_all_feeds(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     affected, days = history.days_to_rewrite(source, "usage_log", dates)
     usage = union_all(merges.merge_usage(affected, corrected), logged)
 
+    def lacking(record: str) -> posting.Posted:
+        return posted._replace(edits=unrecorded(source, posted.edits, record))
+
+    trail = posting.trail(lacking("audit_log"), logged, raised)
+    violations = gate.violations(posting.denials(lacking("security_violations")))
     written = source.publish(
         out_dir,
         stock_resources=stock_book.next_resources(resources, posted.edits, posted.movements),
         usage_log=usage if days is None else history.by_day("usage_log", usage, days),
         reorders=union_all(order_book.next_orders(reorders, posted.order_states), raised),
-        audit_log=Inserted(posting.trail(posted, logged, raised), (*TIME_ORDER, "step")),
-        security_violations=Inserted(gate.violations(posting.denials(posted)), TIME_ORDER),
+        audit_log=Inserted(trail, (*TIME_ORDER, "step")),
+        security_violations=Inserted(violations, TIME_ORDER),
         call_outcomes=posting.outcomes(posted),
         **dict.fromkeys(FEED_ORDER, Consumed()),
     )
