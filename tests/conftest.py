@@ -1,6 +1,7 @@
 """Shared fixtures."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial
 from pathlib import Path
 
@@ -13,6 +14,9 @@ from tallyard.sources.schemas import SCHEMAS
 from tests import odd_tables
 from tests.support import arrow_table, write_tables
 
+CASES_AT_ONCE = 6
+_OUTCOME = pytest.StashKey[Future]()
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -37,6 +41,24 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def at_once(request: pytest.FixtureRequest) -> Callable[[Callable], object]:
+    """Calls a function with this case's parameters, and returns its result or raises its error.
+
+    The first case of a test makes the call for all cases at once, since small jobs mostly wait.
+    """
+
+    def outcome(run: Callable) -> object:
+        if _OUTCOME not in request.node.stash:
+            with ThreadPoolExecutor(CASES_AT_ONCE) as pool:
+                for case in request.session.items:
+                    if case.function is request.function:
+                        case.stash[_OUTCOME] = pool.submit(run, **case.callspec.params)
+        return request.node.stash[_OUTCOME].result()
+
+    return outcome
+
+
 @pytest.fixture
 def tiny_slices(spark: SparkSession) -> Iterator[None]:
     """Cut even small groups into slices, as happens to a hot key at scale."""

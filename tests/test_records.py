@@ -1,5 +1,8 @@
 """Changes are logged exactly once, however jobs are chained, and postings can be audited."""
 
+from collections import Counter
+from itertools import pairwise
+
 import pytest
 
 from tallyard.catalog import JOBS
@@ -9,9 +12,9 @@ from tests.support import values
 from tests.worked.tables import SATURDAY, orders, rows
 
 
-def stored(spark, folder: str) -> dict[str, list]:
+def stored(spark, folder: str) -> dict[str, Counter]:
     store = Store(spark, folder)
-    return {table: values(store.read(table)) for table in STORED_TABLES}
+    return {name: Counter(store.read(name).collect()) for name in (*STORED_TABLES, "row_changes")}
 
 
 @pytest.mark.parametrize(
@@ -26,12 +29,15 @@ def stored(spark, folder: str) -> dict[str, list]:
         "backfill_audit_trail",
     ],
 )
-def test_a_job_changes_nothing_when_run_on_its_own_output(spark, odd_dir, tmp_path, name):
-    once, twice = str(tmp_path / "once"), str(tmp_path / "twice")
-    JOBS[name](spark, odd_dir, once)
-    JOBS[name](spark, once, twice)
-    assert stored(spark, odd_dir) != stored(spark, once) == stored(spark, twice)
-    assert Store(spark, twice).read("row_changes").count() > 0
+def test_a_job_changes_nothing_when_run_on_its_own_output(spark, odd_dir, tmp_path, at_once, name):
+    def run_twice(name: str) -> list[dict]:
+        folders = [odd_dir, str(tmp_path / f"{name}-once"), str(tmp_path / f"{name}-twice")]
+        for source, target in pairwise(folders):
+            JOBS[name](spark, source, target)
+        return [stored(spark, folder) for folder in folders]
+
+    given, once, twice = at_once(run_twice)
+    assert given != once == twice and twice["row_changes"] == given["row_changes"]
 
 
 def test_jobs_do_not_repeat_each_others_records(spark, odd_dir, tmp_path):
@@ -60,7 +66,12 @@ DRAW, ORDER = ["USAGE_LOG", "RESOURCES"], ["REORDERS"]
         ("replenishment_cycle", ["REORDERS", "RESOURCES", *DRAW, *ORDER]),
     ],
 )
-def test_an_audited_posting_reconciles_without_findings(spark, inputs, out_dir, name, audited):
+def test_an_audited_posting_leaves_no_findings(spark, inputs, tmp_path, at_once, name, audited):
+    def post(name: str, **_: object) -> tuple[list, list]:
+        JOBS[name](spark, folder, out_dir := str(tmp_path / name), audit=True)
+        trail = values(Store(spark, out_dir).read("audit_log"), "audit_id", "table_name")
+        return trail, JOBS["usage_audit_reconciliation"](spark, out_dir).collect()
+
     folder = inputs(
         suppliers=rows("supplier_id", (1,)),
         stock_resources=rows("res_id stock_level threshold supplier_id", (1, 9, 20, 1)),
@@ -69,7 +80,4 @@ def test_an_audited_posting_reconciles_without_findings(spark, inputs, out_dir,
         usage_requests=rows("seq ts res_id quantity_used", (1, SATURDAY, 1, 4)),
         reorder_requests=rows("seq ts res_id", (1, SATURDAY, 1)),
     )
-    JOBS[name](spark, folder, out_dir, audit=True)
-    trail = Store(spark, out_dir).read("audit_log")
-    assert values(trail, "audit_id", "table_name") == list(enumerate(audited, start=1))
-    assert JOBS["usage_audit_reconciliation"](spark, out_dir).isEmpty()
+    assert at_once(post) == (list(enumerate(audited, start=1)), [])

@@ -40,10 +40,9 @@ class LiveFolder:
         (folder / "_arriving").rename(folder / f"{self._arrived}.parquet")
 
 
-@pytest.fixture
-def odd_in_thirds(odd_dir, tmp_path) -> Callable[[int], str]:
+def in_thirds(odd_dir: str, folder: Path) -> Callable[[int], str]:
     """Lets one more third of every odd feed arrive. The thirds overlap in time and repeat rows."""
-    live = LiveFolder(tmp_path / "live", **{it: read_rows(odd_dir, it) for it in STORED_TABLES})
+    live = LiveFolder(folder, **{it: read_rows(odd_dir, it) for it in STORED_TABLES})
 
     def arrive(third: int) -> str:
         for feed in FEEDS:
@@ -57,16 +56,26 @@ def odd_in_thirds(odd_dir, tmp_path) -> Callable[[int], str]:
     return arrive
 
 
+@pytest.fixture
+def odd_in_thirds(odd_dir, tmp_path) -> Callable[[int], str]:
+    return in_thirds(odd_dir, tmp_path / "live")
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_the_result_survives_batching_and_a_restart(
-    spark, odd_dir, odd_in_thirds, out_dir, monkeypatch, name
+    spark, odd_dir, tmp_path, monkeypatch, at_once, name
 ):
+    def follow(name: str) -> tuple[int, list]:
+        arrive, out_dir = in_thirds(odd_dir, tmp_path / name), str(tmp_path / f"{name}-out")
+        arrive(0)
+        STREAMS[name](spark, arrive(1), out_dir, files_per_batch=1)
+        result = STREAMS[name](spark, arrive(2), out_dir)
+        return Store(spark, out_dir).batch_id, result.collect()
+
     monkeypatch.setattr(upserts, "ROWS_PER_BUCKET", 100)
-    odd_in_thirds(0)
-    STREAMS[name](spark, odd_in_thirds(1), out_dir, files_per_batch=1)
-    result = STREAMS[name](spark, odd_in_thirds(2), out_dir)
-    assert Store(spark, out_dir).batch_id == 2
-    assert_same_rows(result.collect(), run_sql(equivalent_sql(STREAMS[name]), odd_dir))
+    last_batch, rows = at_once(follow)
+    assert last_batch == 2
+    assert_same_rows(rows, run_sql(equivalent_sql(STREAMS[name]), odd_dir))
 
 
 @pytest.mark.parametrize("published", [False, True])
