@@ -17,6 +17,7 @@ from tallyard.llm.corpus import WORD_PATTERN, Corpus, spare_name, stage_and_rele
 from tallyard.primitives.keyed import broadcast_if_small, union_all
 from tallyard.primitives.measures import group_sum, running_sum
 from tallyard.primitives.ordered import OrderedGroups
+from tallyard.sources.scratch import releases_stages
 
 # A node of the tree holds about this many contenders, however large their source is.
 FAN_IN = 64
@@ -105,6 +106,7 @@ def pivotal_round(contenders: DataFrame, most: int, seed: int, fan_in: int = FAN
     return union_all(*winners, level.where(F.col("entry.fraction") >= 0.5).select("entry.key"))
 
 
+@releases_stages
 def _plan(
     corpus: Corpus,
     weights: DataFrame | Mapping[str | None, float],

@@ -21,6 +21,7 @@ from tallyard.llm.expressions import total
 from tallyard.llm.words import Words, ranges, run_starts, scramble, window_hashes
 from tallyard.primitives.batches import Batches, map_batches
 from tallyard.primitives.keyed import broadcast_if_small
+from tallyard.sources.scratch import releases_stages
 
 # Only the number of buckets depends on this guess.
 _BYTES_PER_WORD = 6
@@ -75,6 +76,7 @@ def remove_repeats(
     return with_derived(marked, F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0), outcome)
 
 
+@releases_stages
 def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     """For each ``key`` whose ``text`` repeats something earlier: the maximal ``spans`` that do."""
     block = (window + 1) // 2

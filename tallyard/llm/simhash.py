@@ -23,6 +23,7 @@ from tallyard.llm.words import as_bytes, ranges, run_starts
 from tallyard.primitives.batches import Batches, map_batches
 from tallyard.primitives.components import connected_components, stars
 from tallyard.primitives.keyed import lookup
+from tallyard.sources.scratch import releases_stages
 
 BITS = 64
 HASH_SEED = 42
@@ -104,6 +105,7 @@ def hamming_links(
     return map_batches(spread.select("members", "others"), verify, "node long, lower long")
 
 
+@releases_stages
 def _members(
     corpus: Corpus, id_col: str, text_col: str, shingle_words: int, max_distance: int
 ) -> DataFrame:

@@ -72,12 +72,11 @@ def odd_rows():
 
 
 @pytest.mark.parametrize("name", OPERATORS)
-def test_every_row_comes_back_once_with_a_result(spark, odd_rows, name):
-    operator, added = OPERATORS[name]
-    docs = cluttered(spark, odd_rows)
-    result = operator(docs)
-    rows = result.toArrow().to_pylist()
-    assert result.columns == docs.columns
+def test_every_row_comes_back_once_with_a_result(spark, odd_rows, at_once, name):
+    docs, added = cluttered(spark, odd_rows), OPERATORS[name][1]
+    result = at_once(lambda name: OPERATORS[name][0](docs).toArrow())
+    rows = result.to_pylist()
+    assert result.column_names == docs.columns
     assert Counter(tuple(map(row.get, DOCUMENTS.names)) for row in rows) == Counter(odd_rows)
     for row in rows:
         assert {column for column in CLASHING if row[column] != "mine"} == set(added)
@@ -85,13 +84,14 @@ def test_every_row_comes_back_once_with_a_result(spark, odd_rows, name):
 
 
 @pytest.mark.parametrize("name", OPERATORS)
-def test_an_empty_table_gives_an_empty_result(spark, name):
-    assert OPERATORS[name][0](cluttered(spark, [])).collect() == []
+def test_an_empty_table_gives_an_empty_result(spark, at_once, name):
+    assert at_once(lambda name: OPERATORS[name][0](cluttered(spark, [])).collect()) == []
 
 
 @pytest.mark.parametrize("name", OPERATORS)
-def test_a_table_without_any_word_is_no_special_case(spark, name):
-    assert len(OPERATORS[name][0](cluttered(spark, [(0, None, "aa"), (1, "")])).collect()) == 2
+def test_a_table_without_any_word_is_no_special_case(spark, at_once, name):
+    docs = cluttered(spark, [(0, None, "aa"), (1, "")])
+    assert len(at_once(lambda name: OPERATORS[name][0](docs).collect())) == 2
 
 
 def test_token_shards_take_odd_and_empty_tables(spark, odd_rows):
