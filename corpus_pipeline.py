@@ -15,6 +15,7 @@ from tallyard.llm.mixing import mix_sources
 from tallyard.llm.simhash import drop_near_duplicates
 from tallyard.llm.token_shards import write_token_shards
 from tallyard.session import build_session
+from tallyard.sources.scratch import releases_stages
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -53,16 +54,23 @@ STAGES = [
 ]
 
 
+@releases_stages
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run all stages over the folder's ``documents``, writing each one's result for the next.
+    """Run all stages over the folder's ``documents``.
 
-    The token shards go to ``out_dir``; without it they last as long as the application.
+    Each stage's result is written as Parquet, and removed once the next has been written. The
+    token shards go to ``out_dir``; without it they last as long as the application.
     """
-    docs = read_table(spark, sf_dir)
+
+    @releases_stages
+    def kept_by(stages: list) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir)
+        *earlier, (_, last) = stages
+        return stage_and_release(last(spark, kept_by(earlier), sf_dir))
+
     *selecting, (_, write) = STAGES
-    for _, select in selecting:
-        docs = stage_and_release(select(spark, docs, sf_dir))
-    return write(spark, docs, sf_dir, out_dir)
+    return write(spark, kept_by(selecting), sf_dir, out_dir)
 
 
 def main() -> None:
