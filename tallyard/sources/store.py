@@ -199,7 +199,10 @@ class Store:
         def is_missing(version: int) -> bool:
             return not self._manifest(version).exists()
 
-        beyond = 1
+        if is_missing(1):
+            # The folder is new, or someone has cleared out its old manifests.
+            return int(next(self._folder.names(f"{MANIFESTS}/*.json"), "0").removesuffix(".json"))
+        beyond = 2
         while not is_missing(beyond):
             beyond *= 2
         return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
