@@ -50,6 +50,7 @@ def add_fingerprints(
     """Add each text's fingerprint as an array of longs, without a shuffle.
 
     Equal texts have equal fingerprints. That of a null or empty text is the empty array.
+    Long texts, repeated rows, clashing columns and empty tables go as :mod:`tallyard.llm` says.
     """
     prepare_for_text(docs.sparkSession)
 

@@ -88,6 +88,7 @@ def flag_contaminated(
     being exclusive. Words are compared in lower case with only their letters and digits; those
     with none are not counted. Null texts match nothing. Items that share an id, or have none, are
     reported as one.
+    Long texts, repeated rows, clashing columns and empty tables go as :mod:`tallyard.llm` says.
     """
     corpus, planted = Corpus.of(docs, id_col), _benchmark_seeds(benchmark, seeds)
     listed = F.sort_array(F.collect_list(F.struct("item_id", "start", "end"))).alias("overlaps")

@@ -78,6 +78,7 @@ def score_texts(docs: DataFrame, model: NgramModel, *, text_col: str = "text") -
     ``n_tokens`` counts its words and one end token, which is all that a null or empty text has.
     ``n_known`` counts those seen in training, and ``base_score`` is what an add-one unigram model
     gives the text. All unknown words are scored as one word.
+    Long texts, repeated rows, clashing columns and empty tables go as :mod:`tallyard.llm` says.
     """
     returns = ", ".join(f"{name} {kind}" for name, kind in _SCORES.items())
     scores = batch_function(_Scorer(docs.sparkSession, model).score, returns)(text_of(text_col))

@@ -97,6 +97,7 @@ def identify_languages(
     best single language is in the chosen set. So it is low for mixed and for ambiguous texts.
     Of tied languages, the first by name wins. A text that is null or has no letter gets ``und``,
     score 0 and no languages; so does every text if the model has learned no language.
+    Long texts, repeated rows, clashing columns and empty tables go as :mod:`tallyard.llm` says.
     """
     return with_derived(
         docs,

@@ -42,6 +42,7 @@ def plan_mix(
     divide ``share`` times all words by weight. A target stops at ``max_copies`` times its source's
     size, and the rest is divided again. Each source then comes within half a document of its
     target. Sources without a positive weight, and null or blank texts, get no copies.
+    Long texts, repeated rows, clashing columns and empty tables go as :mod:`tallyard.llm` says.
     """
     corpus = Corpus.of(docs, id_col)
     plan = _plan(corpus, weights, share, max_copies, seed, text_col, source_col)

@@ -56,6 +56,7 @@ def remove_repeats(
     document with a smaller id, or earlier in the same one. Words are split at ASCII white space
     and compared exactly, and those that are kept are joined by single spaces. A null text has no
     words. Rows without an id come last, and of identical rows all but one repeat the first.
+    Long texts, repeated rows, clashing columns and empty tables go as :mod:`tallyard.llm` says.
     """
     if window < 1:
         raise ValueError("the window must have at least one word")

@@ -55,6 +55,7 @@ def sanitise(
     Every entity is a span, masked by its kind. Revealing terms are spans of kind ``term``, unless
     they lie inside an entity. Spans are sorted by start, then in the order of the detectors. A null
     text has no spans and stays null. Exact copies count as one text towards ``min_texts``.
+    Long texts, repeated rows, clashing columns and empty tables go as :mod:`tallyard.llm` says.
     """
     corpus, text = Corpus.of(docs, id_col), text_of(text_col)
     revealing = revealing_terms(corpus.rows, policy, text_col=text_col).select("term", "mask")

@@ -2,7 +2,7 @@
 
 A record's slot follows from a hash of its text and never changes. Evening out the bytes, or adding
 a shard, edits the map, and only the records of the reassigned slots move. Records are handled by
-Spark SQL expressions alone; the driver sees one number per slot.
+Spark SQL expressions alone; only one number per slot is collected.
 """
 
 from __future__ import annotations
@@ -103,6 +103,7 @@ def assign_shards(
     """Add each document's ``virtual_slot`` and ``shard``, without a shuffle.
 
     A null text goes with the empty ones. Rows that are equal in id and text always stay together.
+    Long texts, repeated rows, clashing columns and empty tables go as :mod:`tallyard.llm` says.
     """
     slot = slot_map.slot_of(record_key(id_col, text_col))
     placed = docs.withColumn("virtual_slot", slot)

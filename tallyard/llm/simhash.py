@@ -47,6 +47,7 @@ def near_duplicate_groups(
     Documents are linked, also through others, if their fingerprints differ in at most
     ``max_distance`` bits. Null and blank texts have fingerprint 0 and are linked like any other.
     The component id is null only if no document of the group has an id.
+    Long texts, repeated rows, clashing columns and empty tables go as :mod:`tallyard.llm` says.
     """
     corpus = Corpus.of(docs, id_col)
     members = _members(corpus, id_col, text_col, shingle_words, max_distance)

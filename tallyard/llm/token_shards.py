@@ -132,8 +132,9 @@ def write_token_shards(
 
     Every row is stored, repeated ones too. Rows without an id come last, and those that share one
     are ordered by a hash of their text. A null or empty text has only the end id. A shard is closed
-    once it has ``shard_tokens`` tokens, and a document is never split. Without a folder, the
-    corpus lasts as long as the application.
+    once it has ``shard_tokens`` tokens, and a document is never split, however long. Other columns
+    are ignored, and an empty table gives an empty corpus. Without a folder, the corpus lasts as
+    long as the application.
     """
     spark = docs.sparkSession
     prepare_for_text(spark)

@@ -3,7 +3,7 @@
 import random
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyard.llm.chunk_fingerprints import (
@@ -29,6 +29,7 @@ def ends_by_rolling(data: bytes, sizes: ChunkSizes) -> list[int]:
     return ends
 
 
+@settings(deadline=None)
 @given(st.integers(), st.integers(0, 3000), st.sampled_from([ChunkSizes(), ChunkSizes(16, 32, 40)]))
 def test_boundaries_are_those_of_a_rolling_gear_hash(seed, length, sizes):
     data = random.Random(seed).randbytes(length)

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import STAGES
 from tallyard.llm import jobs
 from tallyard.llm.chunk_fingerprints import add_fingerprints
 from tallyard.llm.decontamination import flag_contaminated
@@ -18,6 +19,7 @@ from tallyard.llm.sharding import SlotMap, assign_shards, rebalance, record_key
 from tallyard.llm.simhash import near_duplicate_groups
 from tallyard.llm.token_shards import write_token_shards
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, prose
+from tests.support import sample_tables
 
 # Each operator, and the columns that it adds.
 OPERATORS = {
@@ -99,3 +101,16 @@ def test_token_shards_take_odd_and_empty_tables(spark, odd_rows):
         shards = write_token_shards(cluttered(spark, rows), jobs.default_encoder())
         stored = Counter(row.doc_id for row in jobs.checksums(shards).collect())
         assert stored == Counter(row[0] for row in rows)
+
+
+@pytest.mark.parametrize("name", dict(STAGES))
+def test_each_pipeline_stage_takes_odd_rows(spark, odd_rows, at_once, name):
+    docs, folder = cluttered(spark, odd_rows), sample_tables("sf0.001")
+    result = at_once(lambda name: dict(STAGES)[name](spark, docs, folder).toArrow())
+    ids = Counter(result["doc_id"].to_pylist())
+    if name != "token_output":
+        assert result.column_names == docs.columns
+        assert all(set(result[column].to_pylist()) == {"mine"} for column in CLASHING)
+    wordless = ids[0] + ids[1] + ids[2]
+    assert wordless == {"language_id": 0, "simhash_near_dedup": 1, "source_mix": 0}.get(name, 3)
+    assert ids[50] == {"simhash_near_dedup": 2, "source_mix": 9}.get(name, 3)
