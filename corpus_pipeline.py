@@ -1,6 +1,8 @@
 """From raw documents to token shards, in five stages.
 
-Each stage takes what the one before it kept. All but the last return documents.
+Each stage takes what the one before it kept. All but the last return documents, with the columns
+that they were given, whatever those are called. Texts of any length are processed whole, and an
+empty table passes through every stage as an empty one.
 """
 
 import argparse
@@ -19,29 +21,44 @@ from tallyard.sources.scratch import releases_stages
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those with no clear main one."""
+    """Learn the languages from the labelled documents, and drop those with no clear main one.
+
+    Null and letterless texts go. A document without a label or an id is judged like any other.
+    """
     return keep_identified(docs, train_language_model(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the first document of each group of near copies.
+
+    That is the one with the smallest id, null ids coming last. Of repeated rows, one stays.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that overlap an item of the folder's ``benchmark`` table."""
+    """Drop the documents that overlap an item of the folder's ``benchmark`` table.
+
+    Each row is judged by its own text, even if it shares its id. Null and empty texts stay.
+    """
     return drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out or repeat documents until the sources have their weights."""
+    """Leave out or repeat documents until the sources have their weights.
+
+    A null source is a source of its own, and repeated rows count apart. Texts without words go.
+    """
     return mix_sources(docs, cyclic_weights(docs))
 
 
 def tokenize(
     spark: SparkSession, docs: DataFrame, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Write the token shards, and list each document as it is read back from them."""
+    """Write the token shards, and list each document as it is read back from them.
+
+    Every copy of a document is stored, rows without an id last. A null text is just the end id.
+    """
     return checksums(write_token_shards(docs, default_encoder(), out_dir))
 
 
