@@ -18,7 +18,7 @@ from tallyard.llm.mixing import plan_mix
 from tallyard.llm.personal_data import DETECTORS
 from tallyard.llm.repeats import remove_repeats
 from tallyard.llm.sanitisation import TERM_KIND, sanitise
-from tallyard.llm.sharding import SlotMap, rebalance, record_key
+from tallyard.llm.sharding import SlotMap, assign_shards, rebalance, record_key
 from tallyard.llm.simhash import near_duplicate_groups
 from tallyard.llm.token_shards import Shard, TokenShards, write_token_shards
 from tallyard.primitives.measures import row_number
@@ -52,10 +52,6 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's personal data, and list it along with the terms that reveal it."""
 
-    def listed(spans: Column | str) -> Column:
-        each = F.transform(spans, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"]))
-        return F.array_join(each, ",")
-
     def counted(kind: str) -> Column:
         return F.size(F.filter("spans", lambda it: it["kind"] == kind)).cast("long")
 
@@ -63,8 +59,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return sanitise(read_table(spark, data_dir)).select(
         "doc_id",
         *(counted(detector.kind).alias(f"n_{detector.kind}") for detector in DETECTORS),
-        F.sha2(listed(entities), 256).alias("base_sha256"),
-        listed("spans").alias("spans"),
+        F.sha2(_listed(entities, "kind"), 256).alias("base_sha256"),
+        _listed("spans", "kind").alias("spans"),
     )
 
 
@@ -82,9 +78,7 @@ def shard_assignments(
     first.save(spark, folder)
     rebalance(first, records, record).save(spark, folder)
 
-    slot_map = SlotMap.load(spark, folder)
-    placed = records.withColumn("virtual_slot", slot_map.slot_of(record))
-    placed = placed.withColumn("shard", slot_map.shard_of(F.col("virtual_slot")))
+    placed = assign_shards(records, SlotMap.load(spark, folder), record)
     ordered = OrderedGroups.of(placed, ["shard"], ["doc_id", "text_crc32"])
     return ordered.measured(place=row_number()).rows.select(
         "doc_id",
@@ -107,6 +101,7 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
         "contaminated",
         F.size("overlaps").cast("long").alias("n_items"),
         words.alias("overlap_words"),
+        _listed("overlaps", "item_id").alias("overlaps"),
     )
 
 
@@ -168,6 +163,12 @@ def checksums(shards: TokenShards) -> DataFrame:
     return shards.map(summed, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
+def _listed(spans: Column | str, label: str) -> Column:
+    """Spans as text, each as ``label:start:end``."""
+    each = F.transform(spans, lambda it: F.concat_ws(":", it[label], it["start"], it["end"]))
+    return F.array_join(each, ",")
+
+
 def _held_out(folds: int) -> Column:
     """Whether a document is in the test fold. One without an id never is."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2)

@@ -97,33 +97,26 @@ def rebalance(
     return SlotMap(slot_map.version + 1, shards, owners, slot_map.spread)
 
 
-def assign_shards(
-    docs: DataFrame, slot_map: SlotMap, *, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """Add each document's ``virtual_slot`` and ``shard``, without a shuffle.
+def assign_shards(docs: DataFrame, slot_map: SlotMap, record: Column) -> DataFrame:
+    """Add the ``virtual_slot`` and ``shard`` of each :func:`record_key`, without a shuffle.
 
     A null text goes with the empty ones. Rows that are equal in id and text always stay together.
     Long texts, repeated rows, clashing columns and empty tables go as :mod:`tallyard.llm` says.
     """
-    slot = slot_map.slot_of(record_key(id_col, text_col))
-    placed = docs.withColumn("virtual_slot", slot)
+    placed = docs.withColumn("virtual_slot", slot_map.slot_of(record))
     return placed.withColumn("shard", slot_map.shard_of(F.col("virtual_slot")))
 
 
-def moved_records(
-    docs: DataFrame, old: SlotMap, new: SlotMap, *, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
+def moved_records(docs: DataFrame, old: SlotMap, new: SlotMap, record: Column) -> DataFrame:
     """The documents that change shards between two versions, with ``old_shard`` and ``shard``."""
-    placed = assign_shards(docs, new, id_col=id_col, text_col=text_col)
-    placed = placed.withColumn("old_shard", old.shard_of(old.slot_of(record_key(id_col, text_col))))
+    placed = assign_shards(docs, new, record)
+    placed = placed.withColumn("old_shard", old.shard_of(old.slot_of(record)))
     return placed.where(F.col("old_shard") != F.col("shard"))
 
 
-def write_shards(
-    docs: DataFrame, slot_map: SlotMap, path: str, *, id_col: str = "doc_id", text_col: str = "text"
-) -> None:
+def write_shards(docs: DataFrame, slot_map: SlotMap, record: Column, path: str) -> None:
     """Write one folder per shard to a new path. A large shard is written by many tasks."""
-    placed = assign_shards(docs, slot_map, id_col=id_col, text_col=text_col)
+    placed = assign_shards(docs, slot_map, record)
     placed.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
 
 

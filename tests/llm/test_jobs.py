@@ -54,6 +54,16 @@ def test_sizes_and_checksums_are_those_of_the_bytes(spark, folder):
     }
 
 
+def test_overlaps_are_listed_by_item_with_their_words(spark, tmp_path):
+    item = " ".join("abcdefghijklmno")
+    rows = [(1, f"Question: {item}"), (2, item[:20])]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    benchmark = documents(spark, [(7, item)]).withColumnRenamed("doc_id", "item_id")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    report = jobs.benchmark_overlaps(spark, str(tmp_path))
+    assert sorted(report.collect()) == [(1, True, 1, 15, "7:1:16"), (2, False, 0, 0, "")]
+
+
 def test_held_out_documents_are_not_learned_from(spark, tmp_path):
     held_out = next(n for n in range(100) if zlib.crc32(str(n).encode()) % 7 == 2)
     rows = [(held_out, "a new"), (-1, "A a b")]

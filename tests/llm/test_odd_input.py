@@ -21,6 +21,11 @@ from tallyard.llm.token_shards import write_token_shards
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, prose
 from tests.support import sample_tables
 
+
+def sharded(docs):
+    return assign_shards(docs, rebalance(SlotMap.initial(8), docs, record_key()), record_key())
+
+
 # Each operator, and the columns that it adds.
 OPERATORS = {
     "language": (
@@ -30,10 +35,7 @@ OPERATORS = {
     "chunks": (add_fingerprints, ["fingerprint"]),
     "simhash": (near_duplicate_groups, ["fingerprint", "component_id"]),
     "sanitise": (sanitise, ["spans", "sanitised_text"]),
-    "shards": (
-        lambda docs: assign_shards(docs, rebalance(SlotMap.initial(8), docs, record_key())),
-        ["virtual_slot", "shard"],
-    ),
+    "shards": (sharded, ["virtual_slot", "shard"]),
     "overlaps": (
         lambda docs: flag_contaminated(docs, docs.where(F.length("text") < 1000)),
         ["contaminated", "overlaps"],

@@ -26,7 +26,7 @@ def docs(spark):
 
 
 def spread_of_bytes(docs, slot_map) -> float:
-    placed = assign_shards(docs, slot_map).groupBy("shard")
+    placed = assign_shards(docs, slot_map, record_key()).groupBy("shard")
     loads = values(placed.agg(F.sum(record_key()["size"]).alias("bytes")), "bytes")
     assert len(loads) == slot_map.shards
     return max(loads) / min(loads)
@@ -38,7 +38,8 @@ def test_rebalancing_evens_out_the_bytes_by_moving_few_slots(docs):
     assert spread_of_bytes(docs, first) > 1.1 and spread_of_bytes(docs, second) < 1.003
     assert sum(a != b for a, b in zip(first.owners, second.owners)) < 50
     assert rebalance(second, docs, record_key()).owners == second.owners
-    assert assign_shards(docs, second).select("text", "shard").distinct().count() == 2002
+    placed = assign_shards(docs, second, record_key())
+    assert placed.select("text", "shard").distinct().count() == 2002
 
 
 @pytest.mark.parametrize("shards", [7, 9])
@@ -46,7 +47,7 @@ def test_changing_the_number_of_shards_moves_little(docs, shards):
     old = rebalance(SlotMap.initial(8), docs, record_key())
     new = rebalance(old, docs, record_key(), shards=shards)
     size = F.sum(record_key()["size"])
-    moved = moved_records(docs, old, new).agg(size).first()[0]
+    moved = moved_records(docs, old, new, record_key()).agg(size).first()[0]
     assert spread_of_bytes(docs, new) < 1.003 and moved / docs.agg(size).first()[0] < 0.16
 
 
@@ -70,9 +71,9 @@ def test_versions_are_kept_and_never_overwritten(spark, docs, out_dir):
 
 def test_written_shards_hold_every_row_once(spark, docs, out_dir):
     slot_map = SlotMap.initial(3)
-    write_shards(docs, slot_map, out_dir)
+    write_shards(docs, slot_map, record_key(), out_dir)
     columns = ("doc_id", "text", "shard")
-    expected = values(assign_shards(docs, slot_map), *columns)
+    expected = values(assign_shards(docs, slot_map, record_key()), *columns)
     assert values(spark.read.parquet(out_dir), *columns) == expected
 
 
