@@ -5,7 +5,7 @@ few that share the leading bits, so only the following bits are stored. Most ent
 small counts, so an entry holds a code into the file's list of distinct counts.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import cache
 
 import numpy as np
@@ -31,7 +31,7 @@ def write_bucket(folder: str, keys: np.ndarray, counts: Sequence[np.ndarray], ta
         "directory": narrowed(np.r_[0, np.bincount(heads, minlength=1 << head_bits).cumsum()]),
         "tails": tails,
         "codes": narrowed(codes),
-        "counts": np.concatenate([column[examples].astype(np.int64) for column in counts]),
+        "counts": narrowed(np.stack([it[examples].astype(np.int64) for it in counts], 1).ravel()),
     }
     return write_arrays(folder, arrays)
 
@@ -45,22 +45,7 @@ class MappedCounts:
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """The counts of the keys, one row per kind of count; 0 for an absent key."""
-        found = np.zeros((self._width, len(keys)), np.int64)
-        for _, arrays, asked, entries in self._search(keys):
-            codes = arrays["codes"][entries].astype(np.intp)
-            for row, stored in zip(found, arrays["counts"].reshape(self._width, -1)):
-                row[asked] = stored[codes]
-        return found
-
-    def numbers(self, keys: np.ndarray) -> np.ndarray:
-        """A small number, different for each stored key; -1 for an absent one."""
-        found = np.full(len(keys), -1)
-        for bucket, _, asked, entries in self._search(keys):
-            found[asked] = entries * len(self._files) + bucket
-        return found
-
-    def _search(self, keys: np.ndarray) -> Iterator[tuple[int, dict, np.ndarray, np.ndarray]]:
-        """Per bucket: its arrays, which of the keys it holds, and their entries."""
+        found = np.zeros((len(keys), self._width), np.int64)
         buckets = narrowed(keys % len(self._files))
         order = np.argsort(buckets, kind="stable")
         starts = run_starts(buckets[order])
@@ -68,7 +53,9 @@ class MappedCounts:
             if name := self._files[bucket]:
                 arrays = self._open(name)
                 present, entries = _find(arrays["directory"], arrays["tails"], keys[asked])
-                yield bucket, arrays, asked[present], entries[present]
+                codes = arrays["codes"][entries[present]]
+                found[asked[present]] = arrays["counts"].reshape(-1, self._width).take(codes, 0)
+        return found.T
 
 
 def _split(keys: np.ndarray, head_bits: int, tail: np.dtype) -> tuple[np.ndarray, np.ndarray]:

@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 from tallyard.llm.array_files import mount, output_folder
 from tallyard.llm.corpus import batch_function, prepare_for_text, text_of, with_derived
 from tallyard.llm.hash_arrays import MappedCounts
-from tallyard.llm.ngram_counts import CONTEXT_FIGURES, Counted, Tokens, count_grams, count_words
+from tallyard.llm.ngram_counts import (
+    CONTEXT_FIGURES,
+    WORD_FIGURES,
+    Counted,
+    Tokens,
+    count_grams,
+    count_words,
+)
 from tallyard.llm.words import scramble, window_hashes
 from tallyard.sources.files import Location
 from tallyard.sources.scratch import staging_scope
@@ -107,7 +114,7 @@ class _Scorer:
 
     @cached_property
     def _tables(self) -> list[MappedCounts]:
-        widths = [1, *[1 + CONTEXT_FIGURES] * (len(self._model.grams) - 1), 1]
+        widths = [WORD_FIGURES, *[1 + CONTEXT_FIGURES] * (len(self._model.grams) - 1), 1]
         return [MappedCounts(at(), files, n) for (at, files), n in zip(self._folders, widths)]
 
     def score(self, texts: pa.Array) -> pa.StructArray:

@@ -27,8 +27,9 @@ from tallyard.primitives.batches import Batches, map_batches
 # followers' counts, and how many of those are 1, 2 and higher.
 CONTEXT_FIGURES = 4
 
-# A word's id is its number in the vocabulary plus 2. That leaves 1 for unknown words.
-_START_ID = 0
+# The vocabulary has two figures for a word: its count and its id. An unknown word has id 0.
+WORD_FIGURES = 2
+_START_ID = 1
 _FIRST_WORD_ID = 2
 _END_HASH = np.uint64(0)
 
@@ -70,11 +71,14 @@ class Tokens(NamedTuple):
 
     def ids(self, vocabulary: MappedCounts) -> np.ndarray:
         """The word id for each code."""
-        return narrowed(np.append(vocabulary.numbers(self.hashes) + _FIRST_WORD_ID, _START_ID))
+        return narrowed(np.append(vocabulary.counts(self.hashes)[1], _START_ID))
 
 
 def count_words(texts: DataFrame, home: str) -> Counted:
-    """Store how often each word and the end token occur."""
+    """Store how often each word and the end token occur, and give each an id.
+
+    Within a bucket the ids go by frequency, so most ids in a text are small and compress well.
+    """
     buckets = Buckets.for_rows(texts.sparkSession, 0)
     subfolder = f"words-{uuid4().hex}"
 
@@ -89,9 +93,11 @@ def count_words(texts: DataFrame, home: str) -> Counted:
             yield buckets.send(hashes, [hashes, *sums])
 
     def store(bucket: int, columns: Columns) -> Batches:
-        hashes, _, sums = _merged(columns[0].astype(np.uint64), [], columns[1:])
-        name = write_bucket(f"{home}/{subfolder}", hashes, sums, np.uint64)
-        yield _file_row(bucket, name, sums[0])
+        hashes, _, (counts,) = _merged(columns[0].astype(np.uint64), [], columns[1:])
+        ranks = np.argsort(np.argsort(counts, kind="stable")[::-1])
+        ids = _FIRST_WORD_ID + ranks * buckets.count + bucket
+        name = write_bucket(f"{home}/{subfolder}", hashes, [counts, ids], np.uint64)
+        yield _file_row(bucket, name, counts)
 
     answers = buckets.receive(map_batches(texts, send, BLOCK_SCHEMA), store, _ANSWER)
     return _summary(stage_and_release(answers), subfolder, buckets)
@@ -103,7 +109,7 @@ def count_grams(texts: DataFrame, home: str, words: Counted, order: int) -> list
     vocabulary_folder = mount(texts.sparkSession, f"{home}/{words.subfolder}")
 
     def send(batches: Batches) -> Batches:
-        vocabulary = MappedCounts(vocabulary_folder(), words.files, 1)
+        vocabulary = MappedCounts(vocabulary_folder(), words.files, WORD_FIGURES)
 
         def grams(batch: pa.RecordBatch) -> Columns:
             tokens = Tokens.of(batch["text"], order)

@@ -67,12 +67,15 @@ FIGURES = ("n_tokens", "n_known", "base_score", "score")
 
 
 @pytest.mark.parametrize("order", [1, 2, 3, 4])
-def test_scores_are_those_of_the_recursion(spark, order):
+def test_scores_are_those_of_the_recursion(spark, at_once, order):
+    def train_and_score(order):
+        model = train_ngram_model(documents(spark, enumerate(training)), order=order)
+        return model, by_id(score_texts(documents(spark, enumerate(scored)), model), *FIGURES)
+
     training = chained_texts(1, 200) + ODD_TEXTS * 2
     scored = training[:10] + chained_texts(2, 30) + ODD_TEXTS + ["never seen before"]
     plain = PlainModel(training, order)
-    model = train_ngram_model(documents(spark, enumerate(training)), order=order)
-    found = by_id(score_texts(documents(spark, enumerate(scored)), model), *FIGURES)
+    model, found = at_once(train_and_score)
     assert model.train_tokens == plain.uses.total()
     assert found == {n: pytest.approx(plain.figures(it), rel=1e-12) for n, it in enumerate(scored)}
 
@@ -104,4 +107,3 @@ def test_a_mapped_table_finds_its_keys_and_no_others(tmp_path, tail, size):
     name = write_bucket(tmp_path.as_uri(), stored, counts, tail)
     table = MappedCounts(str(tmp_path), [name], width=2)
     assert np.array_equal(table.counts(stored), counts) and not table.counts(keys[size:]).any()
-    assert np.array_equal(table.numbers(np.append(stored, keys[-1])), [*range(size), -1])
