@@ -86,7 +86,10 @@ def _regrouped(
     # A retried task may batch its rows differently, but they are still those of its partition.
     salt = F.spark_partition_id() % width if width > 1 else 0
     salted = blocks.select((F.col("bucket") + salt).alias("group"), "block")
-    return map_batches(salted.repartition("group").sortWithinPartitions("group"), over_task, schema)
+    # The groups are few and equal in size, so they are dealt out in turn rather than by hash.
+    tasks = shuffle_partitions(blocks.sparkSession)
+    dealt = salted.repartitionById(tasks, (F.col("group") % tasks).cast("int"))
+    return map_batches(dealt.sortWithinPartitions("group"), over_task, schema)
 
 
 def _blocks(buckets: np.ndarray, columns: Sequence[np.ndarray], width: int) -> pa.RecordBatch:
