@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.text import record
-from tallyard.llm.corpus import Corpus, prepare_for_text, stage_and_release, text_of
+from tallyard.llm.corpus import Corpus, stage_and_release, text_of
 from tallyard.llm.expressions import let
 from tallyard.llm.personal_data import DETECTORS, Detector, labelled_span, mentions
 from tallyard.llm.spans import covered_before, excerpt, matches, pages, replaced
@@ -24,6 +24,11 @@ from tallyard.primitives.keyed import broadcast_if_small, lookup
 TERM_KIND = "term"
 REMOVED = "[REDACTED]"
 
+# When the revealing terms are too many to broadcast, the documents' terms are shuffled to meet
+# them. A list of common, harmless terms, of bounded size, first takes out most of those rows.
+_COMMON_TERMS = 100_000
+_COMMON_TERM_BYTES = 32
+
 _TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 _TERM = f"{_TERM_CHARACTER}++"
 
@@ -58,9 +63,14 @@ def sanitise(
     Long texts, repeated rows, clashing columns and empty tables go as :mod:`tallyard.llm` says.
     """
     corpus, text = Corpus.of(docs, id_col), text_of(text_col)
-    revealing = revealing_terms(corpus.rows, policy, text_col=text_col).select("term", "mask")
-    revealing = broadcast_if_small(stage_and_release(revealing), 2 * F.octet_length("term"))
-    used = corpus.select(term=F.explode(_distinct_terms(text))).join(revealing, "term")
+    texts = corpus.select(text=text)
+    vocabulary = term_frequencies(texts)
+    revealing = stage_and_release(revealing_terms(texts, vocabulary, policy).drop("disclosure"))
+    used = (
+        corpus.select(term=F.explode(_distinct_terms(text)))
+        .join(F.broadcast(_common_harmless_terms(vocabulary, revealing)), "term", "left_anti")
+        .join(broadcast_if_small(revealing, 2 * F.octet_length("term")), "term")
+    )
     masks = F.map_from_entries(F.collect_list(F.struct("term", "mask")))
     per_document = stage_and_release(used.groupBy("key").agg(masks.alias("masks")))
     marked = corpus.annotated(
@@ -71,12 +81,14 @@ def sanitise(
     return marked.withColumn("sanitised_text", masked)
 
 
-def revealing_terms(
-    docs: DataFrame, policy: Policy = Policy(), *, text_col: str = "text"
-) -> DataFrame:
-    """Each lower-case ``term`` that reveals too much, its worst ``disclosure`` and its ``mask``."""
-    prepare_for_text(docs.sparkSession)
-    texts = docs.select(text_of(text_col).alias("text"))
+def term_frequencies(texts: DataFrame) -> DataFrame:
+    """Each lower-case ``term`` in the column ``text`` and the number of its ``term_docs``."""
+    used = texts.select(F.explode(_distinct_terms(F.col("text"))).alias("term"))
+    return stage_and_release(used.groupBy("term").agg(F.count("*").alias("term_docs")))
+
+
+def revealing_terms(texts: DataFrame, vocabulary: DataFrame, policy: Policy) -> DataFrame:
+    """Each ``term`` that reveals too much, with its worst ``disclosure`` and its ``mask``."""
     corpus_size = texts.count()
     stem = F.substring("term", 1, policy.stem_length)
 
@@ -85,8 +97,6 @@ def revealing_terms(
         # An entity that is in every document carries no information that could be disclosed.
         return 1 + F.try_divide(F.log(together / F.col(clue_docs)), information)
 
-    used = texts.select(F.explode(_distinct_terms(F.col("text"))).alias("term"))
-    vocabulary = stage_and_release(used.groupBy("term").agg(F.count("*").alias("term_docs")))
     pairs = stage_and_release(_co_occurrences(texts, policy).withColumn("stem", stem))
     risky = pairs.where(F.col("texts") >= policy.min_texts).join(vocabulary, "term")
     risky = risky.withColumn("disclosure", disclosure(F.col("together"), "term_docs"))
@@ -96,8 +106,9 @@ def revealing_terms(
     # A stem is at least as common as its commonest term, and occurs with an entity at most as
     # often as all its terms do. Both bounds err towards removal.
     commonest = vocabulary.groupBy(stem.alias("stem")).agg(F.max("term_docs").alias("stem_docs"))
+    commonest = broadcast_if_small(stage_and_release(commonest), F.octet_length("stem"))
     stems = pairs.groupBy("stem", "entity", "entity_docs").agg(F.sum("together").alias("together"))
-    stems = lookup(stems, commonest, ["stem"]).groupBy("stem")
+    stems = stems.join(commonest, "stem").groupBy("stem")
     stems = stems.agg(F.max(disclosure(F.col("together"), "stem_docs")).alias("stem_disclosure"))
     harmless = F.col("stem_disclosure") < policy.max_stem_disclosure
     general = F.when(harmless & (F.col("stem") != F.col("term")), F.concat("stem", F.lit("*")))
@@ -105,6 +116,12 @@ def revealing_terms(
     return lookup(risky, stems, ["stem"]).select("term", "disclosure", mask)
 
 
+def _common_harmless_terms(vocabulary: DataFrame, revealing: DataFrame) -> DataFrame:
+    harmless = vocabulary.where(F.octet_length("term") <= _COMMON_TERM_BYTES)
+    harmless = harmless.join(revealing, "term", "left_anti")
+    return harmless.orderBy(F.desc("term_docs"), "term").limit(_COMMON_TERMS).select("term")
+
+
 def _distinct_terms(text: Column) -> Column:
     return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(_TERM), 0), F.lower))
 

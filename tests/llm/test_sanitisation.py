@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyard.llm.personal_data import DETECTORS, Detector, mentions
-from tallyard.llm.sanitisation import Policy, revealing_terms, sanitise
+from tallyard.llm.sanitisation import Policy, revealing_terms, sanitise, term_frequencies
 from tests.llm.support import by_id, documents
 
 
@@ -99,7 +99,8 @@ def test_by_default_a_single_text_is_evidence_enough(spark):
 
 
 def test_disclosure_is_mutual_information_over_information_content(letters):
-    found = revealing_terms(letters, Policy(max_disclosure=0.0, min_texts=2)).collect()
+    policy = Policy(max_disclosure=0.0, min_texts=2)
+    found = revealing_terms(letters, term_frequencies(letters), policy).collect()
     of_common_word = math.log((2 / 96) / (2 / 100)) / -math.log(2 / 100)
     assert {row.term: row.disclosure for row in found} == pytest.approx(
         {"quillfeather": 1, "marathon": 1, "the": of_common_word}
