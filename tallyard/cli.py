@@ -15,7 +15,7 @@ from tallyard.sources.store import Store
 
 def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """The parser for ``tallyard JOB INPUT [--output FOLDER] [options]``."""
-    parser = argparse.ArgumentParser(prog="tallyard", description="Run an inventory job on Spark.")
+    parser = argparse.ArgumentParser(prog="tallyard", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
         command = commands.add_parser(name, help=purpose(job), description=inspect.getdoc(job))
