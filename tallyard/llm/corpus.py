@@ -75,7 +75,7 @@ def stage_and_release(rows: DataFrame) -> DataFrame:
 class Corpus:
     """Documents with a key that is unique, never null and rises with their id.
 
-    Operators work on keys and small results, so texts are shuffled once at most, to meet those.
+    Operators work on keys and small results, and shuffle texts only to meet those.
     """
 
     rows: DataFrame
