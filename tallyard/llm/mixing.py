@@ -63,7 +63,9 @@ def mix_sources(
     """The documents, unchanged, each as often as :func:`plan_mix` decides."""
     corpus, copy = Corpus.of(docs, id_col), spare_name()
     plan = _plan(corpus, weights, share, max_copies, seed, text_col, source_col)
-    counted = corpus.annotated(plan.select("key", "copies"), lambda it: {copy: it["copies"]})
+    # The plan has a row per document, so it is never broadcast. A hash join leaves texts unsorted.
+    copies = plan.select("key", "copies").hint("shuffle_hash")
+    counted = corpus.annotated(copies, lambda it: {copy: it["copies"]})
     return counted.withColumn(copy, F.explode(F.array_repeat(F.lit(0), F.col(copy)))).drop(copy)
 
 
