@@ -5,19 +5,19 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 from functools import lru_cache, partial
-from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tallyard.llm.words import Words, as_bytes, ranges
+from tallyard.llm.words import Words
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-# A worker remembers the ids of this many words, which takes about 130 MB.
-REMEMBERED_WORDS = 1_000_000
+# A worker remembers this many bytes of words and their ids, which is about a million words.
+REMEMBERED_BYTES = 32 << 20
 _WORDS_PER_CALL = 1000
 
 _PROBE = " It's  twice\ttwice,\n\n42 times:\x0b\x0cÉtÉ \u0301e ΟΔΟΣ ?!\r\n"
@@ -50,7 +50,7 @@ class Encoder:
         """The ids of all texts in a row, and how many each text has. End ids are included."""
         loaded = _load(self.definition)
         ids, ends = loaded.by_word(texts) if self.by_word else loaded.whole(texts)
-        return np.insert(ids, ends, self.end_id), np.diff(ends, prepend=0) + 1
+        return np.insert(ids.astype(np.uint32), ends, self.end_id), np.diff(ends, prepend=0) + 1
 
 
 class _Loaded:
@@ -60,7 +60,8 @@ class _Loaded:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._id_type = np.min_scalar_type(self._tokenizer.get_vocab_size())
+        self._known = self._spell(pa.array([], pa.string()))
 
     def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Tokenize each text."""
@@ -71,29 +72,27 @@ class _Loaded:
     def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Tokenize the words that are new, and put the texts together from the words' ids."""
         words = Words.of(texts)
-        vocabulary = as_bytes(words.vocabulary)
-        spellings = np.fromiter(map(self._known.get, vocabulary), object, len(vocabulary))
-        missing = np.flatnonzero(np.equal(spellings, None))
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            some = missing[start : start + _WORDS_PER_CALL]
-            spellings[some] = np.array(self._spell(vocabulary[some]), object)
+        places = pc.index_in(self._known["word"], words.vocabulary)
+        entries = np.full(len(words.vocabulary), -1)
+        entries[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        missing = np.flatnonzero(entries < 0)
+        entries[missing] = len(self._known) + np.arange(len(missing))
+
+        calls = np.array_split(missing, len(missing) // _WORDS_PER_CALL + 1)
+        learned = (self._spell(words.vocabulary.take(some)) for some in calls)
+        known = pa.concat_batches([self._known, *learned])
         # Common words come early, so a full memory loses little by taking no more.
-        room = REMEMBERED_WORDS - len(self._known)
-        self._known.update(islice(zip(vocabulary[missing], spellings[missing]), room))
-
-        ids = np.frombuffer(b"".join(spellings), np.uint32)
-        sizes = np.fromiter(map(len, spellings), np.int64, len(spellings)) // ids.itemsize
-        used = sizes[words.codes]
-        places = ranges((np.cumsum(sizes) - sizes)[words.codes], used)
-        return ids[places], np.r_[0, np.cumsum(used)][words.offsets[1:]]
-
-    def _spell(self, words: np.ndarray) -> list[bytes]:
-        texts = [word.decode() for word in words]
-        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, np.uint32)
-        cuts = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ids.itemsize
-        packed = ids.tobytes()
-        return [packed[start:end] for start, end in pairwise(cuts.tolist())]
+        if known.nbytes <= REMEMBERED_BYTES:
+            self._known = known
+        spelled = known["ids"].take(entries).take(words.codes)
+        return spelled.values.to_numpy(), spelled.offsets.to_numpy()[words.offsets[1:]]
+
+    def _spell(self, words: pa.Array) -> pa.RecordBatch:
+        encode = partial(self._tokenizer.encode, is_pretokenized=True, add_special_tokens=False)
+        encoding = encode(words.to_pylist())
+        cuts = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+        ids = pa.ListArray.from_arrays(cuts, np.array(encoding.ids, self._id_type))
+        return pa.record_batch({"word": words.cast(pa.string()), "ids": ids})
 
 
 _load = lru_cache(maxsize=1)(_Loaded)
