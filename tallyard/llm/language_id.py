@@ -37,8 +37,8 @@ LANGUAGE_PENALTY = 12.0
 EM_STEPS = 50
 EM_TOLERANCE = 1e-3
 
-# A batch is identified in parts of this size, which bounds memory when languages are many.
-_BYTES_TIMES_LANGUAGES = 32 << 20
+# A batch is identified in parts of this size, which bounds memory however many the languages.
+_BYTES_TIMES_LANGUAGES = 8 << 20
 
 _RESULT = "lang_pred string, score double, languages array<struct<lang: string, share: double>>"
 
