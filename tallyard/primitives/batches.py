@@ -36,6 +36,8 @@ def held_back(answer: Iterable[Part]) -> Iterator[Part]:
     with SpooledTemporaryFile(HELD_BYTES, dir=spill_folder) as held:
         for part in answer:
             pickle.dump(part, held, pickle.HIGHEST_PROTOCOL)
+        # The worker may now idle for long, so it hands back what Arrow's allocator would keep.
+        pa.default_memory_pool().release_unused()
         end = held.tell()
         held.seek(0)
         while held.tell() < end:
