@@ -49,6 +49,12 @@ class Buckets:
         count = max(math.ceil(rows / ROWS_PER_BUCKET), shuffle_partitions(spark))
         return cls(count, int(spark.conf.get(FAN_OUT_SETTING, str(DEFAULT_FAN_OUT))))
 
+    @classmethod
+    def for_texts(cls, texts: DataFrame, bytes_per_row: int) -> Buckets:
+        """Enough buckets if every so many bytes of the column ``text`` make one row."""
+        size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        return cls.for_rows(texts.sparkSession, size // bytes_per_row)
+
     def send(self, hashes: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
         """Blocks for the buckets of the hashes. Rows arrive as unsigned integers, in any order."""
         return _blocks(hashes % self.count, columns, self._widths()[0])

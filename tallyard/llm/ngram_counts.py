@@ -33,6 +33,10 @@ _START_ID = 1
 _FIRST_WORD_ID = 2
 _END_HASH = np.uint64(0)
 
+# A task merges its uses of a word, and so sends about one count for this much text at most.
+# Only the number of buckets depends on this guess.
+_BYTES_PER_WORD_COUNT = 64
+
 # A reducer answers with one row that describes its file, and with blocks for the next order.
 _ANSWER = f"{BLOCK_SCHEMA}, file string, figures array<long>"
 
@@ -79,7 +83,7 @@ def count_words(texts: DataFrame, home: str) -> Counted:
 
     Within a bucket the ids go by frequency, so most ids in a text are small and compress well.
     """
-    buckets = Buckets.for_rows(texts.sparkSession, 0)
+    buckets = Buckets.for_texts(texts, _BYTES_PER_WORD_COUNT)
     subfolder = f"words-{uuid4().hex}"
 
     def uses(batch: pa.RecordBatch) -> Columns:

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyard.llm.blocks import BLOCK_SCHEMA, Buckets
+from tallyard.llm.blocks import BLOCK_SCHEMA, ROWS_PER_BUCKET, Buckets
 from tallyard.llm.words import scramble
 from tallyard.primitives.batches import map_batches
 
@@ -32,3 +32,9 @@ def test_each_bucket_gets_all_its_rows_at_once(spark, capsys, fan_out, shuffles)
     ids = np.arange(-3000, 3000)
     expected = [(bucket, ids[scramble(ids) % 37 == bucket].tolist()) for bucket in range(37)]
     assert sorted(received.collect()) == expected
+
+
+@pytest.mark.parametrize(("texts", "count"), [(0, 8), (3, 8), (21, 11)])
+def test_buckets_grow_with_the_bytes_of_text_beyond_one_per_partition(spark, texts, count):
+    rows = spark.range(texts).selectExpr(f"repeat('é', {ROWS_PER_BUCKET}) AS text")
+    assert Buckets.for_texts(rows, bytes_per_row=4).count == count

@@ -8,8 +8,10 @@ from functools import cache
 import numpy as np
 import pytest
 
+from tallyard.llm import blocks, ngram_counts
 from tallyard.llm.hash_arrays import MappedCounts, write_bucket
 from tallyard.llm.kneser_ney import NgramModel, discounts, score_texts, train_ngram_model
+from tallyard.session import settings
 from tests.llm.support import ODD_TEXTS, ascii_lower, by_id, documents, words_of
 
 START, END = " start", " end"
@@ -80,6 +82,18 @@ def test_scores_are_those_of_the_recursion(spark, at_once, order):
     assert found == {n: pytest.approx(plain.figures(it), rel=1e-12) for n, it in enumerate(scored)}
 
 
+def test_more_buckets_than_partitions_give_the_same_scores(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "ROWS_PER_BUCKET", 200)
+    monkeypatch.setattr(ngram_counts, "_BYTES_PER_WORD_COUNT", 4)
+    texts = chained_texts(1, 200)
+    docs, plain = documents(spark, enumerate(texts)), PlainModel(texts, 2)
+    with settings(spark, {blocks.FAN_OUT_SETTING: 8}):
+        model = train_ngram_model(docs, order=2)
+    assert all(len(table.files) > 8 for table in (model.words, *model.grams))
+    found = by_id(score_texts(docs, model), *FIGURES)
+    assert found == {n: pytest.approx(plain.figures(it), rel=1e-12) for n, it in enumerate(texts)}
+
+
 @pytest.mark.parametrize("context", [(START, START), ("w1", "w4"), ("new", "w4"), ("w4", "new")])
 def test_the_recursion_is_a_distribution(context):
     plain = PlainModel(chained_texts(1, 200), 3)
