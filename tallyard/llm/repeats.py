@@ -5,6 +5,9 @@ are the index, and every rolling run of as many words probes it. Around each hit
 sides, the whole windows are then compared by a 64-bit hash; matching windows that overlap join up
 into maximal repeats. Matching is by grouping, never by pairs, and each batch first merges its own
 occurrences of a passage, so a passage that is in every document is no hot key.
+
+A second hash picks the bucket in which a window is compared. It thus meets only about a million
+others, and its chance of a false match stays near one in ten trillion however large the corpus is.
 """
 
 from collections.abc import Callable
@@ -31,15 +34,19 @@ _SPANS = "key long, spans array<struct<start: int, end: int>>"
 
 
 class _Occurrences(NamedTuple):
-    """Runs of words: the document and position of each, its hash, and its role."""
+    """Runs of words: the document and position of each, its hash, and its role.
+
+    Until they have been sent, they also have the ``route``, a second hash that picks the bucket.
+    """
 
     key: np.ndarray
     position: np.ndarray
     digest: np.ndarray
     role: np.ndarray
+    route: np.ndarray | None = None
 
     def take(self, rows: np.ndarray) -> "_Occurrences":
-        return _Occurrences(*(column[rows] for column in self))
+        return _Occurrences(*(column[rows] for column in self if column is not None))
 
 
 # Given occurrences and whether they are those of just one batch, a matcher returns the ones that
@@ -81,8 +88,7 @@ def remove_repeats(
 def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     """For each ``key`` whose ``text`` repeats something earlier: the maximal ``spans`` that do."""
     block = (window + 1) // 2
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = Buckets.for_rows(texts.sparkSession, text_bytes // _BYTES_PER_WORD)
+    buckets = Buckets.for_texts(texts, _BYTES_PER_WORD)
 
     def anchors(batch: pa.RecordBatch) -> _Occurrences:
         words = Words.of(batch["text"])
@@ -112,9 +118,10 @@ def _sized(spans: DataFrame) -> DataFrame:
 
 def _runs(batch: pa.RecordBatch, words: Words, starts: np.ndarray, length: int) -> _Occurrences:
     rows, positions = words.locate(starts)
-    digests = window_hashes(words.hashes(), range(length))[starts]
+    keys, hashes = batch["key"].to_numpy()[rows], words.hashes()
+    digests, routes = (window_hashes(hashes, range(length), seed)[starts] for seed in (0, 1))
     roles = np.full(len(starts), _PROBE, np.uint8)
-    return _Occurrences(batch["key"].to_numpy()[rows], positions.astype(np.int32), digests, roles)
+    return _Occurrences(keys, positions.astype(np.int32), digests, roles, scramble(routes))
 
 
 def _anchor_hits(found: _Occurrences, in_one_batch: bool) -> tuple[_Occurrences, _Occurrences]:
@@ -152,16 +159,17 @@ def _match(
         for batch in batches:
             matched, stand_ins = matcher(occurrences(batch), True)
             # What is matched already only passes through, in any bucket and without a digest.
-            route = np.concatenate([stand_ins.digest, scramble(matched.key)])
-            stand_ins = stand_ins._replace(digest=stand_ins.digest >> (64 - digest_bits))
+            matched = matched._replace(route=scramble(matched.key))
             matched.digest[:], matched.role[:] = 0, _MATCHED
-            yield buckets.send(route, [np.concatenate(it) for it in zip(stand_ins, matched)])
+            stand_ins = stand_ins._replace(digest=stand_ins.digest >> (64 - digest_bits))
+            *columns, routes = (np.concatenate(it) for it in zip(stand_ins, matched))
+            yield buckets.send(routes, columns)
 
     def reduce(_: int, columns: Columns) -> Batches:
         found = _Occurrences(*columns)
         done = found.role == _MATCHED
-        matched = found.take(done), matcher(found.take(~done), False)[0]
-        key, position, *_ = (np.concatenate(it) for it in zip(*matched))
+        passed, (matched, _) = found.take(done), matcher(found.take(~done), False)
+        key, position = np.r_[passed.key, matched.key], np.r_[passed.position, matched.position]
         yield buckets.send(scramble(key), [key, position])
 
     # Where an occurrence goes depends on its batch, so a retried task must make the same batches.
