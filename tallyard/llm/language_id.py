@@ -14,7 +14,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.llm.corpus import batch_function, prepare_for_text, text_of, with_derived
@@ -51,6 +51,23 @@ class LanguageModel:
     log_priors: np.ndarray
     log_likelihoods: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """The model that was saved under a path."""
+        stored = spark.read.parquet(path).toArrow().sort_by("lang")
+        likelihoods = pc.list_flatten(stored["log_likelihoods"]).to_numpy()
+        languages, log_priors = tuple(stored["lang"].to_pylist()), stored["log_prior"].to_numpy()
+        return cls(languages, log_priors, likelihoods.reshape(len(stored), 1 << FEATURE_BITS))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new Parquet table with a row per language, for corpora that have no labels."""
+        columns = {
+            "lang": pa.array(self.languages, pa.string()),
+            "log_prior": self.log_priors,
+            "log_likelihoods": pa.array(list(self.log_likelihoods), pa.list_(pa.float32())),
+        }
+        spark.createDataFrame(pa.table(columns)).write.parquet(path)
+
 
 def train_language_model(
     docs: DataFrame, *, text_col: str = "text", label_col: str = "lang"

@@ -24,6 +24,17 @@ def test_only_labels_with_letters_are_learned(model):
     assert model.languages == ("aa", "bb", "cc")
 
 
+def test_a_saved_model_gives_the_same_answers(spark, model, tmp_path):
+    rng = random.Random(3)
+    docs = documents(spark, enumerate(prose(rng, 3, name) for name in SYLLABLES))
+    for name, trained in {"full": model, "blank": train_language_model(docs)}.items():
+        trained.save(spark, str(tmp_path / name))
+        loaded = language_id.LanguageModel.load(spark, str(tmp_path / name))
+        assert np.array_equal(loaded.log_likelihoods, trained.log_likelihoods)
+        answers = [sorted(identify_languages(docs, it).collect()) for it in (trained, loaded)]
+        assert answers[0] == answers[1]
+
+
 def test_held_out_sample_documents_are_identified(spark):
     folder = sample_tables("sf0.01")
     truth = jobs.read_table(spark, folder).select("doc_id", "lang")
