@@ -5,6 +5,7 @@ from tallyard.llm import jobs
 
 REPORTS = (
     jobs.language_id,
+    jobs.chunk_fingerprints,
     jobs.simhash_groups,
     jobs.personal_data_spans,
     jobs.shard_assignments,

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.llm.array_files import output_folder
+from tallyard.llm.chunk_fingerprints import add_fingerprints
 from tallyard.llm.corpus import stage_and_release
 from tallyard.llm.decontamination import flag_contaminated
 from tallyard.llm.encoding import Encoder
@@ -43,6 +44,11 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", "held_out", "lang_pred", "score", "languages")
 
 
+def chunk_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its set of content-defined chunks, to measure containment with later."""
+    return add_fingerprints(read_table(spark, data_dir)).select("doc_id", "fingerprint")
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose 3-word SimHash fingerprints are within 3 bits."""
     groups = near_duplicate_groups(read_table(spark, data_dir))

@@ -39,6 +39,11 @@ def test_fingerprints_are_sixteen_hex_digits(spark, folder):
     }
 
 
+def test_a_short_text_is_one_chunk_and_a_null_text_none(spark, folder):
+    found = by_id(jobs.chunk_fingerprints(spark, folder), "fingerprint")
+    assert [chunk & 0xFFFF for chunk in found[1]] == [6] and found[1] != found[3] and found[2] == []
+
+
 def test_spans_are_listed_in_code_points_by_start_and_kind(spark, folder):
     report = jobs.personal_data_spans(spark, folder)
     found = by_id(report, "n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans")
