@@ -21,6 +21,7 @@ from tallyard.llm.expressions import let, total
 from tallyard.llm.words import Words, window_hashes
 from tallyard.primitives.batches import Batches, map_batches
 from tallyard.primitives.keyed import broadcast_if_small
+from tallyard.sources.scratch import releases_stages
 
 # The filter stops growing at 16 MiB. A fuller one only lets more seeds through to the join.
 FILTER_BITS_PER_SEED = 1 << 10
@@ -74,6 +75,7 @@ class SpacedSeeds:
         )
 
 
+@releases_stages
 def flag_contaminated(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -108,6 +110,7 @@ def flag_contaminated(
     return corpus.annotated(broadcast_if_small(found, F.size("overlaps") * 48), flags)
 
 
+@releases_stages
 def drop_contaminated(
     docs: DataFrame,
     benchmark: DataFrame,

@@ -20,6 +20,7 @@ from tallyard.llm.expressions import let
 from tallyard.llm.personal_data import DETECTORS, Detector, labelled_span, mentions
 from tallyard.llm.spans import covered_before, excerpt, matches, pages, replaced
 from tallyard.primitives.keyed import broadcast_if_small, lookup
+from tallyard.sources.scratch import releases_stages
 
 TERM_KIND = "term"
 REMOVED = "[REDACTED]"
@@ -52,6 +53,7 @@ class Policy:
     min_texts: int = 1
 
 
+@releases_stages
 def sanitise(
     docs: DataFrame, policy: Policy = Policy(), *, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:

@@ -18,6 +18,7 @@ from tallyard.llm.sanitisation import sanitise
 from tallyard.llm.sharding import SlotMap, assign_shards, rebalance, record_key
 from tallyard.llm.simhash import near_duplicate_groups
 from tallyard.llm.token_shards import write_token_shards
+from tallyard.sources.scratch import staging_scope
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, prose
 from tests.support import sample_tables
 
@@ -98,6 +99,18 @@ def test_a_table_without_any_word_is_no_special_case(spark, at_once, name):
     assert len(at_once(lambda name: OPERATORS[name][0](docs).collect())) == 2
 
 
+@pytest.mark.parametrize("name", OPERATORS)
+def test_no_staged_table_is_left_but_that_of_the_findings(spark, at_once, name):
+    def staged_tables(name):
+        with staging_scope() as folders:
+            assert len(OPERATORS[name][0](docs).collect()) == len(ODD_TEXTS)
+            return len(folders)
+
+    docs = cluttered(spark, enumerate(ODD_TEXTS))
+    # The weights that the mix is given are a staged table too.
+    assert at_once(staged_tables) <= (2 if name == "mix" else 1)
+
+
 def test_token_shards_take_odd_and_empty_tables(spark, odd_rows):
     for rows in (odd_rows, []):
         shards = write_token_shards(cluttered(spark, rows), jobs.default_encoder())
