@@ -149,7 +149,7 @@ def auto_reorder(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     run has seen sets off nothing.
     """
     source = Store(spark, data_dir)
-    crossings = logged.unrecorded(source, _crossings(source), "automatic_order")
+    crossings = stage(logged.unrecorded(source, _crossings(source), "automatic_order"))
     attempts = stage(_automatic_attempts(source, crossings))
     raised = ordering.raised_orders(attempts)
     source.publish(
