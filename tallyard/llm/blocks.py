@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.llm.words import run_starts
+from tallyard.llm.words import ascending, run_starts
 from tallyard.primitives.batches import Batches, map_batches
 from tallyard.session import shuffle_partitions
 
@@ -100,7 +100,7 @@ def _regrouped(
 
 def _blocks(buckets: np.ndarray, columns: Sequence[np.ndarray], width: int) -> pa.RecordBatch:
     groups = narrowed(buckets.astype(np.uint64) // width)
-    order = np.argsort(columns[0])
+    order = ascending(columns[0])
     order = order[np.argsort(groups[order], kind="stable")]
     starts = run_starts(groups[order])
     compressor = zstandard.ZstdCompressor(level=1)

@@ -20,7 +20,7 @@ from tallyard.llm.array_files import mount
 from tallyard.llm.blocks import BLOCK_SCHEMA, ROWS_PER_BUCKET, Buckets, Columns, narrowed
 from tallyard.llm.corpus import stage_and_release
 from tallyard.llm.hash_arrays import MappedCounts, write_bucket
-from tallyard.llm.words import Words, ranges, run_starts, scramble, tuple_hashes
+from tallyard.llm.words import Words, ascending, ranges, run_starts, scramble, tuple_hashes
 from tallyard.primitives.batches import Batches, map_batches
 
 # Below the top order, an entry has its own count and four figures as a context: the sum of its
@@ -174,7 +174,7 @@ def _in_runs(parts: Iterable[Columns]) -> Iterator[Columns]:
 
 def _merged(keys: np.ndarray, ids: Columns, counts: Columns) -> tuple[np.ndarray, Columns, Columns]:
     """The distinct keys in ascending order, with their ids and the sums of their counts."""
-    order = np.argsort(keys)
+    order = ascending(keys)
     starts = run_starts(keys[order])
     firsts, lasts = order[starts], np.append(starts, len(keys))[1:] - 1
     running = (np.cumsum(column[order], dtype=np.int64)[lasts] for column in counts)

@@ -70,6 +70,20 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.r_[len(values) > 0, values[1:] != values[:-1]])
 
 
+def ascending(values: np.ndarray) -> np.ndarray:
+    """The stable order of integers, taken as unsigned.
+
+    NumPy vectorises ``sort`` on more processors than ``argsort``, so each value carries its index
+    in its low bits. If bits had to make room, a last pass settles the nearly sorted result.
+    """
+    values, index_bits = values.astype(np.uint64, copy=False), len(values).bit_length()
+    dropped = max(int(values.max(initial=0)).bit_length() + index_bits - 64, 0)
+    packed = values >> dropped << index_bits | np.arange(len(values), dtype=np.uint64)
+    packed.sort()
+    order = packed.view(np.int64) & ((1 << index_bits) - 1)
+    return order[np.argsort(values[order], kind="stable")] if dropped else order
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Spread integers evenly over 64 bits with the SplitMix64 finaliser, which is one to one."""
     mixed = values.astype(np.uint64) + 0x9E3779B97F4A7C15

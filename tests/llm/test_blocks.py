@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from tallyard.llm.blocks import BLOCK_SCHEMA, ROWS_PER_BUCKET, Buckets
-from tallyard.llm.words import scramble
+from tallyard.llm.words import ascending, scramble
 from tallyard.primitives.batches import map_batches
 
 
@@ -38,3 +38,10 @@ def test_each_bucket_gets_all_its_rows_at_once(spark, capsys, fan_out, shuffles)
 def test_buckets_grow_with_the_bytes_of_text_beyond_one_per_partition(spark, texts, count):
     rows = spark.range(texts).selectExpr(f"repeat('é', {ROWS_PER_BUCKET}) AS text")
     assert Buckets.for_texts(rows, bytes_per_row=4).count == count
+
+
+@pytest.mark.parametrize("size", [0, 1, 5000])
+@pytest.mark.parametrize(("low", "high"), [(0, 50), (0, 2**64), (2**64 - 9000, 2**64)])
+def test_the_packed_sort_gives_the_stable_order(size, low, high):
+    values = np.random.default_rng(size).integers(low, high, size, np.uint64)
+    assert np.array_equal(ascending(values), np.argsort(values, kind="stable"))
