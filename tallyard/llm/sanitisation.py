@@ -2,8 +2,9 @@
 
 The measure is that of Sánchez and Batet, "C-sanitized" (2016). An entity carries the information
 ``-log p(entity)``, and a term discloses ``log p(entity | term) - log p(entity)`` of it: their
-pointwise mutual information. The probabilities are document frequencies over the whole corpus. So
-a surname that is only ever seen beside one address is masked wherever it stands.
+pointwise mutual information. The probabilities are document frequencies over the whole corpus, and
+a term occurs with an entity if one text has both, however far apart. So a surname that is only ever
+seen in the letters from one address is masked wherever it stands.
 
 Everything here runs as Spark SQL expressions.
 """
@@ -40,9 +41,13 @@ class Policy:
 
     A term is masked if it discloses at least the share ``max_disclosure`` of some entity. It is
     generalised to its first ``stem_length`` characters if those disclose less than
-    ``max_stem_disclosure``, and removed otherwise. A term occurs with an entity if it lies within
-    ``reach`` code points of it. Most people appear in a corpus only once, so by default one text is
-    evidence enough; a higher ``min_texts`` spares rare words that stand there by chance.
+    ``max_stem_disclosure``, and removed otherwise.
+
+    Distance has no part in the disclosure, only in how many different texts must show the pair.
+    Most people appear in a corpus only once, so by default one text is evidence enough; a higher
+    ``min_texts`` spares rare words that stand there by chance. A term that never comes within
+    ``reach`` code points of the entity also needs ``min_distant_texts``. If that is 1, a text with
+    an entity of its own loses every word that no other text has.
     """
 
     detectors: Sequence[Detector] = DETECTORS
@@ -51,6 +56,7 @@ class Policy:
     stem_length: int = 3
     reach: int = 100
     min_texts: int = 1
+    min_distant_texts: int = 2
 
 
 @releases_stages
@@ -90,46 +96,88 @@ def term_frequencies(texts: DataFrame) -> DataFrame:
 
 
 def revealing_terms(texts: DataFrame, vocabulary: DataFrame, policy: Policy) -> DataFrame:
-    """Each ``term`` that reveals too much, with its worst ``disclosure`` and its ``mask``."""
-    corpus_size = texts.count()
-    stem = F.substring("term", 1, policy.stem_length)
+    """Each ``term`` that reveals too much, with its worst ``disclosure`` and its ``mask``.
+
+    Terms that the corpus has only inside entities are masked along with those, and not listed.
+    """
+
+    def stem_of(term: Column) -> Column:
+        return F.substring(term, 1, policy.stem_length)
+
+    corpus_size, stem = texts.count(), stem_of(F.col("term")).alias("stem")
+    seen = _texts_with_entities(texts, policy)
+    cohorts, nearby = _cohorts(seen)
+
+    terms = _with_frequencies(seen.select("digest", F.explode("terms").alias("term")), vocabulary)
+    pairs = _disclosing(terms, "term", cohorts, corpus_size, policy.max_disclosure)
+    pairs = lookup(pairs.where(F.col("texts") >= policy.min_texts), nearby, ["cohort", "term"])
+    pairs = pairs.where(F.col("near") | (F.col("texts") >= policy.min_distant_texts))
+    risky = pairs.groupBy("term", "term_docs", stem).agg(F.max("disclosure").alias("disclosure"))
+    enclosed = seen.select("copies", F.explode("enclosed").alias("term")).groupBy("term")
+    enclosed = enclosed.agg(F.sum("copies").alias("term_docs"))
+    risky = stage_and_release(risky.join(enclosed, ["term", "term_docs"], "left_anti"))
+
+    # A stem is at least as common as its commonest term. That bound errs towards removal.
+    commonest = vocabulary.groupBy(stem).agg(F.max("term_docs").alias("stem_docs"))
+    commonest = stage_and_release(commonest.join(risky.select("stem").distinct(), "stem"))
+    all_stems = F.array_distinct(F.transform("terms", stem_of))
+    stems = seen.select("digest", F.explode(all_stems).alias("stem"))
+    stems = stems.join(broadcast_if_small(commonest, F.octet_length("stem")), "stem")
+    stems = _disclosing(stems, "stem", cohorts, corpus_size, policy.max_stem_disclosure)
+    stems = stage_and_release(stems.select("stem", F.lit(True).alias("telling")).distinct())
+    risky = risky.join(broadcast_if_small(stems, F.octet_length("stem")), "stem", "left")
+    harmless = F.col("telling").isNull()
+    general = F.when(harmless & (F.col("stem") != F.col("term")), F.concat("stem", F.lit("*")))
+    return risky.select("term", "disclosure", general.otherwise(REMOVED).alias("mask"))
+
 
-    def disclosure(together: Column, clue_docs: str) -> Column:
+def _disclosing(
+    clues: DataFrame, clue: str, cohorts: DataFrame, corpus_size: int, threshold: float
+) -> DataFrame:
+    """The pairs of cohort and clue whose ``disclosure`` reaches the threshold, and their ``texts``.
+
+    ``clues`` has a row for each text's ``digest`` and each of its terms or stems, with a frequency.
+    """
+    clue_docs = f"{clue}_docs"
+
+    def disclosure(together: Column) -> Column:
         information = F.log(corpus_size / F.col("entity_docs"))
         # An entity that is in every document carries no information that could be disclosed.
         return 1 + F.try_divide(F.log(together / F.col(clue_docs)), information)
 
-    pairs = stage_and_release(_co_occurrences(texts, policy).withColumn("stem", stem))
-    risky = pairs.where(F.col("texts") >= policy.min_texts).join(vocabulary, "term")
-    risky = risky.withColumn("disclosure", disclosure(F.col("together"), "term_docs"))
-    risky = risky.where(F.col("disclosure") >= policy.max_disclosure)
-    risky = risky.groupBy("term", "stem").agg(F.max("disclosure").alias("disclosure"))
-
-    # A stem is at least as common as its commonest term, and occurs with an entity at most as
-    # often as all its terms do. Both bounds err towards removal.
-    commonest = vocabulary.groupBy(stem.alias("stem")).agg(F.max("term_docs").alias("stem_docs"))
-    commonest = broadcast_if_small(stage_and_release(commonest), F.octet_length("stem"))
-    stems = pairs.groupBy("stem", "entity", "entity_docs").agg(F.sum("together").alias("together"))
-    stems = stems.join(commonest, "stem").groupBy("stem")
-    stems = stems.agg(F.max(disclosure(F.col("together"), "stem_docs")).alias("stem_disclosure"))
-    harmless = F.col("stem_disclosure") < policy.max_stem_disclosure
-    general = F.when(harmless & (F.col("stem") != F.col("term")), F.concat("stem", F.lit("*")))
-    mask = general.otherwise(REMOVED).alias("mask")
-    return lookup(risky, stems, ["stem"]).select("term", "disclosure", mask)
+    # A pair need not be counted if it would fall short even in all of the entity's documents.
+    pairs = clues.join(cohorts, "digest").where(disclosure(F.col("entity_docs")) >= threshold)
+    pairs = pairs.groupBy("cohort", "entity_docs", clue, clue_docs)
+    pairs = pairs.agg(disclosure(F.sum("copies")).alias("disclosure"), F.count("*").alias("texts"))
+    return pairs.where(F.col("disclosure") >= threshold)
+
+
+def _with_frequencies(used: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Add ``term_docs``. Common terms get theirs by broadcast, so that they are no hot keys."""
+    common = F.broadcast(stage_and_release(_common_terms(vocabulary)))
+    rare = used.join(common, "term", "left_anti").join(vocabulary, "term")
+    return used.join(common, "term").unionByName(rare)
+
+
+def _common_terms(vocabulary: DataFrame) -> DataFrame:
+    short = vocabulary.where(F.octet_length("term") <= _COMMON_TERM_BYTES)
+    return short.orderBy(F.desc("term_docs"), "term").limit(_COMMON_TERMS)
 
 
 def _common_harmless_terms(vocabulary: DataFrame, revealing: DataFrame) -> DataFrame:
-    harmless = vocabulary.where(F.octet_length("term") <= _COMMON_TERM_BYTES)
-    harmless = harmless.join(revealing, "term", "left_anti")
-    return harmless.orderBy(F.desc("term_docs"), "term").limit(_COMMON_TERMS).select("term")
+    return _common_terms(vocabulary.join(revealing, "term", "left_anti")).select("term")
 
 
 def _distinct_terms(text: Column) -> Column:
     return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(_TERM), 0), F.lower))
 
 
-def _co_occurrences(texts: DataFrame, policy: Policy) -> DataFrame:
-    """Per entity and nearby term: the documents and the different texts that have them together."""
+def _texts_with_entities(texts: DataFrame, policy: Policy) -> DataFrame:
+    """The ``digest``, ``copies`` and ``terms`` of each different text that mentions an entity.
+
+    Its ``mentions`` are each an ``entity`` and the ``near_terms``. The ``enclosed`` terms are those
+    that it has only inside mentions.
+    """
 
     def surroundings(paged: Column, mention: Column) -> Column:
         # One character more is read on each side, so that a term that it cuts can be left out.
@@ -139,29 +187,45 @@ def _co_occurrences(texts: DataFrame, policy: Policy) -> DataFrame:
         uncut = (F.regexp_replace(side, rf"\A{_TERM}|{_TERM}\z", "") for side in (before, after))
         whole_terms = F.concat_ws(" ", *uncut)
         entity = F.xxhash64(mention["kind"], F.lower(mention["value"]))
-        return F.struct(entity.alias("entity"), _distinct_terms(whole_terms).alias("terms"))
+        return F.struct(entity.alias("entity"), _distinct_terms(whole_terms).alias("near_terms"))
 
     def described(found: Column) -> Column:
         def each(paged: Column) -> Column:
             return F.transform(found, lambda it: surroundings(paged, it))
 
-        return F.when(F.size(found) > 0, let(pages(text), each))
+        def with_terms(terms: Column) -> Column:
+            inside = F.array_intersect(terms, _distinct_terms(F.array_join(found["value"], " ")))
+            blanks = F.transform(found, lambda it: it.withField("mask", F.lit(" ")))
+            enclosed = F.array_except(inside, _distinct_terms(replaced(text, blanks)))
+            return record(mentions=let(pages(text), each), terms=terms, enclosed=enclosed)
+
+        return F.when(F.size(found) > 0, F.array(let(_distinct_terms(text), with_terms)))
 
     text = F.col("text")
     seen = texts.select(
         F.xxhash64(text).alias("digest"),
-        F.posexplode_outer(let(mentions(text, policy.detectors), described)).alias("nth", "seen"),
+        F.explode_outer(let(mentions(text, policy.detectors), described)).alias("seen"),
     )
-    seen = stage_and_release(seen.where(F.col("nth").isNotNull()).select("digest", "nth", "seen.*"))
-    # Every copy of a text has the same nth mention, so counting those counts the copies.
-    copies = F.count("*").alias("copies")
-    seen = seen.groupBy("digest", "nth", "entity").agg(copies, F.first("terms").alias("terms"))
-
-    entities = seen.select("entity", "digest", "copies").distinct().groupBy("entity")
-    entities = entities.agg(F.sum("copies").alias("entity_docs"))
-    pairs = seen.select("entity", "digest", "copies", F.explode("terms").alias("term")).distinct()
-    counts = F.sum("copies").alias("together"), F.count("*").alias("texts")
-    return lookup(pairs.groupBy("entity", "term").agg(*counts), entities, ["entity"])
+    seen = seen.where(F.col("seen").isNotNull()).groupBy("digest")
+    seen = seen.agg(F.count("*").alias("copies"), F.first("seen").alias("seen"))
+    return stage_and_release(seen.select("digest", "copies", "seen.*"))
+
+
+def _cohorts(seen: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The texts of each ``cohort``, and the terms that are ``near`` one of its entities.
+
+    A cohort is the entities that are in exactly the same texts. They share all their counts, so
+    the terms of a long list of addresses are paired with it once, and not with every address.
+    """
+    entity = F.explode(F.array_distinct("mentions.entity")).alias("entity")
+    uses = seen.select("digest", "copies", entity)
+    figures = F.bit_xor("digest").alias("cohort"), F.sum("copies").alias("entity_docs")
+    entities = broadcast_if_small(stage_and_release(uses.groupBy("entity").agg(*figures)))
+    cohorts = stage_and_release(uses.join(entities, "entity").drop("entity").distinct())
+    nearby = seen.select(F.inline("mentions"))
+    nearby = nearby.select("entity", F.explode("near_terms").alias("term")).distinct()
+    nearby = nearby.join(entities, "entity").select("cohort", "term", F.lit(True).alias("near"))
+    return broadcast_if_small(cohorts), nearby.distinct()
 
 
 def _spans(text: Column, masks: Column, policy: Policy) -> Column:

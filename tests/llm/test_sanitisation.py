@@ -113,3 +113,62 @@ def test_a_revealing_term_is_masked_where_the_entity_is_absent(spark):
     found = by_id(sanitise(documents(spark, enumerate(texts)), policy), "spans")
     assert found[0] == [("term", 0, 4, "[REDACTED]"), ("diagnosis", 9, 16, "[DIAGNOSIS]")]
     assert found[2] == [("term", 0, 4, "[REDACTED]")] and found[3] == []
+
+
+FILLER = " and so on" * 30
+
+
+def greetings(spark, texts: list[str], policy: Policy = Policy()) -> list[str]:
+    """The first word of each text once it is sanitised among a hundred harmless ones."""
+    docs = documents(spark, enumerate([*texts, *[f"Hello market{FILLER}"] * 100]))
+    found = by_id(sanitise(docs, policy), "sanitised_text")
+    return [found[n].split()[0] for n in range(len(texts))]
+
+
+def test_a_term_occurs_with_an_entity_anywhere_in_its_text(spark):
+    expected = {
+        f"Quillfeather{FILLER} q@clinic.example": "[REDACTED]",
+        f"Quillfeather{FILLER * 50} q@clinic.example": "[REDACTED]",
+        f"Zebulon z@home.example{FILLER}": "[REDACTED]",
+        f"Zebulon{FILLER} z@home.example": "[REDACTED]",
+        f"Marlowe{FILLER} 10.0.0.1": "mar*",
+        f"Marlowe{FILLER} 10.0.0.1 or 10.0.0.2": "mar*",
+        "Yarrow yarrow@home.example": "[REDACTED]",
+        "Hello yarrow@home.example": "Hello",
+    }
+    assert greetings(spark, list(expected)) == list(expected.values())
+
+
+def test_a_distant_term_needs_two_different_texts_by_default(spark):
+    copies = [f"Quillfeather{FILLER} q@clinic.example"] * 2
+    assert greetings(spark, copies) == ["Quillfeather"] * 2
+    assert greetings(spark, copies, Policy(min_distant_texts=1)) == ["[REDACTED]"] * 2
+
+
+def test_a_stem_that_discloses_a_distant_entity_is_not_kept(spark):
+    texts = ["Quillfeather q@clinic.example", *[f"Quiet{FILLER} 10.0.0.1"] * 20, *["Quiet"] * 10]
+    assert greetings(spark, texts) == ["[REDACTED]", *["Quiet"] * 30]
+
+
+@pytest.mark.parametrize("threshold", [0.98, 0.6])
+def test_revealing_terms_are_those_of_a_plain_count_of_all_pairs(spark, threshold):
+    rng, rows = random.Random(2), []
+    for _ in range(150):
+        people = rng.sample(range(60), rng.randint(0, 3))
+        words = [f"name{it}" for it in people if rng.random() < 0.8]
+        words += [f"word{rng.randrange(400)}" for _ in range(8)]
+        addresses = [f"p{it}@mail.example" for it in people]
+        rows += [(" ".join([*words, "." * 200, *addresses]), words, addresses)] * rng.randint(1, 2)
+    expected = {}
+    for word in {word for _, words, _ in rows for word in words}:
+        having = [row for row in rows if word in row[1]]
+        for address in {address for *_, addresses in having for address in addresses}:
+            together = [text for text, _, addresses in having if address in addresses]
+            information = math.log(len(rows) / sum(address in row[2] for row in rows))
+            share = 1 + math.log(len(together) / len(having)) / information
+            if share >= threshold and len(set(together)) > 1:
+                expected[word] = max(share, expected.get(word, 0))
+    docs = documents(spark, enumerate(row[0] for row in rows))
+    found = revealing_terms(docs, term_frequencies(docs), Policy(max_disclosure=threshold))
+    assert {row.term: row.disclosure for row in found.collect()} == pytest.approx(expected)
+    assert len(expected) > 30
