@@ -2,13 +2,14 @@
 
 import os
 import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from tempfile import SpooledTemporaryFile
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from tallyard.shipping import ship_package
 
@@ -27,6 +28,28 @@ def map_batches(
     return rows.mapInArrow(lambda batches: held_back(step(batches)), schema)
 
 
+def in_sequence(
+    step: Callable[[Iterator[tuple[pa.Array, ...]]], Iterator[pa.Array]], returns: DataType
+) -> Callable[..., Column]:
+    """A function of several columns whose value for a row depends on the task's other rows.
+
+    ``step`` gets the columns batch by batch, and answers with one value per row, in order.
+    """
+
+    def over_task(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        return held_back(step(batches))
+
+    ship_package(SparkSession.active())
+    # This keeps Spark from moving a filter ahead of the call, or dropping the sort before it.
+    return F.arrow_udf(over_task, returns).asNondeterministic()
+
+
+def rows_of(batches: Iterable[Sequence[pa.Array]]) -> Iterator[tuple]:
+    """The rows of some batches of columns, as Python values."""
+    for columns in batches:
+        yield from zip(*(column.to_pylist() for column in columns))
+
+
 def held_back(answer: Iterable[Part]) -> Iterator[Part]:
     """Pass a task's answer on only once it is complete, and so once the input has been read.
 
