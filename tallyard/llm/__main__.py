@@ -1,4 +1,4 @@
-"""``python -m tallyard.llm JOB INPUT``: the per-document reports from the command line."""
+"""``python -m tallyard.llm JOB INPUT``: the operators' reports from the command line."""
 
 from tallyard.cli import main
 from tallyard.llm import jobs
@@ -14,6 +14,9 @@ REPORTS = (
     jobs.substring_dedup,
     jobs.source_mix,
     jobs.token_output,
+    jobs.token_alignments,
+    jobs.conversation_repairs,
+    jobs.exact_duplicates,
 )
 
 if __name__ == "__main__":

@@ -9,18 +9,20 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from tallyard.llm.word_memory import WordMemory
 from tallyard.llm.words import Words
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-# A worker remembers this many bytes of words and their ids, which is about a million words.
-REMEMBERED_BYTES = 32 << 20
-_WORDS_PER_CALL = 1000
+# A text on which a tokenizer that looks across words is likely to give itself away.
+PROBE = " It's  twice\ttwice,\n\n42 times:\x0b\x0cÉtÉ \u0301e ΟΔΟΣ ?!\r\n"
 
-_PROBE = " It's  twice\ttwice,\n\n42 times:\x0b\x0cÉtÉ \u0301e ΟΔΟΣ ?!\r\n"
+
+def tokenizer_file(path: str) -> Path:
+    """Where a tokenizer lies. A relative path starts from ``TOKENIZER_DIR``, if that is set."""
+    return Path(os.environ.get(TOKENIZER_FOLDER_VARIABLE, ""), path)
 
 
 @dataclass(frozen=True)
@@ -38,10 +40,10 @@ class Encoder:
 
     @classmethod
     def from_file(cls, path: str, end_id: int, by_word: bool = False) -> Encoder:
-        """Read a tokenizer. A relative path starts from ``TOKENIZER_DIR``, if that is set."""
-        file = Path(os.environ.get(TOKENIZER_FOLDER_VARIABLE, ""), path)
+        """Read a :func:`tokenizer_file`."""
+        file = tokenizer_file(path)
         definition = file.read_text(encoding="utf-8")
-        loaded, probe = _load(definition), pa.array([_PROBE])
+        loaded, probe = _load(definition), pa.array([PROBE])
         if by_word and not np.array_equal(loaded.by_word(probe)[0], loaded.whole(probe)[0]):
             raise ValueError(f"{file.name} does not tokenize each word on its own")
         return cls(definition, end_id, by_word)
@@ -61,7 +63,7 @@ class _Loaded:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._id_type = np.min_scalar_type(self._tokenizer.get_vocab_size())
-        self._known = self._spell(pa.array([], pa.string()))
+        self._memory = WordMemory(self._spell)
 
     def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Tokenize each text."""
@@ -72,27 +74,18 @@ class _Loaded:
     def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Tokenize the words that are new, and put the texts together from the words' ids."""
         words = Words.of(texts)
-        places = pc.index_in(self._known["word"], words.vocabulary)
-        entries = np.full(len(words.vocabulary), -1)
-        entries[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
-        missing = np.flatnonzero(entries < 0)
-        entries[missing] = len(self._known) + np.arange(len(missing))
-
-        calls = np.array_split(missing, len(missing) // _WORDS_PER_CALL + 1)
-        learned = (self._spell(words.vocabulary.take(some)) for some in calls)
-        known = pa.concat_batches([self._known, *learned])
-        # Common words come early, so a full memory loses little by taking no more.
-        if known.nbytes <= REMEMBERED_BYTES:
-            self._known = known
-        spelled = known["ids"].take(entries).take(words.codes)
+        spelled = self._memory.recall(words.vocabulary)["ids"].take(words.codes)
         return spelled.values.to_numpy(), spelled.offsets.to_numpy()[words.offsets[1:]]
 
-    def _spell(self, words: pa.Array) -> pa.RecordBatch:
-        encode = partial(self._tokenizer.encode, is_pretokenized=True, add_special_tokens=False)
-        encoding = encode(words.to_pylist())
-        cuts = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        ids = pa.ListArray.from_arrays(cuts, np.array(encoding.ids, self._id_type))
-        return pa.record_batch({"word": words.cast(pa.string()), "ids": ids})
+    def _spell(self, words: list[str]) -> dict[str, pa.Array]:
+        return {"ids": ids_per_word(self._tokenizer, words, self._id_type)}
+
+
+def ids_per_word(tokenizer: Tokenizer, words: list[str], id_type: np.dtype) -> pa.ListArray:
+    """The ids of each word on its own, found in one call."""
+    encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+    cuts = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+    return pa.ListArray.from_arrays(cuts, np.array(encoding.ids, id_type))
 
 
 _load = lru_cache(maxsize=1)(_Loaded)

@@ -1,6 +1,7 @@
-"""Small column expressions on arrays and hashes that Spark SQL lacks."""
+"""Small column expressions on arrays, texts and hashes that Spark SQL lacks."""
 
 from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,3 +36,8 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 def hex_digits(value: Column | str) -> Column:
     """A 64-bit value as 16 lower-case hex digits."""
     return F.lower(F.lpad(F.hex(value), 16, "0"))
+
+
+def ascii_lower(text: Column) -> Column:
+    """The text with A to Z in lower case, and every other letter as it is."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)

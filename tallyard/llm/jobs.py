@@ -1,17 +1,26 @@
-"""The operators applied to a folder's ``documents`` table, each giving one row per document."""
+"""The operators applied to a folder's tables, each giving one row per document or conversation."""
 
 import zlib
+from collections.abc import Iterator
+from hashlib import sha256
+from io import StringIO
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
+from tallyard.llm import alignment
 from tallyard.llm.array_files import output_folder
 from tallyard.llm.chunk_fingerprints import add_fingerprints
+from tallyard.llm.conversations import plan_repairs
 from tallyard.llm.corpus import stage_and_release
 from tallyard.llm.decontamination import flag_contaminated
+from tallyard.llm.digest_index import DigestIndex
 from tallyard.llm.encoding import Encoder
+from tallyard.llm.exact_dedup import exact_groups
 from tallyard.llm.expressions import hex_digits, total
 from tallyard.llm.kneser_ney import score_texts, train_ngram_model
 from tallyard.llm.language_id import identify_languages, train_language_model
@@ -22,12 +31,19 @@ from tallyard.llm.sanitisation import TERM_KIND, sanitise
 from tallyard.llm.sharding import SlotMap, assign_shards, rebalance, record_key
 from tallyard.llm.simhash import near_duplicate_groups
 from tallyard.llm.token_shards import Shard, TokenShards, write_token_shards
+from tallyard.llm.tokenizer_pair import TokenizerPair
+from tallyard.llm.turn_decoder import BLANK, DUPLICATE, TRUNCATED
+from tallyard.llm.words import as_bytes
+from tallyard.primitives.batches import in_sequence, rows_of
 from tallyard.primitives.measures import row_number
 from tallyard.primitives.ordered import OrderedGroups, numbered
 from tallyard.session import prepare
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
+ALIGNED_TOKENIZER_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+
+_TRANSCRIPT = pa.struct({"audit": pa.string(), "repaired_sha256": pa.string()})
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -146,6 +162,36 @@ def token_output(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return checksums(write_token_shards(read_table(spark, data_dir), default_encoder(), out_dir))
 
 
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align two tokenizers on each document, and say how usual its links are in the corpus."""
+    docs, pair = read_table(spark, data_dir), default_tokenizer_pair()
+    table = alignment.LinkTable.shared(alignment.count_links(docs, pair))
+
+    def summary(aligned: alignment.Alignment) -> dict:
+        digests = [sha256(it).hexdigest() if it else "" for it in as_bytes(aligned.as_text())]
+        return {**aligned.sizes(), **table.value.scores(aligned), "groups_sha256": digests}
+
+    columns = f"{alignment.SIZE_COLUMNS}, {alignment.SCORE_COLUMNS}, groups_sha256 string"
+    described = alignment.describe_alignments(docs.select("doc_id", "text"), pair, summary, columns)
+    return described.drop("text")
+
+
+def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the faults of each of the ``conversations``, and list the cheapest edits to mend it."""
+    turns = read_table(spark, data_dir, "conversations")
+    return repair_report(plan_repairs(turns), turns)
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Group the texts that differ only in the case of A to Z. The largest id of each group stays.
+
+    The index of the texts is stored in ``out_dir``, for checking later documents against them.
+    """
+    docs = read_table(spark, data_dir)
+    groups = exact_groups(docs, DigestIndex.build(docs, out_dir))
+    return groups.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
 def cyclic_weights(docs: DataFrame) -> DataFrame:
     """Weights of 1, 2, 3, 1 and so on for the sources in order of their names, null last."""
     sources = stage_and_release(docs.select("source").distinct())
@@ -158,6 +204,11 @@ def default_encoder() -> Encoder:
     return Encoder.from_file(TOKENIZER_FILE, END_ID, by_word=True)
 
 
+def default_tokenizer_pair() -> TokenizerPair:
+    """The byte-level and the SentencePiece tokenizer in the folder that ``TOKENIZER_DIR`` names."""
+    return TokenizerPair.from_files(*ALIGNED_TOKENIZER_FILES, by_word=True)
+
+
 def checksums(shards: TokenShards) -> DataFrame:
     """Each stored document's place and length, and the CRC-32 of its ids as 32-bit integers."""
 
@@ -169,6 +220,62 @@ def checksums(shards: TokenShards) -> DataFrame:
     return shards.map(summed, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
+def repair_report(plan: DataFrame, expected: DataFrame) -> DataFrame:
+    """Sum up a plan of repairs for each ``conv_id`` that is expected, even if it has no turn.
+
+    ``audit`` has the initials of all its edits, and ``repaired_sha256`` is the digest of its
+    repaired turns as lines of ``role:text``. A digest cannot be made in parts, so here the turns of
+    a conversation stream through one task. ``gaps`` is null if it does not fit into a long.
+    """
+
+    def has(fault: str) -> Column:
+        return F.col("fault").eqNullSafe(fault).cast("int")
+
+    counts = {
+        BLANK: has(BLANK) * F.col("copies"),
+        DUPLICATE: has(DUPLICATE) + (1 - has(BLANK)) * (F.col("copies") - 1),
+        TRUNCATED: has(TRUNCATED),
+        "illegal": F.col("illegal"),
+        "cost": F.col("cost"),
+    }
+    lines = F.transform("repaired", lambda it: F.concat_ws(":", it["role"], it["text"]))
+    transcript = in_sequence(_transcripts, from_arrow_type(_TRANSCRIPT))("is_last", "edits", lines)
+    summed = (
+        plan.repartition("conv_id")
+        .sortWithinPartitions("conv_id", "position")
+        .withColumn("transcript", transcript)
+        .groupBy("conv_id")
+        .agg(
+            F.sum("gap").alias("gaps"),
+            *(F.sum(count).alias(name) for name, count in counts.items()),
+            *(F.max(f"transcript.{name}").alias(name) for name in _TRANSCRIPT.names),
+        )
+    )
+    ids = expected.select(F.col("conv_id").alias("id")).distinct()
+    return ids.join(summed, F.col("id").eqNullSafe(F.col("conv_id")), "left").select(
+        F.col("id").alias("conv_id"),
+        *(F.coalesce(name, F.lit(0)).try_cast("long").alias(name) for name in ("gaps", *counts)),
+        F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("repaired_sha256", F.lit(sha256().hexdigest())).alias("repaired_sha256"),
+    )
+
+
+def _transcripts(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+    """The edits and the digest of each conversation, given on its last turn."""
+    audit, digest, separator = StringIO(), sha256(), ""
+    for batch in batches:
+        answers = []
+        for is_last, edits, lines in rows_of([batch]):
+            audit.write(edits)
+            for line in lines:
+                digest.update((separator + line).encode())
+                separator = "\n"
+            answers.append((audit.getvalue(), digest.hexdigest()) if is_last else None)
+            if is_last:
+                audit, digest, separator = StringIO(), sha256(), ""
+        yield pa.array(answers, _TRANSCRIPT)
+
+
 def _listed(spans: Column | str, label: str) -> Column:
     """Spans as text, each as ``label:start:end``."""
     each = F.transform(spans, lambda it: F.concat_ws(":", it[label], it["start"], it["end"]))

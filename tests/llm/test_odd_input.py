@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES
 from tallyard.llm import jobs
+from tallyard.llm.alignment import align_tokens, count_links, score_alignments
 from tallyard.llm.chunk_fingerprints import add_fingerprints
 from tallyard.llm.decontamination import flag_contaminated
+from tallyard.llm.exact_dedup import exact_groups
 from tallyard.llm.kneser_ney import score_texts, train_ngram_model
 from tallyard.llm.language_id import identify_languages, train_language_model
 from tallyard.llm.mixing import plan_mix
@@ -27,6 +29,11 @@ def sharded(docs):
     return assign_shards(docs, rebalance(SlotMap.initial(8), docs, record_key()), record_key())
 
 
+def aligned(docs):
+    pair = jobs.default_tokenizer_pair()
+    return score_alignments(align_tokens(docs, pair), pair, count_links(docs, pair))
+
+
 # Each operator, and the columns that it adds.
 OPERATORS = {
     "language": (
@@ -50,6 +57,11 @@ OPERATORS = {
         lambda docs: plan_mix(docs, jobs.cyclic_weights(docs)),
         ["size", "source_size", "target", "copies"],
     ),
+    "alignment": (
+        aligned,
+        ["ids_a", "ids_b", "groups", "overlaps", "n_links", "n_best", "count_sum"],
+    ),
+    "exact": (exact_groups, ["keep_id", "group_size", "kept", "text_sha256"]),
 }
 MAY_BE_NULL = {"component_id", "sanitised_text"}
 
