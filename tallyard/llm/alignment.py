@@ -18,7 +18,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -31,7 +30,7 @@ from tallyard.llm.words import ranges, run_starts
 from tallyard.primitives.batches import Batches, map_batches
 
 SIZE_COLUMNS = "n_a long, n_b long, n_groups long"
-SCORE_COLUMNS = "n_links long, n_best long, count_sum long"
+LINK_COLUMN = "links array<long>"
 TOKEN_COLUMNS = """
     ids_a array<int>, ids_b array<int>,
     groups array<struct<end_a: int, end_b: int>>, overlaps array<struct<start: int, end: int>>
@@ -43,6 +42,8 @@ _BYTES_AT_A_TIME = 1 << 20
 # What follows an id in the text form: within a side, after the A side, after a group, at the end.
 _SEPARATORS = (",", "|", ";", "")
 
+_SCORES = ("n_links", "n_best", "count_sum")
+
 Described = Mapping[str, np.ndarray | pa.Array]
 
 
@@ -98,9 +99,10 @@ class Alignment(NamedTuple):
         """Where each text's groups, and so its links, start among the ``cuts``."""
         return np.searchsorted(self.cuts, self.b.offsets)
 
-    def links(self) -> np.ndarray:
-        """The id pair of each link, as one number that sorts by the B id."""
-        return _pair_key(self.a.ids[self.ranks[self.cuts]], self.b.ids[self.cuts])
+    def links(self) -> Described:
+        """The :data:`LINK_COLUMN` of each text: the B id in the high 32 bits, the A id below."""
+        pairs = self.b.ids[self.cuts].astype(np.int64) << 32 | self.a.ids[self.ranks[self.cuts]]
+        return {"links": pa.ListArray.from_arrays(self.group_offsets, pairs)}
 
     def sizes(self) -> Described:
         """The :data:`SIZE_COLUMNS` of each text."""
@@ -142,80 +144,61 @@ class Alignment(NamedTuple):
         return pc.binary_join(per_text, "")
 
 
-class LinkTable(NamedTuple):
-    """The id ``pairs`` in order, their ``counts``, and whether each is its B id's ``best``."""
-
-    pairs: np.ndarray
-    counts: np.ndarray
-    best: np.ndarray
-
-    @classmethod
-    def shared(cls, links: DataFrame) -> Broadcast[LinkTable]:
-        """Send the result of :func:`count_links` to the executors.
-
-        Of two tokens that end together, one is a suffix of the other. So the pairs are bounded by
-        the bytes of the two vocabularies, about half a million, however large the corpus is.
-        """
-        rows = links.toArrow().sort_by([("id_b", "ascending"), ("id_a", "ascending")])
-        id_a, id_b, counts = (rows[name].to_numpy() for name in ("id_a", "id_b", "links"))
-        highest = np.zeros(id_b.max(initial=0) + 1, np.int64)
-        np.maximum.at(highest, id_b, counts)
-        table = cls(_pair_key(id_a, id_b), counts, counts == highest[id_b])
-        return links.sparkSession.sparkContext.broadcast(table)
-
-    def scores(self, alignment: Alignment) -> Described:
-        """The :data:`SCORE_COLUMNS` of each text. A pair that is not in the table counts 0."""
-        entries = pc.index_in(alignment.links(), pa.array(self.pairs)).fill_null(-1).to_numpy()
-        offsets = alignment.group_offsets
-
-        def summed(per_pair: np.ndarray) -> np.ndarray:
-            return np.diff(np.r_[0, np.cumsum(np.append(per_pair, 0)[entries])][offsets])
-
-        return {
-            "n_links": np.diff(offsets),
-            "n_best": summed(self.best),
-            "count_sum": summed(self.counts),
-        }
-
-
 def align_tokens(docs: DataFrame, pair: TokenizerPair, *, text_col: str = "text") -> DataFrame:
-    """Add ``ids_a``, ``ids_b``, their ``groups``, and the A tokens that each B token ``overlaps``.
+    """Add ``ids_a``, ``ids_b``, their ``groups`` and ``links``, and each B token's ``overlaps``.
 
-    A group is given by where it ends in the two lists of ids; all ends are exclusive. A text that
-    is null or empty, or that either tokenizer cannot spell exactly, has no tokens.
+    A group is given by where it ends in the two lists of ids, and an overlap as a range of A
+    tokens; all ends are exclusive. A text that is null or empty, or that either tokenizer cannot
+    spell exactly, has no tokens.
     Long texts, repeated rows, clashing columns and empty tables go as :mod:`tallyard.llm` says.
     """
-    return describe_alignments(docs, pair, Alignment.tokens, TOKEN_COLUMNS, text_col=text_col)
+    columns = f"{TOKEN_COLUMNS}, {LINK_COLUMN}"
+    return describe_alignments(
+        docs, pair, lambda it: {**it.tokens(), **it.links()}, columns, text_col=text_col
+    )
 
 
-def count_links(docs: DataFrame, pair: TokenizerPair, *, text_col: str = "text") -> DataFrame:
-    """Each ``id_a`` and ``id_b`` that ever end together, and in how many ``links`` they do."""
+def count_links(aligned: DataFrame) -> DataFrame:
+    """Each ``id_a`` and ``id_b`` that are among the ``links`` of any text, with their ``count``."""
 
     def count(batches: Batches) -> Batches:
         for batch in batches:
-            for alignment in _alignments(batch["text"], pair):
-                pairs, counts = np.unique(alignment.links(), return_counts=True)
-                id_b, id_a = (half.astype(np.int32) for half in np.divmod(pairs, 1 << 32))
-                yield pa.record_batch({"id_a": id_a, "id_b": id_b, "links": counts})
+            yield pa.RecordBatch.from_struct_array(pc.value_counts(batch["links"].flatten()))
 
-    prepare_for_text(docs.sparkSession)
-    texts = docs.select(text_of(text_col).alias("text"))
-    partial = map_batches(texts, count, "id_a int, id_b int, links long")
-    return partial.groupBy("id_a", "id_b").agg(F.sum("links").alias("links"))
+    prepare_for_text(aligned.sparkSession)
+    partial = map_batches(aligned.select("links"), count, "values long, counts long")
+    id_a, id_b = F.col("values") % (1 << 32), F.shiftright("values", 32)
+    pairs = partial.groupBy(id_a.cast("int").alias("id_a"), id_b.cast("int").alias("id_b"))
+    return pairs.agg(F.sum("counts").alias("count"))
 
 
-def score_alignments(
-    docs: DataFrame, pair: TokenizerPair, links: DataFrame, *, text_col: str = "text"
-) -> DataFrame:
-    """Add how usual each text's links are by the :func:`count_links` of this or another corpus.
+def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add how usual each text's ``links`` are by the :func:`count_links` of any corpus.
 
     Of its ``n_links``, ``n_best`` have the highest count among the pairs of their B id, ties
-    included. ``count_sum`` adds up the counts of all of them. A text without tokens gets zeros.
+    included. ``count_sum`` adds up the counts of all of them. A text without tokens gets zeros, and
+    a pair that was never counted counts 0.
+
+    The counts are broadcast. Of two tokens that end together, one is a suffix of the other, so the
+    pairs are bounded by the bytes of the two vocabularies: about half a million, for any corpus.
     """
-    table = LinkTable.shared(links)
-    return describe_alignments(
-        docs, pair, lambda it: table.value.scores(it), SCORE_COLUMNS, text_col=text_col
-    )
+    rows = counts.toArrow()
+    id_a, id_b, count = (rows[it].to_numpy().astype(np.int64) for it in ("id_a", "id_b", "count"))
+    highest = np.zeros(id_b.max(initial=0) + 1, np.int64)
+    np.maximum.at(highest, id_b, count)
+    worths = [np.append(it, 0) for it in (count == highest[id_b], count)]
+    shared = aligned.sparkSession.sparkContext.broadcast((id_b << 32 | id_a, worths))
+
+    def score(links: pa.Array) -> pa.Array:
+        (pairs, per_pair), sizes = shared.value, links.value_lengths().to_numpy().astype(np.int64)
+        entries = pc.index_in(links.flatten(), pa.array(pairs)).fill_null(-1).to_numpy()
+        offsets = np.r_[0, np.cumsum(sizes)]
+        sums = (np.diff(np.r_[0, np.cumsum(worth[entries])][offsets]) for worth in per_pair)
+        return pa.StructArray.from_arrays([sizes, *sums], _SCORES)
+
+    prepare_for_text(aligned.sparkSession)
+    scores = batch_function(score, ", ".join(f"{name} long" for name in _SCORES))("links")
+    return with_derived(aligned, scores, lambda it: {name: it[name] for name in _SCORES})
 
 
 def describe_alignments(
@@ -249,10 +232,6 @@ def _alignments(texts: pa.Array, pair: TokenizerPair) -> Iterator[Alignment]:
         yield Alignment.of(*(Side.of(it, slice(*part)) for it in tokens))
 
 
-def _pair_key(id_a: np.ndarray, id_b: np.ndarray) -> np.ndarray:
-    return id_b.astype(np.int64) << 32 | id_a
-
-
 @lru_cache(maxsize=2)
 def _written_ids(bits: int) -> pa.Array:
     """Every id of so many bits in decimal, once with each separator."""

@@ -164,16 +164,18 @@ def token_output(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Align two tokenizers on each document, and say how usual its links are in the corpus."""
-    docs, pair = read_table(spark, data_dir), default_tokenizer_pair()
-    table = alignment.LinkTable.shared(alignment.count_links(docs, pair))
 
     def summary(aligned: alignment.Alignment) -> dict:
         digests = [sha256(it).hexdigest() if it else "" for it in as_bytes(aligned.as_text())]
-        return {**aligned.sizes(), **table.value.scores(aligned), "groups_sha256": digests}
-
-    columns = f"{alignment.SIZE_COLUMNS}, {alignment.SCORE_COLUMNS}, groups_sha256 string"
-    described = alignment.describe_alignments(docs.select("doc_id", "text"), pair, summary, columns)
-    return described.drop("text")
+        return {**aligned.sizes(), **aligned.links(), "groups_sha256": digests}
+
+    docs, pair = read_table(spark, data_dir).select("doc_id", "text"), default_tokenizer_pair()
+    columns = f"{alignment.SIZE_COLUMNS}, {alignment.LINK_COLUMN}, groups_sha256 string"
+    aligned = alignment.describe_alignments(docs, pair, summary, columns)
+    aligned = stage_and_release(aligned.drop("text"))
+    return alignment.score_links(aligned, alignment.count_links(aligned)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
 
 
 def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:

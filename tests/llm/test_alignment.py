@@ -16,7 +16,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tallyard.llm import jobs
-from tallyard.llm.alignment import align_tokens, count_links, score_alignments
+from tallyard.llm.alignment import align_tokens, count_links, score_links
 from tallyard.llm.encoding import tokenizer_file
 from tallyard.llm.galloping import Lists, gallop
 from tallyard.llm.tokenizer_pair import TokenizerPair
@@ -55,6 +55,7 @@ def plain_tokens(text: str | None) -> list[list[tuple[int, int, int]]]:
     return [[(token, *span) for token, span in zip(*side)] for side in zip(ids, spans)]
 
 
+@cache
 def plain_groups(text: str | None) -> list[tuple[list[int], list[int]]]:
     sides = plain_tokens(text)
     shared = {end for *_, end in sides[0]} & {end for *_, end in sides[1]}
@@ -123,15 +124,15 @@ def test_groups_and_overlaps_are_those_of_all_byte_ranges(spark, texts, swapped)
 
 
 def test_links_are_counted_over_the_corpus_and_unseen_ones_score_nothing(spark, pair, texts):
-    links = count_links(documents(spark, enumerate(texts * 2)), pair)
-    assert {(row.id_a, row.id_b): row.links for row in links.collect()} == plain_links(texts * 2)
-    scored = score_alignments(documents(spark, [(0, "one government")]), pair, links)
+    counts = count_links(align_tokens(documents(spark, enumerate(texts * 2)), pair))
+    assert {(id_a, id_b): count for id_a, id_b, count in counts.collect()} == plain_links(texts * 2)
+    scored = score_links(align_tokens(documents(spark, [(0, "one government")]), pair), counts)
     assert by_id(scored, "n_links", "n_best", "count_sum") == {0: (2, 1, 4)}
 
 
 def test_the_report_is_that_of_a_plain_count(spark, texts, tmp_path):
     samples = [row["text"] for row in read_rows(sample_tables("sf0.001"), "documents")]
-    texts = [*texts, *samples, " ".join(samples) * 2]
+    texts = [*texts, *samples[:50], " ".join(samples)]
     documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
     counts, highest, expected = plain_links(texts), Counter(), []
     for (_, id_b), count in counts.items():

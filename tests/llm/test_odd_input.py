@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES
 from tallyard.llm import jobs
-from tallyard.llm.alignment import align_tokens, count_links, score_alignments
+from tallyard.llm.alignment import align_tokens, count_links, score_links
 from tallyard.llm.chunk_fingerprints import add_fingerprints
 from tallyard.llm.decontamination import flag_contaminated
 from tallyard.llm.exact_dedup import exact_groups
@@ -30,8 +30,8 @@ def sharded(docs):
 
 
 def aligned(docs):
-    pair = jobs.default_tokenizer_pair()
-    return score_alignments(align_tokens(docs, pair), pair, count_links(docs, pair))
+    with_links = align_tokens(docs, jobs.default_tokenizer_pair())
+    return score_links(with_links, count_links(with_links))
 
 
 # Each operator, and the columns that it adds.
