@@ -3,12 +3,15 @@
 import os
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import islice
 from tempfile import SpooledTemporaryFile
 from typing import TypeVar
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructType
 
 from tallyard.shipping import ship_package
@@ -19,6 +22,8 @@ Part = TypeVar("Part")
 # Beyond this, a task's answer spills into the folder where Spark spills its own sorts.
 HELD_BYTES = 16 << 20
 
+_ROWS_PER_ANSWER = 10_000
+
 
 def map_batches(
     rows: DataFrame, step: Callable[[Batches], Batches], schema: StructType | str
@@ -28,6 +33,20 @@ def map_batches(
     return rows.mapInArrow(lambda batches: held_back(step(batches)), schema)
 
 
+def map_rows(
+    rows: DataFrame, step: Callable[[Batches], Iterator[dict]], schema: StructType
+) -> DataFrame:
+    """:func:`map_batches` for a step that answers row by row. What a row omits is null."""
+    arrow_schema = to_arrow_schema(schema)
+
+    def batched(batches: Batches) -> Batches:
+        answers = step(batches)
+        while some := list(islice(answers, _ROWS_PER_ANSWER)):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
+
+    return map_batches(rows, batched, schema)
+
+
 def in_sequence(
     step: Callable[[Iterator[tuple[pa.Array, ...]]], Iterator[pa.Array]], returns: DataType
 ) -> Callable[..., Column]:
@@ -50,6 +69,24 @@ def rows_of(batches: Iterable[Sequence[pa.Array]]) -> Iterator[tuple]:
         yield from zip(*(column.to_pylist() for column in columns))
 
 
+def group_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+    """For rows sorted by some numeric keys, whether each is the batch's first with its keys."""
+    values = (batch[key].to_numpy() for key in keys)
+    return np.r_[True, np.logical_or.reduce([it[1:] != it[:-1] for it in values])]
+
+
+def whole_groups(batches: Batches, keys: Sequence[str]) -> Batches:
+    """The sorted rows in batches that part no group. Each group must fit into memory."""
+    unfinished = []
+    for batch in batches:
+        rows = pa.concat_batches([*unfinished, batch])
+        last_start = np.flatnonzero(group_starts(rows, keys))[-1]
+        unfinished = [rows[last_start:]]
+        if last_start:
+            yield rows[:last_start]
+    yield from unfinished
+
+
 def held_back(answer: Iterable[Part]) -> Iterator[Part]:
     """Pass a task's answer on only once it is complete, and so once the input has been read.
 

@@ -2,7 +2,8 @@
 
 A refused entry takes nothing, so each verdict depends on all earlier ones and no window function
 can give it. The entries are sorted by Spark and streamed through Arrow batches. There a running
-sum settles each account up to its first refusal, and only what follows it needs a loop.
+sum settles each account up to its first refusal. Only what follows it needs a loop, which passes
+over every block of entries whose least need is beyond the balance.
 
 A large account is replayed slice by slice in parallel. That needs each slice's opening balance,
 which is found by trial: a replay from a guess also shows how far off the guess may be before a
@@ -24,15 +25,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tallyard.functions.amounts import from_hundredths, or_zero, to_hundredths
-from tallyard.primitives.batches import held_back
+from tallyard.primitives.batches import in_sequence
 from tallyard.primitives.ordered import OrderedGroups
 from tallyard.primitives.slicing import SLICE
-from tallyard.shipping import ship_package
 
 # Working columns, the amounts among them in hundredths.
 _FIRST, _OPENING, _CHANGE, _NEEDS, _BEFORE = "_first", "_opening", "_change", "_needs", "_before"
 _NEEDS_NOTHING = -(2**63)
 
+# A block has this many entries, or this many smaller blocks.
+_FAN_OUT = 32
+
 
 def post_entries(
     accounts: OrderedGroups, opening: Column, change: Column, needs: Column
@@ -71,20 +74,61 @@ def balances_before(
 ) -> np.ndarray:
     """The balance before each entry. An account that began earlier goes on from ``carried``."""
     starts = np.flatnonzero(np.r_[True, first[1:]])
-    ends, sums = np.append(starts[1:], len(first)), np.cumsum(change) - change
+    ends = np.append(starts[1:], len(first))
     openings = np.where(first[starts], opening[starts], carried)
-    before = sums + np.repeat(openings - sums[starts], ends - starts)
 
+    def running(moves: np.ndarray) -> np.ndarray:
+        sums = np.cumsum(moves) - moves
+        return sums + np.repeat(openings - sums[starts], ends - starts)
+
+    before = running(change)
     refusals = np.append(np.flatnonzero(before < needs), len(first))
-    earliest = refusals[np.searchsorted(refusals, starts)]
-    for start, end in zip(earliest[earliest < ends], ends[earliest < ends]):
-        balance, folded = int(before[start]), []
-        for amount, need in zip(change[start:end].tolist(), needs[start:end].tolist()):
-            folded.append(balance)
-            if balance >= need:
-                balance += amount
-        before[start:end] = folded
-    return before
+    if len(refusals) == 1:
+        return before
+    earliest, tails = refusals[np.searchsorted(refusals, starts)], _Tails(change, needs)
+    for start, end in zip(earliest[earliest < ends].tolist(), ends[earliest < ends].tolist()):
+        tails.settle(start, end, int(before[start]))
+    return running(tails.moves)
+
+
+class _Tails:
+    """Settles entries one by one, and notes what each ``moves``.
+
+    A tree holds the least need of each block. A block is entered only if the balance covers one of
+    its entries, so the steps follow the accepted entries and not the refused ones.
+    """
+
+    def __init__(self, change: np.ndarray, needs: np.ndarray) -> None:
+        self._change, self._least, self.moves = change, [needs], change.copy()
+        while len(needs) > _FAN_OUT:
+            needs = np.minimum.reduceat(needs, np.arange(0, len(needs), _FAN_OUT))
+            self._least.append(needs)
+
+    def settle(self, start: int, end: int, balance: int) -> None:
+        """Settle a range of one account's entries."""
+        self.moves[start:end] = 0
+        self._descend(len(self._least) - 1, start, end, balance)
+
+    def _descend(self, level: int, start: int, end: int, balance: int) -> int:
+        if end - start <= _FAN_OUT:
+            return self._one_by_one(start, end, balance)
+        size = _FAN_OUT**level
+        leasts = self._least[level][start // size : -(-end // size)].tolist()
+        for first, least in zip(range(start - start % size, end, size), leasts):
+            if least <= balance:
+                within = max(start, first), min(end, first + size)
+                balance = self._descend(level - 1, *within, balance)
+        return balance
+
+    def _one_by_one(self, start: int, end: int, balance: int) -> int:
+        moves = self._change[start:end].tolist()
+        for index, need in enumerate(self._least[0][start:end].tolist()):
+            if need <= balance:
+                balance += moves[index]
+            else:
+                moves[index] = 0
+        self.moves[start:end] = moves
+        return balance
 
 
 def _replay(entries: DataFrame) -> DataFrame:
@@ -98,15 +142,8 @@ def _replay(entries: DataFrame) -> DataFrame:
             carried = before[-1] + change[-1] * (before[-1] >= needs[-1])
             yield pa.array(before)
 
-    @F.arrow_udf(LongType())
-    def balances(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        return held_back(per_batch(batches))
-
-    ship_package(entries.sparkSession)
-    # A result depends on the rows before it, so Spark must not move filters ahead of the call.
-    in_sequence = balances.asNondeterministic()
-    needs = F.coalesce(_NEEDS, F.lit(_NEEDS_NOTHING))
-    return entries.withColumn(_BEFORE, in_sequence(_FIRST, or_zero(_OPENING), _CHANGE, needs))
+    balances, needs = in_sequence(per_batch, LongType()), F.coalesce(_NEEDS, F.lit(_NEEDS_NOTHING))
+    return entries.withColumn(_BEFORE, balances(_FIRST, or_zero(_OPENING), _CHANGE, needs))
 
 
 def _opened_at(entries: DataFrame, openings: Mapping[int, int]) -> DataFrame:

@@ -3,6 +3,7 @@
 from decimal import Decimal
 from random import Random
 
+import numpy as np
 import pytest
 from hypothesis import HealthCheck, given
 from hypothesis import settings as search_settings
@@ -89,6 +90,25 @@ def test_work_stays_linear_when_every_slice_depends_on_the_one_before(spark, pas
     assert len(passes) > slices / 2 > 10 and sum(passes) < 7 * slices
 
 
+@pytest.mark.parametrize("size", [1, 33, 1025, 300_000])
+def test_the_steps_of_a_dry_account_follow_its_accepted_entries(monkeypatch, size):
+    def counting(tails, start, end, balance):
+        steps.append(end - start)
+        return one_by_one(tails, start, end, balance)
+
+    steps, one_by_one = [], ledger._Tails._one_by_one
+    monkeypatch.setattr(ledger._Tails, "_one_by_one", counting)
+    needs = np.random.default_rng(size).integers(1000, 2000, size)
+    needs[7::5000] = 3
+    first, opening = np.arange(size) % 200_000 == 0, np.full(size, 100)
+    expected, balance, accepted = [], 0, 0
+    for starts, need in zip(first.tolist(), needs.tolist()):
+        expected.append(balance := 100 if starts else balance)
+        balance, accepted = balance - need * (need <= balance), accepted + (need <= balance)
+    assert ledger.balances_before(first, opening, -needs, needs, 0).tolist() == expected
+    assert sum(steps) <= ledger._FAN_OUT * (accepted + 2)
+
+
 def test_balances_carry_over_arrow_batches(spark):
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 2}):
         check(spark, [(30, draws(*range(12, 0, -1))), (5, draws(2, 2, 2))])
