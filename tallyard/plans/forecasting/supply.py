@@ -5,9 +5,11 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyard.models import lateness, procurement
+from tallyard.models import lateness, procurement, supply_plan
 from tallyard.models.linear import classifier_quality
+from tallyard.models.lot_sizing import Rates
 from tallyard.models.procurement import Costs
+from tallyard.models.supply_plan import PLAIN, PLAN
 from tallyard.rules import DEFAULT_AS_OF
 from tallyard.sources.store import Store
 
@@ -37,6 +39,47 @@ def late_delivery_model(
 
 
 def procurement_cost_optimization(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    weeks: int = supply_plan.DEFAULT_WEEKS,
+    holding_rate: float = Rates.holding,
+    shortage_rate: float = Rates.shortage,
+) -> DataFrame:
+    """What to order each week, within the suppliers' terms, to keep costs and downtime low.
+
+    Demand is expected to go on as in the last 30 days. A unit costs ``holding_rate`` times its
+    price for a week in stock, and ``shortage_rate`` times its price if it is not there when needed.
+    No supplier's plan costs more than the plain policy, under which a resource orders four weeks of
+    demand whenever it would run short.
+
+    Writes the ``planned_orders``, the ``unplanned_resources`` with the reason, and each supplier's
+    ``procurement_costs`` under the plan and under the plain policy.
+    """
+    source, rates = Store(spark, data_dir), Rates(holding_rate, shortage_rate)
+    names = ("stock_resources", "supplier_terms", "reorders", "usage_log")
+    since = as_of - timedelta(days=supply_plan.DEMAND_DAYS)
+    resources, terms, *history = source.tables(*names, since=since)
+    candidates = supply_plan.with_terms(resources, terms)
+    facts = supply_plan.planning_facts(candidates.where("reason IS NULL"), *history, as_of, weeks)
+    chosen = supply_plan.choose_orders(facts, weeks, rates)
+    plan, plain = (supply_plan.weekly_rows(chosen, policy, rates) for policy in (PLAN, PLAIN))
+    unplanned = candidates.dropna(subset="reason").select("res_id", "supplier_id", "reason")
+    written = source.publish(
+        out_dir,
+        planned_orders=supply_plan.planned_orders(plan, as_of),
+        unplanned_resources=unplanned,
+        procurement_costs=supply_plan.cost_totals(plan.unionByName(plain), "supplier_id"),
+    )
+    for totals in supply_plan.cost_totals(written.read("procurement_costs")).collect():
+        log.info("Procurement: %s", totals.asDict())
+    figures = ("demand", "order_quantity", "arrivals", "shortage", "closing_stock", "cost")
+    return plan.select("res_id", "week", *figures)
+
+
+def joint_replenishment_plan(
     spark: SparkSession,
     data_dir: str,
     *,
@@ -47,8 +90,9 @@ def procurement_cost_optimization(
     yearly_holding_share: float = Costs.yearly_holding_share,
     downtime_multiple: float = Costs.downtime_multiple,
 ) -> DataFrame:
-    """When and how much to order of each resource, at the least total cost per supplier.
+    """A lasting ordering rhythm for each supplier and its resources, where orders can be combined.
 
+    It needs no agreed terms, since lead times and largest lots are taken from past orders.
     An order costs ``per_order`` plus ``per_line`` for each resource on it. Holding a unit for a
     year costs a share of its price, and each unit short costs a multiple of it in downtime. Demand
     is expected to go on as in the last ``demand_days``. Every resource with a supplier has a row.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.operators import integrity
 from tallyard.operators.loading import STOCK_TABLES
-from tallyard.sources.schemas import SCHEMAS, STORED_TABLES
+from tallyard.sources.schemas import FEEDS, STORED_TABLES
 from tallyard.sources.store import Store
 
 
@@ -26,7 +26,7 @@ def check_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids, resource names, holiday dates and feed numbers that occur more than once."""
-    return integrity.check_unique(_by_name(spark, data_dir, SCHEMAS))
+    return integrity.check_unique(_by_name(spark, data_dir, STORED_TABLES | FEEDS))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:

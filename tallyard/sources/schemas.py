@@ -7,6 +7,7 @@ from pyspark.sql.types import (
     DataType,
     DateType,
     DecimalType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -156,7 +157,19 @@ FEEDS = {
     ),
 }
 
-SCHEMAS = {**STORED_TABLES, **FEEDS}
+# What was agreed with the suppliers. No job changes it, and only order planning reads it. The
+# capacity is the most value that may be ordered in a week, or null if there is no limit.
+AGREEMENTS = {
+    "supplier_terms": _columns(
+        supplier_id=ID,
+        order_cost=AMOUNT,
+        min_order_value=AMOUNT,
+        weekly_capacity=AMOUNT,
+        lead_weeks=IntegerType(),
+    )
+}
+
+SCHEMAS = {**STORED_TABLES, **FEEDS, **AGREEMENTS}
 
 # The logs that can be stored by day: each one's time column, and the column by which a day's
 # rows are kept together so that Parquet statistics can skip the rest.

@@ -23,9 +23,19 @@ LEVELS = (0, "0.5", "-0.5", -20, 8, "9.99", 10, 12, 15, 20, 30, 45, 100, "999999
 THRESHOLDS = (0, "0.2", -5, 10, 10, 10, "12.25", 25, 99999999)
 NUMBERS_IN_TEXT = ("3", "2.5", ".75", "-.5", "1.005", "", "null", '"4"', "123456789", "1")
 
+TERMS_COLUMNS = ("supplier_id", "order_cost", "min_order_value", "weekly_capacity", "lead_weeks")
+TERMS = (
+    (1, 20, 30, 700, 1),
+    (2, -5, -1, None, -2),
+    (3, "0.5", 90, 60, 0),
+    (6, 0, 0, -1, 2**31 - 1),
+    (99, 3, "0.01", "99999999.99", 12),
+    (100, 0, 0, 0, 0),
+)
+
 
 def generate(seed: int) -> dict[str, list[dict]]:
-    """The rows of all twelve tables."""
+    """The rows of all thirteen tables."""
     made = _Maker(seed)
     return {
         "suppliers": [made.supplier(number) for number in range(1, 7)],
@@ -40,6 +50,7 @@ def generate(seed: int) -> dict[str, list[dict]]:
         "status_events": made.feed(200, made.status_event),
         "delivery_batches": made.feed(90, made.delivery_batch),
         "row_changes": made.feed(500, made.row_change),
+        "supplier_terms": [dict(zip(TERMS_COLUMNS, terms)) for terms in TERMS],
     }
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyard.models import procurement
 from tallyard.models.procurement import Costs
-from tallyard.plans.forecasting.supply import procurement_cost_optimization
+from tallyard.plans.forecasting.supply import joint_replenishment_plan
 from tallyard.rules import DEFAULT_AS_OF
 from tallyard.sources.store import Store
 from tests.support import sample_tables, values
@@ -60,7 +60,7 @@ def test_no_choice_of_cycles_is_cheaper_than_the_plan(spark, odd_dir, tables):
 def test_the_plan_keeps_every_limit_and_beats_ordering_each_resource_alone(spark):
     folder, costs = sample_tables("sf0.01"), Costs()
     resources, suppliers = Store(spark, folder).tables("stock_resources", "suppliers")
-    plan = procurement_cost_optimization(spark, folder)
+    plan = joint_replenishment_plan(spark, folder)
     lines = plan.join(facts_of(spark, folder), "res_id").collect()
     assert len(lines) == resources.join(suppliers, "supplier_id").count()
 
@@ -96,7 +96,7 @@ def test_lots_dates_and_opening_deficits(spark, inputs):
             "res_id quantity_used date_used", *((*it, day) for it in daily.items() for day in days)
         ),
     )
-    plan = procurement_cost_optimization(spark, folder)
+    plan = joint_replenishment_plan(spark, folder)
     timing = ("cycle_days", "order_quantity", "next_order_date", "first_order_quantity")
     assert values(plan, "res_id", *timing) == [
         # 40 days of stock less 10 of lead time leave three full cycles to wait.
