@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyard.operators import deliveries, order_status
+from tallyard.operators import deliveries, order_status, settlement
 from tallyard.operators.deliveries import is_booked
 from tallyard.operators.feeds import once
 from tallyard.sources.outputs import Consumed
@@ -50,6 +50,28 @@ def bulk_delivery_dated(
     return credited.select("res_id", "delivered", "stock_level", "last_updated")
 
 
+@releases_stages
+def settle_receipts_with_returns(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Book each bulk receipt in full or not at all, returns included; return the verdicts.
+
+    One return beyond the stock voids its call for every resource in it. Resources are stamped with
+    the delivery date, and the calls that fail go to ``rejected_delivery_calls``.
+    """
+    source = Store(spark, data_dir)
+    batches, resources = source.tables("delivery_batches", "stock_resources")
+    settled = settlement.settle(stage(settlement.claims_of(batches, resources)))
+    outcomes = settlement.call_outcomes(batches, settled)
+    source.publish(
+        out_dir,
+        stock_resources=deliveries.credit(resources, settled.where("booked"), "delivery_date"),
+        rejected_delivery_calls=outcomes.where(~is_booked()),
+        delivery_batches=Consumed(),
+    )
+    return outcomes.select("seq", "outcome", "failed_position", "lines_booked", "quantity_booked")
+
+
 def receive_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the orders that status events deliver to stock, once each, and return the stock.
 
