@@ -63,9 +63,16 @@ def low_stock_report(
     """
     by_depletion = [_depletion().isNull(), _depletion(), "res_id"]
     low = numbered(resources.where(is_below(percent)), "position", by_depletion)
+    return with_outlook(low, suppliers, usage, as_of)
+
+
+def with_outlook(
+    ranked: DataFrame, suppliers: DataFrame, usage: DataFrame, as_of: datetime
+) -> DataFrame:
+    """The columns of the low-stock report, for resources that have their ``position``."""
     days_left = stock.days_until_stockout(F.col("stock_level"), stock.usage_rate())
     action = F.when(days_left < URGENT_DAYS, URGENT_ACTION).when(days_left < SOON_DAYS, SOON_ACTION)
-    return with_recent_usage(with_supplier(low, suppliers), usage, as_of).select(
+    return with_recent_usage(with_supplier(ranked, suppliers), usage, as_of).select(
         "position",
         "res_id",
         "name",

@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyard.operators import metrics, sql_routines
+from tallyard.operators import metrics, sql_reports, sql_routines
 from tallyard.rules import DEFAULT_AS_OF, LOOKBACK_DAYS
 from tallyard.sources.store import Store
 
@@ -77,3 +77,31 @@ def sql_stock_metrics(
         """,
         args={"needed": needed},
     )
+
+
+def register_sql_reports(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF
+) -> None:
+    """Make ``low_stock_report`` and ``monthly_report`` callable as tables from SQL."""
+    tables = Store(spark, data_dir).tables("stock_resources", "suppliers", "usage_log")
+    sql_reports.register_reports(*tables, as_of)
+
+
+def sql_stock_reports(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    percent: float = 70,
+    month: int = 11,
+) -> DataFrame:
+    """The resources running low beside a month's use under their name, through the SQL reports."""
+    register_sql_reports(spark, data_dir, as_of=as_of)
+    return spark.sql(
+        """
+        SELECT position, res_id, name, stock_level, threshold, supplier_name, days_until_stockout,
+               trend, total_used AS month_used
+        FROM low_stock_report(:percent) LEFT JOIN monthly_report(month => :month) USING (name)
+        """,
+        args={"percent": percent, "month": month},
+    )
