@@ -6,9 +6,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.operators import costs, stock_planning, stock_reports
+from tallyard.operators import costs, stock_planning, stock_reports, tracing
 from tallyard.operators.stock_reports import LOW_STOCK_PERCENT
 from tallyard.rules import DEFAULT_AS_OF, LOOKBACK_DAYS
+from tallyard.sources.scratch import releases_stages
 from tallyard.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -115,3 +116,20 @@ def stock_ageing(
     """
     tables = Store(spark, data_dir).tables("stock_resources", "reorders")
     return stock_planning.stock_layers(*tables, as_of)
+
+
+@releases_stages
+def trace_draws_to_deliveries(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Write and return ``draw_trace``: the deliveries that each draw came from, oldest first.
+
+    It accounts for explosives, and leads from a faulty delivery to the departments that used it.
+    """
+    source = Store(spark, data_dir)
+    trace = tracing.trace_draws(*source.tables("stock_resources", "usage_log", "reorders"), as_of)
+    return source.publish(out_dir, draw_trace=trace).read("draw_trace")

@@ -9,6 +9,7 @@ from tallyard.plans.consumption import reports as consumption
 from tallyard.plans.stock import metrics, reports
 from tallyard.sources.store import Store
 from tests.support import values
+from tests.worked import tables
 
 
 @pytest.fixture
@@ -83,3 +84,21 @@ def test_sql_callers_choose_the_span_of_the_trend(spark, odd_dir, days_back):
     asked = spark.sql(f"SELECT res_id, consumption_trend(res_id, {days_back}) FROM stock_metrics")
     computed = metrics.consumption_trend(spark, odd_dir, days_back=days_back)
     assert values(asked) == values(computed, "res_id", "trend")
+
+
+def test_draws_are_traced_through_opening_stock_and_receipts_in_turn(spark, inputs):
+    received = [(5, "2025-03-10"), (3, "2025-03-02"), (4, "2025-03-10"), (99, "2025-04-01")]
+    drawn = [(2, "2025-03-01"), (9, "2025-03-05"), (1, "2025-03-12"), (50, "2025-04-01")]
+    folder = inputs(
+        stock_resources=[{"res_id": 1, "stock_level": 2}],
+        reorders=tables.orders("quantity actual_delivery", *received, status="Delivered"),
+        usage_log=tables.draws("quantity_used date_used", *drawn),
+    )
+    trace = reports.trace_draws_to_deliveries(spark, folder, as_of=datetime(2025, 4, 1))
+    assert sorted(trace.drop("res_id", "department").collect()) == [
+        (1, 1, None, 2, None),
+        (2, 1, 2, 3, 3),
+        (2, 2, 1, 5, -5),
+        (2, 3, 3, 1, -5),
+        (3, 1, 3, 1, 2),
+    ]
