@@ -14,6 +14,7 @@ from tallyard.functions.verdicts import with_constraint
 from tallyard.operators import ordering
 from tallyard.operators.audit_trail import IMAGE_COLUMNS
 from tallyard.operators.ordering import order_changes
+from tallyard.operators.reorder_loop import replay_usage
 from tallyard.plans.records import audit_records, inserts
 from tallyard.rules import DEFAULT_AS_OF, LOOKBACK_DAYS
 from tallyard.sources import logged
@@ -168,3 +169,18 @@ def audit_auto_reorders(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.select(
         "seq", "res_id", "operation_type", "status", *IMAGE_COLUMNS, "error_message"
     )
+
+
+@releases_stages
+def repeat_reorder_loop(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Replay all usage under automatic reordering, to see how well it keeps up; return the orders.
+
+    Every delivery restores stock, and the next fall below the threshold orders again. Writes the
+    ``replayed_orders`` and each resource's ``replayed_totals``; the stored tables stay as they are.
+    """
+    source = Store(spark, data_dir)
+    replay = replay_usage(*source.tables("stock_resources", "usage_log"))
+    written = source.publish(out_dir, replayed_orders=replay.orders, replayed_totals=replay.totals)
+    return written.read("replayed_orders").drop("order_id", "delivery_date")
