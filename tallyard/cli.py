@@ -8,12 +8,12 @@ from datetime import date
 from types import NoneType
 from typing import get_args
 
-from tallyard.catalog import JOBS, Job, purpose
+from tallyard.catalog import COMMANDS, Job, purpose
 from tallyard.session import build_session
 from tallyard.sources.store import Store
 
 
-def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = COMMANDS) -> argparse.ArgumentParser:
     """The parser for ``tallyard JOB INPUT [--output FOLDER] [options]``."""
     parser = argparse.ArgumentParser(prog="tallyard", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
@@ -33,7 +33,7 @@ def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = COMMANDS) -> None:
     """Run one job. If it writes nothing itself, its result is published under its name."""
     options = vars(build_parser(jobs).parse_args(arguments))
     name, data_dir, out_dir, shown = map(options.pop, ("job", "input", "output", "show"))

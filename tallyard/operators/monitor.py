@@ -73,12 +73,12 @@ def opening_balances(resources: DataFrame, reorders: DataFrame) -> DataFrame:
     )
 
 
-def rewind(balances: DataFrame, starts: DataFrame, undone: DataFrame) -> DataFrame:
+def rewind(balances: DataFrame, undone: DataFrame) -> DataFrame:
     """Each resource's balance as it stood at its time ``since``, given its calls from then on."""
     stands = F.col("order_date") < F.col("since")
     order = {name: F.when(stands, F.col(name)) for name in ("order_date", "order_quantity")}
-    earlier = add_sums(balances.join(starts, "res_id"), undone, ["res_id"], _effects(), sign=-1)
-    return earlier.withColumns(order).drop("since")
+    earlier = add_sums(balances, undone, ["res_id"], _effects(), sign=-1)
+    return earlier.withColumns(order)
 
 
 def rewind_orders(reorders: DataFrame, present: DataFrame, undone: DataFrame) -> DataFrame:

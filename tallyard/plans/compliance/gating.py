@@ -21,7 +21,7 @@ def _resource_changes_and_holidays(source: Store) -> tuple[DataFrame, DataFrame]
 
 def _missing_violations(source: Store, violations: DataFrame) -> dict[str, Output]:
     new = logged.unrecorded(source, violations, "security_violations")
-    return {"security_violations": Inserted(new)} | logged.noting(security_violations=new)
+    return {"security_violations": Inserted(new)} | logged.noting(source, security_violations=new)
 
 
 def holiday_list(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs that turn row changes, and stored rows that lack one, into audit entries."""
+"""Jobs that make audit entries, and that store them for looking things up."""
 
 from datetime import datetime
 
@@ -11,7 +11,8 @@ from tallyard.operators.audit_trail import HEADLINE_COLUMNS, IMAGE_COLUMNS, SESS
 from tallyard.operators.calendar_rule import on_open_days
 from tallyard.operators.feeds import changes_to, once
 from tallyard.operators.integrity import is_valid
-from tallyard.sources import logged
+from tallyard.primitives.keyed import union_all
+from tallyard.sources import logged, trails
 from tallyard.sources.outputs import Appended
 from tallyard.sources.scratch import releases_stages, stage
 from tallyard.sources.store import Store
@@ -51,21 +52,21 @@ def capture_audit_entries(
     """Append an entry for every captured change to ``audit_log``, and return the ids given.
 
     An entry that the log cannot take gets the id -1 and goes to ``quarantined_audit_entries``.
-    Changes that an earlier job has audited are left out.
+    A change that an earlier job has audited is not stored again, and keeps the id that it has.
     """
     source = Store(spark, data_dir)
-    row_changes, holidays = source.tables("row_changes", "holidays")
-    unaudited = logged.unrecorded(source, row_changes, "audit_log")
-    entries = stage(audit_trail.capture(unaudited, holidays))
-    stored = source.with_new_ids("audit_log", entries.where(is_valid()))
-    invalid = entries.where(~is_valid())
+    captured = audit_trail.capture(*source.tables("row_changes", "holidays"))
+    entries, is_new = stage(logged.with_audit_ids(source, captured)), F.col("audit_id").isNull()
+    stored = source.with_new_ids("audit_log", entries.where(is_valid() & is_new).drop("audit_id"))
+    invalid = entries.where(~is_valid()).drop("audit_id")
     source.publish(
         out_dir,
         audit_log=Appended(stored),
         quarantined_audit_entries=invalid,
-        **logged.noting(audit_log=stored),
+        **logged.noting(source, audit_log=stored),
     )
-    everything = stored.unionByName(invalid.withColumn("audit_id", F.lit(NOT_STORED)))
+    known = entries.where(is_valid() & ~is_new)
+    everything = union_all(stored, known, invalid.withColumn("audit_id", F.lit(NOT_STORED)))
     return everything.select("seq", "audit_id", *HEADLINE_COLUMNS, *SESSION_WIDTHS)
 
 
@@ -88,3 +89,16 @@ def backfill_audit_trail(
     entries = source.with_new_ids("audit_log", audit_trail.success_entries(missing), BACKFILL_ORDER)
     source.publish(out_dir, audit_log=Appended(entries))
     return entries.select("audit_id", *HEADLINE_COLUMNS, "new_values", "error_message")
+
+
+def write_user_audit_trails(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Store the audit log as ``user_audit_trails``, numbered per user; return it as read back.
+
+    ``read_audit_trail`` then finds one user's entries, or one entry, without scanning the log.
+    """
+    source = Store(spark, data_dir)
+    written = source.publish(out_dir, **trails.as_trails(source.read("audit_log")))
+    details = ("operation_date", "table_name", "operation_type", "record_id", "status")
+    return written.read(trails.TRAILS).select("audit_id", "user_name", "entry_no", *details)

@@ -7,11 +7,11 @@ from tallyard import rules
 from tallyard.operators import gate, merges, ordering
 from tallyard.operators.period import order_book, posting, stock_book
 from tallyard.operators.period.edits import applied_edits
-from tallyard.operators.period.timeline import FEED_ORDER, TIME_ORDER
+from tallyard.operators.period.timeline import EDIT, FEED_ORDER, TIME_ORDER, is_from
 from tallyard.primitives.keyed import union_all
 from tallyard.sources import history
 from tallyard.sources.inserts import new_rows
-from tallyard.sources.logged import unrecorded
+from tallyard.sources.logged import unrecorded, with_needs
 from tallyard.sources.outputs import Consumed, Inserted
 from tallyard.sources.schemas import id_column
 from tallyard.sources.scratch import releases_stages, stage
@@ -50,7 +50,10 @@ def post_all_feeds(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     def lacking(record: str) -> posting.Posted:
         return posted._replace(edits=unrecorded(source, posted.edits, record))
 
-    trail = posting.trail(lacking("audit_log"), logged, raised)
+    # An edit whose automatic order has failed in an earlier job already has its entry for that.
+    is_news = ~is_from(EDIT) | ordering.is_created() | F.col("needs_automatic_order")
+    attempts = with_needs(source, posted.attempts, "automatic_order").where(is_news)
+    trail = posting.trail(lacking("audit_log")._replace(attempts=attempts), logged, raised)
     violations = gate.violations(posting.denials(lacking("security_violations")))
     written = source.publish(
         out_dir,

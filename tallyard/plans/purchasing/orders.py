@@ -157,7 +157,7 @@ def auto_reorder(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         out_dir,
         reorders=Inserted(raised),
         audit_log=Inserted(ordering.automatic_order_entries(attempts)),
-        **logged.noting(automatic_order=crossings),
+        **logged.noting(source, automatic_order=crossings),
     )
     return raised.select("res_id", "seq", "order_date", "quantity", "status", "expected_delivery")
 

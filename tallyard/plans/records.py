@@ -26,11 +26,10 @@ def missing_denial_records(
     source: Store, denied: DataFrame, target: Store | None = None
 ) -> dict[str, Output]:
     """Those records of denied row changes that the source lacks, for it or for a stream's store."""
-    for log in _DENIAL_RECORDS:
-        denied = logged.with_need(source, denied, log)
+    store, denied = target or source, logged.with_needs(source, denied, *_DENIAL_RECORDS)
     needs = {log: F.col(f"needs_{log}") for log in _DENIAL_RECORDS}
-    records = _denial_rows((target or source).reserve_ids(denied, **needs))
-    return {log: Appended(rows) for log, rows in records.items()} | logged.noting(**records)
+    records = _denial_rows(store.reserve_ids(denied, **needs))
+    return {log: Appended(rows) for log, rows in records.items()} | logged.noting(store, **records)
 
 
 def audit_records(*changes: DataFrame) -> dict[str, Output]:

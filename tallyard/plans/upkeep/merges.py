@@ -9,7 +9,7 @@ from tallyard.operators.calendar_rule import on_open_days
 from tallyard.operators.feeds import changes_to, once
 from tallyard.operators.integrity import is_valid
 from tallyard.sources import history, logged
-from tallyard.sources.outputs import Inserted
+from tallyard.sources.outputs import Appended, Inserted
 from tallyard.sources.scratch import releases_stages, stage
 from tallyard.sources.store import Store
 
@@ -30,15 +30,15 @@ def guarded_resource_merge(
     checked = merges.validate(gate.allowed_changes(judged))
     applied = checked.where(is_valid())
     trail = audit_trail.in_steps(gate.denial_entries(denied), audit_trail.success_entries(applied))
-    trail = logged.unrecorded(source, trail, "audit_log")
+    trail = source.with_new_ids("audit_log", logged.unrecorded(source, trail, "audit_log"))
     violations = logged.unrecorded(source, gate.violations(denied), "security_violations")
     written = source.publish(
         out_dir,
         stock_resources=merges.merge_resources(resources, merges.last_resource_changes(applied)),
-        audit_log=Inserted(trail),
+        audit_log=Appended(trail),
         security_violations=Inserted(violations),
         quarantined_changes=checked.where(~is_valid()),
-        **logged.noting(audit_log=trail, security_violations=violations),
+        **logged.noting(source, audit_log=trail, security_violations=violations),
     )
     return written.read("stock_resources")
 

@@ -5,12 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.functions import orders
+from tallyard.functions.amounts import TOTAL
 from tallyard.operators import loading
 from tallyard.operators.integrity import is_valid
 from tallyard.operators.loading import STOCK_TABLES
-from tallyard.primitives.keyed import union_all
+from tallyard.primitives.keyed import add_sums, union_all
+from tallyard.session import shuffle_partitions
 from tallyard.sources import history
-from tallyard.sources.outputs import Split
+from tallyard.sources.outputs import Bucketed, Split
 from tallyard.sources.schemas import DAILY_LOGS, id_column
 from tallyard.sources.store import Store
 
@@ -82,3 +85,28 @@ def write_daily_history(
         )
 
     return union_all(*map(days, DAILY_LOGS))
+
+
+def write_bucketed_tables(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, buckets: int | None = None
+) -> DataFrame:
+    """Store resources, orders and usage in buckets by resource; return each resource's activity.
+
+    Jobs that start from ``out_dir`` read them as catalog tables, which join and sum by resource
+    without a shuffle. By default there is a bucket for each shuffle partition.
+    """
+    source, count = Store(spark, data_dir), buckets or shuffle_partitions(spark)
+    names = ("stock_resources", "reorders", "usage_log")
+    outputs = (Bucketed(rows, "res_id", count) for rows in source.tables(*names))
+    written = source.publish(out_dir, **dict(zip(names, outputs)))
+
+    figures = {
+        "reorders": ("orders", "on_order", F.when(orders.is_active(), F.col("quantity"))),
+        "usage_log": ("draws", "used", F.col("quantity_used")),
+    }
+    activity = written.read("stock_resources").select("res_id", "name", "stock_level")
+    for table, (counted, summed, amount) in figures.items():
+        activity = activity.withColumns({counted: F.expr("0L"), summed: F.lit(0).cast(TOTAL)})
+        for part in written.parts(table):
+            activity = add_sums(activity, part, ["res_id"], {counted: F.lit(1), summed: amount})
+    return activity

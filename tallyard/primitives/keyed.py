@@ -15,6 +15,9 @@ DEFAULT_MAX_BROADCAST_BYTES = 32 << 20
 # What a row of a few fixed-width columns takes up in a broadcast hash table.
 _ROW_BYTES = 64
 
+# Up to this many ids are written into a scan's filter.
+_LISTED_IDS = 1000
+
 
 def broadcast_if_small(staged: DataFrame, variable_bytes: Column | int = 0) -> DataFrame:
     """Measure a staged side of a join, and have it broadcast if it fits; else it is shuffled.
@@ -36,6 +39,19 @@ def lookup(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "l
     return rows.join(per_key.hint("rebalance"), list(on), how)
 
 
+def among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows that have one of some staged integer ids, by a filter that reaches their scan.
+
+    A few ids are listed, so that Parquet skips what lies between them. More bound a range.
+    """
+    (key,), distinct = ids.columns, ids.dropna().distinct()
+    listed = [str(row[key]) for row in distinct.take(_LISTED_IDS + 1)]
+    if len(listed) <= _LISTED_IDS:
+        return rows.where(f"{key} IN ({', '.join(listed)})" if listed else "false")
+    lowest, highest = ids.agg(F.min(key), F.max(key)).first()
+    return lookup(rows.where(F.col(key).between(lowest, highest)), distinct, [key], "left_semi")
+
+
 def union_all(*frames: DataFrame) -> DataFrame:
     """All rows of the frames. A column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -9,7 +9,7 @@ the same results; the sample only decides how even the slices are.
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -30,6 +30,11 @@ SAMPLED_ROWS_PER_SLICE = 50
 _JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
+def min_slice_rows(spark: SparkSession) -> int:
+    """The size up to which the session leaves a group in one piece."""
+    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+
+
 class Slicing:
     """The cuts through a table's large groups. Without keys, the table is one group.
 
@@ -106,10 +111,8 @@ def _sample_cuts(positions: DataFrame) -> list[tuple[str, list[str]]]:
     """Each large group's key and the places at which to cut it, as JSON and in order."""
     spark = positions.sparkSession
     row_count = positions.count()
-    slice_rows = max(
-        int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))),
-        row_count // (SLICES_PER_PARTITION * shuffle_partitions(spark)),
-    )
+    slices = SLICES_PER_PARTITION * shuffle_partitions(spark)
+    slice_rows = max(min_slice_rows(spark), row_count // slices)
     if row_count <= slice_rows:
         return []
     stride = min(slice_rows, SAMPLED_ROWS_PER_SLICE)

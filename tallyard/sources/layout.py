@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
-from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,17 +17,16 @@ from tallyard.sources.schemas import no_rows
 
 PARTITION = "part"
 
-# This many appends to a partition are folded into one piece, this many of those again, and so on.
-# The pieces, and the times that a row is rewritten, grow only with the logarithm of the appends.
-FOLDED_APPENDS = 8
+# This many appends to a partition, or batches of changes to a table, are folded together.
+FOLD_AFTER = 8
 
 
 class Piece(NamedTuple):
-    """A file or folder, its partition if the table has any, and how often it was folded."""
+    """A file or folder, its partition if the table has any, and whether it is past folding."""
 
     path: str
     partition: str | None = None
-    folds: int = 0
+    settled: bool = False
 
 
 @dataclass(frozen=True)
@@ -36,6 +34,7 @@ class TableFiles:
     """The pieces of a table, and any ``pending`` changes to its rows by the key ``sorted_by``.
 
     No id in the first ``counted`` pieces, or in rows that have since gone, exceeds ``counted_id``.
+    With ``buckets``, the first piece lies in so many of Spark's buckets by that key.
     """
 
     paths: Sequence[Piece] = ()
@@ -45,6 +44,7 @@ class TableFiles:
     counted: int = 0
     counted_id: int | None = None
     pending: TableFiles | None = None
+    buckets: int | None = None
 
     @classmethod
     def from_json(cls, stored: dict) -> TableFiles:
@@ -56,14 +56,15 @@ class TableFiles:
         """The paths, less those of partitions that are not ``wanted``."""
         return [it.path for it in self.paths if it.partition is None or wanted(it.partition)]
 
-    def read(self, spark: SparkSession, wanted: Callable[[str], bool]) -> DataFrame:
+    def read(
+        self, spark: SparkSession, wanted: Callable[[str], bool] = lambda _: True
+    ) -> DataFrame:
         """The stored rows of a table whose schema is on record, without the pending changes."""
         return scan(spark, self.locations(wanted), StructType.fromJson(self.schema))
 
     def without(self, partitions: Collection[str]) -> TableFiles:
         """The table less some partitions."""
-        pending = self.pending and self.pending.without(partitions)
-        return replace(self._keeping(lambda it: it.partition not in partitions), pending=pending)
+        return self._keeping(lambda it: it.partition not in partitions)
 
     def rewritten(self, rows: DataFrame, folder: str) -> TableFiles:
         """The table with these rows in place of the partitions that they fall into."""
@@ -72,18 +73,16 @@ class TableFiles:
         return replace(kept, paths=[*kept.paths, *written], schema=rows.schema.jsonValue())
 
     def appended(self, rows: DataFrame, folder: str) -> TableFiles:
-        """The table with more rows. Only pieces that lie beside the new one are ever folded."""
-        own = [it for it in self.paths if it.path.startswith(folder.rpartition("/")[0] + "/")]
-        alike = Counter((piece.partition, piece.folds) for piece in own)
-
-        def folds_due(partition: str | None) -> int:
-            return next(it for it in count() if alike[partition, it] < FOLDED_APPENDS - 1)
-
-        folded = {piece for piece in own if piece.folds < folds_due(piece.partition)}
+        """The table with more rows. Appends that have gathered beside them are folded in, once."""
+        beside = folder.rpartition("/")[0] + "/"
+        loose = [it for it in self.paths if it.path.startswith(beside) and not it.settled]
+        gathered = Counter(piece.partition for piece in loose)
+        due = {partition for partition, pieces in gathered.items() if pieces + 1 >= FOLD_AFTER}
+        folded = {piece for piece in loose if piece.partition in due}
         if folded:
             paths = [piece.path for piece in folded]
             rows = rows.unionByName(scan(rows.sparkSession, paths, rows.schema))
-        written = [it._replace(folds=folds_due(it.partition)) for it in self._write(rows, folder)]
+        written = [it._replace(settled=it.partition in due) for it in self._write(rows, folder)]
         kept = self._keeping(lambda piece: piece not in folded)
         return replace(kept, paths=[*kept.paths, *written], schema=rows.schema.jsonValue())
 

@@ -3,39 +3,84 @@
 Several jobs work from the feed of row changes, so none of them can mark it as consumed. Instead
 each notes what it has recorded in ``logged_changes`` and skips what is noted there. A change is
 thus recorded once, whichever jobs run on each other's output, and however often.
+
+A change is known by its day and its ``seq``. The notes are bitmaps, with a row for 64 consecutive
+numbers of one day and a column for each kind of record. They are stored by day, so a batch opens
+only the days of its own changes, and one join answers for all kinds.
 """
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.primitives.keyed import union_all
-from tallyard.sources.outputs import Appended, Output
+from tallyard.functions.amounts import or_zero
+from tallyard.primitives.keyed import lookup, union_all
+from tallyard.sources.layout import partition_names
+from tallyard.sources.outputs import Appended, Output, Partitioned
 from tallyard.sources.store import Store
 
 LOGGED_CHANGES = "logged_changes"
+RECORDS = ("audit_log", "security_violations", "automatic_order")
 
-_CHANGE = ["seq", "ts"]
+_CELL = _DAY, _WORD = "noted_day", "noted_word"
 
 
-def with_need(source: Store, changes: DataFrame, record: str) -> DataFrame:
-    """Add ``needs_<record>``: whether the change still lacks that kind of record."""
-    need = f"needs_{record}"
+def with_needs(source: Store, changes: DataFrame, *records: str) -> DataFrame:
+    """Add ``needs_<record>`` for some kinds of record: whether the change still lacks it."""
     if LOGGED_CHANGES not in source:
-        return changes.withColumn(need, F.lit(True))
-    noted = source.read(LOGGED_CHANGES).where(F.col("record") == record)
-    joined = changes.join(noted, _CHANGE, "left")
-    return joined.select(*changes.columns, F.col("record").isNull().alias(need))
+        return changes.withColumns({f"needs_{record}": F.lit(True) for record in records})
+    bits = F.struct(*(F.bit_or(record).alias(record) for record in records)).alias("noted")
+    words = _notes_for(source, changes).groupBy(*_CELL).agg(bits)
+    joined = lookup(changes.withColumns(_cell()), words, _CELL)
+    needs = {f"needs_{it}": or_zero(f"noted.{it}").bitwiseAND(_bit()) == 0 for it in records}
+    return joined.withColumns(needs).select(*changes.columns, *needs)
 
 
 def unrecorded(source: Store, changes: DataFrame, record: str) -> DataFrame:
     """The changes that still lack that kind of record."""
-    return with_need(source, changes, record).where(f"needs_{record}").drop(f"needs_{record}")
+    return with_needs(source, changes, record).where(f"needs_{record}").drop(f"needs_{record}")
+
+
+def with_audit_ids(source: Store, changes: DataFrame) -> DataFrame:
+    """Add the ``audit_id`` under which each change is logged; null if it is not yet."""
+    if LOGGED_CHANGES not in source:
+        return changes.withColumn("audit_id", F.lit(None).cast("bigint"))
+    known = _notes_for(source, changes).select(_DAY, F.inline("audit_ids"))
+    return changes.withColumn(_DAY, F.to_date("ts")).join(known, [_DAY, "seq"], "left").drop(_DAY)
+
+
+def noting(store: Store, **changes_by_record: DataFrame) -> dict[str, Output]:
+    """The output that notes changes as recorded. Publish it together with the records.
+
+    The changes of ``audit_log`` must have their ``audit_id``. It is kept in a column of its own,
+    which only :func:`with_audit_ids` reads.
+    """
 
+    def notes(record: str, changes: DataFrame) -> DataFrame:
+        audit_id = F.col("audit_id") if record == "audit_log" else F.lit(None).cast("bigint")
+        kind = F.lit(record).alias("record")
+        return changes.select(kind, "seq", "ts", audit_id.alias("audit_id"))
 
-def noting(**changes_by_record: DataFrame) -> dict[str, Output]:
-    """The output that notes changes as recorded. Publish it together with the records."""
-    notes = (
-        changes.select(F.lit(record).alias("record"), *_CHANGE)
-        for record, changes in changes_by_record.items()
+    def of_kind(record: str, value: Column) -> Column:
+        return F.when(F.col("record") == record, value)
+
+    each = union_all(*(notes(*it) for it in changes_by_record.items())).withColumns(_cell())
+    words = each.groupBy(*_CELL).agg(
+        *(F.bit_or(of_kind(record, _bit())).alias(record) for record in RECORDS),
+        F.collect_list(of_kind("audit_log", F.struct("seq", "audit_id"))).alias("audit_ids"),
     )
-    return {LOGGED_CHANGES: Appended(union_all(*notes))}
+    first_notes = partial(Partitioned, by=_DAY, sort=[_WORD])
+    return {LOGGED_CHANGES: (Appended if LOGGED_CHANGES in store else first_notes)(words)}
+
+
+def _cell() -> dict[str, Column]:
+    return {_DAY: F.to_date("ts"), _WORD: F.shiftright("seq", 6)}
+
+
+def _bit() -> Column:
+    return F.expr("shiftleft(1L, int(seq & 63))")
+
+
+def _notes_for(source: Store, changes: DataFrame) -> DataFrame:
+    return source.read(LOGGED_CHANGES, partition_names(changes, "to_date(ts)").__contains__)

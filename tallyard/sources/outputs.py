@@ -9,11 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.primitives.keyed import apply_changes
-from tallyard.sources import upserts
+from tallyard.sources import buckets, upserts
 from tallyard.sources.files import Location
 from tallyard.sources.layout import PARTITION, Piece, TableFiles, partitions_in
 from tallyard.sources.schemas import SCHEMAS, conform
 
+# A read that looks for one key opens about this many rows of a searchable table.
+SEARCHED_ROWS = 100_000
+
 
 @dataclass(frozen=True)
 class Appended:
@@ -44,6 +47,23 @@ class Partitioned:
     replacing: Collection[str] | None = None
 
 
+@dataclass(frozen=True)
+class Bucketed:
+    """Replaces a table by a catalog table with ``count`` buckets of ``key``."""
+
+    rows: DataFrame
+    key: str
+    count: int
+
+
+@dataclass(frozen=True)
+class Searchable:
+    """Replaces a table by rows as they lie, in small row groups with a Bloom filter on ``key``."""
+
+    rows: DataFrame
+    key: str
+
+
 @dataclass(frozen=True)
 class Upserted:
     """Sets rows by their keys, the first of them an integer, or removes the ``deleted`` ones.
@@ -71,11 +91,21 @@ class Split:
 
 @dataclass(frozen=True)
 class Consumed:
-    """Marks a feed as applied, so that a job that starts from the output finds it empty."""
+    """Empties a table, such as a feed that is applied and that the next job must not see again."""
 
 
 # A plain DataFrame replaces its table.
-Output = DataFrame | Appended | Inserted | Partitioned | Upserted | Split | Consumed
+Output = (
+    DataFrame
+    | Appended
+    | Inserted
+    | Partitioned
+    | Bucketed
+    | Searchable
+    | Upserted
+    | Split
+    | Consumed
+)
 
 
 def write(
@@ -88,13 +118,19 @@ def write(
             after = TableFiles()
         case Split():
             return _write_split(table, output, folder)
+        case Bucketed(rows, key, count):
+            laid_out = buckets.create(_declared(rows, table), key, count, folder)
+            after = replace(laid_out, counted_id=before.counted_id)
+        case Searchable(rows, key):
+            rows.write.options(**_search_options(key)).parquet(folder)
+            after = replace(blank, paths=[Piece(folder)], schema=rows.schema.jsonValue())
         case Upserted(rows, keys, deleted) if upserts.is_bucketed(before, keys[0]):
             after = upserts.change(before, rows, F.lit(deleted), version, folder)
         case Upserted(rows, keys, deleted, None):
-            after = upserts.create(rows.where(~F.lit(deleted)), keys, rows, folder)
+            after = upserts.create(rows.where(~F.lit(deleted)), keys, folder)
         case Upserted(rows, keys, deleted, start):
             merged = apply_changes(start, rows, keys, F.lit(deleted))
-            after = upserts.create(merged, keys, start, folder)
+            after = upserts.create(merged, keys, folder)
         case Appended(rows):
             after = before.appended(_declared(rows, table), folder)
         case Partitioned(rows, by, sort, replacing):
@@ -112,6 +148,14 @@ def _declared(rows: DataFrame, table: str) -> DataFrame:
     return conform(rows, table) if table in SCHEMAS else rows
 
 
+def _search_options(key: str) -> dict[str, object]:
+    return {
+        "parquet.block.row.count.limit": SEARCHED_ROWS,
+        f"parquet.bloom.filter.enabled#{key}": True,
+        f"parquet.bloom.filter.expected.ndv#{key}": SEARCHED_ROWS,
+    }
+
+
 def _write_split(table: str, split: Split, folder: str) -> dict[str, TableFiles]:
     destination = F.when(split.passes, table).otherwise(split.rest)
     split.rows.withColumn(PARTITION, destination).write.partitionBy(PARTITION).parquet(folder)

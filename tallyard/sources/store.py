@@ -22,10 +22,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyard.primitives.keyed import among, union_all
 from tallyard.primitives.measures import running_sum
 from tallyard.primitives.ordered import OrderedGroups
 from tallyard.session import prepare, side_by_side
-from tallyard.sources import upserts
+from tallyard.sources import buckets, upserts
 from tallyard.sources.files import Location
 from tallyard.sources.inserts import new_rows
 from tallyard.sources.layout import Piece, TableFiles, partition_names, scan
@@ -75,6 +76,8 @@ class Store:
         if table not in self:
             raise FileNotFoundError(f"there is no table {table} in {self.uri}")
         files = self._tables[table]
+        if files.buckets:
+            return union_all(*buckets.parts(self.spark, files))
         if files.schema:
             return upserts.read(self.spark, files, wanted)
         if paths := files.locations(wanted):
@@ -84,12 +87,19 @@ class Store:
     def rows_for(self, table: str, ids: DataFrame) -> DataFrame:
         """The rows with one of some ids, skipping the buckets or row groups that can have none."""
         (key,), files = ids.columns, self._files(table)
-        if upserts.is_bucketed(files, key):
-            rows = self.read(table, partition_names(ids, files.partitioned_by).__contains__)
-        else:
-            lowest, highest = ids.agg(F.min(key), F.max(key)).first()
-            rows = self.read(table).where(F.col(key).between(lowest, highest))
-        return rows.join(ids.distinct(), key, "left_semi")
+        if not upserts.is_bucketed(files, key):
+            return among(self.read(table), ids)
+        return among(self.read(table, partition_names(ids, files.partitioned_by).__contains__), ids)
+
+    def parts(self, table: str) -> list[DataFrame]:
+        """A table's rows in Spark's buckets apart from the others, to join each part on its own."""
+        files = self._files(table)
+        return buckets.parts(self.spark, files) if files.buckets else [self.read(table)]
+
+    def create_views(self) -> None:
+        """Make every table a temporary view of its name, for SQL and ``spark.table``."""
+        for table, rows in zip(self._tables, self.tables(*self._tables)):
+            rows.createOrReplaceTempView(table)
 
     def tables(self, *names: str, since: datetime = datetime.min) -> list[DataFrame]:
         """Read several tables for a job that has no use for log rows before ``since``.

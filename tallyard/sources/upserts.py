@@ -1,8 +1,8 @@
-"""Tables that a stream changes by key, at a cost that follows the changes and not the table.
+"""Tables that a stream changes by key: one Parquet snapshot, and one table of appended changes.
 
-Rows lie in buckets that each cover a fixed range of the first key, so new ids open new buckets.
-Changed rows are appended beside their bucket and take precedence when the table is read. A bucket
-is rewritten only once its pending changes have grown large.
+A batch only appends its changes, and a read takes each key's newest. Every few batches, one Spark
+job folds them into the snapshot. That lies in a fixed number of hash buckets, so a read by key
+opens, and a fold rewrites, only the buckets concerned.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,66 +12,48 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.primitives.keyed import apply_changes, last_per_key
-from tallyard.sources.layout import TableFiles, scan
+from tallyard.sources import layout
+from tallyard.sources.layout import TableFiles, partition_names, scan
 
-ROWS_PER_BUCKET = 1_000_000
-PENDING_SHARE = 1 / 8
-
-# Ids that are far sparser than the first ones would open a bucket each. So the table is laid out
-# afresh when changes are pending for more buckets than this, and than twice the filled ones.
-SPARSE_BUCKETS = 256
+# A table keeps the number of buckets with which it was created.
+BUCKETS_SETTING = "spark.tallyard.upsertBuckets"
+DEFAULT_BUCKETS = 8
 
 _DELETED, _REVISION = "_deleted", "_revision"
 
 
-def create(rows: DataFrame, keys: Sequence[str], ids: DataFrame, folder: str) -> TableFiles:
-    """Store rows in buckets whose width suits the spacing of some ``ids``."""
-    lowest, highest, count = ids.agg(F.min(keys[0]), F.max(keys[0]), F.count(keys[0])).first()
-    spacing = (highest - lowest) // count + 1 if count else 1
-    bucket = f"coalesce({keys[0]} div {min(spacing * ROWS_PER_BUCKET, 2**63 - 1)}, 0)"
-    return TableFiles(partitioned_by=bucket, sorted_by=keys).rewritten(rows, folder)
+def create(rows: DataFrame, keys: Sequence[str], folder: str) -> TableFiles:
+    """Store the first snapshot."""
+    buckets = int(rows.sparkSession.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+    laid_out = TableFiles(partitioned_by=f"pmod(xxhash64({keys[0]}), {buckets})", sorted_by=keys)
+    return laid_out.rewritten(rows, folder)
 
 
 def is_bucketed(files: TableFiles, key: str) -> bool:
     """Whether :func:`create` laid the table out by this key."""
-    return (files.partitioned_by or "").startswith(f"coalesce({key} div ")
+    return (files.partitioned_by or "").startswith(f"pmod(xxhash64({key}),")
 
 
 def read(spark: SparkSession, files: TableFiles, wanted: Callable[[str], bool]) -> DataFrame:
-    """The current rows of the wanted partitions."""
+    """The current rows of the wanted partitions, and the changed rows of any others."""
     rows = files.read(spark, wanted)
-    if files.pending and files.pending.locations(wanted):
-        return _merged(rows, files.pending.read(spark, wanted), files.sorted_by)
-    return rows
+    return _merged(rows, files.pending.read(spark), files.sorted_by) if files.pending else rows
 
 
 def change(
     files: TableFiles, rows: DataFrame, deleted: Column, revision: int, folder: str
 ) -> TableFiles:
     """Record at most one new row or deletion per key. A higher revision overrides a lower one."""
-    spark, bucket = rows.sparkSession, F.expr(files.partitioned_by).cast("string")
+    spark, pending = rows.sparkSession, files.pending or TableFiles()
     columns = [field["name"] for field in files.schema["fields"]]
     new = rows.select(*columns, deleted.alias(_DELETED), F.lit(revision).alias(_REVISION))
-    most = max(SPARSE_BUCKETS, 2 * len(files.paths))
-    touched = {row[0] for row in new.select(bucket).distinct().take(most + 1)}
-    if not touched:
-        return files
-    pending = files.pending or replace(files, paths=(), counted=0)
-    if len(touched | {piece.partition for piece in pending.paths}) > most:
-        everything = _merged(read(spark, files, lambda _: True), new, files.sorted_by)
-        return create(everything, files.sorted_by, everything, folder)
-
-    changes = new.unionByName(scan(spark, pending.locations(touched.__contains__), new.schema))
-    sizes = changes.groupBy(bucket).count().collect()
-    due = {name for name, size in sizes if size >= ROWS_PER_BUCKET * PENDING_SHARE}
-    if touched - due:
-        pending = pending.without(due).appended(new.where(~bucket.isin(due)), f"{folder}-pending")
-    stored = files.read(spark, due.__contains__)
-    files = replace(files, pending=pending).without(due)
-    if due:
-        folded = _merged(stored, changes.where(bucket.isin(due)), files.sorted_by)
-        files = files.rewritten(folded, folder)
-    return files
+    if len(pending.paths) + 1 < layout.FOLD_AFTER:
+        return replace(files, pending=pending.appended(new, f"{folder}-changes"))
+
+    changes = new.unionByName(scan(spark, pending.locations(), new.schema))
+    touched = partition_names(changes, files.partitioned_by)
+    folded = _merged(files.read(spark, touched.__contains__), changes, files.sorted_by)
+    return replace(files.without(touched), pending=None).rewritten(folded, folder)
 
 
 def _merged(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -14,12 +14,13 @@ from tallyard.plans.records import missing_denial_records
 from tallyard.primitives.keyed import lookup, union_all
 from tallyard.sources import history
 from tallyard.sources.layout import partition_names
-from tallyard.sources.outputs import Appended, Output, Partitioned
+from tallyard.sources.outputs import Appended, Consumed, Output, Partitioned
 from tallyard.sources.schemas import FEEDS
 from tallyard.sources.scratch import stage
 from tallyard.sources.store import Store
 from tallyard.streaming import runner
 
+_ROUTES = ("allowed_changes", "denied_changes")
 _LAST_DAY = "to_date(last_ts)"
 
 
@@ -34,13 +35,12 @@ def stream_gate(
     """Route resource changes to ``allowed_changes`` or ``denied_changes``, and return them all.
 
     Each denial is also appended to ``security_violations`` and ``audit_log``, which continue the
-    input's logs and their ids.
+    input's logs and their ids. The two routes start empty, even if the input has such tables.
     """
     source = Store(spark, data_dir)
     verdict = ("restriction", "error_code", "error_message")
 
-    def step(changes: DataFrame, stored: Store) -> dict[str, Output]:
-        judged = gate.judge(changes, source.read("holidays"))
+    def step(judged: DataFrame, stored: Store) -> dict[str, Output]:
         denied = gate.denied_changes(judged)
         return {
             "allowed_changes": Appended(gate.allowed_changes(judged)),
@@ -49,9 +49,12 @@ def stream_gate(
         }
 
     changes = changes_to(source.stream("row_changes", files_per_batch), rules.RESOURCES)
-    stored = runner.run(once(changes), source.output(out_dir), step, every, start=source)
+    target = source.output(out_dir)
+    if target.version == 0:
+        target.update(dict.fromkeys(_ROUTES, Consumed()), others_from=source)
+    stored = runner.run(gate.judge(once(changes), source.read("holidays")), target, step, every)
     allowed = F.col("restriction").isNull().alias("allowed")
-    return union_all(*stored.tables("allowed_changes", "denied_changes")).select(
+    return union_all(*stored.tables(*_ROUTES)).select(
         "seq", "ts", "op", "res_id", "user_name", allowed, "restriction", "error_code"
     )
 

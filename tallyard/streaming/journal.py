@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyard.primitives.keyed import last_per_key, lookup
+from tallyard.primitives.keyed import among, last_per_key, lookup
 from tallyard.sources import history
 from tallyard.sources.outputs import Appended, Output, Partitioned
 from tallyard.sources.schemas import no_rows
@@ -16,6 +16,9 @@ from tallyard.sources.store import Store
 
 JOURNAL = "journal"
 
+# The column in which a balance keeps the time of its resource's latest call.
+LATEST_CALL = "latest_call"
+
 
 @dataclass(frozen=True)
 class Journal:
@@ -30,13 +33,22 @@ class Journal:
         return judged.to(StructType.fromDDL(self.schema))
 
     def since(self, starts: DataFrame) -> DataFrame:
-        """The valid entries of each ``res_id`` from its own time ``since`` on, staged."""
-        if JOURNAL not in self.stored:
+        """The valid entries of each ``res_id`` from its own time ``since`` on, staged.
+
+        Only the days in reach are opened, and the resources' ids are pushed into their scan.
+        """
+        if JOURNAL not in self.stored or starts.isEmpty():
             return no_rows(self.stored.spark, StructType.fromDDL(self.schema))
-        recent = self.stored.read(JOURNAL, history.from_day(history.first_day(starts, "since")))
+        days = self.stored.read(JOURNAL, history.from_day(history.first_day(starts, "since")))
+        recent = among(days, starts.select("res_id"))
         reached = lookup(recent, starts, ["res_id"], "inner").where(F.col("ts") >= F.col("since"))
         return stage(self.entries(last_per_key(reached, self.keys, ["revision"])))
 
+    def overtaken(self, balances: DataFrame) -> DataFrame:
+        """The entries that new calls come before. Calls in time order need no read at all."""
+        late = balances.where(F.col("since") <= F.col(LATEST_CALL))
+        return self.since(late.select("res_id", "since"))
+
     def adding(self, entries: DataFrame) -> dict[str, Output]:
         """The output that adds new and changed entries."""
         rows = entries.withColumn("revision", F.lit(self.stored.version))
@@ -45,6 +57,7 @@ class Journal:
         return {JOURNAL: Partitioned(rows, "to_date(ts)", ["res_id", *self.keys])}
 
 
-def earliest_calls(calls: DataFrame) -> DataFrame:
-    """Each resource that the calls name, and ``since`` when they affect it."""
-    return calls.dropna(subset="res_id").groupBy("res_id").agg(F.min("ts").alias("since"))
+def call_spans(calls: DataFrame) -> DataFrame:
+    """Each resource that the calls name, and ``since`` and ``until`` when they affect it."""
+    span = F.min("ts").alias("since"), F.max("ts").alias("until")
+    return calls.dropna(subset="res_id").groupBy("res_id").agg(*span)

@@ -11,7 +11,7 @@ from tallyard.operators import deliveries, monitor, usage_posting
 from tallyard.operators.deliveries import is_booked
 from tallyard.operators.feeds import once
 from tallyard.operators.monitor import CALL_KEYS, went_through
-from tallyard.primitives.keyed import changes_to_subset, differing
+from tallyard.primitives.keyed import among, changes_to_subset, differing
 from tallyard.rules import LOOKBACK_DAYS
 from tallyard.sources import history
 from tallyard.sources.layout import partition_names
@@ -19,7 +19,7 @@ from tallyard.sources.outputs import Appended, Output, Partitioned, Upserted
 from tallyard.sources.scratch import stage
 from tallyard.sources.store import Store
 from tallyard.streaming import runner
-from tallyard.streaming.journal import Journal, earliest_calls
+from tallyard.streaming.journal import LATEST_CALL, Journal, call_spans
 
 _BALANCES = "stock_balances"
 
@@ -103,21 +103,22 @@ def stream_bulk_delivery(
     source = Store(spark, data_dir)
     batches = once(source.stream("delivery_batches", files_per_batch))
     stored = runner.run(batches, source.output(out_dir), partial(_post_receipts, source), every)
-    return stored.read(_BALANCES)
+    return stored.read(_BALANCES).drop(LATEST_CALL)
 
 
 def _post_calls(source: Store, new: DataFrame, stored: Store) -> dict[str, Output]:
     journal = Journal(stored, CALL_KEYS, monitor.JOURNAL_SCHEMA)
-    new = monitor.with_resources(new, source.rows_for("reorders", new.select("order_id")))
-    starts = stage(earliest_calls(new))
-    undone = journal.since(starts)
+    orders = stage(source.rows_for("reorders", new.select("order_id")))
+    new = monitor.with_resources(new, orders)
+    initial = monitor.opening_balances(*source.tables("stock_resources", "reorders"))
+    present = _present_balances(stored, initial, new)
+    undone = journal.overtaken(present)
     calls = new.unionByName(undone.select(*new.columns))
 
-    initial = monitor.opening_balances(*source.tables("stock_resources", "reorders"))
-    present = _present_balances(stored, initial, starts)
-    opening = monitor.rewind(present, starts, undone)
-    orders = source.rows_for("reorders", calls.select("order_id"))
+    opening = monitor.rewind(present, undone)
     if "order_statuses" in stored:
+        replayed = undone.select("order_id").join(orders, "order_id", "left_anti")
+        orders = orders.unionByName(source.rows_for("reorders", replayed))
         statuses = stored.rows_for("order_statuses", calls.select("order_id"))
         orders = monitor.rewind_orders(orders, statuses, undone)
     judged = monitor.judge_calls(calls, opening, orders)
@@ -126,7 +127,7 @@ def _post_calls(source: Store, new: DataFrame, stored: Store) -> dict[str, Outpu
     triggers = monitor.order_triggers(judged)
     lookbacks = triggers.select("res_id", (F.col("ts") - dates.days(LOOKBACK_DAYS)).alias("since"))
     settled = differing(journal.since(lookbacks), undone)
-    logged = history.usage_in_reach(source, triggers)
+    logged = among(history.usage_in_reach(source, triggers), triggers.select("res_id"))
     usage = usage_posting.usage_including(logged, settled.unionByName(entries))
     closing = stage(monitor.closing_balances(opening, judged, triggers, usage))
 
@@ -137,7 +138,7 @@ def _post_calls(source: Store, new: DataFrame, stored: Store) -> dict[str, Outpu
     rejected = rejected.drop("old_status", "received", "opened")
     return {
         **journal.adding(differing(entries, undone)),
-        _BALANCES: Upserted(closing, ["res_id"], start=initial),
+        _BALANCES: _next_balances(closing, initial),
         "order_statuses": Upserted(monitor.order_statuses(judged), ["order_id"]),
         "raised_orders": Upserted(ordered, ["res_id"], ~has_order),
         "rejections": Upserted(rejected, CALL_KEYS, went_through()),
@@ -147,24 +148,35 @@ def _post_calls(source: Store, new: DataFrame, stored: Store) -> dict[str, Outpu
 def _post_receipts(source: Store, batches: DataFrame, stored: Store) -> dict[str, Output]:
     journal = Journal(stored, deliveries.LINE_KEYS, deliveries.JOURNAL_SCHEMA)
     new = deliveries.bookable_lines(batches)
-    starts = stage(earliest_calls(new))
-    undone = journal.since(starts)
-
     initial = deliveries.opening_balances(source.read("stock_resources"))
-    opening = deliveries.rewind(_present_balances(stored, initial, starts), undone)
+    present = _present_balances(stored, initial, new)
+    undone = journal.overtaken(present)
+
+    opening = deliveries.rewind(present, undone)
     lines = new.unionByName(undone.select(*new.columns))
     entries = stage(journal.entries(deliveries.post_lines(lines, opening)))
     closing = stage(deliveries.closing_balances(opening, entries))
     failed = changes_to_subset(entries, undone, journal.keys, ~is_booked())
     return {
         **journal.adding(differing(entries, undone)),
-        _BALANCES: Upserted(closing, ["res_id"], start=initial),
+        _BALANCES: _next_balances(closing, initial),
         "failed_delivery_lines": Upserted(failed, journal.keys, is_booked()),
         "rejected_delivery_calls": Appended(deliveries.judge_lists(batches).where(~is_booked())),
     }
 
 
-def _present_balances(stored: Store, initial: DataFrame, touched: DataFrame) -> DataFrame:
-    if _BALANCES in stored:
-        return stage(stored.rows_for(_BALANCES, touched.select("res_id")))
-    return stage(initial.join(touched, "res_id", "left_semi"))
+def _present_balances(stored: Store, initial: DataFrame, calls: DataFrame) -> DataFrame:
+    """The balances that the calls concern, with their :func:`call_spans`, staged."""
+    spans = call_spans(calls)
+    if _BALANCES not in stored:
+        return stage(_before_any_call(initial).join(spans, "res_id"))
+    return stage(stored.rows_for(_BALANCES, spans.select("res_id")).join(spans, "res_id"))
+
+
+def _next_balances(closing: DataFrame, initial: DataFrame) -> Upserted:
+    stamped = closing.withColumn(LATEST_CALL, F.greatest(LATEST_CALL, "until"))
+    return Upserted(stamped, ["res_id"], start=_before_any_call(initial))
+
+
+def _before_any_call(balances: DataFrame) -> DataFrame:
+    return balances.withColumn(LATEST_CALL, F.lit(None).cast("timestamp_ntz"))

@@ -1,15 +1,18 @@
 """Changes are logged exactly once, however jobs are chained, and postings can be audited."""
 
 from collections import Counter
+from datetime import datetime
 from itertools import pairwise
 
 import pytest
 
-from tallyard.catalog import JOBS
+from tallyard.catalog import JOBS, equivalent_sql
+from tallyard.functions.dates import moment
+from tallyard.sources import logged
 from tallyard.sources.schemas import STORED_TABLES
 from tallyard.sources.store import Store
-from tests.support import values
-from tests.worked.tables import SATURDAY, orders, rows
+from tests.support import assert_same_rows, run_sql, values
+from tests.worked.tables import SATURDAY, changes, orders, rows
 
 
 def stored(spark, folder: str) -> dict[str, Counter]:
@@ -27,17 +30,62 @@ def stored(spark, folder: str) -> dict[str, Counter]:
         "violation_entries",
         "gate_changes_compound",
         "backfill_audit_trail",
+        "stream_gate",
     ],
 )
 def test_a_job_changes_nothing_when_run_on_its_own_output(spark, odd_dir, tmp_path, at_once, name):
-    def run_twice(name: str) -> list[dict]:
+    def run_twice(name: str) -> tuple[list[dict], list[Counter]]:
         folders = [odd_dir, str(tmp_path / f"{name}-once"), str(tmp_path / f"{name}-twice")]
-        for source, target in pairwise(folders):
-            JOBS[name](spark, source, target)
-        return [stored(spark, folder) for folder in folders]
+        results = [Counter(JOBS[name](spark, *step).collect()) for step in pairwise(folders)]
+        return [stored(spark, folder) for folder in folders], results
 
-    given, once, twice = at_once(run_twice)
+    (given, once, twice), (first, second) = at_once(run_twice)
     assert given != once == twice and twice["row_changes"] == given["row_changes"]
+    returns_only_news = name in ("auto_reorder", "backfill_audit_trail")
+    assert first and second == (Counter() if returns_only_news else first)
+
+
+def test_results_on_the_output_of_the_gate_have_each_change_once(spark, odd_dir, tmp_path):
+    JOBS["gate_denials"](spark, odd_dir, gated := str(tmp_path / "gated"))
+    for name in ("stream_gate", "stream_audit"):
+        expected = run_sql(equivalent_sql(JOBS[name]), odd_dir)
+        assert_same_rows(JOBS[name](spark, gated).collect(), expected)
+
+    captured = JOBS["capture_audit_entries"](spark, gated, out_dir := str(tmp_path / "captured"))
+    expected = run_sql(equivalent_sql(JOBS["capture_audit_entries"]), odd_dir)
+    assert_same_rows(captured.drop("audit_id").collect(), [it[:1] + it[2:] for it in expected])
+    added = Store(spark, out_dir).read("audit_log").where("audit_id > 600")
+    entry = ("audit_id", "operation_date", "operation_type", "record_id", "status")
+    assert values(added.join(captured, "audit_id", "left_semi"), *entry) == values(
+        captured.where("audit_id > 0"), *entry
+    )
+    denied = set(values(JOBS["gate_denials"](spark, odd_dir), "seq"))
+    assert added.count() == len(denied | set(values(captured.where("audit_id > 0"), "seq")))
+
+
+def test_notes_are_bitmaps_of_which_only_the_days_in_question_are_read(spark, out_dir):
+    def on_day(day: int, numbers: range):
+        calls = spark.range(numbers.start, numbers.stop, numbers.step).toDF("seq")
+        return calls.withColumn("ts", moment(datetime(2026, 1, day)))
+
+    store = Store(spark, out_dir)
+    for day, numbers in ((1, range(-64, 640, 4)), (1, range(-63, 640, 4)), (2, range(640))):
+        store = store.update(logged.noting(store, security_violations=on_day(day, numbers)))
+    assert store.read(logged.LOGGED_CHANGES).count() == 11 + 11 + 10
+    asked = logged.with_needs(store, on_day(1, range(-70, 700)), *logged.RECORDS[1:])
+    assert all("part=2026-01-01" in path for path in asked.inputFiles())
+    assert values(asked.drop("ts")) == [
+        (seq, not (-64 <= seq < 640 and seq % 4 < 2), True) for seq in range(-70, 700)
+    ]
+
+
+def test_a_failed_automatic_order_is_not_logged_again_with_the_period(spark, inputs, tmp_path):
+    old = {"name": "Fuel", "stock_level": 99999999, "threshold": 99999999}
+    folder = inputs(row_changes=changes("old_row new_row", (old, old | {"stock_level": 1})))
+    for name in ("auto_reorder", "post_all_feeds"):
+        JOBS[name](spark, folder, folder := str(tmp_path / name))
+    operations = values(Store(spark, folder).read("audit_log"), "operation_type")
+    assert operations == ["AUTO_REORDER_ERROR", "UPDATE"]
 
 
 def test_jobs_do_not_repeat_each_others_records(spark, odd_dir, tmp_path):

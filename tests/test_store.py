@@ -113,40 +113,41 @@ def test_rewriting_a_table_folds_its_appends_and_keeps_the_streams_place(spark,
     assert values(store.read("trail"), "id") == list(range(11))
 
 
-def test_appends_are_folded_so_that_their_pieces_stay_few(spark, out_dir, monkeypatch):
-    monkeypatch.setattr(layout, "FOLDED_APPENDS", 3)
+def test_appends_are_folded_once_when_enough_have_gathered(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(layout, "FOLD_AFTER", 3)
     store, pieces = Store(spark, out_dir), []
-    for number in range(10):
+    for number in range(7):
         store = store.update({"trail": Appended(spark.range(number, number + 1))})
         pieces.append(len(store.locations()))
-    assert pieces == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2] and store.version == 10
-    assert values(store.read("trail"), "id") == list(range(10))
+    assert pieces == [1, 2, 1, 2, 3, 2, 3] and values(store.read("trail"), "id") == list(range(7))
 
 
-def test_upserts_open_new_buckets_and_fold_only_a_busy_one(spark, out_dir, monkeypatch):
+def test_changes_are_appended_and_then_folded_into_their_buckets(spark, out_dir, monkeypatch):
     def upsert(store: Store, changes: dict) -> Store:
         rows = spark.createDataFrame(changes.items(), "id bigint, v bigint")
         expected.update(changes)
-        return store.update({"t": Upserted(rows, ["id"], F.col("v").isNull(), start)})
+        store = store.update({"t": Upserted(rows, ["id"], F.col("v").isNull(), start)})
+        assert values(store.read("t")) == [row for row in expected.items() if row[1] is not None]
+        return store
 
-    monkeypatch.setattr(upserts, "ROWS_PER_BUCKET", 24)
-    start, expected = spark.range(48).withColumn("v", F.col("id")), dict(enumerate(range(48)))
+    monkeypatch.setattr(layout, "FOLD_AFTER", 3)
+    start, expected = spark.range(99).withColumn("v", F.col("id")), dict(enumerate(range(99)))
     store = upsert(Store(spark, out_dir), {0: None})
-    buckets = store.locations()
-    for changes in ({1: None, 30: 7, 100: 1}, {1: 5, 30: None, 200: 2}, {2: None}):
-        assert buckets <= store.locations()
+    snapshot = store.locations()
+    for changes in ({1: None, 30: 7, 10**15: 1}, {1: 5, 30: None}, {1: 6}):
+        assert snapshot <= store.locations()
         store = upsert(store, changes)
-    assert [path.split("=")[-1] for path in buckets - store.locations()] == ["0"]
-    assert {path.split("=")[-1] for path in store.locations()} == {"0", "1", "4", "8"}
-    assert values(store.read("t")) == [row for row in expected.items() if row[1] is not None]
-    asked = store.rows_for("t", spark.range(29, 32))
-    assert values(asked, "id") == [29, 31] and all("part=1/" in it for it in asked.inputFiles())
+    assert len(snapshot) == len(store.locations()) == upserts.DEFAULT_BUCKETS
+    assert 1 <= len(snapshot - store.locations()) <= 3
+    asked = store.rows_for("t", spark.range(1, 2))
+    assert values(asked) == [(1, 6)] and len({Path(it).parent for it in asked.inputFiles()}) == 1
 
 
-def test_sparse_ids_widen_the_buckets_instead_of_opening_one_each(spark, out_dir):
-    store = Store(spark, out_dir).update({"t": Upserted(spark.range(5), ["id"])})
-    store = store.update({"t": Upserted(spark.range(0, 10**15, 10**12), ["id"])})
-    assert len(store.locations()) == 1 and store.read("t").count() == 1004
+@pytest.mark.parametrize("count", [0, 20, 3000])
+def test_rows_are_found_by_any_number_of_ids(spark, out_dir, count):
+    store = Store(spark, out_dir).update({"t": spark.range(9000)})
+    ids = spark.range(0, 2 * count, 2)
+    assert values(store.rows_for("t", ids.union(ids)), "id") == list(range(0, 2 * count, 2))
 
 
 def test_a_balance_beyond_the_declared_width_survives(source, out_dir, table):

@@ -11,7 +11,7 @@ import pytest
 
 from tallyard.catalog import AREAS, equivalent_sql
 from tallyard.operators import monitor
-from tallyard.sources import upserts
+from tallyard.sources import layout, upserts
 from tallyard.sources.schemas import FEEDS, STORED_TABLES
 from tallyard.sources.store import Store
 from tallyard.streaming import mirrors
@@ -72,7 +72,7 @@ def test_the_result_survives_batching_and_a_restart(
         result = STREAMS[name](spark, arrive(2), out_dir)
         return Store(spark, out_dir).batch_id, result.collect()
 
-    monkeypatch.setattr(upserts, "ROWS_PER_BUCKET", 100)
+    monkeypatch.setattr(layout, "FOLD_AFTER", 2)
     last_batch, rows = at_once(follow)
     assert last_batch == 2
     assert_same_rows(rows, run_sql(equivalent_sql(STREAMS[name]), odd_dir))
@@ -147,8 +147,7 @@ def test_the_stored_trail_has_sessions_and_order_descriptions(spark, inputs, out
     ]
 
 
-def test_scattered_changes_rewrite_no_bucket_of_a_mirror(spark, tmp_path, out_dir, monkeypatch):
-    monkeypatch.setattr(upserts, "ROWS_PER_BUCKET", 10)
+def test_scattered_changes_rewrite_no_bucket_of_a_mirror(spark, tmp_path, out_dir):
     orders = [{"order_id": number, "status": "Pending"} for number in range(39)]
     live = LiveFolder(tmp_path / "live", reorders=orders)
     mirrors.stream_reorder_status(spark, live.path, out_dir)
@@ -158,7 +157,7 @@ def test_scattered_changes_rewrite_no_bucket_of_a_mirror(spark, tmp_path, out_di
     live.arrive("status_events", [{**cancel, "seq": it, "order_id": it} for it in (8, 18, 28, 38)])
     mirrored = mirrors.stream_reorder_status(spark, live.path, out_dir)
     assert values(mirrored, "status") == ["Cancelled"] * 4 + ["Pending"] * 35
-    assert len(before) == 4 and before < Store(spark, out_dir).locations()
+    assert len(before) == upserts.DEFAULT_BUCKETS and before < Store(spark, out_dir).locations()
 
 
 def test_a_late_denial_joins_two_bursts(spark, tmp_path, out_dir):
@@ -228,6 +227,24 @@ def test_the_monitor_replays_only_what_follows_a_late_call_of_the_same_resource(
     ]
 
 
+def test_only_a_late_call_reads_the_journal(spark, tmp_path, out_dir, monkeypatch):
+    def noting_reads(store, table, *wanted):
+        if table == "journal":
+            versions.append(store.version)
+        return read(store, table, *wanted)
+
+    versions, read = [], Store.read
+    monkeypatch.setattr(Store, "read", noting_reads)
+    resources = [{"res_id": it, "stock_level": 0} for it in (1, 2)]
+    live = LiveFolder(tmp_path / "live", stock_resources=resources)
+    # The second call is older than the first, but in order for its own resource.
+    for seq, (res_id, day, quantity) in enumerate([(1, 9, -1), (2, 3, 5), (1, 8, 4)]):
+        call = {"seq": seq, "ts": datetime(2026, 1, day), "res_ids": [res_id]}
+        live.arrive("delivery_batches", [{**call, "quantities": [quantity]}])
+        balances = stream_bulk_delivery(spark, live.path, out_dir)
+    assert versions == [2] and values(balances, "res_id", "stock_level") == [(1, 3), (2, 5)]
+
+
 def test_a_late_receipt_lets_a_failed_return_through(spark, tmp_path, out_dir):
     live = LiveFolder(tmp_path / "live", stock_resources=[{"res_id": 1, "stock_level": 2}])
 
