@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.llm.corpus import batch_function, prepare_for_text, text_of, with_derived
-from tallyard.llm.words import Words, run_starts
+from tallyard.llm.words import UNSPACED, Words, run_starts, set_apart
 from tallyard.primitives.batches import Batches, map_batches
 
 UNDETERMINED = "und"
@@ -34,9 +34,12 @@ SMOOTHING = 0.02
 
 # A further language must gain this many nats, besides the half log of the words that BIC asks.
 LANGUAGE_PENALTY = 12.0
-EM_STEPS = 50
 EM_TOLERANCE = 1e-3
 
+# Each word has one vote, so text without spaces is cut into words: of four characters in a script
+# that has no spaces, and otherwise of more than nearly any real word has.
+_CUT_WORD = rf"[{UNSPACED}]{{1,4}}|[^\s{UNSPACED}]{{32}}"
+
 # A batch is identified in parts of this size, which bounds memory however many the languages.
 _BYTES_TIMES_LANGUAGES = 8 << 20
 
@@ -85,7 +88,7 @@ def train_language_model(
         counts = np.zeros((len(labels), 1 << FEATURE_BITS))
         for batch in batches:
             for label in batch["label"].unique():
-                words = Words.of(batch["text"].filter(pc.equal(batch["label"], label)), _letters)
+                words = _words(batch["text"].filter(pc.equal(batch["label"], label)))
                 features, sizes = _grams(words.vocabulary)
                 uses = np.repeat(np.bincount(words.codes, minlength=len(sizes)), sizes)
                 for of_one_length in features:
@@ -148,6 +151,10 @@ def _identified(docs: DataFrame, model: LanguageModel, text_col: str) -> Column:
     return batch_function(compute, _RESULT)(text_of(text_col))
 
 
+def _words(texts: pa.Array) -> Words:
+    return Words.of(set_apart(texts, _CUT_WORD), _letters)
+
+
 def _letters(words: pa.Array) -> pa.Array:
     """Lower-case, with one space for each run of what is not a letter or a letter's mark."""
     spaced = pc.replace_substring_regex(pc.utf8_lower(words), r"(^\pM|[^\pL\pM])\PL*", " ")
@@ -182,7 +189,7 @@ def _log_likelihoods(counts: np.ndarray) -> np.ndarray:
 
 
 def _identify(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
-    words = Words.of(texts, _letters)
+    words = _words(texts)
     names = pa.array([*model.languages, UNDETERMINED])
     shares, trust = np.zeros((len(texts), len(names))), np.zeros(len(texts))
     lettered = words.sizes > 0
@@ -242,11 +249,12 @@ def fit_proportions(
     """Expectation-maximisation for many texts at once: their proportions and log likelihoods.
 
     ``likelihoods`` is languages by words, and ``start`` languages by texts; a language that starts
-    at 0 stays out. Each text stops on its own, so its result does not depend on the others.
+    at 0 stays out. Each text stops on its own, so its result does not depend on the others. A step
+    that moves a proportion gains a fixed part of the bounded likelihood, so every text does stop.
     """
     proportions = start / start.sum(axis=0)
     moving, own_words = np.arange(len(sizes)), likelihoods
-    for _ in range(EM_STEPS):
+    while True:
         joint = own_words * np.repeat(proportions[:, moving].astype(np.float32), sizes[moving], 1)
         joint /= joint.sum(axis=0)
         updated = _sums(joint, sizes[moving]) / sizes[moving]

@@ -10,6 +10,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
+# The scripts that are written without spaces between words, as part of a character class.
+UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}"
+
 
 class Words(NamedTuple):
     """Text ``i`` has the words ``vocabulary[codes[offsets[i]:offsets[i + 1]]]``.
@@ -55,6 +58,11 @@ class Words(NamedTuple):
         return texts, indexes - self.offsets[texts]
 
 
+def set_apart(texts: pa.Array, pattern: str) -> pa.Array:
+    """The texts with every match of the pattern as a word of its own."""
+    return pc.replace_substring_regex(texts, pattern, r" \0 ")
+
+
 def as_bytes(texts: pa.Array) -> np.ndarray:
     """The UTF-8 of each text as a Python object."""
     return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)

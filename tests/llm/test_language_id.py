@@ -1,6 +1,8 @@
 """Language mixtures: held-out accuracy, recovered proportions and texts without a language."""
 
 import random
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -99,3 +101,62 @@ def test_expectation_maximisation_finds_the_best_of_a_fine_grid():
     curve = [np.log(it * likelihoods[0] + (1 - it) * likelihoods[1]).sum() for it in grid]
     assert fitted[0, 0] == pytest.approx(grid[np.argmax(curve)], abs=0.003)
     assert reached[0] == pytest.approx(max(curve), abs=0.01)
+
+
+def test_text_without_spaces_counts_by_its_length(spark):
+    def chinese(characters: int) -> str:
+        return "".join(rng.choices("的一是在不了有和人这中大为上个国我以要他", k=characters))
+
+    rng = random.Random(7)
+    rows = [(0, chinese(3000), "zh"), (1, prose(rng, 900), "aa"), (2, prose(rng, 900, "cc"), "cc")]
+    texts = [f"{chinese(2000)} {prose(rng, 10)}", f"{chinese(20)} {prose(rng, 100)}"]
+    texts.append(f"{prose(rng, 500, 'cc').replace(' ', '')} {prose(rng, 10)}")
+    trained = train_language_model(documents(spark, rows))
+    found = identify_languages(documents(spark, enumerate(texts)), trained)
+    assert by_id(found, "lang_pred") == {0: "zh", 1: "aa", 2: "cc"}
+    assert min(values(found, "score")) > 0.85
+
+
+def test_of_tied_languages_the_first_by_name_wins(spark):
+    twins = documents(spark, [(0, "ka lo mi", "yy"), (1, "ka lo mi", "xx")])
+    found = identify_languages(twins, train_language_model(twins))
+    assert values(found, "lang_pred", "score") == [("xx", 0.5)] * 2
+
+
+def plain_features(word: str) -> list[int]:
+    """The feature of every n-gram of the padded word."""
+    padded, features = f" {word} ", []
+    for start in range(len(padded)):
+        rolling = 0
+        for character in padded[start : start + language_id.LONGEST_GRAM]:
+            rolling = ((rolling ^ rolling >> 15) + ord(character)) * 0x9E3779B1 % 2**32
+            features.append(max(rolling >> (32 - language_id.FEATURE_BITS), 1))
+    return features
+
+
+def test_training_and_the_chosen_set_are_those_of_a_plain_search(spark):
+    def penalised(words: list[str], languages: tuple[int, ...]) -> float:
+        evidence = np.exp([logs[list(languages)][:, plain_features(it)].sum(1) for it in words])
+        shares = np.full(len(languages), 1 / len(languages))
+        for _ in range(300):
+            shares = (evidence * shares / (evidence @ shares)[:, None]).mean(axis=0)
+        penalty = language_id.LANGUAGE_PENALTY + np.log(len(words)) / 2
+        return np.log(evidence @ shares).sum() - penalty * len(languages)
+
+    rng, names = random.Random(8), list(SYLLABLES)
+    rows = [(n, prose(rng, 300, name), name) for n, name in enumerate(names)]
+    own = np.zeros((3, 1 << language_id.FEATURE_BITS))
+    for n, text, _ in rows:
+        counts = Counter(feature for word in text.split() for feature in plain_features(word))
+        own[n, list(counts)] = np.divide(list(counts.values()), counts.total())
+    logs = np.log(np.where(own.any(axis=0), 0.98 * own + 0.02 * own.mean(axis=0), 1)) / 4
+    trained = train_language_model(documents(spark, rows))
+    assert np.allclose(trained.log_likelihoods, logs)
+
+    sizes = [(rng.randint(1, 20), rng.choice([0, 1, 1, 9]), rng.choice([0, 1])) for _ in range(25)]
+    texts = [" ".join(map(prose, [rng] * 3, it, rng.sample(names, 3))) for it in sizes]
+    found = by_id(identify_languages(documents(spark, enumerate(texts)), trained), "languages")
+    sets = [chosen for size in (1, 2, 3) for chosen in combinations(range(3), size)]
+    for number, text in enumerate(texts):
+        best = sets[np.argmax([penalised(text.split(), it) for it in sets])]
+        assert sorted(it.lang for it in found[number]) == [names[it] for it in best]
