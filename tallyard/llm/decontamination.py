@@ -4,29 +4,39 @@ A spaced seed hashes only the words under the ones of a mask, so a changed word
 no harm (Ma, Tromp and Li, "PatternHunter", 2002). Seeds of documents are joined with those of the
 benchmark, and the words around each hit are compared. A fixed-size bit filter of the benchmark's
 seeds keeps nearly all document seeds out of the join.
+
+Many items can share a seed, as when they follow one template. Those are not compared one by one.
+Instead, both sides hash each window once for every choice of words to ignore, and equal hashes are
+overlaps. A document is thus linked to classes of items, and the work never is their product.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from itertools import combinations, count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyard.llm.corpus import Corpus, stage_and_release, text_of
+from tallyard.llm.corpus import Corpus, prepare_for_text, stage_and_release, text_of
 from tallyard.llm.expressions import let, total
-from tallyard.llm.words import Words, window_hashes
+from tallyard.llm.spans import covered_before
+from tallyard.llm.words import UNSPACED, Words, set_apart, tuple_hashes, window_hashes
 from tallyard.primitives.batches import Batches, map_batches
-from tallyard.primitives.keyed import broadcast_if_small
+from tallyard.primitives.keyed import broadcast_if_small, lookup, union_all
 from tallyard.sources.scratch import releases_stages
 
 # The filter stops growing at 16 MiB. A fuller one only lets more seeds through to the join.
 FILTER_BITS_PER_SEED = 1 << 10
 MAX_FILTER_BITS = 1 << 27
 
+# A hit is compared with at most this many different passages. It does not change any link.
+CROWD = 16
+
 _SEEDS_AT_A_TIME = 1 << 16
 
 
@@ -36,21 +46,35 @@ class SpacedSeeds:
 
     The masks must be lossless: wherever the substitutions fall, one mask fits between them. An
     item shorter than the window must match as a whole, with as many substitutions as the masks are
-    lossless for at its length. One that is shorter than every mask is no evidence and is ignored.
+    lossless for at its length. One that is shorter than every mask is its own seed.
+
+    A few words turn up in any long text by chance. So an item of fewer than ``least_embedded``
+    words matches only a document that consists of it.
     """
 
     masks: tuple[str, ...] = ("1101111", "110010111")
     window: int = 13
     substitutions: int = 2
+    least_embedded: int = 5
 
     def __post_init__(self) -> None:
         if self.tolerance(self.window) < self.substitutions:
             raise ValueError("the masks can miss an overlap with that many substitutions")
 
+    @property
+    def shortest(self) -> int:
+        """The fewest words in which a mask fits."""
+        return min(map(len, self.masks))
+
     @property
     def lead(self) -> int:
         """How far before a seed an overlap that contains it can start."""
-        return self.window - min(map(len, self.masks))
+        return self.window - self.shortest
+
+    @property
+    def allowances(self) -> list[int]:
+        """The substitutions allowed in an overlap of each length up to the window."""
+        return [max(self.tolerance(length), 0) for length in range(self.window + 1)]
 
     @property
     def picks(self) -> list[list[int]]:
@@ -75,6 +99,36 @@ class SpacedSeeds:
         )
 
 
+class Overlaps(NamedTuple):
+    """All links between documents and items, by way of classes of benchmark text.
+
+    ``hits`` has a row for each window of a document and each ``passage`` that it matches, with its
+    ``start`` and ``end`` in words. ``members`` pairs each passage with each ``item_id`` having it.
+    """
+
+    hits: DataFrame
+    members: DataFrame
+
+
+def find_overlaps(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    seeds: SpacedSeeds = SpacedSeeds(),
+    *,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> Overlaps:
+    """Which documents overlap which items of a benchmark of ``item_id`` and ``text``.
+
+    Words are compared in lower case with only their letters and digits; those with none are not
+    counted. In a script without spaces, each character is a word. Null texts match nothing.
+    """
+    prepare_for_text(docs.sparkSession)
+    texts = docs.select(F.col(id_col).alias("key"), text_of(text_col).alias("text"))
+    hits, members = _search(texts, benchmark, seeds)
+    return Overlaps(hits.distinct().withColumnRenamed("key", id_col), members.distinct())
+
+
 @releases_stages
 def flag_contaminated(
     docs: DataFrame,
@@ -84,28 +138,26 @@ def flag_contaminated(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Add ``contaminated`` and the ``overlaps`` with a benchmark of ``item_id`` and ``text``.
+    """Add ``contaminated``, the ``overlaps`` in their order, and the ``overlap_words`` in any.
 
-    Each overlap has an item and the words of the document from its first to its last match, the end
-    being exclusive. Words are compared in lower case with only their letters and digits; those
-    with none are not counted. Null texts match nothing. Items that share an id, or have none, are
-    reported as one.
+    An overlap is a run of touching matches of :func:`find_overlaps` with one item; its end is
+    exclusive. Text that several items share is listed once, under the smallest of their ids.
     Long texts, repeated rows, clashing columns and empty tables go as :mod:`tallyard.llm` says.
     """
-    corpus, planted = Corpus.of(docs, id_col), _benchmark_seeds(benchmark, seeds)
-    listed = F.sort_array(F.collect_list(F.struct("item_id", "start", "end"))).alias("overlaps")
-    found = stage_and_release(
-        _verified_hits(corpus, text_col, planted, seeds)
-        .join(broadcast_if_small(planted.select("passage", "item_id")), "passage")
-        .groupBy("key", "item_id")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        .groupBy("key")
-        .agg(listed)
-    )
+    corpus = Corpus.of(docs, id_col)
+    hits, members = _search(corpus.select(text=text_of(text_col)), benchmark, seeds)
+    firsts = stage_and_release(members.groupBy("passage").agg(F.min("item_id").alias("item_id")))
+    windows = hits.join(broadcast_if_small(firsts), "passage").drop("passage").distinct()
+    listed = F.sort_array(F.collect_list(F.struct("start", "end", "item_id"))).alias("overlaps")
+    found = stage_and_release(_runs(windows).groupBy("key").agg(listed))
 
     def flags(result: Column) -> dict[str, Column]:
-        overlaps = F.coalesce(result["overlaps"], F.array())
-        return {"contaminated": result.isNotNull(), "overlaps": overlaps}
+        def further_words(span: Column, reach: Column) -> Column:
+            return F.greatest(span["end"] - F.greatest(span["start"], reach), F.lit(0))
+
+        spans = F.coalesce(result["overlaps"], F.array())
+        words = total(F.zip_with(spans, covered_before(spans), further_words))
+        return {"contaminated": result.isNotNull(), "overlaps": spans, "overlap_words": words}
 
     return corpus.annotated(broadcast_if_small(found, F.size("overlaps") * 48), flags)
 
@@ -121,8 +173,31 @@ def drop_contaminated(
 ) -> DataFrame:
     """The documents that :func:`flag_contaminated` would not flag."""
     corpus = Corpus.of(docs, id_col)
-    found = _verified_hits(corpus, text_col, _benchmark_seeds(benchmark, seeds), seeds)
-    return corpus.without(stage_and_release(found.select("key").distinct()))
+    found = _search(corpus.select(text=text_of(text_col)), benchmark, seeds)
+    return corpus.without(stage_and_release(found.hits.select("key").distinct()))
+
+
+def _search(texts: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Overlaps:
+    planted, kind = _benchmark_seeds(benchmark, seeds), ["seed", "length"]
+    passages = planted.drop("item_id").distinct()
+    crowded = passages.groupBy(*kind).count().where(F.col("count") > CROWD).select(*kind)
+    # A crowded seed is a single target, without a passage.
+    targets = stage_and_release(union_all(lookup(passages, crowded, kind, "left_anti"), crowded))
+    is_crowded = F.col("passage").isNull()
+    lengths, any_crowded = targets.agg(F.collect_set("length"), F.bool_or(is_crowded)).first()
+
+    embedded = [length for length in lengths if length >= seeds.least_embedded]
+    probes = _seeds(texts, seeds, embedded, _seed_filter(targets))
+    hits = probes.join(broadcast_if_small(targets, 8 * (seeds.lead + seeds.window)), "seed")
+    members = planted.select("passage", "item_id")
+    if not any_crowded:
+        return Overlaps(_compared(hits, seeds), members)
+
+    hits = stage_and_release(hits)
+    templated = planted.join(targets.where(is_crowded), kind, "left_semi")
+    classed = _by_class(hits.where(is_crowded), templated, seeds)
+    compared = _compared(hits.where(~is_crowded), seeds)
+    return Overlaps(union_all(compared, classed.hits), union_all(members, classed.members))
 
 
 def _benchmark_seeds(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
@@ -139,25 +214,58 @@ def _benchmark_seeds(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     return stage_and_release(described)
 
 
-def _verified_hits(
-    corpus: Corpus, text_col: str, planted: DataFrame, seeds: SpacedSeeds
-) -> DataFrame:
-    """The ``start`` and ``end`` of the overlaps that a document has around a benchmark passage."""
-    passages = stage_and_release(planted.drop("item_id").distinct())
-    probes = _seeds(corpus.select(text=text_of(text_col)), seeds, _seed_filter(passages))
-    hits = probes.join(broadcast_if_small(passages, F.size("item_context") * 8), "seed")
-    shift = F.explode(_matching_shifts(seeds)).alias("shift")
+def _compared(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """The windows around each hit in which the document and the passage differ little enough."""
+    shifted = hits.withColumn("shift", F.explode(_matching_shifts(seeds)))
+    return shifted.select("key", "passage", *_extent(seeds))
+
+
+def _by_class(hits: DataFrame, planted: DataFrame, seeds: SpacedSeeds) -> Overlaps:
+    """The same for crowded seeds. Here a passage is a window with some of its words ignored."""
+    choices = [
+        [sum(1 << at for at in ignored) for ignored in combinations(range(length), allowed)]
+        for length, allowed in enumerate(seeds.allowances)
+    ]
+
+    def windows(rows: DataFrame, context: str) -> DataFrame:
+        shifted = rows.withColumn("shift", F.explode(F.lit(list(range(seeds.lead + 1)))))
+        cut = shifted.withColumn("window", F.slice(context, F.col("shift") + 1, "length"))
+        return cut.where(~F.exists("window", F.isnull))
+
+    def classes(rows: DataFrame) -> DataFrame:
+        ignored = F.explode(F.get(F.lit(choices), F.size("window")))
+        heeded = F.filter("window", lambda _, at: F.getbit("ignored", at) == 0)
+        each = rows.distinct().withColumn("ignored", ignored)
+        return each.select(*rows.columns, F.xxhash64("ignored", heeded).alias("passage"))
+
+    items = windows(planted, "item_context").select("item_id", "window")
+    members = stage_and_release(classes(items).drop("window"))
+    found = windows(hits, "context").select("key", "window", *_extent(seeds)).distinct()
+    matched = classes(found.select("window")).join(members.select("passage").distinct(), "passage")
+    return Overlaps(lookup(found, matched, ["window"], "inner").drop("window"), members)
+
+
+def _extent(seeds: SpacedSeeds) -> tuple[Column, Column]:
     start = F.col("position") - seeds.lead + F.col("shift")
+    return start.alias("start"), (start + F.col("length")).alias("end")
+
+
+def _runs(windows: DataFrame) -> DataFrame:
+    """Merge the windows of one document and item that touch or overlap."""
+    in_order = Window.partitionBy("key", "item_id").orderBy("start", "end")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        hits.select("key", "passage", "position", "length", shift)
-        .groupBy("key", "passage")
-        .agg(F.min(start).alias("start"), F.max(start + F.col("length")).alias("end"))
+        windows.repartition("key")
+        .withColumn("is_apart", F.col("start") > reach)
+        .withColumn("run", F.count_if("is_apart").over(in_order))
+        .groupBy("key", "item_id", "run")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
     )
 
 
 def _matching_shifts(seeds: SpacedSeeds) -> Column:
     """Where in the two contexts an overlap starts. One that leaves either text sums to null."""
-    allowed = F.get(F.lit([seeds.tolerance(it) for it in range(seeds.window + 1)]), "length")
+    allowed = F.get(F.lit(seeds.allowances), "length")
 
     def shifts(differs: Column) -> Column:
         def changed(shift: Column) -> Column:
@@ -172,9 +280,19 @@ def _normalised(words: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(pc.utf8_lower(words), r"[^\pL\pM\pN]+", "")
 
 
-def _seeds(texts: DataFrame, seeds: SpacedSeeds, wanted: Broadcast | None = None) -> DataFrame:
-    """Every seed of every text, or those that pass a filter, with the hashes of nearby words."""
+def _seeds(
+    texts: DataFrame,
+    seeds: SpacedSeeds,
+    embedded: Collection[int] = (),
+    wanted: Broadcast | None = None,
+) -> DataFrame:
+    """Every seed of every text, or those that pass a filter, with the hashes of nearby words.
+
+    A text that is shorter than every mask is one seed, and so is any run of an ``embedded`` length.
+    """
     around = np.arange(-seeds.lead, seeds.window)
+    picks = [*seeds.picks, *(range(length) for length in range(1, seeds.shortest))]
+    lengths = [*map(len, seeds.masks), *range(1, seeds.shortest)]
 
     def described(keys: pa.Array, words: Words, hashes: np.ndarray, starts: np.ndarray) -> dict:
         rows, positions = words.locate(starts)
@@ -191,16 +309,21 @@ def _seeds(texts: DataFrame, seeds: SpacedSeeds, wanted: Broadcast | None = None
 
     def step(batches: Batches) -> Batches:
         for batch in batches:
-            words = Words.of(batch["text"], _normalised)
+            words = Words.of(set_apart(batch["text"], rf"[{UNSPACED}]\pM*"), _normalised)
             hashes = words.hashes()
-            for number, (mask, picked) in enumerate(zip(seeds.masks, seeds.picks)):
-                values = window_hashes(hashes, picked, seed=number)
-                starts = words.window_starts(len(mask))
+            for number, (length, picked) in enumerate(zip(lengths, picks)):
+                if length >= seeds.shortest or length in embedded:
+                    starts = words.window_starts(length)
+                    values = window_hashes(hashes, picked, seed=number)[starts]
+                else:
+                    starts = words.offsets[:-1][words.sizes == length]
+                    values = tuple_hashes([hashes[starts + at] for at in picked], seed=number)
                 if wanted:
-                    starts = starts[_passes(wanted.value, values[starts])]
+                    passing = _passes(wanted.value, values)
+                    starts, values = starts[passing], values[passing]
                 for first in range(0, len(starts), _SEEDS_AT_A_TIME):
-                    some = starts[first : first + _SEEDS_AT_A_TIME]
-                    columns = described(batch["key"], words, hashes, some)
+                    some = slice(first, first + _SEEDS_AT_A_TIME)
+                    columns = described(batch["key"], words, hashes, starts[some])
                     yield pa.record_batch(columns | {"seed": values[some].view(np.int64)})
 
     key_type = texts.schema["key"].dataType.simpleString()

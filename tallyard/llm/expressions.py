@@ -33,6 +33,26 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return let(values, scan)
 
 
+def sorted_lookup(entries: Column, field: str, wanted: Column) -> Column:
+    """The struct with this value in the field by which the array is sorted; null if there is none.
+
+    It is found by halving. Spark would search a map from its start.
+    """
+
+    def search(value: Column) -> Column:
+        def narrow(at: Column, bit: Column) -> Column:
+            further = at + F.call_function("shiftleft", F.lit(1), bit)
+            return F.when(F.get(entries, further)[field] <= value, further).otherwise(at)
+
+        def entry(at: Column) -> Column:
+            return F.when(F.get(entries, at)[field] == value, F.get(entries, at))
+
+        bits = F.sequence(F.log2(F.size(entries) + 1).cast("int"), F.lit(0))
+        return F.aggregate(bits, F.lit(0), narrow, entry)
+
+    return let(wanted, search)
+
+
 def hex_digits(value: Column | str) -> Column:
     """A 64-bit value as 16 lower-case hex digits."""
     return F.lower(F.lpad(F.hex(value), 16, "0"))

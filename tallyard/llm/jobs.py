@@ -21,13 +21,13 @@ from tallyard.llm.decontamination import flag_contaminated
 from tallyard.llm.digest_index import DigestIndex
 from tallyard.llm.encoding import Encoder
 from tallyard.llm.exact_dedup import exact_groups
-from tallyard.llm.expressions import hex_digits, total
+from tallyard.llm.expressions import hex_digits
 from tallyard.llm.kneser_ney import score_texts, train_ngram_model
 from tallyard.llm.language_id import identify_languages, train_language_model
 from tallyard.llm.mixing import plan_mix
 from tallyard.llm.personal_data import DETECTORS
 from tallyard.llm.repeats import remove_repeats
-from tallyard.llm.sanitisation import TERM_KIND, sanitise
+from tallyard.llm.sanitisation import sanitise
 from tallyard.llm.sharding import SlotMap, assign_shards, rebalance, record_key
 from tallyard.llm.simhash import near_duplicate_groups
 from tallyard.llm.token_shards import Shard, TokenShards, write_token_shards
@@ -72,17 +72,18 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each document's personal data, and list it along with the terms that reveal it."""
+    """Count each document's personal data, and list it with secrets and revealing terms."""
 
     def counted(kind: str) -> Column:
         return F.size(F.filter("spans", lambda it: it["kind"] == kind)).cast("long")
 
-    entities = F.filter("spans", lambda it: it["kind"] != TERM_KIND)
+    entities = F.filter("spans", lambda it: it["kind"].isin([each.kind for each in DETECTORS]))
     return sanitise(read_table(spark, data_dir)).select(
         "doc_id",
         *(counted(detector.kind).alias(f"n_{detector.kind}") for detector in DETECTORS),
         F.sha2(_listed(entities, "kind"), 256).alias("base_sha256"),
         _listed("spans", "kind").alias("spans"),
+        (F.size("spans") > 0).alias("has_spans"),
     )
 
 
@@ -111,18 +112,18 @@ def shard_assignments(
         (F.col("place") - 1).alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"),
         "virtual_slot",
+        "spread",
     )
 
 
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the documents that share 13 words with a benchmark item, up to two of them changed."""
     docs, benchmark = read_table(spark, data_dir), read_table(spark, data_dir, "benchmark")
-    words = total("overlaps", lambda it: it["end"] - it["start"])
     return flag_contaminated(docs, benchmark).select(
         "doc_id",
         "contaminated",
-        F.size("overlaps").cast("long").alias("n_items"),
-        words.alias("overlap_words"),
+        F.size(F.array_distinct("overlaps.item_id")).cast("long").alias("n_items"),
+        "overlap_words",
         _listed("overlaps", "item_id").alias("overlaps"),
     )
 

@@ -1,4 +1,4 @@
-"""Patterns that find personal data: e-mail addresses, IP addresses, card and phone numbers."""
+"""Patterns that find e-mail addresses, IP addresses, card and phone numbers, and secret keys."""
 
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -67,6 +67,15 @@ DETECTORS = (
     ),
 )
 
+# The published forms of common access keys and tokens, and PEM blocks that hold a private key.
+SECRETS = Detector(
+    "secret",
+    r"(?<![A-Za-z0-9])(?:(?:AKIA|ASIA)[0-9A-Z]{16}|AIza[\w-]{35}|gh[pousr]_\w{30,}+"
+    r"|[sr]k[-_](?=[\w-]{0,40}[0-9])[\w-]{20,}+|xox[abprs]-[\w-]{10,}+)"
+    r"|-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\r\n]*+(?:-----END [A-Z ]++-----)?",
+    may_occur=lambda text: text.rlike("[-_]|A[KS]IA|AIza"),
+)
+
 
 def mentions(text: Column, detectors: Sequence[Detector] = DETECTORS) -> Column:
     """The entities in a text, by ``start`` and then in the order of the detectors.

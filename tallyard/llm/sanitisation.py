@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.text import record
 from tallyard.llm.corpus import Corpus, stage_and_release, text_of
-from tallyard.llm.expressions import let
-from tallyard.llm.personal_data import DETECTORS, Detector, labelled_span, mentions
-from tallyard.llm.spans import covered_before, excerpt, matches, pages, replaced
-from tallyard.primitives.keyed import broadcast_if_small, lookup
+from tallyard.llm.expressions import let, sorted_lookup
+from tallyard.llm.personal_data import DETECTORS, SECRETS, Detector, labelled_span, mentions
+from tallyard.llm.spans import covered_before, matches, replaced
+from tallyard.primitives.keyed import broadcast_if_small
 from tallyard.sources.scratch import releases_stages
 
 TERM_KIND = "term"
@@ -43,20 +43,20 @@ class Policy:
     generalised to its first ``stem_length`` characters if those disclose less than
     ``max_stem_disclosure``, and removed otherwise.
 
-    Distance has no part in the disclosure, only in how many different texts must show the pair.
-    Most people appear in a corpus only once, so by default one text is evidence enough; a higher
-    ``min_texts`` spares rare words that stand there by chance. A term that never comes within
-    ``reach`` code points of the entity also needs ``min_distant_texts``. If that is 1, a text with
-    an entity of its own loses every word that no other text has.
+    Distance plays no part. A term counts only if ``min_texts`` different texts show it with the
+    entity, because one text cannot tell a name from a rare word that stands there by chance. If
+    that is 1, a text with an entity of its own loses every word that no other text has.
     """
 
-    detectors: Sequence[Detector] = DETECTORS
+    detectors: Sequence[Detector] = (*DETECTORS, SECRETS)
     max_disclosure: float = 0.98
     max_stem_disclosure: float = 0.5
     stem_length: int = 3
-    reach: int = 100
-    min_texts: int = 1
-    min_distant_texts: int = 2
+    min_texts: int = 2
+
+    def stem_of(self, term: Column) -> Column:
+        """What a term is generalised to. The star keeps it apart from all terms."""
+        return F.concat(F.substring(term, 1, self.stem_length), F.lit("*"))
 
 
 @releases_stages
@@ -72,14 +72,14 @@ def sanitise(
     """
     corpus, text = Corpus.of(docs, id_col), text_of(text_col)
     texts = corpus.select(text=text)
-    vocabulary = term_frequencies(texts)
+    vocabulary = term_frequencies(texts, policy)
     revealing = stage_and_release(revealing_terms(texts, vocabulary, policy).drop("disclosure"))
     used = (
         corpus.select(term=F.explode(_distinct_terms(text)))
         .join(F.broadcast(_common_harmless_terms(vocabulary, revealing)), "term", "left_anti")
         .join(broadcast_if_small(revealing, 2 * F.octet_length("term")), "term")
     )
-    masks = F.map_from_entries(F.collect_list(F.struct("term", "mask")))
+    masks = F.sort_array(F.collect_list(F.struct("term", "mask")))
     per_document = stage_and_release(used.groupBy("key").agg(masks.alias("masks")))
     marked = corpus.annotated(
         broadcast_if_small(per_document, 2 * F.octet_length(F.to_json("masks"))),
@@ -89,9 +89,13 @@ def sanitise(
     return marked.withColumn("sanitised_text", masked)
 
 
-def term_frequencies(texts: DataFrame) -> DataFrame:
-    """Each lower-case ``term`` in the column ``text`` and the number of its ``term_docs``."""
-    used = texts.select(F.explode(_distinct_terms(F.col("text"))).alias("term"))
+def term_frequencies(texts: DataFrame, policy: Policy = Policy()) -> DataFrame:
+    """Each lower-case ``term`` of the column ``text``, and each stem, with its ``term_docs``."""
+
+    def with_stems(terms: Column) -> Column:
+        return F.concat(terms, _distinct_stems(terms, policy))
+
+    used = texts.select(F.explode(let(_distinct_terms(F.col("text")), with_stems)).alias("term"))
     return stage_and_release(used.groupBy("term").agg(F.count("*").alias("term_docs")))
 
 
@@ -100,34 +104,27 @@ def revealing_terms(texts: DataFrame, vocabulary: DataFrame, policy: Policy) ->
 
     Terms that the corpus has only inside entities are masked along with those, and not listed.
     """
-
-    def stem_of(term: Column) -> Column:
-        return F.substring(term, 1, policy.stem_length)
-
-    corpus_size, stem = texts.count(), stem_of(F.col("term")).alias("stem")
+    corpus_size, stem = texts.count(), policy.stem_of(F.col("term")).alias("stem")
     seen = _texts_with_entities(texts, policy)
-    cohorts, nearby = _cohorts(seen)
+    cohorts = _cohorts(seen)
 
     terms = _with_frequencies(seen.select("digest", F.explode("terms").alias("term")), vocabulary)
     pairs = _disclosing(terms, "term", cohorts, corpus_size, policy.max_disclosure)
-    pairs = lookup(pairs.where(F.col("texts") >= policy.min_texts), nearby, ["cohort", "term"])
-    pairs = pairs.where(F.col("near") | (F.col("texts") >= policy.min_distant_texts))
+    pairs = pairs.where(F.col("texts") >= policy.min_texts)
     risky = pairs.groupBy("term", "term_docs", stem).agg(F.max("disclosure").alias("disclosure"))
     enclosed = seen.select("copies", F.explode("enclosed").alias("term")).groupBy("term")
     enclosed = enclosed.agg(F.sum("copies").alias("term_docs"))
     risky = stage_and_release(risky.join(enclosed, ["term", "term_docs"], "left_anti"))
 
-    # A stem is at least as common as its commonest term. That bound errs towards removal.
-    commonest = vocabulary.groupBy(stem).agg(F.max("term_docs").alias("stem_docs"))
-    commonest = stage_and_release(commonest.join(risky.select("stem").distinct(), "stem"))
-    all_stems = F.array_distinct(F.transform("terms", stem_of))
-    stems = seen.select("digest", F.explode(all_stems).alias("stem"))
-    stems = stems.join(broadcast_if_small(commonest, F.octet_length("stem")), "stem")
+    counted = vocabulary.toDF("stem", "stem_docs").join(risky.select("stem").distinct(), "stem")
+    counted = broadcast_if_small(stage_and_release(counted), F.octet_length("stem"))
+    each_stem = F.explode(_distinct_stems(F.col("terms"), policy)).alias("stem")
+    stems = seen.select("digest", each_stem).join(counted, "stem")
     stems = _disclosing(stems, "stem", cohorts, corpus_size, policy.max_stem_disclosure)
     stems = stage_and_release(stems.select("stem", F.lit(True).alias("telling")).distinct())
     risky = risky.join(broadcast_if_small(stems, F.octet_length("stem")), "stem", "left")
     harmless = F.col("telling").isNull()
-    general = F.when(harmless & (F.col("stem") != F.col("term")), F.concat("stem", F.lit("*")))
+    general = F.when(harmless & (F.length("term") > policy.stem_length), F.col("stem"))
     return risky.select("term", "disclosure", general.otherwise(REMOVED).alias("mask"))
 
 
@@ -172,32 +169,24 @@ def _distinct_terms(text: Column) -> Column:
     return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(_TERM), 0), F.lower))
 
 
+def _distinct_stems(terms: Column, policy: Policy) -> Column:
+    return F.array_distinct(F.transform(terms, policy.stem_of))
+
+
 def _texts_with_entities(texts: DataFrame, policy: Policy) -> DataFrame:
     """The ``digest``, ``copies`` and ``terms`` of each different text that mentions an entity.
 
-    Its ``mentions`` are each an ``entity`` and the ``near_terms``. The ``enclosed`` terms are those
-    that it has only inside mentions.
+    It also has the hashes of its ``entities``, and the ``enclosed`` terms that stand only in those.
     """
 
-    def surroundings(paged: Column, mention: Column) -> Column:
-        # One character more is read on each side, so that a term that it cuts can be left out.
-        start, end, width = mention["start"], mention["end"], policy.reach + 1
-        before = F.lpad(excerpt(paged, F.greatest(start - width, F.lit(0)), start), width, " ")
-        after = F.rpad(excerpt(paged, end, end + width), width, " ")
-        uncut = (F.regexp_replace(side, rf"\A{_TERM}|{_TERM}\z", "") for side in (before, after))
-        whole_terms = F.concat_ws(" ", *uncut)
-        entity = F.xxhash64(mention["kind"], F.lower(mention["value"]))
-        return F.struct(entity.alias("entity"), _distinct_terms(whole_terms).alias("near_terms"))
-
     def described(found: Column) -> Column:
-        def each(paged: Column) -> Column:
-            return F.transform(found, lambda it: surroundings(paged, it))
+        hashes = F.transform(found, lambda it: F.xxhash64(it["kind"], F.lower(it["value"])))
 
         def with_terms(terms: Column) -> Column:
             inside = F.array_intersect(terms, _distinct_terms(F.array_join(found["value"], " ")))
             blanks = F.transform(found, lambda it: it.withField("mask", F.lit(" ")))
             enclosed = F.array_except(inside, _distinct_terms(replaced(text, blanks)))
-            return record(mentions=let(pages(text), each), terms=terms, enclosed=enclosed)
+            return record(entities=F.array_distinct(hashes), terms=terms, enclosed=enclosed)
 
         return F.when(F.size(found) > 0, F.array(let(_distinct_terms(text), with_terms)))
 
@@ -211,26 +200,22 @@ def _texts_with_entities(texts: DataFrame, policy: Policy) -> DataFrame:
     return stage_and_release(seen.select("digest", "copies", "seen.*"))
 
 
-def _cohorts(seen: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The texts of each ``cohort``, and the terms that are ``near`` one of its entities.
+def _cohorts(seen: DataFrame) -> DataFrame:
+    """The texts of each ``cohort``.
 
     A cohort is the entities that are in exactly the same texts. They share all their counts, so
     the terms of a long list of addresses are paired with it once, and not with every address.
     """
-    entity = F.explode(F.array_distinct("mentions.entity")).alias("entity")
-    uses = seen.select("digest", "copies", entity)
+    uses = seen.select("digest", "copies", F.explode("entities").alias("entity"))
     figures = F.bit_xor("digest").alias("cohort"), F.sum("copies").alias("entity_docs")
     entities = broadcast_if_small(stage_and_release(uses.groupBy("entity").agg(*figures)))
     cohorts = stage_and_release(uses.join(entities, "entity").drop("entity").distinct())
-    nearby = seen.select(F.inline("mentions"))
-    nearby = nearby.select("entity", F.explode("near_terms").alias("term")).distinct()
-    nearby = nearby.join(entities, "entity").select("cohort", "term", F.lit(True).alias("near"))
-    return broadcast_if_small(cohorts), nearby.distinct()
+    return broadcast_if_small(cohorts)
 
 
 def _spans(text: Column, masks: Column, policy: Policy) -> Column:
     def as_span(term: Column) -> Column:
-        mask = F.try_element_at(masks, F.lower(term["value"]))
+        mask = sorted_lookup(masks, "term", F.lower(term["value"]))["mask"]
         return labelled_span(term, len(policy.detectors), TERM_KIND, mask)
 
     def uncovered(spans: Column) -> Column:

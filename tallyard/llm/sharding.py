@@ -23,8 +23,8 @@ DEFAULT_SLOTS = 4096
 class SlotMap:
     """One version of the map: ``owners`` has the shard of each slot.
 
-    Equal texts share a slot, and so a shard. The exception are the ``spread`` slots, each of which
-    outweighed a whole shard: their records are hashed again with their id.
+    Equal texts share a slot, and so a shard. The exception are the texts whose hashes are listed
+    in ``spread``: the copies of each outweighed a whole shard, so they are hashed with their id.
     """
 
     version: int
@@ -52,10 +52,14 @@ class SlotMap:
         """Store this version beside the earlier ones. Of two writers of a version, one fails."""
         (Location(spark, folder) / _file_name(self.version)).create_text(json.dumps(asdict(self)))
 
+    def is_spread(self, record: Column) -> Column:
+        """Whether the copies of a :func:`record_key`'s text are spread over the shards."""
+        return record["content"].isin(list(self.spread))
+
     def slot_of(self, record: Column) -> Column:
         """The virtual slot of a :func:`record_key`."""
-        home, away = (F.pmod(record[it], F.lit(len(self.owners))) for it in ("content", "identity"))
-        return F.when(home.isin(list(self.spread)), away).otherwise(home).cast("int")
+        hashed = F.when(self.is_spread(record), record["identity"]).otherwise(record["content"])
+        return F.pmod(hashed, F.lit(len(self.owners))).cast("int")
 
     def shard_of(self, slot: Column) -> Column:
         """The shard of a virtual slot."""
@@ -89,8 +93,9 @@ def rebalance(
     _check_shards(shards, len(slot_map.owners))
     sizes = _bytes_per_slot(slot_map, records, record)
     share = sum(sizes) / shards
-    heavy = {slot for slot, size in enumerate(sizes) if size > share} - set(slot_map.spread)
-    if heavy:
+    heavy_slots = [slot for slot, size in enumerate(sizes) if size > share]
+    suspects = records.where(slot_map.slot_of(record).isin(heavy_slots))
+    if heavy := _oversized_texts(suspects, record, share):
         slot_map = replace(slot_map, spread=tuple(sorted({*slot_map.spread, *heavy})))
         sizes = _bytes_per_slot(slot_map, records, record)
     owners = _even_out(slot_map.owners, sizes, shards, tolerance * share)
@@ -100,11 +105,12 @@ def rebalance(
 def assign_shards(docs: DataFrame, slot_map: SlotMap, record: Column) -> DataFrame:
     """Add the ``virtual_slot`` and ``shard`` of each :func:`record_key`, without a shuffle.
 
-    A null text goes with the empty ones. Rows that are equal in id and text always stay together.
+    A null text goes with the empty ones. Equal texts share a shard unless their rows are marked as
+    ``spread``, and even then those with the same id stay together.
     Long texts, repeated rows, clashing columns and empty tables go as :mod:`tallyard.llm` says.
     """
-    placed = docs.withColumn("virtual_slot", slot_map.slot_of(record))
-    return placed.withColumn("shard", slot_map.shard_of(F.col("virtual_slot")))
+    slots = {"virtual_slot": slot_map.slot_of(record), "spread": slot_map.is_spread(record)}
+    return docs.withColumns(slots).withColumn("shard", slot_map.shard_of(F.col("virtual_slot")))
 
 
 def moved_records(docs: DataFrame, old: SlotMap, new: SlotMap, record: Column) -> DataFrame:
@@ -135,6 +141,13 @@ def _bytes_per_slot(slot_map: SlotMap, records: DataFrame, record: Column) -> li
     return [found.get(slot, 0) for slot in range(len(slot_map.owners))]
 
 
+def _oversized_texts(records: DataFrame, record: Column, share: float) -> set[int]:
+    """The hashes of the texts whose copies outweigh a shard. They are fewer than the shards."""
+    weight = F.sum(record["size"]).alias("bytes"), F.count("*").alias("copies")
+    texts = records.groupBy(record["content"]).agg(*weight)
+    return {row[0] for row in texts.where(f"bytes > {share} AND copies > 1").collect()}
+
+
 def _even_out(
     owners: Sequence[int], sizes: Sequence[int], shards: int, slack: float
 ) -> tuple[int, ...]:

@@ -5,7 +5,13 @@ from itertools import combinations
 
 import pytest
 
-from tallyard.llm.decontamination import SpacedSeeds, drop_contaminated, flag_contaminated
+from tallyard.llm import decontamination
+from tallyard.llm.decontamination import (
+    SpacedSeeds,
+    drop_contaminated,
+    find_overlaps,
+    flag_contaminated,
+)
 from tallyard.primitives.keyed import MAX_BROADCAST_SETTING
 from tallyard.session import settings
 from tests.llm.support import by_id, documents
@@ -18,37 +24,90 @@ def benchmark(spark, rows):
     return documents(spark, rows).withColumnRenamed("doc_id", "item_id")
 
 
-def plain_overlaps(words, items):
-    found = []
+def plain_windows(words: list[str], items: list[list[str]]) -> set[tuple[int, int, int]]:
+    """The start, end and item of every window that matches one."""
+    found = set()
     for item_id, item in enumerate(items):
         length = min(len(item), 13)
-        allowed = 2 if length == 13 else 1 if length >= 10 else 0 if length >= 7 else -1
-        starts = [
-            start
+        allowed = 2 if length == 13 else 1 if length >= 10 else 0
+        found |= {
+            (start, start + length, item_id)
             for start in range(len(words) - length + 1)
             for at in range(len(item) - length + 1)
             if sum(a != b for a, b in zip(words[start:], item[at : at + length])) <= allowed
-        ]
-        if starts:
-            found.append((item_id, min(starts), max(starts) + length))
+            and (length >= 5 or words == item)
+        }
     return found
 
 
+def covered(spans) -> set[tuple[int, int]]:
+    return {(at, item_id) for start, end, item_id in spans for at in range(start, end)}
+
+
+def planted(rng: random.Random, items: list[list[str]], count: int) -> list[list[str]]:
+    """Texts of one or two items with some words changed, and perhaps a few words around them."""
+
+    def piece() -> list[str]:
+        item = [it if rng.random() > 0.12 else "x" for it in rng.choice(items)[rng.randrange(2) :]]
+        return [*rng.choices("abcde", k=rng.choice([0, 0, 3, 8])), *item]
+
+    return [piece() + piece() * rng.randrange(2) for _ in range(count)]
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
 def test_overlaps_are_those_of_all_windows(spark, broadcast_bytes):
     rng = random.Random(broadcast_bytes)
-    items = [rng.choices("abcde", k=length) for length in (3, 7, 9, 10, 12, 13, 20, 30)]
-    texts = []
-    for _ in range(120):
-        piece = [it if rng.random() > 0.12 else "x" for it in rng.choice(items)[rng.randrange(2) :]]
-        texts.append([*rng.choices("abcde", k=rng.randrange(9)), *piece, *"ab"[: rng.randrange(3)]])
-    expected = {n: plain_overlaps(words, items) for n, words in enumerate(texts)}
-    assert 30 < sum(map(bool, expected.values())) < 100
+    items = [rng.choices("abcde", k=length) for length in (1, 3, 5, 6, 7, 9, 10, 12, 13, 20, 30)]
+    texts = planted(rng, items, 200)
+    expected = [covered(plain_windows(words, items)) for words in texts]
+    assert 60 < sum(map(bool, expected)) < 170
 
     docs = documents(spark, enumerate(map(" ".join, texts)))
     with settings(spark, {MAX_BROADCAST_SETTING: broadcast_bytes}):
         flagged = flag_contaminated(docs, benchmark(spark, enumerate(map(" ".join, items))))
-        assert by_id(flagged, "overlaps") == expected
+        found = by_id(flagged, "contaminated", "overlaps", "overlap_words")
+    for number, words in enumerate(expected):
+        contaminated, spans, count = found[number]
+        assert (contaminated, covered(spans), count) == (bool(words), words, len(dict(words)))
+        assert len(spans) == sum((at - 1, item_id) not in words for at, item_id in words)
+
+
+@pytest.mark.parametrize("crowd", [0, 2])
+def test_no_link_is_lost_when_items_are_matched_by_class(spark, monkeypatch, crowd):
+    monkeypatch.setattr(decontamination, "CROWD", crowd)
+    rng = random.Random(crowd)
+    items = [ITEM[: rng.choice([5, 8, 11, 14])] + rng.choices("abc", k=n % 4) for n in range(24)]
+    texts = planted(rng, items, 60)
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    hits, members = find_overlaps(docs, benchmark(spark, enumerate(map(" ".join, items))))
+    links = hits.join(members, "passage").select("doc_id", "start", "end", "item_id").distinct()
+    expected = {(n, *it) for n, words in enumerate(texts) for it in plain_windows(words, items)}
+    assert set(links.collect()) == expected and len(expected) > 200
+
+
+def test_a_template_links_a_document_to_classes_and_not_to_every_item(spark):
+    template = " ".join([*ITEM, "answer", "in", "full"])
+    docs = documents(spark, [(n, f"{template} reply {n} goes here") for n in range(30)])
+    few, many = ([(n, f"{template} q{n} r{n} s{n}") for n in range(size)] for size in (20, 200))
+    rows = [find_overlaps(docs, benchmark(spark, items)).hits.count() for items in (few, many)]
+    flagged = flag_contaminated(docs, benchmark(spark, many))
+    assert rows[0] == rows[1] and values(flagged, "overlaps") == [[(0, 19, 0)]] * 30
+
+
+def test_short_and_unspaced_items_are_found_and_clean_words_between_do_not_count(spark):
+    chinese = "".join(random.Random(1).choices("的一是在不了有和人这中大为上个国我以要他", k=200))
+    question, long = "What is the capital of Peru?", " ".join(ITEM[:13])
+    items = benchmark(spark, enumerate([question, chinese, long, "Yes, always"]))
+    expected = {
+        question: 6,
+        f"Quiz: {question} Lima.": 6,
+        f"题目：{chinese[:99]}错{chinese[100:]}。": 200,
+        f"{long} {'clean ' * 1000}{long}": 26,
+        "yes always": 2,
+        "It is, yes, always so.": 0,
+    }
+    flagged = flag_contaminated(documents(spark, enumerate(expected)), items)
+    assert dict(values(flagged, "text", "overlap_words")) == expected
 
 
 def test_any_two_substitutions_are_tolerated_and_no_three(spark):

@@ -43,10 +43,10 @@ OPERATORS = {
     "chunks": (add_fingerprints, ["fingerprint"]),
     "simhash": (near_duplicate_groups, ["fingerprint", "component_id"]),
     "sanitise": (sanitise, ["spans", "sanitised_text"]),
-    "shards": (sharded, ["virtual_slot", "shard"]),
+    "shards": (sharded, ["virtual_slot", "spread", "shard"]),
     "overlaps": (
         lambda docs: flag_contaminated(docs, docs.where(F.length("text") < 1000)),
-        ["contaminated", "overlaps"],
+        ["contaminated", "overlaps", "overlap_words"],
     ),
     "scores": (
         lambda docs: score_texts(docs, train_ngram_model(docs)),

@@ -14,6 +14,8 @@ from tallyard.llm.personal_data import DETECTORS, Detector, mentions
 from tallyard.llm.sanitisation import Policy, revealing_terms, sanitise, term_frequencies
 from tests.llm.support import by_id, documents
 
+ONE_TEXT = Policy(min_texts=1)
+
 
 def digits(value: str) -> list[int]:
     return [int(it) for it in value if it.isdigit()]
@@ -61,7 +63,7 @@ def test_mentions_are_those_of_the_plain_patterns(spark):
 def test_long_runs_and_thousands_of_mentions_are_handled(spark):
     many = "😀 to 10.0.0.1," * 5000
     texts = ["7" * 300_000, "1 " * 100_000, "a" * 300_000 + " @", "x@" + "b." * 100_000 + "c", many]
-    found = by_id(sanitise(documents(spark, enumerate(texts))), "sanitised_text")
+    found = by_id(sanitise(documents(spark, enumerate(texts)), ONE_TEXT), "sanitised_text")
     assert found == dict(enumerate([*texts[:3], "[EMAIL]", "😀 [REDACTED] [IP]," * 5000]))
 
 
@@ -92,10 +94,11 @@ def test_terms_seen_only_beside_an_entity_are_generalised_or_removed(letters):
     ]
 
 
-def test_by_default_a_single_text_is_evidence_enough(spark):
+def test_a_single_text_can_be_made_evidence_enough(spark):
     texts = ["Call Zebulon at z@home.example", "Call me at home, for example", "Zebra crossing"]
-    found = by_id(sanitise(documents(spark, enumerate(texts))), "sanitised_text")
-    assert found == dict(enumerate(["Call [REDACTED] at [EMAIL]", *texts[1:]]))
+    found = by_id(sanitise(documents(spark, enumerate(texts)), ONE_TEXT), "sanitised_text")
+    # The stem is in two of the three texts, and so discloses only 37% of the address.
+    assert found == dict(enumerate(["Call zeb* at [EMAIL]", *texts[1:]]))
 
 
 def test_disclosure_is_mutual_information_over_information_content(letters):
@@ -139,15 +142,42 @@ def test_a_term_occurs_with_an_entity_anywhere_in_its_text(spark):
     assert greetings(spark, list(expected)) == list(expected.values())
 
 
-def test_a_distant_term_needs_two_different_texts_by_default(spark):
-    copies = [f"Quillfeather{FILLER} q@clinic.example"] * 2
-    assert greetings(spark, copies) == ["Quillfeather"] * 2
-    assert greetings(spark, copies, Policy(min_distant_texts=1)) == ["[REDACTED]"] * 2
+def test_a_term_needs_two_different_texts_at_any_distance(spark):
+    copies = [f"Quillfeather{FILLER} q@clinic.example", "Zebulon z@home.example"] * 2
+    assert greetings(spark, copies) == ["Quillfeather", "Zebulon"] * 2
+    assert greetings(spark, copies, ONE_TEXT) == ["[REDACTED]"] * 4
+
+
+def test_a_stem_is_as_common_as_all_its_terms_together(spark):
+    letters = [f"Quillfeather {word} q@clinic.example" for word in ("and", "so")]
+    assert greetings(spark, [*letters, *(f"Quiz{n}" for n in range(40))])[:2] == ["qui*"] * 2
+
+
+def test_names_in_two_letters_are_all_found_and_rare_words_are_left(spark):
+    rng, texts, expected = random.Random(3), [], set()
+    for person in range(120):
+        for _ in range(letters := 1 + person % 3):
+            words = [f"word{int(rng.paretovariate(0.3))}" for _ in range(150)]
+            words += [f"name{person}", f"p{person}@mail.example"]
+            texts.append(" ".join(rng.sample(words, len(words))))
+        expected |= {f"name{person}"} if letters > 1 else set()
+    rows = sanitise(documents(spark, enumerate(texts))).collect()
+    spans = [(it.kind, row.text[it.start : it.end]) for row in rows for it in row.spans]
+    masked = {word for kind, word in spans if kind == "term"}
+    assert expected <= masked and len(expected) / len(masked) > 0.95
+
+
+def test_secret_keys_are_masked_like_personal_data(spark):
+    block = "-----BEGIN RSA PRIVATE KEY-----\nbWFkZSB1cA==\n-----END RSA PRIVATE KEY-----"
+    keys = [block, "AKIA" + "MADEUP01" * 2, "ghp_" + "madeup" * 6, "sk-" + "madeup0" * 4]
+    texts = [*(f"key: {key}." for key in keys), "ask-me-anything-at-all-in-2026 sk-8"]
+    found = by_id(sanitise(documents(spark, enumerate(texts))), "sanitised_text")
+    assert found == dict(enumerate([*["key: [SECRET]."] * 4, texts[-1]]))
 
 
 def test_a_stem_that_discloses_a_distant_entity_is_not_kept(spark):
     texts = ["Quillfeather q@clinic.example", *[f"Quiet{FILLER} 10.0.0.1"] * 20, *["Quiet"] * 10]
-    assert greetings(spark, texts) == ["[REDACTED]", *["Quiet"] * 30]
+    assert greetings(spark, texts, ONE_TEXT) == ["[REDACTED]", *["Quiet"] * 30]
 
 
 @pytest.mark.parametrize("threshold", [0.98, 0.6])

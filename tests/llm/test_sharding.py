@@ -1,9 +1,11 @@
 """Slot maps: balance, little movement, floods of copies and stored versions."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tallyard.llm import jobs
 from tallyard.llm.sharding import (
@@ -14,7 +16,7 @@ from tallyard.llm.sharding import (
     record_key,
     write_shards,
 )
-from tests.llm.support import documents
+from tests.llm.support import by_id, documents
 from tests.support import sample_tables, values
 
 
@@ -57,6 +59,24 @@ def test_a_flood_of_copies_is_spread(spark, docs):
     assert len(slot_map.spread) == 1 and spread_of_bytes(flooded, slot_map) < 1.003
 
 
+def test_placement_is_that_of_a_plain_hash_and_no_move_of_a_slot_would_help(spark):
+    rng = random.Random(2)
+    rows = [(n, "flood" * 9 if n % 3 == 0 else "é" * rng.randrange(70)) for n in range(600)]
+    docs = documents(spark, rows)
+    slot_map = rebalance(SlotMap.initial(8, slots=32), docs, record_key(), tolerance=0)
+    placed = by_id(assign_shards(docs, slot_map, record_key()), "virtual_slot", "shard", "spread")
+    sizes, loads = Counter(), Counter()
+    for doc_id, text in rows:
+        is_flood = text.startswith("flood")
+        seed = xxh64_intdigest(doc_id.to_bytes(8, "little"), 42) if is_flood else 42
+        slot = xxh64_intdigest(text.encode(), seed) % 32
+        assert placed[doc_id] == (slot, slot_map.owners[slot], is_flood)
+        sizes[slot] += len(text.encode()) + 1
+        loads[slot_map.owners[slot]] += len(text.encode()) + 1
+    lightest = min(loads[shard] for shard in range(8))
+    assert all(lightest + size >= loads[slot_map.owners[slot]] for slot, size in sizes.items())
+
+
 def test_versions_are_kept_and_never_overwritten(spark, docs, out_dir):
     first = SlotMap.initial(4, slots=1024)
     second = rebalance(first, docs, record_key())
