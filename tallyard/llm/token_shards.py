@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tallyard.llm.array_files import output_folder, read_arrays, write_arrays
 from tallyard.llm.blocks import narrowed
@@ -119,6 +120,13 @@ class TokenShards:
         return map_batches(self.manifest.repartition(tasks), step, schema)
 
 
+def check_ids(docs: DataFrame, id_col: str = "doc_id") -> None:
+    """Refuse a table whose ids a shard cannot hold."""
+    kind = docs.select(id_col).schema[0].dataType
+    if not isinstance(kind, IntegralType):
+        raise ValueError(f"token shards need integer ids, but {id_col} is {kind.simpleString()}")
+
+
 def write_token_shards(
     docs: DataFrame,
     encoder: Encoder,
@@ -136,6 +144,7 @@ def write_token_shards(
     are ignored, and an empty table gives an empty corpus. Without a folder, the corpus lasts as
     long as the application.
     """
+    check_ids(docs, id_col)
     spark = docs.sparkSession
     prepare_for_text(spark)
     home, shared = output_folder(spark, folder).uri, spark.sparkContext.broadcast(encoder)

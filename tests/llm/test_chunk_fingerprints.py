@@ -1,10 +1,12 @@
 """Content-defined chunks against a byte-by-byte loop, and what containment makes of edits."""
 
 import random
+from itertools import pairwise
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from xxhash import xxh3_64_hexdigest
 
 from tallyard.llm.chunk_fingerprints import (
     GEAR,
@@ -66,3 +68,21 @@ def test_a_fingerprint_is_a_set_whose_entries_end_in_their_length(spark):
     found = by_id(docs.withColumn("digits", as_hex("fingerprint")), "digits")
     assert found[0] == found[1] and len(found[0]) == 16 and found[0].endswith("0006")
     assert len(found[2]) <= 32 and found[3] == ""
+
+
+def test_fingerprints_and_containment_are_those_of_plain_sets_of_chunks(spark):
+    def chunks(text: str) -> set[bytes]:
+        cuts = [0, *ends_by_rolling(text.encode(), ChunkSizes())]
+        return {text.encode()[start:end] for start, end in pairwise(cuts)}
+
+    rng = random.Random(2)
+    texts = [prose(rng, rng.randint(1, 400), "bb") * rng.randint(1, 3) for _ in range(30)]
+    pairs = [(a, b[: rng.randrange(99)] + a[rng.randrange(len(a)) :]) for a, b in pairwise(texts)]
+    docs = documents(spark, [(n, *pair) for n, pair in enumerate(pairs)])
+    docs = add_fingerprints(add_fingerprints(docs), text_col="lang", output_col="other")
+    derived = {"digits": as_hex("fingerprint"), "share": containment("fingerprint", "other")}
+    for number, (digits, share) in by_id(docs.withColumns(derived), "digits", "share").items():
+        own, others = map(chunks, pairs[number])
+        entries = sorted(digits[at : at + 16] for at in range(0, len(digits), 16))
+        assert entries == sorted(f"{xxh3_64_hexdigest(it)[:12]}{len(it):04x}" for it in own)
+        assert share == sum(map(len, own & others)) / sum(map(len, own))

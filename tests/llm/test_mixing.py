@@ -2,10 +2,13 @@
 
 import math
 import random
-from collections import Counter
+import struct
+from collections import Counter, defaultdict
+from functools import reduce
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tallyard.llm.jobs import cyclic_weights
 from tallyard.llm.mixing import mix_sources, pivotal_round, plan_mix
@@ -81,6 +84,41 @@ def test_a_deep_tree_keeps_the_mass_and_everyones_chance(spark):
         assert row["count"] / 5000 == pytest.approx(row.fraction, abs=0.02)
 
 
+def spark_hash(formats: str, *numbers: int) -> int:
+    """Spark's ``xxhash64`` of some ints and longs."""
+    packed = (struct.pack(f"<{kind}", number) for kind, number in zip(formats, numbers))
+    unsigned = reduce(lambda seed, data: xxh64_intdigest(data, seed), packed, 42)
+    return unsigned - (unsigned >> 63 << 64)
+
+
+def test_the_winners_are_those_of_duels_played_one_by_one(spark):
+    def duel(holder: tuple, rival: tuple) -> tuple:
+        mass = holder[3] + rival[3]
+        least, most = max(mass - rival[2], 0), min(mass, holder[2])
+        chance = (spark_hash("qq", holder[0], rival[0]) % 2**64 >> 11) / 2**53
+        gains = chance * (most - least) < holder[3] - least
+        gainer, giver = (holder, rival) if gains else (rival, holder)
+        if mass < gainer[2]:
+            return *gainer[:3], mass
+        winners.append(gainer[1])
+        return *giver[:3], mass - gainer[2]
+
+    rng, winners, nodes = random.Random(2), [], defaultdict(list)
+    rows = [(key, "only", 300, rng.randint(1, 50), rng.random()) for key in range(300)]
+    for key, _, _, size, fraction in rows:
+        entry = spark_hash("qi", key, 5), key, size, size * fraction
+        nodes[spark_hash("iq", 5, key) % math.ceil(300 / 8)].append(entry)
+    while sum(map(len, nodes.values())) > 1:
+        children, nodes = nodes, defaultdict(list)
+        for node, entries in children.items():
+            nodes[node // 8].append(reduce(duel, sorted(entries)))
+    winners += [key for _, key, size, mass in nodes[0] if 2 * mass >= size]
+
+    schema = "key long, source string, peers long, size long, fraction double"
+    found = pivotal_round(spark.createDataFrame(rows, schema), most=300, seed=5, fan_in=8)
+    assert values(found, "key") == sorted(winners)
+
+
 def test_cyclic_weights_go_by_code_point_with_null_last(spark):
     docs = documents(spark, [(0, "", None, source) for source in ["b", None, "é", "B", "a", "b"]])
     assert dict(cyclic_weights(docs).collect()) == {"B": 1, "a": 2, "b": 3, "é": 1, None: 2}
