@@ -15,7 +15,7 @@ from tallyard.llm.jobs import checksums, cyclic_weights, default_encoder, read_t
 from tallyard.llm.language_id import keep_identified, train_language_model
 from tallyard.llm.mixing import mix_sources
 from tallyard.llm.simhash import drop_near_duplicates
-from tallyard.llm.token_shards import write_token_shards
+from tallyard.llm.token_shards import check_ids, write_token_shards
 from tallyard.session import build_session
 from tallyard.sources.scratch import releases_stages
 
@@ -58,6 +58,7 @@ def tokenize(
     """Write the token shards, and list each document as it is read back from them.
 
     Every copy of a document is stored, rows without an id last. A null text is just the end id.
+    The ids must be integers.
     """
     return checksums(write_token_shards(docs, default_encoder(), out_dir))
 
@@ -76,7 +77,8 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     """Run all stages over the folder's ``documents``.
 
     Each stage's result is written as Parquet, and removed once the next has been written. The
-    token shards go to ``out_dir``; without it they last as long as the application.
+    token shards go to ``out_dir``; without it they last as long as the application. Ids that are
+    not integers are refused before any work is done.
     """
 
     @releases_stages
@@ -86,6 +88,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
         *earlier, (_, last) = stages
         return stage_and_release(last(spark, kept_by(earlier), sf_dir))
 
+    check_ids(read_table(spark, sf_dir))
     *selecting, (_, write) = STAGES
     return write(spark, kept_by(selecting), sf_dir, out_dir)
 
