@@ -50,3 +50,10 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
 def test_a_run_takes_an_empty_table_and_rows_without_ids(spark, tmp_path, rows):
     result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows, []))
     assert values(result, "doc_id", "start") == [(None, 0)][: len(rows)]
+
+
+def test_ids_that_are_text_are_refused_before_the_first_stage(spark, tmp_path):
+    docs = spark.createDataFrame([("a", "ka lo")], "doc_id string, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(ValueError, match="need integer ids, but doc_id is string"):
+        corpus_pipeline.run(spark, str(tmp_path))
