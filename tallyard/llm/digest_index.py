@@ -64,12 +64,17 @@ class DigestIndex:
         Without a folder, the index lasts as long as the application. That of an empty table knows
         no text.
         """
-        spark = history.sparkSession
+        hashed = history.select(id_col, cls.digest_of(comparable_text(text_col, fold_case)))
+        return cls.of_digests(hashed.toDF("id", "digest"), folder, fold_case)
+
+    @classmethod
+    def of_digests(cls, hashed: DataFrame, folder: str | None, fold_case: bool) -> DigestIndex:
+        """:meth:`build` for rows that already have their ``id`` and ``digest``."""
+        spark = hashed.sparkSession
         prepare_for_text(spark)
         home, tasks = output_folder(spark, folder), shuffle_partitions(spark)
-        index = cls(home.uri, max(-(-history.count() // DIGESTS_PER_SHARD), tasks), fold_case)
-        digest = index.digest_of(comparable_text(text_col, fold_case)).alias("digest")
-        winners = history.groupBy(digest).agg(F.max(id_col).alias("id"))
+        index = cls(home.uri, max(-(-hashed.count() // DIGESTS_PER_SHARD), tasks), fold_case)
+        winners = hashed.groupBy("digest").agg(F.max("id").alias("id"))
         dealt = winners.withColumn("shard", index._shard())
         dealt = dealt.repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
         files = map_batches(dealt.sortWithinPartitions("shard"), index._store, _FILES_SCHEMA)

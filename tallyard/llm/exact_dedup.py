@@ -10,7 +10,6 @@ Copies merge within each task before any shuffle, so a very common text is no ho
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.functions.text import record
 from tallyard.llm.corpus import Corpus, stage_and_release
 from tallyard.llm.digest_index import DigestIndex, comparable_text
 from tallyard.primitives.keyed import broadcast_if_small, lookup
@@ -25,6 +24,7 @@ def exact_groups(
     index: DigestIndex | None = None,
     history: DataFrame | None = None,
     *,
+    index_dir: str | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -34,6 +34,7 @@ def exact_groups(
     largest id of each group stays. With the ``index`` of an earlier state of the table, whatever
     stayed then stays. If the index is of another table, pass that as ``history``: a document whose
     text it has is not kept, and ``keep_id`` points there. ``group_size`` counts rows of ``docs``.
+    An index that has to be built is stored in ``index_dir``, if that is given.
 
     A null text is an empty one. A row without an id stays only if no equal text has one, and of
     repeated rows just one stays.
@@ -45,7 +46,8 @@ def exact_groups(
         return figures | {"text_sha256": F.lower(F.hex(member["digest"]))}
 
     corpus = Corpus.of(docs, id_col)
-    return corpus.annotated(_members(corpus, index, history, id_col, text_col), described)
+    members = _members(corpus, index, history, id_col, text_col, index_dir)
+    return corpus.annotated(members, described)
 
 
 def drop_exact_duplicates(
@@ -69,31 +71,31 @@ def _members(
     history: DataFrame | None,
     id_col: str,
     text_col: str,
+    index_dir: str | None = None,
 ) -> DataFrame:
-    indexed = corpus.rows if history is None else history
-    index = index or DigestIndex.build(indexed, id_col=id_col, text_col=text_col)
-    text = comparable_text(text_col, index.fold_case)
-    hashed = stage_and_release(corpus.select(id=F.col(id_col), digest=index.digest_of(text)))
+    if index is None and history is not None:
+        index = DigestIndex.build(history, index_dir, id_col=id_col, text_col=text_col)
+    fold_case = index is None or index.fold_case
+    text = comparable_text(text_col, fold_case)
+    hashed = stage_and_release(corpus.select(id=F.col(id_col), digest=DigestIndex.digest_of(text)))
+    index = index or DigestIndex.of_digests(hashed, index_dir, fold_case)
     found = stage_and_release(index.look_up(hashed))
     members = _grouped(found, F.col("digest"), history is None)
 
     # Each document that is not alone claims to have the bytes of the one that stays.
-    claim = F.struct("keep_id", "digest").alias("claim")
     doubtful = members.where(~F.col("kept") | (F.col("group_size") > 1))
-    claims = broadcast_if_small(doubtful.select("key", "kept", claim), _CLAIM_BYTES)
-    claims = corpus.select(text=text).join(claims, "key")
-    if history is None:
-        originals = claims.where("kept")
-    else:
-        originals = _located(history.select(id_col, text).toDF("id", "text"), doubtful, index)
-        originals = originals.unionByName(claims.where("kept").select("claim", "text"))
-    variants = claims.select("claim", "text").distinct()
-    false = stage_and_release(variants.join(originals, ["claim", "text"], "left_anti"))
+    claims = corpus.select(text=text).join(broadcast_if_small(doubtful, _CLAIM_BYTES), "key")
+    claims = claims.select("key", "kept", F.struct("keep_id", "digest", "text").alias("claim"))
+    false = claims.groupBy("claim").agg(F.bool_or("kept").alias("kept")).where(~F.col("kept"))
+    if history is not None:
+        originals = _located(history.select(id_col, text).toDF("id", "text"), doubtful)
+        false = false.join(originals, "claim", "left_anti")
+    false = stage_and_release(false)
     if false.isEmpty():
         return members
 
     # Two texts share a digest, or a locator is out of date. These few are grouped by their text.
-    refuted = claims.join(false, ["claim", "text"], "left_semi")
+    refuted = claims.join(false, "claim", "left_semi").select("key", "claim.text")
     labels = refuted.groupBy("text").agg(F.max("key").alias("variant"))
     found = found.join(lookup(refuted, labels, ["text"]).select("key", "variant"), "key", "left")
     found = found.withColumn("known", F.col("known") & F.col("variant").isNull())
@@ -115,10 +117,11 @@ def _grouped(found: DataFrame, group: Column, own_history: bool) -> DataFrame:
     return stage_and_release(members)
 
 
-def _located(history: DataFrame, members: DataFrame, index: DigestIndex) -> DataFrame:
-    """The text of each historical document that the members point at; one, if its id repeats."""
+def _located(history: DataFrame, members: DataFrame) -> DataFrame:
+    """The true ``claim`` of each historical document that the members point at."""
     wanted = stage_and_release(members.select("keep_id").distinct())
     is_wanted = F.col("id").eqNullSafe(F.col("keep_id"))
     located = history.join(broadcast_if_small(wanted, _CLAIM_BYTES), is_wanted, "left_semi")
-    claim = record(keep_id=F.col("id"), digest=index.digest_of(F.col("text"))).alias("claim")
-    return located.groupBy(claim).agg(F.max("text").alias("text"))
+    digest = DigestIndex.digest_of(F.col("text")).alias("digest")
+    single = located.groupBy(F.col("id").alias("keep_id"), digest).agg(F.max("text").alias("text"))
+    return single.select(F.struct("*").alias("claim"))

@@ -18,7 +18,6 @@ from tallyard.llm.chunk_fingerprints import add_fingerprints
 from tallyard.llm.conversations import plan_repairs
 from tallyard.llm.corpus import stage_and_release
 from tallyard.llm.decontamination import flag_contaminated
-from tallyard.llm.digest_index import DigestIndex
 from tallyard.llm.encoding import Encoder
 from tallyard.llm.exact_dedup import exact_groups
 from tallyard.llm.expressions import hex_digits
@@ -190,8 +189,7 @@ def exact_duplicates(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     The index of the texts is stored in ``out_dir``, for checking later documents against them.
     """
-    docs = read_table(spark, data_dir)
-    groups = exact_groups(docs, DigestIndex.build(docs, out_dir))
+    groups = exact_groups(read_table(spark, data_dir), index_dir=out_dir)
     return groups.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
