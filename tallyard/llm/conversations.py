@@ -70,7 +70,11 @@ class TurnColumns(NamedTuple):
 
 
 def plan_repairs(
-    turns: DataFrame, costs: EditCosts = EditCosts(), columns: TurnColumns = TurnColumns()
+    turns: DataFrame,
+    costs: EditCosts = EditCosts(),
+    columns: TurnColumns = TurnColumns(),
+    *,
+    in_one_piece: bool = False,
 ) -> DataFrame:
     """One row per different turn, with what is wrong with it and what is done about it.
 
@@ -87,8 +91,14 @@ def plan_repairs(
     ``edits`` has the initials of Keep, Rerole, Delete and Insert, ``cost`` their price, and
     ``repaired`` the turns that result. Of equally cheap repairs of a conversation, that one is
     chosen whose initials sort first.
+
+    With ``in_one_piece``, each conversation's rows are in one task and in order, even if sliced.
     """
-    return _planned(turns, costs, columns).rows.select(
+    planned = _planned(turns, costs, columns)
+    rows = planned.rows
+    if in_one_piece and planned.slicing.has_cuts:
+        rows = rows.repartition("conv_id").sortWithinPartitions("conv_id", "position")
+    return rows.select(
         *TurnColumns(),
         "position",
         "is_last",

@@ -31,7 +31,7 @@ from tallyard.llm.sharding import SlotMap, assign_shards, rebalance, record_key
 from tallyard.llm.simhash import near_duplicate_groups
 from tallyard.llm.token_shards import Shard, TokenShards, write_token_shards
 from tallyard.llm.tokenizer_pair import TokenizerPair
-from tallyard.llm.turn_decoder import BLANK, DUPLICATE, TRUNCATED
+from tallyard.llm.turn_decoder import BLANK, DUPLICATE, TRUNCATED, EditCosts
 from tallyard.llm.words import as_bytes
 from tallyard.primitives.batches import in_sequence, rows_of
 from tallyard.primitives.measures import row_number
@@ -181,7 +181,7 @@ def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the faults of each of the ``conversations``, and list the cheapest edits to mend it."""
     turns = read_table(spark, data_dir, "conversations")
-    return repair_report(plan_repairs(turns), turns)
+    return repair_report(turns, turns)
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -221,8 +221,10 @@ def checksums(shards: TokenShards) -> DataFrame:
     return shards.map(summed, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
-def repair_report(plan: DataFrame, expected: DataFrame) -> DataFrame:
-    """Sum up a plan of repairs for each ``conv_id`` that is expected, even if it has no turn.
+def repair_report(
+    turns: DataFrame, expected: DataFrame, costs: EditCosts = EditCosts()
+) -> DataFrame:
+    """Sum up the repairs of the turns for each expected ``conv_id``, even if it has no turn.
 
     ``audit`` has the initials of all its edits, and ``repaired_sha256`` is the digest of its
     repaired turns as lines of ``role:text``. A digest cannot be made in parts, so here the turns of
@@ -242,8 +244,7 @@ def repair_report(plan: DataFrame, expected: DataFrame) -> DataFrame:
     lines = F.transform("repaired", lambda it: F.concat_ws(":", it["role"], it["text"]))
     transcript = in_sequence(_transcripts, from_arrow_type(_TRANSCRIPT))("is_last", "edits", lines)
     summed = (
-        plan.repartition("conv_id")
-        .sortWithinPartitions("conv_id", "position")
+        plan_repairs(turns, costs, in_one_piece=True)
         .withColumn("transcript", transcript)
         .groupBy("conv_id")
         .agg(

@@ -91,7 +91,7 @@ def test_reports_and_repaired_turns_are_those_of_the_search(
         session.conf.set(MIN_SLICE_ROWS_SETTING, slice_rows)
         session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
         turns = session.createDataFrame(rows, SCHEMA)
-        report = jobs.repair_report(plan_repairs(turns, costs), turns)
+        report = jobs.repair_report(turns, turns, costs)
         return report.collect(), repair_conversations(turns, costs).collect()
 
     report, repaired = at_once(run)
@@ -131,10 +131,9 @@ def test_empty_tables_missing_conversations_and_extreme_turn_numbers(spark):
     turns = spark.createDataFrame([(1, -(2**63), "user", ""), (1, 2**63 - 1, "user", "")], SCHEMA)
     nothing, no_text = turns.where("turn = 0"), sha256().hexdigest()
     assert repair_conversations(nothing).isEmpty()
-    assert jobs.repair_report(plan_repairs(nothing), nothing).isEmpty()
-    assert values(jobs.repair_report(plan_repairs(nothing), turns)) == [(1, *[0] * 6, "", no_text)]
-    report = jobs.repair_report(plan_repairs(turns), turns)
-    assert values(report) == [(1, None, 2, 0, 0, 1, 4, "DD", no_text)]
+    assert jobs.repair_report(nothing, nothing).isEmpty()
+    assert values(jobs.repair_report(nothing, turns)) == [(1, *[0] * 6, "", no_text)]
+    assert values(jobs.repair_report(turns, turns)) == [(1, None, 2, 0, 0, 1, 4, "DD", no_text)]
 
 
 def test_free_inserts_are_refused():
