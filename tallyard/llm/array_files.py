@@ -24,34 +24,33 @@ def output_folder(spark: SparkSession, path: str | None) -> Location:
     return Location(spark, path) if path else new_folder(spark)
 
 
+def new_file(folder: str, extension: str) -> tuple[str, pa.NativeFile]:
+    """Open a file under a new name below a qualified folder."""
+    name, (system, path) = f"{uuid4().hex}.{extension}", _resolve(folder)
+    system.create_dir(path)
+    return name, system.open_output_stream(f"{path}/{name}")
+
+
 def write_arrays(
     folder: str, arrays: Mapping[str, np.ndarray | pa.Array], compressed: bool = False
 ) -> str:
     """Write a new file below a qualified folder and return its name."""
-    name = f"{uuid4().hex}.arrow"
     row = pa.record_batch(
         {label: pa.LargeListArray.from_arrays([0, len(it)], it) for label, it in arrays.items()}
     )
     options = pa.ipc.IpcWriteOptions(compression="zstd" if compressed else None, use_threads=False)
-    system, path = _resolve(folder)
-    system.create_dir(path)
-    with system.open_output_stream(f"{path}/{name}") as sink:
-        with pa.ipc.new_file(sink, row.schema, options=options) as writer:
-            writer.write(row)
+    name, sink = new_file(folder, "arrow")
+    with sink, pa.ipc.new_file(sink, row.schema, options=options) as writer:
+        writer.write(row)
     return name
 
 
 def read_arrays(folder: str, name: str) -> dict[str, pa.Array]:
     """Read a file into memory."""
-    system, path = _resolve(folder)
+    (system, path), options = _resolve(folder), pa.ipc.IpcReadOptions(use_threads=False)
     with system.open_input_file(f"{path}/{name}") as source:
-        return _arrays(source)
-
-
-def map_arrays(path: str) -> dict[str, np.ndarray]:
-    """Map an uncompressed file. Its pages are read on demand and shared between workers."""
-    with pa.memory_map(path) as source:
-        return {label: array.to_numpy() for label, array in _arrays(source).items()}
+        row = pa.ipc.open_file(source, options=options).get_batch(0)
+    return {label: row[label].values for label in row.schema.names}
 
 
 def mount(spark: SparkSession, folder: str) -> Callable[[], str]:
@@ -65,11 +64,6 @@ def mount(spark: SparkSession, folder: str) -> Callable[[], str]:
     return partial(SparkFiles.get, folder.rpartition("/")[2])
 
 
-def _arrays(source: pa.NativeFile) -> dict[str, pa.Array]:
-    row = pa.ipc.open_file(source, options=pa.ipc.IpcReadOptions(use_threads=False)).get_batch(0)
-    return {label: row[label].values for label in row.schema.names}
-
-
 def _resolve(folder: str) -> tuple[FileSystem, str]:
     """Hadoop prints a path unescaped, and has a scheme of its own for S3."""
     return FileSystem.from_uri(quote(folder.replace("s3a://", "s3://", 1), safe=":/@"))

@@ -8,9 +8,9 @@ the blocks, and a task then gets one bucket at a time as NumPy columns.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import count, groupby
+from itertools import chain, count, groupby, starmap
 from operator import itemgetter
 
 import numpy as np
@@ -63,14 +63,32 @@ class Buckets:
         self, blocks: DataFrame, reduce: Callable[[int, Columns], Batches], schema: str
     ) -> DataFrame:
         """Call ``reduce`` with the number and the columns of each bucket that has rows."""
-        widths = self._widths()
+
+        def one_by_one(own: Iterator[tuple[int, Columns]]) -> Batches:
+            return chain.from_iterable(starmap(reduce, own))
+
+        return self.deal(blocks, one_by_one, schema, shuffle_partitions(blocks.sparkSession))
+
+    def deal(
+        self,
+        blocks: DataFrame,
+        step: Callable[[Iterator[tuple[int, Columns]]], Batches],
+        schema: str,
+        tasks: int,
+    ) -> DataFrame:
+        """Deal the buckets out to so many tasks in turn, and call ``step`` with each task's own."""
+        widths, partitions = self._widths(), shuffle_partitions(blocks.sparkSession)
         for width, narrower in zip(widths, widths[1:]):
 
-            def resend(columns: Columns, narrower: int = narrower) -> Batches:
-                yield _blocks(columns.pop(), columns, narrower)
+            def resend(groups: Iterator[Columns], narrower: int = narrower) -> Batches:
+                return (_blocks(columns.pop(), columns, narrower) for columns in groups)
+
+            blocks = _regrouped(blocks, width, resend, BLOCK_SCHEMA, partitions)
+
+        def numbered(columns: Columns) -> tuple[int, Columns]:
+            return int(columns.pop()[0]), columns
 
-            blocks = _regrouped(blocks, width, resend, BLOCK_SCHEMA)
-        return _regrouped(blocks, 1, lambda columns: reduce(int(columns.pop()[0]), columns), schema)
+        return _regrouped(blocks, 1, lambda groups: step(map(numbered, groups)), schema, tasks)
 
     def _widths(self) -> list[int]:
         """How many buckets share a block in each shuffle."""
@@ -80,22 +98,25 @@ class Buckets:
 
 
 def _regrouped(
-    blocks: DataFrame, width: int, step: Callable[[Columns], Batches], schema: str
+    blocks: DataFrame,
+    width: int,
+    step: Callable[[Iterator[Columns]], Batches],
+    schema: str,
+    tasks: int,
 ) -> DataFrame:
     """Run a step on about a bucket's worth of rows at a time, all from one range of buckets."""
 
-    def over_task(batches: Batches) -> Batches:
+    def groups(batches: Batches) -> Iterator[Columns]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         for _, group in groupby(rows, itemgetter(0)):
-            yield from step([np.concatenate(it) for it in zip(*(_unpack(row[1]) for row in group))])
+            yield [np.concatenate(it) for it in zip(*(_unpack(row[1]) for row in group))]
 
     # A retried task may batch its rows differently, but they are still those of its partition.
     salt = F.spark_partition_id() % width if width > 1 else 0
     salted = blocks.select((F.col("bucket") + salt).alias("group"), "block")
     # The groups are few and equal in size, so they are dealt out in turn rather than by hash.
-    tasks = shuffle_partitions(blocks.sparkSession)
     dealt = salted.repartitionById(tasks, (F.col("group") % tasks).cast("int"))
-    return map_batches(dealt.sortWithinPartitions("group"), over_task, schema)
+    return map_batches(dealt.sortWithinPartitions("group"), lambda it: step(groups(it)), schema)
 
 
 def _blocks(buckets: np.ndarray, columns: Sequence[np.ndarray], width: int) -> pa.RecordBatch:

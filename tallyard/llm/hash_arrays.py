@@ -1,77 +1,136 @@
 """Counts stored as sorted arrays of hashes, which workers memory-map and search in place.
 
-A table has one file per hash bucket. A file's entries are sorted by hash. A directory finds the
+Keys are divided into hash buckets, and a bucket's entries are sorted by hash. A directory finds the
 few that share the leading bits, so only the following bits are stored. Most entries have the same
-small counts, so an entry holds a code into the file's list of distinct counts.
+small counts, so an entry holds a code into the bucket's list of distinct counts.
+
+The buckets are dealt out to a bounded number of files. A file ends in an index of its buckets, and
+is searched for all of them at once. So neither the mappings nor the Python steps of a lookup grow
+with the number of buckets.
 """
 
 from collections.abc import Sequence
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 
-from tallyard.llm.array_files import map_arrays, write_arrays
+from tallyard.llm.array_files import new_file
 from tallyard.llm.blocks import narrowed
 from tallyard.llm.words import run_starts, scramble, tuple_hashes
 
+MOST_FILES = 256
+
 # The directory has a place for every 8 to 16 entries. With 32 further bits, the chance of taking
 # an absent key for a stored one is thus below 4 in a billion; with 64, the whole hash is compared.
 _ENTRY_BITS = 4
 
 
-def write_bucket(folder: str, keys: np.ndarray, counts: Sequence[np.ndarray], tail: type) -> str:
-    """Store distinct, ascending keys with their counts, keeping the bits that fit in ``tail``."""
-    head_bits = max(len(keys).bit_length() - _ENTRY_BITS, 1)
-    heads, tails = _split(keys, head_bits, np.dtype(tail))
-    digests = tuple_hashes([scramble(column) for column in counts])
-    distinct, codes = np.unique(digests, return_inverse=True)
-    examples = np.zeros(len(distinct), np.int64)
-    examples[codes] = np.arange(len(codes))
-    arrays = {
-        "directory": narrowed(np.r_[0, np.bincount(heads, minlength=1 << head_bits).cumsum()]),
-        "tails": tails,
-        "codes": narrowed(codes),
-        "counts": narrowed(np.stack([it[examples].astype(np.int64) for it in counts], 1).ravel()),
-    }
-    return write_arrays(folder, arrays)
+class _Bucket(NamedTuple):
+    """Where a bucket's four arrays start in its file, each counted in its own elements.
+
+    The defaults are those of an empty bucket, whose directory is the zeros that open every file.
+    """
+
+    head_bits: int = 1
+    code_bytes: int = 1
+    directory: int = 0
+    tails: int = 0
+    codes: int = 0
+    counts: int = 0
+
+
+class CountsWriter:
+    """Streams buckets into a new file, keeping the bits of each key that fit in ``tail``."""
+
+    def __init__(self, folder: str, tail: type) -> None:
+        self._name, self._sink = new_file(folder, "counts")
+        self._tail, self._index = np.dtype(tail), {}
+        self._append(np.zeros(4, np.uint32))
+
+    def add(self, place: int, keys: np.ndarray, counts: Sequence[np.ndarray]) -> None:
+        """Store distinct, ascending keys with their counts as the file's bucket of this number."""
+        head_bits = max(len(keys).bit_length() - _ENTRY_BITS, 1)
+        heads, tails = _split(keys, head_bits, self._tail)
+        digests = tuple_hashes([scramble(column) for column in counts])
+        distinct, codes = np.unique(digests, return_inverse=True)
+        examples = np.zeros(len(distinct), np.int64)
+        examples[codes] = np.arange(len(codes))
+        directory = np.r_[0, np.bincount(heads, minlength=1 << head_bits).cumsum()]
+        listed = np.stack([it[examples].astype(np.int64) for it in counts], 1)
+        arrays = directory.astype(np.uint32), tails, (codes := narrowed(codes)), listed
+        self._index[place] = _Bucket(head_bits, codes.itemsize, *map(self._append, arrays))
+
+    def close(self) -> str:
+        """Add the index, which ends in an empty bucket, and return the file's name."""
+        places = range(max(self._index) + 2)
+        self._append(np.ravel([self._index.get(place, _Bucket()) for place in places]))
+        self._append(np.array([len(places), self._tail.itemsize]))
+        self._sink.close()
+        return self._name
+
+    def _append(self, array: np.ndarray) -> int:
+        size = array[0].nbytes
+        self._sink.write(bytes(-self._sink.tell() % size))
+        start = self._sink.tell() // size
+        self._sink.write(array.tobytes())
+        return start
 
 
 class MappedCounts:
-    """A table in a local folder. ``files`` names each bucket's file, or None if it is empty."""
+    """A table in a local folder, whose ``buckets`` were dealt out to the ``files`` in turn.
+
+    A file that got no entries has None for a name.
+    """
 
-    def __init__(self, folder: str, files: Sequence[str | None], width: int) -> None:
-        self._files, self._width = files, width
-        self._open = cache(lambda name: map_arrays(f"{folder}/{name}"))
+    def __init__(self, folder: str, files: Sequence[str | None], buckets: int, width: int) -> None:
+        self._files, self._buckets, self._width = files, buckets, width
+        self._open = cache(lambda name: _MappedFile(f"{folder}/{name}", width))
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """The counts of the keys, one row per kind of count; 0 for an absent key."""
         found = np.zeros((len(keys), self._width), np.int64)
-        buckets = narrowed(keys % len(self._files))
-        order = np.argsort(buckets, kind="stable")
-        starts = run_starts(buckets[order])
-        for bucket, asked in zip(buckets[order[starts]].tolist(), np.split(order, starts[1:])):
-            if name := self._files[bucket]:
-                arrays = self._open(name)
-                present, entries = _find(arrays["directory"], arrays["tails"], keys[asked])
-                codes = arrays["codes"][entries[present]]
-                found[asked[present]] = arrays["counts"].reshape(-1, self._width).take(codes, 0)
+        places, files = np.divmod((keys % self._buckets).astype(np.uint32), len(self._files))
+        order = np.argsort(narrowed(files), kind="stable")
+        starts = run_starts(files[order])
+        for number, asked in zip(files[order[starts]].tolist(), np.split(order, starts[1:])):
+            if name := self._files[number]:
+                present, counts = self._open(name).find(places[asked], keys[asked])
+                found[asked[present]] = counts
         return found.T
 
 
-def _split(keys: np.ndarray, head_bits: int, tail: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    heads = (keys >> (64 - head_bits)).view(np.int64)
-    return heads, ((keys << head_bits) >> (64 - 8 * tail.itemsize)).astype(tail)
+class _MappedFile:
+    """One mapping, seen as each type of array. Its pages are shared between the workers."""
+
+    def __init__(self, path: str, width: int) -> None:
+        content = np.asarray(np.memmap(path, np.int64, "r"))
+        places, tail_bytes = content[-2:].tolist()
+        self._index = content[-2 - places * len(_Bucket()) : -2].reshape(places, -1)
+        self._directories, self._tails = content.view(np.uint32), content.view(f"u{tail_bytes}")
+        self._from_each_byte = np.ndarray(content.nbytes - 3, "<u4", content, strides=1)
+        self._counts = content[: len(content) // width * width].reshape(-1, width)
 
+    def find(self, places: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A binary search for all keys in step: which are present, and the counts of those."""
+        own = _Bucket(*self._index.take(places, axis=0, mode="clip").T)
+        heads, tails = _split(keys, own.head_bits.view(np.uint64), self._tails.dtype)
+        heads += own.directory
+        first = self._directories[heads]
+        at, left = own.tails + first, (self._directories[heads + 1] - first).astype(np.int64)
+        for _ in range(int(left.max() - 1).bit_length()):
+            half = left >> 1
+            at += half * (self._tails.take(at + half, mode="clip") <= tails)
+            left -= half
+        present = np.flatnonzero((left > 0) & (self._tails.take(at, mode="clip") == tails))
 
-def _find(
-    directory: np.ndarray, stored: np.ndarray, keys: np.ndarray
+        size = own.code_bytes[present]
+        codes = self._from_each_byte[(at - own.tails + own.codes)[present] * size]
+        return present, self._counts.take(own.counts[present] + (codes & (1 << 8 * size) - 1), 0)
+
+
+def _split(
+    keys: np.ndarray, head_bits: np.ndarray | int, tail: np.dtype
 ) -> tuple[np.ndarray, np.ndarray]:
-    """A binary search for all keys in step: which are present, and where each one would be."""
-    heads, tails = _split(keys, (len(directory) - 2).bit_length(), stored.dtype)
-    entries = directory[heads].astype(np.int64)
-    left = directory[heads + 1].astype(np.int64) - entries
-    for _ in range(int(left.max() - 1).bit_length()):
-        half = left >> 1
-        entries += half * (stored.take(entries + half, mode="clip") <= tails)
-        left -= half
-    return np.flatnonzero((left > 0) & (stored.take(entries, mode="clip") == tails)), entries
+    heads = (keys >> (64 - head_bits)).view(np.int64)
+    return heads, ((keys << head_bits) >> (64 - 8 * tail.itemsize)).astype(tail)

@@ -108,14 +108,14 @@ class _Scorer:
     def __init__(self, spark: SparkSession, model: NgramModel) -> None:
         self._model = model
         self._folders = [
-            (mount(spark, f"{model.folder}/{table.subfolder}"), table.files)
+            (mount(spark, f"{model.folder}/{table.subfolder}"), table)
             for table in (model.words, *model.grams)
         ]
 
     @cached_property
     def _tables(self) -> list[MappedCounts]:
         widths = [WORD_FIGURES, *[1 + CONTEXT_FIGURES] * (len(self._model.grams) - 1), 1]
-        return [MappedCounts(at(), files, n) for (at, files), n in zip(self._folders, widths)]
+        return [table.mapped(at(), width) for (at, table), width in zip(self._folders, widths)]
 
     def score(self, texts: pa.Array) -> pa.StructArray:
         """The figures of each text of a batch."""

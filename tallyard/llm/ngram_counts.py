@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from tallyard.llm.array_files import mount
 from tallyard.llm.blocks import BLOCK_SCHEMA, ROWS_PER_BUCKET, Buckets, Columns, narrowed
 from tallyard.llm.corpus import stage_and_release
-from tallyard.llm.hash_arrays import MappedCounts, write_bucket
+from tallyard.llm.hash_arrays import MOST_FILES, CountsWriter, MappedCounts
 from tallyard.llm.words import Words, ascending, ranges, run_starts, scramble, tuple_hashes
 from tallyard.primitives.batches import Batches, map_batches
+from tallyard.session import shuffle_partitions
 
 # Below the top order, an entry has its own count and four figures as a context: the sum of its
 # followers' counts, and how many of those are 1, 2 and higher.
@@ -37,19 +38,27 @@ _END_HASH = np.uint64(0)
 # Only the number of buckets depends on this guess.
 _BYTES_PER_WORD_COUNT = 64
 
-# A reducer answers with one row that describes its file, and with blocks for the next order.
+# A task answers with blocks for the next order, and with one row that describes its file.
 _ANSWER = f"{BLOCK_SCHEMA}, file string, figures array<long>"
 
+# What a reducer makes of a bucket: its keys, their counts, and the blocks that it passes on.
+_Reduced = tuple[np.ndarray, Columns, Iterable[pa.RecordBatch]]
+
 
 class Counted(NamedTuple):
     """A stored table of counts. ``spectrum`` says how many entries have the counts 1 to 4."""
 
     subfolder: str
     files: list[str | None]
+    buckets: int
     entries: int
     total: int
     spectrum: list[int]
 
+    def mapped(self, local_folder: str, width: int) -> MappedCounts:
+        """The table, to look up ``width`` figures per key in."""
+        return MappedCounts(local_folder, self.files, self.buckets, width)
+
 
 class Tokens(NamedTuple):
     """The texts of a batch as one sequence, each with start tokens before and an end token after.
@@ -84,7 +93,6 @@ def count_words(texts: DataFrame, home: str) -> Counted:
     Within a bucket the ids go by frequency, so most ids in a text are small and compress well.
     """
     buckets = Buckets.for_texts(texts, _BYTES_PER_WORD_COUNT)
-    subfolder = f"words-{uuid4().hex}"
 
     def uses(batch: pa.RecordBatch) -> Columns:
         tokens = Tokens.of(batch["text"], 1)
@@ -96,15 +104,13 @@ def count_words(texts: DataFrame, home: str) -> Counted:
             hashes, _, sums = _merged(hashes, [], [counts])
             yield buckets.send(hashes, [hashes, *sums])
 
-    def store(bucket: int, columns: Columns) -> Batches:
+    def reduce(bucket: int, columns: Columns) -> _Reduced:
         hashes, _, (counts,) = _merged(columns[0].astype(np.uint64), [], columns[1:])
         ranks = np.argsort(np.argsort(counts, kind="stable")[::-1])
-        ids = _FIRST_WORD_ID + ranks * buckets.count + bucket
-        name = write_bucket(f"{home}/{subfolder}", hashes, [counts, ids], np.uint64)
-        yield _file_row(bucket, name, counts)
+        return hashes, [counts, _FIRST_WORD_ID + ranks * buckets.count + bucket], ()
 
-    answers = buckets.receive(map_batches(texts, send, BLOCK_SCHEMA), store, _ANSWER)
-    return _summary(stage_and_release(answers), subfolder, buckets)
+    blocks = map_batches(texts, send, BLOCK_SCHEMA)
+    return _stored(blocks, buckets, reduce, home, "words", np.uint64)[0]
 
 
 def count_grams(texts: DataFrame, home: str, words: Counted, order: int) -> list[Counted]:
@@ -113,7 +119,7 @@ def count_grams(texts: DataFrame, home: str, words: Counted, order: int) -> list
     vocabulary_folder = mount(texts.sparkSession, f"{home}/{words.subfolder}")
 
     def send(batches: Batches) -> Batches:
-        vocabulary = MappedCounts(vocabulary_folder(), words.files, WORD_FIGURES)
+        vocabulary = words.mapped(vocabulary_folder(), WORD_FIGURES)
 
         def grams(batch: pa.RecordBatch) -> Columns:
             tokens = Tokens.of(batch["text"], order)
@@ -126,15 +132,13 @@ def count_grams(texts: DataFrame, home: str, words: Counted, order: int) -> list
 
     blocks, tables = map_batches(texts, send, BLOCK_SCHEMA), []
     for length in range(order, 0, -1):
-        subfolder = f"{length}-grams-{uuid4().hex}"
-        store = _gram_reducer(buckets, f"{home}/{subfolder}", length)
-        answers = stage_and_release(buckets.receive(blocks, store, _ANSWER))
-        tables.insert(0, _summary(answers, subfolder, buckets))
-        blocks = answers.where(F.col("file").isNull())
+        reduce = _gram_reducer(buckets, length)
+        table, blocks = _stored(blocks, buckets, reduce, home, f"{length}-grams", np.uint32)
+        tables.insert(0, table)
     return tables
 
 
-def _gram_reducer(buckets: Buckets, folder: str, length: int) -> Callable[[int, Columns], Batches]:
+def _gram_reducer(buckets: Buckets, length: int) -> Callable[[int, Columns], _Reduced]:
     def shorter(ids: Columns, figures: Columns, first: int) -> pa.RecordBatch:
         """Blocks that add to some of the counts of shorter n-grams, from the ``first`` on."""
         keys, ids, sums = _merged(_keys(ids), ids, figures)
@@ -144,16 +148,52 @@ def _gram_reducer(buckets: Buckets, folder: str, length: int) -> Callable[[int,
         blocks = blocks.append_column("file", pa.nulls(len(blocks), pa.string()))
         return blocks.append_column("figures", pa.nulls(len(blocks), pa.list_(pa.int64())))
 
-    def store(bucket: int, columns: Columns) -> Batches:
-        keys, ids, sums = _merged(_keys(columns[:length]), columns[:length], columns[length:])
-        yield _file_row(bucket, write_bucket(folder, keys, sums, np.uint32), sums[0])
-        if length > 1:
-            seen = np.flatnonzero(sums[0])
-            ids, count = [column[seen] for column in ids], sums[0][seen]
-            yield shorter(ids[1:], [count > 0], 0)
-            yield shorter(ids[:-1], [count, count == 1, count == 2, count > 2], 1)
+    def onward(ids: Columns, counts: np.ndarray) -> Batches:
+        seen = np.flatnonzero(counts)
+        ids, count = [column[seen] for column in ids], counts[seen]
+        yield shorter(ids[1:], [count > 0], 0)
+        yield shorter(ids[:-1], [count, count == 1, count == 2, count > 2], 1)
 
-    return store
+    def reduce(_: int, columns: Columns) -> _Reduced:
+        keys, ids, sums = _merged(_keys(columns[:length]), columns[:length], columns[length:])
+        return keys, sums, onward(ids, sums[0]) if length > 1 else ()
+
+    return reduce
+
+
+def _stored(
+    blocks: DataFrame,
+    buckets: Buckets,
+    reduce: Callable[[int, Columns], _Reduced],
+    home: str,
+    label: str,
+    tail: type,
+) -> tuple[Counted, DataFrame]:
+    """Write a table with one file per task, and stage the blocks that the reducer passes on."""
+    subfolder = f"{label}-{uuid4().hex}"
+    tasks = min(shuffle_partitions(blocks.sparkSession), MOST_FILES)
+
+    def store(own: Iterator[tuple[int, Columns]]) -> Batches:
+        writer, figures = None, np.zeros(6, np.int64)
+        for bucket, columns in own:
+            keys, counts, passed_on = reduce(bucket, columns)
+            writer = writer or CountsWriter(f"{home}/{subfolder}", tail)
+            writer.add(bucket // tasks, keys, counts)
+            spectrum = (np.count_nonzero(counts[0] == count) for count in range(1, 5))
+            figures += [len(keys), int(counts[0].sum()), *spectrum]
+            yield from passed_on
+        if writer:
+            row = {"bucket": [bucket % tasks], "block": pa.nulls(1, pa.binary())}
+            yield pa.record_batch(row | {"file": [writer.close()], "figures": [figures]})
+
+    answers = stage_and_release(buckets.deal(blocks, store, _ANSWER, tasks))
+    files, totals = [None] * tasks, np.zeros(6, np.int64)
+    for row in answers.where(F.col("file").isNotNull()).drop("block").collect():
+        files[row.bucket] = row.file
+        totals += row.figures
+    entries, total, *spectrum = totals.tolist()
+    table = Counted(subfolder, files, buckets.count, entries, total, spectrum)
+    return table, answers.where(F.col("file").isNull())
 
 
 def _keys(ids: Columns) -> np.ndarray:
@@ -180,19 +220,3 @@ def _merged(keys: np.ndarray, ids: Columns, counts: Columns) -> tuple[np.ndarray
     running = (np.cumsum(column[order], dtype=np.int64)[lasts] for column in counts)
     sums = [narrowed(np.diff(column, prepend=0)) for column in running]
     return keys[firsts], [column[firsts] for column in ids], sums
-
-
-def _file_row(bucket: int, name: str, counts: np.ndarray) -> pa.RecordBatch:
-    spectrum = (np.count_nonzero(counts == count) for count in range(1, 5))
-    row = {"bucket": [bucket], "block": pa.nulls(1, pa.binary()), "file": [name]}
-    return pa.record_batch(row | {"figures": [[len(counts), int(counts.sum()), *spectrum]]})
-
-
-def _summary(answers: DataFrame, subfolder: str, buckets: Buckets) -> Counted:
-    """Read the one row that describes each file."""
-    files, figures = [None] * buckets.count, np.zeros(6, np.int64)
-    for row in answers.where(F.col("file").isNotNull()).drop("block").collect():
-        files[row.bucket] = row.file
-        figures += row.figures
-    entries, total, *spectrum = figures.tolist()
-    return Counted(subfolder, files, entries, total, spectrum)

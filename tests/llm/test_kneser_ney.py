@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tallyard.llm import blocks, ngram_counts
-from tallyard.llm.hash_arrays import MappedCounts, write_bucket
+from tallyard.llm.hash_arrays import CountsWriter, MappedCounts
 from tallyard.llm.kneser_ney import NgramModel, discounts, score_texts, train_ngram_model
 from tallyard.session import settings
 from tests.llm.support import ODD_TEXTS, ascii_lower, by_id, documents, words_of
@@ -89,7 +89,7 @@ def test_more_buckets_than_partitions_give_the_same_scores(spark, monkeypatch):
     docs, plain = documents(spark, enumerate(texts)), PlainModel(texts, 2)
     with settings(spark, {blocks.FAN_OUT_SETTING: 8}):
         model = train_ngram_model(docs, order=2)
-    assert all(len(table.files) > 8 for table in (model.words, *model.grams))
+    assert all(table.buckets > len(table.files) == 8 for table in (model.words, *model.grams))
     found = by_id(score_texts(docs, model), *FIGURES)
     assert found == {n: pytest.approx(plain.figures(it), rel=1e-12) for n, it in enumerate(texts)}
 
@@ -118,6 +118,10 @@ def test_a_stored_model_beats_word_counts_on_held_out_texts(spark, tmp_path):
 def test_a_mapped_table_finds_its_keys_and_no_others(tmp_path, tail, size):
     keys = np.random.default_rng(size).integers(2**64, size=2 * size, dtype=np.uint64)
     stored, counts = np.sort(keys[:size]), np.arange(2 * size).reshape(2, -1) % 300 + 2**40
-    name = write_bucket(tmp_path.as_uri(), stored, counts, tail)
-    table = MappedCounts(str(tmp_path), [name], width=2)
+    writers = defaultdict(lambda: CountsWriter(tmp_path.as_uri(), tail))
+    for bucket in np.unique(stored % 7).tolist():
+        own = stored % 7 == bucket
+        writers[bucket % 2].add(bucket // 2, stored[own], counts[:, own])
+    files = [writers[it].close() if it in writers else None for it in range(2)]
+    table = MappedCounts(str(tmp_path), files, buckets=7, width=2)
     assert np.array_equal(table.counts(stored), counts) and not table.counts(keys[size:]).any()
