@@ -11,16 +11,20 @@ with the number of buckets.
 
 from collections.abc import Sequence
 from functools import cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 from tallyard.llm.array_files import new_file
 from tallyard.llm.blocks import narrowed
-from tallyard.llm.words import run_starts, scramble, tuple_hashes
+from tallyard.llm.words import scramble, tuple_hashes
 
 MOST_FILES = 256
 
+# Every file opens with this many zeros. They are the counts of an absent key.
+_MOST_COUNTS = 8
+
 # The directory has a place for every 8 to 16 entries. With 32 further bits, the chance of taking
 # an absent key for a stored one is thus below 4 in a billion; with 64, the whole hash is compared.
 _ENTRY_BITS = 4
@@ -46,7 +50,7 @@ class CountsWriter:
     def __init__(self, folder: str, tail: type) -> None:
         self._name, self._sink = new_file(folder, "counts")
         self._tail, self._index = np.dtype(tail), {}
-        self._append(np.zeros(4, np.uint32))
+        self._append(np.zeros(_MOST_COUNTS, np.int64))
 
     def add(self, place: int, keys: np.ndarray, counts: Sequence[np.ndarray]) -> None:
         """Store distinct, ascending keys with their counts as the file's bucket of this number."""
@@ -64,7 +68,7 @@ class CountsWriter:
     def close(self) -> str:
         """Add the index, which ends in an empty bucket, and return the file's name."""
         places = range(max(self._index) + 2)
-        self._append(np.ravel([self._index.get(place, _Bucket()) for place in places]))
+        self._append(np.ravel([self._index.get(place, _Bucket()) for place in places], "F"))
         self._append(np.array([len(places), self._tail.itemsize]))
         self._sink.close()
         return self._name
@@ -89,15 +93,17 @@ class MappedCounts:
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """The counts of the keys, one row per kind of count; 0 for an absent key."""
-        found = np.zeros((len(keys), self._width), np.int64)
         places, files = np.divmod((keys % self._buckets).astype(np.uint32), len(self._files))
         order = np.argsort(narrowed(files), kind="stable")
-        starts = run_starts(files[order])
-        for number, asked in zip(files[order[starts]].tolist(), np.split(order, starts[1:])):
-            if name := self._files[number]:
-                present, counts = self._open(name).find(places[asked], keys[asked])
-                found[asked[present]] = counts
-        return found.T
+        keys, places = keys.take(order), places.take(order).astype(np.int64)
+        found = np.zeros((len(keys), self._width), np.int64)
+        bounds = pairwise([0, *np.bincount(files).cumsum().tolist()])
+        for name, (start, end) in zip(self._files, bounds):
+            if name and start < end:
+                found[start:end] = self._open(name).counts(places[start:end], keys[start:end])
+        ranks = np.empty_like(order)
+        ranks[order] = np.arange(len(order))
+        return found.take(ranks, axis=0).T
 
 
 class _MappedFile:
@@ -106,27 +112,26 @@ class _MappedFile:
     def __init__(self, path: str, width: int) -> None:
         content = np.asarray(np.memmap(path, np.int64, "r"))
         places, tail_bytes = content[-2:].tolist()
-        self._index = content[-2 - places * len(_Bucket()) : -2].reshape(places, -1)
+        self._index = _Bucket(*content[-2 - places * len(_Bucket()) : -2].reshape(-1, places))
         self._directories, self._tails = content.view(np.uint32), content.view(f"u{tail_bytes}")
         self._from_each_byte = np.ndarray(content.nbytes - 3, "<u4", content, strides=1)
         self._counts = content[: len(content) // width * width].reshape(-1, width)
 
-    def find(self, places: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A binary search for all keys in step: which are present, and the counts of those."""
-        own = _Bucket(*self._index.take(places, axis=0, mode="clip").T)
+    def counts(self, places: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """A row of counts for each key, found by a binary search for all of them in step."""
+        own = _Bucket(*(field.take(places, mode="clip") for field in self._index))
         heads, tails = _split(keys, own.head_bits.view(np.uint64), self._tails.dtype)
         heads += own.directory
-        first = self._directories[heads]
-        at, left = own.tails + first, (self._directories[heads + 1] - first).astype(np.int64)
-        for _ in range(int(left.max() - 1).bit_length()):
-            half = left >> 1
-            at += half * (self._tails.take(at + half, mode="clip") <= tails)
-            left -= half
-        present = np.flatnonzero((left > 0) & (self._tails.take(at, mode="clip") == tails))
-
-        size = own.code_bytes[present]
-        codes = self._from_each_byte[(at - own.tails + own.codes)[present] * size]
-        return present, self._counts.take(own.counts[present] + (codes & (1 << 8 * size) - 1), 0)
+        at, end = (own.tails + self._directories.take(it) for it in (heads, heads + 1))
+        is_listed, last = at < end, end - 1
+        for bit in reversed(range(int((last - at).max()).bit_length())):
+            further = np.minimum(at + (1 << bit), last)
+            at += (further - at) * (self._tails.take(further) <= tails)
+
+        size = own.code_bytes
+        codes = self._from_each_byte[(at - own.tails + own.codes) * size] & (1 << 8 * size) - 1
+        is_present = is_listed & (self._tails.take(at) == tails)
+        return self._counts.take((own.counts + codes) * is_present, axis=0)
 
 
 def _split(

@@ -120,25 +120,27 @@ class _Scorer:
     def score(self, texts: pa.Array) -> pa.StructArray:
         """The figures of each text of a batch."""
         words, tokens = self._model.words, Tokens.of(texts, len(self._model.grams))
-        uses, codes = self._tables[0].counts(tokens.hashes)[0], tokens.codes[tokens.predicted]
+        (uses, ids), codes = tokens.looked_up(self._tables[0]), tokens.codes[tokens.predicted]
         base = np.log10((uses + 1) / (words.total + words.entries + 1))
-        per_token = np.sign(uses)[codes], base[codes], np.log10(self._probabilities(tokens))
+        per_token = np.sign(uses)[codes], base[codes], np.log10(self._probabilities(tokens, ids))
         sums = (np.add.reduceat(it, np.cumsum(tokens.sizes) - tokens.sizes) for it in per_token)
         return pa.StructArray.from_arrays([tokens.sizes.astype(np.int64), *sums], list(_SCORES))
 
-    def _probabilities(self, tokens: Tokens) -> np.ndarray:
+    def _probabilities(self, tokens: Tokens, ids: np.ndarray) -> np.ndarray:
         """Interpolate from the uniform distribution up through the orders.
 
         The entry of the n-gram that ends at one token also describes the context of the next.
         """
-        vocabulary, *tables = self._tables
-        hashes = scramble(tokens.ids(vocabulary))[tokens.codes]
+        tables, of_words = self._tables[1:], scramble(ids)
+        hashes = of_words[tokens.codes]
         known, unigrams = self._model.words.entries, self._model.grams[0]
         once, twice = unigrams.spectrum[:2]
         total, followers = unigrams.total, (once, twice, known - once - twice)
         probability = 1 / (known + 1)
         for length, (table, counted) in enumerate(zip(tables, self._model.grams), start=1):
-            counts, *as_context = table.counts(window_hashes(hashes, range(length)))
+            # Single words are looked up once per batch, however often they occur.
+            found = table.counts(window_hashes(hashes if length > 1 else of_words, range(length)))
+            counts, *as_context = found if length > 1 else found.T.take(tokens.codes, axis=0).T
             own, taken = counts[tokens.predicted - length + 1], discounts(counted.spectrum)
             kept = own - np.array([0, *taken])[np.minimum(own, 3)]
             freed = sum(discount * number for discount, number in zip(taken, followers))

@@ -82,9 +82,10 @@ class Tokens(NamedTuple):
         codes[predicted] = np.insert(words.codes, words.offsets[1:], len(hashes) - 1)
         return cls(hashes, codes, predicted, sizes)
 
-    def ids(self, vocabulary: MappedCounts) -> np.ndarray:
-        """The word id for each code."""
-        return narrowed(np.append(vocabulary.counts(self.hashes)[1], _START_ID))
+    def looked_up(self, vocabulary: MappedCounts) -> tuple[np.ndarray, np.ndarray]:
+        """How often each word was seen in training, and the word id for each code."""
+        uses, ids = vocabulary.counts(self.hashes)
+        return uses, narrowed(np.append(ids, _START_ID))
 
 
 def count_words(texts: DataFrame, home: str) -> Counted:
@@ -123,7 +124,7 @@ def count_grams(texts: DataFrame, home: str, words: Counted, order: int) -> list
 
         def grams(batch: pa.RecordBatch) -> Columns:
             tokens = Tokens.of(batch["text"], order)
-            ids = tokens.ids(vocabulary)[tokens.codes]
+            ids = tokens.looked_up(vocabulary)[1][tokens.codes]
             return [ids[tokens.predicted - back] for back in reversed(range(order))]
 
         for ids in _in_runs(map(grams, batches)):
