@@ -59,7 +59,7 @@ OPERATORS = {
     ),
     "alignment": (
         aligned,
-        ["ids_a", "ids_b", "groups", "overlaps", "n_links", "n_best", "count_sum"],
+        ["ids_a", "ids_b", "groups", "overlaps", "links", "n_links", "n_best", "count_sum"],
     ),
     "exact": (exact_groups, ["keep_id", "group_size", "kept", "text_sha256"]),
 }
