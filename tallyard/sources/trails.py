@@ -38,7 +38,8 @@ def as_trails(audit_log: DataFrame) -> dict[str, Searchable]:
 
 def of_user(store: Store, name: str, first: date = date.min, last: date = date.max) -> DataFrame:
     """The entries of the user with exactly this name in a range of days, in their order."""
-    wanted = (F.col("user_name") == name) & F.col(_DAY).between(first, last)
+    days = (F.lit(day.isoformat()).cast("date") for day in (first, last))
+    wanted = (F.col("user_name") == name) & F.col(_DAY).between(*days)
     return store.read(TRAILS).where(wanted).drop(_DAY).orderBy("entry_no")
 
 
