@@ -67,13 +67,15 @@ DETECTORS = (
     ),
 )
 
-# The published forms of common access keys and tokens, and PEM blocks that hold a private key.
+# The published forms of common access keys and tokens, PEM blocks that hold a private key, and
+# quoted values that are assigned to a name like "password".
 SECRETS = Detector(
     "secret",
     r"(?<![A-Za-z0-9])(?:(?:AKIA|ASIA)[0-9A-Z]{16}|AIza[\w-]{35}|gh[pousr]_\w{30,}+"
     r"|[sr]k[-_](?=[\w-]{0,40}[0-9])[\w-]{20,}+|xox[abprs]-[\w-]{10,}+)"
-    r"|-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\r\n]*+(?:-----END [A-Z ]++-----)?",
-    may_occur=lambda text: text.rlike("[-_]|A[KS]IA|AIza"),
+    r"|-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\r\n]*+(?:-----END [A-Z ]++-----)?"
+    r"""|(?i:api_?key|password|secret|token) ?[=:] ?["'][^\s"']{8,}+["']""",
+    may_occur=lambda text: text.rlike("[-_=:]|A[KS]IA|AIza"),
 )
 
 

@@ -170,9 +170,10 @@ def test_names_in_two_letters_are_all_found_and_rare_words_are_left(spark):
 def test_secret_keys_are_masked_like_personal_data(spark):
     block = "-----BEGIN RSA PRIVATE KEY-----\nbWFkZSB1cA==\n-----END RSA PRIVATE KEY-----"
     keys = [block, "AKIA" + "MADEUP01" * 2, "ghp_" + "madeup" * 6, "sk-" + "madeup0" * 4]
-    texts = [*(f"key: {key}." for key in keys), "ask-me-anything-at-all-in-2026 sk-8"]
+    keys.append("Password = 'made-up-1'")
+    texts = [*(f"key: {key}." for key in keys), "ask-me-anything-at-all-in-2026 sk-8 token: 'a'"]
     found = by_id(sanitise(documents(spark, enumerate(texts))), "sanitised_text")
-    assert found == dict(enumerate([*["key: [SECRET]."] * 4, texts[-1]]))
+    assert found == dict(enumerate([*["key: [SECRET]."] * 5, texts[-1]]))
 
 
 def test_a_stem_that_discloses_a_distant_entity_is_not_kept(spark):
