@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import cached_property, lru_cache, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+import pyarrow.compute as pc
+from tokenizers import AddedToken, Tokenizer
 
 from tallyard.llm.word_memory import WordMemory
 from tallyard.llm.words import Words
@@ -25,13 +26,21 @@ def tokenizer_file(path: str) -> Path:
     return Path(os.environ.get(TOKENIZER_FOLDER_VARIABLE, ""), path)
 
 
+def plain_tokenizer(definition: str) -> Tokenizer:
+    """A tokenizer that neither cuts nor pads its texts."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 @dataclass(frozen=True)
 class Encoder:
     """A tokenizer's definition, and the id that is appended to every text.
 
     With ``by_word``, each distinct word is tokenized once and remembered, which is several times
-    faster. That gives the same ids only if the tokenizer drops white space and has no token that
-    spans it.
+    faster. That gives the same ids only if the tokenizer drops white space, has no token that spans
+    it, and parts a word from the comma or full stop after it.
     """
 
     definition: str
@@ -59,11 +68,7 @@ class _Loaded:
     """A tokenizer at work. Both methods return all ids and where each text's end."""
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._id_type = np.min_scalar_type(self._tokenizer.get_vocab_size())
-        self._memory = WordMemory(self._spell)
+        self._definition = definition
 
     def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Tokenize each text."""
@@ -74,18 +79,33 @@ class _Loaded:
     def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Tokenize the words that are new, and put the texts together from the words' ids."""
         words = Words.of(texts)
-        spelled = self._memory.recall(words.vocabulary)["ids"].take(words.codes)
-        return spelled.values.to_numpy(), spelled.offsets.to_numpy()[words.offsets[1:]]
-
-    def _spell(self, words: list[str]) -> dict[str, pa.Array]:
-        return {"ids": ids_per_word(self._tokenizer, words, self._id_type)}
-
-
-def ids_per_word(tokenizer: Tokenizer, words: list[str], id_type: np.dtype) -> pa.ListArray:
-    """The ids of each word on its own, found in one call."""
-    encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-    cuts = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-    return pa.ListArray.from_arrays(cuts, np.array(encoding.ids, id_type))
+        parts = Words.of(pc.replace_substring_regex(words.vocabulary, "([a-z])([.,])$", r"\1 \2"))
+        ids = self._memory.recall(parts.vocabulary)["ids"].take(parts.codes)
+        per_word = pa.ListArray.from_arrays(ids.offsets.take(parts.offsets), ids.values)
+        ids = per_word.take(words.codes)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets[1:]]
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        return plain_tokenizer(self._definition)
+
+    @cached_property
+    def _memory(self) -> WordMemory:
+        """New words go in as lines of one text. A token for the line break shows where they end."""
+        tokenizer = plain_tokenizer(self._definition)
+        tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+        line_break = tokenizer.token_to_id("\n")
+        id_type = np.min_scalar_type(tokenizer.get_vocab_size())
+
+        def spell(words: list[str]) -> dict[str, pa.Array]:
+            lines = "\n".join([*words, ""])
+            (encoding,) = tokenizer.encode_batch_fast([lines], add_special_tokens=False)
+            ids = np.array(encoding.ids, id_type)
+            breaks = np.flatnonzero(ids == line_break)
+            offsets = np.r_[0, breaks - np.arange(len(breaks))]
+            return {"ids": pa.ListArray.from_arrays(offsets, np.delete(ids, breaks))}
+
+        return WordMemory(spell)
 
 
 _load = lru_cache(maxsize=1)(_Loaded)

@@ -14,9 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
-from tallyard.llm.encoding import PROBE, ids_per_word, tokenizer_file
+from tallyard.llm.encoding import PROBE, plain_tokenizer, tokenizer_file
 from tallyard.llm.word_memory import WordMemory
 
 _SPACE = 0x20
@@ -88,9 +87,7 @@ class _ByteLevel(_Vocabulary):
     """Its entries show a printable byte as itself, and the others, in order, from U+0100 on."""
 
     def __init__(self, file: bytes) -> None:
-        self._tokenizer = Tokenizer.from_buffer(file)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._tokenizer = plain_tokenizer(file.decode())
         self._tokenizer.encode_special_tokens = True
         hidden = [byte for byte in range(256) if byte == _SPACE or not chr(byte).isprintable()]
         shown_as = dict(enumerate(hidden, start=0x100))
@@ -99,7 +96,9 @@ class _ByteLevel(_Vocabulary):
 
     def encode(self, words: list[str]) -> pa.ListArray:
         """The ids of words that each start with a space."""
-        return ids_per_word(self._tokenizer, words, self.id_type)
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        cuts = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+        return pa.ListArray.from_arrays(cuts, np.array(encoding.ids, self.id_type))
 
 
 class _Pieces(_Vocabulary):
