@@ -30,6 +30,10 @@ class Location:
         """Whether there is such a file or folder."""
         return self._system.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def read_text(self) -> str:
         """The content of this small file."""
         stream = self._system.open(self._path)
