@@ -16,17 +16,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BinaryType, BooleanType, DataType, StructField, StructType
 
 from tallyard.llm.array_files import output_folder, read_arrays, write_arrays
-from tallyard.llm.corpus import prepare_for_text, text_of
+from tallyard.llm.corpus import prepare_for_text, stage_and_release, text_of
 from tallyard.llm.expressions import ascii_lower
 from tallyard.llm.perfect_hash import PerfectHash
 from tallyard.llm.words import run_starts
-from tallyard.primitives.batches import Batches, map_batches
+from tallyard.primitives.batches import Batches, map_batches, rows_of
 from tallyard.primitives.keyed import broadcast_if_small
 from tallyard.session import shuffle_partitions
 from tallyard.sources.files import Location
+from tallyard.sources.scratch import staging_scope
 
 # A task holds one shard at a time, at about 40 bytes a digest.
 DIGESTS_PER_SHARD = 1_000_000
@@ -64,8 +66,7 @@ class DigestIndex:
         Without a folder, the index lasts as long as the application. That of an empty table knows
         no text.
         """
-        hashed = history.select(id_col, cls.digest_of(comparable_text(text_col, fold_case)))
-        return cls.of_digests(hashed.toDF("id", "digest"), folder, fold_case)
+        return cls.of_digests(cls._hashed(history, id_col, text_col, fold_case), folder, fold_case)
 
     @classmethod
     def of_digests(cls, hashed: DataFrame, folder: str | None, fold_case: bool) -> DigestIndex:
@@ -93,6 +94,47 @@ class DigestIndex:
         """The 32 bytes by which a :func:`comparable_text` is indexed."""
         return F.unhex(F.sha2(text, 256))
 
+    def updated(
+        self,
+        added: DataFrame,
+        folder: str | None = None,
+        *,
+        removed: DataFrame | None = None,
+        id_col: str = "doc_id",
+        text_col: str = "text",
+    ) -> DigestIndex:
+        """The index of the history's next state, in a new folder. No earlier text is read again.
+
+        The slots that point at the id of a ``removed`` or an ``added`` document are freed, so a
+        document is changed by adding it again. Each added text then takes a slot under its largest
+        id, even if it had one. The shards grow in number with the history. This index stays valid.
+        """
+        with staging_scope():
+            new = stage_and_release(self._hashed(added, id_col, text_col, self.fold_case))
+            gone = new.select(F.col("id").alias("gone"))
+            gone = gone if removed is None else gone.union(removed.select(id_col))
+            remaining = (
+                self.entries(added.sparkSession, new.schema["id"].dataType)
+                .join(gone.distinct(), F.col("id").eqNullSafe(F.col("gone")), "left_anti")
+                .join(new.select("digest").distinct(), "digest", "left_anti")
+            )
+            hashed = stage_and_release(remaining).unionByName(new)
+            return self.of_digests(hashed, folder, self.fold_case)
+
+    def entries(self, spark: SparkSession, id_type: DataType) -> DataFrame:
+        """The ``id`` and the ``digest`` in every slot."""
+        schema = StructType([StructField("id", id_type), StructField("digest", BinaryType())])
+
+        def read(batches: Batches) -> Batches:
+            for (name,) in rows_of(batch.columns for batch in batches):
+                shard = read_arrays(self.folder, name)
+                ids, words = shard["locators"], pa.py_buffer(shard["digests"].to_numpy())
+                digests = pa.Array.from_buffers(pa.binary(_DIGEST_BYTES), len(ids), [None, words])
+                yield pa.record_batch([ids, digests], schema.names).cast(to_arrow_schema(schema))
+
+        names = self._files(spark).repartition(shuffle_partitions(spark), "shard").select("file")
+        return map_batches(names, read, schema)
+
     def look_up(self, rows: DataFrame) -> DataFrame:
         """Add to staged rows whether their ``digest`` is ``known``, and if so its ``locator``.
 
@@ -100,10 +142,9 @@ class DigestIndex:
         shards by range, so the probes of one very common digest are shared among many tasks.
         """
         spark = rows.sparkSession
-        files = spark.read.schema(_FILES_SCHEMA).parquet(f"{self.folder}/{_FILES}")
         probes = (
             rows.withColumn("shard", self._shard())
-            .join(broadcast_if_small(files, F.octet_length("file")), "shard", "left")
+            .join(broadcast_if_small(self._files(spark), F.octet_length("file")), "shard", "left")
             .repartitionByRange(shuffle_partitions(spark), "shard", "key")
             .sortWithinPartitions("shard")
         )
@@ -111,6 +152,14 @@ class DigestIndex:
         locator = StructField("locator", rows.schema["id"].dataType)
         return map_batches(probes, self._probe, StructType([*rows.schema, known, locator]))
 
+    @classmethod
+    def _hashed(cls, docs: DataFrame, id_col: str, text_col: str, fold_case: bool) -> DataFrame:
+        digest = cls.digest_of(comparable_text(text_col, fold_case))
+        return docs.select(id_col, digest).toDF("id", "digest")
+
+    def _files(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(_FILES_SCHEMA).parquet(f"{self.folder}/{_FILES}")
+
     def _shard(self) -> Column:
         return F.pmod(F.xxhash64("digest"), F.lit(self.shards))
 

@@ -8,6 +8,7 @@ import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tallyard.catalog import equivalent_sql
 from tallyard.llm import digest_index, jobs
@@ -106,6 +107,36 @@ def test_a_text_is_kept_again_if_its_document_has_gone_or_changed(spark):
     assert values(drop_exact_duplicates(new, index, history), "doc_id") == [12, 13]
 
 
+def slots(spark, index: DigestIndex) -> dict[bytes, int | None]:
+    rows = index.entries(spark, LongType()).collect()
+    assert len({bytes(row.digest) for row in rows}) == len(rows)
+    return {bytes(row.digest): row.id for row in rows}
+
+
+def test_an_index_that_follows_several_crawls_keeps_each_text_once(spark, monkeypatch):
+    monkeypatch.setattr(digest_index, "DIGESTS_PER_SHARD", 5)
+    kept = []
+    first = index = DigestIndex.build(documents(spark, kept))
+    for seed in range(2):
+        crawl = made_up(seed, range(150 * seed, 150 * seed + 150))
+        fresh = drop_exact_duplicates(documents(spark, crawl), index, documents(spark, kept))
+        expected = plain_groups(crawl, kept)
+        kept += [row for row in crawl if expected[row[0]][-1]]
+        index = index.updated(fresh)
+    assert slots(spark, index) == {sha256(ascii_lower(it).encode()).digest(): n for n, it in kept}
+    assert index.shards > first.shards and not slots(spark, first)
+
+
+def test_an_update_frees_the_slots_of_removed_and_changed_documents(spark, out_dir):
+    history = [(1, "gone"), (2, "changed"), (3, "same"), (9, "moved"), (None, "nameless")]
+    added = documents(spark, [(2, "another"), (4, "MOVED"), (5, None), (6, ""), (6, "")])
+    removed = documents(spark, [(1,), (None,), (77,)]).select("doc_id")
+    DigestIndex.build(documents(spark, history)).updated(added, out_dir, removed=removed)
+    expected = {b"another": 2, b"same": 3, b"moved": 4, b"": 6}
+    found = slots(spark, DigestIndex.load(spark, out_dir))
+    assert found == {sha256(text).digest(): doc_id for text, doc_id in expected.items()}
+
+
 def test_one_row_stays_among_repeated_rows_and_missing_ids(spark):
     rows = [(5, "a"), (5, "a"), (None, "A"), (4, "a"), (5, "b"), (None, "c"), (None, "c")]
     kept = values(drop_exact_duplicates(documents(spark, rows)), "doc_id", "text")
