@@ -45,10 +45,16 @@ def write_arrays(
     return name
 
 
+def open_file(folder: str, name: str) -> pa.NativeFile:
+    """Open a file below a qualified folder, to read any part of it."""
+    system, path = _resolve(folder)
+    return system.open_input_file(f"{path}/{name}")
+
+
 def read_arrays(folder: str, name: str) -> dict[str, pa.Array]:
     """Read a file into memory."""
-    (system, path), options = _resolve(folder), pa.ipc.IpcReadOptions(use_threads=False)
-    with system.open_input_file(f"{path}/{name}") as source:
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    with open_file(folder, name) as source:
         row = pa.ipc.open_file(source, options=options).get_batch(0)
     return {label: row[label].values for label in row.schema.names}
 

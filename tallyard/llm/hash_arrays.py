@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tallyard.llm.array_files import new_file
+from tallyard.llm.array_files import new_file, open_file
 from tallyard.llm.blocks import narrowed
 from tallyard.llm.words import scramble, tuple_hashes
 
@@ -106,6 +106,45 @@ class MappedCounts:
         return found.take(ranks, axis=0).T
 
 
+class ListedCounts(NamedTuple):
+    """Part of a table in memory: ascending ``keys``, of which only the bits of ``mask`` count."""
+
+    keys: np.ndarray
+    rows: np.ndarray
+    mask: int = 2**64 - 1
+
+    def counts(self, keys: np.ndarray) -> np.ndarray:
+        """The counts of the keys, one row per kind of count; 0 for an absent key."""
+        found = np.zeros((len(keys), self.rows.shape[1]), np.int64)
+        if len(self.keys):
+            wanted = keys & np.uint64(self.mask)
+            at = np.searchsorted(self.keys, wanted, "right") - 1
+            is_present = self.keys[at] == wanted
+            found[is_present] = self.rows[at[is_present]]
+        return found.T
+
+
+def read_bucket(folder: str, name: str, place: int, width: int) -> ListedCounts:
+    """Read one bucket of a file on any file system, and nothing of its other buckets."""
+    with open_file(folder, name) as source:
+
+        def read(size: int, start: int, count: int = 1) -> np.ndarray:
+            return np.frombuffer(source.read_at(size * count, size * start), f"u{size}")
+
+        end = source.size() // 8 - 2
+        places, tail_bytes = read(8, end, 2).tolist()
+        fields = range(end - places * len(_Bucket()) + min(place, places - 1), end, places)
+        own = _Bucket(*(read(8, field).item() for field in fields))
+        sizes = np.diff(read(4, own.directory, (1 << own.head_bits) + 1))
+        heads = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
+        tails = read(tail_bytes, own.tails, len(heads)).astype(np.uint64) << (64 - 8 * tail_bytes)
+        codes = read(own.code_bytes, own.codes, len(heads))
+        listed = read(8, own.counts * width, (int(codes.max(initial=0)) + 1) * width)
+    keys = heads << (64 - own.head_bits) | tails >> own.head_bits
+    unstored_bits = max(64 - own.head_bits - 8 * tail_bytes, 0)
+    return ListedCounts(keys, listed.reshape(-1, width)[codes], 2**64 - 2**unstored_bits)
+
+
 class _MappedFile:
     """One mapping, seen as each type of array. Its pages are shared between the workers."""
 

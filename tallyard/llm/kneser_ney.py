@@ -2,23 +2,32 @@
 
 The model keeps every n-gram of its training texts. Spark counts them into sorted hash arrays, and
 workers memory-map those, so that scoring needs neither a shuffle nor a broadcast of the model.
+A model that is too large for one machine stays where it is, and the lookups are routed to it.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.llm.array_files import mount, output_folder
-from tallyard.llm.corpus import batch_function, prepare_for_text, text_of, with_derived
-from tallyard.llm.hash_arrays import MappedCounts
+from tallyard.llm.corpus import (
+    Corpus,
+    batch_function,
+    prepare_for_text,
+    spare_name,
+    stage_and_release,
+    text_of,
+    with_derived,
+)
+from tallyard.llm.hash_arrays import ListedCounts, MappedCounts
 from tallyard.llm.ngram_counts import (
     CONTEXT_FIGURES,
     WORD_FIGURES,
@@ -27,15 +36,24 @@ from tallyard.llm.ngram_counts import (
     count_grams,
     count_words,
 )
+from tallyard.llm.routed_counts import Page, StoredTable, fetch, in_pages, pages_of, with_entries
 from tallyard.llm.words import scramble, window_hashes
+from tallyard.primitives.batches import Batches, map_batches
 from tallyard.sources.files import Location
-from tallyard.sources.scratch import staging_scope
+from tallyard.sources.scratch import releases_stages, staging_scope
 
 # For counts of 1, 2 and more, where a corpus is too small or too uniform to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
+# No machine is asked to map a model of more bytes than this.
+MAX_MAPPED_SETTING = "spark.tallyard.maxMappedModelBytes"
+DEFAULT_MAX_MAPPED_BYTES = 64 << 30
+
 _DESCRIPTION = "model.json"
 _SCORES = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
+_SCORE_COLUMNS = ", ".join(f"{name} {kind}" for name, kind in _SCORES.items())
+
+_Tables = Sequence[MappedCounts | ListedCounts]
 
 
 @dataclass(frozen=True)
@@ -58,6 +76,13 @@ class NgramModel:
         """The number of words and end tokens that the model learned from."""
         return self.words.total
 
+    @property
+    def tables(self) -> list[StoredTable]:
+        """The vocabulary, followed by the n-grams of each order."""
+        widths = [WORD_FIGURES, *[1 + CONTEXT_FIGURES] * (len(self.grams) - 1), 1]
+        counted = zip((self.words, *self.grams), widths)
+        return [StoredTable(it, f"{self.folder}/{it.subfolder}", width) for it, width in counted]
+
 
 def train_ngram_model(
     docs: DataFrame, folder: str | None = None, *, order: int = 3, text_col: str = "text"
@@ -84,12 +109,24 @@ def score_texts(docs: DataFrame, model: NgramModel, *, text_col: str = "text") -
 
     ``n_tokens`` counts its words and one end token, which is all that a null or empty text has.
     ``n_known`` counts those seen in training, and ``base_score`` is what an add-one unigram model
-    gives the text. All unknown words are scored as one word.
+    gives the text. All unknown words are scored as one word. The figures are the same whether the
+    model is mapped or, beyond :data:`MAX_MAPPED_SETTING`, the lookups are routed.
     Long texts, repeated rows, clashing columns and empty tables go as :mod:`tallyard.llm` says.
     """
-    returns = ", ".join(f"{name} {kind}" for name, kind in _SCORES.items())
-    scores = batch_function(_Scorer(docs.sparkSession, model).score, returns)(text_of(text_col))
-    scored = with_derived(docs, scores, lambda it: {name: it[name] for name in _SCORES})
+
+    def columns(figures: Column) -> dict[str, Column]:
+        return {name: figures[name] for name in _SCORES}
+
+    spark, text = docs.sparkSession, text_of(text_col)
+    prepare_for_text(spark)
+    limit = int(spark.conf.get(MAX_MAPPED_SETTING, str(DEFAULT_MAX_MAPPED_BYTES)))
+    if Location(spark, model.folder).size() <= limit:
+        score = batch_function(_MappedScorer(spark, model).score, _SCORE_COLUMNS)
+        scored = with_derived(docs, score(text), columns)
+    else:
+        key, number = spare_name(), F.monotonically_increasing_id()
+        corpus = Corpus(stage_and_release(docs.withColumn(key, number)), key)
+        scored = corpus.annotated(_routed_scores(corpus.select(text=text), model), columns)
     return scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
@@ -102,50 +139,79 @@ def discounts(spectrum: Sequence[int]) -> Sequence[float]:
     return estimates if min(estimates) > 0 else FALLBACK_DISCOUNTS
 
 
-class _Scorer:
+class _MappedScorer:
     """Travels to the tasks, each of which maps the model's files when it first needs them."""
 
     def __init__(self, spark: SparkSession, model: NgramModel) -> None:
         self._model = model
-        self._folders = [
-            (mount(spark, f"{model.folder}/{table.subfolder}"), table)
-            for table in (model.words, *model.grams)
-        ]
+        self._mounts = [(mount(spark, table.folder), table) for table in model.tables]
 
     @cached_property
     def _tables(self) -> list[MappedCounts]:
-        widths = [WORD_FIGURES, *[1 + CONTEXT_FIGURES] * (len(self._model.grams) - 1), 1]
-        return [table.mapped(at(), width) for (at, table), width in zip(self._folders, widths)]
+        return [table.counted.mapped(at(), table.width) for at, table in self._mounts]
 
     def score(self, texts: pa.Array) -> pa.StructArray:
         """The figures of each text of a batch."""
-        words, tokens = self._model.words, Tokens.of(texts, len(self._model.grams))
-        (uses, ids), codes = tokens.looked_up(self._tables[0]), tokens.codes[tokens.predicted]
-        base = np.log10((uses + 1) / (words.total + words.entries + 1))
-        per_token = np.sign(uses)[codes], base[codes], np.log10(self._probabilities(tokens, ids))
-        sums = (np.add.reduceat(it, np.cumsum(tokens.sizes) - tokens.sizes) for it in per_token)
-        return pa.StructArray.from_arrays([tokens.sizes.astype(np.int64), *sums], list(_SCORES))
-
-    def _probabilities(self, tokens: Tokens, ids: np.ndarray) -> np.ndarray:
-        """Interpolate from the uniform distribution up through the orders.
-
-        The entry of the n-gram that ends at one token also describes the context of the next.
-        """
-        tables, of_words = self._tables[1:], scramble(ids)
-        hashes = of_words[tokens.codes]
-        known, unigrams = self._model.words.entries, self._model.grams[0]
-        once, twice = unigrams.spectrum[:2]
-        total, followers = unigrams.total, (once, twice, known - once - twice)
-        probability = 1 / (known + 1)
-        for length, (table, counted) in enumerate(zip(tables, self._model.grams), start=1):
-            # Single words are looked up once per batch, however often they occur.
-            found = table.counts(window_hashes(hashes if length > 1 else of_words, range(length)))
-            counts, *as_context = found if length > 1 else found.T.take(tokens.codes, axis=0).T
-            own, taken = counts[tokens.predicted - length + 1], discounts(counted.spectrum)
-            kept = own - np.array([0, *taken])[np.minimum(own, 3)]
-            freed = sum(discount * number for discount, number in zip(taken, followers))
-            blended = (kept + freed * probability) / np.maximum(total, 1)
-            probability = np.where(total > 0, blended, probability)
-            if as_context:
-                total, *followers = (figure[tokens.predicted - length] for figure in as_context)
-        return probability
+        return _figures(self._model, self._tables, texts)
+
+
+@releases_stages
+def _routed_scores(texts: DataFrame, model: NgramModel) -> DataFrame:
+    """Fetch the texts' words, then the n-grams that their ids spell; stage each key's figures."""
+    order, tables = len(model.grams), model.tables
+
+    def words(page: Page) -> Iterator[tuple[int, np.ndarray]]:
+        yield 0, Tokens.of(page.texts, order).hashes
+
+    def grams(page: Page) -> Iterator[tuple[int, np.ndarray]]:
+        tokens = Tokens.of(page.texts, order)
+        hashes = scramble(tokens.looked_up(page.tables[0])[1])[tokens.codes]
+        return ((length, window_hashes(hashes, range(length))) for length in range(1, order + 1))
+
+    def score(batches: Batches) -> Batches:
+        for page in pages_of(batches, tables):
+            figures = pa.RecordBatch.from_struct_array(_figures(model, page.tables, page.texts))
+            yield figures.append_column("key", page.keys)
+
+    pages = in_pages(texts)
+    vocabulary = fetch(pages, tables, words)
+    entries = vocabulary.union(fetch(with_entries(pages, vocabulary), tables, grams))
+    scored = map_batches(with_entries(pages, entries), score, f"{_SCORE_COLUMNS}, key long")
+    return stage_and_release(scored)
+
+
+def _figures(model: NgramModel, tables: _Tables, texts: pa.Array) -> pa.StructArray:
+    words, tokens = model.words, Tokens.of(texts, len(model.grams))
+    (uses, ids), codes = tokens.looked_up(tables[0]), tokens.codes[tokens.predicted]
+    base = np.log10((uses + 1) / (words.total + words.entries + 1))
+    probabilities = _probabilities(model, tables[1:], tokens, ids)
+    per_token = np.sign(uses)[codes], base[codes], np.log10(probabilities)
+    sums = (np.add.reduceat(it, np.cumsum(tokens.sizes) - tokens.sizes) for it in per_token)
+    return pa.StructArray.from_arrays([tokens.sizes.astype(np.int64), *sums], list(_SCORES))
+
+
+def _probabilities(
+    model: NgramModel, tables: _Tables, tokens: Tokens, ids: np.ndarray
+) -> np.ndarray:
+    """Interpolate from the uniform distribution up through the orders.
+
+    The entry of the n-gram that ends at one token also describes the context of the next.
+    """
+    of_words = scramble(ids)
+    hashes = of_words[tokens.codes]
+    known, unigrams = model.words.entries, model.grams[0]
+    once, twice = unigrams.spectrum[:2]
+    total, followers = unigrams.total, (once, twice, known - once - twice)
+    probability = 1 / (known + 1)
+    for length, (table, counted) in enumerate(zip(tables, model.grams), start=1):
+        # Single words are looked up once per batch, however often they occur.
+        found = table.counts(window_hashes(hashes if length > 1 else of_words, range(length)))
+        counts, *as_context = found if length > 1 else found.T.take(tokens.codes, axis=0).T
+        own, taken = counts[tokens.predicted - length + 1], discounts(counted.spectrum)
+        kept = own - np.array([0, *taken])[np.minimum(own, 3)]
+        freed = sum(discount * number for discount, number in zip(taken, followers))
+        blended = (kept + freed * probability) / np.maximum(total, 1)
+        probability = np.where(total > 0, blended, probability)
+        if as_context:
+            total, *followers = (figure[tokens.predicted - length] for figure in as_context)
+    return probability

@@ -8,11 +8,12 @@ from functools import cache
 import numpy as np
 import pytest
 
-from tallyard.llm import blocks, ngram_counts
-from tallyard.llm.hash_arrays import CountsWriter, MappedCounts
+from tallyard.llm import blocks, kneser_ney, ngram_counts
+from tallyard.llm.hash_arrays import CountsWriter, MappedCounts, read_bucket
 from tallyard.llm.kneser_ney import NgramModel, discounts, score_texts, train_ngram_model
 from tallyard.session import settings
 from tests.llm.support import ODD_TEXTS, ascii_lower, by_id, documents, words_of
+from tests.support import values
 
 START, END = " start", " end"
 
@@ -94,6 +95,23 @@ def test_more_buckets_than_partitions_give_the_same_scores(spark, monkeypatch):
     assert found == {n: pytest.approx(plain.figures(it), rel=1e-12) for n, it in enumerate(texts)}
 
 
+@pytest.mark.parametrize(("order", "learned", "scored"), [(3, 200, 60), (1, 0, 5), (2, 9, 0)])
+def test_routed_lookups_give_exactly_the_mapped_scores(spark, monkeypatch, order, learned, scored):
+    monkeypatch.setattr(blocks, "ROWS_PER_BUCKET", 200)
+    model = train_ngram_model(documents(spark, enumerate(chained_texts(1, learned))), order=order)
+    texts = chained_texts(2, scored) + [*ODD_TEXTS, "w1 W4 " * 50_000] * bool(scored)
+    rows = [(number % 50 or None, text) for number, text in enumerate(texts)] * 2
+    docs = documents(spark, rows).selectExpr("*", "1 AS key", "2 AS page", "'x' AS score")
+    mapped = score_texts(docs, model)
+    expected = values(mapped)
+
+    monkeypatch.delattr(kneser_ney, "mount")
+    small_pages = {"spark.sql.execution.arrow.maxRecordsPerBatch": 20}
+    with settings(spark, {kneser_ney.MAX_MAPPED_SETTING: 0, **small_pages}):
+        routed = score_texts(docs, model)
+    assert routed.dtypes == mapped.dtypes and values(routed) == expected
+
+
 @pytest.mark.parametrize("context", [(START, START), ("w1", "w4"), ("new", "w4"), ("w4", "new")])
 def test_the_recursion_is_a_distribution(context):
     plain = PlainModel(chained_texts(1, 200), 3)
@@ -125,3 +143,6 @@ def test_a_mapped_table_finds_its_keys_and_no_others(tmp_path, tail, size):
     files = [writers[it].close() if it in writers else None for it in range(2)]
     table = MappedCounts(str(tmp_path), files, buckets=7, width=2)
     assert np.array_equal(table.counts(stored), counts) and not table.counts(keys[size:]).any()
+    for bucket in (it for it in range(7) if files[it % 2]):
+        alone, own = read_bucket(tmp_path.as_uri(), files[bucket % 2], bucket // 2, 2), keys % 7
+        assert np.array_equal(alone.counts(keys[own == bucket]), table.counts(keys[own == bucket]))
