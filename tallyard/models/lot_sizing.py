@@ -4,6 +4,7 @@ Without the capacity, each resource would find its own orders by dynamic program
 relaxation keeps it that way: it puts a price on each week's capacity, and raises the price while
 the week is overbooked (Trigeiro, Thomas and McClain, 1989). At several of these prices the
 resources are then fitted into the capacity, those that gain most first, and the best plan is kept.
+Last, pairs of resources trade capacity, which finds gains that neither can reach alone.
 
 This is the work of one task on some whole pools, a pool being resources that share a capacity.
 Quantities and prices are whole hundredths, and so values are whole ten-thousandths. Doubles hold
@@ -19,6 +20,7 @@ import numpy as np
 
 PRICE_STEPS = 21
 STEPS_PER_FIT = 2
+TRADING_ROUNDS = 12
 
 # Bounds the memory of the dynamic programme, which takes the cube of the weeks per resource.
 _CELLS_AT_A_TIME = 1 << 18
@@ -85,14 +87,33 @@ def plain_orders(needs: Needs, capacity: np.ndarray, lots: np.ndarray) -> np.nda
 
 def best_orders(needs: Needs, capacity: np.ndarray, known: np.ndarray, rates: Rates) -> np.ndarray:
     """Orders that keep every limit, and in no pool cost more than the ``known`` ones."""
-    alone = _cheapest(needs, rates, 0 * known, np.floor(capacity[needs.pool] / needs.price))
-    overbooked = (needs.spare(alone, capacity) < 0).any(axis=1)[needs.pool]
+    alone, overbooked = _each_alone(needs, capacity, rates)
     best = _cheaper(needs, rates, known, np.where(overbooked[:, None], known, alone))
     if overbooked.any():
         best[overbooked] = _by_prices(needs.take(overbooked), capacity, known[overbooked], rates)
     return best
 
 
+def traded_orders(
+    needs: Needs, capacity: np.ndarray, orders: np.ndarray, rates: Rates
+) -> np.ndarray:
+    """Improve orders that keep every limit, in the pools that are short of capacity."""
+    orders, overbooked = orders.copy(), _each_alone(needs, capacity, rates)[1]
+    if overbooked.any():
+        rivals, own = needs.take(overbooked), orders[overbooked]
+        for number in range(TRADING_ROUNDS):
+            own = _traded(rivals, capacity, own, rates, number)
+        orders[overbooked] = _fitted(rivals, capacity, own, rates, np.zeros_like(capacity))
+    return orders
+
+
+def _each_alone(needs: Needs, capacity: np.ndarray, rates: Rates) -> tuple[np.ndarray, np.ndarray]:
+    """What each resource would order if it had no rivals, and whether that overbooks its pool."""
+    largest = np.floor(capacity[needs.pool] / needs.price)
+    alone = _cheapest(needs, rates, 0 * needs.lacking, largest)
+    return alone, (needs.spare(alone, capacity) < 0).any(axis=1)[needs.pool]
+
+
 def _by_prices(needs: Needs, capacity: np.ndarray, known: np.ndarray, rates: Rates) -> np.ndarray:
     free = prices = trend = np.zeros_like(capacity)
     largest, stride = np.floor(capacity[needs.pool] / needs.price), free + rates.shortage / 16
@@ -111,6 +132,35 @@ def _by_prices(needs: Needs, capacity: np.ndarray, known: np.ndarray, rates: Rat
     return best
 
 
+def _traded(
+    needs: Needs, capacity: np.ndarray, orders: np.ndarray, rates: Rates, number: int
+) -> np.ndarray:
+    """Pair off each pool's resources, differently in every round, and let each pair plan afresh.
+
+    A pair has what its orders take and an equal part of what is spare, so no trade gets in the way
+    of another. Each partner tries going first: once with all of that, and once leaving the other
+    its orders but for one, or but for half of each.
+    """
+    sizes, rows = np.bincount(needs.pool, minlength=len(capacity)), np.arange(len(orders))
+    starts = (np.cumsum(sizes) - sizes)[needs.pool]
+    partners = starts + (number - (rows - starts)) % sizes[needs.pool]
+    pair = rows[rows < partners], partners[rows < partners]
+    pools = needs.pool[pair[0]]
+    share = needs.spare(orders, capacity)[pools] // (sizes[pools, None] // 2)
+    room = share + sum(orders[it] * needs.price[it] for it in pair)
+    orders, weeks = orders.copy(), np.arange(orders.shape[1])
+    for leading, following in (pair, pair[::-1]):
+        first, second = needs.take(leading), needs.take(following)
+        for left in (0, weeks != number % len(weeks), 0.5):
+            kept = np.floor(orders[following] * left) * second.price
+            own = _cheapest(first, rates, 0 * room, (room - kept) // first.price)
+            other = _cheapest(second, rates, 0 * room, (room - own * first.price) // second.price)
+            before = first.costs(orders[leading], rates) + second.costs(orders[following], rates)
+            gains = first.costs(own, rates) + second.costs(other, rates) < before
+            orders[leading[gains]], orders[following[gains]] = own[gains], other[gains]
+    return orders
+
+
 def _fitted(
     needs: Needs, capacity: np.ndarray, orders: np.ndarray, rates: Rates, prices: np.ndarray
 ) -> np.ndarray:

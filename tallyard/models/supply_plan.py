@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from tallyard.functions import orders
 from tallyard.functions.amounts import MONEY, from_hundredths, or_zero, to_hundredths
 from tallyard.functions.dates import in_span, moment
-from tallyard.models.lot_sizing import Needs, Rates, best_orders, plain_orders
+from tallyard.models.lot_sizing import Needs, Rates, best_orders, plain_orders, traded_orders
 from tallyard.primitives.batches import Batches, group_starts, map_batches, whole_groups
 from tallyard.primitives.keyed import lookup, union_all
 from tallyard.primitives.ledger import post_entries
@@ -269,4 +269,5 @@ def _solved(pools: pa.RecordBatch, weeks: int, rates: Rates) -> pa.RecordBatch:
     plain = plain_orders(needs, capacity, column("plain_lot")[:, 0])
     plain[np.flatnonzero(pools[PLAIN].is_valid())] = weekly(pools[PLAIN])
     answer = pools.drop_columns(PLAIN).append_column(PLAIN, as_lists(plain))
-    return answer.append_column(PLAN, as_lists(best_orders(needs, capacity, plain, rates)))
+    plan = traded_orders(needs, capacity, best_orders(needs, capacity, plain, rates), rates)
+    return answer.append_column(PLAN, as_lists(plan))

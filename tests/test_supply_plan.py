@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from tallyard.models import lot_sizing, supply_plan
-from tallyard.models.lot_sizing import Needs, Rates, best_orders
+from tallyard.models.lot_sizing import Needs, Rates, best_orders, traded_orders
 from tallyard.plans.forecasting.supply import procurement_cost_optimization
 from tallyard.session import settings
 from tallyard.sources.store import Store
@@ -166,13 +166,14 @@ def test_small_plans_come_close_to_an_exhaustive_search():
     rates, found, least = Rates(holding=0.05), [], []
     for seed in range(40):
         needs, capacity = small_case(seed, count=3, weeks=4)
-        plan = best_orders(needs, capacity, 0 * needs.lacking, rates)
+        priced = best_orders(needs, capacity, 0 * needs.lacking, rates)
+        plan = traded_orders(needs, capacity, priced, rates)
         assert (needs.spare(plan, capacity) >= 0).all()
         assert ((plan == 0) | (plan >= needs.smallest_lot)).all()
         found.append(needs.costs(plan, rates).sum())
         least.append(least_cost(needs, capacity[0], rates))
     gaps = np.divide(found, least) - 1
-    assert gaps.min() > -1e-9 and sum(found) / sum(least) < 1.05 and np.median(gaps) < 0.01
+    assert gaps.min() > -1e-9 and sum(found) / sum(least) < 1.01 and np.median(gaps) < 0.01
 
 
 def test_prices_on_the_capacity_beat_fitting_without_them(monkeypatch):
@@ -187,6 +188,18 @@ def test_prices_on_the_capacity_beat_fitting_without_them(monkeypatch):
     assert priced < 0.95 * total()
 
 
+def test_trading_makes_no_pool_dearer_and_keeps_every_limit():
+    cases, rates = [small_case(seed, count, 8) for seed, count in enumerate((1, 2, 7, 24))], Rates()
+    apart = (it._replace(pool=it.pool + number) for number, (it, _) in enumerate(cases))
+    needs, capacity = Needs(*map(np.concatenate, zip(*apart))), np.vstack([it for _, it in cases])
+    untraded = best_orders(needs, capacity, 0 * needs.lacking, rates)
+    traded = traded_orders(needs, capacity, untraded, rates)
+    assert (needs.spare(traded, capacity) >= 0).all()
+    assert ((traded == 0) | (traded >= needs.smallest_lot)).all()
+    after, before = (np.bincount(needs.pool, needs.costs(it, rates)) for it in (traded, untraded))
+    assert (after <= before + 1e-9).all() and after.sum() < before.sum()
+
+
 def test_orders_are_dated_and_resources_without_a_plan_say_why(spark, inputs, out_dir):
     made = [(1, 1, 2), (2, None, 2), (3, 2, 2), (4, 1, None), (5, 1, 0)]
     folder = inputs(
