@@ -16,6 +16,7 @@ import json
 from bisect import bisect_right
 from collections.abc import Iterator, Mapping
 from dataclasses import asdict, dataclass, field
+from datetime import datetime
 from itertools import chain, groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -26,9 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyard import rules
-from tallyard.functions.amounts import AMOUNT, from_hundredths, to_hundredths
-from tallyard.functions.dates import SECONDS_PER_DAY, days
-from tallyard.functions.text import json_object
+from tallyard.functions.amounts import AMOUNT, TOTAL, from_hundredths, or_zero, to_hundredths
+from tallyard.functions.dates import SECONDS_PER_DAY, days, moment, seconds_between
+from tallyard.functions.text import json_object, record
 from tallyard.primitives.batches import Batches, map_rows, rows_of
 from tallyard.primitives.keyed import union_all
 from tallyard.primitives.measures import running_sum
@@ -38,15 +39,17 @@ from tallyard.sources.scratch import stage
 
 _LEAD_MICROSECONDS = rules.LEAD_DAYS * SECONDS_PER_DAY * 10**6
 _LARGEST_ORDER = int(rules.LARGEST_ORDER * 100)
+_EPOCH = datetime(1970, 1, 1)
+_ORDER_AMOUNTS = {"stock_after": TOTAL, "quantity": AMOUNT, "refused_quantity": TOTAL}
 
-# Each row has an order, or a resource's totals, or the state from which its replay goes on.
+# Each row has an order, a refused draw, a resource's totals or the state from which it goes on.
 _ANSWER = """
     res_id bigint,
     raised struct<cycle: bigint, log_id: bigint, order_date: timestamp_ntz, stock_after: bigint,
                   quantity: bigint, refused_quantity: bigint>,
     totals struct<orders: bigint, accepted_draws: bigint, refused_draws: bigint, accepted: bigint,
                   refused: bigint, delivered: bigint, closing_stock: bigint>,
-    state string, resume_at int
+    refused_id bigint, state string, resume_at int
 """
 
 
@@ -57,6 +60,13 @@ class Replay(NamedTuple):
     totals: DataFrame
 
 
+class Resumed(NamedTuple):
+    """The ``orders`` from each account's last one on, and the ``log_id`` of the ``refusals``."""
+
+    orders: DataFrame
+    refusals: DataFrame
+
+
 def replay_usage(resources: DataFrame, usage: DataFrame) -> Replay:
     """Run all positive draws of the known resources from their stock, with nothing on order.
 
@@ -66,37 +76,67 @@ def replay_usage(resources: DataFrame, usage: DataFrame) -> Replay:
     """
     opening_stock = to_hundredths(F.col("stock_level"))
     opening = json_object(stock=opening_stock, threshold=to_hundredths(F.col("threshold")))
+    answers = _answers(resources.select("res_id", opening.alias("state")), usage)
+    totals = answers.where(F.col("totals").isNotNull()).select("res_id", "totals.*")
+    totals = resources.select("res_id", opening_stock.alias("stock")).join(totals, "res_id", "left")
+    totals = totals.withColumn("closing_stock", F.coalesce("closing_stock", "stock")).drop("stock")
+    sums = ("accepted", "refused", "delivered", "closing_stock")
+    amounts = {name: from_hundredths(F.col(name)) for name in sums}
+    return Replay(_orders(answers), totals.fillna(0).withColumns(amounts))
+
+
+def resume_replay(accounts: DataFrame, settled: DataFrame, usage: DataFrame) -> Resumed:
+    """Go on with a replay, as if the ``usage`` had followed the earlier draws in one run.
+
+    An account has a ``threshold``, its ``position``, which is its stock plus what is on order, and
+    its ``last_order`` if it had any. That order is returned again, as it stands afterwards.
+    ``settled`` has the accepted draws that a new order's lookback can reach.
+    """
+    order = F.col("last_order")
+    resumed = record(
+        cycle=order["cycle"],
+        log_id=order["order_id"],
+        order_date=(seconds_between(moment(_EPOCH), order["order_date"]) * 10**6).cast("bigint"),
+        **{name: to_hundredths(order[name]) for name in _ORDER_AMOUNTS},
+    )
+    # The settled draws and the last order are put back, for the machine to book them once more.
+    stock = F.col("position") + or_zero("settled_quantity") - or_zero(order["quantity"])
+    state = json_object(
+        stock=to_hundredths(stock),
+        threshold=to_hundredths(F.col("threshold")),
+        cycle=or_zero(order["cycle"]),
+        order=F.when(order.isNotNull(), resumed),
+        settled=or_zero("settled"),
+        lists_refusals=F.lit(True),
+    )
+    figures = F.count("*").alias("settled"), F.sum("quantity_used").alias("settled_quantity")
+    known = accounts.join(settled.groupBy("res_id").agg(*figures), "res_id", "left")
+    answers = _answers(known.select("res_id", state.alias("state")), usage.unionByName(settled))
+    refusals = answers.select(F.col("refused_id").alias("log_id")).dropna()
+    return Resumed(_orders(answers), refusals)
+
+
+def _answers(states: DataFrame, usage: DataFrame) -> DataFrame:
     draws = (
         _with_lapsed(usage)
-        .joined(resources.select("res_id", opening.alias("state")), "inner")
+        .joined(states, "inner")
         .with_columns(state=F.when(F.col("is_first"), F.col("state")))
     )
     if draws.slicing.has_cuts:
-        answers = _replay_in_passes(stage(draws.sliced))
-    else:
-        answers = _replay(draws.rows.withColumn(SLICE, F.lit(0)), {})
+        return _replay_in_passes(stage(draws.sliced))
+    return _replay(draws.rows.withColumn(SLICE, F.lit(0)), {})
 
-    def amount(name: str) -> Column:
-        return from_hundredths(F.col(name)).alias(name)
 
+def _orders(answers: DataFrame) -> DataFrame:
     raised = answers.where(F.col("raised").isNotNull()).select("res_id", "raised.*")
-    totals = answers.where(F.col("totals").isNotNull()).select("res_id", "totals.*")
-    totals = resources.select("res_id", opening_stock.alias("stock")).join(totals, "res_id", "left")
-    totals = totals.withColumn("closing_stock", F.coalesce("closing_stock", "stock")).drop("stock")
-    sums = ("accepted", "refused", "delivered", "closing_stock")
-    return Replay(
-        raised.select(
-            F.col("log_id").alias("order_id"),
-            "res_id",
-            "cycle",
-            "log_id",
-            "order_date",
-            (F.col("order_date") + days(rules.LEAD_DAYS)).alias("delivery_date"),
-            amount("stock_after"),
-            amount("quantity").cast(AMOUNT).alias("quantity"),
-            amount("refused_quantity"),
-        ),
-        totals.fillna(0).withColumns({name: amount(name) for name in sums}),
+    return raised.select(
+        F.col("log_id").alias("order_id"),
+        "res_id",
+        "cycle",
+        "log_id",
+        "order_date",
+        (F.col("order_date") + days(rules.LEAD_DAYS)).alias("delivery_date"),
+        *(from_hundredths(F.col(it)).cast(kind).alias(it) for it, kind in _ORDER_AMOUNTS.items()),
     )
 
 
@@ -115,11 +155,14 @@ class _Account:
     """One resource during its replay.
 
     Each of the ``turns`` has the four counters as they stood when a run of accepted or of refused
-    draws began, and which of the two it is.
+    draws began, and which of the two it is. The first ``settled`` draws were judged by an earlier
+    replay, and raise no order.
     """
 
     stock: int
     threshold: int
+    settled: int = 0
+    lists_refusals: bool = False
     draws: int = 0
     asked: int = 0
     accepted_draws: int = 0
@@ -140,12 +183,13 @@ class _Account:
         self.delivered += order["quantity"]
         return order
 
-    def draw(self, time: int, log_id: int, quantity: int, lapsed_draws: int, lapsed: int) -> None:
+    def draw(self, time: int, log_id: int, quantity: int, lapsed_draws: int, lapsed: int) -> bool:
         """Judge a draw, given how many draws, asking for how much, are before its lookback."""
-        self._book(1, quantity, quantity <= self.stock)
+        accepts = quantity <= self.stock
+        self._book(1, quantity, accepts)
         if len(self.turns) > 1 and self.turns[len(self.turns) // 2][0] <= lapsed_draws:
             del self.turns[: len(self.turns) // 2]
-        if self._wants_order(self.stock):
+        if self.draws > self.settled and self._wants_order(self.stock):
             size = self._order_size(lapsed_draws, lapsed)
             if size <= _LARGEST_ORDER:
                 self.cycle += 1
@@ -157,13 +201,14 @@ class _Account:
                     "quantity": size,
                     "refused_quantity": 0,
                 }
+        return accepts
 
     def passes_over(self, stretch: _Stretch) -> bool:
         """Book a whole slice if its totals show that nothing else happens in it."""
         accepts = stretch.asked <= self.stock
-        is_mixed = not accepts and stretch.smallest <= self.stock
+        needs_rows = not accepts and (self.lists_refusals or stretch.smallest <= self.stock)
         closing = self.stock - stretch.asked * accepts
-        if is_mixed or self.is_due(stretch.last_time) or self._wants_order(closing):
+        if needs_rows or self.is_due(stretch.last_time) or self._wants_order(closing):
             return False
         self._book(stretch.draws, stretch.asked, accepts)
         return True
@@ -252,10 +297,11 @@ def _replay(draws: DataFrame, following: Mapping[int, _Stretch]) -> DataFrame:
             first = next(rows)
             account = _Account(**json.loads(first[2]))
             # A replay that goes on has its state on a row of its own, without a time.
-            for _, _, _, time, *draw in rows if first[3] is None else chain([first], rows):
+            for _, _, _, time, log_id, *draw in rows if first[3] is None else chain([first], rows):
                 if account.is_due(time):
                     yield {"res_id": res_id, "raised": account.receive()}
-                account.draw(time, *draw)
+                if not account.draw(time, log_id, *draw) and account.lists_refusals:
+                    yield {"res_id": res_id, "refused_id": log_id}
 
             while (stretch := following.get(number)) and account.passes_over(stretch):
                 number = stretch.number

@@ -4,24 +4,27 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyard.functions import dates
 from tallyard.functions.amounts import total
-from tallyard.operators import deliveries, monitor, usage_posting
+from tallyard.operators import deliveries, live_ordering, monitor, usage_posting
 from tallyard.operators.deliveries import is_booked
 from tallyard.operators.feeds import once
 from tallyard.operators.monitor import CALL_KEYS, went_through
-from tallyard.primitives.keyed import among, changes_to_subset, differing
+from tallyard.primitives.keyed import among, changes_to_subset, differing, lookup
 from tallyard.rules import LOOKBACK_DAYS
 from tallyard.sources import history
 from tallyard.sources.layout import partition_names
 from tallyard.sources.outputs import Appended, Output, Partitioned, Upserted
+from tallyard.sources.schemas import no_rows
 from tallyard.sources.scratch import stage
 from tallyard.sources.store import Store
 from tallyard.streaming import runner
 from tallyard.streaming.journal import LATEST_CALL, Journal, call_spans
 
 _BALANCES = "stock_balances"
+_LIVE_ORDERS = "live_orders"
 
 
 def stream_daily_demand(
@@ -53,12 +56,8 @@ def stream_daily_demand(
         )
         return {"daily_demand": Partitioned(totals, "request_day", ["res_id"], replacing=())}
 
-    requests = (
-        source.stream("usage_requests", files_per_batch)
-        .where(F.col("res_id").isNotNull() & (F.col("quantity_used") > 0))
-        .select("seq", "ts", "res_id", "quantity_used")
-    )
-    return runner.run(once(requests), source.output(out_dir), step, every).read("daily_demand")
+    requests = _real_requests(source, files_per_batch)
+    return runner.run(requests, source.output(out_dir), step, every).read("daily_demand")
 
 
 def stream_stock_monitor(
@@ -86,6 +85,28 @@ def stream_stock_monitor(
     )
 
 
+def stream_reorder_loop(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Keep and return ``live_orders``: each delivery restores stock, and the next fall reorders.
+
+    The rule is that of ``repeat_reorder_loop``, applied to the requests for a positive quantity of
+    a known resource as they come in. An order arrives after the lead time, and its ``order_id`` is
+    the ``seq`` of the request that raised it. A late request has its own resource judged again from
+    its time on, which may move, resize or withdraw later orders.
+
+    Also keeps ``stock_balances``, as of each resource's latest request, and the ``journal``.
+    """
+    source = Store(spark, data_dir)
+    requests, step = _real_requests(source, files_per_batch), partial(_post_and_reorder, source)
+    return runner.run(requests, source.output(out_dir), step, every).read(_LIVE_ORDERS)
+
+
 def stream_bulk_delivery(
     spark: SparkSession,
     data_dir: str,
@@ -106,6 +127,15 @@ def stream_bulk_delivery(
     return stored.read(_BALANCES).drop(LATEST_CALL)
 
 
+def _real_requests(source: Store, files_per_batch: int | None) -> DataFrame:
+    """The stream of requests that name a resource and ask for something, each once."""
+    return once(
+        source.stream("usage_requests", files_per_batch)
+        .where(F.col("res_id").isNotNull() & (F.col("quantity_used") > 0))
+        .select("seq", "ts", "res_id", "quantity_used")
+    )
+
+
 def _post_calls(source: Store, new: DataFrame, stored: Store) -> dict[str, Output]:
     journal = Journal(stored, CALL_KEYS, monitor.JOURNAL_SCHEMA)
     orders = stage(source.rows_for("reorders", new.select("order_id")))
@@ -145,6 +175,29 @@ def _post_calls(source: Store, new: DataFrame, stored: Store) -> dict[str, Outpu
     }
 
 
+def _post_and_reorder(source: Store, new: DataFrame, stored: Store) -> dict[str, Output]:
+    journal = Journal(stored, ["seq"], live_ordering.JOURNAL_SCHEMA)
+    initial = live_ordering.opening_balances(source.read("stock_resources"))
+    present = _present_balances(stored, initial, new)
+    undone, ids = journal.overtaken(present), present.select("res_id")
+    before = no_rows(stored.spark, StructType.fromDDL(live_ordering.ORDER_SCHEMA))
+    if _LIVE_ORDERS in stored:
+        before = stage(stored.rows_for(_LIVE_ORDERS, ids))
+
+    requests = stage(lookup(new, ids, ["res_id"], "left_semi").unionByName(undone.drop("accepted")))
+    standing = live_ordering.standing_orders(before, present, undone)
+    accounts = stage(live_ordering.rewind(present, undone, standing, requests))
+    recent = journal.since(live_ordering.lookbacks(accounts))
+    judged, orders = map(stage, live_ordering.judge_requests(accounts, standing, recent, requests))
+    closing = live_ordering.closing_balances(accounts, judged, orders)
+    changes = live_ordering.order_changes(orders, before)
+    return {
+        **journal.adding(differing(journal.entries(judged), undone)),
+        _BALANCES: _next_balances(stage(closing), initial),
+        _LIVE_ORDERS: Upserted(changes, live_ordering.ORDER_KEYS, live_ordering.is_withdrawn()),
+    }
+
+
 def _post_receipts(source: Store, batches: DataFrame, stored: Store) -> dict[str, Output]:
     journal = Journal(stored, deliveries.LINE_KEYS, deliveries.JOURNAL_SCHEMA)
     new = deliveries.bookable_lines(batches)
