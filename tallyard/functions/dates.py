@@ -1,13 +1,14 @@
 """Site times, which have no zone. Nothing here depends on the session's time zone or locale."""
 
 import calendar
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
+DAYS_PER_WEEK = 7
 MONTH_NAMES = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC")
 
 
@@ -46,6 +47,16 @@ def time_slot(time: Column, seconds: int, origin: datetime = datetime.min) -> Co
     return F.call_function("div", (time - moment(origin)).cast("bigint"), F.lit(seconds))
 
 
+def week_number(time: Column | str, origin: date) -> Column:
+    """The week in which the time lies, where week 0 starts on the origin."""
+    return F.floor(F.datediff(time, F.lit(origin)) / DAYS_PER_WEEK).cast("int")
+
+
+def start_of_week(week: str, origin: date) -> Column:
+    """The first moment of the week that has this :func:`week_number`."""
+    return F.date_add(F.lit(origin), F.col(week) * DAYS_PER_WEEK).cast("timestamp_ntz")
+
+
 def month_start(time: Column | str) -> Column:
     """The first day of the time's month."""
     return F.trunc(F.to_date(time), "month")

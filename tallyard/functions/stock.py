@@ -50,15 +50,17 @@ def days_until_stockout(stock: Column, rate: Mean) -> Column:
     return truncated_quotient(stock * rate.rows, rate.total)
 
 
-def suggested_quantity(threshold: Column, rate: Mean) -> Column:
+def suggested_quantity(
+    threshold: Column, rate: Mean, lead_days: Column | int = rules.LEAD_DAYS
+) -> Column:
     """Whole units for the days of cover and the lead time, at least twice the threshold."""
-    for_cover = rounded_quotient(rate.total * (rules.COVER_DAYS + rules.LEAD_DAYS), rate.rows)
+    for_cover = rounded_quotient(rate.total * (rules.COVER_DAYS + lead_days), rate.rows)
     return F.greatest(for_cover, F.round(threshold * rules.THRESHOLD_MULTIPLE)).cast("bigint")
 
 
-def order_size(threshold: Column, rate: Mean) -> Column:
+def order_size(threshold: Column, rate: Mean, lead_days: Column | int = rules.LEAD_DAYS) -> Column:
     """The suggested quantity, or twice the threshold, unrounded, if that is not positive."""
-    suggested = suggested_quantity(threshold, rate)
+    suggested = suggested_quantity(threshold, rate, lead_days)
     fallback = threshold * rules.THRESHOLD_MULTIPLE
     return F.when(suggested > 0, suggested).otherwise(fallback).cast(TOTAL)
 

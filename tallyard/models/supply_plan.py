@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from tallyard.functions import orders
 from tallyard.functions.amounts import MONEY, from_hundredths, or_zero, to_hundredths
-from tallyard.functions.dates import in_span, moment
+from tallyard.functions.dates import DAYS_PER_WEEK, in_span, moment
 from tallyard.models.lot_sizing import Needs, Rates, best_orders, plain_orders, traded_orders
 from tallyard.primitives.batches import Batches, group_starts, map_batches, whole_groups
 from tallyard.primitives.keyed import lookup, union_all
@@ -29,7 +29,6 @@ from tallyard.sources.scratch import releases_stages, stage
 
 DEFAULT_WEEKS = 13
 DEMAND_DAYS = 30
-DAYS_PER_WEEK = 7
 
 # The plain policy orders this many weeks of demand at a time.
 PLAIN_LOT_WEEKS = 4

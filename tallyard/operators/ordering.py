@@ -83,16 +83,18 @@ def judge_attempts(
     usage: DataFrame,
     open_ended: Column | bool = False,
     ties: Sequence[str] = ("seq",),
+    size: Column | None = None,
 ) -> DataFrame:
     """Size and judge attempts that know their ``stock_level``, ``threshold``, ``active_orders``.
 
     The first attempt that can be met raises the resource's order, which blocks the later ones.
+    A ``size`` takes the place of the usual formula, and may use the usage rate at the attempt.
     """
     active = F.col("active_orders")
     can_be_met = is_below() & (active == 0) & stock.is_orderable(F.col("size"))
     sized = (
         with_usage_at_call(stage(attempts), usage, open_ended, ties)
-        .with_columns(size=_size())
+        .with_columns(size=_size() if size is None else size)
         .measured(raised_before=running_max(can_be_met.cast("int"), own_row=False))
         .with_columns(active_orders=active + or_zero("raised_before"))
     )

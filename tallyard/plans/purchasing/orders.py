@@ -5,13 +5,13 @@ Those that write append the new orders to ``reorders``, and with ``audit`` an en
 """
 
 import logging
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.verdicts import with_constraint
-from tallyard.operators import ordering
+from tallyard.operators import order_terms, ordering
 from tallyard.operators.audit_trail import IMAGE_COLUMNS
 from tallyard.operators.ordering import order_changes
 from tallyard.operators.reorder_loop import replay_usage
@@ -25,6 +25,17 @@ from tallyard.sources.store import Store
 
 log = logging.getLogger(__name__)
 
+_REQUEST_VERDICT = (
+    "seq",
+    "res_id",
+    "approved_by",
+    "outcome",
+    "error_code",
+    "quantity",
+    "order_date",
+    "expected_delivery",
+)
+
 
 @releases_stages
 def reorder_sweep(
@@ -81,16 +92,41 @@ def create_reorders(
         rejected_reorder_requests=ordering.rejected_requests(attempts),
         reorder_requests=Consumed(),
     )
-    return ordering.with_order_columns(attempts).select(
-        "seq",
-        "res_id",
-        "approved_by",
-        "outcome",
-        "error_code",
-        "quantity",
-        "order_date",
-        "expected_delivery",
+    return ordering.with_order_columns(attempts).select(*_REQUEST_VERDICT)
+
+
+@releases_stages
+def create_reorders_within_terms(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    week_start: date = DEFAULT_AS_OF.date(),
+    max_wait_weeks: int = order_terms.MAX_WAIT_WEEKS,
+    audit: bool = False,
+) -> DataFrame:
+    """Meet requests for orders within the suppliers' agreed terms; return the verdicts.
+
+    An order is sized for the agreed lead time, raised to the minimum value and cut to the weekly
+    capacity. It is dated in the first week that has room for it beside the stored orders and the
+    earlier requests, at most ``max_wait_weeks`` later.
+
+    Weeks begin on the weekday of ``week_start``. Also writes ``rejected_reorder_requests``.
+    """
+    source = Store(spark, data_dir)
+    names = ("reorder_requests", "reorders", "stock_resources", "supplier_terms")
+    requests, reorders, *tables = source.tables(*names)
+    agreed, usage = stage(order_terms.resource_terms(*tables)), usage_in_reach(source, requests)
+    attempts = stage(
+        order_terms.judge_requests(requests, agreed, reorders, usage, week_start, max_wait_weeks)
+    )
+    source.publish(
+        out_dir,
+        **inserts(source, "reorders", attempts.where(ordering.is_created()), audit, order_changes),
+        rejected_reorder_requests=ordering.rejected_requests(attempts),
+        reorder_requests=Consumed(),
     )
+    return attempts.select(*_REQUEST_VERDICT)
 
 
 @releases_stages

@@ -1,11 +1,13 @@
 """Read-only checks of the tables."""
 
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyard.operators import integrity
+from tallyard.operators import integrity, order_terms
 from tallyard.operators.loading import STOCK_TABLES
+from tallyard.rules import DEFAULT_AS_OF
 from tallyard.sources.schemas import FEEDS, STORED_TABLES
 from tallyard.sources.store import Store
 
@@ -37,3 +39,15 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_order_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders with missing or impossible stamps, and second open orders for the same resource."""
     return integrity.check_order_lifecycle(Store(spark, data_dir).read("reorders"))
+
+
+def check_supplier_terms(
+    spark: SparkSession, data_dir: str, *, week_start: date = DEFAULT_AS_OF.date()
+) -> DataFrame:
+    """Orders below the supplier's minimum, beyond its weekly capacity or due before its lead time.
+
+    Orders are valued at present prices. Weeks begin on the weekday of ``week_start``.
+    """
+    names = ("reorders", "stock_resources", "supplier_terms")
+    reorders, *tables = Store(spark, data_dir).tables(*names)
+    return order_terms.breaches(reorders, order_terms.resource_terms(*tables), week_start)
