@@ -3,7 +3,8 @@
 Deliveries change which draws are accepted, and those size the next order, so each resource is a
 small state machine. Spark sorts its draws and says, for each, how many earlier ones have left the
 lookback by then. The machine therefore keeps no draws, only the places at which it turned from
-accepting to refusing or back, and it streams through a resource of any size.
+accepting to refusing or back, and it streams through a resource of any size. Several machines with
+different settings can read the same draws side by side.
 
 A large resource is cut into slices. One in which every draw has the same fate, and no order is
 raised or delivered, is booked from its totals. The others are replayed one per pass, so the passes
@@ -29,7 +30,7 @@ from pyspark.sql.types import StructType
 from tallyard import rules
 from tallyard.functions.amounts import AMOUNT, TOTAL, from_hundredths, or_zero, to_hundredths
 from tallyard.functions.dates import SECONDS_PER_DAY, days, moment, seconds_between
-from tallyard.functions.text import json_object, record
+from tallyard.functions.text import record
 from tallyard.primitives.batches import Batches, map_rows, rows_of
 from tallyard.primitives.keyed import union_all
 from tallyard.primitives.measures import running_sum
@@ -37,14 +38,15 @@ from tallyard.primitives.ordered import OrderedGroups
 from tallyard.primitives.slicing import SLICE
 from tallyard.sources.scratch import stage
 
-_LEAD_MICROSECONDS = rules.LEAD_DAYS * SECONDS_PER_DAY * 10**6
+_DAY_MICROSECONDS = SECONDS_PER_DAY * 10**6
 _LARGEST_ORDER = int(rules.LARGEST_ORDER * 100)
 _EPOCH = datetime(1970, 1, 1)
 _ORDER_AMOUNTS = {"stock_after": TOTAL, "quantity": AMOUNT, "refused_quantity": TOTAL}
+_TOTAL_AMOUNTS = ("accepted", "refused", "delivered", "closing_stock")
 
 # Each row has an order, a refused draw, a resource's totals or the state from which it goes on.
 _ANSWER = """
-    res_id bigint,
+    res_id bigint, trial int,
     raised struct<cycle: bigint, log_id: bigint, order_date: timestamp_ntz, stock_after: bigint,
                   quantity: bigint, refused_quantity: bigint>,
     totals struct<orders: bigint, accepted_draws: bigint, refused_draws: bigint, accepted: bigint,
@@ -75,14 +77,30 @@ def replay_usage(resources: DataFrame, usage: DataFrame) -> Replay:
     Its ``order_id`` is the ``log_id`` of that draw, and so is the same in every run.
     """
     opening_stock = to_hundredths(F.col("stock_level"))
-    opening = json_object(stock=opening_stock, threshold=to_hundredths(F.col("threshold")))
+    opening = _sole_account(stock=opening_stock, threshold=to_hundredths(F.col("threshold")))
     answers = _answers(resources.select("res_id", opening.alias("state")), usage)
     totals = answers.where(F.col("totals").isNotNull()).select("res_id", "totals.*")
     totals = resources.select("res_id", opening_stock.alias("stock")).join(totals, "res_id", "left")
     totals = totals.withColumn("closing_stock", F.coalesce("closing_stock", "stock")).drop("stock")
-    sums = ("accepted", "refused", "delivered", "closing_stock")
-    amounts = {name: from_hundredths(F.col(name)) for name in sums}
-    return Replay(_orders(answers), totals.fillna(0).withColumns(amounts))
+    return Replay(_orders(answers), _in_amounts(totals.fillna(0)))
+
+
+def replay_trials(trials: DataFrame, usage: DataFrame) -> DataFrame:
+    """Add the totals of a replay to each of a few trials per resource, sorting the draws once.
+
+    Each ``trial`` has its own opening ``stock_level``, ``threshold``, ``lead_days`` and
+    ``smallest_lot``. Those of a resource without positive draws are left out.
+    """
+    account = record(
+        trial=F.col("trial"),
+        lead_days=F.col("lead_days"),
+        stock=to_hundredths(F.col("stock_level")),
+        **{name: to_hundredths(F.col(name)) for name in ("threshold", "smallest_lot")},
+    )
+    states = trials.groupBy("res_id").agg(F.to_json(F.collect_list(account)).alias("state"))
+    finished = _answers(states, usage).where(F.col("totals").isNotNull())
+    totals = _in_amounts(finished.select("res_id", "trial", "totals.*"))
+    return trials.join(totals, ["res_id", "trial"])
 
 
 def resume_replay(accounts: DataFrame, settled: DataFrame, usage: DataFrame) -> Resumed:
@@ -101,7 +119,7 @@ def resume_replay(accounts: DataFrame, settled: DataFrame, usage: DataFrame) ->
     )
     # The settled draws and the last order are put back, for the machine to book them once more.
     stock = F.col("position") + or_zero("settled_quantity") - or_zero(order["quantity"])
-    state = json_object(
+    state = _sole_account(
         stock=to_hundredths(stock),
         threshold=to_hundredths(F.col("threshold")),
         cycle=or_zero(order["cycle"]),
@@ -116,6 +134,15 @@ def resume_replay(accounts: DataFrame, settled: DataFrame, usage: DataFrame) ->
     return Resumed(_orders(answers), refusals)
 
 
+def _sole_account(**fields: Column) -> Column:
+    """A ``state``, which is a JSON list of accounts, for a resource that has just one."""
+    return F.to_json(F.array(record(**fields)))
+
+
+def _in_amounts(totals: DataFrame) -> DataFrame:
+    return totals.withColumns({name: from_hundredths(F.col(name)) for name in _TOTAL_AMOUNTS})
+
+
 def _answers(states: DataFrame, usage: DataFrame) -> DataFrame:
     draws = (
         _with_lapsed(usage)
@@ -161,6 +188,9 @@ class _Account:
 
     stock: int
     threshold: int
+    trial: int = 0
+    lead_days: int = rules.LEAD_DAYS
+    smallest_lot: int = 0
     settled: int = 0
     lists_refusals: bool = False
     draws: int = 0
@@ -174,7 +204,8 @@ class _Account:
 
     def is_due(self, time: int) -> bool:
         """Whether an open order has arrived by then."""
-        return bool(self.order) and self.order["order_date"] + _LEAD_MICROSECONDS <= time
+        ordered_by = time - self.lead_days * _DAY_MICROSECONDS
+        return bool(self.order) and self.order["order_date"] <= ordered_by
 
     def receive(self) -> dict:
         """Close the open order, and return it."""
@@ -203,15 +234,16 @@ class _Account:
                 }
         return accepts
 
-    def passes_over(self, stretch: _Stretch) -> bool:
-        """Book a whole slice if its totals show that nothing else happens in it."""
+    def is_quiet(self, stretch: _Stretch) -> bool:
+        """Whether a slice's totals show that its draws share one fate and nothing else happens."""
         accepts = stretch.asked <= self.stock
         needs_rows = not accepts and (self.lists_refusals or stretch.smallest <= self.stock)
         closing = self.stock - stretch.asked * accepts
-        if needs_rows or self.is_due(stretch.last_time) or self._wants_order(closing):
-            return False
-        self._book(stretch.draws, stretch.asked, accepts)
-        return True
+        return not (needs_rows or self.is_due(stretch.last_time) or self._wants_order(closing))
+
+    def pass_over(self, stretch: _Stretch) -> None:
+        """Book a quiet slice from its totals."""
+        self._book(stretch.draws, stretch.asked, stretch.asked <= self.stock)
 
     def totals(self) -> tuple[int, ...]:
         """The figures of the whole replay."""
@@ -242,8 +274,8 @@ class _Account:
         count = self.accepted_draws - accepted_draws - accepts * (lapsed_draws - draws)
         used = self.accepted - accepted - accepts * (lapsed - asked)
         least = self.threshold * rules.THRESHOLD_MULTIPLE
-        wanted = max(used * (rules.COVER_DAYS + rules.LEAD_DAYS) // max(count, 1), least)
-        return (wanted + 50) // 100 * 100 or least
+        wanted = max(used * (rules.COVER_DAYS + self.lead_days) // max(count, 1), least)
+        return max((wanted + 50) // 100 * 100 or least, self.smallest_lot)
 
 
 def _with_lapsed(usage: DataFrame) -> OrderedGroups:
@@ -295,23 +327,28 @@ def _replay(draws: DataFrame, following: Mapping[int, _Stretch]) -> DataFrame:
     def step(batches: Batches) -> Iterator[dict]:
         for (res_id, number), rows in groupby(_as_numbers(batches), itemgetter(0, 1)):
             first = next(rows)
-            account = _Account(**json.loads(first[2]))
+            accounts = [_Account(**fields) for fields in json.loads(first[2])]
             # A replay that goes on has its state on a row of its own, without a time.
             for _, _, _, time, log_id, *draw in rows if first[3] is None else chain([first], rows):
-                if account.is_due(time):
-                    yield {"res_id": res_id, "raised": account.receive()}
-                if not account.draw(time, log_id, *draw) and account.lists_refusals:
-                    yield {"res_id": res_id, "refused_id": log_id}
-
-            while (stretch := following.get(number)) and account.passes_over(stretch):
-                number = stretch.number
+                for account in accounts:
+                    if account.is_due(time):
+                        yield {"res_id": res_id, "raised": account.receive()}
+                    if not account.draw(time, log_id, *draw) and account.lists_refusals:
+                        yield {"res_id": res_id, "refused_id": log_id}
+
+            stretch = following.get(number)
+            while stretch and all(account.is_quiet(stretch) for account in accounts):
+                for account in accounts:
+                    account.pass_over(stretch)
+                stretch = following.get(stretch.number)
             if stretch:
-                state = json.dumps(asdict(account))
+                state = json.dumps(list(map(asdict, accounts)))
                 yield {"res_id": res_id, "state": state, "resume_at": stretch.number}
                 continue
-            if account.order:
-                yield {"res_id": res_id, "raised": account.receive()}
-            yield {"res_id": res_id, "totals": account.totals()}
+            for account in accounts:
+                if account.order:
+                    yield {"res_id": res_id, "raised": account.receive()}
+                yield {"res_id": res_id, "trial": account.trial, "totals": account.totals()}
 
     in_order = draws.sortWithinPartitions("res_id", "time", "log_id").select(
         "res_id", SLICE, "state", "time", "log_id", "quantity", "lapsed_draws", "lapsed"

@@ -5,12 +5,14 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyard.models import lateness, procurement, supply_plan
+from tallyard.models import lateness, procurement, supply_plan, thresholds
 from tallyard.models.linear import classifier_quality
 from tallyard.models.lot_sizing import Rates
 from tallyard.models.procurement import Costs
 from tallyard.models.supply_plan import PLAIN, PLAN
+from tallyard.operators.order_terms import resource_terms
 from tallyard.rules import DEFAULT_AS_OF
+from tallyard.sources.scratch import releases_stages
 from tallyard.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -102,3 +104,24 @@ def joint_replenishment_plan(
     costs = Costs(per_order, per_line, yearly_holding_share, downtime_multiple)
     facts = procurement.planning_facts(*tables, as_of, demand_days)
     return procurement.order_plan(facts, as_of, costs)
+
+
+@releases_stages
+def threshold_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    target_percent: float = thresholds.TARGET_PERCENT,
+) -> DataFrame:
+    """The lowest threshold under which automatic reordering would have kept up with past usage.
+
+    From half to eight times the present threshold are tried, under the supplier's lead time and
+    minimum order. Keeping up means serving ``target_percent`` of the quantity asked for. Writes
+    the totals of all ``threshold_trials``.
+    """
+    source = Store(spark, data_dir)
+    usage, *tables = source.tables("usage_log", "stock_resources", "supplier_terms")
+    trials = thresholds.threshold_trials(resource_terms(*tables), usage)
+    written = source.publish(out_dir, threshold_trials=trials)
+    return thresholds.best_thresholds(written.read("threshold_trials"), target_percent)

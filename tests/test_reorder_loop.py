@@ -20,13 +20,15 @@ from tests.worked.tables import draws, rows
 START, WEEK, LOOKBACK = datetime(2025, 1, 1), timedelta(days=7), timedelta(days=30)
 
 
-def plain_loop(resource: dict, usage: list[dict]) -> tuple[list[tuple], tuple]:
+def plain_loop(
+    resource: dict, usage: list[dict], lead_days: int = 7, smallest_lot: Decimal | int = 0
+) -> tuple[list[tuple], tuple]:
     """One resource's orders and totals."""
     res_id, stock, threshold = (resource[it] for it in ("res_id", "stock_level", "threshold"))
     raised, accepted, refused, order = [], [], [], None
     own = [it for it in usage if it["res_id"] == res_id and it["quantity_used"] > 0]
     for time, log_id, asked in sorted(map(itemgetter("date_used", "log_id", "quantity_used"), own)):
-        if order and order[3] + WEEK <= time:
+        if order and order[3] + timedelta(lead_days) <= time:
             stock, order = stock + order[5], None
         if asked <= stock:
             stock -= asked
@@ -37,8 +39,9 @@ def plain_loop(resource: dict, usage: list[dict]) -> tuple[list[tuple], tuple]:
                 order[6] += asked
         if stock < threshold and not order:
             recent = [Fraction(it) for when, it in accepted if when >= time - LOOKBACK] or [0]
-            size = max(37 * Fraction(sum(recent), len(recent)), 2 * Fraction(threshold))
-            size = math.floor(size + Fraction(1, 2)) or 2 * threshold
+            cover = (30 + lead_days) * Fraction(sum(recent), len(recent))
+            size = max(cover, 2 * Fraction(threshold))
+            size = max(math.floor(size + Fraction(1, 2)) or 2 * threshold, smallest_lot)
             if 0 < size < 10**8:
                 raised.append(order := [res_id, len(raised) + 1, log_id, time, stock, size, 0])
     used, delivered = sum(it for _, it in accepted), sum(it[5] for it in raised)
