@@ -6,6 +6,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from tallyard.plans import ad_hoc
 from tallyard.plans.compliance import gating, lookups, trail
 from tallyard.plans.compliance import reports as compliance_reports
 from tallyard.plans.consumption import patterns
@@ -48,8 +49,11 @@ AREAS: dict[str, dict[str, Job]] = {
 
 JOBS: dict[str, Job] = {name: job for jobs in AREAS.values() for name, job in jobs.items()}
 
-# The command line also offers the reads that need a job's output and something to look for.
-COMMANDS: dict[str, Job] = JOBS | {"read_audit_trail": lookups.read_audit_trail}
+# The command line also offers the reads that must be told what to look for.
+COMMANDS: dict[str, Job] = JOBS | {
+    "read_audit_trail": lookups.read_audit_trail,
+    "run_sql": ad_hoc.run_sql,
+}
 
 
 def purpose(job: Job) -> str:

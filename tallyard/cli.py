@@ -24,11 +24,13 @@ def build_parser(jobs: Mapping[str, Job] = COMMANDS) -> argparse.ArgumentParser:
         command.add_argument("--show", type=int, default=20, help="result rows to print")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
+                required = parameter.default is parameter.empty
                 command.add_argument(
                     f"--{parameter.name.replace('_', '-')}",
                     **_parsing(parameter.annotation),
                     default=parameter.default,
-                    help="default: %(default)s",
+                    required=required,
+                    help=None if required else "default: %(default)s",
                 )
     return parser
 

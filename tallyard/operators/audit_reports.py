@@ -14,6 +14,9 @@ from tallyard.primitives.keyed import union_all
 # The list of denials shows this many characters of each message.
 MESSAGE_WIDTH = 50
 
+LISTED_DENIALS = 10
+LISTED_USERS = 5
+
 
 def since(audit_log: DataFrame, start: datetime) -> DataFrame:
     """The entries from a time on."""
@@ -39,7 +42,7 @@ def by_table(entries: DataFrame) -> DataFrame:
     return counts.orderBy(*map(F.asc_nulls_last, kinds))
 
 
-def latest_denials(entries: DataFrame, count: int = 10) -> DataFrame:
+def latest_denials(entries: DataFrame, count: int = LISTED_DENIALS) -> DataFrame:
     """The latest denied operations, newest first."""
     return (
         entries.where(F.col("status") == rules.DENIED)
@@ -56,7 +59,7 @@ def latest_denials(entries: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
-def busiest_users(entries: DataFrame, count: int = 5) -> DataFrame:
+def busiest_users(entries: DataFrame, count: int = LISTED_USERS) -> DataFrame:
     """The users with the most entries."""
     counts = entries.groupBy("user_name").agg(F.count("*").alias("operation_count"))
     return counts.orderBy(F.desc("operation_count"), F.desc("user_name")).limit(count)

@@ -1,4 +1,4 @@
-"""The low-stock and the monthly report as SQL table functions, with named and default arguments.
+"""The stock reports and the monthly report as SQL table functions, with named and default arguments.
 
 They are defined in SQL over views, so Spark plans a call together with the query around it.
 """
@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions import stock
-from tallyard.operators.stock_reports import LOW_STOCK_PERCENT, with_outlook
+from tallyard.operators.stock_reports import LOW_STOCK_PERCENT, stock_headroom, with_outlook
 from tallyard.primitives.ordered import numbered
 from tallyard.sources.scratch import stage
 
 OUTLOOK_VIEW = "stock_outlook"
 USAGE_VIEW = "reported_usage"
 NAMES_VIEW = "resource_names"
+HEADROOM_VIEW = "ranked_headroom"
 
 _IS_LOW = "stock_level * 100 < threshold * percentage"
 
@@ -35,6 +36,18 @@ _LOW_STOCK = f"""
         WHERE {_IS_LOW}
 """
 
+_BRIEF = f"""
+    CREATE OR REPLACE TEMPORARY FUNCTION low_stock_brief(
+        percentage DECIMAL(20,10) DEFAULT {LOW_STOCK_PERCENT}
+    ) RETURNS TABLE
+    RETURN SELECT res_id, name, stock_level, threshold FROM {OUTLOOK_VIEW} WHERE {_IS_LOW}
+"""
+
+_HEADROOM = f"""
+    CREATE OR REPLACE TEMPORARY FUNCTION stock_headroom() RETURNS TABLE
+    RETURN SELECT * FROM {HEADROOM_VIEW}
+"""
+
 _MONTH_START = "make_timestamp_ntz(coalesce(year, {year}), coalesce(month, {month}), 1, 0, 0, 0)"
 
 _MONTHLY = f"""
@@ -55,10 +68,11 @@ _MONTHLY = f"""
 def register_reports(
     resources: DataFrame, suppliers: DataFrame, usage: DataFrame, as_of: datetime
 ) -> None:
-    """Define two table functions in the session, over the tables as they are now.
+    """Define four table functions in the session, over the tables as they are now.
 
-    ``low_stock_report([percentage])`` and ``monthly_report([month[, year]])`` give the rows of the
-    jobs of those names. An omitted or null month or year is that of ``as_of``.
+    ``low_stock_report([percentage])``, ``low_stock_brief([percentage])``, ``stock_headroom()`` and
+    ``monthly_report([month[, year]])`` give the rows of the jobs of those names. An omitted or null
+    month or year is that of ``as_of``.
     """
     spark, level, threshold = resources.sparkSession, F.col("stock_level"), F.col("threshold")
     can_be_low = resources.where((threshold != 0) | (level < 0))
@@ -67,5 +81,8 @@ def register_reports(
     outlook.createOrReplaceTempView(OUTLOOK_VIEW)
     usage.select("res_id", "date_used", "quantity_used").createOrReplaceTempView(USAGE_VIEW)
     resources.select("res_id", "name").createOrReplaceTempView(NAMES_VIEW)
+    stock_headroom(resources).createOrReplaceTempView(HEADROOM_VIEW)
     spark.sql(_LOW_STOCK.format(others=", ".join(outlook.columns[1:])))
+    spark.sql(_BRIEF)
+    spark.sql(_HEADROOM)
     spark.sql(_MONTHLY.format(year=as_of.year, month=as_of.month))

@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyard.operators import audit_reports, investigations
+from tallyard.operators import audit_reports, investigations, sql_compliance
 from tallyard.rules import DEFAULT_AS_OF
 from tallyard.sources.store import Store
 
@@ -83,6 +83,39 @@ def audit_top_users(
     return audit_reports.busiest_users(entries)
 
 
+def register_sql_compliance(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF
+) -> None:
+    """Make the sections of the audit report and the calendar rule callable by name from SQL."""
+    audit_log, holidays = Store(spark, data_dir).tables("audit_log", "holidays")
+    sql_compliance.register_audit_reports(audit_log, as_of, REPORT_DAYS)
+    sql_compliance.register_calendar_rule(holidays, as_of)
+
+
+def sql_audit_reports(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF, days_back: int = 30
+) -> DataFrame:
+    """Each user's denials, and the changes that got past the gate, through the SQL reports."""
+    register_sql_compliance(spark, data_dir, as_of=as_of)
+    return spark.sql(
+        """
+        WITH judged AS (
+            SELECT user_name, status,
+                   table_name = 'RESOURCES' AND operation_type IN ('INSERT', 'UPDATE', 'DELETE')
+                   AND operation_restriction(date(operation_date)) IS NOT NULL AS is_restricted
+            FROM audit_entries(:days_back)
+        ), per_user AS (
+            SELECT user_name, count(*) AS operations, count_if(status = 'DENIED') AS denied,
+                   count_if(is_restricted AND status = 'SUCCESS') AS passed_on_closed_days
+            FROM judged GROUP BY user_name
+        )
+        SELECT per_user.*, operation_count IS NOT NULL AS among_busiest
+        FROM per_user LEFT JOIN audit_top_users(days_back => :days_back) USING (user_name)
+        """,
+        args={"days_back": days_back},
+    )
+
+
 def recent_audit(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
     """The last entries written to the audit log."""
     return audit_reports.newest_entries(_audit_log(spark, data_dir), count)

@@ -82,7 +82,7 @@ def sql_stock_metrics(
 def register_sql_reports(
     spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF
 ) -> None:
-    """Make ``low_stock_report`` and ``monthly_report`` callable as tables from SQL."""
+    """Make the low-stock, headroom and monthly reports callable as tables from SQL."""
     tables = Store(spark, data_dir).tables("stock_resources", "suppliers", "usage_log")
     sql_reports.register_reports(*tables, as_of)
 

@@ -60,6 +60,7 @@ def test_top_rows_are_found_without_a_shuffle(spark, odd_dir, plan_of, name):
     [
         "sql_stock_metrics",
         "sql_stock_reports",
+        "sql_audit_reports",
         "audit_auto_reorders",
         "violation_compliance_report",
         "compliance_summary",

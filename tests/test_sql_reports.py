@@ -1,12 +1,13 @@
 """The reports called from SQL beside the jobs of the same names."""
 
 from datetime import datetime
+from inspect import signature
 
 import pytest
 
 from tallyard.plans.consumption.reports import monthly_report
 from tallyard.plans.stock.metrics import register_sql_reports
-from tallyard.plans.stock.reports import low_stock_report
+from tallyard.plans.stock.reports import low_stock_brief, low_stock_report, stock_headroom
 from tests.support import assert_same_rows
 
 AS_OF = datetime(2025, 12, 20, 6)
@@ -14,6 +15,9 @@ CALLS = {
     "low_stock_report()": (low_stock_report, {}),
     "low_stock_report(percentage => 99.95)": (low_stock_report, {"percent": 99.95}),
     "low_stock_report(-250)": (low_stock_report, {"percent": -250}),
+    "low_stock_brief()": (low_stock_brief, {}),
+    "low_stock_brief(percentage => 150)": (low_stock_brief, {"percent": 150}),
+    "stock_headroom()": (stock_headroom, {}),
     "monthly_report()": (monthly_report, {}),
     "monthly_report(NULL, NULL)": (monthly_report, {}),
     "monthly_report(3)": (monthly_report, {"month": 3}),
@@ -32,7 +36,8 @@ def session(spark, odd_dir):
 def test_a_call_gives_the_rows_and_columns_of_its_job(session, odd_dir, at_once, call):
     def both(call: str) -> list[tuple]:
         job, options = CALLS[call]
-        results = session.sql(f"FROM {call}"), job(session, odd_dir, as_of=AS_OF, **options)
+        dated = {"as_of": AS_OF} if "as_of" in signature(job).parameters else {}
+        results = session.sql(f"FROM {call}"), job(session, odd_dir, **dated, **options)
         return [(result.dtypes, result.collect()) for result in results]
 
     (columns, rows), (expected_columns, expected) = at_once(both)
