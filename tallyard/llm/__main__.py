@@ -15,8 +15,11 @@ REPORTS = (
     jobs.source_mix,
     jobs.token_output,
     jobs.token_alignments,
+    jobs.vocabulary_map,
     jobs.conversation_repairs,
+    jobs.repaired_conversations,
     jobs.exact_duplicates,
+    jobs.new_documents,
 )
 
 if __name__ == "__main__":

@@ -18,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -158,6 +158,24 @@ def align_tokens(docs: DataFrame, pair: TokenizerPair, *, text_col: str = "text"
     )
 
 
+def carried_over(values_a: str) -> Column:
+    """Over :func:`align_tokens`: a column of one number per A token, as one number per B token.
+
+    Each group's B tokens share the sum of its A tokens equally. Log-probabilities or loss weights
+    thus keep their total over every stretch of text that both tokenizers can tell apart. The result
+    is null unless there is exactly one value per A token, and a null value makes its group null.
+    """
+
+    def shares(group: Column, number: Column) -> Column:
+        before = F.get("groups", number - 1)
+        start_a, start_b = (F.coalesce(before[end], F.lit(0)) for end in ("end_a", "end_b"))
+        places, size = F.sequence(start_a, group["end_a"] - 1), group["end_b"] - start_b
+        total = F.aggregate(places, F.lit(0.0), lambda so_far, at: so_far + F.get(values_a, at))
+        return F.array_repeat(total / size, size)
+
+    return F.when(F.size(values_a) == F.size("ids_a"), F.flatten(F.transform("groups", shares)))
+
+
 def count_links(aligned: DataFrame) -> DataFrame:
     """Each ``id_a`` and ``id_b`` that are among the ``links`` of any text, with their ``count``."""
 
@@ -172,6 +190,18 @@ def count_links(aligned: DataFrame) -> DataFrame:
     return pairs.agg(F.sum("counts").alias("count"))
 
 
+def map_vocabulary(counts: DataFrame) -> DataFrame:
+    """Each ``id_b`` of the :func:`count_links`, with the ``id_a`` that most of its ``links`` have.
+
+    ``share`` says how many of them that is. Of tied A ids the smallest is taken.
+    """
+    return counts.groupBy("id_b").agg(
+        F.min_by("id_a", F.struct(-F.col("count"), "id_a")).alias("id_a"),
+        F.sum("count").alias("links"),
+        (F.max("count") / F.sum("count")).alias("share"),
+    )
+
+
 def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     """Add how usual each text's ``links`` are by the :func:`count_links` of any corpus.
 

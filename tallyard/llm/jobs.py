@@ -1,4 +1,4 @@
-"""The operators applied to a folder's tables, each giving one row per document or conversation."""
+"""The operators applied to a folder's tables, most giving one row per document or conversation."""
 
 import zlib
 from collections.abc import Iterator
@@ -15,11 +15,12 @@ from pyspark.sql.pandas.types import from_arrow_type
 from tallyard.llm import alignment
 from tallyard.llm.array_files import output_folder
 from tallyard.llm.chunk_fingerprints import add_fingerprints
-from tallyard.llm.conversations import plan_repairs
+from tallyard.llm.conversations import plan_repairs, repair_conversations
 from tallyard.llm.corpus import stage_and_release
 from tallyard.llm.decontamination import flag_contaminated
+from tallyard.llm.digest_index import DigestIndex
 from tallyard.llm.encoding import Encoder
-from tallyard.llm.exact_dedup import exact_groups
+from tallyard.llm.exact_dedup import drop_exact_duplicates, exact_groups
 from tallyard.llm.expressions import hex_digits
 from tallyard.llm.kneser_ney import score_texts, train_ngram_model
 from tallyard.llm.language_id import identify_languages, train_language_model
@@ -178,12 +179,25 @@ def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def vocabulary_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each token of the second tokenizer, that of the first which usually ends with it."""
+    texts, pair = read_table(spark, data_dir).select("text"), default_tokenizer_pair()
+    links = alignment.Alignment.links, alignment.LINK_COLUMN
+    counts = alignment.count_links(alignment.describe_alignments(texts, pair, *links))
+    return alignment.map_vocabulary(counts)
+
+
 def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the faults of each of the ``conversations``, and list the cheapest edits to mend it."""
     turns = read_table(spark, data_dir, "conversations")
     return repair_report(turns, turns)
 
 
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of the ``conversations`` after their cheapest repair, ready for training."""
+    return repair_conversations(read_table(spark, data_dir, "conversations"))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Group the texts that differ only in the case of A to Z. The largest id of each group stays.
 
@@ -193,6 +207,31 @@ def exact_duplicates(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return groups.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def new_documents(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    history_dir: str | None = None,
+    index_dir: str | None = None,
+) -> DataFrame:
+    """Keep one copy of each text of a crawl that no earlier crawl has; return those documents.
+
+    They are stored as the ``documents`` of ``out_dir``, beside the ``index`` for the next crawl.
+    ``history_dir`` names or matches the folders of the documents kept so far. ``index_dir`` is
+    their index, which is otherwise built from them. An id must not recur in a later crawl.
+    """
+    if index_dir and not history_dir:
+        raise ValueError("the hits of an index are checked against its history, so give both")
+    docs, home = read_table(spark, data_dir), output_folder(spark, out_dir).uri
+    history = read_table(spark, history_dir) if history_dir else docs.where("false")
+    index = DigestIndex.load(spark, index_dir) if index_dir else DigestIndex.build(history)
+    drop_exact_duplicates(docs, index, history).write.parquet(f"{home}/documents.parquet")
+    fresh = read_table(spark, home)
+    index.updated(fresh, f"{home}/index")
+    return fresh
+
+
 def cyclic_weights(docs: DataFrame) -> DataFrame:
     """Weights of 1, 2, 3, 1 and so on for the sources in order of their names, null last."""
     sources = stage_and_release(docs.select("source").distinct())

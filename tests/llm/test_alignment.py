@@ -12,11 +12,12 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as search_settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tallyard.llm import jobs
-from tallyard.llm.alignment import align_tokens, count_links, score_links
+from tallyard.llm.alignment import align_tokens, carried_over, count_links, score_links
 from tallyard.llm.encoding import tokenizer_file
 from tallyard.llm.galloping import Lists, gallop
 from tallyard.llm.tokenizer_pair import TokenizerPair
@@ -123,6 +124,28 @@ def test_groups_and_overlaps_are_those_of_all_byte_ranges(spark, texts, swapped)
     assert shorter == {-1, 0, 1}
 
 
+def test_values_are_carried_over_group_by_group(spark, pair, texts):
+    texts = [*texts, prose(random.Random(2), 60_000, next(iter(SYLLABLES)))]
+    aligned = align_tokens(documents(spark, enumerate(texts)), pair).withColumns(
+        {"fitting": F.transform("ids_a", lambda it: -it), "surplus": F.array_append("ids_a", 0)}
+    )
+    carried = {name: carried_over(name) for name in ("fitting", "surplus")}
+    found = by_id(aligned.withColumns(carried), *carried)
+    for number, groups in enumerate(map(plain_groups, texts)):
+        assert found[number] == ([-sum(a) / len(b) for a, b in groups for _ in b], None)
+
+
+def test_each_b_id_is_mapped_to_its_commonest_and_then_smallest_partner(spark, texts, tmp_path):
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    counts, expected = plain_links(texts), []
+    for id_b in sorted({id_b for _, id_b in counts}):
+        partners = {a: count for (a, b), count in sorted(counts.items()) if b == id_b}
+        id_a, links = max(partners, key=partners.get), sum(partners.values())
+        expected.append((id_b, id_a, links, partners[id_a] / links))
+    assert sorted(jobs.vocabulary_map(spark, str(tmp_path)).collect()) == expected
+    assert 0.5 in {share for *_, share in expected}
+
+
 def test_links_are_counted_over_the_corpus_and_unseen_ones_score_nothing(spark, pair, texts):
     counts = count_links(align_tokens(documents(spark, enumerate(texts * 2)), pair))
     assert {(id_a, id_b): count for id_a, id_b, count in counts.collect()} == plain_links(texts * 2)

@@ -4,6 +4,7 @@ All turns here are made up for the tests.
 """
 
 import random
+import re
 from collections import defaultdict
 from hashlib import sha256
 from itertools import product
@@ -111,6 +112,13 @@ def test_the_sample_conversations_are_reported_as_the_search_says(spark):
     assert found == {conv_id: plain_report(own) for conv_id, own in given.items()}
 
 
+def test_repaired_conversations_have_their_roles_in_order(spark):
+    repaired = jobs.repaired_conversations(spark, sample_tables("sf0.001")).collect()
+    for own in by_conversation(repaired).values():
+        assert re.fullmatch("s?(ua)+", "".join(role[0] for _, role, _ in sorted(own)))
+    assert repaired
+
+
 def test_columns_may_have_other_names_and_others_may_clash(spark):
     rows = [("a", 1, "user", "Hi."), ("a", 2, "user", "Hello!"), ("a", 5, "assistant", "And th")]
     turns = spark.createDataFrame(rows, "chat string, step int, speaker string, said string")

@@ -85,3 +85,16 @@ def test_the_command_line_publishes_a_report(spark, folder, out_dir):
     found = by_id(report, "size", "source_size", "target", "taken")
     assert found[2] == (0, 0, 0, 0) and found[4] == (2, 2, pytest.approx(16 / 3), 6)
     assert sorted([found[1], found[3]]) == [(3, 6, pytest.approx(8 / 3), taken) for taken in (0, 3)]
+
+
+def test_each_crawl_keeps_only_the_texts_that_no_earlier_one_has(spark, tmp_path):
+    crawls = [{1: "a", 2: "A", 3: None}, {4: "a", 5: "b", 6: "", 7: "B"}, {8: "A", 9: "b", 10: "c"}]
+    kept, earlier = [], {}
+    for number, crawl in enumerate(crawls):
+        folder, out_dir = f"{tmp_path}/crawl-{number}", f"{tmp_path}/kept-{number}"
+        documents(spark, crawl.items()).write.parquet(f"{folder}/documents.parquet")
+        kept.append(by_id(jobs.new_documents(spark, folder, out_dir, **earlier), "text"))
+        earlier = {"history_dir": f"{tmp_path}/kept-*", "index_dir": f"{out_dir}/index"}
+    assert kept == [{2: "A", 3: None}, {7: "B"}, {10: "c"}]
+    with pytest.raises(ValueError, match="give both"):
+        jobs.new_documents(spark, folder, index_dir=earlier["index_dir"])
