@@ -7,7 +7,7 @@ week, ahead of that week's own requests, while a later and smaller one may still
 Each week's capacity is an account in the ledger, so a supplier may have any number of orders.
 """
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyard import rules
 from tallyard.functions import stock
 from tallyard.functions.amounts import MONEY, from_hundredths, or_zero, truncated_quotient
-from tallyard.functions.dates import DAYS_PER_WEEK, start_of_week, week_number
+from tallyard.functions.dates import DAYS_PER_WEEK, moment, start_of_week, week_number
 from tallyard.functions.text import message
 from tallyard.functions.verdicts import VERDICT_COLUMNS, Refusal, with_verdict
 from tallyard.operators import ordering
@@ -82,31 +82,29 @@ def judge_requests(
     lot = F.least(F.greatest(wanted, F.col("smallest_lot")), F.col("largest_lot"))
     size = F.when(no_lot | (wanted <= 0), 0).otherwise(lot)
     known = ordering.with_active_orders(lookup(once(requests), agreed, ["res_id"]), reorders)
-    attempts = stage(ordering.judge_attempts(known, usage, open_ended=True, size=size))
+    attempts = ordering.judge_attempts(known, usage, open_ended=True, size=size)
+    text = message("Supplier ID ", F.col("supplier_id"), " has no capacity for its minimum order")
+    refusal = Refusal(no_lot & (F.col("outcome") == "INVALID_QUANTITY"), "NO_LOT", None, text)
+    stored = _valued(reorders, agreed, week_start)
+    return _placed(stage(_overruled(attempts, refusal)), stored, week_start, max_wait_weeks)
 
-    queued = attempts.where(ordering.is_created() & F.col("largest_lot").isNotNull()).select(
+
+def judge_planned(
+    planned: DataFrame, agreed: DataFrame, reorders: DataFrame, as_of: datetime
+) -> DataFrame:
+    """Judge one planned ``order_quantity`` per resource, for the week that begins at ``as_of``.
+
+    Stored orders of that week go first. What no longer fits is refused, and left to the next plan.
+    """
+    attempts = planned.select(
         "res_id",
-        "supplier_id",
-        "weekly_capacity",
-        *CALL_ORDER,
-        week_number("ts", week_start).alias("week"),
-        (week_number("ts", week_start) + max_wait_weeks).alias("last_week"),
-        _value("size").alias("order_value"),
-    )
-    weeks = _first_weeks_with_room(queued, _valued(reorders, agreed, week_start))
-
-    supplier = message("Supplier ID ", F.col("supplier_id"))
-    too_small = message(supplier, " has a minimum order that no week's capacity can hold")
-    too_full = message(supplier, f" has no capacity left within {max_wait_weeks} weeks")
-    refusals = [
-        Refusal(no_lot & (F.col("outcome") == "INVALID_QUANTITY"), "NO_LOT", None, too_small),
-        Refusal(F.struct(*CALL_ORDER) >= F.col("given_up"), "NO_CAPACITY", None, too_full),
-        Refusal(~ordering.is_created(), *map(F.col, VERDICT_COLUMNS)),
-    ]
-    judged = with_verdict(lookup(attempts, weeks, ["res_id"]), refusals, ordering.CREATED)
-    placed = F.when(ordering.is_created(), F.greatest("ts", start_of_week("week", week_start)))
-    dates = {"order_date": placed, "expected_delivery": placed + F.make_dt_interval("lead_days")}
-    return ordering.with_order_columns(judged).withColumns(dates).drop("week", "given_up")
+        moment(as_of).alias("ts"),
+        F.col("res_id").alias("seq"),
+        F.lit(rules.SWEEP_APPROVER).alias("approved_by"),
+        F.col("order_quantity").alias("size"),
+    ).join(agreed, "res_id")
+    judged = stage(with_verdict(attempts, [ordering.invalid_size()], ordering.CREATED))
+    return _placed(judged, _valued(reorders, agreed, as_of.date()), as_of.date(), max_wait_weeks=0)
 
 
 def breaches(reorders: DataFrame, agreed: DataFrame, week_start: date) -> DataFrame:
@@ -146,6 +144,34 @@ def _valued(reorders: DataFrame, agreed: DataFrame, week_start: date) -> DataFra
     )
 
 
+def _overruled(attempts: DataFrame, refusal: Refusal) -> DataFrame:
+    """The attempts under a further refusal, which goes before the verdicts that they have."""
+    as_before = Refusal(~ordering.is_created(), *map(F.col, VERDICT_COLUMNS))
+    return with_verdict(attempts, [refusal, as_before], ordering.CREATED)
+
+
+def _placed(
+    attempts: DataFrame, stored: DataFrame, week_start: date, max_wait_weeks: int
+) -> DataFrame:
+    """Date the orders of some staged attempts, or refuse them for lack of capacity."""
+    queued = attempts.where(ordering.is_created() & F.col("largest_lot").isNotNull()).select(
+        "res_id",
+        "supplier_id",
+        "weekly_capacity",
+        *CALL_ORDER,
+        week_number("ts", week_start).alias("week"),
+        (week_number("ts", week_start) + max_wait_weeks).alias("last_week"),
+        _value("size").alias("order_value"),
+    )
+    with_weeks = lookup(attempts, _first_weeks_with_room(queued, stored), ["res_id"])
+    text = message("Supplier ID ", F.col("supplier_id"), " has no capacity left")
+    refusal = Refusal(F.struct(*CALL_ORDER) >= F.col("given_up"), "NO_CAPACITY", None, text)
+    placed = F.when(ordering.is_created(), F.greatest("ts", start_of_week("week", week_start)))
+    dates = {"order_date": placed, "expected_delivery": placed + F.make_dt_interval("lead_days")}
+    judged = ordering.with_order_columns(_overruled(with_weeks, refusal))
+    return judged.withColumns(dates).drop("week", "given_up")
+
+
 def _first_weeks_with_room(queued: DataFrame, stored: DataFrame) -> DataFrame:
     """The ``week`` in which each resource's order is placed, or else the call that is ``given_up``.
 

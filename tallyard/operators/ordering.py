@@ -62,7 +62,8 @@ def _already_on_order() -> Refusal:
     return Refusal(active > 0, ACTIVE_ORDER, -20003, text)
 
 
-def _invalid_size() -> Refusal:
+def invalid_size() -> Refusal:
+    """Refuses a ``size`` that no order can hold."""
     text = f"The order quantity must be from {rules.SMALLEST_ORDER} to {rules.LARGEST_ORDER}"
     return Refusal(~stock.is_orderable(F.col("size")), "INVALID_QUANTITY", None, text)
 
@@ -98,7 +99,7 @@ def judge_attempts(
         .measured(raised_before=running_max(can_be_met.cast("int"), own_row=False))
         .with_columns(active_orders=active + or_zero("raised_before"))
     )
-    refusals = [_unknown_resource(), _not_low(), _already_on_order(), _invalid_size()]
+    refusals = [_unknown_resource(), _not_low(), _already_on_order(), invalid_size()]
     return with_verdict(sized.rows.select(*attempts.columns, "size"), refusals, CREATED)
 
 
@@ -117,7 +118,7 @@ def judge_requests_unchecked(
     attempts = once(requests).join(resources.select("res_id", "threshold"), "res_id", "left")
     rated = with_usage_at_call(stage(attempts), usage, open_ended=True).rows
     size = stock.suggested_quantity(F.col("threshold"), stock.usage_rate())
-    refusals = [_unknown_resource(), _invalid_size()]
+    refusals = [_unknown_resource(), invalid_size()]
     return with_verdict(rated.select(*attempts.columns, size.alias("size")), refusals, CREATED)
 
 
@@ -145,7 +146,7 @@ def sweep(
         "active_orders",
         _size().alias("size"),
     )
-    return with_verdict(attempts, [_already_on_order(), _invalid_size()], CREATED)
+    return with_verdict(attempts, [_already_on_order(), invalid_size()], CREATED)
 
 
 def is_crossing() -> Column:

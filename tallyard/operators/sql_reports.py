@@ -1,4 +1,4 @@
-"""The stock reports and the monthly report as SQL table functions, with named and default arguments.
+"""The stock and monthly reports as SQL table functions, with named and default arguments.
 
 They are defined in SQL over views, so Spark plans a call together with the query around it.
 """

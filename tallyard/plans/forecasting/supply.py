@@ -10,9 +10,11 @@ from tallyard.models.linear import classifier_quality
 from tallyard.models.lot_sizing import Rates
 from tallyard.models.procurement import Costs
 from tallyard.models.supply_plan import PLAIN, PLAN
-from tallyard.operators.order_terms import resource_terms
+from tallyard.operators.order_terms import judge_planned, resource_terms
+from tallyard.operators.ordering import is_created, order_changes
+from tallyard.plans.records import inserts
 from tallyard.rules import DEFAULT_AS_OF
-from tallyard.sources.scratch import releases_stages
+from tallyard.sources.scratch import releases_stages, stage
 from tallyard.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -40,6 +42,17 @@ def late_delivery_model(
     return scored
 
 
+def _candidates_and_choices(
+    source: Store, as_of: datetime, weeks: int, rates: Rates
+) -> tuple[DataFrame, DataFrame]:
+    names = ("stock_resources", "supplier_terms", "reorders", "usage_log")
+    since = as_of - timedelta(days=supply_plan.DEMAND_DAYS)
+    resources, terms, *history = source.tables(*names, since=since)
+    candidates = supply_plan.with_terms(resources, terms)
+    facts = supply_plan.planning_facts(candidates.where("reason IS NULL"), *history, as_of, weeks)
+    return candidates, supply_plan.choose_orders(facts, weeks, rates)
+
+
 def procurement_cost_optimization(
     spark: SparkSession,
     data_dir: str,
@@ -61,12 +74,7 @@ def procurement_cost_optimization(
     ``procurement_costs`` under the plan and under the plain policy.
     """
     source, rates = Store(spark, data_dir), Rates(holding_rate, shortage_rate)
-    names = ("stock_resources", "supplier_terms", "reorders", "usage_log")
-    since = as_of - timedelta(days=supply_plan.DEMAND_DAYS)
-    resources, terms, *history = source.tables(*names, since=since)
-    candidates = supply_plan.with_terms(resources, terms)
-    facts = supply_plan.planning_facts(candidates.where("reason IS NULL"), *history, as_of, weeks)
-    chosen = supply_plan.choose_orders(facts, weeks, rates)
+    candidates, chosen = _candidates_and_choices(source, as_of, weeks, rates)
     plan, plain = (supply_plan.weekly_rows(chosen, policy, rates) for policy in (PLAN, PLAIN))
     unplanned = candidates.dropna(subset="reason").select("res_id", "supplier_id", "reason")
     written = source.publish(
@@ -81,6 +89,36 @@ def procurement_cost_optimization(
     return plan.select("res_id", "week", *figures)
 
 
+@releases_stages
+def release_planned_orders(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    weeks: int = supply_plan.DEFAULT_WEEKS,
+    holding_rate: float = Rates.holding,
+    shortage_rate: float = Rates.shortage,
+    audit: bool = False,
+) -> DataFrame:
+    """Plan ahead within the suppliers' terms, raise the first week's orders; return the verdicts.
+
+    The plan is that of ``procurement_cost_optimization``. Run it weekly on its own output: each
+    plan then counts the earlier orders as due. Appends to ``reorders``, and with ``audit`` to
+    ``audit_log``.
+    """
+    source, rates = Store(spark, data_dir), Rates(holding_rate, shortage_rate)
+    _, chosen = _candidates_and_choices(source, as_of, weeks, rates)
+    planned = supply_plan.weekly_rows(chosen, PLAN, rates).where("week = 1 AND order_quantity > 0")
+    reorders, *tables = source.tables("reorders", "stock_resources", "supplier_terms")
+    attempts = stage(judge_planned(planned, resource_terms(*tables), reorders, as_of))
+    raised = attempts.where(is_created())
+    source.publish(out_dir, **inserts(source, "reorders", raised, audit, order_changes))
+    return attempts.select(
+        "res_id", "supplier_id", "outcome", "quantity", "order_date", "expected_delivery"
+    )
+
+
 def joint_replenishment_plan(
     spark: SparkSession,
     data_dir: str,

@@ -8,6 +8,7 @@ from random import Random
 import pytest
 
 from tallyard.catalog import equivalent_sql
+from tallyard.plans.forecasting.supply import release_planned_orders
 from tallyard.plans.purchasing.orders import create_reorders, create_reorders_within_terms
 from tallyard.plans.upkeep.checks import check_supplier_terms
 from tallyard.primitives.slicing import MIN_SLICE_ROWS_SETTING
@@ -104,6 +105,30 @@ def test_a_negative_wait_is_refused(spark, inputs):
         create_reorders_within_terms(spark, inputs(), max_wait_weeks=-1)
 
 
+def test_released_orders_use_up_their_week_and_count_in_the_next_plan(spark, inputs, tmp_path):
+    def release(folder: str, as_of: datetime, weeks: int) -> list[tuple]:
+        out_dir = str(tmp_path / f"{as_of:%d}-{weeks}")
+        verdicts = release_planned_orders(spark, folder, out_dir, as_of=as_of, weeks=weeks)
+        return values(verdicts, "outcome", "quantity", "order_date", "expected_delivery")
+
+    # 70 are needed each week, from the second on. An order is so costly that few are best.
+    folder = inputs(
+        supplier_terms=rows(TERMS, (1, 0, 150, 1), order_cost=30),
+        stock_resources=rows(RESOURCES, (1, 1, 5, 1), stock_level=70),
+        usage_log=draws("date_used quantity_used", (day(-1), 300)),
+    )
+    assert release(folder, day(0), weeks=3) == [("CREATED", 140, day(0), day(7))]
+    released = Store(spark, str(tmp_path / "05-3"))
+    stored = values(released.read("reorders"), "order_id", "quantity", "status", "approved_by")
+    assert stored == [(1, 140, "Pending", "SYSTEM_AUTO")]
+    assert release(released.uri, day(7), weeks=2) == []
+
+    # The same order for a stock that is gone again leaves too little of that week.
+    delivered = released.read("reorders").replace("Pending", "Delivered")
+    used_up = released.publish(None, reorders=delivered)
+    assert release(used_up.uri, day(0), weeks=2) == [("NO_CAPACITY", None, None, None)]
+
+
 def test_breaches_begin_just_beyond_each_limit(spark, inputs):
     folder = inputs(
         supplier_terms=rows(TERMS, (1, 10, 100, 1)),
