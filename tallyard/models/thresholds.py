@@ -17,7 +17,7 @@ from tallyard.operators.reorder_loop import replay_trials
 
 # The thresholds that are tried, as percentages of the present one.
 PRESENT = 100
-TRIAL_PERCENTS = (50, PRESENT, 200, 400, 800)
+TRIAL_PERCENTS = (10, 25, 50, PRESENT, 200, 400, 800)
 
 # The share of the quantity asked for that stock should serve.
 TARGET_PERCENT = 98.0

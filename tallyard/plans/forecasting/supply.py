@@ -154,7 +154,7 @@ def threshold_backtest(
 ) -> DataFrame:
     """The lowest threshold under which automatic reordering would have kept up with past usage.
 
-    From half to eight times the present threshold are tried, under the supplier's lead time and
+    From a tenth to eight times the present threshold are tried, under the supplier's lead time and
     minimum order. Keeping up means serving ``target_percent`` of the quantity asked for. Writes
     the totals of all ``threshold_trials``.
     """

@@ -1,4 +1,4 @@
--- Each resource's draws one at a time under five thresholds, and the lowest that serves 98%.
+-- Each resource's draws one at a time under seven thresholds, and the lowest that serves 98%.
 -- Quantities and prices are hundredths until the last step.
 WITH RECURSIVE draws AS MATERIALIZED (
     SELECT res_id, date_used, (quantity_used * 100)::BIGINT AS asked,
@@ -9,7 +9,7 @@ WITH RECURSIVE draws AS MATERIALIZED (
            if(lead_weeks IS NULL, 7, 7 * least(greatest(lead_weeks, 0), 520)) AS lead_days,
            (if(unit_price > 0, unit_price, NULL) * 100)::BIGINT AS price,
            ((min_order_value * 10000)::BIGINT + price - 1) // price AS smallest
-    FROM (SELECT *, unnest([50, 100, 200, 400, 800]) AS trial FROM stock_resources)
+    FROM (SELECT *, unnest([10, 25, 50, 100, 200, 400, 800]) AS trial FROM stock_resources)
     LEFT JOIN supplier_terms USING (supplier_id)
     WHERE threshold > 0
 ), replay AS (

@@ -29,7 +29,7 @@ def test_a_longer_lead_time_needs_a_higher_threshold(spark, inputs):
         usage_log=draws("res_id date_used", *daily, quantity_used=1),
     )
     assert values(threshold_backtest(spark, folder)) == [
-        (1, 0, 8, 2, 1.0, 4, 2, 1.0, True),
+        (1, 0, 8, 2, 1.0, Decimal("0.8"), 2, 1.0, True),
         (2, 7, 8, 2, 1.0, 8, 2, 1.0, True),
         # The order leaves 7 in stock for the 20 draws before it arrives.
         (3, 21, 8, 1, 37 / 50, 32, 1, 1.0, True),
@@ -56,7 +56,7 @@ def test_every_trial_matches_a_loop_of_its_own(spark, inputs, out_dir, slice_row
         threshold_backtest(spark, folder, out_dir)
     usage, trials = read_rows(folder, "usage_log"), Store(spark, out_dir).read("threshold_trials")
     terms = {1: (14, Decimal("3333.34")), 2: (0, Decimal("14.29")), 3: (7, 0)}
-    assert values(trials, "res_id") == sorted([*terms] * 5)
+    assert values(trials, "res_id") == sorted([*terms] * 7)
     for trial in trials.collect():
         _, expected = plain_loop(trial.asDict(), usage, *terms[trial.res_id])
         assert tuple(trial[it] for it in ("res_id", *COUNTS, *AMOUNTS)) == expected
