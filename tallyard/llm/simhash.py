@@ -91,8 +91,9 @@ def hamming_links(
     itself = values.where("shared").select("segment", "value", F.col("value").alias("other"))
     neighbours = _one_bit_apart(values, cuts).unionByName(itself)
 
-    others = tiles.withColumnsRenamed({"value": "other", "tile": "other_tile", "members": "others"})
-    candidates = neighbours.join(tiles, ["segment", "value"]).join(others, ["segment", "other"])
+    own = _shuffled(tiles)
+    others = own.withColumnsRenamed({"value": "other", "tile": "other_tile", "members": "others"})
+    candidates = neighbours.join(own, ["segment", "value"]).join(others, ["segment", "other"])
     once = (F.col("value") != F.col("other")) | (F.col("tile") <= F.col("other_tile"))
     spread = candidates.where(once).repartition("segment", "value", "tile", "other", "other_tile")
 
@@ -125,6 +126,15 @@ def _members(
     return stage_and_release(labelled.select("key", "fingerprint", "component_id", is_first))
 
 
+def _shuffled(side: DataFrame) -> DataFrame:
+    """Keep a join off the driver: with this side in it, neither side is broadcast.
+
+    Spark sizes a side by the compressed file that it stems from, however many rows are exploded
+    out of that, and so takes tables that grow with the corpus for small.
+    """
+    return side.hint("merge")
+
+
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     length = min(shingle_words, len(words))
@@ -163,7 +173,7 @@ def _one_bit_apart(values: DataFrame, cuts: list[int]) -> DataFrame:
     signature = ["segment", "wildcard", "variant"]
     with_zero = variants.where(F.col("value") == F.col("variant")).select(*signature)
     with_one = variants.where(F.col("value") != F.col("variant")).select(*signature, "value")
-    return with_one.join(with_zero, signature).select(
+    return with_one.join(_shuffled(with_zero), signature).select(
         "segment", "value", F.col("variant").alias("other")
     )
 
