@@ -40,7 +40,8 @@ def of_user(store: Store, name: str, first: date = date.min, last: date = date.m
     """The entries of the user with exactly this name in a range of days, in their order."""
     days = (F.lit(day.isoformat()).cast("date") for day in (first, last))
     wanted = (F.col("user_name") == name) & F.col(_DAY).between(*days)
-    return store.read(TRAILS).where(wanted).drop(_DAY).orderBy("entry_no")
+    # A sort samples its input first. Behind a shuffle, that does not decode the files twice.
+    return store.read(TRAILS).where(wanted).drop(_DAY).repartition("entry_no").orderBy("entry_no")
 
 
 def with_id(store: Store, audit_id: int) -> DataFrame:
