@@ -1,10 +1,10 @@
 """Usage replayed under automatic reordering, where each delivery lets the next fall order again.
 
 Deliveries change which draws are accepted, and those size the next order, so each resource is a
-small state machine. Spark sorts its draws and says, for each, how many earlier ones have left the
+small state machine. Spark sorts its draws, and each is told how many earlier ones have left the
 lookback by then. The machine therefore keeps no draws, only the places at which it turned from
-accepting to refusing or back, and it streams through a resource of any size. Several machines with
-different settings can read the same draws side by side.
+accepting to refusing or back. It finds the next such place in the draws' running sum and books all
+before it at once. Several machines with different settings can read the same draws side by side.
 
 A large resource is cut into slices. One in which every draw has the same fate, and no order is
 raised or delivered, is booked from its totals. The others are replayed one per pass, so the passes
@@ -14,14 +14,15 @@ follow the order cycles and not the number of draws. Amounts are hundredths in h
 from __future__ import annotations
 
 import json
-from bisect import bisect_right
-from collections.abc import Iterator, Mapping
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
-from itertools import chain, groupby
-from operator import itemgetter
+from itertools import accumulate, groupby, pairwise
+from operator import attrgetter, itemgetter
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ from tallyard import rules
 from tallyard.functions.amounts import AMOUNT, TOTAL, from_hundredths, or_zero, to_hundredths
 from tallyard.functions.dates import SECONDS_PER_DAY, days, moment, seconds_between
 from tallyard.functions.text import record
-from tallyard.primitives.batches import Batches, map_rows, rows_of
+from tallyard.primitives.batches import Batches, group_starts, map_rows
 from tallyard.primitives.keyed import union_all
 from tallyard.primitives.measures import running_sum
 from tallyard.primitives.ordered import OrderedGroups
@@ -39,10 +40,13 @@ from tallyard.primitives.slicing import SLICE
 from tallyard.sources.scratch import stage
 
 _DAY_MICROSECONDS = SECONDS_PER_DAY * 10**6
+_LOOKBACK_MICROSECONDS = rules.LOOKBACK_DAYS * _DAY_MICROSECONDS
 _LARGEST_ORDER = int(rules.LARGEST_ORDER * 100)
 _EPOCH = datetime(1970, 1, 1)
 _ORDER_AMOUNTS = {"stock_after": TOTAL, "quantity": AMOUNT, "refused_quantity": TOTAL}
 _TOTAL_AMOUNTS = ("accepted", "refused", "delivered", "closing_stock")
+_LAPSED = ("lapsed_draws", "lapsed")
+_DRAW_COLUMNS = ("time", "log_id", "quantity", *_LAPSED)
 
 # Each row has an order, a refused draw, a resource's totals or the state from which it goes on.
 _ANSWER = """
@@ -100,7 +104,8 @@ def replay_trials(trials: DataFrame, usage: DataFrame) -> DataFrame:
     states = trials.groupBy("res_id").agg(F.to_json(F.collect_list(account)).alias("state"))
     finished = _answers(states, usage).where(F.col("totals").isNotNull())
     totals = _in_amounts(finished.select("res_id", "trial", "totals.*"))
-    return trials.join(totals, ["res_id", "trial"])
+    # The totals compress so well that Spark would broadcast far too many of them.
+    return trials.join(totals.hint("merge"), ["res_id", "trial"])
 
 
 def resume_replay(accounts: DataFrame, settled: DataFrame, usage: DataFrame) -> Resumed:
@@ -136,7 +141,7 @@ def resume_replay(accounts: DataFrame, settled: DataFrame, usage: DataFrame) ->
 
 def _sole_account(**fields: Column) -> Column:
     """A ``state``, which is a JSON list of accounts, for a resource that has just one."""
-    return F.to_json(F.array(record(**fields)))
+    return F.to_json(F.array(record(**fields, lists_orders=F.lit(True))))
 
 
 def _in_amounts(totals: DataFrame) -> DataFrame:
@@ -144,14 +149,25 @@ def _in_amounts(totals: DataFrame) -> DataFrame:
 
 
 def _answers(states: DataFrame, usage: DataFrame) -> DataFrame:
+    quantity = to_hundredths(F.col("quantity_used")).alias("quantity")
     draws = (
-        _with_lapsed(usage)
-        .joined(states, "inner")
+        usage.where(F.col("quantity_used") > 0)
+        .select("res_id", "log_id", quantity, F.col("date_used").alias("time"))
+        .dropna(subset=["res_id", "time"])
+    )
+    whole = union_all(draws, states).withColumns(
+        {SLICE: F.lit(0), **dict.fromkeys(_LAPSED, F.lit(0).cast("bigint"))}
+    )
+    events = _events(draws)
+    if not events.slicing.has_cuts:
+        return _replay(whole, {})
+    is_cut = events.slicing.in_cut_group()
+    cut = (
+        _with_lapsed(events.where(is_cut))
+        .joined(states.where(is_cut), "inner")
         .with_columns(state=F.when(F.col("is_first"), F.col("state")))
     )
-    if draws.slicing.has_cuts:
-        return _replay_in_passes(stage(draws.sliced))
-    return _replay(draws.rows.withColumn(SLICE, F.lit(0)), {})
+    return _replay_in_passes(whole.where(~is_cut), stage(cut.sliced.select(whole.columns)))
 
 
 def _orders(answers: DataFrame) -> DataFrame:
@@ -177,6 +193,20 @@ class _Stretch(NamedTuple):
     last_time: int
 
 
+class _Draws(NamedTuple):
+    """Consecutive draws of one slice, by column. ``asked`` is their running sum, from 0."""
+
+    res_id: int
+    number: int
+    state: str
+    asked: list[int]
+    time: list[int]
+    log_id: list[int]
+    quantity: list[int]
+    lapsed_draws: list[int]
+    lapsed: list[int]
+
+
 @dataclass
 class _Account:
     """One resource during its replay.
@@ -192,6 +222,7 @@ class _Account:
     lead_days: int = rules.LEAD_DAYS
     smallest_lot: int = 0
     settled: int = 0
+    lists_orders: bool = False
     lists_refusals: bool = False
     draws: int = 0
     asked: int = 0
@@ -204,35 +235,29 @@ class _Account:
 
     def is_due(self, time: int) -> bool:
         """Whether an open order has arrived by then."""
-        ordered_by = time - self.lead_days * _DAY_MICROSECONDS
-        return bool(self.order) and self.order["order_date"] <= ordered_by
+        return bool(self.order) and self._arrival() <= time
 
-    def receive(self) -> dict:
-        """Close the open order, and return it."""
+    def receive(self) -> list[dict]:
+        """Close the open order, and return it as an answer if orders are listed."""
         order, self.order = self.order, None
         self.stock += order["quantity"]
         self.delivered += order["quantity"]
-        return order
-
-    def draw(self, time: int, log_id: int, quantity: int, lapsed_draws: int, lapsed: int) -> bool:
-        """Judge a draw, given how many draws, asking for how much, are before its lookback."""
-        accepts = quantity <= self.stock
-        self._book(1, quantity, accepts)
-        if len(self.turns) > 1 and self.turns[len(self.turns) // 2][0] <= lapsed_draws:
-            del self.turns[: len(self.turns) // 2]
-        if self.draws > self.settled and self._wants_order(self.stock):
-            size = self._order_size(lapsed_draws, lapsed)
-            if size <= _LARGEST_ORDER:
-                self.cycle += 1
-                self.order = {
-                    "cycle": self.cycle,
-                    "log_id": log_id,
-                    "order_date": time,
-                    "stock_after": self.stock,
-                    "quantity": size,
-                    "refused_quantity": 0,
-                }
-        return accepts
+        return [{"raised": order}] if self.lists_orders else []
+
+    def judge(self, draws: _Draws) -> list[dict]:
+        """Judge the draws run by run, and return the closed orders and refusals that are listed."""
+        answers, start = [], 0
+        while start < len(draws.time):
+            if self.is_due(draws.time[start]):
+                answers += self.receive()
+            accepts = draws.quantity[start] <= self.stock
+            end = self._run_end(draws, start, accepts)
+            self._book(end - start, draws.asked[end] - draws.asked[start], accepts)
+            if self.lists_refusals and not accepts:
+                answers += ({"refused_id": log_id} for log_id in draws.log_id[start:end])
+            self._order_after(draws, end - 1)
+            start = end
+        return answers
 
     def is_quiet(self, stretch: _Stretch) -> bool:
         """Whether a slice's totals show that its draws share one fate and nothing else happens."""
@@ -251,6 +276,42 @@ class _Account:
         amounts = self.accepted, self.asked - self.accepted, self.delivered, self.stock
         return self.cycle, *draws, *amounts
 
+    def _arrival(self) -> int:
+        return self.order["order_date"] + self.lead_days * _DAY_MICROSECONDS
+
+    def _run_end(self, draws: _Draws, start: int, accepts: bool) -> int:
+        """A run ends before a delivery or a draw of the other fate, or after one that may order."""
+        stock, asked = self.stock, draws.asked
+        if self._wants_order(stock):
+            return start + 1
+        limit = bisect_left(draws.time, self._arrival(), start) if self.order else len(draws.time)
+        if not accepts:
+            quantity = draws.quantity
+            return next((at for at in range(start, limit) if quantity[at] <= stock), limit)
+        covered = asked[start] + stock
+        end = bisect_right(asked, covered, start, limit + 1) - 1
+        if self._wants_order(covered - asked[end]):
+            return bisect_right(asked, covered - self.threshold, start)
+        return end
+
+    def _order_after(self, draws: _Draws, at: int) -> None:
+        """Forget the turns that are before this draw's lookback, and order if stock is low."""
+        lapsed_draws = draws.lapsed_draws[at]
+        if len(self.turns) > 1 and self.turns[len(self.turns) // 2][0] <= lapsed_draws:
+            del self.turns[: len(self.turns) // 2]
+        if self.draws > self.settled and self._wants_order(self.stock):
+            size = self._order_size(lapsed_draws, draws.lapsed[at])
+            if size <= _LARGEST_ORDER:
+                self.cycle += 1
+                self.order = {
+                    "cycle": self.cycle,
+                    "log_id": draws.log_id[at],
+                    "order_date": draws.time[at],
+                    "stock_after": self.stock,
+                    "quantity": size,
+                    "refused_quantity": 0,
+                }
+
     def _book(self, draws: int, asked: int, accepts: bool) -> None:
         if accepts != self.turns[-1][-1]:
             self.turns.append([self.draws, self.asked, self.accepted_draws, self.accepted, accepts])
@@ -278,20 +339,18 @@ class _Account:
         return max((wanted + 50) // 100 * 100 or least, self.smallest_lot)
 
 
-def _with_lapsed(usage: DataFrame) -> OrderedGroups:
-    """The draws in order, with the number and sum of those that are before each one's lookback.
+def _events(draws: DataFrame) -> OrderedGroups:
+    """Every draw twice: when it is made, and when it ``lapses`` by leaving the lookback."""
+    times = F.array("time", F.col("time") + days(rules.LOOKBACK_DAYS))
+    twice = draws.select("res_id", "log_id", "quantity", F.posexplode(times))
+    events = twice.withColumnsRenamed({"pos": "lapses", "col": "time"})
+    return OrderedGroups.of(events, ["res_id"], ["time", "lapses", "log_id"])
 
-    Every draw is sorted in a second time, at the moment when it leaves the lookback.
-    """
+
+def _with_lapsed(events: OrderedGroups) -> OrderedGroups:
+    """The draws in order, with the number and sum of those that are before each one's lookback."""
     lapses, quantity = F.col("lapses"), F.col("quantity")
-    twice = usage.where(F.col("quantity_used") > 0).select(
-        "res_id",
-        "log_id",
-        to_hundredths(F.col("quantity_used")).alias("quantity"),
-        F.posexplode(F.array("date_used", F.col("date_used") + days(rules.LOOKBACK_DAYS))),
-    )
-    events = twice.withColumnsRenamed({"pos": "lapses", "col": "time"})
-    counted = OrderedGroups.of(events, ["res_id"], ["time", "lapses", "log_id"]).measured(
+    counted = events.measured(
         draws=running_sum(1 - lapses),
         lapsed_draws=running_sum(lapses),
         lapsed=running_sum(lapses * quantity),
@@ -299,22 +358,36 @@ def _with_lapsed(usage: DataFrame) -> OrderedGroups:
     return counted.where(lapses == 0).with_columns(is_first=F.col("draws") == 1)
 
 
-def _replay_in_passes(draws: DataFrame) -> DataFrame:
+def _count_lapsed(pieces: Iterable[_Draws]) -> Iterator[_Draws]:
+    """:func:`_with_lapsed` for a resource in one slice, keeping only the draws of one lookback."""
+    dropped, times, asked = 0, [], [0]
+    for draws in pieces:
+        times += draws.time
+        asked[-1:] = accumulate(draws.quantity, initial=asked[-1])
+        counts = [bisect_left(times, time - _LOOKBACK_MICROSECONDS) for time in draws.time]
+        yield draws._replace(
+            lapsed_draws=[dropped + it for it in counts], lapsed=[asked[it] for it in counts]
+        )
+        dropped += counts[-1]
+        del times[: counts[-1]], asked[: counts[-1]]
+
+
+def _replay_in_passes(whole: DataFrame, cut: DataFrame) -> DataFrame:
     """Only the totals of slices come to the driver, and the shuffle partitions bound those."""
     figures = F.count("*"), F.sum("quantity"), F.min("quantity"), F.max("time")
-    totals = draws.where(F.col(SLICE) > 0).groupBy("res_id", SLICE).agg(*figures).toArrow()
-    firsts, following = [0], {}
-    for _, rows in groupby(sorted(_as_numbers([totals])), itemgetter(0)):
+    totals = cut.groupBy("res_id", SLICE).agg(*figures).toArrow()
+    firsts, following = [], {}
+    for _, rows in groupby(sorted(zip(*map(_numbers, totals.columns))), itemgetter(0)):
         stretches = [_Stretch(*row[1:]) for row in rows]
         firsts.append(stretches[0].number)
         following.update(zip((it.number for it in stretches), stretches[1:]))
 
     def of_slices(numbers: list[int]) -> DataFrame:
-        return draws.where(f"{SLICE} IN ({', '.join(map(str, numbers))})")
+        return cut.where(f"{SLICE} IN ({', '.join(map(str, numbers))})" if numbers else "false")
 
-    answers, waiting = [], of_slices(firsts)
+    answers, waiting = [], union_all(whole, of_slices(firsts))
     while True:
-        answers.append(_replay(waiting.repartition("res_id"), following))
+        answers.append(_replay(waiting, following))
         paused = answers[-1].select("res_id", "state", F.col("resume_at").alias(SLICE)).dropna()
         if not (numbers := [row[SLICE] for row in paused.select(SLICE).collect()]):
             return union_all(*answers)
@@ -325,16 +398,13 @@ def _replay(draws: DataFrame, following: Mapping[int, _Stretch]) -> DataFrame:
     """Replay one slice of each resource from the ``state`` on its first row; stage the answer."""
 
     def step(batches: Batches) -> Iterator[dict]:
-        for (res_id, number), rows in groupby(_as_numbers(batches), itemgetter(0, 1)):
-            first = next(rows)
-            accounts = [_Account(**fields) for fields in json.loads(first[2])]
-            # A replay that goes on has its state on a row of its own, without a time.
-            for _, _, _, time, log_id, *draw in rows if first[3] is None else chain([first], rows):
+        slices = groupby(_pieces(batches), attrgetter("res_id", "number", "state"))
+        for (res_id, number, state), pieces in slices:
+            accounts = [_Account(**fields) for fields in json.loads(state)]
+            for piece in pieces if number else _count_lapsed(pieces):
                 for account in accounts:
-                    if account.is_due(time):
-                        yield {"res_id": res_id, "raised": account.receive()}
-                    if not account.draw(time, log_id, *draw) and account.lists_refusals:
-                        yield {"res_id": res_id, "refused_id": log_id}
+                    for answer in account.judge(piece):
+                        yield {"res_id": res_id, **answer}
 
             stretch = following.get(number)
             while stretch and all(account.is_quiet(stretch) for account in accounts):
@@ -347,18 +417,40 @@ def _replay(draws: DataFrame, following: Mapping[int, _Stretch]) -> DataFrame:
                 continue
             for account in accounts:
                 if account.order:
-                    yield {"res_id": res_id, "raised": account.receive()}
+                    yield from ({"res_id": res_id, **answer} for answer in account.receive())
                 yield {"res_id": res_id, "trial": account.trial, "totals": account.totals()}
 
-    in_order = draws.sortWithinPartitions("res_id", "time", "log_id").select(
-        "res_id", SLICE, "state", "time", "log_id", "quantity", "lapsed_draws", "lapsed"
+    in_order = (
+        draws.repartition("res_id")
+        .sortWithinPartitions("res_id", "time", "log_id")
+        .select("res_id", SLICE, "state", *_DRAW_COLUMNS)
     )
     return stage(map_rows(in_order, step, StructType.fromDDL(_ANSWER)))
 
 
-def _as_numbers(batches: Batches) -> Iterator[tuple]:
-    """The rows, with times as microseconds."""
-    return rows_of(
-        [it.cast(pa.int64()) if pa.types.is_timestamp(it.type) else it for it in batch.columns]
-        for batch in batches
-    )
+def _pieces(batches: Batches) -> Iterator[_Draws]:
+    """The sorted draws of the resources that have a state, parted by batch and by resource.
+
+    A state comes with the resource's first draw, or ahead of it on a row without a time.
+    """
+    opening = []
+    for batch in batches:
+        stated = batch.select(["res_id", "state"]).drop_null()
+        opening = [*opening[-1:], *zip(_numbers(stated["res_id"]), stated["state"].to_pylist())]
+        states, draws = dict(opening), batch.filter(batch["time"].is_valid())
+        if not len(draws):
+            continue
+        starts = np.flatnonzero(group_starts(draws, ["res_id"]))
+        keys = (_numbers(draws[name].take(starts)) for name in ("res_id", SLICE))
+        columns = {name: _numbers(draws[name]) for name in _DRAW_COLUMNS}
+        for res_id, number, (start, end) in zip(*keys, pairwise([*starts.tolist(), len(draws)])):
+            if res_id in states:
+                own = {name: values[start:end] for name, values in columns.items()}
+                asked = list(accumulate(own["quantity"], initial=0))
+                yield _Draws(res_id, number, states[res_id], asked, **own)
+
+
+def _numbers(column: pa.Array | pa.ChunkedArray) -> list[int]:
+    """The values, with times as microseconds."""
+    numbers = column.cast(pa.int64())
+    return numbers.to_pylist() if numbers.null_count else numbers.to_numpy().tolist()

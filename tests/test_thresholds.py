@@ -6,6 +6,7 @@ from random import Random
 
 import pytest
 
+from tallyard.operators import reorder_loop
 from tallyard.plans.forecasting.supply import threshold_backtest
 from tallyard.primitives.slicing import MIN_SLICE_ROWS_SETTING
 from tallyard.session import settings
@@ -60,3 +61,25 @@ def test_every_trial_matches_a_loop_of_its_own(spark, inputs, out_dir, slice_row
     for trial in trials.collect():
         _, expected = plain_loop(trial.asDict(), usage, *terms[trial.res_id])
         assert tuple(trial[it] for it in ("res_id", *COUNTS, *AMOUNTS)) == expected
+
+
+def test_neither_small_resources_nor_the_orders_of_trials_are_staged(spark, inputs, monkeypatch):
+    def recording(table):
+        table = stage(table)
+        staged.extend(row.asDict() for row in table.collect())
+        return table
+
+    staged, stage = [], reorder_loop.stage
+    monkeypatch.setattr(reorder_loop, "stage", recording)
+    sizes = {1: 600, 2: 20, 3: 20}
+    used = [(res_id, START + timedelta(day)) for res_id in sizes for day in range(sizes[res_id])]
+    folder = inputs(
+        supplier_terms=rows(TERMS, (1, 0, 1)),
+        stock_resources=rows("res_id supplier_id threshold", *((it, 1, 8) for it in sizes)),
+        usage_log=draws("res_id date_used", *used, quantity_used=1),
+    )
+    with settings(spark, {MIN_SLICE_ROWS_SETTING: 500}):
+        orders = values(threshold_backtest(spark, folder), "res_id", "orders")
+    assert orders == [(1, 16), (2, 1), (3, 1)]
+    assert [row["res_id"] for row in staged if "time" in row] == [1] * 600
+    assert not any(row.get("raised") for row in staged)
