@@ -2,7 +2,8 @@
 
 A range join would pair every call of a busy resource with all its draws. Instead the calls are
 sorted in among the draws. A draw joins a running total when it is made and leaves it when it
-falls out of the lookback, so the total at a call is that call's usage.
+falls out of the lookback, so the total at a call is that call's usage. Only the steps between a
+resource's first and last call are sorted; what is in the total before then is one sum.
 """
 
 from collections.abc import Sequence
@@ -11,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.functions.amounts import TOTAL
+from tallyard.functions.amounts import from_hundredths, to_hundredths
 from tallyard.functions.dates import days, days_before, moment
 from tallyard.functions.text import record
 from tallyard.primitives.keyed import lookup, union_all
@@ -46,54 +47,68 @@ def with_usage_at_call(
     if open_ended is False:
         in_reach &= used <= moment(last)
     expiry = _place(used + days(LOOKBACK_DAYS), _AFTER_ALL_FEEDS)
-    relevant = stage(
-        usage.where(in_reach)
-        .transform(lookup, calls.select("res_id").distinct(), ["res_id"], "left_semi")
-        .select(
-            "res_id",
-            "date_used",
-            F.col("log_id").alias("_draw"),
-            F.col("quantity_used").alias("_drawn"),
-            _or(usage, "valid_from", _place(moment(datetime.min), 0)).alias("valid_from"),
-            F.least(_or(usage, "valid_to", expiry), expiry).alias("valid_to"),
-        )
+    draws = usage.where(in_reach).select(
+        "res_id",
+        "date_used",
+        to_hundredths(F.col("quantity_used")).alias("_drawn"),
+        _or(usage, "valid_from", _place(moment(datetime.min), 0)).alias("valid_from"),
+        F.least(_or(usage, "valid_to", expiry), expiry).alias("valid_to"),
     )
 
-    # Each kind of lookback that some call asks for has a running total of its own.
-    kinds = [open_ended] if isinstance(open_ended, bool) else [False, True]
+    # A call's other columns travel as one, so that the many steps stay narrow.
     own_place = _or(calls, "place", _place(F.col("ts"), _AFTER_ALL_FEEDS))
-    timeline = union_all(
-        calls.withColumns({"place": own_place, "_weight": F.lit(0), "_open": F.lit(open_ended)}),
-        *(_steps(relevant, kind).where(F.col("place.ts") <= moment(last)) for kind in kinds),
+    carried = [name for name in calls.columns if name not in ("res_id", "place", *ties)]
+    placed = calls.select(
+        "res_id",
+        *ties,
+        own_place.alias("place"),
+        F.lit(0).alias("_phase"),
+        F.lit(open_ended).alias("_open"),
+        F.struct(*carried).alias("_call"),
     )
-    weight, is_open = F.col("_weight"), F.col("_open")
-    figures = {"total_used": weight * F.col("_drawn"), "usage_rows": weight}
+    timeline = union_all(placed, stage(_steps(draws, placed)))
+
+    # Each kind of lookback that some call asks for has a running total of its own.
+    kinds = [open_ended] if isinstance(open_ended, bool) else [False, True]
+    figures, is_open = ("_drawn", "_draws"), F.col("_open")
     totals = {
-        f"_{name}_{kind}": running_sum(F.when(is_open == kind, step))
-        for name, step in figures.items()
+        f"{name}_{kind}": running_sum(F.when(is_open == kind, F.col(name)))
+        for name in figures
         for kind in kinds
     }
-    total_used, usage_rows = (
-        F.coalesce(*(F.when(is_open == kind, F.col(f"_{name}_{kind}")) for kind in kinds))
+    drawn, usage_rows = (
+        F.coalesce(*(F.when(is_open == kind, F.col(f"{name}_{kind}")) for kind in kinds))
         for name in figures
     )
-    order = ["place", "_phase", *ties, "_draw"]
+    unpacked = {name: F.col("_call")[name] for name in carried}
     return (
-        OrderedGroups.of(timeline.withColumn("_phase", -weight), ["res_id"], order)
+        OrderedGroups.of(timeline, ["res_id"], ["place", "_phase", *ties])
         .measured(**totals)
-        .where(weight == 0)
-        .with_columns(total_used=total_used.cast(TOTAL), usage_rows=usage_rows)
+        .where(F.col("_phase") == 0)
+        .with_columns(**unpacked | {"total_used": from_hundredths(drawn), "usage_rows": usage_rows})
     )
 
 
-def _steps(draws: DataFrame, open_ended: bool) -> DataFrame:
-    """Where each draw joins the total, with weight 1, and where it leaves, with weight -1."""
-    enters, leaves = F.col("valid_from"), F.col("valid_to")
-    if not open_ended:
-        enters = F.greatest(enters, _place(F.col("date_used"), _BEFORE_ALL_FEEDS))
-    steps = F.stack(F.lit(2), enters, F.lit(1), leaves, F.lit(-1)).alias("place", "_weight")
-    kind = F.lit(open_ended).alias("_open")
-    return draws.where(enters < leaves).select("res_id", "_draw", "_drawn", kind, steps)
+def _steps(draws: DataFrame, calls: DataFrame) -> DataFrame:
+    """What joins each total ahead of the calls of a place, and what leaves it after them."""
+    spans = calls.groupBy("res_id", "_open").agg(
+        F.min("place.ts").alias("_first"), F.max("place.ts").alias("_last")
+    )
+    first = _place(F.col("_first"), _BEFORE_ALL_FEEDS)
+    last = _place(F.col("_last"), _AFTER_ALL_FEEDS)
+    made = F.when(~F.col("_open"), _place(F.col("date_used"), _BEFORE_ALL_FEEDS))
+    enters, leaves, weight = F.greatest("valid_from", made), F.col("valid_to"), F.col("_weight")
+    joining = record(place=F.greatest(enters, first), _weight=F.lit(1))
+    steps = F.inline(F.array(joining, record(place=leaves, _weight=F.lit(-1))))
+    # The spans grow with the resources, but look small to Spark beside the wide calls.
+    return (
+        lookup(draws, spans.hint("merge"), ["res_id"], "inner")
+        .where((enters < leaves) & (first <= leaves))
+        .select("res_id", "_open", "_last", "_drawn", steps)
+        .where(F.col("place") < last)
+        .groupBy("res_id", "_open", "place", (-weight).alias("_phase"))
+        .agg(F.sum(weight * F.col("_drawn")).alias("_drawn"), F.sum(weight).alias("_draws"))
+    )
 
 
 def _place(ts: Column, feed: Column | int, seq: Column | int = 0) -> Column:

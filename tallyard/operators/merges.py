@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyard import rules
 from tallyard.operators.feeds import CALL_ORDER
 from tallyard.operators.integrity import Rule, broken_rules
-from tallyard.primitives.keyed import apply_changes, last_per_key, union_all
+from tallyard.primitives.keyed import apply_changes, last_per_key, sift, union_all
 from tallyard.primitives.measures import next_row, previous_row, running_sum
 from tallyard.primitives.ordered import OrderedGroups
 
@@ -75,16 +75,17 @@ def last_usage_changes(changes: DataFrame, usage: DataFrame) -> DataFrame:
     The columns that changes do not carry keep their stored values.
     """
     written = changes.select("log_id", *CALL_ORDER, "op", "res_id", *new_fields(USAGE_FIELDS))
-    # The semi join lets a small batch of changes be broadcast, so that the log is not shuffled.
-    stored = usage.join(written.select("log_id").distinct(), "log_id", "left_semi").select(
+    touched, _ = sift(usage, written.select("log_id"))
+    stored = touched.select(
         "log_id", F.col("date_used").alias("stored_date"), "operator_id", "equipment_used", "notes"
     )
     return last_per_key(written, ["log_id"]).join(stored, "log_id", "left")
 
 
 def merge_usage(usage: DataFrame, last_changes: DataFrame) -> DataFrame:
-    """The usage rows after late entries, corrections and deletions."""
-    return apply_changes(usage, last_changes, ["log_id"], is_delete())
+    """The usage rows after late entries, corrections and deletions. The log is not shuffled."""
+    touched, others = sift(usage, last_changes.select("log_id"))
+    return apply_changes(touched, last_changes, ["log_id"], is_delete()).unionByName(others)
 
 
 def resource_versions(resources: DataFrame, changes: DataFrame) -> DataFrame:

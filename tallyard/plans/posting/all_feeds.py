@@ -42,7 +42,7 @@ def post_all_feeds(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     raised = with_new_ids("reorders", ordering.raised_orders(posted.attempts))
 
     corrections = applied_edits(posted.edits, rules.USAGE_LOG)
-    corrected = merges.last_usage_changes(corrections, tables["usage_log"])
+    corrected = stage(merges.last_usage_changes(corrections, tables["usage_log"]))
     dates = union_all(corrected.select("stored_date", "date_used"), logged.select("date_used"))
     affected, days = history.days_to_rewrite(source, "usage_log", dates)
     usage = union_all(merges.merge_usage(affected, corrected), logged)

@@ -18,6 +18,9 @@ _ROW_BYTES = 64
 # Up to this many ids are written into a scan's filter.
 _LISTED_IDS = 1000
 
+# The most 64-bit words in the Bloom filter of :func:`sift`. This does not change any result.
+_FILTER_WORDS = 1 << 18
+
 
 def broadcast_if_small(staged: DataFrame, variable_bytes: Column | int = 0) -> DataFrame:
     """Measure a staged side of a join, and have it broadcast if it fits; else it is shuffled.
@@ -52,6 +55,24 @@ def among(rows: DataFrame, ids: DataFrame) -> DataFrame:
     return lookup(rows.where(F.col(key).between(lowest, highest)), distinct, [key], "left_semi")
 
 
+def sift(rows: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of some integer ids, and the others, which surely have none.
+
+    Only a Bloom filter of bounded size is broadcast, however many the ids are. The rows are not
+    shuffled, and a join by id is left with just the first part.
+    """
+    (key,) = ids.columns
+    hashed = F.xxhash64(F.col(key).cast("bigint"))
+    word = F.pmod(F.shiftright(hashed, 12), F.lit(_FILTER_WORDS))
+    places = (F.shiftright(hashed, by).bitwiseAND(63).cast("int") for by in (0, 6))
+    one, other = (F.call_function("shiftleft", F.expr("1L"), place) for place in places)
+    bits = one.bitwiseOR(other)
+    words = ids.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    passes = or_zero("_bits").bitwiseAND(bits) == bits
+    return probed.where(passes).select(rows.columns), probed.where(~passes).select(rows.columns)
+
+
 def union_all(*frames: DataFrame) -> DataFrame:
     """All rows of the frames. A column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -1,18 +1,22 @@
 """The properties of physical plans that the jobs rely on at scale."""
 
 import re
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.catalog import JOBS
-from tallyard.operators import lookback
+from tallyard.operators import lookback, merges
 from tallyard.operators.usage_posting import post_requests
+from tallyard.primitives import keyed
 from tallyard.primitives.keyed import lookup
 from tallyard.primitives.slicing import MIN_SLICE_ROWS_SETTING
 from tallyard.session import SKEW_SETTINGS, settings
 from tallyard.sources.store import Store
+from tests.support import values
+from tests.worked.tables import draws
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -93,3 +97,30 @@ def test_a_lookup_in_an_aggregate_is_split_when_skewed(spark, plan_of):
         result = joined.groupBy("key").agg(F.max(F.col("id") * F.col("count")))
         result.collect()
         assert "skew=true" in plan_of(result)
+
+
+def test_a_lookback_sorts_no_step_outside_the_calls_of_its_resource(table, monkeypatch):
+    steps = []
+    monkeypatch.setattr(lookback, "stage", lambda rows: steps.append(rows.count()) or rows)
+    times = [datetime(2025, 1, 1) + timedelta(day) for day in range(100)]
+    used = ((res_id, time) for res_id in (1, 2) for time in times)
+    usage = table("usage_log", draws("res_id date_used", *used, quantity_used=2))
+    asked = [{"seq": 1, "res_id": 1, "ts": times[9]}, {"seq": 2, "res_id": 2, "ts": times[90]}]
+    calls = lookback.with_usage_at_call(table("reorder_requests", asked), usage).rows
+    assert values(calls, "res_id", "usage_rows", "total_used") == [(1, 10, 20), (2, 31, 62)]
+    assert steps == [2]
+
+
+@pytest.mark.parametrize(("words", "most_joined"), [(1, 2000), (1 << 18, 55)])
+def test_a_merge_joins_only_what_passes_its_filter(spark, monkeypatch, words, most_joined):
+    def counting(stored, *others):
+        joined.append(stored.count())
+        return keyed.apply_changes(stored, *others)
+
+    joined = []
+    monkeypatch.setattr(merges, "apply_changes", counting)
+    monkeypatch.setattr(keyed, "_FILTER_WORDS", words)
+    deletes = spark.range(0, 4000, 40).selectExpr("id AS log_id", "'DELETE' AS op")
+    merged = merges.merge_usage(spark.range(2000).toDF("log_id"), deletes)
+    assert values(merged, "log_id") == [it for it in range(2000) if it % 40]
+    assert 50 <= joined[0] <= most_joined
