@@ -116,13 +116,13 @@ def _members(
     earliest = [F.min("key").alias("key"), F.min_by("id", "key").alias("id")]
     distinct = stage_and_release(hashed.groupBy("fingerprint").agg(*earliest))
 
-    lowest = connected_components(hamming_links(distinct, max_distance))
+    lowest = _shuffled(connected_components(hamming_links(distinct, max_distance)))
     rooted = distinct.join(lowest.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     rooted = rooted.withColumn("root", F.coalesce("lower", "fingerprint"))
     firsts = rooted.groupBy("root").agg(*earliest).toDF("root", "first_key", "component_id")
-    labels = lookup(rooted.select("fingerprint", "root"), firsts, ["root"])
+    labels = lookup(rooted.select("fingerprint", "root"), _shuffled(firsts), ["root"])
     is_first = (F.col("key") == F.col("first_key")).alias("is_first")
-    labelled = lookup(hashed, labels, ["fingerprint"])
+    labelled = lookup(hashed, _shuffled(labels), ["fingerprint"])
     return stage_and_release(labelled.select("key", "fingerprint", "component_id", is_first))
 
 

@@ -6,6 +6,7 @@ from itertools import combinations
 import pytest
 from xxhash import xxh64_intdigest
 
+from tallyard.llm import simhash
 from tallyard.llm.simhash import drop_near_duplicates, hamming_links, near_duplicate_groups
 from tests.llm.support import ODD_TEXTS, ascii_lower, by_id, documents, prose, words_of
 from tests.support import values
@@ -79,3 +80,22 @@ def test_exactly_one_row_of_each_group_stays(spark):
     rows += [(1, None), (2, "")]
     kept = values(drop_near_duplicates(documents(spark, rows)), "doc_id", "text")
     assert sorted(kept, key=str) == sorted([(1, None), (5, a), (5, b), (None, c)], key=str)
+
+
+def test_the_search_broadcasts_nothing_however_small_its_files_are(spark, capsys):
+    hamming_links(spark.range(100).toDF("fingerprint"), 3).explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Broadcast" not in plan
+
+
+def test_documents_meet_their_groups_without_a_broadcast(spark, capsys, monkeypatch):
+    def explaining(rows):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        return stage(rows)
+
+    plans, stage = [], simhash.stage_and_release
+    monkeypatch.setattr(simhash, "stage_and_release", explaining)
+    kept = drop_near_duplicates(documents(spark, enumerate(["a b c", "A B C", "d e f"])))
+    assert values(kept, "doc_id") == [0, 2]
+    assert "Join" in plans[-1] and "Broadcast" not in plans[-1]
