Split the corpus into words once when masking personal data

Symptom: personal_data_spans split every text into words twice and counted the whole vocabulary, though only terms seen beside an entity can reveal it.
Evidence: on 0.51 GB the two word passes took 419 of 779 task CPU seconds, and the vocabulary alone shuffled 10.3 million rows.
Fix: find the suspect terms in the texts with entities first; one pass over all texts then counts them and their stems exactly and notes their documents.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 805 -> 539 s, shuffle 0.30 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 2.62 -> 1.94 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 113 -> 115 MB; at 6 GB of input CPU 5464 -> 3758 s, shuffle 1.94 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 25.57 -> 19.41 GB, longest task 47 -> 40 s, peak JVM execution memory of a task 202 -> 223 MB; with hot keys, at 0.6 GB of input CPU 483 -> 383 s, shuffle 0.12 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.59 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 77 -> 77 MB.

@@ -6,6 +6,9 @@ pointwise mutual information. The probabilities are document frequencies over th
 a term occurs with an entity if one text has both, however far apart. So a surname that is only ever
 seen in the letters from one address is masked wherever it stands.
 
+A text without entities can only lower what its terms disclose. So the texts with entities name the
+suspects, and one pass over the words of the whole corpus both counts these and finds their texts.
+
 Everything here runs as Spark SQL expressions.
 """
 
@@ -20,19 +23,20 @@ from tallyard.llm.corpus import Corpus, stage_and_release, text_of
 from tallyard.llm.expressions import let, sorted_lookup
 from tallyard.llm.personal_data import DETECTORS, SECRETS, Detector, labelled_span, mentions
 from tallyard.llm.spans import covered_before, matches, replaced
-from tallyard.primitives.keyed import broadcast_if_small
+from tallyard.primitives.keyed import broadcast_if_small, sift
 from tallyard.sources.scratch import releases_stages
 
 TERM_KIND = "term"
 REMOVED = "[REDACTED]"
 
-# When the revealing terms are too many to broadcast, the documents' terms are shuffled to meet
-# them. A list of common, harmless terms, of bounded size, first takes out most of those rows.
+# When the suspects are very many, other terms pass their Bloom filter too and are shuffled. A list
+# of common, harmless terms, of bounded size, first takes out most of those rows.
 _COMMON_TERMS = 100_000
 _COMMON_TERM_BYTES = 32
 
 _TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 _TERM = f"{_TERM_CHARACTER}++"
+_STEM_MARK = "*"
 
 
 @dataclass(frozen=True)
@@ -56,7 +60,22 @@ class Policy:
 
     def stem_of(self, term: Column) -> Column:
         """What a term is generalised to. The star keeps it apart from all terms."""
-        return F.concat(F.substring(term, 1, self.stem_length), F.lit("*"))
+        return F.concat(F.substring(term, 1, self.stem_length), F.lit(_STEM_MARK))
+
+
+@dataclass(frozen=True)
+class Evidence:
+    """What the texts in which an entity is ``seen`` tell on their own.
+
+    ``vocabulary`` counts terms among these texts only. ``suspects`` are the terms that reveal too
+    much by that count, each ``together`` in so many documents with an entity of ``entity_docs``.
+    """
+
+    corpus_size: int
+    seen: DataFrame
+    cohorts: DataFrame
+    vocabulary: DataFrame
+    suspects: DataFrame
 
 
 @releases_stages
@@ -72,13 +91,12 @@ def sanitise(
     """
     corpus, text = Corpus.of(docs, id_col), text_of(text_col)
     texts = corpus.select(text=text)
-    vocabulary = term_frequencies(texts, policy)
-    revealing = stage_and_release(revealing_terms(texts, vocabulary, policy).drop("disclosure"))
-    used = (
-        corpus.select(term=F.explode(_distinct_terms(text)))
-        .join(F.broadcast(_common_harmless_terms(vocabulary, revealing)), "term", "left_anti")
-        .join(broadcast_if_small(revealing, 2 * F.octet_length("term")), "term")
-    )
+    evidence = _evidence(texts, policy)
+    used = term_frequencies(texts, policy, evidence)
+    vocabulary = stage_and_release(used.groupBy("term").agg(F.sum("term_docs").alias("term_docs")))
+    revealing = revealing_terms(texts, vocabulary, policy, evidence)
+    revealing = stage_and_release(revealing.drop("disclosure"))
+    used = used.join(broadcast_if_small(revealing, 2 * F.octet_length("term")), "term")
     masks = F.sort_array(F.collect_list(F.struct("term", "mask")))
     per_document = stage_and_release(used.groupBy("key").agg(masks.alias("masks")))
     marked = corpus.annotated(
@@ -89,28 +107,45 @@ def sanitise(
     return marked.withColumn("sanitised_text", masked)
 
 
-def term_frequencies(texts: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Each lower-case ``term`` of the column ``text``, and each stem, with its ``term_docs``."""
+def term_frequencies(
+    texts: DataFrame, policy: Policy = Policy(), evidence: Evidence | None = None
+) -> DataFrame:
+    """Each lower-case ``term`` of the column ``text``, and each stem, with its ``term_docs``.
+
+    With ``evidence``, all but its suspects and their stems may be left out. A term then has a row
+    for the ``key`` of each of its texts, and a stem still has one row.
+    """
 
     def with_stems(terms: Column) -> Column:
         return F.concat(terms, _distinct_stems(terms, policy))
 
-    used = texts.select(F.explode(let(_distinct_terms(F.col("text")), with_stems)).alias("term"))
-    return stage_and_release(used.groupBy("term").agg(F.count("*").alias("term_docs")))
+    term, groups = F.col("term"), ["term"]
+    used = texts.withColumn("term", F.explode(let(_distinct_terms(F.col("text")), with_stems)))
+    if evidence:
+        hashes = F.array(F.xxhash64(term), F.xxhash64(policy.stem_of(term)))
+        wanted = evidence.suspects.select(F.explode(hashes).alias("hash"))
+        used, _ = sift(used.withColumn("hash", F.xxhash64(term)), wanted)
+        harmless = _common_harmless_terms(evidence.vocabulary, evidence.suspects)
+        used = used.join(F.broadcast(harmless), "term", "left_anti")
+        groups.append(F.when(~term.endswith(_STEM_MARK), F.col("key")).alias("key"))
+    return stage_and_release(used.groupBy(*groups).agg(F.count("*").alias("term_docs")))
 
 
-def revealing_terms(texts: DataFrame, vocabulary: DataFrame, policy: Policy) -> DataFrame:
+def revealing_terms(
+    texts: DataFrame, vocabulary: DataFrame, policy: Policy, evidence: Evidence | None = None
+) -> DataFrame:
     """Each ``term`` that reveals too much, with its worst ``disclosure`` and its ``mask``.
 
     Terms that the corpus has only inside entities are masked along with those, and not listed.
+    The texts are read for their ``evidence`` unless that is given.
     """
-    corpus_size, stem = texts.count(), policy.stem_of(F.col("term")).alias("stem")
-    seen = _texts_with_entities(texts, policy)
-    cohorts = _cohorts(seen)
+    evidence = evidence or _evidence(texts, policy)
+    corpus_size, seen, cohorts = evidence.corpus_size, evidence.seen, evidence.cohorts
+    stem = policy.stem_of(F.col("term")).alias("stem")
 
-    terms = _with_frequencies(seen.select("digest", F.explode("terms").alias("term")), vocabulary)
-    pairs = _disclosing(terms, "term", cohorts, corpus_size, policy.max_disclosure)
-    pairs = pairs.where(F.col("texts") >= policy.min_texts)
+    pairs = broadcast_if_small(evidence.suspects, F.octet_length("term")).join(vocabulary, "term")
+    pairs = pairs.withColumn("disclosure", _disclosure("together", "term_docs", corpus_size))
+    pairs = pairs.where(F.col("disclosure") >= policy.max_disclosure)
     risky = pairs.groupBy("term", "term_docs", stem).agg(F.max("disclosure").alias("disclosure"))
     enclosed = seen.select("copies", F.explode("enclosed").alias("term")).groupBy("term")
     enclosed = enclosed.agg(F.sum("copies").alias("term_docs"))
@@ -128,25 +163,44 @@ def revealing_terms(texts: DataFrame, vocabulary: DataFrame, policy: Policy) ->
     return risky.select("term", "disclosure", general.otherwise(REMOVED).alias("mask"))
 
 
+def _evidence(texts: DataFrame, policy: Policy) -> Evidence:
+    corpus_size, seen = texts.count(), _texts_with_entities(texts, policy)
+    cohorts = _cohorts(seen)
+    used = seen.select("digest", "copies", F.explode("terms").alias("term"))
+    vocabulary = used.groupBy("term").agg(F.sum("copies").alias("term_docs"))
+    vocabulary = stage_and_release(vocabulary.where(F.col("term_docs") >= policy.min_texts))
+
+    terms = _with_frequencies(used.drop("copies"), vocabulary)
+    pairs = _disclosing(terms, "term", cohorts, corpus_size, policy.max_disclosure)
+    pairs = pairs.where(F.col("texts") >= policy.min_texts).groupBy("term", "entity_docs")
+    suspects = stage_and_release(pairs.agg(F.max("together").alias("together")))
+    return Evidence(corpus_size, seen, cohorts, vocabulary, suspects)
+
+
+def _disclosure(together: str, clue_docs: str, corpus_size: int) -> Column:
+    information = F.log(corpus_size / F.col("entity_docs"))
+    # An entity that is in every document carries no information that could be disclosed.
+    return 1 + F.try_divide(F.log(F.col(together) / F.col(clue_docs)), information)
+
+
 def _disclosing(
     clues: DataFrame, clue: str, cohorts: DataFrame, corpus_size: int, threshold: float
 ) -> DataFrame:
-    """The pairs of cohort and clue whose ``disclosure`` reaches the threshold, and their ``texts``.
+    """The pairs of cohort and clue whose disclosure reaches the threshold.
 
     ``clues`` has a row for each text's ``digest`` and each of its terms or stems, with a frequency.
+    A pair stands ``together`` in so many documents, which are so many different ``texts``.
     """
     clue_docs = f"{clue}_docs"
 
-    def disclosure(together: Column) -> Column:
-        information = F.log(corpus_size / F.col("entity_docs"))
-        # An entity that is in every document carries no information that could be disclosed.
-        return 1 + F.try_divide(F.log(together / F.col(clue_docs)), information)
+    def discloses(together: str) -> Column:
+        return _disclosure(together, clue_docs, corpus_size) >= threshold
 
     # A pair need not be counted if it would fall short even in all of the entity's documents.
-    pairs = clues.join(cohorts, "digest").where(disclosure(F.col("entity_docs")) >= threshold)
+    pairs = clues.join(cohorts, "digest").where(discloses("entity_docs"))
     pairs = pairs.groupBy("cohort", "entity_docs", clue, clue_docs)
-    pairs = pairs.agg(disclosure(F.sum("copies")).alias("disclosure"), F.count("*").alias("texts"))
-    return pairs.where(F.col("disclosure") >= threshold)
+    pairs = pairs.agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
+    return pairs.where(discloses("together"))
 
 
 def _with_frequencies(used: DataFrame, vocabulary: DataFrame) -> DataFrame:

@@ -6,13 +6,17 @@ All names, addresses and numbers here are made up for the tests.
 import math
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyard.llm import sanitisation
+from tallyard.llm.corpus import stage_and_release
 from tallyard.llm.personal_data import DETECTORS, Detector, mentions
 from tallyard.llm.sanitisation import Policy, revealing_terms, sanitise, term_frequencies
-from tests.llm.support import by_id, documents
+from tallyard.primitives import keyed
+from tests.llm.support import ODD_TEXTS, by_id, documents
 
 ONE_TEXT = Policy(min_texts=1)
 
@@ -203,3 +207,32 @@ def test_revealing_terms_are_those_of_a_plain_count_of_all_pairs(spark, threshol
     found = revealing_terms(docs, term_frequencies(docs), Policy(max_disclosure=threshold))
     assert {row.term: row.disclosure for row in found.collect()} == pytest.approx(expected)
     assert len(expected) > 30
+
+
+def test_words_that_no_text_with_an_entity_has_are_never_stored(spark, monkeypatch):
+    def counting(rows):
+        sizes.append((staged := stage_and_release(rows)).count())
+        return staged
+
+    sizes = []
+    monkeypatch.setattr(sanitisation, "stage_and_release", counting)
+    letters = [f"Quillfeather {word} q@clinic.example" for word in ("and", "so")]
+    others = " ".join(f"word{n}" for n in range(2000))
+    assert greetings(spark, [*letters, others]) == ["[REDACTED]", "[REDACTED]", "word0"]
+    assert max(sizes) < 20
+
+
+@pytest.mark.parametrize("filter_words", [1, 1 << 18])
+def test_suspects_are_judged_by_all_rows_however_odd(spark, monkeypatch, filter_words):
+    monkeypatch.setattr(keyed, "_FILTER_WORDS", filter_words)
+    usual = " ".join(f"word{n}" for n in range(200))
+    letter, masked = f"İlse {usual} q@clinic.example", f"[REDACTED] {usual} [EMAIL]"
+    cases = [
+        *((n % 3 or None, letter + "!" * (n % 2), masked + "!" * (n % 2)) for n in range(40)),
+        (1, "İLSE, İlse*", "[REDACTED], [REDACTED]*"),
+        *((n % 50, usual, usual) for n in range(200)),
+        *((None, text, text) for text in ODD_TEXTS * 2),
+    ]
+    found = sanitise(documents(spark, (case[:2] for case in cases)))
+    found = found.select("doc_id", "text", "sanitised_text").collect()
+    assert Counter(map(tuple, found)) == Counter(cases)
