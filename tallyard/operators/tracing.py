Trace draws to deliveries with one shuffle of the draws

Symptom: trace_draws_to_deliveries read 39.5 million rows to trace 3 million draws.
Evidence: it scanned the usage log five times, stored every draw with its running total, scanned that copy six times and shuffled it again.
Fix: sum the draws once per slice, for opening stock and slice offsets alike, and bring the receipts to the slices they overlap, so that draws are totalled and matched in one shuffle without being stored.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 822 -> 716 s, shuffle 2.32 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 4.51 -> 2.12 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2786 -> 1978 s, shuffle 14.95 -> 7.12 GB, spill 0.00 -> 0.00 GB, read 27.25 -> 12.86 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 336 -> 436 MB; with hot keys, at 1 GB of input CPU 912 -> 844 s, shuffle 2.35 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 4.58 -> 4.23 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -3,19 +3,24 @@
 Running totals lay a resource's draws end to end on one line, and its receipts on another. Every
 start on either line begins a piece that belongs to one draw and one receipt. So one sort of the
 starts does the work of a range join, and the rows out are at most the draws plus the receipts.
+
+The draws are the many, so they are shuffled once, and the receipts are brought to them. Where a
+resource's draws are cut into slices, each slice is a stretch of the line that is traced on its own.
 """
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard import rules
-from tallyard.functions.amounts import AMOUNT, TOTAL
+from tallyard.functions.amounts import AMOUNT, TOTAL, from_hundredths, or_zero, to_hundredths
 from tallyard.functions.dates import moment
 from tallyard.primitives.keyed import union_all
 from tallyard.primitives.measures import latest, row_number, running_sum
 from tallyard.primitives.ordered import OrderedGroups
+from tallyard.primitives.slicing import SLICE, SLICES_PER_PARTITION, Slicing
+from tallyard.session import shuffle_partitions
 from tallyard.sources.scratch import stage
 
 
@@ -32,17 +37,21 @@ def trace_draws(
     draws = draws.where((quantity > 0) & (F.col("date_used") < until))
     delivered = (F.col("status") == rules.DELIVERED) & (F.col("actual_delivery") < until)
     receipts = reorders.where(delivered & (quantity > 0)).join(resources, "res_id", "left_semi")
-    sources = stage(union_all(_opening_stock(resources, draws, receipts), receipts))
+    receipts = receipts.select("res_id", "actual_delivery", "order_id", quantity)
 
-    starts = union_all(
-        _end_to_end(draws, "draw", "date_used", "log_id", "department"),
-        _end_to_end(sources, "source", "actual_delivery", "order_id"),
-    )
-    starts = stage(starts.withColumn("is_draw", F.col("draw").isNotNull()))
+    draws = draws.select("res_id", "date_used", "log_id", "department", quantity)
+    stretches = OrderedGroups.of(draws, ["res_id"], ["date_used", "log_id"])
+    drawn = stretches.sliced.groupBy(*stretches.slicing.partition_by)
+    drawn = stage(drawn.agg(F.sum(quantity).alias("quantity")))
+    sources = stage(union_all(_opening_stock(resources, drawn, receipts), receipts))
+    sources = stage(_by_stretch(_end_to_end(sources), drawn, stretches.slicing))
+
+    is_draw = quantity.isNotNull()
+    draw = F.struct((F.col("start") + quantity).alias("end"), "date_used", "log_id", "department")
     pieces = (
-        OrderedGroups.of(starts, ["res_id"], ["start", "is_draw"])
-        .measured(taker=latest(F.col("draw")), giver=latest(F.col("source")))
-        .measured(first_giver=latest(F.when(F.col("is_draw"), F.col("giver.number"))))
+        _starts(stretches, sources)
+        .measured(taker=latest(F.when(is_draw, draw)), giver=latest(F.col("source")))
+        .measured(first_giver=latest(F.when(is_draw, F.col("giver.number"))))
     )
     taken = F.least("taker.end", "giver.end") - F.col("start")
     return pieces.rows.where(F.col("first_giver").isNotNull() & (taken > 0)).select(
@@ -51,7 +60,7 @@ def trace_draws(
         "res_id",
         "taker.department",
         "giver.order_id",
-        taken.cast(AMOUNT).alias("quantity"),
+        from_hundredths(taken).cast(AMOUNT).alias("quantity"),
         F.datediff("taker.date_used", "giver.actual_delivery").cast("bigint").alias("days_held"),
     )
 
@@ -66,10 +75,44 @@ def _opening_stock(resources: DataFrame, draws: DataFrame, receipts: DataFrame)
     return resources.join(net, "res_id").select("res_id", opening).where(quantity > 0)
 
 
-def _end_to_end(rows: DataFrame, kind: str, time: str, key: str, *details: str) -> DataFrame:
-    """Where each row starts, and a struct named ``kind`` with its ``end``, ``number`` and more."""
-    laid = OrderedGroups.of(rows, ["res_id"], [time, key])
+def _end_to_end(sources: DataFrame) -> DataFrame:
+    """Add each source's ``start`` and ``end`` on the line of its resource, and its ``number``."""
+    laid = OrderedGroups.of(sources, ["res_id"], ["actual_delivery", "order_id"])
     laid = laid.measured(end=running_sum("quantity"), number=row_number()).rows
-    described = F.struct(F.col("end").cast(TOTAL).alias("end"), "number", time, key, *details)
-    start = (F.col("end") - F.col("quantity")).cast(TOTAL)
-    return laid.select("res_id", start.alias("start"), described.alias(kind))
+    return laid.withColumn("start", F.col("end") - F.col("quantity"))
+
+
+def _by_stretch(sources: DataFrame, drawn: DataFrame, slicing: Slicing) -> DataFrame:
+    """Each ``source`` in every stretch that it reaches into, measured from where that begins."""
+    start, end = F.col("start"), F.col("end")
+    if slicing.has_cuts:
+        reach = F.sum("quantity").over(Window.partitionBy("res_id").orderBy(SLICE))
+        # One row per slice, and the shuffle partitions bound the slices.
+        bounds = drawn.where(slicing.in_cut_group())
+        bounds = bounds.select("res_id", SLICE, reach - F.col("quantity"), reach)
+        bounds = F.broadcast(bounds.toDF("cut_id", SLICE, "begins", "ends"))
+        overlap = (start < F.col("ends")) & (end > F.col("begins"))
+        sources = sources.join(bounds, (F.col("res_id") == F.col("cut_id")) & overlap, "left")
+        sources = sources.where(F.col(SLICE).isNotNull() | ~slicing.in_cut_group())
+        sources = sources.withColumn(SLICE, or_zero(SLICE))
+        start, end = start - or_zero("begins"), end - or_zero("begins")
+    source = F.struct(to_hundredths(end).alias("end"), "number", "actual_delivery", "order_id")
+    start = to_hundredths(start).alias("start")
+    return sources.select(*slicing.partition_by, start, source.alias("source"))
+
+
+def _starts(stretches: OrderedGroups, sources: DataFrame) -> OrderedGroups:
+    """The draws and the staged sources of each stretch by their ``start``, in hundredths."""
+    draws = stretches.sliced.withColumn("quantity", to_hundredths(F.col("quantity")))
+    # A task sorts its rows twice, by time and then by start, so it gets only a slice's worth.
+    tasks = SLICES_PER_PARTITION * shuffle_partitions(sources.sparkSession)
+    rows = union_all(draws, sources).repartition(tasks, *stretches.slicing.partition_by)
+    drawn_before = or_zero(running_sum("quantity", own_row=False).local(stretches.window))
+    rows = rows.withColumn("start", F.coalesce("start", drawn_before))
+
+    # Only its sources can still make a stretch too large for a task, so they decide any more cuts.
+    rows, sources = (it.withColumnRenamed(SLICE, "stretch") for it in (rows, sources))
+    slicing = Slicing(sources, sources.drop("start", "source").columns, ["start"])
+    rows = slicing.label(stage(rows) if slicing.has_cuts else rows)
+    # A source has no quantity here, and so comes before a draw that starts with it.
+    return OrderedGroups(rows, ["start", "quantity"], slicing)
