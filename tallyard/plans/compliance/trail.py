Write backfilled audit entries straight into the log

Symptom: backfill_audit_trail wrote every new entry to a scratch table and read that twice, to append it and to return it.
Evidence: for 2.9 million entries it read 22.8 million rows; the scratch copy took 165 MB, and the entries' JSON went through a 309 MB shuffle and a sort that spilled.
Fix: number the unaudited rows first, make their entries as they are appended, and return them from the log by id; a partitioned log still gets the numbered rows staged, as its append reads them twice.
Effect: at 1 GB of input CPU 1368 -> 814 s, shuffle 4.00 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 2.28 GB, longest task 43 -> 14 s, peak JVM execution memory of a task 403 -> 570 MB; at 6 GB of input CPU 6953 -> 3320 s, shuffle 24.63 -> 13.23 GB, spill 4.35 -> 0.00 GB, read 21.81 -> 14.15 GB, longest task 108 -> 31 s, peak JVM execution memory of a task 973 -> 705 MB; with hot keys, at 1 GB of input CPU 1288 -> 808 s, shuffle 3.96 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 2.24 GB, longest task 42 -> 15 s, peak JVM execution memory of a task 403 -> 570 MB.

@@ -86,8 +86,11 @@ def backfill_audit_trail(
     source = Store(spark, data_dir)
     tables = source.tables("reorders", "usage_log", "audit_log")
     missing = stage(audit_trail.unaudited_inserts(*tables, as_of))
-    entries = source.with_new_ids("audit_log", audit_trail.success_entries(missing), BACKFILL_ORDER)
-    source.publish(out_dir, audit_log=Appended(entries))
+    # Only an append to a partitioned log reads its rows twice, to deal them out by range.
+    read_twice = source.partitioning("audit_log") is not None
+    numbered = source.with_new_ids("audit_log", missing, BACKFILL_ORDER, staged=read_twice)
+    written = source.publish(out_dir, audit_log=Appended(audit_trail.success_entries(numbered)))
+    entries = written.read("audit_log").where(F.col("audit_id") > source.highest_id("audit_log"))
     return entries.select("audit_id", *HEADLINE_COLUMNS, "new_values", "error_message")
 
 

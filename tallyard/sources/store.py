@@ -150,10 +150,19 @@ class Store:
         return self._highest_ids[table] or 0
 
     def with_new_ids(
-        self, table: str, calls: DataFrame, order: Sequence[str] = Inserted.order
+        self,
+        table: str,
+        calls: DataFrame,
+        order: Sequence[str] = Inserted.order,
+        *,
+        staged: bool = True,
     ) -> DataFrame:
-        """The calls as new rows of a stored table, staged, for a job that also needs their ids."""
-        return stage(new_rows(table, calls, self.highest_id(table), order))
+        """The calls as new rows of a stored table, for a job that also needs their ids.
+
+        They must be ``staged`` unless the job reads them only once.
+        """
+        rows = new_rows(table, calls, self.highest_id(table), order)
+        return stage(rows) if staged else rows
 
     def reserve_ids(self, calls: DataFrame, **rows_per_call: Column) -> DataFrame:
         """Stage calls with the first id that each takes in several tables; null for none.
