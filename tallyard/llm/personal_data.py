Rule out texts without personal data more cheaply

Symptom: personal_data_spans spent half its remaining CPU in the two stages that look for entities, which 94% of the texts do not have.
Evidence: those stages took 315 of 601 task CPU seconds on 0.51 GB; any digit, hyphen or colon set off a full pattern, and every pre-check validated the text's UTF-8 again.
Fix: make each pre-check ask for what a match really needs, by substring where it can, on a text that is prepared once.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 805 -> 539 s, shuffle 0.30 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 2.62 -> 1.94 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 113 -> 115 MB; at 6 GB of input CPU 5464 -> 3758 s, shuffle 1.94 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 25.57 -> 19.41 GB, longest task 47 -> 40 s, peak JVM execution memory of a task 202 -> 223 MB; with hot keys, at 0.6 GB of input CPU 483 -> 383 s, shuffle 0.12 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.59 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 77 -> 77 MB.

@@ -1,6 +1,8 @@
 """Patterns that find e-mail addresses, IP addresses, card and phone numbers, and secret keys."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -23,6 +25,20 @@ class Detector(NamedTuple):
     may_occur: Callable[[Column], Column] = F.isnotnull
 
 
+def _has_any(text: Column, *pieces: str) -> Column:
+    """A search of the bytes, which costs a small part of what a pattern does."""
+    return reduce(or_, map(text.contains, pieces))
+
+
+def _may_have_card(text: Column) -> Column:
+    return text.rlike(r"[0-9](?:[ -]?[0-9]){13}")
+
+
+def _may_have_secret(text: Column) -> Column:
+    assigns = _has_any(text, "=", ":") & text.rlike(r"""[=:] ?["']""")
+    return _has_any(text, "AKIA", "ASIA", "AIza", "_", "k-", "xox", "-----BEGIN ") | assigns
+
+
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
@@ -56,9 +72,9 @@ DETECTORS = (
         "ip",
         r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
         _is_address,
-        lambda text: text.rlike(r"\.[0-9]"),
+        lambda text: text.rlike(r"\.[0-9]++\.[0-9]++\.[0-9]"),
     ),
-    Detector("card", r"[0-9](?:[ -]?[0-9])++", _is_card, lambda text: text.rlike("[0-9]")),
+    Detector("card", r"[0-9](?:[ -]?[0-9])++", _is_card, _may_have_card),
     Detector(
         "phone",
         r"\+[0-9][ ().0-9-]+[0-9]",
@@ -75,7 +91,7 @@ SECRETS = Detector(
     r"|[sr]k[-_](?=[\w-]{0,40}[0-9])[\w-]{20,}+|xox[abprs]-[\w-]{10,}+)"
     r"|-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\r\n]*+(?:-----END [A-Z ]++-----)?"
     r"""|(?i:api_?key|password|secret|token) ?[=:] ?["'][^\s"']{8,}+["']""",
-    may_occur=lambda text: text.rlike("[-_=:]|A[KS]IA|AIza"),
+    may_occur=_may_have_secret,
 )
 
 
@@ -86,12 +102,15 @@ def mentions(text: Column, detectors: Sequence[Detector] = DETECTORS) -> Column:
     of different kinds may overlap.
     """
 
-    def of_kind(rank: int, detector: Detector) -> Column:
+    def of_kind(text: Column, rank: int, detector: Detector) -> Column:
         valid = F.filter(matches(text, detector.pattern), lambda it: detector.is_valid(it["value"]))
         spans = F.transform(valid, lambda it: labelled_span(it, rank, detector.kind, it["value"]))
         return F.when(detector.may_occur(text), spans).otherwise(F.array())
 
-    return F.sort_array(F.concat(*(of_kind(*it) for it in enumerate(detectors))))
+    def of_all_kinds(text: Column) -> Column:
+        return F.concat(*(of_kind(text, *it) for it in enumerate(detectors)))
+
+    return F.sort_array(let(text, of_all_kinds))
 
 
 def labelled_span(match: Column, rank: int, kind: str, value: Column) -> Column:

@@ -236,3 +236,28 @@ def test_suspects_are_judged_by_all_rows_however_odd(spark, monkeypatch, filter_
     found = sanitise(documents(spark, (case[:2] for case in cases)))
     found = found.select("doc_id", "text", "sanitised_text").collect()
     assert Counter(map(tuple, found)) == Counter(cases)
+
+
+def test_everyday_numbers_and_punctuation_set_off_no_detector(spark):
+    docs = documents(spark, [(0, "Note: the well-known 2.5 kg bag, since 2024-03-01 = 19.99")])
+    tests = (detector.may_occur(F.col("text")) for detector in Policy().detectors)
+    assert not any(docs.select(*tests).first())
+
+
+def test_the_cheap_tests_hide_no_mention(spark):
+    # Made-up keys in every form, each alone in its text, whole and with one character missing.
+    samples = [
+        *(start + "MADEUP01" * 5 for start in ("AKIA", "ASIA", "AIza", "ghp_", "ghr_", "xoxb-")),
+        *(start + "madeup0" * 3 for start in ("sk-", "rk-", "sk_", "rk_")),
+        *(f"TOKEN{sign}{q}madeupone{q}" for sign in ("=", " = ", ":", ": ") for q in "'\""),
+        *("-----BEGIN PRIVATE KEY-----", "30569309025904", "3056-9309 0259-04", "1.22.133.4"),
+        *("a@b.example", "+1 555 010 0199"),
+    ]
+    texts = [it[:n] + it[n + 1 :] for it in samples for n in range(len(it) + 1)]
+    detectors, text = Policy().detectors, F.col("text")
+    untested = [detector._replace(may_occur=F.isnotnull) for detector in detectors]
+    docs = documents(spark, enumerate([*texts, *ODD_TEXTS]))
+    found = docs.select(text, mentions(text, detectors), mentions(text, untested)).collect()
+    assert all(tested == plain for _, tested, plain in found)
+    assert {text for text, tested, _ in found if tested} >= set(samples)
+    assert (None, [], []) in found
